@@ -1,0 +1,89 @@
+"""A Parquet table that takes upserts without rewriting or endangering what it already holds."""
+
+import math
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from balcao.sources.folders import Folder
+from balcao.sources.tables import replacing_writer
+
+_VERSION_FOLDER = re.compile(r"version=(\d+)")
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per key: the newest snapshot, overlaid with the changed rows written since.
+
+    Snapshots and changes are numbered folders that count only once their write has finished, so a stop leaves the
+    table as it was and writing a version again changes nothing. An upsert costs as much as its rows; after
+    ``max_pending`` of them they are folded into a new snapshot to keep reading cheap. Folders older than the newest
+    snapshot are never read again and are left to the storage's retention rules. There must be one writer at a time.
+    """
+
+    folder: Folder
+    keys: Sequence[str]
+    max_pending: int = 16
+
+    def version(self) -> int | None:
+        """The number of the last finished write; None for a table that was never written."""
+        snapshot, pending = self._current()
+        return pending[-1] if pending else snapshot
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, "snapshots", version)
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Insert ``rows``, at most one per key, in place of any stored rows with the same keys."""
+        snapshot, pending = self._current(before=version)
+        if snapshot is None:
+            self.replace(rows, version)
+            return
+        self._write(rows, "changes", version)
+        if len(pending) + 1 >= self.max_pending:
+            self.replace(self._overlay(snapshot, [*pending, version]), version)
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The current rows, or those that the table held just ``before`` a version was written."""
+        snapshot, pending = self._current(before)
+        if snapshot is None:
+            raise FileNotFoundError(f"nothing has been stored in {self.folder.path} yet")
+        return self._overlay(snapshot, pending)
+
+    def _overlay(self, snapshot: int, pending: Sequence[int]) -> DataFrame:
+        spark = self.folder.spark
+        stored = spark.read.parquet(self._at("snapshots", snapshot).path)
+        if not pending:
+            return stored
+        paths = [self._at("changes", version).path for version in pending]
+        changes = spark.read.option("basePath", (self.folder / "changes").path).parquet(*paths)
+        if len(pending) > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
+            changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        changes = changes.drop("version", "age")
+        same_key = [stored[key].eqNullSafe(changes[key]) for key in self.keys]
+        return stored.join(changes, same_key, "left_anti").unionByName(changes)
+
+    def _current(self, before: float = math.inf) -> tuple[int | None, list[int]]:
+        """The newest finished snapshot and the finished changes after it, among versions below ``before``."""
+        snapshots = (version for version in reversed(self._versions("snapshots")) if version < before)
+        snapshot = next((version for version in snapshots if self._at("snapshots", version).is_complete()), None)
+        if snapshot is None:
+            return None, []
+        later = (version for version in self._versions("changes") if snapshot < version < before)
+        return snapshot, [version for version in later if self._at("changes", version).is_complete()]
+
+    def _versions(self, kind: str) -> list[int]:
+        matches = map(_VERSION_FOLDER.fullmatch, (self.folder / kind).names())
+        return sorted(int(match[1]) for match in matches if match)
+
+    def _at(self, kind: str, version: int) -> Folder:
+        return self.folder / kind / f"version={version}"
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        target = self._at(kind, version)
+        replacing_writer(rows, target).parquet(target.path)
