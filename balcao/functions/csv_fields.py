@@ -13,7 +13,8 @@ from balcao.functions.text import sql_text
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "null", "NULL", "None")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?>"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 _INTEGER = r"-?\d{1,18}"
 
 
@@ -29,6 +30,16 @@ def split_record(record: str) -> Column:
     )
 
 
+def opens_quote(line: str) -> Column:
+    """Whether the line is the start of a record and ends inside a quoted field."""
+    return F.expr(rf"""{line} RLIKE r'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'""")
+
+
+def closes_quote(line: str) -> Column:
+    """Whether the line starts inside a quoted field and is the end of a record."""
+    return F.expr(rf"""{line} RLIKE r'^{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'""")
+
+
 def unquote(field: str) -> Column:
     """The text of one field from ``split_record``."""
     inner = f"substr({field}, 2, length({field}) - 2)"

@@ -1,17 +1,21 @@
 """The sales ETL and the export of a selection, both ending in CSV."""
 
 import logging
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from balcao.functions.dates import midnight
+from balcao.operators.date_checks import strict_date_gate
 from balcao.operators.enrichment import curate_sales, dashboard_sales
 from balcao.operators.filters import EVERYTHING, Selection, filter_sales
 from balcao.operators.skew import spread
 from balcao.rules import STANDARD_RATES, Rates
-from balcao.schema import INDEXED_SALES
+from balcao.schema import INDEXED_SALES, RAW_SALES
 from balcao.sources.csv_files import count_csv_rows, read_csv, read_raw_sales, write_csv, write_curated_sales
 from balcao.sources.folders import output_folder
-from balcao.sources.tables import read_parquet
+from balcao.sources.tables import read_parquet, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +24,10 @@ class RowCountMismatch(RuntimeError):
     """An output doesn't hold as many rows as its input."""
 
 
+class DeliveryRefused(ValueError):
+    """A delivery holds a date that strict parsing doesn't accept."""
+
+
 def confirm_row_count(read: int, written: int, output: str) -> None:
     """Fail the job unless every row that was read can be read back from its output."""
     if written != read:
@@ -46,10 +54,27 @@ def run_sales_etl(
         raw = read_raw_sales(spark, source)
     else:
         raise ValueError(f"unknown source format: {source_format}")
-    curated = curate_sales(spread(raw, "row_id"), rates, date_format)
-    write_curated_sales(curated, output)
+    write_curated_sales(curate_sales(spread(raw, "row_id"), rates, date_format), output)
     confirm_row_count(raw.count(), count_csv_rows(spark, output), output)
-    return curated
+    return curate_sales(raw, rates, date_format)
+
+
+def run_strict_load(spark: SparkSession, source: str, output: str, day: date) -> DataFrame:
+    """Curate the sales received on ``day`` into their own partition of ``output``, unless one has a malformed date.
+
+    A refused delivery raises ``DeliveryRefused`` before anything is written. Returns the stored sales.
+    """
+    folder = output_folder(spark, output, source) / f"received_date={day}"
+    received = F.col("received_at")
+    raw = read_parquet(spark, source, RAW_SALES)
+    delivery = raw.where((received >= midnight(day)) & (received < midnight(day + timedelta(days=1))))
+    verdict = strict_date_gate(delivery).first()
+    if verdict and not verdict.accepted:
+        raise DeliveryRefused(
+            f"the delivery of {day} has {verdict.bad_dates} bad dates, "
+            f"the first being {verdict.first_bad_value!r} in row {verdict.first_bad_row_id}"
+        )
+    return replace_table(curate_sales(delivery), folder)
 
 
 def export_selection(sales: DataFrame, output: str, selection: Selection = EVERYTHING) -> DataFrame:

@@ -21,11 +21,11 @@ _STORED = StructType([*CURATED_SALES, StructField("sale_month", StringType())])
 def publish_monthly_table(spark: SparkSession, source: str, output: str) -> None:
     """Replace the table at ``output`` with all curated sales, in one ``sale_month`` folder each.
 
-    Rebalancing gives every month few, well-sized files, and deals a large month over many tasks.
+    Every task writes the months that it read. Nothing is shuffled, so a very large month slows nothing down.
     """
     folder = output_folder(spark, output, source)
     sales = _with_month(read_parquet(spark, source, INDEXED_SALES))
-    replace_table(sales.hint("rebalance", "sale_month"), folder, partition_by="sale_month")
+    replace_table(sales, folder, partition_by="sale_month")
 
 
 def rebuild_month(spark: SparkSession, source: str, output: str, month: str) -> None:
@@ -39,7 +39,7 @@ def rebuild_month(spark: SparkSession, source: str, output: str, month: str) ->
     if month != UNDATED:
         raw = raw.where(F.col("data_venda").startswith(month))  # Lets Parquet skip the other months.
     sales = _with_month(raw).where(F.col("sale_month") == month).drop("sale_month")
-    replace_table(sales.hint("rebalance"), folder / f"sale_month={month}")
+    replace_table(sales, folder / f"sale_month={month}")
 
 
 def read_monthly_table(spark: SparkSession, path: str) -> DataFrame:

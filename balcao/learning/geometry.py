@@ -139,12 +139,12 @@ class ExactSearch:
         """Shortlist by a matrix product that can only underestimate a distance, then measure the shortlist exactly."""
         count = len(self.points)
         strips = np.linspace(0, count, min(4 * self.k, count) + 1).astype(int)
-        lifted = np.vstack([-2 * self.points.T, _reduced_norms(self.points), np.ones(count)])
+        lifted = np.vstack([self.points.T, _reduced_norms(self.points), np.ones(count)])
         step = max(_MAX_PRODUCT_CELLS // count, 1)
         for first in range(0, len(queries), step):
             batch = queries[first : first + step]
             with np.errstate(over="ignore", invalid="ignore"):
-                at_least = np.column_stack([batch, np.ones(len(batch)), _reduced_norms(batch)]) @ lifted
+                at_least = np.column_stack([-2 * batch, np.ones(len(batch)), _reduced_norms(batch)]) @ lifted
             seeds = np.column_stack([a + at_least[:, a:b].argmin(axis=1) for a, b in zip(strips, strips[1:])])
             query, point = np.divmod(np.flatnonzero(~(at_least > self._radii(batch, seeds)[:, None])), count)
             gaps = (batch[query, axis] - self.points[point, axis] for axis in range(batch.shape[1]))

@@ -127,12 +127,13 @@ def _in_ranges(rows: DataFrame, order_by: Sequence[Column | str], per: Sequence[
     Rows that adaptive execution found small enough for one partition stay one range. The ranges come from a sample,
     so they are checkpointed: every reader, and every retried task, must see the same ones.
     """
-    group = f"struct({', '.join(per)})" if per else "0"
-    stored = checkpoint(rows.selectExpr("*", f"{group} AS _group", "0 AS _range"))
-    if stored.rdd.getNumPartitions() <= 1:
-        return stored, False
-    ranged = stored.repartitionByRange(*per, *order_by).withColumn("_range", F.spark_partition_id())
-    return checkpoint(ranged), True
+    ranged = checkpoint(rows.selectExpr("*", "0 AS _range", "0 AS _group"))
+    is_split = ranged.rdd.getNumPartitions() > 1
+    if is_split:
+        ranged = checkpoint(ranged.repartitionByRange(*per, *order_by).withColumn("_range", F.spark_partition_id()))
+    if per:
+        ranged = ranged.withColumn("_group", F.expr(f"struct({', '.join(per)})"))  # In a struct, null equals null.
+    return ranged, is_split
 
 
 def _across_ranges(name: str, fold: Fold) -> Column:

@@ -142,9 +142,9 @@ def embedding_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFra
     return predicted.selectExpr("id AS vec_id", "label", "prediction", "votes", "nearest_id", _CORRECT)
 
 
-_USABLE_EMBEDDINGS = """SELECT vec_id AS id, embedding::DOUBLE[] AS features, label FROM embeddings
+USABLE_EMBEDDINGS = """SELECT vec_id AS id, embedding::DOUBLE[] AS features, label FROM embeddings
     WHERE label IS NOT NULL AND len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64"""
-EMBEDDING_HOLDOUT_PREDICTIONS_SQL = f"""{with_holdout(_USABLE_EMBEDDINGS)}, neighbors AS ({nearest("test")})
+EMBEDDING_HOLDOUT_PREDICTIONS_SQL = f"""{with_holdout(USABLE_EMBEDDINGS)}, neighbors AS ({nearest("test")})
 SELECT id AS vec_id, label, prediction, votes, neighbor_id AS nearest_id, prediction = label AS correct
 FROM test JOIN ({vote("FROM neighbors")}) USING (id) JOIN neighbors USING (id) WHERE neighbor_rank = 1"""
 

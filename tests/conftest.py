@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward
 from tests.support import settings
 
 
@@ -29,6 +30,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    """A data folder with the tables of ``tests.awkward``."""
+    data_dir = tmp_path_factory.mktemp("awkward")
+    awkward.write_tables(data_dir)
+    return data_dir
+
+
 @pytest.fixture
 def at_scale(spark, monkeypatch):
     """Make small inputs take the paths that large ones do: many ranges, salted joins, sharded cells."""
