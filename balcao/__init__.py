@@ -1,3 +1 @@
 """Retail sales ETL, dashboard reports and nearest-neighbour classification on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -21,7 +21,7 @@ from balcao.sources.tables import read_parquet, replace_table
 from balcao.streaming import sales
 from balcao.streaming.base import Pace
 from balcao.streaming.beach import BeachRequestStream
-from balcao.streaming.csv_ingest import CsvIngestStream
+from balcao.streaming.csv_ingest import CsvFileStream, CsvIngestStream
 from balcao.streaming.revisions import RevisionStream
 
 STREAMS = {
@@ -32,7 +32,8 @@ STREAMS = {
     "duplicates": sales.DuplicateMonitorStream,
     "daily-close": sales.DailyCloseStream,
     "revisions": RevisionStream,
-    "csv-ingest": CsvIngestStream,
+    "csv-records": CsvIngestStream,
+    "csv-files": CsvFileStream,
 }
 
 
@@ -125,7 +126,7 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], str]] = {
     "store-rows": (_store_rows, "source --store"),
     "publish-monthly": (_publish_monthly, "source output --month"),
     "load": (_load, "source output until"),
-    "merge-revisions": (revision_merge.run_revision_merge, "sales revisions output"),
+    "merge-revisions": (revision_merge.run_revision_merge, "sales revisions output --compact"),
     "stream": (_stream, f"stream source output {_PACE}"),
     "beach-evaluate": (_beach_evaluate, "observations --k --test-size --seed"),
     "beach-classify": (beach.run_request_classification, "observations requests output --k"),
@@ -139,6 +140,7 @@ _ARGUMENT_KINDS = {
     "stream": {"choices": list(STREAMS)},
     "--source-format": {"choices": ["parquet", "csv"]},
     "until": {"type": datetime.fromisoformat},
+    "--compact": {"action": "store_true"},
     "--test-size": {"type": float},
     **dict.fromkeys(["day", "--start", "--end"], {"type": date.fromisoformat}),
     **dict.fromkeys(["--k", "--seed", "--count", "--files-per-batch"], {"type": int}),

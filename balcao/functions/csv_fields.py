@@ -19,13 +19,15 @@ _INTEGER = r"-?\d{1,18}"
 
 
 def split_record(record: str) -> Column:
-    """The record's fields, still in their quotes; null if its quoting is broken."""
+    """The record's fields without their quotes; null if its quoting is broken."""
+    fields = f"regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1)"
+    unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return F.expr(
         rf"""CASE
             WHEN NOT (contains({record}, '"') OR contains({record}, '\n') OR contains({record}, '\r'))
                 THEN split({record}, ',')
             WHEN {record} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z'
-                THEN regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1)
+                THEN transform({fields}, field -> {unquoted})
         END"""
     )
 
@@ -40,15 +42,14 @@ def closes_quote(line: str) -> Column:
     return F.expr(rf"""{line} RLIKE r'^{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'""")
 
 
-def unquote(field: str) -> Column:
-    """The text of one field from ``split_record``."""
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return F.expr(f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})""")
-
-
 def null_if_missing(text: str) -> Column:
     """The text, or null if it is one of the ``MISSING_TOKENS``."""
-    return F.expr(f"CASE WHEN {text} NOT IN ({', '.join(map(sql_text, MISSING_TOKENS))}) THEN {text} END")
+    return F.expr(_unless_missing(text))
+
+
+def null_missing_fields(fields: str) -> Column:
+    """``null_if_missing`` for every element of an array."""
+    return F.expr(f"transform({fields}, field -> {_unless_missing('field')})")
 
 
 def is_integer(text: str) -> Column:
@@ -59,3 +60,8 @@ def is_integer(text: str) -> Column:
 def is_decimal(text: str) -> Column:
     """Such an integer, optionally followed by a point and digits. Null for null."""
     return F.expr(rf"{text} RLIKE r'^{_INTEGER}(?:\.\d+)?\z'")
+
+
+def _unless_missing(text: str) -> str:
+    # A search of an array compiles to far less code than IN, which matters when every column gets one.
+    return f"if(array_contains(array({', '.join(map(sql_text, MISSING_TOKENS))}), {text}), NULL, {text})"

@@ -1,6 +1,7 @@
 """Unicode-aware clean-up of text values."""
 
 from collections.abc import Sequence
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,10 +21,10 @@ def sql_text(value: str) -> str:
 def strip(text: str) -> Column:
     """The text without outer white space, tabs and no-break spaces included (``trim`` only removes spaces).
 
-    Trimming a set of characters is ten times as costly as seeing that both ends are visible ASCII, as nearly all are.
+    Trimming a set of characters costs several times as much as seeing that both ends are plain ASCII, as most are.
     """
-    last_byte = f"substr(binary({text}), -1)"
-    is_bare = f"{text} >= '!' AND {text} < '~' AND {last_byte} >= binary('!') AND {last_byte} < binary('~')"
+    ends_plainly = f"contains(binary('{ascii_letters}{digits}'), substr(binary({text}), -1))"
+    is_bare = f"{text} >= '!' AND {text} < '~' AND {ends_plainly}"
     return F.expr(f"if({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 
@@ -31,11 +32,8 @@ def title_case(text: str, common: Sequence[str] = ()) -> Column:
     """Upper-case the first of every run of letters and lower-case the rest: ``CENTRO-OESTE`` to ``Centro-Oeste``.
 
     ``initcap`` only starts a word after a space, so one is put before each run of letters and taken out again.
-    The usual spellings of the ``common`` values are recognised directly, which spares most rows that work.
+    The ``common`` values are looked up instead, in any case, which spares most rows that work.
     """
     general = rf"regexp_replace(initcap(regexp_replace({text}, r'\p{{L}}+', ' $0')), r' (?=\p{{L}})', '')"
-    shortcuts = []
-    for titled in map(str.title, common):
-        spellings = [form for form in (titled, titled.lower(), titled.upper()) if form.title() == titled]
-        shortcuts.append(f"WHEN {text} IN ({', '.join(map(sql_text, spellings))}) THEN {sql_text(titled)}")
-    return F.expr(f"CASE {' '.join(shortcuts)} ELSE {general} END" if shortcuts else general)
+    known = ", ".join(f"{sql_text(value.lower())}, {sql_text(value.title())}" for value in common)
+    return F.expr(f"coalesce(try_element_at(map({known}), lower({text})), {general})" if common else general)

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from balcao.functions.formatting import format_percent
 from balcao.learning.classifier import classify_new_points
@@ -68,7 +67,9 @@ def classify_requests(index: NeighborIndex, requests: DataFrame) -> DataFrame:
     return _with_verdict(index, points).selectExpr("id AS request_id", "requested_at", "prediction", "verdict")
 
 
-def run_request_classification(spark: SparkSession, observations: str, requests: str, output: str, k: int = 3) -> DataFrame:
+def run_request_classification(
+    spark: SparkSession, observations: str, requests: str, output: str, k: int = 3
+) -> DataFrame:
     """Replace the table at ``output`` with one verdict per distinct request, from the training rows. Returns it."""
     folder = output_folder(spark, output, observations, requests)
     index = NeighborIndex.fit(split_observations(read_parquet(spark, observations, BEACH_OBSERVATIONS)).train, k)
@@ -82,13 +83,13 @@ def run_prototype_fit(spark: SparkSession, observations: str, output: str, count
     examples = beach_examples(read_parquet(spark, observations, BEACH_OBSERVATIONS))
     readings = (f"features[{axis}] AS {name}" for axis, name in enumerate(FEATURES))
     prototypes = fit_prototypes(examples, len(FEATURES), count)
-    return replace_table(prototypes.selectExpr("prototype_id", *readings, "member_count", "label", "label_count"), folder)
+    model = prototypes.selectExpr("prototype_id", *readings, "member_count", "label", "label_count")
+    return replace_table(model, folder)
 
 
 def load_prototype_model(spark: SparkSession, path: str) -> NeighborIndex:
     """Stored prototypes as an index for ``classify_requests``, which then predicts by the nearest one."""
-    prototypes = spark.read.parquet(path).withColumn("prototype_id", F.expr("bigint(prototype_id)"))
-    return NeighborIndex.fit(assemble_features(prototypes, "prototype_id", FEATURES, "label"), k=1)
+    return NeighborIndex.fit(assemble_features(spark.read.parquet(path), "prototype_id", FEATURES, "label"), k=1)
 
 
 def _with_verdict(index: NeighborIndex, points: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from balcao.operators.enrichment import dashboard_sales
+from balcao.operators.skew import spread
 from balcao.reports.overview import overview_panels
 from balcao.reports.selections import filter_cube
 from balcao.schema import INDEXED_SALES
@@ -21,7 +22,8 @@ def refresh_overview(
     They are the partitions of one write, and so are committed together. Returns the published panels.
     """
     folder = output_folder(spark, output, source)
-    sales = replace_table(dashboard_sales(read_parquet(spark, source, INDEXED_SALES)), folder / "sales")
+    raw = spread(read_parquet(spark, source, INDEXED_SALES), "row_id")
+    sales = replace_table(dashboard_sales(raw), folder / "sales")
     panels = overview_panels(sales, start, category)
     return replace_table(panels, folder / "panels", partition_by="panel").select(*panels.columns)
 

@@ -1,21 +1,19 @@
 """The sales ETL and the export of a selection, both ending in CSV."""
 
 import logging
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from balcao.functions.dates import midnight
 from balcao.operators.date_checks import strict_date_gate
 from balcao.operators.enrichment import curate_sales, dashboard_sales
 from balcao.operators.filters import EVERYTHING, Selection, filter_sales
 from balcao.operators.skew import spread
 from balcao.rules import STANDARD_RATES, Rates
-from balcao.schema import INDEXED_SALES, RAW_SALES
-from balcao.sources.csv_files import count_csv_rows, read_csv, read_raw_sales, write_csv, write_curated_sales
+from balcao.schema import INDEXED_SALES
+from balcao.sources.csv_files import read_csv, read_raw_sales, write_csv, write_curated_sales
 from balcao.sources.folders import output_folder
-from balcao.sources.tables import read_parquet, replace_table
+from balcao.sources.tables import read_parquet, read_received, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +52,10 @@ def run_sales_etl(
         raw = read_raw_sales(spark, source)
     else:
         raise ValueError(f"unknown source format: {source_format}")
+    curated = curate_sales(raw, rates, date_format)
     write_curated_sales(curate_sales(spread(raw, "row_id"), rates, date_format), output)
-    confirm_row_count(raw.count(), count_csv_rows(spark, output), output)
-    return curate_sales(raw, rates, date_format)
+    confirm_row_count(raw.count(), read_csv(spark, output, curated.schema).count(), output)
+    return curated
 
 
 def run_strict_load(spark: SparkSession, source: str, output: str, day: date) -> DataFrame:
@@ -65,9 +64,8 @@ def run_strict_load(spark: SparkSession, source: str, output: str, day: date) ->
     A refused delivery raises ``DeliveryRefused`` before anything is written. Returns the stored sales.
     """
     folder = output_folder(spark, output, source) / f"received_date={day}"
-    received = F.col("received_at")
-    raw = read_parquet(spark, source, RAW_SALES)
-    delivery = raw.where((received >= midnight(day)) & (received < midnight(day + timedelta(days=1))))
+    start = datetime.combine(day, time.min)
+    delivery = read_received(spark, source, start, start + timedelta(days=1))
     verdict = strict_date_gate(delivery).first()
     if verdict and not verdict.accepted:
         raise DeliveryRefused(

@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from balcao.functions.money import money_sum
 from balcao.operators.enrichment import curate_sales
 from balcao.reports.revenue import monthly_totals
-from balcao.schema import RAW_SALES
 from balcao.sources.folders import Folder, output_folder
-from balcao.sources.tables import read_parquet, replace_table
+from balcao.sources.tables import read_received, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -63,13 +62,12 @@ class IncrementalLoader:
         """Run those of the loads that aren't complete yet, in order, and return them."""
         complete = self.complete_loads()
         already_complete = len(complete)
-        sales = curate_sales(read_parquet(self._spark, self._source, RAW_SALES))
         for load in loads:
             if load in complete:
                 log.info("load %d is already complete", load.number)
                 continue
             _require_next(load, complete[-1] if complete else None)
-            self._load(sales, load)
+            self._load(load)
             complete.append(load)
         return complete[already_complete:]
 
@@ -101,13 +99,11 @@ class IncrementalLoader:
 
     def history(self) -> DataFrame:
         """What each complete load added to each month, and the month's totals after it."""
-        return self._read_complete("monthly").where("rows_added > 0").selectExpr("load_number", "* EXCEPT (load_number)")
+        changed = self._read_complete("monthly").where("rows_added > 0")
+        return changed.selectExpr("load_number", "* EXCEPT (load_number)")
 
-    def _load(self, sales: DataFrame, load: Load) -> None:
-        if load.start:
-            sales = sales.where(f"received_at >= TIMESTAMP_NTZ '{load.start.isoformat()}'")
-        if load.end:
-            sales = sales.where(f"received_at < TIMESTAMP_NTZ '{load.end.isoformat()}'")
+    def _load(self, load: Load) -> None:
+        sales = curate_sales(read_received(self._spark, self._source, load.start, load.end))
         stored = replace_table(sales, self._part("sales", load.number))
 
         months = monthly_totals(stored).withColumn("is_new", F.lit(True))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from balcao.operators.enrichment import curate_sales
 from balcao.operators.revisions import latest_revisions
+from balcao.operators.skew import spread
 from balcao.schema import CURATED_SALES, INDEXED_SALES, SALE_REVISIONS
 from balcao.sources.folders import Folder, output_folder
 from balcao.sources.keyed_table import KeyedTable
@@ -47,18 +48,26 @@ class RevisableSales:
         news = latest_revisions(revisions).join(shown, outdated, "left_anti")
         self._table.upsert(curate_sales(news).selectExpr(*_STORED_COLUMNS), self._table.version() + 1)
 
+    def compact(self) -> None:
+        """Rewrite the table with all merges applied, after which reading it is a plain scan."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         """The sales that stand, with a null ``revision_id`` where they were never revised."""
         return self._table.read().where("NOT cancelled").drop("cancelled")
 
 
-def run_revision_merge(spark: SparkSession, sales: str, revisions: str, output: str) -> DataFrame:
+def run_revision_merge(
+    spark: SparkSession, sales: str, revisions: str, output: str, compact: bool = False
+) -> DataFrame:
     """Merge the revisions into the table at ``output``, first creating it from the raw sales if need be.
 
-    Returns the merged table.
+    ``compact`` also rewrites the whole table, which pays off after a large merge. Returns the merged table.
     """
     table = RevisableSales(output_folder(spark, output, sales, revisions))
     if not table.exists():
-        table.create(read_parquet(spark, sales, INDEXED_SALES))
+        table.create(spread(read_parquet(spark, sales, INDEXED_SALES), "row_id"))
     table.merge(read_parquet(spark, revisions, SALE_REVISIONS))
+    if compact:
+        table.compact()
     return table.read()

@@ -5,6 +5,8 @@ tells which cells a query ``visits``.
 """
 
 import sys
+from collections.abc import Sequence
+from typing import Protocol
 
 import numpy as np
 from pyspark import cloudpickle
@@ -14,53 +16,103 @@ from balcao.learning.geometry import (
     KdTree,
     Pairs,
     centre_scores,
-    cluster_centres,
     leaves_within,
     nearest_centre,
+    refine_centres,
+    seed_centres,
+    squared_distances,
 )
 
 # Tasks receive this module with the function that they run, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TRIAL_QUERIES = 512
+_LARGEST_CENTRE = 1e100
+_ROUNDING_SLACK = 1e-9
 
 
-class BoxCells:
-    """Boxes that hold equally many points, for an exact search.
+class Cells(Protocol):
+    """A division of the feature space into ``count`` cells."""
+
+    count: int
+
+    def home(self, points: np.ndarray) -> np.ndarray:
+        """The cell of each training point."""
+
+    def visits(self, queries: np.ndarray, folds: np.ndarray) -> Pairs:
+        """The (query, cell) pairs to search, in query order."""
+
 
-    The sample is part of the training set, so a query's ``k``-th distance within it is an upper bound of the true
-    one. A query visits every box within that distance, and no other box can hold a neighbour. A poor sample costs
-    time, never correctness.
+class Reach:
+    """How far a query's neighbours can be at most.
+
+    The sample is part of the training set, so a query's ``k``-th distance within it bounds the true one. A search of
+    all cells within that distance is exact: a poor sample costs time, never correctness.
     """
 
-    def __init__(self, sample: np.ndarray, sample_folds: np.ndarray, query_folds: list[int], cells: int, k: int):
+    def __init__(self, sample: np.ndarray, sample_folds: np.ndarray, query_folds: Sequence[int], k: int):
+        searches = {fold: ExactSearch(sample[sample_folds != fold], k) for fold in query_folds}
+        self._searches = {fold: search for fold, search in searches.items() if search.k == k}
+
+    def squared(self, queries: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        """The squared bound of each query; infinite where the sample has too few points of other folds."""
+        radii = np.full(len(queries), np.inf)
+        for fold, search in self._searches.items():
+            _, distances = search.nearest(queries[folds == fold])
+            radii[folds == fold] = distances[:, -1]
+        return radii
+
+
+class BoxCells:
+    """Exact, for few features: boxes that hold equally many points. A query visits those within its reach."""
+
+    def __init__(self, sample: np.ndarray, cells: int, reach: Reach):
         depth = min((cells - 1).bit_length(), len(sample).bit_length() - 1)
-        self.count, self._k = 2**depth, k
-        self._tree = KdTree(sample, depth)
-        self._samples = {fold: ExactSearch(sample[sample_folds != fold], k) for fold in query_folds}
+        self.count, self._tree, self._reach = 2**depth, KdTree(sample, depth), reach
 
     def home(self, points: np.ndarray) -> np.ndarray:
         return self._tree.leaf_of(points)
 
     def visits(self, queries: np.ndarray, folds: np.ndarray) -> Pairs:
-        radii = np.full(len(queries), np.inf)
-        for fold, sample in self._samples.items():
-            if sample.k == self._k:
-                radii[folds == fold] = sample.nearest(queries[folds == fold])[1][:, -1]
-        query, cell = zip(*leaves_within(queries, radii, self._tree.regions))
+        query, cell = zip(*leaves_within(queries, self._reach.squared(queries, folds), self._tree.regions))
         return np.concatenate(query), np.concatenate(cell)
 
 
 class ClusterCells:
-    """Clusters around k-means centres, for an approximate search of wide vectors (an inverted file).
+    """Exact, for wide vectors: k-means clusters. A query skips those whose border with its own is out of reach.
+
+    Vectors that form clusters visit few cells. Shapeless ones must visit all, as in any exact method.
+    """
+
+    def __init__(self, sample: np.ndarray, cells: int, reach: Reach):
+        self._centres, self._reach = _cluster(sample, cells), reach
+        self._apart = np.sqrt(squared_distances(self._centres[:, None], self._centres))
+        self.count = len(self._centres)
+
+    def home(self, points: np.ndarray) -> np.ndarray:
+        return nearest_centre(points, self._centres)
+
+    def visits(self, queries: np.ndarray, folds: np.ndarray) -> Pairs:
+        radii = np.sqrt(self._reach.squared(queries, folds))[:, None]
+        scores = centre_scores(queries, self._centres)
+        with np.errstate(over="ignore", invalid="ignore"):
+            # The lead of the query's own centre is twice its distance to the border times that between the centres.
+            lead = scores - scores.min(axis=1, keepdims=True)
+            apart = self._apart[scores.argmin(axis=1)]
+            scale = np.linalg.norm(queries, axis=1)[:, None] + radii + np.linalg.norm(self._centres, axis=1) + apart
+            return np.nonzero(~(lead > 2 * radii * apart + _ROUNDING_SLACK * scale**2 + np.finfo(float).tiny))
+
 
-    A query visits only its nearest clusters. How many is measured, not guessed: the fewest with which held-out sample
-    points find the share ``recall`` of their true neighbours in the sample.
+class ProbedCells:
+    """Approximate, for wide vectors: k-means clusters of which a query visits only the nearest (an inverted file).
+
+    How many is measured, not guessed: the fewest with which held-out sample points find the share ``recall`` of their
+    true neighbours in the sample.
     """
 
     def __init__(self, sample: np.ndarray, cells: int, k: int, recall: float):
         trials, known = np.split(sample, [min(len(sample) // 4, _TRIAL_QUERIES)])
-        centres = cluster_centres(known, np.ones(len(known)), cells, passes=10)
+        centres = _cluster(known, cells)
         # A cluster is kept only if it can give a query all k neighbours by itself.
         sizes = np.bincount(nearest_centre(known, centres), minlength=len(centres))
         self._centres = centres[sizes >= k] if sizes.max() >= k else centres[:1]
@@ -83,3 +135,8 @@ class ClusterCells:
     def visits(self, queries: np.ndarray, folds: np.ndarray) -> Pairs:
         closest = np.argpartition(centre_scores(queries, self._centres), self.probes - 1, axis=1)[:, : self.probes]
         return np.repeat(np.arange(len(queries)), self.probes), closest.ravel()
+
+
+def _cluster(sample: np.ndarray, count: int) -> np.ndarray:
+    points, weights = sample.clip(-_LARGEST_CENTRE, _LARGEST_CENTRE), np.ones(len(sample))
+    return refine_centres(points, weights, seed_centres(points, weights, count), steps=10)

@@ -47,7 +47,9 @@ def knn_predict(train: DataFrame, queries: DataFrame, k: int = 3) -> DataFrame:
     return NeighborIndex.fit(train, k).search(queries, with_vote)
 
 
-def classify_new_points(index: NeighborIndex, points: DataFrame, names: Mapping[object, str], otherwise: str) -> DataFrame:
+def classify_new_points(
+    index: NeighborIndex, points: DataFrame, names: Mapping[object, str], otherwise: str
+) -> DataFrame:
     """Predict unlabelled points, and name each predicted class in ``verdict``."""
     verdict = F.when(F.isnull("prediction"), None)
     for label, name in names.items():

@@ -35,9 +35,11 @@ def class_report(predicted: DataFrame) -> DataFrame:
 def k_sweep(train: DataFrame, test: DataFrame, max_k: int = 15) -> DataFrame:
     """Accuracy for every k up to ``max_k`` from a single search, with the smallest of the best ones marked."""
     answers = NeighborIndex.fit(train, max_k).search(test, with_vote_for_every_k)
-    predicted = answers.selectExpr("label", "posexplode(predictions) AS (place, prediction)")
+    # A plain explode would make Spark add a filter for empty arrays, and count the votes again for it.
+    predicted = answers.selectExpr("label", "posexplode_outer(predictions) AS (place, prediction)")
     scores = classification_accuracy(predicted.withColumn("k", F.expr("place + 1")), "k")
-    return top_k(scores, max_k, "correct_rows", "k").selectExpr("* EXCEPT (list_position)", "list_position = 1 AS is_best")
+    best_first = top_k(scores, max_k, "correct_rows", "k")
+    return best_first.selectExpr("* EXCEPT (list_position)", "list_position = 1 AS is_best")
 
 
 def cross_validate(examples: DataFrame, folds: int = 5, k: int = 3, seed: int = 42) -> DataFrame:

@@ -8,10 +8,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DIGITS_PER_PASS = 3
-_MAX_ROWS_TO_SORT = 50_000
-_DIGEST_DIGITS = 32
-
 
 def feature_vector(columns: Sequence[str]) -> Column:
     """The columns as an array of doubles; null unless every one of them is finite."""
@@ -21,19 +17,18 @@ def feature_vector(columns: Sequence[str]) -> Column:
 
 def assemble_features(rows: DataFrame, id_column: str, feature_columns: Sequence[str], label_column: str) -> DataFrame:
     """Examples from the rows that have a label and finite values in all feature columns."""
-    examples = rows.select(
-        F.expr(f"{id_column} AS id"), feature_vector(feature_columns).alias("features"), F.expr(f"{label_column} AS label")
-    )
+    with_features = rows.withColumn("features", feature_vector(feature_columns))
+    examples = with_features.selectExpr(f"bigint({id_column}) AS id", "features", f"{label_column} AS label")
     return examples.where("features IS NOT NULL AND label IS NOT NULL")
 
 
 def assemble_vectors(rows: DataFrame, id_column: str, vector_column: str, label_column: str, width: int) -> DataFrame:
     """Examples from the rows that have a label and a vector of exactly ``width`` finite numbers."""
-    vector = vector_column
-    # NaN sorts above infinity and null below every number.
-    complete = f"array_size({vector}) = {width:d} AND get(sort_array({vector}), 0) > double('-Infinity')"
-    usable = rows.where(f"{label_column} IS NOT NULL AND {complete} AND array_max({vector}) < double('Infinity')")
-    return usable.selectExpr(f"{id_column} AS id", f"CAST({vector} AS ARRAY<DOUBLE>) AS features", f"{label_column} AS label")
+    examples = rows.selectExpr(f"bigint({id_column}) AS id", f"{vector_column} AS features", f"{label_column} AS label")
+    # Null sorts below every number, and NaN above infinity.
+    all_finite = "get(sort_array(features), 0) > double('-Infinity') AND array_max(features) < double('Infinity')"
+    usable = examples.where(f"label IS NOT NULL AND array_size(features) = {width:d} AND {all_finite}")
+    return usable.withColumn("features", F.expr("CAST(features AS ARRAY<DOUBLE>)"))
 
 
 @dataclass(frozen=True)
@@ -61,12 +56,12 @@ def holdout_split(examples: DataFrame, test_size: float = 0.3, seed: int = 42) -
     """
     if not 0 < test_size < 1:
         raise ValueError("test_size must lie between 0 and 1")
-    digests = examples.selectExpr(f"{_digest(seed)} AS digest")
-    buckets = _count_by_prefix(digests, "")
-    total = sum(size for _, size in buckets)
-    # As a fraction, 30% of 10 rows is 3 and not a hair more, which would round up to 4.
+    digests = examples.selectExpr(f"{_digest(seed)} AS digest").withColumn("bucket", _bucket_around(test_size))
+    sizes = dict(digests.groupBy("bucket").count().collect())
+    total = sum(sizes.values())
+    # As a fraction, 7% of 100 rows is 7 and not a hair more, which would be rounded up to 8.
     test_rows = math.ceil(Fraction(str(test_size)) * total)
-    last_test = _nth_digest(digests, buckets, test_rows) if test_rows else ""
+    last_test = _nth_digest(digests, sizes, test_rows) if test_rows else ""
     split = F.expr(f"if({_digest(seed)} <= '{last_test}', 'test', 'train')")
     return Holdout(examples.withColumn("split", split), total - test_rows, test_rows)
 
@@ -82,21 +77,20 @@ def _digest(seed: int) -> str:
     return f"md5(concat('{seed:d}:', id))"
 
 
-def _count_by_prefix(digests: DataFrame, prefix: str) -> list[tuple[str, int]]:
-    """A histogram, in order, of the digests that start with ``prefix``. It has at most 4096 buckets."""
-    longer = F.expr(f"left(digest, {len(prefix) + _DIGITS_PER_PASS}) AS prefix")
-    inside = digests.where(f"startswith(digest, '{prefix}')") if prefix else digests
-    return sorted(map(tuple, inside.groupBy(longer).count().collect()))
-
-
-def _nth_digest(digests: DataFrame, buckets: list[tuple[str, int]], n: int) -> str:
-    """The ``n``-th smallest digest in the buckets, found by zooming in until its bucket is small enough to sort."""
-    for prefix, size in buckets:
-        if n <= size:
-            break
-        n -= size
-    if len(prefix) == _DIGEST_DIGITS:
-        return prefix
-    if size > _MAX_ROWS_TO_SORT:
-        return _nth_digest(digests, _count_by_prefix(digests, prefix), n)
-    return digests.where(f"startswith(digest, '{prefix}')").orderBy("digest").offset(n - 1).first()[0]
+def _bucket_around(share: float) -> Column:
+    """Fewer than 1,000 buckets in the order of the digests, ever narrower towards where the cut is expected.
+
+    Digests are uniform, so among ``n`` of them the cut lies in a bucket of about ``sqrt(n) / 25``: some 40,000 rows
+    of a trillion.
+    """
+    offset = f"(bigint(conv(left(digest, 15), 16, 10)) - {int(share * 16**15)})"
+    return F.expr(f"int(sign({offset}) * floor(8 * log2(abs({offset}) + 1)))")
+
+
+def _nth_digest(digests: DataFrame, sizes: dict[int, int], n: int) -> str:
+    """The ``n``-th smallest digest, for which only its own bucket is sorted."""
+    for bucket in sorted(sizes):
+        if n <= sizes[bucket]:
+            return digests.where(f"bucket = {bucket}").orderBy("digest").offset(n - 1).first().digest
+        n -= sizes[bucket]
+    raise ValueError("there are fewer digests than the place asked for")

@@ -6,8 +6,11 @@ equal pairs give equal doubles in every task and ties stay ties.
 
 import sys
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks receive this module with the function that they run, so executors need no copy of the package.
@@ -18,11 +21,23 @@ Pairs = tuple[np.ndarray, np.ndarray]
 # Beyond this many features, boxes no longer rule anything out and matrix products are faster.
 MAX_TREE_WIDTH = 8
 
-_LEAF_POINTS = 12
-_MAX_OPEN_VALUES = 2**17
+_LEAF_POINTS = 16
+
+# Work is done in batches whose temporary arrays stay small.
+_BATCH_ROWS = 1024
+_MAX_OPEN_PAIRS = 2048
 _MAX_PRODUCT_CELLS = 2**22
 
 
+def as_matrix(features: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """An Arrow column of feature arrays as a matrix; refuses anything but ``width`` finite numbers per row."""
+    lists = features.combine_chunks() if isinstance(features, pa.ChunkedArray) else features
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    if not (lists.value_lengths().to_numpy(zero_copy_only=False) == width).all() or not np.isfinite(values).all():
+        raise ValueError(f"features must be {width} finite numbers")
+    return values.reshape(-1, width)
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances along the last axis, with broadcasting over the others."""
     with np.errstate(over="ignore"):
@@ -81,20 +96,20 @@ def leaves_within(queries: np.ndarray, radii: np.ndarray, levels: list[Pairs]) -
     pending = [(np.arange(len(queries)), np.zeros(len(queries), dtype=np.int64), 1)]
     while pending:
         query, node, level = pending.pop()
-        if len(query) * queries.shape[1] > _MAX_OPEN_VALUES and query[0] != query[-1]:
+        if len(query) > _MAX_OPEN_PAIRS and query[0] != query[-1]:
             half = np.searchsorted(query, (query[0] + query[-1]) // 2, side="right")
             pending += [(query[half:], node[half:], level), (query[:half], node[:half], level)]
         elif level == len(levels):
             yield query, node
         else:
             query, node = np.repeat(query, 2), (2 * node[:, None] + (0, 1)).ravel()
-            reached = _gap(queries[query], levels[level], node) <= radii[query]
+            reached = _gap(queries.take(query, 0), levels[level], node) <= radii[query]
             pending.append((query[reached], node[reached], level + 1))
 
 
 def _gap(points: np.ndarray, bounds: Pairs, node: np.ndarray) -> np.ndarray:
     low, high = bounds
-    return squared_distances(points, np.clip(points, low[node], high[node]))
+    return squared_distances(points, np.minimum(np.maximum(points, low.take(node, 0)), high.take(node, 0)))
 
 
 class ExactSearch:
@@ -103,7 +118,7 @@ class ExactSearch:
     def __init__(self, points: np.ndarray, k: int):
         self.points, self.k, self.tree = points, min(k, len(points)), None
         if self.k and points.shape[1] <= MAX_TREE_WIDTH:
-            leaves = max(len(points) // max(k, _LEAF_POINTS), 1)
+            leaves = max(len(points) // max(4 * k, _LEAF_POINTS), 1)
             self.tree = KdTree(points, depth=leaves.bit_length() - 1)
 
     def nearest(self, queries: np.ndarray) -> Pairs:
@@ -112,16 +127,19 @@ class ExactSearch:
         distances = np.empty(found.shape)
         if found.size == 0:
             return found, distances
-        for query, point, distance in self._by_tree(queries) if self.tree else self._by_product(queries):
-            order = np.lexsort((point, distance, query))
-            served = np.arange(query[0], query[-1] + 1)
-            best = order[np.searchsorted(query, served)[:, None] + np.arange(self.k)]
-            found[served], distances[served] = point[best], distance[best]
+        shortlist = self._by_tree if self.tree else self._by_product
+        step = _BATCH_ROWS if self.tree else max(_MAX_PRODUCT_CELLS // len(self.points), 1)
+        for first in range(0, len(queries), step):
+            for query, point, distance in shortlist(queries[first : first + step]):
+                order = np.lexsort((point, distance, query))
+                served = np.arange(query[0], query[-1] + 1)
+                best = order[np.searchsorted(query, served)[:, None] + np.arange(self.k)]
+                found[first + served], distances[first + served] = point[best], distance[best]
         return found, distances
 
     def _radii(self, queries: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         """Any ``k`` different points bound a query's ``k``-th distance from above; good ``seeds`` bound it tightly."""
-        distances = squared_distances(queries[:, None], self.points[seeds])
+        distances = squared_distances(queries[:, None], self.points.take(seeds, 0))
         return np.partition(distances, self.k - 1, axis=1)[:, self.k - 1]
 
     def _by_tree(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -131,38 +149,48 @@ class ExactSearch:
         slots = np.arange(sizes.max())
         for query, leaf in leaves_within(queries, radii, tree.boxes):
             members = tree.order.take(tree.edges[leaf, None] + slots, mode="clip")
-            distances = squared_distances(queries[query, None], self.points[members])
+            distances = squared_distances(queries.take(query, 0)[:, None], self.points.take(members, 0))
             pair, slot = np.nonzero((slots < sizes[leaf, None]) & (distances <= radii[query, None]))
             yield query[pair], members[pair, slot], distances[pair, slot]
 
     def _by_product(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Shortlist by a matrix product that can only underestimate a distance, then measure the shortlist exactly."""
+        origin, lifted = self._lifted
         count = len(self.points)
-        strips = np.linspace(0, count, min(4 * self.k, count) + 1).astype(int)
-        lifted = np.vstack([self.points.T, _reduced_norms(self.points), np.ones(count)])
-        step = max(_MAX_PRODUCT_CELLS // count, 1)
-        for first in range(0, len(queries), step):
-            batch = queries[first : first + step]
-            with np.errstate(over="ignore", invalid="ignore"):
-                at_least = np.column_stack([-2 * batch, np.ones(len(batch)), _reduced_norms(batch)]) @ lifted
-            seeds = np.column_stack([a + at_least[:, a:b].argmin(axis=1) for a, b in zip(strips, strips[1:])])
-            query, point = np.divmod(np.flatnonzero(~(at_least > self._radii(batch, seeds)[:, None])), count)
-            gaps = (batch[query, axis] - self.points[point, axis] for axis in range(batch.shape[1]))
-            with np.errstate(over="ignore"):
-                distances = sum(gap**2 for gap in gaps)
-            yield first + query, point, distances
-
-
-def _reduced_norms(points: np.ndarray) -> np.ndarray:
-    """Squared lengths, lowered by more than a product's rounding error. NaN, which rules nothing out, on overflow."""
-    norms = np.einsum("ij,ij->i", points, points)
-    slack = 8 * (points.shape[1] + 2) * np.finfo(float).eps
-    return np.where(np.isfinite(norms), norms * (1 - slack) - np.finfo(float).tiny, np.nan)
+        with np.errstate(over="ignore", invalid="ignore"):
+            coarse, norms = _single_precision(queries - origin)
+            at_least = np.column_stack([-2 * coarse, np.ones_like(norms), norms]) @ lifted
+            strips = pairwise(np.unique(np.arange(4 * self.k + 1) * count // (4 * self.k)))
+            seeds = np.column_stack([start + at_least[:, start:end].argmin(axis=1) for start, end in strips])
+            too_far = at_least > self._radii(queries, seeds).astype(np.float32)[:, None]
+            query, point = np.divmod(np.flatnonzero(~too_far), count)
+            distance = sum((mine[query] - theirs[point]) ** 2 for mine, theirs in zip(queries.T, self.points.T))
+        yield query, point, distance
+
+    @cached_property
+    def _lifted(self) -> Pairs:
+        """The points' centre, and the points around it as columns, with two rows that add both squared lengths."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            origin = np.median(self.points[:_BATCH_ROWS], axis=0)
+            coarse, norms = _single_precision(self.points - origin)
+        return origin, np.vstack([coarse.T, norms, np.ones_like(norms)])
+
+
+def _single_precision(points: np.ndarray) -> Pairs:
+    """The points as floats, and their squared lengths lowered by more than a product's rounding error can be.
+
+    A length that could overflow the product becomes NaN, which rules nothing out.
+    """
+    coarse, limits = points.astype(np.float32), np.finfo(np.float32)
+    norms = np.einsum("ij,ij->i", coarse, coarse)
+    error = 8 * (points.shape[1] + 2) * (norms * limits.eps + limits.tiny)
+    return coarse, np.where(norms < limits.max / 8, norms - error, np.nan)
 
 
 def centre_scores(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A matrix with a row per point that orders the centres by their distance from it."""
-    return np.einsum("ij,ij->i", centres, centres) - 2 * points @ centres.T
+    with np.errstate(over="ignore", invalid="ignore"):
+        return np.einsum("ij,ij->i", centres, centres) - 2 * points @ centres.T
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -171,20 +199,26 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([centre_scores(batch, centres).argmin(axis=1) for batch in batches])
 
 
-def cluster_centres(points: np.ndarray, weights: np.ndarray, count: int, passes: int) -> np.ndarray:
-    """Weighted k-means of a sample, seeded by k-means++. Gives fewer than ``count`` centres if fewer points differ."""
+def seed_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """Starting centres by weighted k-means++; fewer than ``count`` if fewer points differ."""
     random = np.random.default_rng(0)
     seeds, gaps, odds = [], np.full(len(points), np.inf), weights.astype(float)
     while len(seeds) < count and odds.any():
         seeds.append(points[random.choice(len(points), p=odds / odds.sum())])
         gaps = np.minimum(gaps, np.square(points - seeds[-1]).sum(axis=1))
         odds = weights * gaps
-    centres, members = np.array(seeds), None
-    for _ in range(passes):
+    return np.array(seeds)
+
+
+def refine_centres(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, steps: int = 100) -> np.ndarray:
+    """Move the centres to the weighted mean of their points until no point changes sides."""
+    centres, members = centres.copy(), None
+    for _ in range(steps):
         previous, members = members, nearest_centre(points, centres)
         if np.array_equal(previous, members):
             break
         mass = np.bincount(members, weights, len(centres))
-        sums = np.column_stack([np.bincount(members, weights * values, len(centres)) for values in points.T])
-        centres[mass > 0] = sums[mass > 0] / mass[mass > 0, None]
+        offsets = points - centres[members]
+        pull = np.column_stack([np.bincount(members, weights * offset, len(centres)) for offset in offsets.T])
+        centres[mass > 0] += pull[mass > 0] / mass[mass > 0, None]
     return centres

@@ -14,6 +14,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from balcao.learning.cells import BoxCells, ClusterCells
-from balcao.learning.geometry import ExactSearch
+from balcao.learning.cells import BoxCells, Cells, ClusterCells, ProbedCells, Reach
+from balcao.learning.geometry import MAX_TREE_WIDTH, ExactSearch, as_matrix
 from balcao.operators.skew import join_lookup
 from balcao.sources.folders import checkpoint
 
@@ -37,7 +38,8 @@ MAX_SAMPLE_VALUES = 2**22
 SAMPLE_PER_CELL = 64
 
 _MIN_TILE_ROWS = 1024
-_MIN_CLUSTERS, _MAX_CLUSTERS = 16, 1024
+_MIN_PROBED_CELLS = 16
+_MAX_TASKS = 100_000
 _BYTES_PER_NEIGHBOR = 48
 
 # A query never takes neighbours from its own fold. Outside cross-validation the two sides get different ones.
@@ -58,24 +60,26 @@ class NeighborIndex:
     k: int
     width: int
     candidates: DataFrame
-    cells: BoxCells | ClusterCells
+    cells: Cells
     rows_per_cell: np.ndarray
     label_bytes: int
     by_fold: bool
 
     @classmethod
-    def fit(cls, train: DataFrame, k: int = 3, recall: float | None = None, folds: Sequence[int] = ()) -> "NeighborIndex":
+    def fit(cls, train: DataFrame, k: int = 3, recall: float | None = None, folds: Sequence[int] = ()) -> Self:
         """Index the training examples.
 
-        The search is exact unless ``recall`` names the share of true neighbours that is enough. With ``folds``, the
-        values of a ``fold`` column that examples and queries both have, a query's neighbours come from other folds.
+        The search is exact unless the features are many and ``recall`` names the share of true neighbours that is
+        enough. With ``folds``, the values of a ``fold`` column that examples and queries both have, a query's
+        neighbours come from the other folds.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
         if recall is not None and (folds or not 0 < recall < 1):
             raise ValueError("recall must lie between 0 and 1, and can't be combined with folds")
         fold = "fold" if folds else f"{_TRAINING_FOLD} AS fold"
-        copy = F.expr("row_number() OVER (PARTITION BY features, fold ORDER BY id)")
+        # The hash adds nothing to the grouping, but lets the sort compare numbers instead of arrays.
+        copy = F.expr("row_number() OVER (PARTITION BY xxhash64(features), features, fold ORDER BY id)")
         numbered = train.selectExpr("id", "features", "label", fold).withColumn("copy", copy)
         candidates = checkpoint(numbered.where(f"copy <= {k:d}").drop("copy"))
         rows, narrowest, width, label_bytes = candidates.selectExpr(
@@ -86,17 +90,17 @@ class NeighborIndex:
         if narrowest != width:
             raise ValueError(f"the training rows have from {narrowest} to {width} features")
 
-        wanted = max(math.ceil(rows * width / CELL_VALUES), min(_cores(train), rows // _MIN_TILE_ROWS), 1)
-        if recall is not None:
-            wanted = min(max(wanted, _MIN_CLUSTERS), _MAX_CLUSTERS)
         per_cell = max(SAMPLE_PER_CELL, 16 * k)
+        fewest = min(_cores(train), rows // _MIN_TILE_ROWS) if recall is None else _MIN_PROBED_CELLS
+        wanted = max(math.ceil(rows * width / CELL_VALUES), fewest)
         count = max(min(wanted, MAX_SAMPLE_VALUES // (width * per_cell)), 1)
         sample = _sample(candidates, rows, count * per_cell)
         points = as_matrix(sample["features"], width)
-        if recall is None:
-            cells = BoxCells(points, sample["fold"].to_numpy(), list(folds) or [_QUERY_FOLD], count, k)
+        if recall is None or width <= MAX_TREE_WIDTH:
+            reach = Reach(points, sample["fold"].to_numpy(), folds or [_QUERY_FOLD], k)
+            cells = BoxCells(points, count, reach) if width <= MAX_TREE_WIDTH else ClusterCells(points, count, reach)
         else:
-            cells = ClusterCells(points, count, k, recall)
+            cells = ProbedCells(points, count, k, recall)
         rows_per_cell = np.bincount(cells.home(points), minlength=cells.count) * (rows / len(points))
         return cls(k, width, candidates, cells, rows_per_cell, label_bytes or 0, bool(folds))
 
@@ -110,14 +114,17 @@ class NeighborIndex:
         points = queries.where("features IS NOT NULL").groupBy(*keys).count()
         if not self.by_fold:
             points = points.withColumn("fold", F.lit(_QUERY_FOLD))
-        points = checkpoint(points.withColumn("visits", self._visits()))
+        routes = {"point_id": F.monotonically_increasing_id(), "visits": self._visits()}
+        points = checkpoint(points.withColumns(routes))
 
-        visits = points.selectExpr("features", "fold", "posexplode(visits) AS (visit, cell)")
-        demand = visits.groupBy("cell").agg(F.expr("count(*) AS visits"), F.expr("count_if(visit = 0) AS points")).toArrow()
+        visits = points.selectExpr("point_id", "features", "fold", "posexplode(visits) AS (visit, cell)")
+        per_cell = visits.groupBy("cell").agg(F.expr("count(*) AS visits"), F.expr("count_if(visit = 0) AS points"))
+        demand = per_cell.toArrow()
         visits_per_cell = np.bincount(demand["cell"].to_numpy(), demand["visits"].to_numpy(), self.cells.count)
 
         nearest = F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {self.k}) AS neighbors")
-        answers = self._search_tiles(visits, visits_per_cell).groupBy(*keys).agg(nearest)
+        merged = self._search_tiles(visits, visits_per_cell).groupBy("point_id").agg(nearest)
+        answers = points.select("point_id", *keys).join(merged, "point_id").drop("point_id")
         answer_bytes = 8 * self.width + (self.k + 1) * (_BYTES_PER_NEIGHBOR + self.label_bytes)
         return join_lookup(
             queries,
@@ -141,18 +148,18 @@ class NeighborIndex:
         homes = self.candidates.withColumn("cell", self._home()).withColumns(layout)
         own_shard = "first_tile + pmod(hash(id), shards) * lanes"
         every_lane = f"explode(if(lanes = 0, NULL, sequence({own_shard}, {own_shard} + lanes - 1))) AS tile"
-        training = homes.selectExpr("id", "label", "features AS point", "fold AS point_fold", every_lane)
+        training = homes.selectExpr("id", "label", "features AS example", "fold AS example_fold", every_lane)
         own_lane = "first_tile + pmod(hash(features), lanes)"
         every_shard = f"explode(sequence({own_lane}, first_tile + shards * lanes - 1, lanes)) AS tile"
-        asking = visits.withColumns(layout).selectExpr("features AS query", "fold AS query_fold", every_shard)
+        asking = visits.withColumns(layout).selectExpr("point_id", "features", "fold", every_shard)
 
         # Tiles are small in bytes but heavy in arithmetic, so they are dealt out evenly and not coalesced.
-        tasks = max(int(tiles.sum()), 1)
+        tasks = int(tiles.sum().clip(1, _MAX_TASKS))
         label = self.candidates.schema["label"].dataType.simpleString()
         neighbor = f"STRUCT<squared_distance DOUBLE, id BIGINT, label {label}>"
         tiled = asking.repartitionById(tasks, "tile").groupBy("tile")
         return tiled.cogroup(training.repartitionById(tasks, "tile").groupBy("tile")).applyInArrow(
-            partial(_search_tile, self.k, self.width), f"features ARRAY<DOUBLE>, fold INT, neighbors ARRAY<{neighbor}>"
+            partial(_search_tile, self.k, self.width), f"point_id BIGINT, neighbors ARRAY<{neighbor}>"
         )
 
     def _home(self) -> Column:
@@ -174,37 +181,23 @@ class NeighborIndex:
         return F.arrow_udf(visits, ArrayType(IntegerType()))("features", "fold")
 
 
-def as_matrix(features: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """An Arrow column of feature arrays as a matrix; refuses anything but ``width`` finite numbers per row."""
-    lists = features.combine_chunks() if isinstance(features, pa.ChunkedArray) else features
-    values = lists.flatten().to_numpy(zero_copy_only=False)
-    if not (lists.value_lengths().to_numpy(zero_copy_only=False) == width).all() or not np.isfinite(values).all():
-        raise ValueError(f"features must be {width} finite numbers")
-    return values.reshape(-1, width)
-
-
 def _search_tile(k: int, width: int, asking: pa.Table, training: pa.Table) -> pa.Table:
     """For each query of a tile, its nearest training rows in that tile."""
     training = training.take(np.argsort(training["id"].to_numpy()))
-    points, point_folds = as_matrix(training["point"], width), training["point_fold"].to_numpy()
-    queries, query_folds = as_matrix(asking["query"], width), asking["query_fold"].to_numpy()
+    examples, example_folds = as_matrix(training["example"], width), training["example_fold"].to_numpy()
+    queries, query_folds = as_matrix(asking["features"], width), asking["fold"].to_numpy()
     found, distances = np.full((len(queries), k), -1), np.empty((len(queries), k))
     for fold in np.unique(query_folds):
-        allowed, askers = np.flatnonzero(point_folds != fold), query_folds == fold
-        search = ExactSearch(points[allowed], k)
+        allowed, askers = np.flatnonzero(example_folds != fold), query_folds == fold
+        search = ExactSearch(examples[allowed], k)
         positions, distances[askers, : search.k] = search.nearest(queries[askers])
         found[askers, : search.k] = allowed[positions]
 
     filled = found >= 0
     chosen = [training[name].take(found[filled]).combine_chunks() for name in ("id", "label")]
     neighbors = pa.StructArray.from_arrays([pa.array(distances[filled]), *chosen], ["squared_distance", "id", "label"])
-    return pa.table(
-        {
-            "features": pa.ListArray.from_arrays(np.arange(len(queries) + 1) * width, queries.ravel()),
-            "fold": query_folds,
-            "neighbors": pa.ListArray.from_arrays(np.append(0, filled.sum(axis=1).cumsum()), neighbors),
-        }
-    )
+    offsets = np.append(0, filled.sum(axis=1).cumsum())
+    return pa.table({"point_id": asking["point_id"], "neighbors": pa.ListArray.from_arrays(offsets, neighbors)})
 
 
 def _sample(candidates: DataFrame, rows: int, size: int) -> pa.Table:

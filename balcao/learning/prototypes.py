@@ -1,24 +1,26 @@
 """Shrinking a nearest-neighbour model, which stores every example, to a few labelled prototypes."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.learning.geometry import cluster_centres
-from balcao.learning.neighbors import as_matrix
+from balcao.learning.geometry import as_matrix, refine_centres, seed_centres, squared_distances
 from balcao.sources.folders import checkpoint
 
-SEED_SAMPLE_ROWS = 20_000
+SEEDS_PER_PROTOTYPE = 64
+
+_BANDS = 16
 
 
 def fit_prototypes(
-    examples: DataFrame, width: int, count: int = 32, tolerance: float = 0.1, max_passes: int = 300
+    examples: DataFrame, width: int, count: int = 32, tolerance: float = 0.1, max_passes: int = 200
 ) -> DataFrame:
     """k-means prototypes of examples with ``width`` features, each labelled by the majority of its members.
 
     Columns: ``prototype_id``, ``features``, ``member_count``, ``label`` and ``label_count``. There are ``count``
-    prototypes, or one per distinct point if those are fewer. A bounded sample only suggests where to start. Passes
-    over all the points follow until every prototype has members and lies within ``tolerance`` of their mean.
+    prototypes, or one per distinct point if those are fewer. A small sample only suggests where to start. Passes over
+    all the points follow until every prototype has members and lies within ``tolerance`` of their mean.
     """
     points = checkpoint(examples.groupBy("features", "label").agg(F.expr("count(*) AS weight")))
     centres = _settle(points, _seeds(points, width, count), count, tolerance, max_passes)
@@ -36,28 +38,38 @@ def fit_prototypes(
 
 def _seeds(points: DataFrame, width: int, count: int) -> np.ndarray:
     """Cluster a priority sample, which always holds the heavy points and reweights the light ones."""
+    size = count * SEEDS_PER_PROTOTYPE
     uniform = "((shiftrightunsigned(xxhash64(features, label), 11) + 1) / pow(2, 53))"
     drawn = points.selectExpr("features", "weight", f"weight / {uniform} AS priority")
-    sample = drawn.orderBy(F.desc("priority")).limit(SEED_SAMPLE_ROWS).toArrow()
+    sample = drawn.orderBy(F.desc("priority")).limit(size).toArrow()
     if len(sample) == 0:
         return np.zeros((1, width))
-    lightest = sample["priority"][-1].as_py() if len(sample) == SEED_SAMPLE_ROWS else 0
-    weights = np.maximum(sample["weight"].to_numpy(), lightest)
-    return cluster_centres(as_matrix(sample["features"], width), weights, count, passes=100)
+    lightest = sample["priority"][-1].as_py() if len(sample) == size else 0
+    weighted = as_matrix(sample["features"], width), np.maximum(sample["weight"].to_numpy(), lightest)
+    return refine_centres(*weighted, seed_centres(*weighted, count))
 
 
 def _settle(points: DataFrame, centres: np.ndarray, count: int, tolerance: float, max_passes: int) -> np.ndarray:
-    """Lloyd's iteration. A pass is one aggregation, of which a row per prototype comes back."""
-    mean = ", ".join(f"sum(features[{axis}] * weight) / sum(weight)" for axis in range(centres.shape[1]))
+    """Lloyd's iteration, with many small steps taken per pass over the points.
+
+    A pass sums the points by their prototype, its nearest rival and how close they are to changing over. That gives
+    at most ``count * count * _BANDS`` groups, finest where it matters, and the centres are refined on those. It takes
+    about a quarter of the passes that moving each centre once per pass would.
+    """
+    width = centres.shape[1]
+    mean = ", ".join(f"sum(features[{axis}] * weight) / sum(weight)" for axis in range(width))
     for _ in range(max_passes):
         assigned = _assign(points, centres)
-        means = [row.mean for row in sorted(assigned.groupBy("prototype_id").agg(F.expr(f"array({mean}) AS mean")).collect())]
-        fresh = _worst_served(assigned, count - len(means))
-        if not means:
+        grouped = assigned.groupBy("prototype_id", "rival_id", "band")
+        groups = grouped.agg(F.expr(f"array({mean}) AS mean"), F.expr("sum(weight) AS mass")).toArrow()
+        if len(groups) == 0:
             return centres
-        if not fresh and len(means) == len(centres) and np.linalg.norm(means - centres, axis=1).max() < tolerance:
+        means, masses, owners = as_matrix(groups["mean"], width), groups["mass"].to_numpy(), groups[0].to_numpy()
+        moved = np.array([np.average(means[owners == own], 0, masses[owners == own]) for own in np.unique(owners)])
+        fresh = _worst_served(assigned, count - len(moved))
+        if not fresh and len(moved) == len(centres) and squared_distances(moved, centres).max() < tolerance**2:
             return centres
-        centres = np.array(means + fresh)
+        centres = np.vstack([moved, fresh]) if fresh else refine_centres(means, masses, moved)
     raise RuntimeError(f"the prototypes did not settle in {max_passes} passes")
 
 
@@ -70,13 +82,19 @@ def _worst_served(assigned: DataFrame, count: int) -> list[list[float]]:
 
 
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the nearest centre's position as ``prototype_id``, the first on a tie, and the squared ``gap`` to it."""
+    """Add the nearest centre (the first on a tie), the squared ``gap`` to it, the second nearest, and a ``band``.
 
-    def squared_gap(centre: list[float]) -> str:
-        steps = (f"(features[{axis}] - {value!r}D)" for axis, value in enumerate(centre))
-        return " + ".join(f"{step} * {step}" for step in steps)
+    Each band is nearer to the border between the two centres than the one before, by a constant factor.
+    """
 
-    measured = points.withColumn("gaps", F.expr(f"array({', '.join(map(squared_gap, centres.tolist()))})"))
-    return measured.selectExpr(
-        "* EXCEPT (gaps)", "array_min(gaps) AS gap", "int(array_position(gaps, array_min(gaps)) - 1) AS prototype_id"
-    )
+    @F.arrow_udf("prototype_id INT, gap DOUBLE, rival_id INT, band INT")
+    def place(features: pa.Array) -> pa.Array:
+        gaps = squared_distances(as_matrix(features, centres.shape[1])[:, None], centres)
+        nearest, gap = gaps.argmin(axis=1), gaps.min(axis=1)
+        gaps[np.arange(len(gaps)), nearest] = np.inf
+        lead = 1 - np.sqrt(gap / np.maximum(gaps.min(axis=1), np.finfo(float).tiny))
+        band = np.digitize(lead, 0.75 ** np.arange(1, _BANDS))
+        columns = nearest.astype(np.int32), gap, gaps.argmin(axis=1).astype(np.int32), band.astype(np.int32)
+        return pa.StructArray.from_arrays(columns, ["prototype_id", "gap", "rival_id", "band"])
+
+    return points.withColumn("place", place("features")).select(*points.columns, "place.*")

@@ -15,5 +15,6 @@ def fill_months(monthly: DataFrame) -> DataFrame:
     # Stepping from the first of each month avoids the drift from February 28 to March 28.
     starts = "sequence(trunc(min(month_end), 'month'), trunc(max(month_end), 'month'), INTERVAL 1 MONTH)"
     series = monthly.agg(F.expr(f"{starts} AS starts"), F.expr(f"map_from_entries(collect_list({entry})) AS known"))
-    months = series.selectExpr("inline(transform(starts, day -> (last_day(day) AS month_end, known[last_day(day)] AS found)))")
+    looked_up = "day -> (last_day(day) AS month_end, known[last_day(day)] AS found)"
+    months = series.selectExpr(f"inline(transform(starts, {looked_up}))")
     return months.selectExpr("month_end", *(f"coalesce(found.{name}, 0) AS {name}" for name in measures))

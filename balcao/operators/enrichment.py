@@ -19,6 +19,7 @@ from balcao.operators.cleaning import (
     strip_dimensions,
 )
 from balcao.rules import STANDARD_RATES, Rates
+from balcao.schema import REPORT_DIMENSIONS
 
 
 def rate_for(column: str, rates: Mapping[str, float], default: float | None) -> Column:
@@ -106,4 +107,6 @@ def dashboard_sales(raw: DataFrame, rates: Rates = STANDARD_RATES) -> DataFrame:
     Dimensions are stripped after the rates were applied, so a sale paid by ``' Pix'`` is reported under Pix but has
     no known fee.
     """
-    return strip_dimensions(curate_sales(raw, rates))
+    # No rate depends on the region, and stripping it before it is title-cased keeps filters on it small.
+    curated = curate_sales(strip_dimensions(raw, ["regiao"]), rates)
+    return strip_dimensions(curated, [name for name in REPORT_DIMENSIONS if name != "regiao"])

@@ -35,9 +35,10 @@ class Selection:
 
     def matches(self) -> Column:
         """The condition on dashboard sales."""
-        conditions = [F.col(name) == value for name, value in self._exact_choices().items()]
+        # With plain equality Spark would add a null check, and clean each value a second time for it.
+        conditions = [F.col(name).eqNullSafe(value) for name, value in self._exact_choices().items()]
         if is_chosen(self.region):
-            conditions.append(F.col("regiao") == self.region.title())
+            conditions.append(F.col("regiao").eqNullSafe(self.region.title()))
         if self.start and self.end:
             conditions.append(_in_period(self.start, self.end))
         return reduce(operator.and_, conditions, F.lit(True))
@@ -71,7 +72,7 @@ def filter_period(sales: DataFrame, start: date, end: date) -> DataFrame:
 
 
 def filter_year(sales: DataFrame, year: int) -> DataFrame:
-    """Sales of one calendar year, as a range that a stored curated table can push down."""
+    """Sales of one calendar year, at any time of day."""
     moment = F.col("data_venda")
     return sales.where((moment >= midnight(date(year, 1, 1))) & (moment < midnight(date(year + 1, 1, 1))))
 

@@ -65,9 +65,12 @@ def top_k(rows: DataFrame, k: int, measure: str, key: str, per: Sequence[str] =
     Either way Spark keeps only ``k`` rows per task and group before it brings them together.
     """
     order = by_measure(measure, key)
-    contenders = rows if per else rows.orderBy(*order).limit(k)
-    numbered = contenders.withColumn("list_position", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
-    return numbered.where(f"list_position <= {k:d}")
+    if per:
+        place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+        return rows.withColumn("list_position", place).where(f"list_position <= {k:d}")
+    entry = f"struct({measure} IS NULL, -{measure}, {key} IS NULL, {key}, struct(*) AS row)"
+    leaders = rows.orderBy(*order).limit(k).selectExpr(f"sort_array(collect_list({entry})).row AS leaders")
+    return leaders.selectExpr("posexplode(leaders)").selectExpr("col.*", "pos + 1 AS list_position")
 
 
 def with_folds(
@@ -99,7 +102,8 @@ def with_rank(rows: DataFrame, name: str, measure: str, key: str, per: Sequence[
     ``key`` tells tied rows apart, which lets a long tie be spread over several ranges.
     """
     ranged, is_split = _in_ranges(rows, by_measure(measure, key), per)
-    ranked = ranged.withColumn(name, F.expr(f"bigint(rank() OVER (PARTITION BY _range, _group ORDER BY {measure} DESC))"))
+    in_range = F.rank().over(Window.partitionBy(*_PIECE).orderBy(F.desc(measure)))
+    ranked = ranged.withColumn(name, in_range.cast("bigint"))
     if not is_split:
         return ranked.drop(*_PIECE)
 

@@ -35,4 +35,5 @@ def monthly_revenue_restatement(raw: DataFrame, revisions: DataFrame) -> DataFra
 
 
 def _monthly_amounts(raw: DataFrame) -> DataFrame:
-    return curate_sales(raw).select("row_id", month_end("data_venda").alias("month_end"), F.expr("total_venda AS gross"))
+    dated = curate_sales(raw).withColumn("month_end", month_end("data_venda"))
+    return dated.selectExpr("row_id", "month_end", "total_venda AS gross")

@@ -110,7 +110,8 @@ def beach_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BEACH_K_SWEEP_SQL = f"""{_WITH_BEACH}, winners AS (
-    SELECT id, k, neighbor_label AS prediction FROM ({nearest("test", k=15)}) JOIN range(1, 16) ks(k) ON neighbor_rank <= k
+    SELECT id, k, neighbor_label AS prediction
+    FROM ({nearest("test", k=15)}) JOIN range(1, 16) ks(k) ON neighbor_rank <= k
     GROUP BY id, k, neighbor_label QUALIFY row_number() OVER (PARTITION BY id, k ORDER BY count(*) DESC, prediction) = 1
 )
 SELECT k::INT AS k, count(*) AS test_rows, count(*) FILTER (prediction = label) AS correct_rows,

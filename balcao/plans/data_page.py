@@ -6,7 +6,6 @@ from balcao.jobs.dashboard import refresh_filter_cube
 from balcao.jobs.etl import run_selection_export
 from balcao.operators import filters
 from balcao.operators.enrichment import dashboard_sales
-from balcao.operators.skew import spread
 from balcao.plans import inputs
 from balcao.plans.shared_sql import COST, GROSS, IN_FLAGSHIP_SELECTION, PROFIT, WITH_SALES, rows_after_csv
 from balcao.reports import display, saved_filters, selections
@@ -49,7 +48,8 @@ FILTER_YEAR_SQL = f"{WITH_SALES} FROM sales WHERE year(data_venda) = 2024"
 
 def selection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, revenue, profit and average ticket of the flagship selection."""
-    return selections.selection_metrics(inputs.sales(spark, data_dir), inputs.FLAGSHIP_SELECTION)
+    raw, selection = inputs.raw(spark, data_dir), inputs.FLAGSHIP_SELECTION
+    return selections.selection_metrics(dashboard_sales(raw.where(selection.may_match_raw())), selection, out_of=raw)
 
 
 SELECTION_METRICS_SQL = f"""{WITH_SALES}
@@ -80,7 +80,7 @@ SELECT {GROSS} AS gross_revenue, {COST} AS cost, {PROFIT} AS profit FROM sales W
 
 def detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail table for all sales, with day-first dates and money as text."""
-    return selections.detail_report(dashboard_sales(spread(inputs.raw(spark, data_dir), "row_id")))
+    return selections.detail_report(inputs.sales(spark, data_dir))
 
 
 DETAIL_REPORT_SQL = f"""{WITH_SALES}
@@ -125,7 +125,8 @@ _SALE_MATCHES_FILTER = """(coalesce(f.categoria, 'Todas') = 'Todas' OR f.categor
 
 def saved_filter_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, revenue, profit and average ticket of every saved selection."""
-    return saved_filters.saved_filter_metrics(inputs.sales(spark, data_dir), read_table(spark, data_dir, "saved_filters"))
+    saved = read_table(spark, data_dir, "saved_filters")
+    return saved_filters.saved_filter_metrics(inputs.sales(spark, data_dir), saved)
 
 
 SAVED_FILTER_METRICS_SQL = f"""{WITH_SALES}

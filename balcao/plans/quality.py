@@ -35,7 +35,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
-    f"""SELECT '{field.name}' AS column_name, {place} AS column_position, '{field.dataType.simpleString()}' AS data_type,
+    f"""SELECT '{field.name}' AS column_name, {place} AS column_position,
+        '{field.dataType.simpleString()}' AS data_type,
         count({field.name}) AS non_null_count, count(*) - non_null_count AS null_count, count(*) AS row_count
     FROM ({finite_rows("raw_sales")})"""
     for place, field in enumerate(SALE)

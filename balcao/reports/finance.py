@@ -67,11 +67,12 @@ def rate_card(curated: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.expr("max_by(rate, rule_id) AS rate"))
         .withColumn("rate", finite("rate"))
     )
-    defaults = (F.expr(f"max(if(kind = '{kind}' AND applies_to IS NULL, rate, NULL)) AS {kind}") for kind in _RULE_KINDS)
-    scenarios = current.groupBy("scenario").agg(*defaults).selectExpr("collect_list(struct(*))").scalar()
+    defaults = (f"max(if(kind = '{kind}' AND applies_to IS NULL, rate, NULL)) AS {kind}" for kind in _RULE_KINDS)
+    scenarios = current.groupBy("scenario").agg(*map(F.expr, defaults)).selectExpr("collect_list(struct(*))").scalar()
     card = curated.select("categoria", "forma_pagamento").distinct().select("*", F.inline(scenarios))
     for kind, (value, rate) in _RULE_KINDS.items():
-        named = current.where(f"kind = '{kind}'").selectExpr("scenario", f"applies_to AS {value}", "struct(rate) AS own")
+        of_kind = current.where(f"kind = '{kind}'")
+        named = of_kind.selectExpr("scenario", f"applies_to AS {value}", "struct(rate) AS own")
         card = card.join(named, ["scenario", value], "left")
         card = card.withColumn(rate, F.expr(f"if(own IS NULL, {kind}, own.rate)")).drop("own", kind)
     return card
@@ -88,7 +89,8 @@ def rate_scenarios(curated: DataFrame, rules: DataFrame) -> DataFrame:
     texts = "concat_ws('', scenario, terms.categoria, terms.forma_pagamento)"
     card_bytes = card.selectExpr(f"coalesce(sum(octet_length({texts}) + {_FIXED_BYTES_PER_RATE}), 0)").first()[0]
 
-    sales = curated.select("row_id", strip("loja").alias("store"), "total_venda", "custo_produtos", terms.alias("terms"))
+    keyed = curated.withColumns({"store": strip("loja"), "terms": terms})
+    sales = keyed.select("row_id", "store", "terms", "total_venda", "custo_produtos")
     priced = (
         join_lookup(sales, card, ["terms"], lookup_bytes=card_bytes, spread_by=["row_id"])
         .transform(with_tax_paid)

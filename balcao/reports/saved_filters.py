@@ -2,7 +2,7 @@
 
 A filter may leave any of category, store and region open, which would make matching a comparison of every sale with
 every filter. Instead the sales are summed per day and offered under each of the eight patterns of open dimensions,
-and a filter finds its own by an equi-join.
+and a filter finds its own by an equi-join. Filters that ask for the same are answered once.
 """
 
 from collections.abc import Sequence
@@ -25,49 +25,61 @@ _FIXED_BYTES_PER_FILTER = 96
 def saved_filter_metrics(sales: DataFrame, filters: DataFrame) -> DataFrame:
     """Selected sales, gross revenue, profit and average ticket of every filter, even one that selects nothing."""
     measures = [sales_count(), F.expr("count(total_venda) AS priced"), *totals("gross_revenue", "profit")]
-    answered = (
-        _matches(sales, filters, measures)
-        .unionByName(filters.select("filter_id"), allowMissingColumns=True)
-        .groupBy("filter_id")
-    )
-    return answered.agg(
-        F.expr("coalesce(sum(sales_count), 0) AS selected_rows"),
+    questions, askers = _distinct_questions(filters)
+    answers = _matches(sales, questions, measures).groupBy("question_id").agg(
+        F.expr("sum(sales_count) AS selected_rows"),
         *rolled_up("gross_revenue", "profit"),
         F.try_divide(money_sum("gross_revenue"), F.sum("priced")).alias("average_ticket"),
     )
+    answered = askers.join(answers, "question_id", "left").drop("question_id")
+    return answered.fillna(0, ["selected_rows", "gross_revenue", "profit"])
 
 
 def saved_filter_top_products(sales: DataFrame, filters: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The products with the most gross revenue under every filter."""
     measures = [F.expr("sum(quantidade) AS units"), *totals("gross_revenue")]
+    questions, askers = _distinct_questions(filters)
     products = (
-        _matches(sales, filters, measures, by=["produto"])
-        .groupBy("filter_id", F.expr("produto AS product"))
+        _matches(sales, questions, measures, by=["produto"])
+        .groupBy("question_id", F.expr("produto AS product"))
         .agg(F.expr("coalesce(sum(units), 0) AS units"), *rolled_up("gross_revenue"))
     )
-    leaders = top_k(products, k, "gross_revenue", "product", per=["filter_id"])
-    return leaders.select("filter_id", "list_position", "product", "units", "gross_revenue")
+    leaders = top_k(products, k, "gross_revenue", "product", per=["question_id"])
+    return askers.join(leaders, "question_id").select("filter_id", "list_position", "product", "units", "gross_revenue")
+
+
+def _distinct_questions(filters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The different things that the filters ask for, each with a ``question_id``, and which filter asks which."""
+    pattern = " + ".join(f"if({name} != '{_OPEN_CHOICE}', {bit}, 0)" for name, bit in _BITS.items())
+    period = "if(data_ini IS NULL OR data_fim IS NULL, NULL, struct(data_ini, data_fim)) AS period"
+    asked = _blank_open(filters.withColumn("pattern", F.expr(pattern))).selectExpr(
+        "filter_id", f"struct(pattern, {', '.join(FILTER_DIMENSIONS)}, {period}) AS question"
+    )
+    numbered = asked.groupBy("question").agg(F.expr("min(filter_id) AS question_id"))
+    return numbered.select("question_id", "question.*"), asked.join(numbered, "question").drop("question")
 
 
-def _matches(sales: DataFrame, filters: DataFrame, measures: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
-    """Daily sums of the sales, once for every filter that selects them."""
+def _matches(sales: DataFrame, questions: DataFrame, measures: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    """Daily sums of the sales, once for every question that selects them."""
     # A period ends at midnight, so a sale later in the day needs a period that reaches the next day.
     day = "date(data_venda) AS day"
     needs_until = "date(data_venda - INTERVAL 1 MICROSECOND) + 1 AS needs_until"
     daily = sales.groupBy(*FILTER_DIMENSIONS, *by, F.expr(day), F.expr(needs_until)).agg(*measures)
+    if by:
+        # With a product's sums together, its many matches collapse again before they are shuffled. Rebalancing
+        # splits a product that is too large for one task.
+        daily = daily.hint("rebalance", *by)
     offers = _blank_open(daily.withColumn("pattern", F.expr(f"explode(sequence(0, {sum(_BITS.values())}))")))
 
-    pattern = " + ".join(f"if({name} != '{_OPEN_CHOICE}', {bit}, 0)" for name, bit in _BITS.items())
-    wishes = _blank_open(filters.withColumn("pattern", F.expr(pattern)))
     size = f"coalesce(sum(octet_length(concat({', '.join(FILTER_DIMENSIONS)})) + {_FIXED_BYTES_PER_FILTER}), 0)"
     paired = join_lookup(
         offers,
-        wishes,
+        questions,
         ["pattern", *FILTER_DIMENSIONS],
-        lookup_bytes=wishes.selectExpr(size).first()[0],
+        lookup_bytes=questions.selectExpr(size).first()[0],
         spread_by=["day", *by],
     )
-    return paired.where("data_ini IS NULL OR data_fim IS NULL OR (day >= data_ini AND needs_until <= data_fim)")
+    return paired.where("period IS NULL OR (day >= period.data_ini AND needs_until <= period.data_fim)")
 
 
 def _blank_open(rows: DataFrame) -> DataFrame:

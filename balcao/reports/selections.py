@@ -45,14 +45,20 @@ def sale_date_bounds(sales: DataFrame) -> DataFrame:
     )
 
 
-def selection_metrics(sales: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
-    """One row: the selected sales out of all sales, and their gross revenue, profit and average ticket."""
+def selection_metrics(
+    sales: DataFrame, selection: Selection = EVERYTHING, out_of: DataFrame | None = None
+) -> DataFrame:
+    """One row: the selected sales out of all sales, and their gross revenue, profit and average ticket.
+
+    ``out_of`` is the whole table, for when ``sales`` was already narrowed down with ``Selection.may_match_raw``.
+    """
+    whole = sales if out_of is None else out_of
     figures = filter_sales(sales, selection).agg(
         F.expr("count(*) AS selected_rows"),
         *totals("gross_revenue", "profit"),
         F.try_divide(money_sum("total_venda"), F.count("total_venda")).alias("average_ticket"),
     )
-    counted = figures.withColumn("total_rows", sales.selectExpr("count(*)").scalar())
+    counted = figures.withColumn("total_rows", whole.selectExpr("count(*)").scalar())
     return counted.select("selected_rows", "total_rows", "gross_revenue", "profit", "average_ticket")
 
 

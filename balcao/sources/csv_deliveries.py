@@ -5,8 +5,9 @@ unclosed quote swallow the records after it. So the files are read as plain line
 and only the few lines that belong together are joined again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from balcao.functions.csv_fields import closes_quote, opens_quote, split_record
 from balcao.operators.ordering import position, running_sum, with_folds
@@ -14,18 +15,28 @@ from balcao.operators.ordering import position, running_sum, with_folds
 MAX_LINES_PER_RECORD = 10_000
 
 
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The ``line``s of the files at ``path``, each with its ``file_path`` and the ``block`` that it was read from."""
+    text = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value AS line")
+
+
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the CSV files at ``path``."""
+    return as_records(read_lines(spark.read, path))
+
+
+def as_records(scanned: DataFrame) -> DataFrame:
     """One row per record: ``file_id`` (a hash of ``file_path``), ``line_no`` of its first line from 0, ``csv_line``.
 
-    No text is lost. Lines that can't be joined into a well-formed record of at most ``MAX_LINES_PER_RECORD`` lines
-    stay records of their own, and the damaged ones among them end in the quarantine.
+    ``scanned`` must come straight from ``read_lines``, whose row order it relies on. No text is lost: lines that can't
+    be joined into a well-formed record of at most ``MAX_LINES_PER_RECORD`` lines stay records of their own, and the
+    damaged ones among them end in the quarantine.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS block",
+    text = scanned.selectExpr(
+        "*",
         "monotonically_increasing_id() AS place_in_block",
-        "value AS line",
-        "(length(value) - length(replace(value, '\"', ''))) % 2 AS unbalanced",
+        "(length(line) - length(replace(line, '\"', ''))) % 2 AS unbalanced",
     )
     lines = with_folds(
         text, ["block", "place_in_block"], per=["file_path"], line_no=position(), turn=running_sum("unbalanced")
@@ -53,8 +64,10 @@ def _spans(lines: DataFrame) -> DataFrame:
 
 
 def _join_lines(members: DataFrame) -> DataFrame:
+    """Each span's lines as one record, or unchanged if together they aren't well-formed."""
     parts = F.expr("sort_array(collect_list(struct(line_no, line))) AS parts")
-    spans = members.groupBy("file_path", "first_line").agg(parts).selectExpr("*", r"array_join(parts.line, '\n') AS joined")
+    spans = members.groupBy("file_path", "first_line").agg(parts)
+    spans = spans.selectExpr("*", r"array_join(parts.line, '\n') AS joined")
     is_damaged = F.isnull(split_record(_without_return("joined")))
     as_one = F.expr("array(struct(first_line AS line_no, joined AS line))")
     return spans.select("file_path", F.inline(F.when(is_damaged, F.col("parts")).otherwise(as_one)))

@@ -45,7 +45,13 @@ class KeyedTable:
             return
         self._write(rows, "changes", version)
         if len(pending) + 1 >= self.max_pending:
-            self.replace(self._overlay(snapshot, [*pending, version]), version)
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the pending changes into a new snapshot."""
+        snapshot, pending = self._current()
+        if pending:
+            self.replace(self._overlay(snapshot, pending), pending[-1])
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or those that the table held just ``before`` a version was written."""

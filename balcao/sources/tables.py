@@ -1,11 +1,13 @@
 """Parquet tables: reading under a declared schema, and replacing a job's earlier output."""
 
 import re
+from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from balcao import schema
+from balcao.functions.text import sql_text
 from balcao.sources.folders import Folder
 
 TABLE_SCHEMAS = {
@@ -20,6 +22,8 @@ TABLE_SCHEMAS = {
     "embeddings": schema.EMBEDDINGS,
 }
 
+_MAX_NAMED_FILES = 20_000
+
 # What a finished or interrupted Spark write leaves in its folder: part files, partition folders and markers.
 _SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_.*|\.spark-staging-.*|\..*\.crc")
 
@@ -43,6 +47,24 @@ def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFr
     return spark.read.schema(declared).parquet(path)
 
 
+def read_received(spark: SparkSession, path: str, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The raw sales received from ``start`` until before ``end``; ``None`` leaves that side open.
+
+    Spark can't skip Parquet data by a timestamp without zone. So that one column is scanned first, and the other
+    columns are read only from the files that hold such sales, provided those are few enough to name.
+    """
+    sales = read_parquet(spark, path, schema.RAW_SALES)
+    for comparison, moment in ((">=", start), ("<", end)):
+        if moment:
+            sales = sales.where(f"received_at {comparison} TIMESTAMP_NTZ '{moment.isoformat()}'")
+    if Folder(spark, path).is_file():
+        return sales
+    files = sales.select("_metadata.file_path").distinct().limit(_MAX_NAMED_FILES).toArrow()[0].to_pylist()
+    if len(files) == _MAX_NAMED_FILES:
+        return sales
+    return sales.where(f"_metadata.file_path IN ({', '.join(map(sql_text, files)) or 'NULL'})")
+
+
 def replacing_writer(rows: DataFrame, folder: Folder) -> DataFrameWriter:
     """A writer in Spark's overwrite mode, refused if the folder holds anything but an earlier Spark output."""
     foreign = [name for name in folder.names() if not _SPARK_OUTPUT.fullmatch(name)]

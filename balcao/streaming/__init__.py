@@ -1,4 +1,4 @@
-"""Structured Streaming jobs that keep stored tables current as Parquet files land in a folder.
+"""Structured Streaming jobs that keep stored tables current as files land in a folder.
 
 None of them sets a watermark: a sale, revision or repeat counts however late it arrives, so results depend on neither
 arrival order nor batch boundaries.

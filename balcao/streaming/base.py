@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from balcao.schema import require_columns
@@ -76,19 +76,23 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def read(self, reader: DataStreamReader, path: str) -> DataFrame:
+        """The arriving rows under the declared schema, once the files that have landed are seen to fit it."""
+        if any(not name.startswith(("_", ".")) for name in Folder(self.spark, self.source).names()):
+            require_columns(self.spark.read.parquet(self.source).columns, self.schema.names, self.source)
+        return reader.schema(self.schema).parquet(path)
+
     def _arriving(self) -> DataFrame:
-        source, path = Folder(self.spark, self.source), self.source.rstrip("/")
-        if any(not name.startswith(("_", ".")) for name in source.names()):
-            require_columns(self.spark.read.parquet(path).columns, self.schema.names, path)
-        if source.is_file():
+        path = self.source.rstrip("/")
+        if Folder(self.spark, path).is_file():
             # The file source wants a folder or a pattern, so a single file is named by a pattern.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        reader = self.spark.readStream.schema(self.schema)
+        # By default Spark ignores a file that is a week older than the newest, as a moved one can be.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
-        # By default Spark ignores a file that is a week older than the newest, as a moved one can be.
-        return reader.option("maxFileAge", "36500d").parquet(path)
+        return self.read(reader, path)
 
 
 def append_to(rows: DataFrame, folder: Folder) -> DataStreamWriter:

@@ -30,7 +30,9 @@ class BeachRequestStream(StreamJob):
     schema = BEACH_REQUESTS
     large_state = True
 
-    def __init__(self, spark: SparkSession, source: str, output: str, pace: Pace = Pace(), *, observations: str, k: int = 3):
+    def __init__(
+        self, spark: SparkSession, source: str, output: str, pace: Pace = Pace(), *, observations: str, k: int = 3
+    ):
         super().__init__(spark, source, output, pace)
         output_folder(spark, output, observations)
         self.observations, self.k = observations, k

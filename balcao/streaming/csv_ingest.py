@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from balcao.jobs.csv_ingest import store_records
-from balcao.operators.csv_records import delivery_log, judge_records
+from balcao.operators.csv_records import CsvDelivery
 from balcao.operators.skew import join_lookup
 from balcao.schema import SALES_CSV_LINES
+from balcao.sources.csv_deliveries import as_records, read_lines
 from balcao.sources.folders import checkpoint
 from balcao.sources.keyed_table import KeyedTable
+from balcao.sources.tables import replace_table
 from balcao.streaming.base import StreamJob
 
 _BYTES_PER_FILE_ID = 16
@@ -38,14 +39,10 @@ class CsvIngestStream(StreamJob):
         redelivered = None
         if batch > 0:
             lines, redelivered = self._set_aside_redelivered(lines, batch)
-        judged = judge_records(lines).persist()
-        try:
-            partition = f"batch={batch}"
-            store_records(judged, self.folder / "sales" / partition, self.folder / "quarantine" / partition)
-            entries = delivery_log(judged)
-            self._log.upsert(entries if redelivered is None else entries.unionByName(redelivered), batch)
-        finally:
-            judged.unpersist()
+        delivery, partition = CsvDelivery(lines), f"batch={batch}"
+        replace_table(delivery.accepted(), self.folder / "sales" / partition)
+        entries = delivery.log(replace_table(delivery.rejected(), self.folder / "quarantine" / partition))
+        self._log.upsert(entries if redelivered is None else entries.unionByName(redelivered), batch)
 
     def _set_aside_redelivered(self, lines: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
         """The lines of new files, and the updated log entries of files that an earlier batch has loaded."""
@@ -61,3 +58,13 @@ class CsvIngestStream(StreamJob):
             how="left_anti",
         )
         return new_lines, known.withColumn("repeated_lines", F.expr("repeated_lines + count")).drop("count")
+
+
+class CsvFileStream(CsvIngestStream):
+    """The same for a landing folder of the CSV files themselves instead of tables of their records."""
+
+    def read(self, reader: DataStreamReader, path: str) -> DataFrame:
+        return read_lines(reader, path)
+
+    def _load(self, lines: DataFrame, batch: int) -> None:
+        super()._load(checkpoint(as_records(lines)), batch)

@@ -43,7 +43,8 @@ class MonthlyRevenueStream(StreamJob):
         def store(months: DataFrame, batch: int) -> None:
             self._series.replace(fill_months(months), batch)
 
-        return {"monthly": monthly_totals(curate_sales(arriving)).writeStream.outputMode("complete").foreachBatch(store)}
+        so_far = monthly_totals(curate_sales(arriving))
+        return {"monthly": so_far.writeStream.outputMode("complete").foreachBatch(store)}
 
     def result(self) -> DataFrame:
         return self._series.read()
@@ -88,7 +89,8 @@ class TopProductsStream(StreamJob):
             self._lists.replace(leaders.select("category", "list_position", "product", "gross_revenue"), batch)
 
         by_product = dashboard_sales(arriving).groupBy(F.expr("categoria AS category"), F.expr("produto AS product"))
-        return {"products": by_product.agg(*totals("gross_revenue")).writeStream.outputMode("update").foreachBatch(store)}
+        revenue = by_product.agg(*totals("gross_revenue"))
+        return {"products": revenue.writeStream.outputMode("update").foreachBatch(store)}
 
     def result(self) -> DataFrame:
         return self._lists.read()
@@ -142,8 +144,8 @@ class DailyCloseStream(StreamJob):
             ELSE 'on_time'
         END"""
         sales = dashboard_sales(arriving).withColumn("timing", F.expr(timing))
-        days = sales.where("data_venda IS NOT NULL").groupBy(F.expr("date(data_venda) AS sale_day"), F.expr("loja AS store"))
-        daily = days.agg(
+        dated = sales.where("data_venda IS NOT NULL")
+        daily = dated.groupBy(F.expr("date(data_venda) AS sale_day"), F.expr("loja AS store")).agg(
             F.expr("count_if(timing = 'on_time') AS on_time_rows"),
             money_sum("if(timing = 'on_time', total_venda, NULL)").alias("on_time_gross"),
             F.expr("count_if(timing = 'late') AS late_rows"),

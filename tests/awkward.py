@@ -28,7 +28,8 @@ PLAIN_SALE = {
     "regiao": "Centro-Oeste",
 }
 
-_TEXTS = [None, "", " ", "NA", "null", " NA", 'say "hi", ok', '"', '""', "back\\slash\\", "a\nb", "a\r\nb", "a\rb", "#1"]
+_TEXTS = [None, "", " ", "NA", "null", " NA", 'say "hi", ok', '"', '""']
+_TEXTS += ["back\\slash\\", "a\nb", "a\r\nb", "a\rb", "#1"]
 _CHOICES = {
     "data_venda": [
         *(f"{year}-{month:02}-15" for year in (2023, 2024) for month in (1, 2, 6, 11, 12)),
@@ -38,16 +39,22 @@ _CHOICES = {
         *("2024-01-05 24:00:00", "0000-01-01", "03/04/2024", "31/04/2024", "3/4/2024", "٢٠٢٤-01-05", "NA"),
     ],
     "cliente": [*_TEXTS, "Ana", "ANA", " Ana", "Zé 🏖", "Bia"],
-    "loja": [None, "", "Loja Orvalume", "Loja Orvalume", "\u2003Loja Orvalume\xa0", "LOJA ORVALUME", "Loja Sul", "Todas"],
+    "loja": [None, "", *["Loja Orvalume"] * 2, "\u2003Loja Orvalume\xa0", "LOJA ORVALUME", "Loja Sul", "Todas"],
     "produto": [*_TEXTS, "Mouse", "\tMouse", "mouse", "Sofá", "Água", "\uffee", "🪑", 'x", ' * 3000, "\u200bMesa"],
-    "categoria": [None, "", "\xa0", "Eletrônicos", "Eletrônicos ", "Eletro\u0302nicos", "Acessórios", "Móveis", "móveis"],
+    "categoria": [
+        *(None, "", "\xa0"),
+        *("Eletrônicos", "Eletrônicos ", "Eletro\u0302nicos", "Acessórios", "Móveis", "móveis"),
+    ],
     "quantidade": [None, -3, -1, 0, 1, 1, 2, 3, 250],
     "preco_unitario": [*NOT_FINITE, 0.0, -0.0, 0.004, 0.05, 0.125, 1.25, 2.675, 10.05, 50.0, 50.0, 999.5, 12345678.9],
     "custo_unitario": [*NOT_FINITE, 0.0, 0.5, 1.005, 9.99, 30.0, 30.0, 48.0, 60.0],
     "forma_pagamento": [None, "", "Crédito", "Débito", "Boleto", "Pix", "Pix", " Pix", "PIX", "Dinheiro"],
     "cidade": [*_TEXTS, "Vila Nova", "VILA NOVA "],
     "estado": [None, "QA", "qa", " QA", "None"],
-    "regiao": [None, "", "sudeste", "sUDESTE\u3000", "CENTRO-OESTE", " centro-oeste", "centro  oeste", "d'ÁGUA 2b", "n/a"],
+    "regiao": [
+        *(None, "", "sudeste", "sUDESTE\u3000"),
+        *("CENTRO-OESTE", " centro-oeste", "centro  oeste", "d'ÁGUA 2b", "n/a"),
+    ],
 }
 
 
@@ -102,7 +109,8 @@ def sales_csv_lines() -> list[dict]:
         sales += [PLAIN_SALE | {name: text} for text in numbers for name in ("quantidade", "custo_unitario")]
         records = [csv_line(map(row.get, names), rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])) for row in sales]
         plain = csv_line(map(PLAIN_SALE.get, names))
-        records += ["", " ", '""', ",", plain, plain, plain + ",", plain[:14], '"cut', 'a"b', '"a"b', ' "a"', "a\nb", header or ""]
+        records += ["", " ", '""', ",", plain, plain, plain + ",", plain[:14]]
+        records += ['"cut', 'a"b', '"a"b', ' "a"', "a\nb", header or ""]
         lines += [(file_id, number, text) for number, text in enumerate([header, *records]) if text is not None]
     lines += rng.sample(lines, 40) + [line for line in lines if line[:2] in ((1, 0), (1, 5))] * 100
     rng.shuffle(lines)
@@ -176,19 +184,24 @@ def _reading(rng: random.Random) -> dict:
     if rng.random() < 1 / 3:
         return {"temperatura": 25.0, "umidade": 70.0}
     temperatures = [*map(float, range(10, 40)), *NOT_FINITE, 0.0, -0.0, -999.0]
-    return {"temperatura": rng.choice(temperatures), "umidade": rng.choice([*map(float, range(40, 100, 3)), 6553.5, None])}
+    humidities = [*map(float, range(40, 100, 3)), 6553.5, None]
+    return {"temperatura": rng.choice(temperatures), "umidade": rng.choice(humidities)}
 
 
 def beach_observations() -> list[dict]:
     rng = random.Random(6)
     readings = [{"obs_id": obs_id, **_reading(rng)} for obs_id in _ids(rng, 600)]
-    return [row | {"alvo": rng.choice([None, 0, 1, 2, *[int((row["temperatura"] or 0) > 24)] * 12])} for row in readings]
+    for reading in readings:
+        is_warm = (reading["temperatura"] or 0) > 24
+        reading["alvo"] = rng.choice([None, 0, 1, 2, *[int(is_warm)] * 12])
+    return readings
 
 
 def beach_requests() -> list[dict]:
     rng = random.Random(7)
+    new_year = datetime(2024, 1, 1)
     requests = [
-        {"request_id": request_id, "requested_at": datetime(2024, 1, 1) + timedelta(hours=rng.randrange(120))} | _reading(rng)
+        {"request_id": request_id, "requested_at": new_year + timedelta(hours=rng.randrange(120))} | _reading(rng)
         for request_id in _ids(rng, 120)
     ]
     return requests + rng.sample(requests, 20) + requests[:1] * 60

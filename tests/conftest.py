@@ -44,8 +44,6 @@ def at_scale(spark, monkeypatch):
     monkeypatch.setattr("balcao.operators.skew.BROADCAST_BYTES", -1)
     monkeypatch.setattr("balcao.operators.skew.ROWS_PER_LANE", 20)
     monkeypatch.setattr("balcao.operators.skew.MAX_LANES", 8)
-    monkeypatch.setattr("balcao.learning.examples._MAX_ROWS_TO_SORT", 2)
-    monkeypatch.setattr("balcao.learning.examples._DIGITS_PER_PASS", 1)
     monkeypatch.setattr("balcao.learning.neighbors.CELL_VALUES", 128)
     with settings(
         spark,

@@ -32,7 +32,10 @@ def twelve_days(spark):
     return spark.createDataFrame(list(days), BEACH_OBSERVATIONS)
 
 
-@pytest.mark.parametrize("size, share, held_out", [(0, 0.3, 0), (1, 0.3, 1), (10, 0.3, 3), (12, 0.3, 4), (100, 0.07, 7)])
+@pytest.mark.parametrize(
+    "size, share, held_out",
+    [(0, 0.3, 0), (1, 0.3, 1), (10, 0.3, 3), (12, 0.3, 4), (100, 0.07, 7), (90_001, 0.5, 45_001)],
+)
 def test_holdout_has_the_exact_size_and_members(spark, at_scale, size, share, held_out):
     holdout = holdout_split(spark.range(size), share, seed=7)
     by_digest = sorted(range(size), key=lambda number: hashlib.md5(f"7:{number}".encode()).hexdigest())
@@ -69,9 +72,9 @@ def test_every_fold_needs_enough_training_rows(twelve_days):
         cross_validate(beach.beach_examples(twelve_days), folds=2, k=8)
 
 
-@pytest.mark.parametrize("tables, sample_rows", [("sf0.001", 20_000), ("sf0.01", 1_000), ("awkward", 10)])
-def test_prototypes_are_settled_and_nearly_as_accurate(spark, data_root, awkward_dir, monkeypatch, tables, sample_rows):
-    monkeypatch.setattr(prototypes, "SEED_SAMPLE_ROWS", sample_rows)
+@pytest.mark.parametrize("tables, seeds", [("sf0.001", 64), ("sf0.01", 16), ("awkward", 1)])
+def test_prototypes_are_settled_and_nearly_as_accurate(spark, data_root, awkward_dir, monkeypatch, tables, seeds):
+    monkeypatch.setattr(prototypes, "SEEDS_PER_PROTOTYPE", seeds)
     data_dir = awkward_dir if tables == "awkward" else data_root / tables
     model = rows(classification.beach_prototypes(spark, str(data_dir)))
     usable = run_sql(BEACH_EXAMPLES, data_dir)
@@ -93,7 +96,8 @@ def test_few_readings_are_their_own_prototypes_and_the_stored_model_classifies(s
     model = beach.run_prototype_fit(spark, str(tmp_path / "days"), str(tmp_path / "model"))
     assert rows(model, "temperatura", "umidade", "label") == sorted(zip(TEMPERATURES, HUMIDITIES, WENT))
     asked = datetime(2024, 1, 1)
-    requests = spark.createDataFrame([(1, asked, 29.0, 52.0), (2, asked, 10.0, 99.0), (3, asked, None, 9.0)], BEACH_REQUESTS)
+    readings = [(1, asked, 29.0, 52.0), (2, asked, 10.0, 99.0), (3, asked, None, 9.0)]
+    requests = spark.createDataFrame(readings, BEACH_REQUESTS)
     verdicts = beach.classify_requests(beach.load_prototype_model(spark, str(tmp_path / "model")), requests)
     assert rows(verdicts, "request_id", "verdict") == [(1, "Vai à praia"), (2, "Não vai à praia"), (3, None)]
 

@@ -33,7 +33,7 @@ def sales_file(path, columns, *sales, ending="\n"):
 def test_any_text_survives_the_round_trip(spark, tmp_path):
     sales = curate_sales(frame(spark, (sale(n, cliente=text) for n, text in enumerate(TRICKY_TEXTS)), INDEXED_SALES))
     csv_files.write_curated_sales(sales, str(tmp_path))
-    assert csv_files.count_csv_rows(spark, str(tmp_path)) == len(TRICKY_TEXTS)
+    assert csv_files.read_csv(spark, str(tmp_path), CURATED_SALES).count() == len(TRICKY_TEXTS)
     assert rows(csv_files.read_csv(spark, str(tmp_path), CURATED_SALES)) == rows(sales)
     assert rows(csv_files.read_curated_sales(spark, str(tmp_path))) == rows(sales)
 
@@ -68,7 +68,8 @@ def test_raw_sales_refuse_a_missing_column_or_a_malformed_number(spark, tmp_path
 def test_curated_sales_with_a_blank_index_header(spark, tmp_path, ending):
     exported = PLAIN_SALE | {"": 41, "quantidade": "2.0", "loja": "\tLoja Sul ", "faturamento": 92.5}
     source = sales_file(tmp_path / "curated.csv", ["", *CURATED_SALES.names[1:]], exported, ending=ending)
-    found = rows(csv_files.read_curated_sales(spark, source), "row_id", "data_venda", "quantidade", "loja", "faturamento")
+    curated = csv_files.read_curated_sales(spark, source)
+    found = rows(curated, "row_id", "data_venda", "quantidade", "loja", "faturamento")
     assert found == [(41, datetime(2024, 3, 5), 2, "Loja Sul", 92.5)]
 
 

@@ -57,7 +57,8 @@ def test_customers_per_store_and_period(spark, data_dir):
 
 
 def test_frequent_products(spark, data_dir):
-    counts = dict(records(f"{WITH_SALES} SELECT produto, count(*) FROM sales WHERE produto NOT NULL GROUP BY 1", data_dir))
+    per_product = f"{WITH_SALES} SELECT produto, count(*) FROM sales WHERE produto IS NOT NULL GROUP BY produto"
+    counts = dict(records(per_product, data_dir))
     total = sum(counts.values())
     found = rows(estimates.frequent_products_approx(spark, str(data_dir)))
     assert {product for product, count in counts.items() if count >= 0.01 * total} <= {row[0] for row in found}

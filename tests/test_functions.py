@@ -104,12 +104,11 @@ def test_day_first_dates(spark):
 @given(records=st.lists(st.lists(st.text('a," \n\r\\', max_size=4), min_size=1, max_size=5), min_size=30, max_size=60))
 def test_split_record_undoes_a_csv_writer(spark, records):
     lines = [csv_line(fields, quoting) for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL) for fields in records]
-    fields = spark.createDataFrame(pa.table({"x": lines})).select(F.explode(csv_fields.split_record("x")).alias("field"))
-    found = fields.select(csv_fields.unquote("field")).toArrow().column(0).to_pylist()
-    assert found == [field for record in records for field in record] * 2
+    assert evaluate(spark, csv_fields.split_record("x"), lines) == records * 2
 
 
 def test_broken_quoting_is_recognised_in_records_of_any_length(spark):
     long_field = '"' + 'x""' * 200_000
-    records = ['"open', 'in"side', '"closed"early', ' "padded"', "bare\nbreak", long_field, long_field + '",' + "," * 50_000]
+    records = ['"open', 'in"side', '"closed"early', ' "padded"', "bare\nbreak", long_field]
+    records.append(long_field + '",' + "," * 50_000)
     assert evaluate(spark, F.array_size(csv_fields.split_record("x")), records) == [*[None] * 6, 50_002]

@@ -77,10 +77,16 @@ def test_csv_etl_accounts_for_every_record_once_even_when_run_again(spark, awkwa
     csv_ingest.run_csv_ingest(spark, source, output)
     loaded = rows(csv_ingest.run_csv_etl(spark, source, output), "file_id", "line_no")
     rejected = rows(spark.read.parquet(f"{output}/quarantine"), "file_id", "line_no")
-    records = {(line["file_id"], line["line_no"]) for line in awkward.sales_csv_lines() if line["line_no"] and line["csv_line"]}
+    lines = awkward.sales_csv_lines()
+    records = {(line["file_id"], line["line_no"]) for line in lines if line["line_no"] and line["csv_line"]}
     assert sorted(loaded + rejected) == sorted(records)
 
-    sizes = {"diagnostics/first_rows": 10, "diagnostics/columns": 12, "reports/top_products_net": 8, "reports/measures": 5}
+    sizes = {
+        "diagnostics/first_rows": 10,
+        "diagnostics/columns": 12,
+        "reports/top_products_net": 8,
+        "reports/measures": 5,
+    }
     assert {name: spark.read.parquet(f"{output}/{name}").count() for name in sizes} == sizes
     assert rows(spark.read.parquet(f"{output}/diagnostics/duplicates"), "row_count") == [(len(loaded),)]
     assert all(Folder(spark, f"{output}/reports/{name}").is_complete() for name in ("profit_by_store", "payment_usage"))
@@ -148,7 +154,9 @@ def test_revisions_merge_to_the_same_table_in_any_order_and_twice(spark, awkward
 
     table, revisions = RevisableSales(Folder(spark, str(tmp_path / "stepwise"))), awkward.sale_revisions()
     table.create(frame(spark, awkward.raw_sales(), INDEXED_SALES))
-    for batch in (revisions[100:], revisions[:100], revisions[50:]):
+    table.merge(frame(spark, revisions[100:], SALE_REVISIONS))
+    table.compact()
+    for batch in (revisions[:100], revisions[50:]):
         table.merge(frame(spark, batch, SALE_REVISIONS))
     assert rows(table.read()) == at_once
 

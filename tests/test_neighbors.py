@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from balcao.learning import geometry, neighbors
-from balcao.learning.cells import BoxCells, ClusterCells
+from balcao.learning.cells import BoxCells, ClusterCells, ProbedCells, Reach
 from balcao.learning.classifier import knn_neighbors
 from balcao.learning.neighbors import NeighborIndex, TooFewTrainingRows
 from balcao.plans import classification
@@ -33,6 +33,10 @@ def brute_force(points, queries, k):
     return order, np.take_along_axis(distances, order, axis=1)
 
 
+def reach(sample, k):
+    return Reach(sample, np.zeros(len(sample)), [1], k)
+
+
 def examples(spark, points):
     table = {"id": np.arange(len(points)), "features": points.tolist(), "label": np.arange(len(points)) % 3}
     return spark.createDataFrame(pa.table(table))
@@ -54,26 +58,45 @@ def test_search_within_a_task(shapes, width, size, k, seed):
 
 
 def test_search_within_a_task_in_small_batches(monkeypatch):
-    monkeypatch.setattr(geometry, "_MAX_OPEN_VALUES", 16)
+    monkeypatch.setattr(geometry, "_MAX_OPEN_PAIRS", 8)
     monkeypatch.setattr(geometry, "_MAX_PRODUCT_CELLS", 1000)
     for width in (2, 20):
         points, queries = np.split(np.random.default_rng(0).normal(size=(400, width)), [300])
         np.testing.assert_equal(geometry.ExactSearch(points, 3).nearest(queries), brute_force(points, queries, 3))
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(
+    division=st.sampled_from([BoxCells, ClusterCells]),
+    shapes=st.tuples(*[st.sampled_from(list(SHAPES))] * 2),
+    width=st.sampled_from([1, 2, 12]),
+    sample_size=st.integers(1, 300),
+    seed=st.integers(0, 99),
+)
+def test_a_query_visits_the_homes_of_all_its_neighbors(division, shapes, width, sample_size, seed):
+    rng = np.random.default_rng(seed)
+    points, queries = SHAPES[shapes[0]](rng, (300, width)), SHAPES[shapes[1]](rng, (40, width))
+    cells = division(points[:sample_size], 16, reach(points[:sample_size], 3))
+    homes = cells.home(points)[brute_force(points, queries, 3)[0]]
+    visited = set(zip(*cells.visits(queries, np.ones(40))))
+    assert {(query, cell) for query in range(40) for cell in homes[query]} <= visited
+
+
 def test_a_narrow_query_visits_few_of_many_even_cells():
     points = np.random.default_rng(0).normal(size=(200_000, 2))
-    cells = BoxCells(points[: 256 * 64], np.zeros(256 * 64), [1], cells=256, k=3)
+    cells = BoxCells(points[: 256 * 64], 256, reach(points[: 256 * 64], 3))
     query, _ = cells.visits(points[-5000:], np.ones(5000))
     assert len(query) < 2 * 5000
     assert np.bincount(cells.home(points)).max() < 2 * len(points) / 256
 
 
-def test_clustered_vectors_need_fewer_probes_than_shapeless_ones():
+def test_clustered_vectors_visit_fewer_cells_than_shapeless_ones():
     rng = np.random.default_rng(0)
     noise = rng.normal(size=(4000, 32))
     clustered = noise + 10 * rng.normal(size=(32, 32))[rng.integers(0, 32, len(noise))]
-    assert ClusterCells(clustered, 32, 3, 0.8).probes <= 2 < ClusterCells(noise, 32, 3, 0.8).probes < 24
+    assert ProbedCells(clustered, 32, 3, 0.8).probes <= 2 < ProbedCells(noise, 32, 3, 0.8).probes < 24
+    query, _ = ClusterCells(clustered[:3000], 32, reach(clustered[:3000], 3)).visits(clustered[3000:], np.ones(1000))
+    assert len(query) < 2 * 1000
 
 
 @pytest.mark.parametrize("shape, width", [("grid of ties", 3), ("outliers", 2), ("cloud", 12)])
@@ -105,7 +128,8 @@ def test_unusable_input_is_refused(spark):
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_approximate_neighbors_are_real_and_mostly_the_nearest(spark, data_root, awkward_dir, tables):
     data_dir = awkward_dir if tables == "awkward" else data_root / "sf0.01"
-    every_pair = run_sql(f"{with_holdout(classification.USABLE_EMBEDDINGS)} {nearest('test', k=10**6)}", data_dir).to_pylist()
+    statement = f"{with_holdout(classification.USABLE_EMBEDDINGS)} {nearest('test', k=10**6)}"
+    every_pair = run_sql(statement, data_dir).to_pylist()
     true_distance = {(pair["id"], pair["neighbor_id"]): pair["squared"] ** 0.5 for pair in every_pair}
     third_nearest = {pair["id"]: pair["squared"] ** 0.5 for pair in every_pair if pair["neighbor_rank"] == 3}
 

@@ -1,13 +1,17 @@
 """Properties of the physical plans that decide whether a query holds up on a large cluster."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 
 from balcao.functions.text import WHITE_SPACE
 from balcao.jobs.monthly_table import publish_monthly_table, read_monthly_table
+from balcao.operators.csv_records import CsvDelivery
 from balcao.plans import inputs
 from balcao.plans.catalog import named_queries
+from balcao.sources.tables import read_table
 from tests.support import settings
 
 QUERIES = named_queries()
@@ -58,6 +62,16 @@ def test_reports_scan_the_sales_once_and_only_the_columns_they_need(spark, data_
     assert [re.findall(r"(\w+):", scan) for scan in scans] == [columns.split()]
 
 
+def test_generated_code_stays_small_enough_for_the_jit_compiler(spark, data_dir):
+    delivery = CsvDelivery(read_table(spark, data_dir, "sales_csv_lines"))
+    busiest = ("selection_metrics", "region_dashboard", "detail_report", "dashboard_load")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for result in (delivery.accepted(), *(QUERIES[name](spark, data_dir) for name in busiest)):
+            with redirect_stdout(io.StringIO()) as code:
+                result.explain("codegen")
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue()))) <= 8000
+
+
 def test_a_selection_reaches_the_parquet_scan(spark, data_dir):
     plan = final_plan(inputs.raw(spark, data_dir).where(inputs.FLAGSHIP_SELECTION.may_match_raw()))
     pushed = re.search(r"PushedFilters: \[(.*?)\]", plan)[1]

@@ -54,14 +54,17 @@ def test_folds_and_ranks_equal_plain_windows(scores, at_scale, per, partitions):
 
 
 def test_top_k_breaks_ties_by_code_point_with_null_last(spark):
-    tied = spark.createDataFrame([(name, 1) for name in [None, "água", "b", "Z"]] + [("top", 2)], "name string, score int")
-    assert rows(ordering.top_k(tied, 4, "score", "name"), "list_position", "name") == [(1, "top"), (2, "Z"), (3, "b"), (4, "água")]
+    tied = spark.createDataFrame([(None, 1), ("água", 1), ("b", 1), ("Z", 1), ("top", 2)], "name string, score int")
+    leaders = ordering.top_k(tied, 4, "score", "name")
+    assert rows(leaders, "list_position", "name") == [(1, "top"), (2, "Z"), (3, "b"), (4, "água")]
 
 
 def test_exact_summary_matches_numpy_far_from_zero(spark, at_scale):
-    values = {"wide": 1e9 + np.random.default_rng(0).normal(size=999).round(1), "pair": [1.0, 4.0], "one": [5.0], "none": []}
+    wide = 1e9 + np.random.default_rng(0).normal(size=999).round(1)
+    values = {"wide": wide, "pair": [1.0, 4.0], "one": [5.0], "none": []}
     table = [(key, float(value)) for key, group in values.items() for value in group] + [(key, None) for key in values]
-    found = {key: rest for key, *rest in rows(exact_summary(spark.createDataFrame(table, "key string, x double"), "key", "x"))}
+    summary = exact_summary(spark.createDataFrame(table, "key string, x double"), "key", "x")
+    found = {key: rest for key, *rest in rows(summary)}
     for key in ("wide", "pair"):
         group = np.array(values[key])
         assert found[key][3:] == pytest.approx(np.quantile(group, [0, 0.25, 0.5, 0.75, 1]), rel=1e-15)

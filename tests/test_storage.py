@@ -1,14 +1,16 @@
 """Folders, replaced tables and the keyed table."""
 
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 
-from balcao.schema import STORE_MONTHS, SchemaError
+from balcao.schema import RAW_SALES, STORE_MONTHS, SchemaError
 from balcao.sources.folders import Folder, output_folder, scratch_path, shared_root
 from balcao.sources.keyed_table import KeyedTable
-from balcao.sources.tables import read_parquet, replace_table
-from tests.support import rows
+from balcao.sources.tables import read_parquet, read_received, replace_table
+from tests.awkward import sale
+from tests.support import rows, settings, write_parquet
 
 
 def cluster_session(configured):
@@ -53,6 +55,18 @@ def test_a_missing_column_stops_the_read(spark, tmp_path):
         read_parquet(spark, str(tmp_path / "table"), STORE_MONTHS)
 
 
+@pytest.mark.parametrize("max_files, files_read", [(10, 2), (2, 4)])
+def test_only_files_with_newly_received_sales_are_read_whole(spark, tmp_path, monkeypatch, max_files, files_read):
+    monkeypatch.setattr("balcao.sources.tables._MAX_NAMED_FILES", max_files)
+    for day in (1, 2, 3, 4):
+        write_parquet(tmp_path / f"it's day {day}.parquet", [sale(day, received_at=datetime(2024, 1, day))], RAW_SALES)
+    received = read_received(spark, str(tmp_path), datetime(2024, 1, 2), datetime(2024, 1, 4))
+    assert received.columns == RAW_SALES.names and rows(received, "row_id") == [(2,), (3,)]
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1g"}):
+        assert received.rdd.getNumPartitions() == files_read
+    assert read_received(spark, str(tmp_path), datetime(2025, 1, 1), None).count() == 0
+
+
 def test_keyed_table_keeps_the_newest_row_per_key_across_snapshots(spark, tmp_path):
     table, expected = KeyedTable(Folder(spark, str(tmp_path)), ["key"], max_pending=3), {}
     assert table.version() is None
