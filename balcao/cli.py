@@ -4,22 +4,25 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balcao import schema
 from balcao.jobs import beach, csv_ingest, dashboard, etl, monthly_table, revision_merge
 from balcao.jobs.incremental import IncrementalLoader
-from balcao.operators.enrichment import dashboard_sales
-from balcao.operators.filters import Selection
+from balcao.operators.filters import EVERYTHING, Selection
 from balcao.plans.catalog import named_queries
 from balcao.reports import selections, takings
+from balcao.rules import Rates
 from balcao.session import build_session
 from balcao.sources.folders import output_folder
+from balcao.sources.sales import SOURCE_FORMATS, read_dashboard_sales
 from balcao.sources.tables import read_parquet, replace_table
 from balcao.streaming import sales
-from balcao.streaming.base import Pace
+from balcao.streaming.base import Pace, PricingStream
 from balcao.streaming.beach import BeachRequestStream
 from balcao.streaming.csv_ingest import CsvFileStream, CsvIngestStream
 from balcao.streaming.revisions import RevisionStream
@@ -43,24 +46,20 @@ def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = N
     return replace_table(result, output_folder(spark, output, data_dir)) if output else result
 
 
-def _export(spark: SparkSession, source: str, output: str, **choices) -> DataFrame:
-    """Export a selection of the raw sales as CSV."""
-    return etl.run_selection_export(spark, source, output, Selection(**choices))
+def _detail(spark: SparkSession, source: str, selection: Selection = EVERYTHING, **reading) -> DataFrame:
+    """Show a selection of the sales with dates and amounts as text."""
+    return selections.detail_report(read_dashboard_sales(spark, source, selection=selection, **reading))
 
 
-def _detail(spark: SparkSession, source: str, **choices) -> DataFrame:
-    """Show a selection of the raw sales with dates and amounts as text."""
-    return selections.detail_report(_sales(spark, source), Selection(**choices))
+def _metrics(spark: SparkSession, source: str, selection: Selection = EVERYTHING, **reading) -> DataFrame:
+    """Show the rows, revenue, profit and average ticket of a selection of the sales."""
+    return selections.selection_metrics(read_dashboard_sales(spark, source, **reading), selection)
 
 
-def _metrics(spark: SparkSession, source: str, **choices) -> DataFrame:
-    """Show the rows, revenue, profit and average ticket of a selection of the raw sales."""
-    return selections.selection_metrics(_sales(spark, source), Selection(**choices))
-
-
-def _one_filter(spark: SparkSession, source: str, **choices) -> DataFrame:
+def _one_filter(spark: SparkSession, source: str, selection: Selection = EVERYTHING, **reading) -> DataFrame:
     """Show revenue, cost and profit of a region or category: in total, per month and per category."""
-    return selections.one_filter_dashboard(_sales(spark, source), **choices)
+    chosen = read_dashboard_sales(spark, source, selection=selection, **reading)
+    return selections.one_filter_dashboard(chosen).orderBy(F.desc("panel"), "item")
 
 
 def _store_share(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -73,18 +72,18 @@ def _store_rows(spark: SparkSession, source: str, store: str | None = None) -> D
     return takings.store_month_rows(read_parquet(spark, source, schema.STORE_MONTHS), store)
 
 
-def _publish_monthly(spark: SparkSession, source: str, output: str, month: str | None = None) -> DataFrame:
+def _publish_monthly(spark: SparkSession, source: str, output: str, month: str | None = None, **pricing) -> DataFrame:
     """Store the curated sales by month, or rebuild only ``--month``, and show the control totals."""
     if month:
-        monthly_table.rebuild_month(spark, source, output, month)
+        monthly_table.rebuild_month(spark, source, output, month, **pricing)
     else:
-        monthly_table.publish_monthly_table(spark, source, output)
+        monthly_table.publish_monthly_table(spark, source, output, **pricing)
     return monthly_table.control_totals(monthly_table.read_monthly_table(spark, output)).orderBy("sale_month")
 
 
-def _load(spark: SparkSession, source: str, output: str, until: datetime) -> DataFrame:
+def _load(spark: SparkSession, source: str, output: str, until: datetime, **pricing) -> DataFrame:
     """Load the sales received since the last load and before ``until``, and show monthly revenue."""
-    loader = IncrementalLoader(spark, source, output)
+    loader = IncrementalLoader(spark, source, output, **pricing)
     loader.load_until(until)
     return loader.monthly_revenue().orderBy("month_end")
 
@@ -94,51 +93,58 @@ def _beach_evaluate(spark: SparkSession, observations: str, **parameters) -> Dat
     return beach.train_and_evaluate(read_parquet(spark, observations, schema.BEACH_OBSERVATIONS), **parameters)
 
 
-def _stream(spark: SparkSession, stream: str, source: str, output: str, **pace) -> None:
+def _stream(spark: SparkSession, stream: str, source: str, output: str, pace: Pace = Pace(), **options) -> None:
     """Run a stream: over the files that have landed, or without end if ``--interval`` is given."""
-    STREAMS[stream](spark, source, output, Pace(**pace)).run()
+    if "rates" in options and not issubclass(STREAMS[stream], PricingStream):
+        raise ValueError(f"the {stream} stream uses no rates")
+    STREAMS[stream](spark, source, output, pace, **options).run()
 
 
-def _beach_stream(spark: SparkSession, observations: str, requests: str, output: str, **pace) -> None:
+def _beach_stream(spark: SparkSession, requests: str, output: str, pace: Pace = Pace(), **options) -> None:
     """Classify requests as they land."""
-    BeachRequestStream(spark, requests, output, Pace(**pace), observations=observations).run()
+    BeachRequestStream(spark, requests, output, pace, **options).run()
 
 
+_READING = "--source-format --rates"
 _SELECTION = "--category --store --region --start --end"
 _PACE = "--interval --files-per-batch"
 
+# The parameters that are put together from several arguments.
+_BUNDLES = {"selection": Selection, "pace": Pace}
+
 # Per command: the function that runs it, and its arguments, which are named like the function's parameters.
 COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], str]] = {
     "query": (_query, "name data_dir --output"),
-    "etl": (etl.run_sales_etl, "source output --source-format --date-format"),
-    "strict-load": (etl.run_strict_load, "source output day"),
+    "etl": (etl.run_sales_etl, f"source output {_READING} --date-format"),
+    "strict-load": (etl.run_strict_load, "source output day --rates"),
     "land-csv": (csv_ingest.land_csv_files, "source output"),
     "check-csv": (csv_ingest.run_csv_quarantine, "source output"),
     "ingest-csv": (csv_ingest.run_csv_ingest, "source output"),
-    "etl-from-csv": (csv_ingest.run_csv_etl, "source output"),
-    "overview": (dashboard.refresh_overview, "source output --start --category"),
-    "cube": (dashboard.refresh_filter_cube, "source output"),
-    "export": (_export, f"source output {_SELECTION}"),
-    "detail": (_detail, f"source {_SELECTION}"),
-    "metrics": (_metrics, f"source {_SELECTION}"),
-    "one-filter": (_one_filter, "source --region --category"),
+    "etl-from-csv": (csv_ingest.run_csv_etl, "source output --rates"),
+    "overview": (dashboard.refresh_overview, f"source output --start --category {_READING}"),
+    "cube": (dashboard.refresh_filter_cube, f"source output {_READING}"),
+    "export": (etl.run_selection_export, f"source output {_SELECTION} {_READING}"),
+    "detail": (_detail, f"source {_SELECTION} {_READING}"),
+    "metrics": (_metrics, f"source {_SELECTION} {_READING}"),
+    "one-filter": (_one_filter, f"source --region --category {_READING}"),
     "store-share": (_store_share, "source --store"),
     "store-rows": (_store_rows, "source --store"),
-    "publish-monthly": (_publish_monthly, "source output --month"),
-    "load": (_load, "source output until"),
-    "merge-revisions": (revision_merge.run_revision_merge, "sales revisions output --compact"),
-    "stream": (_stream, f"stream source output {_PACE}"),
+    "publish-monthly": (_publish_monthly, "source output --month --rates"),
+    "load": (_load, "source output until --rates"),
+    "merge-revisions": (revision_merge.run_revision_merge, "sales revisions output --compact --rates"),
+    "stream": (_stream, f"stream source output {_PACE} --rates"),
     "beach-evaluate": (_beach_evaluate, "observations --k --test-size --seed"),
     "beach-classify": (beach.run_request_classification, "observations requests output --k"),
     "beach-prototypes": (beach.run_prototype_fit, "observations output --count"),
-    "beach-stream": (_beach_stream, f"observations requests output {_PACE}"),
+    "beach-stream": (_beach_stream, f"observations requests output {_PACE} --k"),
 }
 
 # The arguments that are not free text.
 _ARGUMENT_KINDS = {
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "see the list command"},
     "stream": {"choices": list(STREAMS)},
-    "--source-format": {"choices": ["parquet", "csv"]},
+    "--source-format": {"choices": SOURCE_FORMATS},
+    "--rates": {"type": Rates.from_file, "metavar": "JSON_FILE"},
     "until": {"type": datetime.fromisoformat},
     "--compact": {"action": "store_true"},
     "--test-size": {"type": float},
@@ -158,11 +164,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("balcao").setLevel(logging.INFO)
     run, _ = COMMANDS[command]
-    result = run(build_session(f"balcao {command}", cores), **arguments)
+    result = run(build_session(f"balcao {command}", cores), **bundle(run, arguments))
     if result is not None and rows:
         result.show(rows, truncate=40)
 
 
+def bundle(run: Callable, arguments: dict) -> dict:
+    """The function's keyword arguments, with the parts of a selection or a pace put together if it takes one."""
+    keywords = dict(arguments)
+    for name in _BUNDLES.keys() & inspect.signature(run).parameters:
+        parts = {field.name: keywords.pop(field.name) for field in fields(_BUNDLES[name]) if field.name in keywords}
+        keywords[name] = _BUNDLES[name](**parts)
+    return keywords
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="balcao", description="Retail sales analytics on Apache Spark.")
     parser.add_argument("--local-cores", type=int, help="run on this many cores of this machine")
@@ -180,7 +195,3 @@ def _parser() -> argparse.ArgumentParser:
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
-
-
-def _sales(spark: SparkSession, source: str) -> DataFrame:
-    return dashboard_sales(read_parquet(spark, source, schema.INDEXED_SALES))

@@ -8,13 +8,20 @@ from balcao.operators.enrichment import dashboard_sales
 from balcao.operators.skew import spread
 from balcao.reports.overview import overview_panels
 from balcao.reports.selections import filter_cube
-from balcao.schema import INDEXED_SALES
+from balcao.rules import STANDARD_RATES, Rates
 from balcao.sources.folders import output_folder
-from balcao.sources.tables import read_parquet, replace_table
+from balcao.sources.sales import PARQUET, read_dashboard_sales, read_sales
+from balcao.sources.tables import replace_table
 
 
 def refresh_overview(
-    spark: SparkSession, source: str, output: str, start: date | None = None, category: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    start: date | None = None,
+    category: str | None = None,
+    source_format: str = PARQUET,
+    rates: Rates = STANDARD_RATES,
 ) -> DataFrame:
     """Curate the raw sales into ``output/sales``, then publish the overview page as ``output/panels``.
 
@@ -22,13 +29,15 @@ def refresh_overview(
     They are the partitions of one write, and so are committed together. Returns the published panels.
     """
     folder = output_folder(spark, output, source)
-    raw = spread(read_parquet(spark, source, INDEXED_SALES), "row_id")
-    sales = replace_table(dashboard_sales(raw), folder / "sales")
+    raw = spread(read_sales(spark, source, source_format), "row_id")
+    sales = replace_table(dashboard_sales(raw, rates), folder / "sales")
     panels = overview_panels(sales, start, category)
     return replace_table(panels, folder / "panels", partition_by="panel").select(*panels.columns)
 
 
-def refresh_filter_cube(spark: SparkSession, source: str, output: str) -> DataFrame:
+def refresh_filter_cube(
+    spark: SparkSession, source: str, output: str, source_format: str = PARQUET, rates: Rates = STANDARD_RATES
+) -> DataFrame:
     """Replace the table at ``output`` with the figures for every combination of filters, and return it."""
     folder = output_folder(spark, output, source)
-    return replace_table(filter_cube(dashboard_sales(read_parquet(spark, source, INDEXED_SALES))), folder)
+    return replace_table(filter_cube(read_dashboard_sales(spark, source, source_format, rates)), folder)

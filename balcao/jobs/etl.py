@@ -6,14 +6,14 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from balcao.operators.date_checks import strict_date_gate
-from balcao.operators.enrichment import curate_sales, dashboard_sales
+from balcao.operators.enrichment import curate_sales
 from balcao.operators.filters import EVERYTHING, Selection, filter_sales
 from balcao.operators.skew import spread
 from balcao.rules import STANDARD_RATES, Rates
-from balcao.schema import INDEXED_SALES
-from balcao.sources.csv_files import read_csv, read_raw_sales, write_csv, write_curated_sales
+from balcao.sources.csv_files import read_csv, write_csv, write_curated_sales
 from balcao.sources.folders import output_folder
-from balcao.sources.tables import read_parquet, read_received, replace_table
+from balcao.sources.sales import PARQUET, read_dashboard_sales, read_sales
+from balcao.sources.tables import read_received, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ def run_sales_etl(
     spark: SparkSession,
     source: str,
     output: str,
-    source_format: str = "parquet",
+    source_format: str = PARQUET,
     rates: Rates = STANDARD_RATES,
     date_format: str | None = None,
 ) -> DataFrame:
@@ -46,19 +46,16 @@ def run_sales_etl(
     Returns the curated sales themselves. Read back from CSV, text such as ``NA`` could not be told from null.
     """
     output_folder(spark, output, source)
-    if source_format == "parquet":
-        raw = read_parquet(spark, source, INDEXED_SALES)
-    elif source_format == "csv":
-        raw = read_raw_sales(spark, source)
-    else:
-        raise ValueError(f"unknown source format: {source_format}")
+    raw = read_sales(spark, source, source_format)
     curated = curate_sales(raw, rates, date_format)
     write_curated_sales(curate_sales(spread(raw, "row_id"), rates, date_format), output)
     confirm_row_count(raw.count(), read_csv(spark, output, curated.schema).count(), output)
     return curated
 
 
-def run_strict_load(spark: SparkSession, source: str, output: str, day: date) -> DataFrame:
+def run_strict_load(
+    spark: SparkSession, source: str, output: str, day: date, rates: Rates = STANDARD_RATES
+) -> DataFrame:
     """Curate the sales received on ``day`` into their own partition of ``output``, unless one has a malformed date.
 
     A refused delivery raises ``DeliveryRefused`` before anything is written. Returns the stored sales.
@@ -72,7 +69,7 @@ def run_strict_load(spark: SparkSession, source: str, output: str, day: date) ->
             f"the delivery of {day} has {verdict.bad_dates} bad dates, "
             f"the first being {verdict.first_bad_value!r} in row {verdict.first_bad_row_id}"
         )
-    return replace_table(curate_sales(delivery), folder)
+    return replace_table(curate_sales(delivery, rates), folder)
 
 
 def export_selection(sales: DataFrame, output: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -85,8 +82,14 @@ def export_selection(sales: DataFrame, output: str, selection: Selection = EVERY
     return read_csv(sales.sparkSession, output, chosen.schema)
 
 
-def run_selection_export(spark: SparkSession, source: str, output: str, selection: Selection = EVERYTHING) -> DataFrame:
-    """Export a selection straight from the raw sales at ``source``."""
+def run_selection_export(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    selection: Selection = EVERYTHING,
+    source_format: str = PARQUET,
+    rates: Rates = STANDARD_RATES,
+) -> DataFrame:
+    """Export a selection of the sales at ``source`` as CSV."""
     output_folder(spark, output, source)
-    raw = read_parquet(spark, source, INDEXED_SALES).where(selection.may_match_raw())
-    return export_selection(dashboard_sales(raw), output, selection)
+    return export_selection(read_dashboard_sales(spark, source, source_format, rates, selection), output)

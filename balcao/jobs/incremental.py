@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from balcao.functions.money import money_sum
 from balcao.operators.enrichment import curate_sales
 from balcao.reports.revenue import monthly_totals
+from balcao.rules import STANDARD_RATES, Rates
 from balcao.sources.folders import Folder, output_folder
 from balcao.sources.tables import read_received, replace_table
 
@@ -53,8 +54,8 @@ def plan_loads(cutoffs: Sequence[datetime], take_rest: bool = False) -> list[Loa
 class IncrementalLoader:
     """Loads the raw sales at ``source`` into the tables under ``output``."""
 
-    def __init__(self, spark: SparkSession, source: str, output: str):
-        self._spark, self._source = spark, source
+    def __init__(self, spark: SparkSession, source: str, output: str, rates: Rates = STANDARD_RATES):
+        self._spark, self._source, self._rates = spark, source, rates
         self._folder = output_folder(spark, output, source)
         self._ledger = self._folder / "ledger"
 
@@ -103,7 +104,7 @@ class IncrementalLoader:
         return changed.selectExpr("load_number", "* EXCEPT (load_number)")
 
     def _load(self, load: Load) -> None:
-        sales = curate_sales(read_received(self._spark, self._source, load.start, load.end))
+        sales = curate_sales(read_received(self._spark, self._source, load.start, load.end), self._rates)
         stored = replace_table(sales, self._part("sales", load.number))
 
         months = monthly_totals(stored).withColumn("is_new", F.lit(True))

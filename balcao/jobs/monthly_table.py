@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from balcao.functions.dates import month_text
 from balcao.operators.enrichment import curate_sales
 from balcao.reports.measures import totals
+from balcao.rules import STANDARD_RATES, Rates
 from balcao.schema import CURATED_SALES, INDEXED_SALES
 from balcao.sources.folders import output_folder
 from balcao.sources.tables import read_parquet, replace_table
@@ -18,17 +19,17 @@ UNDATED = "undated"
 _STORED = StructType([*CURATED_SALES, StructField("sale_month", StringType())])
 
 
-def publish_monthly_table(spark: SparkSession, source: str, output: str) -> None:
+def publish_monthly_table(spark: SparkSession, source: str, output: str, rates: Rates = STANDARD_RATES) -> None:
     """Replace the table at ``output`` with all curated sales, in one ``sale_month`` folder each.
 
     Every task writes the months that it read. Nothing is shuffled, so a very large month slows nothing down.
     """
     folder = output_folder(spark, output, source)
-    sales = _with_month(read_parquet(spark, source, INDEXED_SALES))
+    sales = _with_month(read_parquet(spark, source, INDEXED_SALES), rates)
     replace_table(sales, folder, partition_by="sale_month")
 
 
-def rebuild_month(spark: SparkSession, source: str, output: str, month: str) -> None:
+def rebuild_month(spark: SparkSession, source: str, output: str, month: str, rates: Rates = STANDARD_RATES) -> None:
     """Rewrite one month (``yyyy-MM`` or ``undated``) from the raw sales. No other month's files are touched."""
     if not re.fullmatch(rf"\d{{4}}-(0[1-9]|1[0-2])|{UNDATED}", month):
         raise ValueError(f"not a month: {month}")
@@ -38,7 +39,7 @@ def rebuild_month(spark: SparkSession, source: str, output: str, month: str) ->
     raw = read_parquet(spark, source, INDEXED_SALES)
     if month != UNDATED:
         raw = raw.where(F.col("data_venda").startswith(month))  # Lets Parquet skip the other months.
-    sales = _with_month(raw).where(F.col("sale_month") == month).drop("sale_month")
+    sales = _with_month(raw, rates).where(F.col("sale_month") == month).drop("sale_month")
     replace_table(sales, folder / f"sale_month={month}")
 
 
@@ -57,5 +58,5 @@ def control_totals(stored: DataFrame) -> DataFrame:
     )
 
 
-def _with_month(raw: DataFrame) -> DataFrame:
-    return curate_sales(raw).withColumn("sale_month", F.coalesce(month_text("data_venda"), F.lit(UNDATED)))
+def _with_month(raw: DataFrame, rates: Rates) -> DataFrame:
+    return curate_sales(raw, rates).withColumn("sale_month", F.coalesce(month_text("data_venda"), F.lit(UNDATED)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from balcao.operators.enrichment import curate_sales
 from balcao.operators.revisions import latest_revisions
 from balcao.operators.skew import spread
+from balcao.rules import STANDARD_RATES, Rates
 from balcao.schema import CURATED_SALES, INDEXED_SALES, SALE_REVISIONS
 from balcao.sources.folders import Folder, output_folder
 from balcao.sources.keyed_table import KeyedTable
@@ -21,15 +22,15 @@ class RevisableSales:
     bring it back.
     """
 
-    def __init__(self, folder: Folder):
-        self._table = KeyedTable(folder, ["row_id"])
+    def __init__(self, folder: Folder, rates: Rates = STANDARD_RATES):
+        self._table, self._rates = KeyedTable(folder, ["row_id"]), rates
 
     def exists(self) -> bool:
         return self._table.version() is not None
 
     def create(self, raw: DataFrame) -> None:
         """Store the raw sales, curated, as the table's first version."""
-        unrevised = curate_sales(raw).selectExpr(
+        unrevised = curate_sales(raw, self._rates).selectExpr(
             *CURATED_SALES.names,
             "bigint(NULL) AS revision_id",
             "CAST(NULL AS TIMESTAMP_NTZ) AS revised_at",
@@ -46,7 +47,7 @@ class RevisableSales:
         shown = shown.selectExpr("row_id AS shown_row", "struct(revised_at, revision_id) AS shown_revision")
         outdated = F.expr("row_id = shown_row AND struct(revised_at, revision_id) <= shown_revision")
         news = latest_revisions(revisions).join(shown, outdated, "left_anti")
-        self._table.upsert(curate_sales(news).selectExpr(*_STORED_COLUMNS), self._table.version() + 1)
+        self._table.upsert(curate_sales(news, self._rates).selectExpr(*_STORED_COLUMNS), self._table.version() + 1)
 
     def compact(self) -> None:
         """Rewrite the table with all merges applied, after which reading it is a plain scan."""
@@ -58,13 +59,13 @@ class RevisableSales:
 
 
 def run_revision_merge(
-    spark: SparkSession, sales: str, revisions: str, output: str, compact: bool = False
+    spark: SparkSession, sales: str, revisions: str, output: str, compact: bool = False, rates: Rates = STANDARD_RATES
 ) -> DataFrame:
     """Merge the revisions into the table at ``output``, first creating it from the raw sales if need be.
 
     ``compact`` also rewrites the whole table, which pays off after a large merge. Returns the merged table.
     """
-    table = RevisableSales(output_folder(spark, output, sales, revisions))
+    table = RevisableSales(output_folder(spark, output, sales, revisions), rates)
     if not table.exists():
         table.create(spread(read_parquet(spark, sales, INDEXED_SALES), "row_id"))
     table.merge(read_parquet(spark, revisions, SALE_REVISIONS))

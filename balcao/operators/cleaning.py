@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions.dates import iso_timestamp
 from balcao.functions.money import finite
-from balcao.functions.text import strip, title_case
+from balcao.functions.text import sql_text, strip, title_case
 from balcao.schema import REPORT_DIMENSIONS, TEXT_COLUMNS, UNIT_AMOUNTS
 
 # The regions that the chain sells in.
@@ -30,11 +30,10 @@ def parse_dates_lenient(sales: DataFrame, column: str = "data_venda", fmt: str |
     """Parse ISO dates, or those of the Spark pattern ``fmt``. A bad value becomes null and its row stays."""
     if fmt is None:
         return sales.withColumn(column, iso_timestamp(column))
-    # to_timestamp_ntz raises on bad text and try_to_timestamp shifts times around daylight saving. The JSON reader
-    # does neither.
-    as_json = F.to_json(F.struct(F.col(column).alias("moment")))
-    parsed = F.from_json(as_json, "moment TIMESTAMP_NTZ", {"timestampNTZFormat": fmt})
-    return sales.withColumn(column, parsed["moment"])
+    # Only the parser for zoned timestamps is lenient. Reading the text as UTC keeps daylight saving from shifting it.
+    instant = f"try_to_timestamp(concat({column}, ' UTC'), {sql_text(f'{fmt} VV')})"
+    moment = F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')")
+    return sales.withColumn(column, moment)
 
 
 def parse_dates_strict(sales: DataFrame, column: str = "data_venda") -> DataFrame:

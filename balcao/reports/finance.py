@@ -9,6 +9,7 @@ from balcao.functions.dates import month_end
 from balcao.functions.money import finite, money_sum, round_money
 from balcao.functions.text import strip
 from balcao.operators.enrichment import price_sales, with_fee_paid, with_profit, with_sale_cost, with_tax_paid
+from balcao.operators.ordering import position, with_folds
 from balcao.operators.skew import join_lookup
 from balcao.reports.measures import sales_count, totals
 from balcao.rules import STANDARD_RATES, Rates
@@ -68,8 +69,10 @@ def rate_card(curated: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumn("rate", finite("rate"))
     )
     defaults = (f"max(if(kind = '{kind}' AND applies_to IS NULL, rate, NULL)) AS {kind}" for kind in _RULE_KINDS)
-    scenarios = current.groupBy("scenario").agg(*map(F.expr, defaults)).selectExpr("collect_list(struct(*))").scalar()
-    card = curated.select("categoria", "forma_pagamento").distinct().select("*", F.inline(scenarios))
+    scenarios = with_folds(current.groupBy("scenario").agg(*map(F.expr, defaults)), ["scenario"], number=position())
+    every_number = F.expr(f"explode(sequence(1L, {scenarios.count()}L))")
+    pairs = curated.select("categoria", "forma_pagamento").distinct()
+    card = pairs.withColumn("number", every_number).join(scenarios, "number").drop("number")
     for kind, (value, rate) in _RULE_KINDS.items():
         of_kind = current.where(f"kind = '{kind}'")
         named = of_kind.selectExpr("scenario", f"applies_to AS {value}", "struct(rate) AS own")

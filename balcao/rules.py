@@ -1,7 +1,10 @@
 """The tax and payment fee rates that turn a sale's gross amount into its profit."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from pathlib import Path
+from typing import Self
 
 
 @dataclass(frozen=True)
@@ -16,6 +19,11 @@ class Rates:
     fee_by_payment: Mapping[str, float]
     default_fee: float | None
 
+    @classmethod
+    def from_file(cls, path: str) -> Self:
+        """Rates from a JSON object with these four fields."""
+        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+
 
 # The chain's tax rates per product category and fee rates per payment method.
 STANDARD_RATES = Rates(

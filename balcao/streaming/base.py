@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from balcao.rules import STANDARD_RATES, Rates
 from balcao.schema import require_columns
 from balcao.sources.folders import Folder, output_folder
 from balcao.sources.keyed_table import KeyedTable
@@ -95,6 +96,16 @@ class StreamJob(ABC):
         return self.read(reader, path)
 
 
+class PricingStream(StreamJob):
+    """A stream that curates sales, and so needs the rates."""
+
+    def __init__(
+        self, spark: SparkSession, source: str, output: str, pace: Pace = Pace(), rates: Rates = STANDARD_RATES
+    ):
+        super().__init__(spark, source, output, pace)
+        self.rates = rates
+
+
 def append_to(rows: DataFrame, folder: Folder) -> DataStreamWriter:
     """Append exactly once: readers of the folder see only the files of batches that Spark has committed."""
     return rows.writeStream.format("parquet").option("path", folder.path)

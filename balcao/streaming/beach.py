@@ -48,7 +48,7 @@ class BeachRequestStream(StreamJob):
             predictions = classify_requests(index, checkpoint(requests))
             self._count(replace_table(predictions, self.folder / "predictions" / f"batch={batch}"), batch)
 
-        return {"predictions": arriving.dropDuplicates(["request_id"]).writeStream.foreachBatch(classify)}
+        return {"predictions": _first_arrivals(arriving).writeStream.outputMode("update").foreachBatch(classify)}
 
     def result(self) -> DataFrame:
         return self._daily.read()
@@ -70,3 +70,13 @@ class BeachRequestStream(StreamJob):
             counts = counts.unionByName(self._daily.read(before=batch))
         sums = (F.expr(f"sum({name}) AS {name}") for name in _DAILY_COUNTS)
         self._daily.replace(counts.groupBy("request_day").agg(*sums), batch)
+
+
+def _first_arrivals(requests: DataFrame) -> DataFrame:
+    """In update mode: each request once, in the batch that first brings it.
+
+    ``dropDuplicates`` would shuffle every copy of a request to one task, whereas an aggregation collapses them where
+    they are read. In a stream the current time is that of the batch, and a replay keeps it.
+    """
+    copies = requests.withColumn("batch_time", F.current_timestamp()).groupBy(*requests.columns)
+    return copies.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("is_new")

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from balcao.operators.enrichment import curate_sales
 from balcao.schema import SALE_COLUMNS, SALE_REVISIONS
 from balcao.sources.keyed_table import KeyedTable
-from balcao.streaming.base import StreamJob, upsert_into
+from balcao.streaming.base import PricingStream, upsert_into
 
 
-class RevisionStream(StreamJob):
+class RevisionStream(PricingStream):
     """Keeps the current, curated version of every revised sale in ``output/sales``.
 
     The state is each sale's latest revision, so repeats and older ones change nothing. A cancelled sale keeps its
@@ -28,7 +28,7 @@ class RevisionStream(StreamJob):
         sale = ", ".join(f"if(cancelled, NULL, {name}) AS {name}" for name in SALE_COLUMNS)
         version = f"struct(revision_id, revised_at, cancelled, {sale})"
         latest = arriving.groupBy("row_id").agg(F.expr(f"max_by({version}, struct(revised_at, revision_id)) AS latest"))
-        return {"sales": upsert_into(curate_sales(latest.select("row_id", "latest.*")), self._sales)}
+        return {"sales": upsert_into(curate_sales(latest.select("row_id", "latest.*"), self.rates), self._sales)}
 
     def result(self) -> DataFrame:
         return self._sales.read()

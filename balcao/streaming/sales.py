@@ -15,16 +15,16 @@ from balcao.reports.revenue import monthly_totals
 from balcao.reports.stores import store_totals
 from balcao.schema import RAW_SALES, SALE_COLUMNS
 from balcao.sources.keyed_table import KeyedTable
-from balcao.streaming.base import StreamJob, append_to, upsert_into
+from balcao.streaming.base import PricingStream, StreamJob, append_to, upsert_into
 
 
-class SalesEtlStream(StreamJob):
+class SalesEtlStream(PricingStream):
     """Curates sales as they land and appends them to ``output/sales``."""
 
     schema = RAW_SALES
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"sales": append_to(curate_sales(arriving), self.folder / "sales")}
+        return {"sales": append_to(curate_sales(arriving, self.rates), self.folder / "sales")}
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet((self.folder / "sales").path)
@@ -50,7 +50,7 @@ class MonthlyRevenueStream(StreamJob):
         return self._series.read()
 
 
-class StoreScorecardStream(StreamJob):
+class StoreScorecardStream(PricingStream):
     """Keeps every store's revenue, profit and margin in ``output/scorecard``."""
 
     schema = RAW_SALES
@@ -60,7 +60,8 @@ class StoreScorecardStream(StreamJob):
         return KeyedTable(self.folder / "scorecard", ["store"])
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"scorecard": upsert_into(store_totals(dashboard_sales(arriving)).drop("cost"), self._scorecard)}
+        stores = store_totals(dashboard_sales(arriving, self.rates))
+        return {"scorecard": upsert_into(stores.drop("cost"), self._scorecard)}
 
     def result(self) -> DataFrame:
         return self._scorecard.read()
@@ -123,7 +124,7 @@ class DuplicateMonitorStream(StreamJob):
         return self._repeats.read()
 
 
-class DailyCloseStream(StreamJob):
+class DailyCloseStream(PricingStream):
     """Keeps daily revenue per store in ``output/daily``, apart for sales that arrived in time and too late.
 
     A day closes ``days_open`` days after it. Later arrivals, and undated sales, are also appended to
@@ -143,7 +144,7 @@ class DailyCloseStream(StreamJob):
             WHEN datediff(date(received_at), date(data_venda)) > {self.days_open:d} THEN 'late'
             ELSE 'on_time'
         END"""
-        sales = dashboard_sales(arriving).withColumn("timing", F.expr(timing))
+        sales = dashboard_sales(arriving, self.rates).withColumn("timing", F.expr(timing))
         dated = sales.where("data_venda IS NOT NULL")
         daily = dated.groupBy(F.expr("date(data_venda) AS sale_day"), F.expr("loja AS store")).agg(
             F.expr("count_if(timing = 'on_time') AS on_time_rows"),
