@@ -25,8 +25,8 @@ def assemble_features(rows: DataFrame, id_column: str, feature_columns: Sequence
 def assemble_vectors(rows: DataFrame, id_column: str, vector_column: str, label_column: str, width: int) -> DataFrame:
     """Examples from the rows that have a label and a vector of exactly ``width`` finite numbers."""
     examples = rows.selectExpr(f"bigint({id_column}) AS id", f"{vector_column} AS features", f"{label_column} AS label")
-    # Null sorts below every number, and NaN above infinity.
-    all_finite = "get(sort_array(features), 0) > double('-Infinity') AND array_max(features) < double('Infinity')"
+    # A fruitless search of an array with a null in it is null, and NaN is greater than infinity.
+    all_finite = "NOT array_contains(features, float('-Infinity')) AND array_max(features) < float('Infinity')"
     usable = examples.where(f"label IS NOT NULL AND array_size(features) = {width:d} AND {all_finite}")
     return usable.withColumn("features", F.expr("CAST(features AS ARRAY<DOUBLE>)"))
 

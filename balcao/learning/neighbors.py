@@ -42,6 +42,9 @@ _MIN_PROBED_CELLS = 16
 _MAX_TASKS = 100_000
 _BYTES_PER_NEIGHBOR = 48
 
+# Put before the features in a key, this changes no group but lets sorts compare numbers instead of arrays.
+_POINT_HASH = "xxhash64(features)"
+
 # A query never takes neighbours from its own fold. Outside cross-validation the two sides get different ones.
 _TRAINING_FOLD, _QUERY_FOLD = -1, -2
 
@@ -78,8 +81,7 @@ class NeighborIndex:
         if recall is not None and (folds or not 0 < recall < 1):
             raise ValueError("recall must lie between 0 and 1, and can't be combined with folds")
         fold = "fold" if folds else f"{_TRAINING_FOLD} AS fold"
-        # The hash adds nothing to the grouping, but lets the sort compare numbers instead of arrays.
-        copy = F.expr("row_number() OVER (PARTITION BY xxhash64(features), features, fold ORDER BY id)")
+        copy = F.expr(f"row_number() OVER (PARTITION BY {_POINT_HASH}, features, fold ORDER BY id)")
         numbered = train.selectExpr("id", "features", "label", fold).withColumn("copy", copy)
         candidates = checkpoint(numbered.where(f"copy <= {k:d}").drop("copy"))
         rows, narrowest, width, label_bytes = candidates.selectExpr(
@@ -110,7 +112,8 @@ class NeighborIndex:
         Queries need ``id`` and ``features``; one with null features gets null. ``summarize`` may turn ``neighbors``
         into something no larger. It then runs once per distinct point instead of once per query.
         """
-        keys = ["features", "fold"] if self.by_fold else ["features"]
+        keys = ["point_hash", "features", "fold"] if self.by_fold else ["point_hash", "features"]
+        queries = queries.withColumn("point_hash", F.expr(_POINT_HASH))
         points = queries.where("features IS NOT NULL").groupBy(*keys).count()
         if not self.by_fold:
             points = points.withColumn("fold", F.lit(_QUERY_FOLD))
@@ -134,7 +137,7 @@ class NeighborIndex:
             spread_by=["id"],
             key_counts=points,
             how="left",
-        )
+        ).drop("point_hash")
 
     def _search_tiles(self, visits: DataFrame, visits_per_cell: np.ndarray) -> DataFrame:
         """Bring every shard of a cell together with every lane of it, and search each such tile."""
