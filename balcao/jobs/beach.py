@@ -49,7 +49,7 @@ def train_and_evaluate(
     log.info("%d unusable observations set aside", observations.count() - holdout.train_rows - holdout.test_rows)
     probe_row = observations.sparkSession.sql("SELECT array(double(?), double(?)) AS features", args=list(probe))
     queries = holdout.test.unionByName(probe_row, allowMissingColumns=True)
-    outcome = _with_verdict(NeighborIndex.fit(holdout.train, k), queries).selectExpr(
+    outcome = _with_verdict(NeighborIndex(holdout.train, k), queries).selectExpr(
         f"bigint({holdout.train_rows}) AS train_rows",
         "count(label) AS test_rows",
         "count_if(prediction = label) AS correct_rows",
@@ -72,7 +72,7 @@ def run_request_classification(
 ) -> DataFrame:
     """Replace the table at ``output`` with one verdict per distinct request, from the training rows. Returns it."""
     folder = output_folder(spark, output, observations, requests)
-    index = NeighborIndex.fit(split_observations(read_parquet(spark, observations, BEACH_OBSERVATIONS)).train, k)
+    index = NeighborIndex(split_observations(read_parquet(spark, observations, BEACH_OBSERVATIONS)).train, k)
     distinct = read_parquet(spark, requests, BEACH_REQUESTS).dropDuplicates(["request_id"])
     return replace_table(classify_requests(index, distinct).drop("requested_at"), folder)
 
@@ -89,7 +89,7 @@ def run_prototype_fit(spark: SparkSession, observations: str, output: str, count
 
 def load_prototype_model(spark: SparkSession, path: str) -> NeighborIndex:
     """Stored prototypes as an index for ``classify_requests``, which then predicts by the nearest one."""
-    return NeighborIndex.fit(assemble_features(spark.read.parquet(path), "prototype_id", FEATURES, "label"), k=1)
+    return NeighborIndex(assemble_features(spark.read.parquet(path), "prototype_id", FEATURES, "label"), k=1)
 
 
 def _with_verdict(index: NeighborIndex, points: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def with_vote_for_every_k(answers: DataFrame) -> DataFrame:
 
 def knn_neighbors(train: DataFrame, queries: DataFrame, k: int = 3, recall: float | None = None) -> DataFrame:
     """``k`` rows per query, naming its nearest training rows; approximate if a sufficient ``recall`` is given."""
-    answers = NeighborIndex.fit(train, k, recall).search(queries)
+    answers = NeighborIndex(train, k, recall).search(queries)
     return answers.selectExpr("id", "posexplode(neighbors) AS (place, neighbor)").selectExpr(
         "id",
         "place + 1 AS neighbor_rank",
@@ -44,7 +44,7 @@ def knn_neighbors(train: DataFrame, queries: DataFrame, k: int = 3, recall: floa
 
 def knn_predict(train: DataFrame, queries: DataFrame, k: int = 3) -> DataFrame:
     """The queries with ``prediction``, ``votes`` and ``nearest_id``, which are null for one without features."""
-    return NeighborIndex.fit(train, k).search(queries, with_vote)
+    return NeighborIndex(train, k).search(queries, with_vote)
 
 
 def classify_new_points(

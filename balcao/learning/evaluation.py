@@ -34,7 +34,7 @@ def class_report(predicted: DataFrame) -> DataFrame:
 
 def k_sweep(train: DataFrame, test: DataFrame, max_k: int = 15) -> DataFrame:
     """Accuracy for every k up to ``max_k`` from a single search, with the smallest of the best ones marked."""
-    answers = NeighborIndex.fit(train, max_k).search(test, with_vote_for_every_k)
+    answers = NeighborIndex(train, max_k).search(test, with_vote_for_every_k)
     # A plain explode would make Spark add a filter for empty arrays, and count the votes again for it.
     predicted = answers.selectExpr("label", "posexplode_outer(predictions) AS (place, prediction)")
     scores = classification_accuracy(predicted.withColumn("k", F.expr("place + 1")), "k")
@@ -50,7 +50,7 @@ def cross_validate(examples: DataFrame, folds: int = 5, k: int = 3, seed: int =
     fewest_training_rows = total - max(sizes.values(), default=0)
     if fewest_training_rows < k:
         raise TooFewTrainingRows(fewest_training_rows, k)
-    predicted = NeighborIndex.fit(folded, k, folds=sorted(sizes)).search(folded, with_vote)
+    predicted = NeighborIndex(folded, k, folds=sorted(sizes)).search(folded, with_vote)
     return classification_accuracy(predicted, "fold").selectExpr(
         "fold", f"{total} - test_rows AS train_rows", "test_rows", "correct_rows", "accuracy"
     )

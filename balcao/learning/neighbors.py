@@ -4,42 +4,30 @@
    equal queries have equal answers. A stuck sensor that sends a third of all readings becomes a handful of rows.
 2. The feature space is divided into cells (see ``cells``). A training point goes to its home cell, and a query to the
    cells that can hold its neighbours, which with few features is one or two.
-3. A crowded cell is cut into tiles: its training points into shards, its queries into lanes. Each tile is of bounded
-   size and searched by one task, which emits ``k`` rows for a query, never all pairs.
-4. The tiles' answers are merged per point and joined back to the queries.
+3. The cells are searched in tiles of bounded size (see ``tiles``).
+4. The answers are joined back to the queries.
 """
 
 import math
-import sys
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from balcao.learning.cells import BoxCells, Cells, ClusterCells, ProbedCells, Reach
-from balcao.learning.geometry import MAX_TREE_WIDTH, ExactSearch, as_matrix
+from balcao.learning.geometry import MAX_TREE_WIDTH, as_matrix
+from balcao.learning.tiles import MIN_TILE_ROWS, Tiling
 from balcao.operators.skew import join_lookup
 from balcao.sources.folders import checkpoint
 
-# Tasks receive this module with the function that they run, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Sizes are in feature values, so that they mean the same memory for narrow and for wide points.
 CELL_VALUES = 2**19
-TILE_VALUES = 2**22
 MAX_SAMPLE_VALUES = 2**22
-SAMPLE_PER_CELL = 64
 
-_MIN_TILE_ROWS = 1024
+_MIN_SAMPLE_PER_CELL = 64
 _MIN_PROBED_CELLS = 16
-_MAX_TASKS = 100_000
 _BYTES_PER_NEIGHBOR = 48
 
 # Put before the features in a key, this changes no group but lets sorts compare numbers instead of arrays.
@@ -56,55 +44,29 @@ class TooFewTrainingRows(ValueError):
         super().__init__(f"{k} neighbours need at least {k} training rows, but there are {rows}")
 
 
-@dataclass(frozen=True)
 class NeighborIndex:
-    """Training examples prepared for any number of searches. Build one with ``fit``."""
-
-    k: int
-    width: int
-    candidates: DataFrame
-    cells: Cells
-    rows_per_cell: np.ndarray
-    label_bytes: int
-    by_fold: bool
-
-    @classmethod
-    def fit(cls, train: DataFrame, k: int = 3, recall: float | None = None, folds: Sequence[int] = ()) -> Self:
-        """Index the training examples.
-
-        The search is exact unless the features are many and ``recall`` names the share of true neighbours that is
-        enough. With ``folds``, the values of a ``fold`` column that examples and queries both have, a query's
-        neighbours come from the other folds.
-        """
+    """Training examples, prepared once for any number of searches for ``k`` neighbours.
+
+    The search is exact unless the features are many and ``recall`` names the share of true neighbours that is enough.
+    With ``folds``, the values of a ``fold`` column that examples and queries both have, a query's neighbours come
+    from the other folds.
+    """
+
+    def __init__(self, train: DataFrame, k: int = 3, recall: float | None = None, folds: Sequence[int] = ()):
         if k < 1:
             raise ValueError("k must be at least 1")
         if recall is not None and (folds or not 0 < recall < 1):
             raise ValueError("recall must lie between 0 and 1, and can't be combined with folds")
-        fold = "fold" if folds else f"{_TRAINING_FOLD} AS fold"
-        copy = F.expr(f"row_number() OVER (PARTITION BY {_POINT_HASH}, features, fold ORDER BY id)")
-        numbered = train.selectExpr("id", "features", "label", fold).withColumn("copy", copy)
-        candidates = checkpoint(numbered.where(f"copy <= {k:d}").drop("copy"))
-        rows, narrowest, width, label_bytes = candidates.selectExpr(
-            "count(*)", "min(size(features))", "max(size(features))", "max(octet_length(string(label)))"
+        self._k, self._folds = k, folds
+        self._candidates = checkpoint(self._without_surplus_copies(train))
+        rows, narrowest, self._width, self._label_bytes = self._candidates.selectExpr(
+            "count(*)", "min(size(features))", "max(size(features))", "coalesce(max(octet_length(string(label))), 0)"
         ).first()
         if rows < k:
             raise TooFewTrainingRows(rows, k)
-        if narrowest != width:
-            raise ValueError(f"the training rows have from {narrowest} to {width} features")
-
-        per_cell = max(SAMPLE_PER_CELL, 16 * k)
-        fewest = min(_cores(train), rows // _MIN_TILE_ROWS) if recall is None else _MIN_PROBED_CELLS
-        wanted = max(math.ceil(rows * width / CELL_VALUES), fewest)
-        count = max(min(wanted, MAX_SAMPLE_VALUES // (width * per_cell)), 1)
-        sample = _sample(candidates, rows, count * per_cell)
-        points = as_matrix(sample["features"], width)
-        if recall is None or width <= MAX_TREE_WIDTH:
-            reach = Reach(points, sample["fold"].to_numpy(), folds or [_QUERY_FOLD], k)
-            cells = BoxCells(points, count, reach) if width <= MAX_TREE_WIDTH else ClusterCells(points, count, reach)
-        else:
-            cells = ProbedCells(points, count, k, recall)
-        rows_per_cell = np.bincount(cells.home(points), minlength=cells.count) * (rows / len(points))
-        return cls(k, width, candidates, cells, rows_per_cell, label_bytes or 0, bool(folds))
+        if narrowest != self._width:
+            raise ValueError(f"the training rows have from {narrowest} to {self._width} features")
+        self._cells, self._candidates_per_cell = self._divide_space(rows, recall)
 
     def search(self, queries: DataFrame, summarize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Add ``neighbors``, an array of (``squared_distance``, ``id``, ``label``) with the nearest first.
@@ -112,95 +74,65 @@ class NeighborIndex:
         Queries need ``id`` and ``features``; one with null features gets null. ``summarize`` may turn ``neighbors``
         into something no larger. It then runs once per distinct point instead of once per query.
         """
-        keys = ["point_hash", "features", "fold"] if self.by_fold else ["point_hash", "features"]
+        keys = ["point_hash", "features", "fold"] if self._folds else ["point_hash", "features"]
         queries = queries.withColumn("point_hash", F.expr(_POINT_HASH))
-        points = queries.where("features IS NOT NULL").groupBy(*keys).count()
-        if not self.by_fold:
-            points = points.withColumn("fold", F.lit(_QUERY_FOLD))
-        routes = {"point_id": F.monotonically_increasing_id(), "visits": self._visits()}
-        points = checkpoint(points.withColumns(routes))
-
-        visits = points.selectExpr("point_id", "features", "fold", "posexplode(visits) AS (visit, cell)")
-        per_cell = visits.groupBy("cell").agg(F.expr("count(*) AS visits"), F.expr("count_if(visit = 0) AS points"))
-        demand = per_cell.toArrow()
-        visits_per_cell = np.bincount(demand["cell"].to_numpy(), demand["visits"].to_numpy(), self.cells.count)
-
-        nearest = F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {self.k}) AS neighbors")
-        merged = self._search_tiles(visits, visits_per_cell).groupBy("point_id").agg(nearest)
-        answers = points.select("point_id", *keys).join(merged, "point_id").drop("point_id")
-        answer_bytes = 8 * self.width + (self.k + 1) * (_BYTES_PER_NEIGHBOR + self.label_bytes)
+        points = checkpoint(self._route(queries.where("features IS NOT NULL").groupBy(*keys).count()))
+        visits = points.selectExpr("point_id", "features", "fold", "posexplode(cells) AS (visit, cell)")
+        point_count, visits_per_cell = self._count(visits)
+
+        tiling = Tiling.plan(self._k, self._width, self._candidates_per_cell, visits_per_cell, self._cores())
+        found = tiling.search(self._candidates.withColumn("cell", _home(self._cells, self._width)), visits)
+        answers = points.select("point_id", *keys).join(found, "point_id").drop("point_id")
+        answer_bytes = 8 * self._width + (self._k + 1) * (_BYTES_PER_NEIGHBOR + self._label_bytes)
         return join_lookup(
             queries,
-            summarize(answers) if summarize else answers,
+            checkpoint(summarize(answers) if summarize else answers),
             keys,
-            lookup_bytes=int(demand["points"].to_numpy().sum()) * answer_bytes,
+            lookup_bytes=point_count * answer_bytes,
             spread_by=["id"],
             key_counts=points,
             how="left",
         ).drop("point_hash")
 
-    def _search_tiles(self, visits: DataFrame, visits_per_cell: np.ndarray) -> DataFrame:
-        """Bring every shard of a cell together with every lane of it, and search each such tile."""
-        tile_rows, cores = max(TILE_VALUES // self.width, 1), _cores(visits)
-        lane_rows = min(max(2 * visits_per_cell.sum() / cores, _MIN_TILE_ROWS), max(tile_rows // self.k, 1))
-        shards = np.maximum(np.ceil(self.rows_per_cell / tile_rows), 1).astype(int)
-        lanes = np.ceil(visits_per_cell / lane_rows).astype(int)
-        tiles = shards * lanes
-        layout = {"shards": _by_cell(shards), "lanes": _by_cell(lanes), "first_tile": _by_cell(tiles.cumsum() - tiles)}
-
-        homes = self.candidates.withColumn("cell", self._home()).withColumns(layout)
-        own_shard = "first_tile + pmod(hash(id), shards) * lanes"
-        every_lane = f"explode(if(lanes = 0, NULL, sequence({own_shard}, {own_shard} + lanes - 1))) AS tile"
-        training = homes.selectExpr("id", "label", "features AS example", "fold AS example_fold", every_lane)
-        own_lane = "first_tile + pmod(hash(features), lanes)"
-        every_shard = f"explode(sequence({own_lane}, first_tile + shards * lanes - 1, lanes)) AS tile"
-        asking = visits.withColumns(layout).selectExpr("point_id", "features", "fold", every_shard)
-
-        # Tiles are small in bytes but heavy in arithmetic, so they are dealt out evenly and not coalesced.
-        tasks = int(tiles.sum().clip(1, _MAX_TASKS))
-        label = self.candidates.schema["label"].dataType.simpleString()
-        neighbor = f"STRUCT<squared_distance DOUBLE, id BIGINT, label {label}>"
-        tiled = asking.repartitionById(tasks, "tile").groupBy("tile")
-        return tiled.cogroup(training.repartitionById(tasks, "tile").groupBy("tile")).applyInArrow(
-            partial(_search_tile, self.k, self.width), f"point_id BIGINT, neighbors ARRAY<{neighbor}>"
-        )
-
-    def _home(self) -> Column:
-        cells, width = self.cells, self.width
-
-        def home(features: pa.Array) -> pa.Array:
-            return pa.array(cells.home(as_matrix(features, width)), pa.int32())
-
-        return F.arrow_udf(home, IntegerType())("features")
-
-    def _visits(self) -> Column:
-        cells, width = self.cells, self.width
-
-        def visits(features: pa.Array, folds: pa.Array) -> pa.Array:
-            query, cell = cells.visits(as_matrix(features, width), folds.to_numpy())
-            offsets = np.searchsorted(query, np.arange(len(features) + 1))
-            return pa.ListArray.from_arrays(offsets, pa.array(cell, pa.int32()))
-
-        return F.arrow_udf(visits, ArrayType(IntegerType()))("features", "fold")
-
-
-def _search_tile(k: int, width: int, asking: pa.Table, training: pa.Table) -> pa.Table:
-    """For each query of a tile, its nearest training rows in that tile."""
-    training = training.take(np.argsort(training["id"].to_numpy()))
-    examples, example_folds = as_matrix(training["example"], width), training["example_fold"].to_numpy()
-    queries, query_folds = as_matrix(asking["features"], width), asking["fold"].to_numpy()
-    found, distances = np.full((len(queries), k), -1), np.empty((len(queries), k))
-    for fold in np.unique(query_folds):
-        allowed, askers = np.flatnonzero(example_folds != fold), query_folds == fold
-        search = ExactSearch(examples[allowed], k)
-        positions, distances[askers, : search.k] = search.nearest(queries[askers])
-        found[askers, : search.k] = allowed[positions]
-
-    filled = found >= 0
-    chosen = [training[name].take(found[filled]).combine_chunks() for name in ("id", "label")]
-    neighbors = pa.StructArray.from_arrays([pa.array(distances[filled]), *chosen], ["squared_distance", "id", "label"])
-    offsets = np.append(0, filled.sum(axis=1).cumsum())
-    return pa.table({"point_id": asking["point_id"], "neighbors": pa.ListArray.from_arrays(offsets, neighbors)})
+    def _without_surplus_copies(self, train: DataFrame) -> DataFrame:
+        """The ``k`` smallest ids per point and fold. Every task drops its own surplus before the shuffle."""
+        examples = train.selectExpr("id", "features", "label", "fold" if self._folds else f"{_TRAINING_FOLD} AS fold")
+        copy = F.expr(f"row_number() OVER (PARTITION BY {_POINT_HASH}, features, fold ORDER BY id)")
+        return examples.withColumn("copy", copy).where(f"copy <= {self._k:d}").drop("copy")
+
+    def _divide_space(self, rows: int, recall: float | None) -> tuple[Cells, np.ndarray]:
+        """Cells learned from a sample of at most ``MAX_SAMPLE_VALUES``, and about how many candidates each holds."""
+        fewest = min(self._cores(), rows // MIN_TILE_ROWS) if recall is None else _MIN_PROBED_CELLS
+        wanted = max(math.ceil(rows * self._width / CELL_VALUES), fewest)
+        per_cell = max(_MIN_SAMPLE_PER_CELL, 16 * self._k)
+        count = max(min(wanted, MAX_SAMPLE_VALUES // (self._width * per_cell)), 1)
+
+        sample = _sample(self._candidates, rows, count * per_cell)
+        points = as_matrix(sample["features"], self._width)
+        reach = Reach(points, sample["fold"].to_numpy(), self._folds or [_QUERY_FOLD], self._k)
+        if self._width <= MAX_TREE_WIDTH:
+            cells = BoxCells(points, count, reach)
+        elif recall is None:
+            cells = ClusterCells(points, count, reach)
+        else:
+            cells = ProbedCells(points, count, self._k, recall)
+        return cells, np.bincount(cells.home(points), minlength=cells.count) * (rows / len(points))
+
+    def _route(self, points: DataFrame) -> DataFrame:
+        """Give each distinct query point a ``point_id`` and the ``cells`` that it must visit."""
+        if not self._folds:
+            points = points.withColumn("fold", F.lit(_QUERY_FOLD))
+        routes = {"point_id": F.monotonically_increasing_id(), "cells": _visits(self._cells, self._width)}
+        return points.withColumns(routes)
+
+    def _count(self, visits: DataFrame) -> tuple[int, np.ndarray]:
+        """The number of distinct query points, and of visits to each cell."""
+        counts = F.expr("count(*) AS visits"), F.expr("count_if(visit = 0) AS points")
+        cells, per_cell, points = (column.to_numpy() for column in visits.groupBy("cell").agg(*counts).toArrow())
+        return int(points.sum()), np.bincount(cells, per_cell, self._cells.count)
+
+    def _cores(self) -> int:
+        return self._candidates.sparkSession.sparkContext.defaultParallelism
 
 
 def _sample(candidates: DataFrame, rows: int, size: int) -> pa.Table:
@@ -210,9 +142,19 @@ def _sample(candidates: DataFrame, rows: int, size: int) -> pa.Table:
     return drawn.orderBy("draw").limit(size).toArrow()
 
 
-def _by_cell(values: np.ndarray) -> Column:
-    return F.expr(f"array({', '.join(map(str, values))})[cell]")
+def _home(cells: Cells, width: int) -> Column:
+    @F.arrow_udf("INT")
+    def home(features: pa.Array) -> pa.Array:
+        return pa.array(cells.home(as_matrix(features, width)), pa.int32())
+
+    return home("features")
+
 
+def _visits(cells: Cells, width: int) -> Column:
+    @F.arrow_udf("ARRAY<INT>")
+    def visits(features: pa.Array, folds: pa.Array) -> pa.Array:
+        query, cell = cells.visits(as_matrix(features, width), folds.to_numpy())
+        offsets = np.searchsorted(query, np.arange(len(features) + 1))
+        return pa.ListArray.from_arrays(offsets, pa.array(cell, pa.int32()))
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+    return visits("features", "fold")

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +30,12 @@ class Folder:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()
 
-    def names(self) -> list[str]:
-        """The sorted names directly inside; none if the folder doesn't exist."""
+    def names(self, limit: int | None = None) -> list[str]:
+        """The names directly inside, or the first ``limit`` of them; none if the folder doesn't exist."""
         file_system, path = self._hadoop()
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        return [status.getPath().getName() for status in islice(file_system.listStatus(path), limit)]
 
     def overlaps(self, other: "Folder") -> bool:
         """Whether the two are the same location or one lies inside the other."""

@@ -23,6 +23,7 @@ TABLE_SCHEMAS = {
 }
 
 _MAX_NAMED_FILES = 20_000
+_NAMES_TO_CHECK = 10_000
 
 # What a finished or interrupted Spark write leaves in its folder: part files, partition folders and markers.
 _SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_.*|\.spark-staging-.*|\..*\.crc")
@@ -66,8 +67,8 @@ def read_received(spark: SparkSession, path: str, start: datetime | None, end: d
 
 
 def replacing_writer(rows: DataFrame, folder: Folder) -> DataFrameWriter:
-    """A writer in Spark's overwrite mode, refused if the folder holds anything but an earlier Spark output."""
-    foreign = [name for name in folder.names() if not _SPARK_OUTPUT.fullmatch(name)]
+    """A writer in Spark's overwrite mode, refused unless the folder's entries look like an earlier Spark output."""
+    foreign = [name for name in folder.names(_NAMES_TO_CHECK) if not _SPARK_OUTPUT.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"refusing to replace {folder.path}: {foreign[0]} is not the output of a job")
     return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

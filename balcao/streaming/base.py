@@ -1,5 +1,6 @@
 """What all streams share: the file source, the checkpoint, the state store and replay-safe sinks."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,6 +23,7 @@ _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,7 @@ class StreamJob(ABC):
 
     def read(self, reader: DataStreamReader, path: str) -> DataFrame:
         """The arriving rows under the declared schema, once the files that have landed are seen to fit it."""
-        if any(not name.startswith(("_", ".")) for name in Folder(self.spark, self.source).names()):
+        if any(not name.startswith(("_", ".")) for name in Folder(self.spark, self.source).names(limit=100)):
             require_columns(self.spark.read.parquet(self.source).columns, self.schema.names, self.source)
         return reader.schema(self.schema).parquet(path)
 
@@ -119,11 +121,12 @@ def upsert_into(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply those settings that the session leaves open while streams start; each stream keeps its own copy."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -42,7 +42,7 @@ class BeachRequestStream(StreamJob):
         return KeyedTable(self.folder / "daily", ["request_day"])
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        index = NeighborIndex.fit(self._training_rows(), self.k)
+        index = NeighborIndex(self._training_rows(), self.k)
 
         def classify(requests: DataFrame, batch: int) -> None:
             predictions = classify_requests(index, checkpoint(requests))

@@ -40,7 +40,8 @@ def test_holdout_has_the_exact_size_and_members(spark, at_scale, size, share, he
     holdout = holdout_split(spark.range(size), share, seed=7)
     by_digest = sorted(range(size), key=lambda number: hashlib.md5(f"7:{number}".encode()).hexdigest())
     assert (holdout.train_rows, holdout.test_rows) == (size - held_out, held_out)
-    assert dict(rows(holdout.examples)) == {n: "test" if n in by_digest[:held_out] else "train" for n in range(size)}
+    assert rows(holdout.test) == sorted(zip(by_digest[:held_out]))
+    assert rows(holdout.train) == sorted(zip(by_digest[held_out:]))
 
 
 def test_neighbors_of_a_hot_dry_day(spark, twelve_days):

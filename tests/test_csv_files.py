@@ -56,6 +56,14 @@ def test_raw_sales_bind_by_name_and_get_a_row_index(spark, tmp_path, ending):
     ]
 
 
+def test_a_raw_file_without_line_breaks_is_read_in_parallel_and_in_order(spark, tmp_path):
+    source = sales_file(tmp_path / "raw.csv", SALE_COLUMNS, *(PLAIN_SALE | {"quantidade": n} for n in range(100)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        raw = csv_files.read_raw_sales(spark, source, line_breaks=False)
+        assert raw.rdd.getNumPartitions() > 5
+        assert [units for _, units in rows(raw, "row_id", "quantidade")] == list(range(100))
+
+
 def test_raw_sales_refuse_a_missing_column_or_a_malformed_number(spark, tmp_path):
     with pytest.raises(SchemaError, match="data_venda"):
         csv_files.read_raw_sales(spark, sales_file(tmp_path / "short.csv", SALE_COLUMNS[1:], PLAIN_SALE))

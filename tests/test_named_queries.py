@@ -1,5 +1,8 @@
 """Every named query with a fixed result against its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from balcao.learning.neighbors import TooFewTrainingRows
@@ -66,14 +69,21 @@ def empty_dir(tmp_path_factory):
     return data_dir
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.001")
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir, empty_dir):
+    """The finished comparison of every selected case. One tiny job leaves most cores idle, so they run side by side."""
+    folders = {"sample": data_root / "sf0.001", "awkward": awkward_dir, "empty": empty_dir}
+    selected = (item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql)
+    cases = [(params["name"], params["tables"]) for params in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {(name, tables): pool.submit(check, spark, name, folders[tables]) for name, tables in cases}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize(
+    "name, tables", [*product(WITH_SQL, ["sample", "awkward"]), *product(MEANINGFUL_WHEN_EMPTY, ["empty"])]
+)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -81,11 +91,6 @@ def test_paths_for_large_inputs(spark, awkward_dir, at_scale, name):
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", MEANINGFUL_WHEN_EMPTY)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
-
-
 @pytest.mark.parametrize(
     "name",
     [

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from balcao.learning import geometry, neighbors
+from balcao.learning import geometry, neighbors, tiles
 from balcao.learning.cells import BoxCells, ClusterCells, ProbedCells, Reach
 from balcao.learning.classifier import knn_neighbors
 from balcao.learning.neighbors import NeighborIndex, TooFewTrainingRows
@@ -101,7 +101,7 @@ def test_clustered_vectors_visit_fewer_cells_than_shapeless_ones():
 
 @pytest.mark.parametrize("shape, width", [("grid of ties", 3), ("outliers", 2), ("cloud", 12)])
 def test_search_across_shards_and_lanes(spark, at_scale, monkeypatch, shape, width):
-    monkeypatch.setattr(neighbors, "TILE_VALUES", 40 * width)
+    monkeypatch.setattr(tiles, "TILE_VALUES", 40 * width)
     monkeypatch.setattr(neighbors, "MAX_SAMPLE_VALUES", 128 * width)
     points, queries = np.split(SHAPES[shape](np.random.default_rng(0), (260, width)), [200])
     found = knn_neighbors(examples(spark, points), examples(spark, queries), k=2)
@@ -112,7 +112,7 @@ def test_search_across_shards_and_lanes(spark, at_scale, monkeypatch, shape, wid
 
 
 def test_queries_without_features_keep_their_rows(spark):
-    index = NeighborIndex.fit(examples(spark, np.eye(3)))
+    index = NeighborIndex(examples(spark, np.eye(3)))
     blank = spark.sql("SELECT 1L AS id, CAST(NULL AS ARRAY<DOUBLE>) AS features")
     assert rows(index.search(blank), "id", "neighbors") == [(1, None)]
 
@@ -120,9 +120,9 @@ def test_queries_without_features_keep_their_rows(spark):
 def test_unusable_input_is_refused(spark):
     train = examples(spark, np.eye(3))
     with pytest.raises(TooFewTrainingRows, match="there are 3"):
-        NeighborIndex.fit(train, k=4)
+        NeighborIndex(train, k=4)
     with pytest.raises(PySparkException, match="must be 3 finite numbers"):
-        NeighborIndex.fit(train).search(examples(spark, np.eye(2))).collect()
+        NeighborIndex(train).search(examples(spark, np.eye(2))).collect()
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
