@@ -64,4 +64,5 @@ def is_decimal(text: str) -> Column:
 
 def _unless_missing(text: str) -> str:
     # A search of an array compiles to far less code than IN, which matters when every column gets one.
-    return f"if(array_contains(array({', '.join(map(sql_text, MISSING_TOKENS))}), {text}), NULL, {text})"
+    is_token = f"array_contains(array({', '.join(map(sql_text, MISSING_TOKENS))}), {text})"
+    return f"if(octet_length({text}) <= {max(map(len, MISSING_TOKENS))} AND {is_token}, NULL, {text})"

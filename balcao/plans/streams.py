@@ -94,8 +94,7 @@ WINDOW ranking AS (PARTITION BY category ORDER BY gross_revenue DESC, product NU
 
 def stream_duplicate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch arriving sales for repeats of any earlier one."""
-    repeats = _drain(sales.DuplicateMonitorStream, spark, data_dir, "raw_sales")
-    return repeats.select("first_row_id", "occurrences", "first_received", "last_received")
+    return _drain(sales.DuplicateMonitorStream, spark, data_dir, "raw_sales").drop("digest")
 
 
 STREAM_DUPLICATE_MONITOR_SQL = f"""

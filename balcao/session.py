@@ -2,10 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Lets Spark drop a checkpoint of this run once nothing uses it, as after each batch of a stream.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(app_name: str = "balcao", local_cores: int | None = None) -> SparkSession:
     """Start a session on the cluster that ``spark-submit`` names, or on ``local_cores`` cores of this machine."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
     return builder.getOrCreate()

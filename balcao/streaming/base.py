@@ -63,7 +63,7 @@ class StreamJob(ABC):
         """Start the job in the background."""
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writers = self.writers(self._arriving())
-        with _defaults(self.spark, _ON_DISK_STATE if self.large_state else {}):
+        with _defaults(self.spark, self._state_settings()):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=(self.folder / "checkpoints" / name).path)
                 for name, writer in writers.items()
@@ -85,6 +85,14 @@ class StreamJob(ABC):
             require_columns(self.spark.read.parquet(self.source).columns, self.schema.names, self.source)
         return reader.schema(self.schema).parquet(path)
 
+    def _state_settings(self) -> dict[str, str]:
+        if not self.large_state:
+            return {}
+        # After a run's only batch the stores are closed at once. Left open, they could still be compacting when the
+        # process exits, which crashes it.
+        is_one_batch = self.pace == Pace()
+        return _ON_DISK_STATE | {"spark.sql.streaming.stateStore.unloadOnCommit": str(is_one_batch).lower()}
+
     def _arriving(self) -> DataFrame:
         path = self.source.rstrip("/")
         if Folder(self.spark, path).is_file():

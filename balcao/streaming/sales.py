@@ -7,13 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from balcao.functions.money import money_sum
 from balcao.operators.calendar import fill_months
 from balcao.operators.cleaning import null_non_finite
+from balcao.operators.duplicates import sale_bytes
 from balcao.operators.enrichment import curate_sales, dashboard_sales
 from balcao.operators.ordering import top_k
 from balcao.reports.measures import totals
 from balcao.reports.products import LIST_LENGTH
 from balcao.reports.revenue import monthly_totals
 from balcao.reports.stores import store_totals
-from balcao.schema import RAW_SALES, SALE_COLUMNS
+from balcao.schema import RAW_SALES
 from balcao.sources.keyed_table import KeyedTable
 from balcao.streaming.base import PricingStream, StreamJob, append_to, upsert_into
 
@@ -100,7 +101,8 @@ class TopProductsStream(StreamJob):
 class DuplicateMonitorStream(StreamJob):
     """Keeps one row per set of equal sales in ``output/repeats``, however far apart they arrived.
 
-    To recognise a repeat of any earlier sale, the state has an entry for every distinct one.
+    To recognise a repeat of any earlier sale, the state has an entry for every distinct one. It is keyed by the
+    sale's SHA-256, so an entry stays small however long the sale's texts are.
     """
 
     schema = RAW_SALES
@@ -108,10 +110,10 @@ class DuplicateMonitorStream(StreamJob):
 
     @property
     def _repeats(self) -> KeyedTable:
-        return KeyedTable(self.folder / "repeats", SALE_COLUMNS)
+        return KeyedTable(self.folder / "repeats", ["digest"])
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        equal_sales = null_non_finite(arriving).groupBy(*SALE_COLUMNS)
+        equal_sales = null_non_finite(arriving).groupBy(F.unhex(F.sha2(sale_bytes(), 256)).alias("digest"))
         seen = equal_sales.agg(
             F.expr("min(row_id) AS first_row_id"),
             F.expr("count(*) AS occurrences"),

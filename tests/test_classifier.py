@@ -19,17 +19,27 @@ from balcao.schema import BEACH_OBSERVATIONS, BEACH_REQUESTS
 from tests.support import rows, run_sql
 
 # Twelve days: temperature, humidity, and whether the person went to the beach.
-TEMPERATURES = [18, 20, 22, 25, 27, 30, 15, 28, 23, 19, 26, 21]
-HUMIDITIES = [90, 85, 80, 70, 65, 50, 95, 55, 75, 88, 60, 82]
-WENT = [0, 0, 0, 1, 1, 1, 0, 1, 1, 0, 1, 0]
+DAYS = [
+    (18.0, 90.0, 0),
+    (20.0, 85.0, 0),
+    (22.0, 80.0, 0),
+    (25.0, 70.0, 1),
+    (27.0, 65.0, 1),
+    (30.0, 50.0, 1),
+    (15.0, 95.0, 0),
+    (28.0, 55.0, 1),
+    (23.0, 75.0, 1),
+    (19.0, 88.0, 0),
+    (26.0, 60.0, 1),
+    (21.0, 82.0, 0),
+]
 
 EXAMPLES = "id bigint, features array<double>, label string"
 
 
 @pytest.fixture(scope="module")
 def twelve_days(spark):
-    days = zip(range(12), map(float, TEMPERATURES), map(float, HUMIDITIES), WENT)
-    return spark.createDataFrame(list(days), BEACH_OBSERVATIONS)
+    return spark.createDataFrame([(number, *day) for number, day in enumerate(DAYS)], BEACH_OBSERVATIONS)
 
 
 @pytest.mark.parametrize(
@@ -95,7 +105,7 @@ def test_prototypes_are_settled_and_nearly_as_accurate(spark, data_root, awkward
 def test_few_readings_are_their_own_prototypes_and_the_stored_model_classifies(spark, twelve_days, tmp_path):
     twelve_days.write.parquet(str(tmp_path / "days"))
     model = beach.run_prototype_fit(spark, str(tmp_path / "days"), str(tmp_path / "model"))
-    assert rows(model, "temperatura", "umidade", "label") == sorted(zip(TEMPERATURES, HUMIDITIES, WENT))
+    assert rows(model, "temperatura", "umidade", "label") == sorted(DAYS)
     asked = datetime(2024, 1, 1)
     readings = [(1, asked, 29.0, 52.0), (2, asked, 10.0, 99.0), (3, asked, None, 9.0)]
     requests = spark.createDataFrame(readings, BEACH_REQUESTS)

@@ -109,7 +109,7 @@ def test_a_cut_record_costs_no_other_record_or_file(spark, tmp_path):
     def record(customer):
         return csv_line((PLAIN_SALE | {"cliente": customer}).values())
 
-    lines = ["﻿" + csv_line(SALE_COLUMNS), '2024-03-05,"cut', record("after"), record("two\nlines"), record("last")]
+    lines = ["\ufeff" + csv_line(SALE_COLUMNS), '2024-03-05,"cut', *map(record, ["after", "two\nlines", "last"])]
     write_file(tmp_path / "in" / "damaged.csv", lines)
     sales_file(tmp_path / "in" / "reordered.csv", SALE_COLUMNS[::-1], PLAIN_SALE)
     sales_file(tmp_path / "in" / "incomplete.csv", SALE_COLUMNS[1:], PLAIN_SALE)

@@ -69,14 +69,14 @@ def test_brazilian_currency(spark):
 
 
 @few_examples
-@given(values=texts("aZÁç -'1\t́$\\"))
+@given(values=texts("aZÁç -'1\t\u0301$\\"))
 def test_title_case_matches_python(spark, values):
     values = [*values, "CENTRO-OESTE", "sul", "nORDESTE"]
     assert evaluate(spark, text.title_case("x", REGIONS), values) == [value.title() for value in values]
 
 
 @few_examples
-@given(values=texts(text.WHITE_SPACE + "aàZ!~​🪑"))
+@given(values=texts(text.WHITE_SPACE + "aàZ!~\u200b🪑"))
 def test_strip_matches_python(spark, values):
     assert evaluate(spark, text.strip("x"), [*values, None]) == [*(value.strip() for value in values), None]
 
@@ -108,6 +108,7 @@ def test_split_record_undoes_a_csv_writer(spark, records):
 
 
 def test_broken_quoting_is_recognised_in_records_of_any_length(spark):
+    # Damaged records, made up for the test.
     long_field = '"' + 'x""' * 200_000
     records = ['"open', 'in"side', '"closed"early', ' "padded"', "bare\nbreak", long_field]
     records.append(long_field + '",' + "," * 50_000)

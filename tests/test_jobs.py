@@ -34,6 +34,7 @@ def files_in(folder):
 
 def test_etl_replaces_an_earlier_and_an_interrupted_output(spark, tmp_path, source_of, output):
     etl.run_sales_etl(spark, source_of(sale(1), sale(2)), output)
+    # The remains of an interrupted write, made up for the test.
     (tmp_path / "out" / "_temporary").mkdir()
     (tmp_path / "out" / "part-99999-half.csv").write_text("row_id\n77\n")
     etl.run_sales_etl(spark, source_of(sale(3)), output)
