@@ -1,8 +1,8 @@
 """Positions, ranks and running totals that never sort a large table or group in one task.
 
 A plain window sends each of its partitions through one task. Here the rows are cut into ranges of their sort order
-instead, every range is windowed by itself, and a summary of one row per range and group carries the totals from each
-range into the next. A group may span any number of ranges, so its size doesn't matter.
+instead, and every range is windowed by its own task. The groups that span several ranges are then corrected from a
+summary, which has at most two rows per range: its first group and its last. So a group's size doesn't matter.
 
 These functions run their input at once and keep it in the shared folder, so pass them aggregated rows.
 """
@@ -80,20 +80,27 @@ def with_folds(
 
     ``order_by`` must tell the rows of a group apart.
     """
-    ranged, is_split = _in_ranges(rows, order_by, per)
+    ranged, ranges = _in_ranges(rows, order_by, per)
     ordered = Window.partitionBy(*_PIECE).orderBy(*order_by)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_range = {name: F.expr(f"{fold.function}({fold.value})") for name, fold in columns.items()}
-    if not is_split:
-        return ranged.withColumns(
-            {name: in_range[name].over(so_far if fold.running else whole) for name, fold in columns.items()}
-        ).drop(*_PIECE)
+    totals = {name: F.expr(f"{fold.function}({fold.value})") for name, fold in columns.items()}
+    in_range = ranged.repartitionById(ranges, "_range").withColumns(
+        {name: totals[name].over(so_far if fold.running else whole) for name, fold in columns.items()}
+    )
+    if ranges == 1:
+        return in_range.drop(*_PIECE)
 
-    summary = ranged.groupBy(*_PIECE).agg(*(column.alias(name) for name, column in in_range.items()))
-    carried = summary.withColumns({name: _across_ranges(name, fold) for name, fold in columns.items()})
-    running = {name: F.col(name) + in_range[name].over(so_far) for name, fold in columns.items() if fold.running}
-    return ranged.join(carried, _PIECE).withColumns(running).drop(*_PIECE)
+    carried, corrected = [], {}
+    for name, fold in columns.items():
+        if fold.running:
+            carried.append(f"sum({name}) OVER ({_EARLIER_RANGES}) AS _{name}")
+            corrected[name] = f"{name} + coalesce(_{name}, 0)"
+        else:
+            carried.append(f"{fold.function}({name}) OVER (PARTITION BY _group) AS _{name}")
+            corrected[name] = f"coalesce(_{name}, {name})"
+    summary = ranged.groupBy(*_PIECE).agg(*(total.alias(name) for name, total in totals.items()))
+    return _correct(in_range, summary, carried, corrected)
 
 
 def with_rank(rows: DataFrame, name: str, measure: str, key: str, per: Sequence[str] = ()) -> DataFrame:
@@ -101,11 +108,11 @@ def with_rank(rows: DataFrame, name: str, measure: str, key: str, per: Sequence[
 
     ``key`` tells tied rows apart, which lets a long tie be spread over several ranges.
     """
-    ranged, is_split = _in_ranges(rows, by_measure(measure, key), per)
-    in_range = F.rank().over(Window.partitionBy(*_PIECE).orderBy(F.desc(measure)))
-    ranked = ranged.withColumn(name, in_range.cast("bigint"))
-    if not is_split:
-        return ranked.drop(*_PIECE)
+    ranged, ranges = _in_ranges(rows, by_measure(measure, key), per)
+    rank = F.rank().over(Window.partitionBy(*_PIECE).orderBy(F.desc(measure)))
+    in_range = ranged.repartitionById(ranges, "_range").withColumn(name, rank.cast("bigint"))
+    if ranges == 1:
+        return in_range.drop(*_PIECE)
 
     ties = ranged.groupBy(*_PIECE, F.col(measure).alias("_value")).count()
     summary = ties.groupBy(*_PIECE).agg(
@@ -114,34 +121,37 @@ def with_rank(rows: DataFrame, name: str, measure: str, key: str, per: Sequence[
         F.expr("min(_value) AS bottom"),
         F.expr("min_by(count, _value) AS at_bottom"),
     )
-    carried = summary.selectExpr(
-        "*", "sum(at_bottom) OVER (PARTITION BY _group, bottom ORDER BY _range) AS open_tie"
-    ).selectExpr(
-        *_PIECE,
-        f"coalesce(sum(size) OVER ({_EARLIER_RANGES}), 0) AS _before",
+    # The rows so far that tie with a range's last one. If the next range starts with that tie, they aren't above it.
+    open_tie = F.expr("sum(at_bottom) OVER (PARTITION BY _group, bottom ORDER BY _range)")
+    carried = [
+        f"sum(size) OVER ({_EARLIER_RANGES}) AS _before",
         f"if(top = lag(bottom) OVER ({_BY_RANGE}), lag(open_tie) OVER ({_BY_RANGE}), 0) AS _tied_with_top",
-    )
-    overall = F.expr(f"_before + {name} - if({name} = 1, _tied_with_top, 0)")
-    return ranked.join(carried, _PIECE).withColumn(name, overall).drop(*_PIECE, "_before", "_tied_with_top")
+    ]
+    corrected = {name: f"{name} + coalesce(_before - if({name} = 1, _tied_with_top, 0), 0)"}
+    return _correct(in_range, summary.withColumn("open_tie", open_tie), carried, corrected)
 
 
-def _in_ranges(rows: DataFrame, order_by: Sequence[Column | str], per: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Add ``_group`` and ``_range``, and tell whether there is more than one range.
+def _in_ranges(rows: DataFrame, order_by: Sequence[Column | str], per: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with their ``_group`` and ``_range``, and the number of ranges.
 
     Rows that adaptive execution found small enough for one partition stay one range. The ranges come from a sample,
     so they are checkpointed: every reader, and every retried task, must see the same ones.
     """
     ranged = checkpoint(rows.selectExpr("*", "0 AS _range", "0 AS _group"))
-    is_split = ranged.rdd.getNumPartitions() > 1
-    if is_split:
-        ranged = checkpoint(ranged.repartitionByRange(*per, *order_by).withColumn("_range", F.spark_partition_id()))
+    ranges = max(ranged.rdd.getNumPartitions(), 1)
+    if ranges > 1:
+        # Windows cost more per byte than the partitions were sized for, so idle cores get a share.
+        ranges = max(ranges, min(4 * ranges, rows.sparkSession.sparkContext.defaultParallelism))
+        cut = ranged.repartitionByRange(ranges, *per, *order_by)
+        ranged = checkpoint(cut.withColumn("_range", F.spark_partition_id()))
     if per:
         ranged = ranged.withColumn("_group", F.expr(f"struct({', '.join(per)})"))  # In a struct, null equals null.
-    return ranged, is_split
+    return ranged, ranges
 
 
-def _across_ranges(name: str, fold: Fold) -> Column:
-    """Turn a range's own total into that of the earlier ranges, or of all ranges of its group."""
-    if fold.running:
-        return F.expr(f"coalesce(sum({name}) OVER ({_EARLIER_RANGES}), 0)")
-    return F.expr(f"{fold.function}({name}) OVER (PARTITION BY _group)")
+def _correct(in_range: DataFrame, summary: DataFrame, carried: Sequence[str], corrected: dict[str, str]) -> DataFrame:
+    """Hand the ``carried`` expressions on the summary to the groups that span ranges, and apply ``corrected``."""
+    pieces = summary.selectExpr(*_PIECE, *carried, "count(*) OVER (PARTITION BY _group) AS _pieces")
+    joined = in_range.join(F.broadcast(pieces.where("_pieces > 1")), _PIECE, "left")
+    kept = [name for name in in_range.columns if name not in _PIECE]
+    return joined.withColumns({name: F.expr(value) for name, value in corrected.items()}).select(*kept)

@@ -1,5 +1,7 @@
 """The stream of CSV deliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -20,7 +22,8 @@ class CsvIngestStream(StreamJob):
     """Loads CSV files, each arriving whole, into ``output/sales`` and ``output/quarantine``, and logs them.
 
     A batch writes its own ``batch`` partition of both tables, so a replay replaces what it wrote before. A file that
-    is delivered again later is not loaded again; its lines are logged as repeated.
+    is delivered again later is not loaded again; its lines are logged as repeated and kept in ``output/redelivered``,
+    in case they differ from the first delivery.
     """
 
     schema = SALES_CSV_LINES
@@ -44,20 +47,24 @@ class CsvIngestStream(StreamJob):
         entries = delivery.log(replace_table(delivery.rejected(), self.folder / "quarantine" / partition))
         self._log.upsert(entries if redelivered is None else entries.unionByName(redelivered), batch)
 
-    def _set_aside_redelivered(self, lines: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-        """The lines of new files, and the updated log entries of files that an earlier batch has loaded."""
+    def _set_aside_redelivered(self, lines: DataFrame, batch: int) -> tuple[DataFrame, DataFrame | None]:
+        """The lines of new files, and the updated log entries of any files that an earlier batch has loaded."""
         sizes = lines.groupBy("file_id").count()
         known = checkpoint(sizes.join(self._log.read(before=batch), "file_id"))
-        new_lines = join_lookup(
+        if known.isEmpty():
+            return lines, None
+        match_known = partial(
+            join_lookup,
             lines,
             known.select("file_id"),
             ["file_id"],
             lookup_bytes=known.count() * _BYTES_PER_FILE_ID,
             spread_by=["line_no"],
             key_counts=sizes,
-            how="left_anti",
         )
-        return new_lines, known.withColumn("repeated_lines", F.expr("repeated_lines + count")).drop("count")
+        replace_table(match_known(how="left_semi"), self.folder / "redelivered" / f"batch={batch}")
+        entries = known.withColumn("repeated_lines", F.expr("repeated_lines + count")).drop("count")
+        return match_known(how="left_anti"), entries
 
 
 class CsvFileStream(CsvIngestStream):

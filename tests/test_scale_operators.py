@@ -53,6 +53,14 @@ def test_folds_and_ranks_equal_plain_windows(scores, at_scale, per, partitions):
     assert rows(ranked) == rows(scores.selectExpr("*", f"rank() OVER ({group} ORDER BY score DESC)"))
 
 
+def test_one_long_tie_is_ranked_by_many_tasks(spark):
+    tied = spark.range(4000, numPartitions=4).selectExpr("id", "0 AS score")
+    ranked = ordering.with_rank(tied, "standing", "score", "id")
+    per_task = rows(ranked.withColumn("task", F.spark_partition_id()).groupBy("task", "standing").count())
+    assert {standing for _, standing, _ in per_task} == {1}
+    assert max(count for *_, count in per_task) < 1500
+
+
 def test_top_k_breaks_ties_by_code_point_with_null_last(spark):
     tied = spark.createDataFrame([(None, 1), ("água", 1), ("b", 1), ("Z", 1), ("top", 2)], "name string, score int")
     leaders = ordering.top_k(tied, 4, "score", "name")
