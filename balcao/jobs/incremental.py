@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions.money import money_sum
 from balcao.operators.enrichment import curate_sales
+from balcao.operators.skew import spread
 from balcao.reports.revenue import monthly_totals
 from balcao.rules import STANDARD_RATES, Rates
 from balcao.sources.folders import Folder, output_folder
@@ -104,8 +105,8 @@ class IncrementalLoader:
         return changed.selectExpr("load_number", "* EXCEPT (load_number)")
 
     def _load(self, load: Load) -> None:
-        sales = curate_sales(read_received(self._spark, self._source, load.start, load.end), self._rates)
-        stored = replace_table(sales, self._part("sales", load.number))
+        received = spread(read_received(self._spark, self._source, load.start, load.end), "row_id")
+        stored = replace_table(curate_sales(received, self._rates), self._part("sales", load.number))
 
         months = monthly_totals(stored).withColumn("is_new", F.lit(True))
         if load.number > 1:

@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Pairs = tuple[np.ndarray, np.ndarray]
+# Positions of queries in order, positions of their possible neighbours, and the squared distances between them.
+Shortlist = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 # Beyond this many features, boxes no longer rule anything out and matrix products are faster.
 MAX_TREE_WIDTH = 8
@@ -64,6 +66,7 @@ class KdTree:
                 self._halve(points, axes=np.argmax(high / 2 - low / 2, axis=1))
 
     def _halve(self, points: np.ndarray, axes: np.ndarray) -> None:
+        """Cut every node of the lowest level at the median of its axis."""
         nodes = np.arange(len(axes))
         owner = np.repeat(nodes, np.diff(self.edges))
         self.order = self.order[np.lexsort((points[self.order, axes[owner]], owner))]
@@ -142,7 +145,8 @@ class ExactSearch:
         distances = squared_distances(queries[:, None], self.points.take(seeds, 0))
         return np.partition(distances, self.k - 1, axis=1)[:, self.k - 1]
 
-    def _by_tree(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _by_tree(self, queries: np.ndarray) -> Iterator[Shortlist]:
+        """Shortlist the points, in any leaf, that are as near as the ``k``-th of one close leaf."""
         tree = self.tree
         sizes = np.diff(tree.edges)
         radii = self._radii(queries, tree.order[tree.edges[tree.close_leaf(queries), None] + np.arange(sizes.min())])
@@ -153,7 +157,7 @@ class ExactSearch:
             pair, slot = np.nonzero((slots < sizes[leaf, None]) & (distances <= radii[query, None]))
             yield query[pair], members[pair, slot], distances[pair, slot]
 
-    def _by_product(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _by_product(self, queries: np.ndarray) -> Iterator[Shortlist]:
         """Shortlist by a matrix product that can only underestimate a distance, then measure the shortlist exactly."""
         origin, lifted = self._lifted
         count = len(self.points)

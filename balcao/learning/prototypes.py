@@ -64,17 +64,22 @@ def _settle(points: DataFrame, centres: np.ndarray, count: int, tolerance: float
         groups = grouped.agg(F.expr(f"array({mean}) AS mean"), F.expr("sum(weight) AS mass")).toArrow()
         if len(groups) == 0:
             return centres
-        means, masses, owners = as_matrix(groups["mean"], width), groups["mass"].to_numpy(), groups[0].to_numpy()
-        moved = np.array([np.average(means[owners == own], 0, masses[owners == own]) for own in np.unique(owners)])
-        fresh = _worst_served(assigned, count - len(moved))
-        if not fresh and len(moved) == len(centres) and squared_distances(moved, centres).max() < tolerance**2:
+        means, masses = as_matrix(groups["mean"], width), groups["mass"].to_numpy()
+        owners = groups["prototype_id"].to_numpy()
+        occupied = np.unique(owners)
+        centres = centres[occupied]
+        moved = np.array([np.average(means[owners == own], 0, masses[owners == own]) for own in occupied])
+        if fresh := _worst_served(assigned, count - len(centres)):
+            centres = np.vstack([centres, fresh])
+        elif squared_distances(moved, centres).max() >= tolerance**2:
+            centres = refine_centres(means, masses, moved)
+        else:
             return centres
-        centres = np.vstack([moved, fresh]) if fresh else refine_centres(means, masses, moved)
     raise RuntimeError(f"the prototypes did not settle in {max_passes} passes")
 
 
 def _worst_served(assigned: DataFrame, count: int) -> list[list[float]]:
-    """Up to ``count`` points that are farthest from their prototype, to replace prototypes without members."""
+    """Up to ``count`` points that are farthest from their prototype, to make up for missing prototypes."""
     if count == 0:
         return []
     distant = assigned.where("gap > 0").select("features", "gap").distinct()

@@ -4,7 +4,7 @@ A plain window sends each of its partitions through one task. Here the rows are
 instead, and every range is windowed by its own task. The groups that span several ranges are then corrected from a
 summary, which has at most two rows per range: its first group and its last. So a group's size doesn't matter.
 
-These functions run their input at once and keep it in the shared folder, so pass them aggregated rows.
+These functions run their input at once and keep it in the shared folder, so aggregate or filter it first.
 """
 
 from collections.abc import Sequence
@@ -85,12 +85,11 @@ def with_folds(
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {name: F.expr(f"{fold.function}({fold.value})") for name, fold in columns.items()}
-    in_range = ranged.repartitionById(ranges, "_range").withColumns(
-        {name: totals[name].over(so_far if fold.running else whole) for name, fold in columns.items()}
-    )
+    windowed = {name: totals[name].over(so_far if fold.running else whole) for name, fold in columns.items()}
     if ranges == 1:
-        return in_range.drop(*_PIECE)
+        return ranged.withColumns(windowed).drop(*_PIECE)
 
+    in_range = ranged.repartitionById(ranges, "_range").withColumns(windowed)
     carried, corrected = [], {}
     for name, fold in columns.items():
         if fold.running:
@@ -109,11 +108,11 @@ def with_rank(rows: DataFrame, name: str, measure: str, key: str, per: Sequence[
     ``key`` tells tied rows apart, which lets a long tie be spread over several ranges.
     """
     ranged, ranges = _in_ranges(rows, by_measure(measure, key), per)
-    rank = F.rank().over(Window.partitionBy(*_PIECE).orderBy(F.desc(measure)))
-    in_range = ranged.repartitionById(ranges, "_range").withColumn(name, rank.cast("bigint"))
+    rank = F.rank().over(Window.partitionBy(*_PIECE).orderBy(F.desc(measure))).cast("bigint")
     if ranges == 1:
-        return in_range.drop(*_PIECE)
+        return ranged.withColumn(name, rank).drop(*_PIECE)
 
+    in_range = ranged.repartitionById(ranges, "_range").withColumn(name, rank)
     ties = ranged.groupBy(*_PIECE, F.col(measure).alias("_value")).count()
     summary = ties.groupBy(*_PIECE).agg(
         F.expr("sum(count) AS size"),

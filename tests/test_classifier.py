@@ -113,5 +113,13 @@ def test_few_readings_are_their_own_prototypes_and_the_stored_model_classifies(s
     assert rows(verdicts, "request_id", "verdict") == [(1, "Vai à praia"), (2, "Não vai à praia"), (3, None)]
 
 
+def test_points_that_the_sample_missed_still_get_their_prototypes(spark, monkeypatch):
+    monkeypatch.setattr(prototypes, "SEEDS_PER_PROTOTYPE", 1)
+    crowded = [(number, [0.1], str(number % 20)) for number in range(2000)]
+    rare = [(-number, [place], "rare") for number, place in enumerate([0.7] * 3 + [1.1] * 3, start=1)]
+    model = prototypes.fit_prototypes(spark.createDataFrame(crowded + rare, EXAMPLES), width=1, count=5)
+    assert rows(model, "features", "member_count") == [([0.1], 2000), ([0.7], 3), ([1.1], 3)]
+
+
 def test_no_examples_give_no_prototypes(spark):
     assert prototypes.fit_prototypes(spark.createDataFrame([], EXAMPLES), width=2).count() == 0
