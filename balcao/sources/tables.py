@@ -42,9 +42,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read with the declared schema; raises ``SchemaError`` if the files lack one of its columns."""
     found = spark.read.parquet(path)
-    if found.schema == declared:
-        return found
     schema.require_columns(found.columns, declared.names, path)
+    if all(found.schema[field.name].dataType == field.dataType for field in declared):
+        return found.selectExpr(*declared.names)  # The same table, without listing its files a second time.
     return spark.read.schema(declared).parquet(path)
 
 
