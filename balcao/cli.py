@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from balcao import schema
 from balcao.jobs import beach, csv_ingest, dashboard, etl, monthly_table, revision_merge
+from balcao.jobs.dashboard_input import SOURCE_FORMATS, read_dashboard_sales
 from balcao.jobs.incremental import IncrementalLoader
 from balcao.operators.filters import EVERYTHING, Selection
 from balcao.plans.catalog import named_queries
@@ -19,12 +20,11 @@ from balcao.reports import selections, takings
 from balcao.rules import Rates
 from balcao.session import build_session
 from balcao.sources.folders import output_folder
-from balcao.sources.sales import SOURCE_FORMATS, read_dashboard_sales
 from balcao.sources.tables import read_parquet, replace_table
 from balcao.streaming import sales
 from balcao.streaming.base import Pace, PricingStream
 from balcao.streaming.beach import BeachRequestStream
-from balcao.streaming.csv_ingest import CsvFileStream, CsvIngestStream
+from balcao.streaming.csv_ingest import CsvFileStream, CsvIngestStream, DatedDeliveryStream
 from balcao.streaming.revisions import RevisionStream
 
 STREAMS = {
@@ -37,18 +37,25 @@ STREAMS = {
     "revisions": RevisionStream,
     "csv-records": CsvIngestStream,
     "csv-files": CsvFileStream,
+    "dated-deliveries": DatedDeliveryStream,
 }
 
 
+def _stored(result: DataFrame, output: str | None, source: str) -> DataFrame:
+    return replace_table(result, output_folder(result.sparkSession, output, source)) if output else result
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a named query on a folder of tables; ``--output`` stores all its rows as Parquet."""
-    result = named_queries()[name](spark, data_dir)
-    return replace_table(result, output_folder(spark, output, data_dir)) if output else result
+    return _stored(named_queries()[name](spark, data_dir), output, data_dir)
 
 
-def _detail(spark: SparkSession, source: str, selection: Selection = EVERYTHING, **reading) -> DataFrame:
-    """Show a selection of the sales with dates and amounts as text."""
-    return selections.detail_report(read_dashboard_sales(spark, source, selection=selection, **reading))
+def _detail(
+    spark: SparkSession, source: str, output: str | None = None, selection: Selection = EVERYTHING, **reading
+) -> DataFrame:
+    """Show a selection of the sales with dates and amounts as text; ``--output`` stores all its rows."""
+    chosen = read_dashboard_sales(spark, source, selection=selection, **reading)
+    return _stored(selections.detail_report(chosen), output, source)
 
 
 def _metrics(spark: SparkSession, source: str, selection: Selection = EVERYTHING, **reading) -> DataFrame:
@@ -62,14 +69,14 @@ def _one_filter(spark: SparkSession, source: str, selection: Selection = EVERYTH
     return selections.one_filter_dashboard(chosen).orderBy(F.desc("panel"), "item")
 
 
-def _store_share(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Show each store's share of the monthly takings."""
-    return takings.store_share_report(read_parquet(spark, source, schema.STORE_MONTHS), store)
+def _store_share(spark: SparkSession, source: str, store: str | None = None, output: str | None = None) -> DataFrame:
+    """Show each store's share of the monthly takings; ``--output`` stores all rows."""
+    return _stored(takings.store_share_report(read_parquet(spark, source, schema.STORE_MONTHS), store), output, source)
 
 
-def _store_rows(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Show a store's monthly takings."""
-    return takings.store_month_rows(read_parquet(spark, source, schema.STORE_MONTHS), store)
+def _store_rows(spark: SparkSession, source: str, store: str | None = None, output: str | None = None) -> DataFrame:
+    """Show a store's monthly takings; ``--output`` stores all rows."""
+    return _stored(takings.store_month_rows(read_parquet(spark, source, schema.STORE_MONTHS), store), output, source)
 
 
 def _publish_monthly(spark: SparkSession, source: str, output: str, month: str | None = None, **pricing) -> DataFrame:
@@ -105,7 +112,8 @@ def _beach_stream(spark: SparkSession, requests: str, output: str, pace: Pace =
     BeachRequestStream(spark, requests, output, pace, **options).run()
 
 
-_READING = "--source-format --rates"
+_CURATING = "--rates --date-format"
+_READING = f"--source-format {_CURATING}"
 _SELECTION = "--category --store --region --start --end"
 _PACE = "--interval --files-per-batch"
 
@@ -115,24 +123,26 @@ _BUNDLES = {"selection": Selection, "pace": Pace}
 # Per command: the function that runs it, and its arguments, which are named like the function's parameters.
 COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], str]] = {
     "query": (_query, "name data_dir --output"),
-    "etl": (etl.run_sales_etl, f"source output {_READING} --date-format"),
-    "strict-load": (etl.run_strict_load, "source output day --rates"),
+    "etl": (etl.run_sales_etl, f"source output {_READING}"),
+    "strict-load": (etl.run_strict_load, f"source output day {_CURATING}"),
     "land-csv": (csv_ingest.land_csv_files, "source output"),
+    "land-csv-table": (csv_ingest.land_csv_contents, "source output"),
     "check-csv": (csv_ingest.run_csv_quarantine, "source output"),
     "ingest-csv": (csv_ingest.run_csv_ingest, "source output"),
-    "etl-from-csv": (csv_ingest.run_csv_etl, "source output --rates"),
+    "etl-from-csv": (csv_ingest.run_csv_etl, f"source output {_CURATING}"),
     "overview": (dashboard.refresh_overview, f"source output --start --category {_READING}"),
+    "data-page": (dashboard.publish_data_page, f"source output {_SELECTION} {_READING}"),
     "cube": (dashboard.refresh_filter_cube, f"source output {_READING}"),
     "export": (etl.run_selection_export, f"source output {_SELECTION} {_READING}"),
-    "detail": (_detail, f"source {_SELECTION} {_READING}"),
+    "detail": (_detail, f"source --output {_SELECTION} {_READING}"),
     "metrics": (_metrics, f"source {_SELECTION} {_READING}"),
     "one-filter": (_one_filter, f"source --region --category {_READING}"),
-    "store-share": (_store_share, "source --store"),
-    "store-rows": (_store_rows, "source --store"),
-    "publish-monthly": (_publish_monthly, "source output --month --rates"),
-    "load": (_load, "source output until --rates"),
-    "merge-revisions": (revision_merge.run_revision_merge, "sales revisions output --compact --rates"),
-    "stream": (_stream, f"stream source output {_PACE} --rates"),
+    "store-share": (_store_share, "source --store --output"),
+    "store-rows": (_store_rows, "source --store --output"),
+    "publish-monthly": (_publish_monthly, f"source output --month {_CURATING}"),
+    "load": (_load, f"source output until {_CURATING}"),
+    "merge-revisions": (revision_merge.run_revision_merge, f"sales revisions output --compact {_CURATING}"),
+    "stream": (_stream, f"stream source output {_PACE} {_CURATING}"),
     "beach-evaluate": (_beach_evaluate, "observations --k --test-size --seed"),
     "beach-classify": (beach.run_request_classification, "observations requests output --k"),
     "beach-prototypes": (beach.run_prototype_fit, "observations output --count"),

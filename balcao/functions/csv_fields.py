@@ -15,6 +15,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "null", "NULL",
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?>"{_QUOTED_TEXT}"|[^",\r\n]*+)'
+RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _INTEGER = r"-?\d{1,18}"
 
 
@@ -26,12 +27,24 @@ def split_record(record: str) -> Column:
         rf"""CASE
             WHEN NOT (contains({record}, '"') OR contains({record}, '\n') OR contains({record}, '\r'))
                 THEN split({record}, ',')
-            WHEN {record} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z'
+            WHEN {record} RLIKE r'^{RECORD}\z'
                 THEN transform({fields}, field -> {unquoted})
         END"""
     )
 
 
+def field_count(record: str) -> Column:
+    """The size of ``split_record``, without building the fields."""
+    return F.expr(
+        rf"""CASE
+            WHEN NOT (contains({record}, '"') OR contains({record}, '\n') OR contains({record}, '\r'))
+                THEN octet_length({record}) - octet_length(replace({record}, ',', '')) + 1
+            WHEN {record} RLIKE r'^{RECORD}\z'
+                THEN regexp_count(concat({record}, ','), r'{_FIELD},')
+        END"""
+    )
+
+
 def opens_quote(line: str) -> Column:
     """Whether the line is the start of a record and ends inside a quoted field."""
     return F.expr(rf"""{line} RLIKE r'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'""")

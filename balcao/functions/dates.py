@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Spark's cast also takes '2024', '2024-1-5', padding and zone suffixes, so the shape is checked first.
 _ISO_SHAPE = r"^(?!0000)\d{4}-(?:0[1-9]|1[0-2])-[0-3]\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _DAY_FIRST_SHAPE = r"^\d\d/\d\d/(?!0000)\d{4}\z"
+_SLASHED_DAY = r"^(\d\d)/(\d\d)/(\d{4})"
+
+# The other ways in which stores write a day, and how to rearrange each into ISO order.
+SLASHED_FORMATS = {"dd/MM/yyyy": "$3-$2-$1", "MM/dd/yyyy": "$3-$1-$2"}
 
 
 def iso_timestamp(text: str) -> Column:
@@ -15,6 +19,19 @@ def iso_timestamp(text: str) -> Column:
     return F.expr(f"CASE WHEN {text} RLIKE r'{_ISO_SHAPE}' THEN try_cast({text} AS TIMESTAMP_NTZ) END")
 
 
+def as_iso_text(text: str, day_format: str) -> Column:
+    """The text as ``iso_timestamp`` takes it, when the SQL expression ``day_format`` says how its day is written.
+
+    Under one of the ``SLASHED_FORMATS`` the day is rearranged and a time after it stays, and text in any other shape
+    becomes null. Any other format, or null, means that the text is ISO already.
+    """
+    rearranged = " ".join(
+        f"WHEN '{name}' THEN if({text} RLIKE r'{_SLASHED_DAY}', regexp_replace({text}, r'{_SLASHED_DAY}', '{iso}'), NULL)"
+        for name, iso in SLASHED_FORMATS.items()
+    )
+    return F.expr(f"CASE {day_format} {rearranged} ELSE {text} END")
+
+
 def day_first_date(text: str) -> Column:
     """A real ``dd/MM/yyyy`` as a date; null for any other text."""
     iso = f"concat_ws('-', reverse(split({text}, '/')))"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balcao.functions.formatting import format_percent
 from balcao.learning.classifier import classify_new_points
-from balcao.learning.examples import Holdout, assemble_features, feature_vector, holdout_split
+from balcao.learning.examples import IS_USABLE, Holdout, as_examples, assemble_features, feature_vector, holdout_split
 from balcao.learning.neighbors import NeighborIndex
 from balcao.learning.prototypes import fit_prototypes
 from balcao.schema import BEACH_OBSERVATIONS, BEACH_REQUESTS
@@ -29,8 +29,9 @@ def beach_examples(observations: DataFrame) -> DataFrame:
 
 def split_observations(observations: DataFrame, test_size: float = 0.3, seed: int = 42) -> Holdout:
     """Divide the usable observations into training and test rows, and log how many there are of each."""
-    holdout = holdout_split(beach_examples(observations), test_size, seed)
+    holdout = holdout_split(as_examples(observations, "obs_id", FEATURES, "alvo"), test_size, seed, IS_USABLE)
     log.info("%d training rows and %d test rows", holdout.train_rows, holdout.test_rows)
+    log.info("%d unusable observations set aside", holdout.unusable_rows)
     return holdout
 
 
@@ -46,7 +47,6 @@ def train_and_evaluate(
     The probe joins the test rows as one without a label, so a single search answers both.
     """
     holdout = split_observations(observations, test_size, seed)
-    log.info("%d unusable observations set aside", observations.count() - holdout.train_rows - holdout.test_rows)
     probe_row = observations.sparkSession.sql("SELECT array(double(?), double(?)) AS features", args=list(probe))
     queries = holdout.test.unionByName(probe_row, allowMissingColumns=True)
     outcome = _with_verdict(NeighborIndex(holdout.train, k), queries).selectExpr(

@@ -1,16 +1,22 @@
-"""Refreshing the tables that the dashboard reads."""
+"""Refreshing the tables that the dashboard reads.
+
+Every job here takes any of the ``dashboard_input.SOURCE_FORMATS`` and leaves its source unchanged. The source's files
+are listed once, so all outputs of a run show the same version of the data even if more arrives meanwhile.
+"""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balcao.operators.enrichment import dashboard_sales
-from balcao.operators.skew import spread
+from balcao.jobs.dashboard_input import MONTHLY, read_dashboard_sales
+from balcao.jobs.etl import export_selection
+from balcao.operators.filters import EVERYTHING, Selection, filter_sales
 from balcao.reports.overview import overview_panels
-from balcao.reports.selections import filter_cube
+from balcao.reports.selections import detail_report, distinct_values, filter_cube, selection_metrics
 from balcao.rules import STANDARD_RATES, Rates
-from balcao.sources.folders import output_folder
-from balcao.sources.sales import PARQUET, read_dashboard_sales, read_sales
+from balcao.sources.folders import checkpoint, output_folder, side_by_side
+from balcao.sources.sales import PARQUET
 from balcao.sources.tables import replace_table
 
 
@@ -22,22 +28,54 @@ def refresh_overview(
     category: str | None = None,
     source_format: str = PARQUET,
     rates: Rates = STANDARD_RATES,
+    date_format: str | None = None,
 ) -> DataFrame:
-    """Curate the raw sales into ``output/sales``, then publish the overview page as ``output/panels``.
+    """Publish the overview page as ``output/panels``, curating the sales first if they are raw.
 
-    Every panel is computed from that stored copy, so all show the same data even if the source changes meanwhile.
-    They are the partitions of one write, and so are committed together. Returns the published panels.
+    The panels are the partitions of one write, and so are committed together. Returns the published panels.
     """
     folder = output_folder(spark, output, source)
-    raw = spread(read_sales(spark, source, source_format), "row_id")
-    sales = replace_table(dashboard_sales(raw, rates), folder / "sales")
+    sales = read_dashboard_sales(spark, source, source_format, rates, date_format=date_format)
     panels = overview_panels(sales, start, category)
     return replace_table(panels, folder / "panels", partition_by="panel").select(*panels.columns)
 
 
+def publish_data_page(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    selection: Selection = EVERYTHING,
+    source_format: str = MONTHLY,
+    rates: Rates = STANDARD_RATES,
+    date_format: str | None = None,
+) -> DataFrame:
+    """Publish the data page for a selection, in place of the earlier one. Returns the published detail table.
+
+    Under ``output`` it has the filters' ``menus`` over all sales, the selection's ``figures``, its whole ``detail``
+    table as display text, and its ``download`` as CSV.
+    """
+    folder = output_folder(spark, output, source)
+    sales = read_dashboard_sales(spark, source, source_format, rates, date_format=date_format)
+    chosen = checkpoint(filter_sales(sales, selection))
+    detail, *_ = side_by_side(
+        spark,
+        lambda: replace_table(detail_report(chosen), folder / "detail"),
+        lambda: replace_table(selection_metrics(chosen, out_of=sales), folder / "figures"),
+        lambda: replace_table(distinct_values(sales), folder / "menus"),
+        partial(export_selection, chosen, (folder / "download").path),
+    )
+    return detail
+
+
 def refresh_filter_cube(
-    spark: SparkSession, source: str, output: str, source_format: str = PARQUET, rates: Rates = STANDARD_RATES
+    spark: SparkSession,
+    source: str,
+    output: str,
+    source_format: str = PARQUET,
+    rates: Rates = STANDARD_RATES,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Replace the table at ``output`` with the figures for every combination of filters, and return it."""
     folder = output_folder(spark, output, source)
-    return replace_table(filter_cube(read_dashboard_sales(spark, source, source_format, rates)), folder)
+    sales = read_dashboard_sales(spark, source, source_format, rates, date_format=date_format)
+    return replace_table(filter_cube(sales), folder)

@@ -3,8 +3,11 @@
 import logging
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from balcao.jobs.dashboard_input import read_dashboard_sales
+from balcao.operators.cleaning import with_iso_dates
 from balcao.operators.date_checks import strict_date_gate
 from balcao.operators.enrichment import curate_sales
 from balcao.operators.filters import EVERYTHING, Selection, filter_sales
@@ -12,7 +15,7 @@ from balcao.operators.skew import spread
 from balcao.rules import STANDARD_RATES, Rates
 from balcao.sources.csv_files import read_csv, write_csv, write_curated_sales
 from balcao.sources.folders import output_folder
-from balcao.sources.sales import PARQUET, read_dashboard_sales, read_sales
+from balcao.sources.sales import PARQUET, read_sales
 from balcao.sources.tables import read_received, replace_table
 
 log = logging.getLogger(__name__)
@@ -46,15 +49,21 @@ def run_sales_etl(
     Returns the curated sales themselves. Read back from CSV, text such as ``NA`` could not be told from null.
     """
     output_folder(spark, output, source)
-    raw = read_sales(spark, source, source_format)
-    curated = curate_sales(raw, rates, date_format)
-    write_curated_sales(curate_sales(spread(raw, "row_id"), rates, date_format), output)
-    confirm_row_count(raw.count(), read_csv(spark, output, curated.schema).count(), output)
+    raw, rows_read = read_sales(spark, source, source_format, date_format), Observation()
+    curated = curate_sales(raw, rates)
+    counted = spread(raw, "row_id").observe(rows_read, F.expr("count(*) AS sales"))
+    write_curated_sales(curate_sales(counted, rates), output)
+    confirm_row_count(rows_read.get.get("sales", 0), read_csv(spark, output, curated.schema).count(), output)
     return curated
 
 
 def run_strict_load(
-    spark: SparkSession, source: str, output: str, day: date, rates: Rates = STANDARD_RATES
+    spark: SparkSession,
+    source: str,
+    output: str,
+    day: date,
+    rates: Rates = STANDARD_RATES,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Curate the sales received on ``day`` into their own partition of ``output``, unless one has a malformed date.
 
@@ -62,7 +71,7 @@ def run_strict_load(
     """
     folder = output_folder(spark, output, source) / f"received_date={day}"
     start = datetime.combine(day, time.min)
-    delivery = read_received(spark, source, start, start + timedelta(days=1))
+    delivery = with_iso_dates(read_received(spark, source, start, start + timedelta(days=1)), date_format)
     verdict = strict_date_gate(delivery).first()
     if verdict and not verdict.accepted:
         raise DeliveryRefused(
@@ -89,7 +98,8 @@ def run_selection_export(
     selection: Selection = EVERYTHING,
     source_format: str = PARQUET,
     rates: Rates = STANDARD_RATES,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Export a selection of the sales at ``source`` as CSV."""
     output_folder(spark, output, source)
-    return export_selection(read_dashboard_sales(spark, source, source_format, rates, selection), output)
+    return export_selection(read_dashboard_sales(spark, source, source_format, rates, selection, date_format), output)

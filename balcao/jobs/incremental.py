@@ -10,9 +10,7 @@ A load that stopped has no ledger entry and simply rewrites its own folders. Loa
 time, so no sale is stored twice, and a late sale still adds to the month in which it was made.
 """
 
-import json
 import logging
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -22,16 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balcao.functions.money import money_sum
+from balcao.operators.cleaning import with_iso_dates
 from balcao.operators.enrichment import curate_sales
 from balcao.operators.skew import spread
 from balcao.reports.revenue import monthly_totals
 from balcao.rules import STANDARD_RATES, Rates
 from balcao.sources.folders import Folder, output_folder
+from balcao.sources.ledger import Ledger
 from balcao.sources.tables import read_received, replace_table
 
 log = logging.getLogger(__name__)
 
-_LEDGER_ENTRY = re.compile(r"load-(\d+)\.json")
 _MONTHLY = "month_end DATE, rows_added BIGINT, gross_added DOUBLE, rows_after BIGINT, gross_after DOUBLE"
 
 
@@ -52,61 +51,72 @@ def plan_loads(cutoffs: Sequence[datetime], take_rest: bool = False) -> list[Loa
     return [Load(number, start, end) for number, (start, end) in enumerate(pairwise(bounds), start=1)]
 
 
+def read_loaded_sales(folder: Folder) -> DataFrame:
+    """The curated sales of all complete loads into ``folder``."""
+    return _read_complete(folder, "sales")
+
+
 class IncrementalLoader:
     """Loads the raw sales at ``source`` into the tables under ``output``."""
 
-    def __init__(self, spark: SparkSession, source: str, output: str, rates: Rates = STANDARD_RATES):
-        self._spark, self._source, self._rates = spark, source, rates
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str,
+        rates: Rates = STANDARD_RATES,
+        date_format: str | None = None,
+    ):
+        self._spark, self._source, self._rates, self._date_format = spark, source, rates, date_format
         self._folder = output_folder(spark, output, source)
-        self._ledger = self._folder / "ledger"
+        self._ledger = _ledger(self._folder)
 
     def run(self, loads: Sequence[Load]) -> list[Load]:
         """Run those of the loads that aren't complete yet, in order, and return them."""
-        complete = self.complete_loads()
-        already_complete = len(complete)
+        last, done = self.last_load(), []
         for load in loads:
-            if load in complete:
+            if last and 0 < load.number <= last.number and load == self._recorded(load.number):
                 log.info("load %d is already complete", load.number)
                 continue
-            _require_next(load, complete[-1] if complete else None)
+            _require_next(load, last)
             self._load(load)
-            complete.append(load)
-        return complete[already_complete:]
+            done.append(last := load)
+        return done
 
     def load_until(self, cutoff: datetime) -> list[Load]:
         """Load what was received between the last complete load and ``cutoff``, which must have passed."""
-        complete = self.complete_loads()
-        start = complete[-1].end if complete else None
-        if start is not None and cutoff <= start:
+        last = self.last_load() or Load(0, None, None)
+        if last.end is not None and cutoff <= last.end:
             return []
-        return self.run([Load(len(complete) + 1, start, cutoff)])
+        return self.run([Load(last.number + 1, last.end, cutoff)])
 
-    def complete_loads(self) -> list[Load]:
-        """The loads in the ledger, in order."""
-        loads = []
-        for entry in filter(None, map(_LEDGER_ENTRY.fullmatch, self._ledger.names())):
-            span = json.loads(self._ledger.read_note(entry[0]))
-            start, end = (span[side] and datetime.fromisoformat(span[side]) for side in ("start", "end"))
-            loads.append(Load(int(entry[1]), start, end))
-        return sorted(loads, key=lambda load: load.number)
+    def last_load(self) -> Load | None:
+        """The latest load in the ledger."""
+        number = self._ledger.last()
+        return self._recorded(number) if number else None
 
     def sales(self) -> DataFrame:
         """The curated sales of all complete loads."""
-        return self._read_complete("sales")
+        return read_loaded_sales(self._folder)
 
     def monthly_revenue(self) -> DataFrame:
         """Sales and gross revenue per month after the last complete load."""
-        latest = self._read_complete("monthly").where(f"load_number = {len(self.complete_loads())}")
+        latest = self._spark.read.parquet(self._part("monthly", _last_complete(self._folder)).path)
         return latest.selectExpr("month_end", "rows_after AS sales_count", "gross_after AS gross_revenue")
 
     def history(self) -> DataFrame:
         """What each complete load added to each month, and the month's totals after it."""
-        changed = self._read_complete("monthly").where("rows_added > 0")
+        changed = _read_complete(self._folder, "monthly").where("rows_added > 0")
         return changed.selectExpr("load_number", "* EXCEPT (load_number)")
 
+    def _recorded(self, number: int) -> Load:
+        span = self._ledger.read(number)
+        return Load(number, *(span[side] and datetime.fromisoformat(span[side]) for side in ("start", "end")))
+
     def _load(self, load: Load) -> None:
         received = spread(read_received(self._spark, self._source, load.start, load.end), "row_id")
-        stored = replace_table(curate_sales(received, self._rates), self._part("sales", load.number))
+        curated = curate_sales(with_iso_dates(received, self._date_format), self._rates)
+        stored = replace_table(curated, self._part("sales", load.number))
 
         months = monthly_totals(stored).withColumn("is_new", F.lit(True))
         if load.number > 1:
@@ -120,18 +130,27 @@ class IncrementalLoader:
         )
         replace_table(updated, self._part("monthly", load.number))
 
-        span = json.dumps({"start": load.start, "end": load.end}, default=datetime.isoformat)
-        self._ledger.write_note(f"load-{load.number}.json", span)
+        span = {"start": load.start and load.start.isoformat(), "end": load.end and load.end.isoformat()}
+        self._ledger.write(load.number, span)
         log.info("load %d is complete", load.number)
 
     def _part(self, table: str, number: int) -> Folder:
         return self._folder / table / f"load_number={number}"
 
-    def _read_complete(self, table: str) -> DataFrame:
-        paths = [self._part(table, load.number).path for load in self.complete_loads()]
-        if not paths:
-            raise FileNotFoundError(f"no load into {self._folder.path} is complete yet")
-        return self._spark.read.option("basePath", (self._folder / table).path).parquet(*paths)
+
+def _ledger(folder: Folder) -> Ledger:
+    return Ledger(folder / "ledger", "load")
+
+
+def _last_complete(folder: Folder) -> int:
+    if not (number := _ledger(folder).last()):
+        raise FileNotFoundError(f"no load into {folder.path} is complete yet")
+    return number
+
+
+def _read_complete(folder: Folder, table: str) -> DataFrame:
+    paths = [(folder / table / f"load_number={number + 1}").path for number in range(_last_complete(folder))]
+    return folder.spark.read.option("basePath", (folder / table).path).parquet(*paths)
 
 
 def _require_next(load: Load, last: Load | None) -> None:

@@ -6,46 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from balcao.functions.dates import month_text
+from balcao.functions.dates import iso_timestamp, month_text
 from balcao.operators.enrichment import curate_sales
 from balcao.reports.measures import totals
 from balcao.rules import STANDARD_RATES, Rates
-from balcao.schema import CURATED_SALES, INDEXED_SALES
-from balcao.sources.folders import output_folder
-from balcao.sources.tables import read_parquet, replace_table
+from balcao.schema import CURATED_SALES
+from balcao.sources.folders import Folder, output_folder
+from balcao.sources.sales import read_sales
+from balcao.sources.tables import replace_table
 
 UNDATED = "undated"
 
 _STORED = StructType([*CURATED_SALES, StructField("sale_month", StringType())])
 
 
-def publish_monthly_table(spark: SparkSession, source: str, output: str, rates: Rates = STANDARD_RATES) -> None:
+def publish_monthly_table(
+    spark: SparkSession, source: str, output: str, rates: Rates = STANDARD_RATES, date_format: str | None = None
+) -> None:
     """Replace the table at ``output`` with all curated sales, in one ``sale_month`` folder each.
 
-    Every task writes the months that it read. Nothing is shuffled, so a very large month slows nothing down.
+    The sales are rebalanced by month, which gives a small month one file and splits a very large one over many tasks.
     """
     folder = output_folder(spark, output, source)
-    sales = _with_month(read_parquet(spark, source, INDEXED_SALES), rates)
-    replace_table(sales, folder, partition_by="sale_month")
-
-
-def rebuild_month(spark: SparkSession, source: str, output: str, month: str, rates: Rates = STANDARD_RATES) -> None:
+    sales = _with_month(read_sales(spark, source, date_format=date_format)).hint("rebalance", "sale_month")
+    replace_table(curate_sales(sales, rates), folder, partition_by="sale_month")
+
+
+def rebuild_month(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    month: str,
+    rates: Rates = STANDARD_RATES,
+    date_format: str | None = None,
+) -> None:
     """Rewrite one month (``yyyy-MM`` or ``undated``) from the raw sales. No other month's files are touched."""
     if not re.fullmatch(rf"\d{{4}}-(0[1-9]|1[0-2])|{UNDATED}", month):
         raise ValueError(f"not a month: {month}")
-    folder = output_folder(spark, output, source)
-    if not folder.is_complete():
-        raise FileNotFoundError(f"no complete monthly table at {output}; publish it first")
-    raw = read_parquet(spark, source, INDEXED_SALES)
+    folder = _published(output_folder(spark, output, source))
+    raw = read_sales(spark, source, date_format=date_format)
     if month != UNDATED:
         raw = raw.where(F.col("data_venda").startswith(month))  # Lets Parquet skip the other months.
-    sales = _with_month(raw, rates).where(F.col("sale_month") == month).drop("sale_month")
-    replace_table(sales, folder / f"sale_month={month}")
+    sales = _with_month(raw).where(F.col("sale_month") == month).drop("sale_month").hint("rebalance")
+    replace_table(curate_sales(sales, rates), folder / f"sale_month={month}")
 
 
 def read_monthly_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored sales. A filter on ``sale_month`` reads only that month's files."""
-    return spark.read.schema(_STORED).parquet(path)
+    return spark.read.schema(_STORED).parquet(_published(Folder(spark, path)).path)
 
 
 def control_totals(stored: DataFrame) -> DataFrame:
@@ -58,5 +66,12 @@ def control_totals(stored: DataFrame) -> DataFrame:
     )
 
 
-def _with_month(raw: DataFrame, rates: Rates) -> DataFrame:
-    return curate_sales(raw, rates).withColumn("sale_month", F.coalesce(month_text("data_venda"), F.lit(UNDATED)))
+def _with_month(raw: DataFrame) -> DataFrame:
+    dated = raw.withColumn("sale_month", iso_timestamp("data_venda"))
+    return dated.withColumn("sale_month", F.coalesce(month_text("sale_month"), F.lit(UNDATED)))
+
+
+def _published(folder: Folder) -> Folder:
+    if not folder.is_complete():
+        raise FileNotFoundError(f"no complete monthly table at {folder.path}; publish it first")
+    return folder

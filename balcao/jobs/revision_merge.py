@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balcao.operators.cleaning import with_iso_dates
 from balcao.operators.enrichment import curate_sales
 from balcao.operators.revisions import latest_revisions
 from balcao.operators.skew import spread
 from balcao.rules import STANDARD_RATES, Rates
-from balcao.schema import CURATED_SALES, INDEXED_SALES, SALE_REVISIONS
-from balcao.sources.folders import Folder, output_folder
+from balcao.schema import CURATED_SALES, SALE_REVISIONS
+from balcao.sources.folders import Folder, checkpoint, output_folder
 from balcao.sources.keyed_table import KeyedTable
+from balcao.sources.sales import read_sales
 from balcao.sources.tables import read_parquet
 
 _STORED_COLUMNS = (*CURATED_SALES.names, "revision_id", "revised_at", "cancelled")
@@ -41,16 +43,18 @@ class RevisableSales:
     def merge(self, revisions: DataFrame) -> None:
         """Apply each sale's latest revision unless the table already shows it or a later one.
 
-        Only revised sales are curated and written. Merging again, or in another order, ends in the same table.
+        Only revised sales are curated and written. Merging in another order ends in the same table, and merging the
+        same revisions again writes nothing.
         """
         shown = self._table.read().where("revision_id IS NOT NULL")
         shown = shown.selectExpr("row_id AS shown_row", "struct(revised_at, revision_id) AS shown_revision")
         outdated = F.expr("row_id = shown_row AND struct(revised_at, revision_id) <= shown_revision")
-        news = latest_revisions(revisions).join(shown, outdated, "left_anti")
-        self._table.upsert(curate_sales(news, self._rates).selectExpr(*_STORED_COLUMNS), self._table.version() + 1)
+        news = checkpoint(latest_revisions(revisions).join(shown, outdated, "left_anti"))
+        if not news.isEmpty():
+            self._table.upsert(curate_sales(news, self._rates).selectExpr(*_STORED_COLUMNS), self._table.version() + 1)
 
     def compact(self) -> None:
-        """Rewrite the table with all merges applied, after which reading it is a plain scan."""
+        """Rewrite the files that hold revised sales, after which reading the table is a plain scan."""
         self._table.compact()
 
     def read(self) -> DataFrame:
@@ -59,16 +63,22 @@ class RevisableSales:
 
 
 def run_revision_merge(
-    spark: SparkSession, sales: str, revisions: str, output: str, compact: bool = False, rates: Rates = STANDARD_RATES
+    spark: SparkSession,
+    sales: str,
+    revisions: str,
+    output: str,
+    compact: bool = False,
+    rates: Rates = STANDARD_RATES,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Merge the revisions into the table at ``output``, first creating it from the raw sales if need be.
 
-    ``compact`` also rewrites the whole table, which pays off after a large merge. Returns the merged table.
+    ``compact`` folds the merge into the stored files at once, as a large merge does anyway. Returns the table.
     """
     table = RevisableSales(output_folder(spark, output, sales, revisions), rates)
     if not table.exists():
-        table.create(spread(read_parquet(spark, sales, INDEXED_SALES), "row_id"))
-    table.merge(read_parquet(spark, revisions, SALE_REVISIONS))
+        table.create(spread(read_sales(spark, sales, date_format=date_format), "row_id"))
+    table.merge(with_iso_dates(read_parquet(spark, revisions, SALE_REVISIONS), date_format))
     if compact:
         table.compact()
     return table.read()

@@ -27,6 +27,7 @@ from balcao.learning.geometry import (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TRIAL_QUERIES = 512
+_SCORES_AT_ONCE = 2**22
 _LARGEST_CENTRE = 1e100
 _ROUNDING_SLACK = 1e-9
 
@@ -133,8 +134,10 @@ class ProbedCells:
         return nearest_centre(points, self._centres)
 
     def visits(self, queries: np.ndarray, folds: np.ndarray) -> Pairs:
-        closest = np.argpartition(centre_scores(queries, self._centres), self.probes - 1, axis=1)[:, : self.probes]
-        return np.repeat(np.arange(len(queries)), self.probes), closest.ravel()
+        batches = np.array_split(queries, len(queries) * self.count // _SCORES_AT_ONCE + 1)
+        ranked = (np.argpartition(centre_scores(batch, self._centres), self.probes - 1, axis=1) for batch in batches)
+        closest = np.concatenate([order[:, : self.probes].flatten() for order in ranked])
+        return np.repeat(np.arange(len(queries)), self.probes), closest
 
 
 def _cluster(sample: np.ndarray, count: int) -> np.ndarray:

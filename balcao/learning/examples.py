@@ -8,6 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+IS_USABLE = "features IS NOT NULL AND label IS NOT NULL"
+
 
 def feature_vector(columns: Sequence[str]) -> Column:
     """The columns as an array of doubles; null unless every one of them is finite."""
@@ -15,11 +17,15 @@ def feature_vector(columns: Sequence[str]) -> Column:
     return F.expr(f"CASE WHEN {all_finite} THEN array({', '.join(f'double({name})' for name in columns)}) END")
 
 
+def as_examples(rows: DataFrame, id_column: str, feature_columns: Sequence[str], label_column: str) -> DataFrame:
+    """Every row as ``id``, ``features`` and ``label``, whether it is usable or not."""
+    with_features = rows.withColumn("features", feature_vector(feature_columns))
+    return with_features.selectExpr(f"bigint({id_column}) AS id", "features", f"{label_column} AS label")
+
+
 def assemble_features(rows: DataFrame, id_column: str, feature_columns: Sequence[str], label_column: str) -> DataFrame:
     """Examples from the rows that have a label and finite values in all feature columns."""
-    with_features = rows.withColumn("features", feature_vector(feature_columns))
-    examples = with_features.selectExpr(f"bigint({id_column}) AS id", "features", f"{label_column} AS label")
-    return examples.where("features IS NOT NULL AND label IS NOT NULL")
+    return as_examples(rows, id_column, feature_columns, label_column).where(IS_USABLE)
 
 
 def assemble_vectors(rows: DataFrame, id_column: str, vector_column: str, label_column: str, width: int) -> DataFrame:
@@ -38,6 +44,7 @@ class Holdout:
     examples: DataFrame
     train_rows: int
     test_rows: int
+    unusable_rows: int
 
     @property
     def train(self) -> DataFrame:
@@ -48,22 +55,25 @@ class Holdout:
         return self.examples.where("split = 'test'").drop("split")
 
 
-def holdout_split(examples: DataFrame, test_size: float = 0.3, seed: int = 42) -> Holdout:
+def holdout_split(examples: DataFrame, test_size: float = 0.3, seed: int = 42, usable: str = "true") -> Holdout:
     """Hold out exactly ``test_size`` of the examples, rounded up: the first ones by the MD5 of ``seed:id``.
 
     Unlike ``randomSplit`` this depends on neither partitioning nor row order. The examples are not sorted or shuffled
-    for it: once the last test row's digest is known, membership is a comparison.
+    for it: once the last test row's digest is known, membership is a comparison. Rows that fail the SQL condition
+    ``usable`` are counted in the same pass and left out.
     """
     if not 0 < test_size < 1:
         raise ValueError("test_size must lie between 0 and 1")
-    digests = examples.selectExpr(f"{_digest(seed)} AS digest").withColumn("bucket", _bucket_around(test_size))
+    digests = examples.selectExpr(f"if({usable}, {_digest(seed)}, NULL) AS digest")
+    digests = digests.withColumn("bucket", _bucket_around(test_size))
     sizes = dict(digests.groupBy("bucket").count().collect())
+    unusable_rows = sizes.pop(None, 0)
     total = sum(sizes.values())
     # As a fraction, 7% of 100 rows is 7 and not a hair more, which would be rounded up to 8.
     test_rows = math.ceil(Fraction(str(test_size)) * total)
     last_test = _nth_digest(digests, sizes, test_rows) if test_rows else ""
     split = F.expr(f"if({_digest(seed)} <= '{last_test}', 'test', 'train')")
-    return Holdout(examples.withColumn("split", split), total - test_rows, test_rows)
+    return Holdout(examples.where(usable).withColumn("split", split), total - test_rows, test_rows, unusable_rows)
 
 
 def assign_folds(examples: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:

@@ -27,7 +27,8 @@ CELL_VALUES = 2**19
 MAX_SAMPLE_VALUES = 2**22
 
 _MIN_SAMPLE_PER_CELL = 64
-_MIN_PROBED_CELLS = 16
+_SAMPLE_PER_PROBED_CELL = 32
+_TRIAL_POINTS = 256
 _BYTES_PER_NEIGHBOR = 48
 
 # Put before the features in a key, this changes no group but lets sorts compare numbers instead of arrays.
@@ -68,6 +69,11 @@ class NeighborIndex:
             raise ValueError(f"the training rows have from {narrowest} to {self._width} features")
         self._cells, self._candidates_per_cell = self._divide_space(rows, recall)
 
+    @property
+    def cells(self) -> Cells:
+        """How the feature space was divided."""
+        return self._cells
+
     def search(self, queries: DataFrame, summarize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Add ``neighbors``, an array of (``squared_distance``, ``id``, ``label``) with the nearest first.
 
@@ -101,23 +107,37 @@ class NeighborIndex:
         return examples.withColumn("copy", copy).where(f"copy <= {self._k:d}").drop("copy")
 
     def _divide_space(self, rows: int, recall: float | None) -> tuple[Cells, np.ndarray]:
-        """Cells learned from a sample of at most ``MAX_SAMPLE_VALUES``, and about how many candidates each holds."""
-        fewest = min(self._cores(), rows // MIN_TILE_ROWS) if recall is None else _MIN_PROBED_CELLS
-        wanted = max(math.ceil(rows * self._width / CELL_VALUES), fewest)
-        per_cell = max(_MIN_SAMPLE_PER_CELL, 16 * self._k)
-        count = max(min(wanted, MAX_SAMPLE_VALUES // (self._width * per_cell)), 1)
+        """Cells learned from a sample, and about how many candidates each holds.
+
+        An exact search takes at most ``MAX_SAMPLE_VALUES``, which limits its cells and never its answers. An
+        approximate one has as many cells as the square root of its rows, and a sample that grows only with those.
+        """
+        is_probed = recall is not None and self._width > MAX_TREE_WIDTH
+        if is_probed:
+            per_cell, count = max(_SAMPLE_PER_PROBED_CELL, 8 * self._k), math.isqrt(rows)
+        else:
+            wanted = max(math.ceil(rows * self._width / CELL_VALUES), min(self._cores(), rows // MIN_TILE_ROWS))
+            per_cell = max(_MIN_SAMPLE_PER_CELL, 16 * self._k)
+            count = max(min(wanted, MAX_SAMPLE_VALUES // (self._width * per_cell)), 1)
 
         sample = _sample(self._candidates, rows, count * per_cell)
         points = as_matrix(sample["features"], self._width)
-        reach = Reach(points, sample["fold"].to_numpy(), self._folds or [_QUERY_FOLD], self._k)
-        if self._width <= MAX_TREE_WIDTH:
-            cells = BoxCells(points, count, reach)
-        elif recall is None:
-            cells = ClusterCells(points, count, reach)
-        else:
+        if is_probed:
             cells = ProbedCells(points, count, self._k, recall)
+        else:
+            cells = self._exact_cells(points, sample["fold"].to_numpy(), count)
         return cells, np.bincount(cells.home(points), minlength=cells.count) * (rows / len(points))
 
+    def _exact_cells(self, points: np.ndarray, folds: np.ndarray, count: int) -> Cells:
+        query_folds = self._folds or [_QUERY_FOLD]
+        reach = Reach(points, folds, query_folds, self._k)
+        if self._width <= MAX_TREE_WIDTH:
+            return BoxCells(points, count, reach)
+        cells, trials = ClusterCells(points, count, reach), points[:_TRIAL_POINTS]
+        visited, _ = cells.visits(trials, np.full(len(trials), query_folds[0]))
+        # Clusters that a query can't skip only multiply its copies. One cell is cut into tiles of full size instead.
+        return cells if len(visited) <= len(trials) * cells.count / 2 else ClusterCells(points, 1, reach)
+
     def _route(self, points: DataFrame) -> DataFrame:
         """Give each distinct query point a ``point_id`` and the ``cells`` that it must visit."""
         if not self._folds:

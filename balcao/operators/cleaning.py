@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.functions.dates import iso_timestamp
+from balcao.functions.dates import SLASHED_FORMATS, as_iso_text, iso_timestamp
 from balcao.functions.money import finite
 from balcao.functions.text import sql_text, strip, title_case
 from balcao.schema import REPORT_DIMENSIONS, TEXT_COLUMNS, UNIT_AMOUNTS
@@ -27,15 +27,33 @@ def null_non_finite(sales: DataFrame, columns: Sequence[str] = UNIT_AMOUNTS) ->
 
 
 def parse_dates_lenient(sales: DataFrame, column: str = "data_venda", fmt: str | None = None) -> DataFrame:
-    """Parse ISO dates, or those of the Spark pattern ``fmt``. A bad value becomes null and its row stays."""
-    if fmt is None:
+    """Parse ISO dates, or those of the Spark pattern ``fmt``. A bad value becomes null and its row stays.
+
+    An ISO day, and one in the formats ``dd/MM/yyyy`` and ``MM/dd/yyyy``, may be followed by a time.
+    """
+    if fmt in (None, "yyyy-MM-dd"):
         return sales.withColumn(column, iso_timestamp(column))
+    if fmt in SLASHED_FORMATS:
+        return parse_dates_lenient(sales.withColumn(column, as_iso_text(column, sql_text(fmt))), column)
     # Only the parser for zoned timestamps is lenient. Reading the text as UTC keeps daylight saving from shifting it.
     instant = f"try_to_timestamp(concat({column}, ' UTC'), {sql_text(f'{fmt} VV')})"
     moment = F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')")
     return sales.withColumn(column, moment)
 
 
+def with_iso_dates(raw: DataFrame, fmt: str | None) -> DataFrame:
+    """Raw sales whose dates are written in ``fmt``, with those dates as the ISO text that every later step expects.
+
+    An empty value stays empty. One that doesn't fit gets the format's name added, so that it can't pass for ISO.
+    """
+    if fmt is None:
+        return raw
+    parsed = parse_dates_lenient(raw.withColumn("_moment", F.col("data_venda")), "_moment", fmt)
+    misfit = f"if(data_venda = '', '', concat(data_venda, {sql_text(f' (not {fmt})')}))"
+    text = F.expr(f"coalesce(left(string(_moment), 19), {misfit})")
+    return parsed.withColumn("data_venda", text).drop("_moment")
+
+
 def parse_dates_strict(sales: DataFrame, column: str = "data_venda") -> DataFrame:
     """Parse ISO dates. An empty value becomes null; a bad one fails the job with an error that names it."""
     refusal = F.expr(f"""CASE WHEN {column} != '' THEN raise_error(concat('bad {column}: "', {column}, '"')) END""")

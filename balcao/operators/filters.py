@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from balcao.functions.dates import midnight
 
-# The menu entries that mean "no filter".
-ALL_VALUES = ("Todas", "Todos")
+# The entry of the dashboard's menus that means "no filter".
+ALL_VALUES = "Todas"
 
 
-def is_chosen(value: str | None) -> bool:
-    """Whether a menu choice narrows anything."""
-    return value is not None and value not in ALL_VALUES
+def is_chosen(value: str | None, all_values: str = ALL_VALUES) -> bool:
+    """Whether a choice narrows anything, in a menu whose entry for "no filter" is ``all_values``."""
+    return value is not None and value != all_values
 
 
 @dataclass(frozen=True)
@@ -44,13 +44,14 @@ class Selection:
         return reduce(operator.and_, conditions, F.lit(True))
 
     def may_match_raw(self) -> Column:
-        """A weaker condition on raw sales that Parquet can evaluate, so other rows are dropped before curating.
-
-        A value that strips to the choice contains it, and ISO dates sort as text.
-        """
-        conditions = [F.col(name).contains(value) for name, value in self._exact_choices().items()]
+        """A weaker condition on raw sales that Parquet can evaluate, so other rows are dropped before curating."""
         if self.start and self.end:
-            conditions.append(F.col("data_venda").between(self.start.isoformat(), f"{self.end.isoformat()} 00:00:00"))
+            return self.may_match_unstripped() & may_be_dated(self.start, self.end)
+        return self.may_match_unstripped()
+
+    def may_match_unstripped(self) -> Column:
+        """The part of that about text: a value that strips to the choice contains it."""
+        conditions = (F.col(name).contains(value) for name, value in self._exact_choices().items())
         return reduce(operator.and_, conditions, F.lit(True))
 
     def _exact_choices(self) -> dict[str, str]:
@@ -61,9 +62,14 @@ class Selection:
 EVERYTHING = Selection()
 
 
-def filter_equals(rows: DataFrame, column: str, value: str | None = None) -> DataFrame:
+def may_be_dated(first: date, last: date = date.max) -> Column:
+    """A condition that Parquet can evaluate and all raw sales of these days meet, since ISO dates sort as text."""
+    return F.col("data_venda").between(first.isoformat(), f"{last.isoformat()} 23:59:59")
+
+
+def filter_equals(rows: DataFrame, column: str, value: str | None = None, all_values: str = ALL_VALUES) -> DataFrame:
     """Rows whose column is exactly ``value``; all rows if nothing is chosen."""
-    return rows.where(F.col(column) == value) if is_chosen(value) else rows
+    return rows.where(F.col(column) == value) if is_chosen(value, all_values) else rows
 
 
 def filter_period(sales: DataFrame, start: date, end: date) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from balcao.functions.dates import month_end
 from balcao.functions.money import money_sum
 from balcao.operators.enrichment import curate_sales
+from balcao.operators.skew import probably_among
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
@@ -18,19 +19,25 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_restatement(raw: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Sales and gross revenue per month before and after the revisions. Undated sales form a month of their own."""
-    revised_ids = revisions.select("row_id").distinct().withColumn("revised", F.lit(True))
-    reported = _monthly_amounts(raw).join(revised_ids, "row_id", "left")
+    """Sales and gross revenue per month before and after the revisions. Undated sales form a month of their own.
+
+    The reported sales are summed without a join. Only those that a revision may concern are shuffled, to be taken out.
+    """
+    suspects = _monthly_amounts(probably_among(raw, revisions, "row_id"))
+    withdrawn = suspects.join(revisions.select("row_id").distinct(), "row_id", "left_semi")
     replacements = _monthly_amounts(latest_revisions(revisions).where("NOT cancelled"))
-    versions = reported.selectExpr("month_end", "gross", "true AS before", "revised IS NULL AS after").unionByName(
-        replacements.selectExpr("month_end", "gross", "false AS before", "true AS after")
+    entries = (
+        _monthly_amounts(raw)
+        .selectExpr("month_end", "gross", "1 AS before", "0 AS change")
+        .union(withdrawn.selectExpr("month_end", "gross", "0", "-1"))
+        .union(replacements.selectExpr("month_end", "gross", "0", "1"))
     )
-    return versions.groupBy("month_end").agg(
-        F.expr("count_if(before) AS rows_before"),
-        F.expr("count_if(after) AS rows_after"),
-        money_sum("if(before, gross, NULL)").alias("gross_before"),
-        money_sum("if(after, gross, NULL)").alias("gross_after"),
-        money_sum("gross * (int(after) - int(before))").alias("gross_change"),
+    return entries.groupBy("month_end").agg(
+        F.expr("sum(before) AS rows_before"),
+        F.expr("sum(before + change) AS rows_after"),
+        money_sum("gross * before").alias("gross_before"),
+        money_sum("gross * (before + change)").alias("gross_after"),
+        money_sum("gross * change").alias("gross_change"),
     )
 
 

@@ -11,6 +11,7 @@ BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_LANE = 200_000
 MAX_HOT_KEYS = 10_000
 MAX_LANES = 10_000
+FILTER_SLOT_BITS = 19
 
 
 def join_lookup(
@@ -50,6 +51,18 @@ def join_lookup(
     return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted``, and a few others, without a shuffle of the rows. Join them to be exact.
+
+    This is a Bloom filter of at most ``2 ** FILTER_SLOT_BITS`` 64-bit slots, which bounds what is broadcast. It lets
+    about three other rows in a hundred through at four million keys, and more beyond that.
+    """
+    slot = F.expr(f"shiftrightunsigned(xxhash64({key}), {64 - FILTER_SLOT_BITS})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (0, 6, 12, 18))
+    slots = wanted.groupBy(slot.alias("_slot")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(slots), (slot == F.col("_slot")) & F.expr(f"({bits}) & ~_bits = 0"), "left_semi")
+
+
 def spread(scanned: DataFrame, unique_key: str) -> DataFrame:
     """Deal a scan over all cores if it has far fewer splits than that. A large input is left as it is.
 

@@ -1,9 +1,12 @@
 """The dashboard's data page, its saved selections, and the one-filter dashboard."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from balcao.jobs.dashboard import refresh_filter_cube
+from balcao.jobs.dashboard import publish_data_page, refresh_filter_cube
 from balcao.jobs.etl import run_selection_export
+from balcao.jobs.monthly_table import publish_monthly_table
 from balcao.operators import filters
 from balcao.operators.enrichment import dashboard_sales
 from balcao.plans import inputs
@@ -40,7 +43,8 @@ FROM sales"""
 
 def filter_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's sales of the current reporting year."""
-    return filters.filter_year(inputs.sales(spark, data_dir), CURRENT_YEAR)
+    of_the_year = filters.may_be_dated(date(CURRENT_YEAR, 1, 1), date(CURRENT_YEAR, 12, 31))
+    return filters.filter_year(inputs.sales(spark, data_dir, of_the_year), CURRENT_YEAR)
 
 
 FILTER_YEAR_SQL = f"{WITH_SALES} FROM sales WHERE year(data_venda) = 2024"
@@ -71,7 +75,8 @@ FROM ({SELECTION_METRICS_SQL})"""
 
 def filtered_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue, cost and profit of the focus category."""
-    return selections.filtered_totals(inputs.sales(spark, data_dir), filters.Selection(category=inputs.FOCUS_CATEGORY))
+    selection = filters.Selection(category=inputs.FOCUS_CATEGORY)
+    return selections.filtered_totals(inputs.sales(spark, data_dir, selection.may_match_raw()), selection)
 
 
 FILTERED_TOTALS_SQL = f"""{WITH_SALES}
@@ -102,6 +107,17 @@ SELECTION_EXPORT_SQL = f"""{WITH_SALES},
 {rows_after_csv("chosen")}"""
 
 
+def data_page_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the curated sales by month and publish the whole data page of the flagship selection from that table."""
+    table = scratch_path(spark, "by-month")
+    publish_monthly_table(spark, table_path(data_dir, "raw_sales"), table)
+    return publish_data_page(spark, table, scratch_path(spark, "data-page"), inputs.FLAGSHIP_SELECTION)
+
+
+DATA_PAGE_PUBLISH_SQL = f"""
+FROM ({DETAIL_REPORT_SQL}) SEMI JOIN ({WITH_SALES} FROM sales WHERE {IN_FLAGSHIP_SELECTION}) USING (row_id)"""
+
+
 def region_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, cost and profit of the focus region: in total, per month and per category."""
     return selections.one_filter_dashboard(inputs.sales(spark, data_dir), region=inputs.FOCUS_REGION)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from balcao.operators.enrichment import curate_sales, dashboard_sales
 from balcao.operators.filters import Selection
@@ -25,6 +25,7 @@ def curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate_sales(raw(spark, data_dir))
 
 
-def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales as the dashboard sees them."""
-    return dashboard_sales(raw(spark, data_dir))
+def sales(spark: SparkSession, data_dir: str, may_match: Column | None = None) -> DataFrame:
+    """The sales as the dashboard sees them. ``may_match`` is a condition on the raw ones, for the scan to apply."""
+    delivered = raw(spark, data_dir)
+    return dashboard_sales(delivered if may_match is None else delivered.where(may_match))

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from balcao.jobs.dashboard import refresh_overview
+from balcao.operators.cleaning import parse_dates_lenient
+from balcao.operators.enrichment import dashboard_sales
+from balcao.operators.filters import Selection, may_be_dated
 from balcao.plans import inputs
 from balcao.plans.shared_sql import COST, GROSS, MONTH_END, PROFIT, WITH_SALES, change, percent, total
 from balcao.reports import display, payments, products, revenue, stores
@@ -91,7 +94,10 @@ FROM sales GROUP BY forma_pagamento"""
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and profit per product of the focus category from the focus date on."""
-    return products.product_summary(inputs.sales(spark, data_dir), inputs.FOCUS_START, inputs.FOCUS_CATEGORY)
+    raw, start, category = inputs.raw(spark, data_dir), inputs.FOCUS_START, inputs.FOCUS_CATEGORY
+    narrowed = dashboard_sales(raw.where(Selection(category).may_match_raw() & may_be_dated(start)))
+    # A last day before the start selects nothing either way, so earlier dates needn't be read for it.
+    return products.product_summary(narrowed, start, category, parse_dates_lenient(raw.where(may_be_dated(start))))
 
 
 PRODUCT_SUMMARY_SQL = f"""{WITH_SALES}
@@ -126,7 +132,7 @@ FROM ({STORE_SCORECARD_SQL})"""
 
 def product_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table as the page first shows it, before any filter is chosen."""
-    return display.product_summary_table(products.product_totals(products.sales_since(inputs.sales(spark, data_dir))))
+    return display.product_summary_table(products.default_period_totals(inputs.sales(spark, data_dir)))
 
 
 PRODUCT_SUMMARY_TABLE_SQL = f"""{WITH_SALES}

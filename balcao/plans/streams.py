@@ -20,7 +20,7 @@ from balcao.sources.tables import table_path
 from balcao.streaming import sales
 from balcao.streaming.base import StreamJob
 from balcao.streaming.beach import BeachRequestStream
-from balcao.streaming.csv_ingest import CsvIngestStream
+from balcao.streaming.csv_ingest import CsvIngestStream, DatedDeliveryStream
 from balcao.streaming.revisions import RevisionStream
 
 
@@ -63,6 +63,11 @@ SELECT file_id, bool_or(line_no = 0) AS has_header, count(*) - count(DISTINCT li
 FROM sales_csv_lines delivered GROUP BY file_id"""
 
 
+def stream_dated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate whole CSV files as they land, reading each one's dates in the format that its sender names."""
+    return _drain(DatedDeliveryStream, spark, data_dir, "sales_csv_files")
+
+
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly revenue series current, correcting past months when late sales come in."""
     return _drain(sales.MonthlyRevenueStream, spark, data_dir, "raw_sales")

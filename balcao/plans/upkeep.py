@@ -4,11 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balcao.jobs.dashboard import refresh_overview
+from balcao.jobs.dashboard_input import CURATED_CSV, REVISED
+from balcao.jobs.etl import run_sales_etl
 from balcao.jobs.incremental import IncrementalLoader, plan_loads
 from balcao.jobs.monthly_table import control_totals, publish_monthly_table, read_monthly_table, rebuild_month
 from balcao.jobs.revision_merge import run_revision_merge
 from balcao.operators import revisions
 from balcao.plans import inputs
+from balcao.plans.etl import DASHBOARD_LOAD_SQL
+from balcao.plans.overview import OVERVIEW_PAGE_SQL
 from balcao.plans.shared_sql import (
     GROSS,
     LATEST_REVISIONS,
@@ -17,9 +22,10 @@ from balcao.plans.shared_sql import (
     SALE_FIELDS,
     WITH_SALES,
     curated_rows,
+    stripped_rows,
     total,
 )
-from balcao.sources.folders import scratch_path
+from balcao.sources.folders import scratch_path, side_by_side
 from balcao.sources.tables import read_table, table_path
 
 REBUILT_MONTH = "2024-11"
@@ -84,6 +90,34 @@ SELECT row_id, revision_id, data_venda AS sale_date, loja, produto, total_venda
 FROM revised"""
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview page from the ETL's exported CSV, and from the stored table once the revisions are merged into it."""
+    sales, changes = table_path(data_dir, "raw_sales"), table_path(data_dir, "sale_revisions")
+
+    def panels(name: str, source: str, source_format: str) -> DataFrame:
+        output = scratch_path(spark, "overview")
+        published = refresh_overview(spark, source, output, inputs.FOCUS_START, inputs.FOCUS_CATEGORY, source_format)
+        return published.selectExpr(f"'{name}' AS source", "*")
+
+    def from_export() -> DataFrame:
+        run_sales_etl(spark, sales, exported := scratch_path(spark, "curated"))
+        return panels("curated_csv", exported, CURATED_CSV)
+
+    def from_revised_table() -> DataFrame:
+        run_revision_merge(spark, sales, changes, table := scratch_path(spark, "revised"))
+        return panels("revised_table", table, REVISED)
+
+    return DataFrame.union(*side_by_side(spark, from_export, from_revised_table))
+
+
+DASHBOARD_REFRESH_SQL = f"""WITH curated_csv AS MATERIALIZED ({DASHBOARD_LOAD_SQL}),
+    revised_table AS MATERIALIZED ({_WITH_REVISED_SALES} {stripped_rows("revised")})
+""" + " UNION ALL ".join(
+    f"SELECT '{source}' AS source, * FROM ({OVERVIEW_PAGE_SQL.replace(WITH_SALES, f'WITH sales AS (FROM {source})')})"
+    for source in ("curated_csv", "revised_table")
+)
+
+
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How corrections and cancellations change the revenue already reported for each month."""
     changes = read_table(spark, data_dir, "sale_revisions")

@@ -25,6 +25,12 @@ def rolled_up(*names: str) -> list[Column]:
     return [money_sum(name).alias(name) for name in names]
 
 
+def summed_sales() -> list[Column]:
+    """Units, gross and profit of a group under the sales' own column names, so that reports can sum groups as sales."""
+    amounts = (money_sum(name).alias(name) for name in ("total_venda", "lucro_venda"))
+    return [F.expr("sum(quantidade) AS quantidade"), *amounts]
+
+
 def sales_count() -> Column:
     """The number of sales, with or without amounts."""
     return F.expr("count(*) AS sales_count")

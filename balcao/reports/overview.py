@@ -4,35 +4,43 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from balcao.reports import payments, products, revenue, stores
+from balcao.functions.dates import month_start
+from balcao.reports import payments, products, revenue
+from balcao.reports.measures import margin, summed_sales, totals
+from balcao.sources.folders import checkpoint, side_by_side
 
 
 def overview_panels(sales: DataFrame, start: date | None = None, category: str | None = None) -> DataFrame:
     """One row per ``panel``, ``item`` and ``metric``. The filter applies to the product summary only.
 
-    Every panel reads its few columns by itself, so ``sales`` should be a stored table, not a costly computation.
+    The sales are summed twice, by store, payment method and month and by product, and every panel is rolled up from one
+    of those. A third scan reads only the dates, for the last day of the product summary.
     """
-    product_summary = products.product_totals(products.sales_since(sales, start, category))
+    by_cell = sales.groupBy("loja", "forma_pagamento", month_start("data_venda").alias("data_venda"))
+    counts = F.expr("count(*) AS sales"), F.expr("count(total_venda) AS priced_sales")
+    marked = sales.withColumn("in_summary", products.is_since(start, category, sales))
+    cells, sold = side_by_side(
+        sales.sparkSession,
+        lambda: checkpoint(by_cell.agg(*counts, *summed_sales()).drop("quantidade")),
+        lambda: checkpoint(marked.groupBy("produto", "in_summary").agg(*summed_sales())),
+    )
+
+    amounts = totals("gross_revenue", "profit")
+    kpis = cells.agg(F.expr("coalesce(sum(sales), 0) AS sales_count"), *amounts)
+    stores = cells.groupBy("loja").agg(F.expr("sum(priced_sales) AS sales_count"), *amounts)
+    kpis, stores = (summed.withColumn("margin_pct", margin()) for summed in (kpis, stores))
+    shares, summary = payments.payment_revenue_share(cells), products.product_totals(sold.where("in_summary"))
     panels = [
-        _panel("monthly_revenue", revenue.monthly_revenue(sales), "month_end", ["gross_revenue"]),
-        _panel("overview_kpis", revenue.overview_kpis(sales), None, ["sales_count", "profit", "margin_pct"]),
-        _panel("profit_yoy", revenue.profit_yoy(sales), None, ["change_pct"]),
-        _panel("top_products_gross", products.top_products_gross(sales), "product", ["gross_revenue"]),
-        _panel("revenue_by_product", products.product_totals(sales), "product", ["gross_revenue"]),
-        _panel(
-            "payment_revenue_share",
-            payments.payment_revenue_share(sales),
-            "payment_method",
-            ["gross_revenue", "share_pct"],
-        ),
-        _panel("product_summary", product_summary, "product", ["units", "gross_revenue", "profit"]),
-        _panel(
-            "store_scorecard",
-            stores.store_totals(sales),
-            "store",
-            ["sales_count", "gross_revenue", "profit", "margin_pct"],
-        ),
+        _panel("monthly_revenue", revenue.monthly_revenue(cells), "month_end", ["gross_revenue"]),
+        _panel("overview_kpis", kpis, None, ["sales_count", "profit", "margin_pct"]),
+        _panel("profit_yoy", revenue.profit_yoy(cells), None, ["change_pct"]),
+        _panel("top_products_gross", products.top_products_gross(sold), "product", ["gross_revenue"]),
+        _panel("revenue_by_product", products.product_totals(sold), "product", ["gross_revenue"]),
+        _panel("payment_revenue_share", shares, "payment_method", ["gross_revenue", "share_pct"]),
+        _panel("product_summary", summary, "product", ["units", "gross_revenue", "profit"]),
+        _panel("store_scorecard", stores, "loja", ["sales_count", "gross_revenue", "profit", "margin_pct"]),
     ]
     return reduce(DataFrame.union, panels)
 

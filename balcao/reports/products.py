@@ -2,16 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.dates import midnight, month_end
 from balcao.functions.formatting import format_amount, format_brl
 from balcao.functions.money import percent_of
-from balcao.operators.filters import filter_equals
+from balcao.operators.filters import Selection
 from balcao.operators.ordering import by_measure, group_sum, position, running_sum, top_k, with_folds, with_rank
 from balcao.operators.quantiles import exact_summary
-from balcao.reports.measures import exactly, margin, totals
+from balcao.reports.measures import exactly, margin, summed_sales, totals
+from balcao.sources.folders import checkpoint
 
 LIST_LENGTH = 8
 
@@ -46,16 +47,32 @@ def top_products_net(curated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return leaders.selectExpr("list_position", "product", "net_revenue").withColumn("revenue_text", text)
 
 
-def sales_since(sales: DataFrame, start: date | None = None, category: str | None = None) -> DataFrame:
-    """The overview page's filter: a category's sales from ``start`` to midnight of the whole table's last day."""
-    last_midnight = sales.selectExpr("CAST(date(max(data_venda)) AS TIMESTAMP_NTZ)").scalar()
-    in_period = F.col("data_venda").between(midnight(start or date.min), last_midnight)
-    return filter_equals(sales, "categoria", category).where(in_period)
+def is_since(start: date | None, category: str | None, whole: DataFrame) -> Column:
+    """The overview page's filter: a category's sales from ``start`` to midnight of the ``whole`` table's last day."""
+    last_midnight = whole.selectExpr("CAST(date(max(data_venda)) AS TIMESTAMP_NTZ)").scalar()
+    return Selection(category).matches() & F.col("data_venda").between(midnight(start or date.min), last_midnight)
 
 
-def product_summary(sales: DataFrame, start: date | None = None, category: str | None = None) -> DataFrame:
-    """Units, gross revenue and profit per product under the overview page's filter, ranked by revenue."""
-    return with_rank(product_totals(sales_since(sales, start, category)), "revenue_rank", "gross_revenue", "product")
+def product_summary(
+    sales: DataFrame, start: date | None = None, category: str | None = None, out_of: DataFrame | None = None
+) -> DataFrame:
+    """Units, gross revenue and profit per product under the overview page's filter, ranked by revenue.
+
+    ``out_of`` is the whole table, for when ``sales`` was already narrowed down. Only its dates are read.
+    """
+    chosen = sales.where(is_since(start, category, sales if out_of is None else out_of))
+    return with_rank(product_totals(chosen), "revenue_rank", "gross_revenue", "product")
+
+
+def default_period_totals(sales: DataFrame) -> DataFrame:
+    """``product_totals`` of the dated sales up to midnight of the last day, from one scan.
+
+    Which day is the last shows only at the end, so sales after a midnight are first summed apart, by day.
+    """
+    open_day = F.expr("if(data_venda > CAST(date(data_venda) AS TIMESTAMP_NTZ), date(data_venda), NULL) AS open_day")
+    by_day = sales.where("data_venda IS NOT NULL").groupBy("produto", open_day)
+    parts = checkpoint(by_day.agg(F.expr("date(max(data_venda)) AS last_day"), *summed_sales()))
+    return product_totals(parts.where(~F.col("open_day").eqNullSafe(parts.selectExpr("max(last_day)").scalar())))
 
 
 def top_products_per_store_month(sales: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

@@ -16,9 +16,18 @@ FILTER_DIMENSIONS = ("categoria", "loja", "regiao")
 
 _DETAIL_AMOUNTS = ("preco_unitario", "total_venda", "custo_venda", "lucro_venda")
 _DETAIL_COLUMNS = (
-    *("row_id", "data_venda", "cliente", "loja", "produto", "categoria", "quantidade"),
+    "row_id",
+    "data_venda",
+    "cliente",
+    "loja",
+    "produto",
+    "categoria",
+    "quantidade",
     *_DETAIL_AMOUNTS,
-    *("forma_pagamento", "cidade", "estado", "regiao"),
+    "forma_pagamento",
+    "cidade",
+    "estado",
+    "regiao",
 )
 
 

@@ -8,13 +8,15 @@ from balcao.functions.money import percent_of
 from balcao.operators.filters import filter_equals, is_chosen
 from balcao.operators.ordering import group_sum, position, running_sum, with_folds
 
+ALL_STORES = "Todos"  # This app's own word for "no filter".
+
 _REVENUE = "coalesce(sum(vendas), 0) AS revenue"
 _FIRST_SEEN = "min(row_id) AS first_seen"
 
 
 def store_month_rows(takings: DataFrame, store: str | None = None) -> DataFrame:
     """The reports of one store, or all of them."""
-    return filter_equals(takings, "lojas", store)
+    return filter_equals(takings, "lojas", store, ALL_STORES)
 
 
 def distinct_first_seen(rows: DataFrame, column: str) -> DataFrame:
@@ -31,7 +33,7 @@ def revenue_by_store(takings: DataFrame, store: str | None = None) -> DataFrame:
 
 def store_share(takings: DataFrame, store: str | None = None) -> DataFrame:
     """One row with the chosen store's revenue and share of the grand total. Choosing all stores gives 100%."""
-    own = F.when(F.col("lojas") == store, F.col("vendas")) if is_chosen(store) else F.col("vendas")
+    own = F.when(F.col("lojas") == store, F.col("vendas")) if is_chosen(store, ALL_STORES) else F.col("vendas")
     sums = takings.agg(F.zeroifnull(F.sum(own)).alias("revenue"), F.expr("coalesce(sum(vendas), 0) AS grand_total"))
     return _with_share(sums)
 
@@ -45,7 +47,7 @@ def store_share_report(takings: DataFrame, store: str | None = None) -> DataFram
     listed = with_folds(
         stores, ["first_seen"], menu_position=running_sum("int(store IS NOT NULL)"), grand_total=group_sum("revenue")
     )
-    named = filter_equals(listed.where("store IS NOT NULL"), "store", store)
+    named = filter_equals(listed.where("store IS NOT NULL"), "store", store, ALL_STORES)
     return _with_share(named.select("store", "menu_position", "revenue", "grand_total"))
 
 

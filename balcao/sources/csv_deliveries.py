@@ -1,18 +1,39 @@
-"""Delivered CSV files as the table of records that ``operators.csv_records`` judges.
+"""CSV files as a table of records: ``file_id``, the ``line_no`` of the record's first line from 0, and ``csv_line``.
 
 Spark's CSV reader applies one header to all files, can't split a file whose values hold line breaks, and lets one
-unclosed quote swallow the records after it. So the files are read as plain lines, in parallel however large they are,
-and only the few lines that belong together are joined again.
+unclosed quote swallow the records after it. So files are read as plain lines, in parallel however large they are, and
+only the lines that belong together are joined again. Every line ends up in exactly one record, by these rules:
+
+- Text is *full* if it is well-formed and has as many fields as its file's header. Fields beyond the twelfth may be
+  left out. A full line is always a record of its own.
+- A line that ends inside a quote is joined up to the line that closes the quote, if no full line lies between them and
+  the result is full. There is no limit on the number of lines.
+- Otherwise the record was cut. It takes the fragments after it along, up to the next line that is full or has an odd
+  number of quotes, and its open quote gets the whole of it rejected.
 """
 
+import re
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from balcao.functions.csv_fields import closes_quote, opens_quote, split_record
-from balcao.operators.ordering import position, running_sum, with_folds
+from balcao.functions.csv_fields import RECORD, closes_quote, field_count, opens_quote
+from balcao.schema import SALE_COLUMNS
+from balcao.sources.folders import checkpoint
+
+# Tasks receive this module with the function that they run, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_LINES_PER_RECORD = 10_000
+# ``place`` counts the lines of a ``block``, the part of a file that one task reads. A row stands for ``n_lines`` lines.
+_LINES = """file_id long, block long, line string, width int, full boolean, unbalanced boolean, opens boolean,
+    starts boolean, place long, n_lines long, settled boolean"""
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -27,52 +48,125 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def as_records(scanned: DataFrame) -> DataFrame:
-    """One row per record: ``file_id`` (a hash of ``file_path``), ``line_no`` of its first line from 0, ``csv_line``.
+    """The records, with their ``file_path`` (of which ``file_id`` is a hash) and its ``file_number`` in path order.
 
-    ``scanned`` must come straight from ``read_lines``, whose row order it relies on. No text is lost: lines that can't
-    be joined into a well-formed record of at most ``MAX_LINES_PER_RECORD`` lines stay records of their own, and the
-    damaged ones among them end in the quarantine.
+    ``scanned`` must come straight from ``read_lines``, whose row order this relies on. Each task joins the records
+    that lie inside its block, so only the few lines at the edges of blocks are shuffled. The two tables that are
+    broadcast have one row per file and per block, like the list of tasks itself.
     """
-    text = scanned.selectExpr(
-        "*",
-        "monotonically_increasing_id() AS place_in_block",
-        "(length(line) - length(replace(line, '\"', ''))) % 2 AS unbalanced",
-    )
-    lines = with_folds(
-        text, ["block", "place_in_block"], per=["file_path"], line_no=position(), turn=running_sum("unbalanced")
-    )
-    members = _spans(lines).selectExpr("file_path", "first_line", "explode(sequence(first_line, last_line)) AS line_no")
-    key = ["file_path", "line_no"]
-    whole = lines.join(members, key, "left_anti").select(*key, "line")
-    return whole.union(_join_lines(lines.join(members, key))).selectExpr(
-        "xxhash64(file_path) AS file_id",
-        "line_no - 1 AS line_no",
+    lines = scanned.withColumn("file_id", F.xxhash64("file_path"))
+    first_blocks = lines.where("block = 0").withColumn("place", F.monotonically_increasing_id())
+    headers = first_blocks.groupBy("file_id", "file_path").agg(F.expr("min_by(line, place) AS header"))
+    number = F.expr("row_number() OVER (ORDER BY file_path) - 1 AS file_number")
+    files = checkpoint(headers.select("file_id", "file_path", number, _width("header")))
+
+    described = _described(lines.join(F.broadcast(files.select("file_id", "width")), "file_id"))
+    within = checkpoint(described.mapInArrow(lambda batches: _join_inside_blocks(_numbered(batches)), _LINES))
+    blocks = within.groupBy("file_id", "block").agg(F.sum("n_lines").alias("size"))
+    before = "sum(size) OVER (PARTITION BY file_id ORDER BY block) - size AS lines_before"
+    offsets = blocks.selectExpr("file_id", "block", before).join(files.drop("width"), "file_id")
+
+    edges = within.where("NOT settled").repartition("file_id").sortWithinPartitions("file_id", "block", "place")
+    records = within.where("settled").union(checkpoint(edges.mapInArrow(_join_in_order, _LINES)))
+    return records.join(F.broadcast(checkpoint(offsets)), ["file_id", "block"]).selectExpr(
+        "file_id",
+        "lines_before + place AS line_no",
         f"{_without_return('line')} AS csv_line",
         "file_path",
+        "file_number",
     )
 
 
-def _spans(lines: DataFrame) -> DataFrame:
-    """First and last line of each record that has several: one opens a quote, the next unbalanced one closes it."""
-    unbalanced = lines.where("unbalanced = 1")
-    openers = unbalanced.where(opens_quote("line")).selectExpr("file_path", "turn", "line_no AS first_line")
-    closers = unbalanced.where(closes_quote("line")).selectExpr("file_path", "turn - 1 AS turn", "line_no AS last_line")
-    spans = openers.join(closers, ["file_path", "turn"]).where(f"last_line - first_line < {MAX_LINES_PER_RECORD}")
-    # A line can look like both. In an undamaged file the odd turns open, so they win where two spans share a line.
-    overruled = spans.where("turn % 2 = 1").selectExpr("file_path", "explode(array(turn - 1, turn + 1)) AS turn")
-    return spans.join(overruled, ["file_path", "turn"], "left_anti")
+def content_records(files: DataFrame) -> DataFrame:
+    """The records of files that are held whole, one row each, as ``file_id`` and ``content``. Nothing is shuffled."""
+    texts = files.selectExpr("file_id", "regexp_replace(content, '^﻿', '') AS text").where("text != ''")
+    split = r"posexplode(split(if(endswith(text, '\n'), left(text, length(text) - 1), text), '\n')) AS (place, line)"
+    lines = texts.select("file_id", "text", _width(r"substring_index(text, '\n', 1)")).selectExpr("file_id", "width", split)
+    described = _described(lines.withColumn("block", F.expr("0L")))
+    records = described.mapInArrow(lambda batches: _join_in_order(_numbered(batches)), _LINES)
+    return records.selectExpr("file_id", "place AS line_no", f"{_without_return('line')} AS csv_line")
 
 
-def _join_lines(members: DataFrame) -> DataFrame:
-    """Each span's lines as one record, or unchanged if together they aren't well-formed."""
-    parts = F.expr("sort_array(collect_list(struct(line_no, line))) AS parts")
-    spans = members.groupBy("file_path", "first_line").agg(parts)
-    spans = spans.selectExpr("*", r"array_join(parts.line, '\n') AS joined")
-    is_damaged = F.isnull(split_record(_without_return("joined")))
-    as_one = F.expr("array(struct(first_line AS line_no, joined AS line))")
-    return spans.select("file_path", F.inline(F.when(is_damaged, F.col("parts")).otherwise(as_one)))
+def _width(header: str):
+    return field_count(_without_return(header)).alias("width")
 
 
 def _without_return(text: str) -> str:
     """SQL for the text without the carriage return of a Windows line end."""
     return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+
+
+def _described(lines: DataFrame) -> DataFrame:
+    """Add what each line shows by itself. One that ``starts`` is the first of its record whatever comes before it."""
+    unbalanced = F.expr("""(octet_length(line) - octet_length(replace(line, '"', ''))) % 2 = 1""")
+    full = field_count(_without_return("line")).between(F.least("width", F.lit(len(SALE_COLUMNS))), F.col("width"))
+    return (
+        lines.select("file_id", "block", "line", "width", full.eqNullSafe(True).alias("full"))
+        .withColumn("unbalanced", unbalanced)
+        .withColumn("opens", F.col("unbalanced") & opens_quote("line"))
+        .withColumn("starts", F.col("full") | F.col("opens") & ~closes_quote("line"))
+    )
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines in batches of one block each, with their ``place`` in it."""
+    current, done = None, 0
+    for batch in batches:
+        keys = np.column_stack([batch["file_id"], batch["block"]])
+        firsts = np.flatnonzero(np.diff(keys, axis=0, prepend=~keys[:1]).any(axis=1)).tolist()
+        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+            if (key := keys[first].tolist()) != current:
+                current, done = key, 0
+            count = end - first
+            lines = batch[first:end].append_column("place", pa.array(done + np.arange(count)))
+            lines = lines.append_column("n_lines", pa.array(np.ones(count, np.int64)))
+            yield lines.append_column("settled", pa.array(np.zeros(count, bool)))
+            done += count
+
+
+def _join_inside_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Settle the records between the first and the last line of a batch that is sure to start one."""
+    for lines in batches:
+        sure = np.flatnonzero(lines["starts"])
+        if len(sure) > 1:
+            lines = pa.concat_batches([lines[: sure[0]], _joined(lines[sure[0] : sure[-1]]), lines[sure[-1] :]])
+        yield lines
+
+
+def _join_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Settle all records of files whose lines come in order, holding back only the record that may still go on."""
+    held = []
+    for batch in filter(len, batches):
+        lines = pa.concat_batches([*held, batch])
+        records = _joined(lines)
+        held = [lines[len(lines) - records["n_lines"][-1].as_py() :]]
+        yield records[:-1]
+    yield from map(_joined, held)
+
+
+def _joined(lines: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per record of some lines, of which the first starts a record."""
+    files = lines["file_id"].to_numpy()
+    stops = np.asarray(lines["full"]) | np.asarray(lines["unbalanced"]) | (files != np.roll(files, 1))
+    stops = np.append(np.flatnonzero(stops), len(lines))
+    openers = np.flatnonzero(lines["opens"])
+    is_first = np.ones(len(lines) + 1, bool)
+    for opener, stop in zip(openers.tolist(), stops[np.searchsorted(stops, openers, side="right")].tolist()):
+        if is_first[opener]:
+            closed = stop < len(lines) and files[stop] == files[opener] and _is_full(lines[opener : stop + 1])
+            is_first[opener + 1 : stop + closed] = False
+
+    bounds = np.flatnonzero(is_first)
+    grouped = pa.LargeListArray.from_arrays(bounds, lines["line"])
+    records = dict(zip(lines.schema.names, lines.take(bounds[:-1]).columns))
+    records["line"] = pc.binary_join(grouped, pa.scalar("\n", lines["line"].type))
+    records["n_lines"], records["settled"] = np.diff(bounds), np.ones(len(grouped), bool)
+    return pa.record_batch(records, schema=lines.schema)
+
+
+def _is_full(lines: pa.RecordBatch) -> bool:
+    text, width = "\n".join(lines["line"].to_pylist()).removesuffix("\r"), lines["width"][0].as_py()
+    if not re.fullmatch(RECORD, text):
+        return False
+    fields = sum(unquoted.count(",") for unquoted in text.split('"')[::2]) + 1
+    return width is None or min(width, len(SALE_COLUMNS)) <= fields <= width

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import islice
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,12 +32,11 @@ class Folder:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()
 
-    def names(self, limit: int | None = None) -> list[str]:
-        """The names directly inside, or the first ``limit`` of them; none if the folder doesn't exist."""
+    def names(self) -> Iterator[str]:
+        """All names directly inside; none if the folder doesn't exist."""
         file_system, path = self._hadoop()
-        if not file_system.exists(path):
-            return []
-        return [status.getPath().getName() for status in islice(file_system.listStatus(path), limit)]
+        if file_system.exists(path):
+            yield from (status.getPath().getName() for status in file_system.listStatus(path))
 
     def overlaps(self, other: "Folder") -> bool:
         """Whether the two are the same location or one lies inside the other."""
@@ -103,3 +104,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run steps that each store a table at once, so that the small stages of one don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(lambda run: run()), step) for step in steps]
+    return [future.result() for future in running]

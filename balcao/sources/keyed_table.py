@@ -1,27 +1,45 @@
 """A Parquet table that takes upserts without rewriting or endangering what it already holds."""
 
 import math
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from balcao.operators import skew
 from balcao.sources.folders import Folder
-from balcao.sources.tables import replacing_writer
+from balcao.sources.ledger import Ledger
+from balcao.sources.tables import replace_table
 
-_VERSION_FOLDER = re.compile(r"version=(\d+)")
+_BYTES_PER_KEY = 48  # In the hash table of a broadcast join, apart from the key's own text.
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """A state of the table: the ``files`` that commit ``base`` lists, overlaid with the folders ``changes`` in order."""
+
+    version: int
+    schema: dict
+    base: int
+    files: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
+    changed_key_bytes: int = 0
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key: the newest snapshot, overlaid with the changed rows written since.
+    """One row per key: a set of base files, overlaid with the changed rows written since.
 
-    Snapshots and changes are numbered folders that count only once their write has finished, so a stop leaves the
-    table as it was and writing a version again changes nothing. An upsert costs as much as its rows; after
-    ``max_pending`` of them they are folded into a new snapshot to keep reading cheap. Folders older than the newest
-    snapshot are never read again and are left to the storage's retention rules. There must be one writer at a time.
+    Every write goes to a new folder and counts once the ledger names it, so a stop leaves the table as it was, and
+    writing a version again changes nothing. An upsert costs as much as its rows. The changed keys are broadcast to the
+    base files, so reading never shuffles those. Before they grow too large for that, or after ``max_pending`` upserts,
+    the changes are folded in by rewriting only the files that hold one of their keys.
+
+    Files that the last commit no longer names are left to the storage's retention rules. There must be one writer at a
+    time.
     """
 
     folder: Folder
@@ -30,66 +48,93 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The number of the last finished write; None for a table that was never written."""
-        snapshot, pending = self._current()
-        return pending[-1] if pending else snapshot
-
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, "snapshots", version)
-
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert ``rows``, at most one per key, in place of any stored rows with the same keys."""
-        snapshot, pending = self._current(before=version)
-        if snapshot is None:
-            self.replace(rows, version)
-            return
-        self._write(rows, "changes", version)
-        if len(pending) + 1 >= self.max_pending:
+        current = self._current()
+        return current and current.version
+
+    def replace(self, rows: DataFrame, version: int) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        number, name, stored = self._store(rows)
+        self._commit(number, _Commit(version, stored.schema.jsonValue(), base=number, files=[name]))
+        return stored
+
+    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
+        """Put ``rows``, at most one per key, in place of any stored rows with the same keys. Returns them as stored."""
+        earlier = self._current(before=version)
+        if earlier is None:
+            return self.replace(rows, version)
+        number, name, stored = self._store(rows)
+        key_text = " + ".join(f"coalesce(octet_length(string({key})), 0)" for key in self.keys)
+        key_bytes = earlier.changed_key_bytes + (stored.selectExpr(f"sum({_BYTES_PER_KEY} + {key_text})").first()[0] or 0)
+        current = replace(earlier, version=version, files=[], changes=[*earlier.changes, name], changed_key_bytes=key_bytes)
+        self._commit(number, current)
+        if len(current.changes) >= self.max_pending or key_bytes > skew.BROADCAST_BYTES:
             self.compact()
+        return stored
 
     def compact(self) -> None:
-        """Fold the pending changes into a new snapshot."""
-        snapshot, pending = self._current()
-        if pending:
-            self.replace(self._overlay(snapshot, pending), pending[-1])
+        """Fold the pending changes into the base files, after which reading is a plain scan."""
+        current = self._current()
+        if current is None or not current.changes:
+            return
+        base, changes = self._base(current), self._changes(current)
+        located = base.select(*self.keys, F.col("_metadata.file_path").alias("_file"))
+        changed_files = self._match(located, changes, current, "left_semi").select("_file").distinct().collect()
+        touched = {_relative(path) for (path,) in changed_files}
+        if touched:
+            changes = self._match(self._scan(current, touched), changes, current, "left_anti").unionByName(changes)
+        number, name, _ = self._store(changes.hint("rebalance"))
+        files = [*sorted(set(map(_relative, base.inputFiles())) - touched), name]
+        self._commit(number, _Commit(current.version, current.schema, base=number, files=files))
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or those that the table held just ``before`` a version was written."""
-        snapshot, pending = self._current(before)
-        if snapshot is None:
+        current = self._current(before)
+        if current is None:
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path} yet")
-        return self._overlay(snapshot, pending)
-
-    def _overlay(self, snapshot: int, pending: Sequence[int]) -> DataFrame:
-        spark = self.folder.spark
-        stored = spark.read.parquet(self._at("snapshots", snapshot).path)
-        if not pending:
-            return stored
-        paths = [self._at("changes", version).path for version in pending]
-        changes = spark.read.option("basePath", (self.folder / "changes").path).parquet(*paths)
-        if len(pending) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-            changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        changes = changes.drop("version", "age")
-        same_key = [stored[key].eqNullSafe(changes[key]) for key in self.keys]
-        return stored.join(changes, same_key, "left_anti").unionByName(changes)
-
-    def _current(self, before: float = math.inf) -> tuple[int | None, list[int]]:
-        """The newest finished snapshot and the finished changes after it, among versions below ``before``."""
-        snapshots = (version for version in reversed(self._versions("snapshots")) if version < before)
-        snapshot = next((version for version in snapshots if self._at("snapshots", version).is_complete()), None)
-        if snapshot is None:
-            return None, []
-        later = (version for version in self._versions("changes") if snapshot < version < before)
-        return snapshot, [version for version in later if self._at("changes", version).is_complete()]
-
-    def _versions(self, kind: str) -> list[int]:
-        matches = map(_VERSION_FOLDER.fullmatch, (self.folder / kind).names())
-        return sorted(int(match[1]) for match in matches if match)
-
-    def _at(self, kind: str, version: int) -> Folder:
-        return self.folder / kind / f"version={version}"
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        target = self._at(kind, version)
-        replacing_writer(rows, target).parquet(target.path)
+        if not current.changes:
+            return self._base(current)
+        changes = self._changes(current)
+        return self._match(self._base(current), changes, current, "left_anti").unionByName(changes)
+
+    @property
+    def _ledger(self) -> Ledger:
+        return Ledger(self.folder / "ledger", "commit")
+
+    def _current(self, before: float = math.inf) -> _Commit | None:
+        newest_first = (_Commit(**self._ledger.read(number)) for number in range(self._ledger.last(), 0, -1))
+        return next((commit for commit in newest_first if commit.version < before), None)
+
+    def _commit(self, number: int, commit: _Commit) -> None:
+        self._ledger.write(number, asdict(commit))
+
+    def _store(self, rows: DataFrame) -> tuple[int, str, DataFrame]:
+        """Write the rows for the next commit, over whatever an unfinished attempt left there."""
+        number = self._ledger.last() + 1
+        name = f"rows-{number}"
+        return number, name, replace_table(rows, self.folder / name)
+
+    def _scan(self, commit: _Commit, names) -> DataFrame:
+        reader = self.folder.spark.read.schema(StructType.fromJson(commit.schema))
+        return reader.parquet(*((self.folder / name).path for name in names))
+
+    def _base(self, commit: _Commit) -> DataFrame:
+        return self._scan(commit, commit.files or self._ledger.read(commit.base)["files"])
+
+    def _changes(self, commit: _Commit) -> DataFrame:
+        """The newest pending row of every changed key."""
+        if len(commit.changes) == 1:
+            return self._scan(commit, commit.changes)
+        parts = (self._scan(commit, [name]).withColumn("_age", F.lit(-place)) for place, name in enumerate(commit.changes))
+        rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
+        return reduce(DataFrame.union, parts).withColumn("_age", rank).where("_age = 1").drop("_age")
+
+    def _match(self, stored: DataFrame, changes: DataFrame, commit: _Commit, how: str) -> DataFrame:
+        changed = changes.select(F.struct(*self.keys).alias("_changed"))
+        if commit.changed_key_bytes <= skew.BROADCAST_BYTES:
+            changed = F.broadcast(changed)
+        return stored.join(changed, F.struct(*self.keys) == F.col("_changed"), how)  # In a struct, null equals null.
+
+
+def _relative(file_path: str) -> str:
+    """A data file's name within the table."""
+    return "/".join(file_path.split("/")[-2:])

@@ -1,37 +1,20 @@
-"""Sales in any of the forms that the jobs accept."""
+"""Raw sales in either of the forms that the jobs accept."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balcao.operators.enrichment import dashboard_sales
-from balcao.operators.filters import EVERYTHING, Selection, filter_sales
-from balcao.rules import STANDARD_RATES, Rates
+from balcao.operators.cleaning import with_iso_dates
 from balcao.schema import INDEXED_SALES
-from balcao.sources.csv_files import read_curated_sales, read_raw_sales
+from balcao.sources.csv_files import read_raw_sales
 from balcao.sources.tables import read_parquet
 
-# Raw sales as Parquet or CSV, and the ETL's own output.
-PARQUET, CSV, CURATED_CSV = SOURCE_FORMATS = ("parquet", "csv", "curated-csv")
+PARQUET, CSV = RAW_FORMATS = ("parquet", "csv")
 
 
-def read_sales(spark: SparkSession, source: str, source_format: str = PARQUET) -> DataFrame:
-    """Raw sales with a row index, from ``parquet`` or from well-formed ``csv``."""
-    if source_format == PARQUET:
-        return read_parquet(spark, source, INDEXED_SALES)
-    if source_format == CSV:
-        return read_raw_sales(spark, source)
-    raise ValueError(f"raw sales can't be read from the format {source_format}")
-
-
-def read_dashboard_sales(
-    spark: SparkSession,
-    source: str,
-    source_format: str = PARQUET,
-    rates: Rates = STANDARD_RATES,
-    selection: Selection = EVERYTHING,
+def read_sales(
+    spark: SparkSession, source: str, source_format: str = PARQUET, date_format: str | None = None
 ) -> DataFrame:
-    """The selected sales as the dashboard sees them. Raw ones are curated; ``curated-csv`` keeps its own rates."""
-    if source_format == CURATED_CSV:
-        sales = read_curated_sales(spark, source)
-    else:
-        sales = dashboard_sales(read_sales(spark, source, source_format).where(selection.may_match_raw()), rates)
-    return filter_sales(sales, selection)
+    """Raw sales with a row index, from ``parquet`` or well-formed ``csv``. Dates in a ``date_format`` become ISO text."""
+    if source_format not in RAW_FORMATS:
+        raise ValueError(f"raw sales can't be read from the format {source_format}")
+    raw = read_parquet(spark, source, INDEXED_SALES) if source_format == PARQUET else read_raw_sales(spark, source)
+    return with_iso_dates(raw, date_format)

@@ -8,11 +8,13 @@ from pyspark.sql.types import StructType
 
 from balcao import schema
 from balcao.functions.text import sql_text
+from balcao.sources.column_checks import require_columns_in_every_file
 from balcao.sources.folders import Folder
 
 TABLE_SCHEMAS = {
     "raw_sales": schema.RAW_SALES,
     "sales_csv_lines": schema.SALES_CSV_LINES,
+    "sales_csv_files": schema.SALES_CSV_FILES,
     "sale_revisions": schema.SALE_REVISIONS,
     "store_months": schema.STORE_MONTHS,
     "saved_filters": schema.SAVED_FILTERS,
@@ -23,7 +25,6 @@ TABLE_SCHEMAS = {
 }
 
 _MAX_NAMED_FILES = 20_000
-_NAMES_TO_CHECK = 10_000
 
 # What a finished or interrupted Spark write leaves in its folder: part files, partition folders and markers.
 _SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_.*|\.spark-staging-.*|\..*\.crc")
@@ -40,9 +41,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read with the declared schema; raises ``SchemaError`` if the files lack one of its columns."""
+    """Read with the declared schema; raises ``SchemaError`` if any file lacks one of its columns."""
     found = spark.read.parquet(path)
     schema.require_columns(found.columns, declared.names, path)
+    if not Folder(spark, path).is_file():
+        require_columns_in_every_file(spark, path, declared)
     if all(found.schema[field.name].dataType == field.dataType for field in declared):
         return found.selectExpr(*declared.names)  # The same table, without listing its files a second time.
     return spark.read.schema(declared).parquet(path)
@@ -68,7 +71,7 @@ def read_received(spark: SparkSession, path: str, start: datetime | None, end: d
 
 def replacing_writer(rows: DataFrame, folder: Folder) -> DataFrameWriter:
     """A writer in Spark's overwrite mode, refused unless the folder's entries look like an earlier Spark output."""
-    foreign = [name for name in folder.names(_NAMES_TO_CHECK) if not _SPARK_OUTPUT.fullmatch(name)]
+    foreign = [name for name in folder.names() if not _SPARK_OUTPUT.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"refusing to replace {folder.path}: {foreign[0]} is not the output of a job")
     return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

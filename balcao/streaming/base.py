@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from balcao.operators.cleaning import with_iso_dates
 from balcao.rules import STANDARD_RATES, Rates
-from balcao.schema import require_columns
+from balcao.sources.column_checks import refuse_absent_columns, with_absence_marks
 from balcao.sources.folders import Folder, output_folder
 from balcao.sources.keyed_table import KeyedTable
+from balcao.sources.tables import read_parquet
 
 _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,14 +43,19 @@ class StreamJob(ABC):
     """A stream from the Parquet files at ``source`` to tables under ``output``.
 
     Its progress and state are kept in ``output/checkpoints``, so a new job with the same locations resumes it.
+    ``date_format`` names how arriving sales write their dates, if not in ISO.
     """
 
     schema: ClassVar[StructType]
     # Whether the state grows with the data, and so belongs on the executors' disks and not in their heaps.
     large_state: ClassVar[bool] = False
 
-    def __init__(self, spark: SparkSession, source: str, output: str, pace: Pace = Pace()):
-        self.spark, self.source, self.pace = spark, source, pace
+    def __init__(
+        self, spark: SparkSession, source: str, output: str, pace: Pace = Pace(), *, date_format: str | None = None
+    ):
+        if date_format and "data_venda" not in self.schema.names:
+            raise ValueError(f"{type(self).__name__} takes no date format")
+        self.spark, self.source, self.pace, self.date_format = spark, source, pace, date_format
         self.folder = output_folder(spark, output, source)
 
     @abstractmethod
@@ -80,10 +87,15 @@ class StreamJob(ABC):
                 query.stop()
 
     def read(self, reader: DataStreamReader, path: str) -> DataFrame:
-        """The arriving rows under the declared schema, once the files that have landed are seen to fit it."""
-        if any(not name.startswith(("_", ".")) for name in Folder(self.spark, self.source).names(limit=100)):
-            require_columns(self.spark.read.parquet(self.source).columns, self.schema.names, self.source)
-        return reader.schema(self.schema).parquet(path)
+        """The arriving rows under the declared schema.
+
+        A file that lacks a column keeps the stream from starting for the first time. One that lands later fails its
+        batch, before anything of that is committed, if the stream uses the column.
+        """
+        is_new = not (self.folder / "checkpoints").exists()
+        if is_new and any(not name.startswith(("_", ".")) for name in Folder(self.spark, self.source).names()):
+            read_parquet(self.spark, self.source, self.schema)
+        return refuse_absent_columns(reader.schema(with_absence_marks(self.schema)).parquet(path))
 
     def _state_settings(self) -> dict[str, str]:
         if not self.large_state:
@@ -103,16 +115,23 @@ class StreamJob(ABC):
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
-        return self.read(reader, path)
+        return with_iso_dates(self.read(reader, path), self.date_format)
 
 
 class PricingStream(StreamJob):
     """A stream that curates sales, and so needs the rates."""
 
     def __init__(
-        self, spark: SparkSession, source: str, output: str, pace: Pace = Pace(), rates: Rates = STANDARD_RATES
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str,
+        pace: Pace = Pace(),
+        rates: Rates = STANDARD_RATES,
+        *,
+        date_format: str | None = None,
     ):
-        super().__init__(spark, source, output, pace)
+        super().__init__(spark, source, output, pace, date_format=date_format)
         self.rates = rates
 
 

@@ -1,29 +1,29 @@
-"""The stream of CSV deliveries."""
-
-from functools import partial
+"""Streams of CSV deliveries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from balcao.operators.csv_records import CsvDelivery
+from balcao.functions.dates import as_iso_text
+from balcao.operators.csv_records import JUDGED, RECORD_KEY, CsvDelivery, accepted_sales, delivery_log, quarantined
+from balcao.operators.enrichment import curate_sales
 from balcao.operators.skew import join_lookup
-from balcao.schema import SALES_CSV_LINES
-from balcao.sources.csv_deliveries import as_records, read_lines
+from balcao.schema import SALES_CSV_FILES, SALES_CSV_LINES
+from balcao.sources.csv_deliveries import as_records, content_records, read_lines
 from balcao.sources.folders import checkpoint
 from balcao.sources.keyed_table import KeyedTable
 from balcao.sources.tables import replace_table
-from balcao.streaming.base import StreamJob
+from balcao.streaming.base import PricingStream, StreamJob
 
-_BYTES_PER_FILE_ID = 16
+_BYTES_PER_FILE = 64
 
 
 class CsvIngestStream(StreamJob):
-    """Loads CSV files, each arriving whole, into ``output/sales`` and ``output/quarantine``, and logs them.
+    """Judges CSV records as they land, stores them by outcome in ``output/records``, and keeps a log per file.
 
-    A batch writes its own ``batch`` partition of both tables, so a replay replaces what it wrote before. A file that
-    is delivered again later is not loaded again; its lines are logged as repeated and kept in ``output/redelivered``,
-    in case they differ from the first delivery.
+    A batch writes its own ``batch`` partition, so a replay replaces what it wrote before. A file may arrive whole or in
+    parts, in any order. A line that an earlier batch brought is not loaded again but kept as ``repeated``, in case it
+    differs. Records that come before their header are rejected, and judged again once it is there.
     """
 
     schema = SALES_CSV_LINES
@@ -36,35 +36,46 @@ class CsvIngestStream(StreamJob):
         return {"ingest": arriving.writeStream.foreachBatch(self._load)}
 
     def result(self) -> DataFrame:
-        return self._log.read()
+        return self._log.read().drop("batches")
+
+    def sales(self) -> DataFrame:
+        """The accepted records of all batches, as typed sales."""
+        return accepted_sales(self._records())
+
+    def quarantine(self) -> DataFrame:
+        """The records that stand rejected, with their reason and text."""
+        headed = self._log.read().where("has_header").selectExpr("file_id", "'no_header' AS reason")
+        rejected = quarantined(self._records())
+        return rejected.join(headed, ["file_id", "reason"], "left_anti").select(*rejected.columns)
+
+    def _records(self, *batches: int) -> DataFrame:
+        folder = self.folder / "records"
+        paths = [(folder / f"batch={batch}").path for batch in batches] or [folder.path]
+        return self.spark.read.schema(JUDGED).option("basePath", folder.path).parquet(*paths)
 
     def _load(self, lines: DataFrame, batch: int) -> None:
-        redelivered = None
-        if batch > 0:
-            lines, redelivered = self._set_aside_redelivered(lines, batch)
-        delivery, partition = CsvDelivery(lines), f"batch={batch}"
-        replace_table(delivery.accepted(), self.folder / "sales" / partition)
-        entries = delivery.log(replace_table(delivery.rejected(), self.folder / "quarantine" / partition))
-        self._log.upsert(entries if redelivered is None else entries.unionByName(redelivered), batch)
-
-    def _set_aside_redelivered(self, lines: DataFrame, batch: int) -> tuple[DataFrame, DataFrame | None]:
-        """The lines of new files, and the updated log entries of any files that an earlier batch has loaded."""
-        sizes = lines.groupBy("file_id").count()
-        known = checkpoint(sizes.join(self._log.read(before=batch), "file_id"))
-        if known.isEmpty():
-            return lines, None
-        match_known = partial(
-            join_lookup,
-            lines,
-            known.select("file_id"),
-            ["file_id"],
-            lookup_bytes=known.count() * _BYTES_PER_FILE_ID,
-            spread_by=["line_no"],
-            key_counts=sizes,
-        )
-        replace_table(match_known(how="left_semi"), self.folder / "redelivered" / f"batch={batch}")
-        entries = known.withColumn("repeated_lines", F.expr("repeated_lines + count")).drop("count")
-        return match_known(how="left_anti"), entries
+        earlier = self._earlier_records(lines, batch) if batch > 0 else None
+        judged = CsvDelivery(lines).judged() if earlier is None else _judge_continued(lines, earlier)
+        stored = replace_table(judged, self.folder / "records" / f"batch={batch}", partition_by="outcome")
+        history = stored.withColumn("batch", F.lit(batch))
+        if earlier is None:
+            entries = delivery_log(history, F.expr("collect_set(batch) AS batches"))
+        else:
+            per_line = history.unionByName(earlier).groupBy(*RECORD_KEY)
+            standing = F.expr("max_by(outcome, if(outcome = 'repeated', NULL, batch)) AS outcome")
+            latest = per_line.agg(standing, F.expr("sum(copies) AS copies"), F.expr("collect_set(batch) AS batches"))
+            entries = delivery_log(latest, F.expr("array_distinct(flatten(collect_set(batches))) AS batches"))
+        self._log.upsert(entries, batch)
+
+    def _earlier_records(self, lines: DataFrame, batch: int) -> DataFrame | None:
+        """What is stored of the files in this batch, read from only the batches that the log names; None if nothing."""
+        known = checkpoint(self._log.read(before=batch).join(lines.select("file_id").distinct(), "file_id"))
+        batches = [number for (number,) in known.selectExpr("explode(batches)").distinct().collect()]
+        if not batches:
+            return None
+        size = known.count() * _BYTES_PER_FILE
+        stored, files = self._records(*batches), known.select("file_id")
+        return join_lookup(stored, files, ["file_id"], lookup_bytes=size, spread_by=["line_no"], how="left_semi")
 
 
 class CsvFileStream(CsvIngestStream):
@@ -74,4 +85,46 @@ class CsvFileStream(CsvIngestStream):
         return read_lines(reader, path)
 
     def _load(self, lines: DataFrame, batch: int) -> None:
-        super()._load(checkpoint(as_records(lines)), batch)
+        super()._load(as_records(lines), batch)
+
+
+class DatedDeliveryStream(PricingStream):
+    """Curates whole CSV files as they land, reading each one's dates in the ``date_format`` that its sender names.
+
+    A format other than ``dd/MM/yyyy`` and ``MM/dd/yyyy``, or none, means ISO dates; nothing is guessed. Each batch adds
+    its own partition to ``output/sales`` and to ``output/records``, which holds the quarantine, and a replay replaces it.
+    """
+
+    schema = SALES_CSV_FILES
+
+    def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"deliveries": arriving.writeStream.foreachBatch(self._load)}
+
+    def result(self) -> DataFrame:
+        return self.spark.read.parquet((self.folder / "sales").path).drop("batch")
+
+    def quarantine(self) -> DataFrame:
+        """The rejected records, with their reason and text."""
+        return quarantined(self.spark.read.schema(JUDGED).parquet((self.folder / "records").path))
+
+    def _load(self, files: DataFrame, batch: int) -> None:
+        judged = CsvDelivery(checkpoint(content_records(files))).judged()
+        stored = replace_table(judged, self.folder / "records" / f"batch={batch}", partition_by="outcome")
+        formats = files.select("file_id", "date_format")
+        size = formats.selectExpr(f"sum({_BYTES_PER_FILE} + coalesce(octet_length(date_format), 0))").first()[0] or 0
+        sales = join_lookup(accepted_sales(stored), formats, ["file_id"], lookup_bytes=size, spread_by=["line_no"])
+        dated = sales.withColumn("data_venda", as_iso_text("data_venda", "date_format")).drop("date_format")
+        replace_table(curate_sales(dated, self.rates), self.folder / "sales" / f"batch={batch}")
+
+
+def _judge_continued(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Judge the lines of a batch, some of whose files have ``earlier`` records."""
+    key, text = list(RECORD_KEY), [*RECORD_KEY, "csv_line"]
+    counted = lines.groupBy(*text).agg(F.count("*").alias("copies"))
+    new = checkpoint(counted.join(earlier, key, "left_anti"))
+    new_headers = new.where("line_no = 0").select("file_id")
+    waiting = earlier.where("reason = 'no_header'").join(new_headers, "file_id", "left_semi")
+    recalled = earlier.where("line_no = 0 AND outcome != 'repeated'").select(*text).union(waiting.select(*text))
+    judged = CsvDelivery(new.union(recalled.withColumn("copies", F.lit(0))), copies="copies").judged()
+    repeated = counted.join(earlier, key, "left_semi").withColumn("outcome", F.lit("repeated"))
+    return judged.unionByName(repeated, allowMissingColumns=True)

@@ -15,6 +15,7 @@ from balcao.reports.products import LIST_LENGTH
 from balcao.reports.revenue import monthly_totals
 from balcao.reports.stores import store_totals
 from balcao.schema import RAW_SALES
+from balcao.sources.folders import checkpoint
 from balcao.sources.keyed_table import KeyedTable
 from balcao.streaming.base import PricingStream, StreamJob, append_to, upsert_into
 
@@ -71,8 +72,8 @@ class StoreScorecardStream(PricingStream):
 class TopProductsStream(StreamJob):
     """Keeps each category's best-selling products in ``output/lists``.
 
-    A return can push a leader down and let any other product in, so every product's revenue is kept, in
-    ``output/products``, and the lists are drawn from that.
+    A batch merges the products that it changed with the stored leaders. A return can push a leader down and let any
+    other product in, so every product's revenue is kept, in ``output/products``, and read for such a category alone.
     """
 
     schema = RAW_SALES
@@ -86,8 +87,10 @@ class TopProductsStream(StreamJob):
         products = KeyedTable(self.folder / "products", ["category", "product"])
 
         def store(changed: DataFrame, batch: int) -> None:
-            products.upsert(changed, batch)
-            leaders = top_k(products.read(), LIST_LENGTH, "gross_revenue", "product", per=["category"])
+            contenders = products.upsert(changed, batch)
+            if batch > 0:
+                contenders = _with_rivals(contenders, self._lists.read(before=batch), products)
+            leaders = top_k(contenders, LIST_LENGTH, "gross_revenue", "product", per=["category"])
             self._lists.replace(leaders.select("category", "list_position", "product", "gross_revenue"), batch)
 
         by_product = dashboard_sales(arriving).groupBy(F.expr("categoria AS category"), F.expr("produto AS product"))
@@ -165,3 +168,15 @@ class DailyCloseStream(PricingStream):
     def adjustments(self) -> DataFrame:
         """The late and the undated sales, told apart by ``timing``."""
         return self.spark.read.parquet((self.folder / "adjustments").path)
+
+
+def _with_rivals(changed: DataFrame, leaders: DataFrame, products: KeyedTable) -> DataFrame:
+    """The changed products and all others that can now be on a list."""
+    before = leaders.selectExpr("category", "product", "gross_revenue AS before")
+    both = changed.unionByName(before, allowMissingColumns=True).groupBy("category", "product")
+    revenue = F.expr("coalesce(max(gross_revenue), max(before)) AS gross_revenue")
+    merged = checkpoint(both.agg(revenue, F.expr("max(gross_revenue) < max(before) AS fell")))
+    shaken = merged.where("fell").selectExpr("category AS shaken").distinct()
+    if shaken.isEmpty():
+        return merged.drop("fell")
+    return merged.drop("fell").union(products.read().join(shaken, F.expr("category <=> shaken"), "left_semi")).distinct()

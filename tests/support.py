@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from balcao.sources.tables import TABLE_SCHEMAS
-
 # Statistics whose last bits depend on the order of floating-point operations. All other values must be equal.
 _INEXACT = {"mean_value", "std_dev", "p25", "p50", "p75"}
 
@@ -44,10 +42,8 @@ def write_parquet(path: Path, records: Iterable[dict], schema: StructType) -> st
 def run_sql(statement: str, data_dir: Path) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

@@ -8,12 +8,13 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PySparkException
 
-from balcao.jobs.csv_ingest import land_csv_files, run_csv_ingest
+from balcao.jobs.csv_ingest import land_csv_files, read_quarantine, run_csv_ingest
 from balcao.jobs.etl import run_sales_etl
 from balcao.operators.enrichment import curate_sales
-from balcao.schema import CURATED_SALES, INDEXED_SALES, SALE_COLUMNS, SchemaError
+from balcao.reports.revenue import overview_kpis
+from balcao.schema import CURATED_SALES, INDEXED_SALES, SALE_COLUMNS, SALES_CSV_FILES, SchemaError
 from balcao.sources import csv_files
-from balcao.sources.csv_deliveries import read_csv_records
+from balcao.sources.csv_deliveries import content_records, read_csv_records
 from tests.awkward import PLAIN_SALE, csv_line, sale
 from tests.support import frame, rows, settings
 
@@ -30,6 +31,10 @@ def sales_file(path, columns, *sales, ending="\n"):
     return write_file(path, [csv_line(columns), *(csv_line(map(row.get, columns)) for row in sales)], ending)
 
 
+def record(customer):
+    return csv_line((PLAIN_SALE | {"cliente": customer}).values())
+
+
 def test_any_text_survives_the_round_trip(spark, tmp_path):
     sales = curate_sales(frame(spark, (sale(n, cliente=text) for n, text in enumerate(TRICKY_TEXTS)), INDEXED_SALES))
     csv_files.write_curated_sales(sales, str(tmp_path))
@@ -40,7 +45,7 @@ def test_any_text_survives_the_round_trip(spark, tmp_path):
     read_by_python = {}
     for part in tmp_path.glob("part-*.csv"):
         with part.open(newline="", encoding="utf-8") as text:
-            read_by_python |= {int(record["row_id"]): record["cliente"] for record in csv.DictReader(text)}
+            read_by_python |= {int(fields["row_id"]): fields["cliente"] for fields in csv.DictReader(text)}
     assert read_by_python == dict(enumerate(TRICKY_TEXTS))
 
 
@@ -56,12 +61,28 @@ def test_raw_sales_bind_by_name_and_get_a_row_index(spark, tmp_path, ending):
     ]
 
 
-def test_a_raw_file_without_line_breaks_is_read_in_parallel_and_in_order(spark, tmp_path):
-    source = sales_file(tmp_path / "raw.csv", SALE_COLUMNS, *(PLAIN_SALE | {"quantidade": n} for n in range(100)))
+def test_a_raw_file_with_line_breaks_is_read_in_parallel_and_in_order(spark, tmp_path):
+    sales = [PLAIN_SALE | {"quantidade": n, "cliente": f"Ana\nRua {n}"} for n in range(150)]
+    sales_file(tmp_path / "raw" / "1.csv", SALE_COLUMNS, *sales[:100])
+    sales_file(tmp_path / "raw" / "2.csv", SALE_COLUMNS, *sales[100:])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        raw = csv_files.read_raw_sales(spark, source, line_breaks=False)
-        assert raw.rdd.getNumPartitions() > 5
-        assert [units for _, units in rows(raw, "row_id", "quantidade")] == list(range(100))
+        raw = csv_files.read_raw_sales(spark, str(tmp_path / "raw"))
+        assert len(set(rows(raw.selectExpr("spark_partition_id()")))) > 10
+    assert [row[1:] for row in rows(raw, "row_id", "quantidade", "cliente")] == [(n, f"Ana\nRua {n}") for n in range(150)]
+
+
+@pytest.mark.parametrize(
+    "damaged, problem", [('2024-03-05,"cut', "broken quoting in line 3"), (record("A") + ",x", "too many fields in line 3")]
+)
+def test_a_damaged_record_stops_the_etl(spark, tmp_path, damaged, problem):
+    source = write_file(tmp_path / "raw.csv", [csv_line(SALE_COLUMNS), record("first"), damaged, *[record("Ana")] * 100])
+    with pytest.raises(Exception, match=problem):
+        run_sales_etl(spark, source, str(tmp_path / "out"), source_format="csv")
+
+
+def test_a_short_raw_record_is_filled_with_nulls(spark, tmp_path):
+    source = write_file(tmp_path / "raw.csv", [csv_line(SALE_COLUMNS), "", "2024-03-05,Ana"])
+    assert rows(csv_files.read_raw_sales(spark, source), "cliente", "regiao") == [("Ana", None)]
 
 
 def test_raw_sales_refuse_a_missing_column_or_a_malformed_number(spark, tmp_path):
@@ -81,6 +102,12 @@ def test_curated_sales_with_a_blank_index_header(spark, tmp_path, ending):
     assert found == [(41, datetime(2024, 3, 5), 2, "Loja Sul", 92.5)]
 
 
+def test_missing_curated_amounts_are_skipped_by_sums(spark, tmp_path):
+    sales = (sale(n, total_venda=100, lucro_venda=profit) for n, profit in enumerate([50, "NaN", "NA", "-Infinity", ""]))
+    curated = csv_files.read_curated_sales(spark, sales_file(tmp_path / "curated.csv", CURATED_SALES.names, *sales))
+    assert rows(overview_kpis(curated), "profit", "margin_pct") == [(50, 10)]
+
+
 def test_curated_sales_refuse_a_bad_date(spark, tmp_path):
     source = sales_file(tmp_path / "curated.csv", CURATED_SALES.names, sale(0, data_venda="05/03/2024"))
     with pytest.raises(PySparkException, match="05/03/2024"):
@@ -106,9 +133,6 @@ def test_records_of_a_file_are_found_across_its_splits(spark, tmp_path, at_scale
 
 
 def test_a_cut_record_costs_no_other_record_or_file(spark, tmp_path):
-    def record(customer):
-        return csv_line((PLAIN_SALE | {"cliente": customer}).values())
-
     lines = ["\ufeff" + csv_line(SALE_COLUMNS), '2024-03-05,"cut', *map(record, ["after", "two\nlines", "last"])]
     write_file(tmp_path / "in" / "damaged.csv", lines)
     sales_file(tmp_path / "in" / "reordered.csv", SALE_COLUMNS[::-1], PLAIN_SALE)
@@ -116,5 +140,33 @@ def test_a_cut_record_costs_no_other_record_or_file(spark, tmp_path):
     land_csv_files(spark, str(tmp_path / "in"), str(tmp_path / "records"))
     loaded = run_csv_ingest(spark, str(tmp_path / "records"), str(tmp_path / "out"))
     assert rows(loaded, "line_no", "cliente") == [(1, "Ana"), (2, "after"), (3, "two\nlines"), (5, "last")]
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    quarantine = read_quarantine(spark, str(tmp_path / "out"))
     assert rows(quarantine, "reason", "line_no") == [("bad_header", 1), ("broken_quoting", 1)]
+
+
+@pytest.mark.parametrize("split_bytes", ["700", "1000000"])
+def test_cut_records_invent_no_sale_and_swallow_none(spark, tmp_path, split_bytes):
+    cut = ['2024-03-05,"Ana\nRua A, 1\nfundos', '2024-03-05,"cut', '2024-03-05,"', '2024-03-05,"again', '2024-03-05,"']
+    customers = ["first", "line\n" * 10_000 + "last", *(f"between {n}" for n in range(100)), "\nleading", "trailing\n"]
+    good = list(map(record, customers))
+    records = [csv_line(SALE_COLUMNS), good[0], cut[0], good[1], cut[1], *good[2:102], *cut[2:], *good[102:]]
+    source = write_file(tmp_path / "delivery.csv", records)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        landed = rows(land_csv_files(spark, source, str(tmp_path / "records")), "line_no", "csv_line")
+    first_lines = itertools.accumulate((text.count("\n") + 1 for text in records), initial=0)
+    assert landed == list(zip(first_lines, records))
+
+    loaded = run_csv_ingest(spark, str(tmp_path / "records"), str(tmp_path / "out"))
+    assert [name for _, name in rows(loaded, "line_no", "cliente")] == customers
+    assert [text for _, text in rows(read_quarantine(spark, str(tmp_path / "out")), "line_no", "csv_line")] == cut
+
+
+def test_whole_files_in_a_table_split_alike_in_any_batches(spark):
+    records = [csv_line(SALE_COLUMNS), record("two\r\nlines"), "", "short,one", 'x,"cut\nfragment', 'stray",quote', '"open']
+    contents = ["\ufeff" + "\r\n".join(records), None, "", 'closes",' + "," * 10 + "\n", "\n".join(records) + "\n"]
+    files = frame(spark, ({"file_id": n, "content": text} for n, text in enumerate(contents)), SALES_CSV_FILES).coalesce(1)
+    numbered = list(zip([0, 1, 3, 4, 5, 7, 8], records))
+    expected = [*((0, *row) for row in numbered), (3, 0, contents[3][:-1]), *((4, *row) for row in numbered)]
+    for batch_rows in ("1", "3", "1000"):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            assert rows(content_records(files)) == expected

@@ -3,8 +3,10 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql.types import StructType
 
 from balcao.jobs import csv_ingest, dashboard, etl, monthly_table
+from balcao.jobs.dashboard_input import CURATED_FORMATS, read_dashboard_sales
 from balcao.jobs.incremental import IncrementalLoader, Load, plan_loads
 from balcao.jobs.revision_merge import RevisableSales, run_revision_merge
 from balcao.operators.filters import Selection
@@ -49,9 +51,19 @@ def test_etl_stops_before_writing_if_a_sale_column_is_missing(spark, tmp_path, o
     assert not (tmp_path / "out").exists()
 
 
+def test_etl_keeps_its_earlier_output_if_one_file_lacks_a_column(spark, tmp_path, output):
+    write_parquet(tmp_path / "raw" / "1.parquet", [sale(1)], RAW_SALES)
+    etl.run_sales_etl(spark, str(tmp_path / "raw"), output)
+    without_price = StructType([field for field in RAW_SALES if field.name != "preco_unitario"])
+    write_parquet(tmp_path / "raw" / "2.parquet", [sale(2)], without_price)
+    with pytest.raises(SchemaError, match="preco_unitario"):
+        etl.run_sales_etl(spark, str(tmp_path / "raw"), output)
+    assert rows(read_curated_sales(spark, output), "row_id") == [(1,)]
+
+
 def test_etl_notices_lost_rows(spark, source_of, output, monkeypatch):
     write = etl.write_curated_sales
-    monkeypatch.setattr(etl, "write_curated_sales", lambda sales, path: write(sales.limit(1), path))
+    monkeypatch.setattr(etl, "write_curated_sales", lambda sales, path: write(sales.where("row_id = 1"), path))
     with pytest.raises(etl.RowCountMismatch, match="read 2 sales"):
         etl.run_sales_etl(spark, source_of(sale(1), sale(2)), output)
 
@@ -77,7 +89,7 @@ def test_csv_etl_accounts_for_every_record_once_even_when_run_again(spark, awkwa
     source = str(awkward_dir / "sales_csv_lines.parquet")
     csv_ingest.run_csv_ingest(spark, source, output)
     loaded = rows(csv_ingest.run_csv_etl(spark, source, output), "file_id", "line_no")
-    rejected = rows(spark.read.parquet(f"{output}/quarantine"), "file_id", "line_no")
+    rejected = rows(csv_ingest.read_quarantine(spark, output), "file_id", "line_no")
     lines = awkward.sales_csv_lines()
     records = {(line["file_id"], line["line_no"]) for line in lines if line["line_no"] and line["csv_line"]}
     assert sorted(loaded + rejected) == sorted(records)
@@ -102,6 +114,48 @@ def test_overview_refresh_replaces_every_panel(spark, source_of, output):
     ]
 
 
+@pytest.mark.parametrize("source_format", CURATED_FORMATS)
+def test_the_dashboard_reads_every_stored_form_of_day_first_sales(spark, tmp_path, source_of, output, source_format):
+    with pytest.raises(FileNotFoundError):
+        read_dashboard_sales(spark, output, source_format)
+    source = source_of(sale(1, data_venda="03/04/2024 10:30:00", loja=" Loja Sul"), sale(2, data_venda="2024-04-03"))
+    none, day_first = write_parquet(tmp_path / "none.parquet", [], SALE_REVISIONS), {"date_format": "dd/MM/yyyy"}
+    store = {
+        "curated-csv": lambda: etl.run_sales_etl(spark, source, output, **day_first),
+        "monthly": lambda: monthly_table.publish_monthly_table(spark, source, output, **day_first),
+        "incremental": lambda: IncrementalLoader(spark, source, output, **day_first).load_until(datetime(2025, 1, 1)),
+        "revised": lambda: run_revision_merge(spark, source, none, output, **day_first),
+    }
+    store[source_format]()
+    assert rows(read_dashboard_sales(spark, output, source_format), "data_venda", "loja", "lucro_venda") == [
+        (datetime(2024, 4, 3, 10, 30), "Loja Sul", 27.5),
+        (None, "Loja Orvalume", 27.5),
+    ]
+
+
+def test_a_merged_correction_reaches_the_panels_and_merging_it_again_writes_nothing(spark, tmp_path, source_of, output):
+    correction = sale(1, quantidade=5, revision_id=1, revised_at=datetime(2025, 1, 1), cancelled=False)
+    inputs = source_of(sale(1), sale(2)), write_parquet(tmp_path / "revisions.parquet", [correction], SALE_REVISIONS)
+    run_revision_merge(spark, *inputs, output)
+    stored = set((tmp_path / "out").rglob("*"))
+    run_revision_merge(spark, *inputs, output)
+    panels = dashboard.refresh_overview(spark, output, str(tmp_path / "page"), source_format="revised")
+    assert rows(panels.where("panel = 'monthly_revenue'"), "item", "metric_value") == [("2024-03-31", 250 + 100)]
+    assert set((tmp_path / "out").rglob("*")) == stored
+
+
+def test_the_data_page_is_whole_and_replaces_the_earlier_one(spark, tmp_path, source_of, output):
+    sales = [*(sale(row_id) for row_id in range(30)), sale(30, loja="Loja Sul", data_venda=None)]
+    monthly_table.publish_monthly_table(spark, source_of(*sales), str(tmp_path / "table"))
+    assert len(files_in(tmp_path / "table")) == 2
+    for store, chosen in (("Loja Orvalume", 30), ("Todos", 0)):
+        detail = dashboard.publish_data_page(spark, str(tmp_path / "table"), output, Selection(store=store))
+        assert rows(detail, "total_venda") == [("R$ 100.00",)] * chosen
+        assert spark.read.csv(f"{output}/download", header=True).count() == chosen
+        assert rows(spark.read.parquet(f"{output}/figures"), "selected_rows", "total_rows") == [(chosen, 31)]
+        assert ("Loja Sul",) in rows(spark.read.parquet(f"{output}/menus"), "option_value")
+
+
 def test_rebuilding_a_month_touches_only_that_month(spark, tmp_path, source_of, output):
     january, undated = sale(1, data_venda="2024-01-10"), sale(2, data_venda="2024-03-99")
     monthly_table.publish_monthly_table(spark, source_of(january, undated, sale(3)), output)

@@ -7,10 +7,13 @@ from contextlib import redirect_stdout
 import pytest
 
 from balcao.functions.text import WHITE_SPACE
+from balcao.jobs.dashboard_input import read_dashboard_sales
 from balcao.jobs.monthly_table import publish_monthly_table, read_monthly_table
 from balcao.operators.csv_records import CsvDelivery
+from balcao.operators.skew import probably_among
 from balcao.plans import inputs
 from balcao.plans.catalog import named_queries
+from balcao.reports import overview
 from balcao.sources.tables import read_table
 from tests.support import settings
 
@@ -66,22 +69,53 @@ def test_generated_code_stays_small_enough_for_the_jit_compiler(spark, data_dir)
     delivery = CsvDelivery(read_table(spark, data_dir, "sales_csv_lines"))
     busiest = ("selection_metrics", "region_dashboard", "detail_report", "dashboard_load")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        for result in (delivery.accepted(), *(QUERIES[name](spark, data_dir) for name in busiest)):
+        for result in (delivery.judged(), *(QUERIES[name](spark, data_dir) for name in busiest)):
             with redirect_stdout(io.StringIO()) as code:
                 result.explain("codegen")
             assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue()))) <= 8000
 
 
-def test_a_selection_reaches_the_parquet_scan(spark, data_dir):
-    plan = final_plan(inputs.raw(spark, data_dir).where(inputs.FLAGSHIP_SELECTION.may_match_raw()))
-    pushed = re.search(r"PushedFilters: \[(.*?)\]", plan)[1]
-    assert "StringContains(loja,Loja Orvalume)" in pushed and "GreaterThanOrEqual(data_venda,2023-03-01)" in pushed
+@pytest.mark.parametrize(
+    "name, predicates",
+    [
+        ("selection_metrics", ["StringContains(loja,Loja Orvalume)", "GreaterThanOrEqual(data_venda,2023-03-01)"]),
+        ("filter_year", ["GreaterThanOrEqual(data_venda,2024-01-01)", "LessThanOrEqual(data_venda,2024-12-31 23"]),
+        ("filtered_totals", ["StringContains(categoria,Eletrônicos)"]),
+        ("product_summary", ["StringContains(categoria,Eletrônicos)", "GreaterThanOrEqual(data_venda,2024-01-01)"]),
+    ],
+)
+def test_filters_reach_the_parquet_scan(spark, data_dir, monkeypatch, name, predicates):
+    monkeypatch.setattr("balcao.operators.ordering.checkpoint", lambda rows: rows)  # Leaves the scan in the plan.
+    scans = re.findall(r"PushedFilters: \[(.*?)\]", final_plan(QUERIES[name](spark, data_dir)))
+    assert any(all(predicate in pushed for predicate in predicates) for pushed in scans)
+
+
+def test_the_overview_page_scans_the_sales_three_times(spark, data_dir, monkeypatch):
+    plans = []
+
+    def recording(rows, checkpoint=overview.checkpoint):
+        plans.append(rows.select("*"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(overview, "checkpoint", recording)
+    plans.append(overview.overview_panels(inputs.sales(spark, data_dir)))
+    assert sum(final_plan(plan).count("FileScan") for plan in plans) == 3
+
+
+def test_few_unrevised_rows_get_past_the_bloom_filter(spark):
+    wanted = spark.range(0, 200_000, 10)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        passed = probably_among(spark.range(200_000), wanted, "id")
+        assert "SortMergeJoin" not in final_plan(passed)
+    assert wanted.subtract(passed).isEmpty() and passed.count() < 20_100
 
 
 def test_one_month_is_read_alone(spark, data_dir, tmp_path):
     publish_monthly_table(spark, f"{data_dir}/raw_sales.parquet", str(tmp_path))
     plan = final_plan(read_monthly_table(spark, str(tmp_path)).where("sale_month = '2024-11'"))
     assert re.search(r"PartitionFilters: \[[^]]*= 2024-11", plan)
+    chosen = read_dashboard_sales(spark, str(tmp_path), "monthly", selection=inputs.FLAGSHIP_SELECTION)
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2023-03[^]]*<= 2024-11", final_plan(chosen))
 
 
 def test_top_lists_are_cut_before_their_shuffle(spark, data_dir):

@@ -4,10 +4,12 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.types import StructType
 
-from balcao.schema import RAW_SALES, STORE_MONTHS, SchemaError
+from balcao.schema import RAW_SALES, SALE_REVISIONS, STORE_MONTHS, SchemaError
 from balcao.sources.folders import Folder, output_folder, scratch_path, shared_root
 from balcao.sources.keyed_table import KeyedTable
+from balcao.sources.ledger import Ledger
 from balcao.sources.tables import read_parquet, read_received, replace_table
 from tests.awkward import sale
 from tests.support import rows, settings, write_parquet
@@ -49,6 +51,25 @@ def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     assert (tmp_path / "thesis.txt").exists()
 
 
+def test_a_foreign_file_is_seen_among_very_many(spark, tmp_path):
+    names = [f"part-{number:05}" for number in range(12_000)] + ["zebra, the thesis.txt"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert sorted(Folder(spark, str(tmp_path)).names()) == names
+    with pytest.raises(FileExistsError, match="zebra"):
+        replace_table(pairs(spark, ("c", 3)), Folder(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("absent", ["cliente", "quantidade", "preco_unitario", "revised_at", "cancelled"])
+def test_a_column_missing_from_one_file_is_told_from_one_of_nulls(spark, tmp_path, absent):
+    revision = sale(1, revision_id=1, revised_at=datetime(2025, 1, 1), cancelled=False)
+    write_parquet(tmp_path / "a.parquet", [revision | {absent: None}], SALE_REVISIONS)
+    assert read_parquet(spark, str(tmp_path), SALE_REVISIONS).count() == 1
+    write_parquet(tmp_path / "b c.parquet", [revision], StructType([f for f in SALE_REVISIONS if f.name != absent]))
+    with pytest.raises(SchemaError, match=f"c.parquet lacks the columns: {absent}"):
+        read_parquet(spark, str(tmp_path), SALE_REVISIONS)
+
+
 def test_a_missing_column_stops_the_read(spark, tmp_path):
     spark.range(1).selectExpr("id AS row_id", "'Maio' AS meses").write.parquet(str(tmp_path / "table"))
     with pytest.raises(SchemaError, match="vendas, lojas"):
@@ -76,10 +97,34 @@ def test_keyed_table_keeps_the_newest_row_per_key_across_snapshots(spark, tmp_pa
         expected.update(changes)
         assert dict(rows(table.read())) == expected and table.read().count() == len(expected)
     assert table.version() == 11
-    assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["version=10", "version=7"]
+    folded_in = {"rows-2", "rows-3", "rows-4"}
+    assert folded_in.isdisjoint(path.split("/")[-2] for path in table.read().inputFiles())
     assert rows(table.read(before=9)) == [("a", 8), ("b", 8), (None, 7)]
 
 
+def test_keyed_table_is_read_without_a_shuffle_and_folds_only_touched_files(spark, tmp_path, monkeypatch):
+    table = KeyedTable(Folder(spark, str(tmp_path)), ["id"])
+    first_files = set(table.replace(spark.range(0, 400, 1, 4).selectExpr("id", "0 AS value"), 0).inputFiles())
+    table.upsert(spark.range(5).selectExpr("id", "1 AS value"), 1)
+    with monkeypatch.context() as unlisted, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        unlisted.delattr(Folder, "names")
+        assert "Exchange hash" not in table.read()._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr("balcao.operators.skew.BROADCAST_BYTES", 300)
+    table.upsert(spark.range(398, 402).selectExpr("id", "2 AS value"), 2)
+    assert "Join" not in table.read()._jdf.queryExecution().executedPlan().toString()
+    assert len(first_files & set(table.read().inputFiles())) == 2
+    assert rows(table.read()) == [(key, 1 if key < 5 else 2 * (key >= 398)) for key in range(402)]
+
+
+def test_ledger_finds_its_last_entry(spark, tmp_path):
+    ledger = Ledger(Folder(spark, str(tmp_path)), "entry")
+    for number in range(20):
+        assert ledger.last() == number
+        ledger.write(number + 1, {"n": number})
+    assert ledger.read(7) == {"n": 6}
+
+
 def test_keyed_table_survives_a_failed_and_a_repeated_write(spark, tmp_path):
     table = KeyedTable(Folder(spark, str(tmp_path)), ["key"])
     table.upsert(pairs(spark, ("a", 0), ("b", 0)), 0)
