@@ -69,12 +69,33 @@ IDENTIFIERS = (
 
 
 def find_identifiers(texts: pa.Array, identifiers: Sequence[Identifier]) -> dict[int, list[Span]]:
-    """The spans of every text that has any, by its position in the batch; ordered by kind as listed, then start."""
+    """The spans of every text that matches a hint, by its position in the batch; by kind as listed, then start."""
     any_hint = "|".join(f"(?:{identifier.hint})" for identifier in identifiers)
     rows = np.flatnonzero(pc.match_substring_regex(texts, any_hint))
-    suspects, found = texts.take(rows), {}
+    suspects, found = texts.take(rows), {row: [] for row in rows.tolist()}
     for identifier in identifiers:
         for row in rows[np.flatnonzero(pc.match_substring_regex(suspects, identifier.hint))].tolist():
-            if spans := identifier.find(texts[row].as_py()):
-                found.setdefault(row, []).extend(spans)
+            found[row] += identifier.find(texts[row].as_py())
     return found
+
+
+def find_adjoining(text: str, spans: list[Span], identifiers: Sequence[Identifier]) -> list[Span]:
+    """The identifiers that ``spans`` miss because two ran together into one candidate, as a phone and a card number do.
+
+    Each word is tried on its own, and then whatever is left between the masked stretches.
+    """
+    found = []
+    for space in ("\n", " "):
+        rest = replace_spans(text, {span: None for span in spans + found}).replace(" ", space)
+        found += [span._replace(kind="adjoining") for identifier in identifiers for span in identifier.find(rest)]
+    return sorted(found)
+
+
+def replace_spans(text: str, replacements: dict[Span, str | None]) -> str:
+    """The text with its spans replaced, skipping one that lies within another. None blanks a span in its length."""
+    parts, done = [], 0
+    for span in sorted(replacements, key=lambda span: (span.start, -span.end)):
+        if span.end > done:
+            parts += [text[done : span.start], replacements[span] or "\n" * (span.end - max(span.start, done))]
+            done = span.end
+    return "".join(parts) + text[done:]

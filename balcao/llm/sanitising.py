@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from balcao.llm import bloom, ragged
 from balcao.llm.frames import NARROW_ROW_BYTES, stored, unwrap, whole_text, with_facts
-from balcao.llm.identifiers import IDENTIFIERS, Identifier, Span, find_identifiers
+from balcao.llm.identifiers import IDENTIFIERS, Identifier, Span, find_adjoining, find_identifiers, replace_spans
 from balcao.llm.tasks import Shared, per_row, pieces
 from balcao.llm.words import hash_spans, mix, runs
 
@@ -56,9 +56,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str | Non
     """Rewrite ``text`` without personal data, and add what was replaced as ``spans_column`` unless that is None.
 
     Spans are ``(kind, start, end)`` in code points of the original text. First come the identifiers, kind by kind, each
-    replaced by its kind in brackets. Then comes the kind ``adjoining``: identifiers that show only once a neighbour is
-    masked. Last comes ``term``: every occurrence of a term that stands near an entity that it discloses. Spans may
-    overlap. A text without identifiers, or a null one, is unchanged. Every row counts as a document, repeated or not.
+    replaced by its kind in brackets. Then comes the kind ``adjoining``: identifiers that had run together with a
+    neighbour. Last comes ``term``: every occurrence of a term that stands near an entity that it discloses. Spans
+    may overlap. A text without identifiers, or a null one, is unchanged. Every row counts, repeated or not.
     """
     near = _cooccurrences(docs, policy)
     revealing = near.join(_disclosures(docs, near, policy), ["entity", "term"], "left_semi")
@@ -80,8 +80,9 @@ def _cooccurrences(docs: DataFrame, policy: Policy) -> DataFrame:
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            if found := find_identifiers(piece["text"], policy.identifiers):
-                yield _pairs(piece.take(list(found)), list(found.values()), policy)
+            found = find_identifiers(piece["text"], policy.identifiers)
+            if rows := [row for row, spans in found.items() if spans]:
+                yield _pairs(piece.take(rows), [found[row] for row in rows], policy)
 
     texts = docs.select(whole_text().alias("text")).withColumn("key", F.xxhash64("text"))
     return stored(texts.mapInArrow(pair, "key long, entity long, term long, context long"), "cooccurrences")
@@ -173,12 +174,11 @@ def _rewrite_batch(texts: pa.Array, disclosing: pa.ListArray, policy: Policy) ->
     new_texts, all_spans = [None] * len(texts), [()] * len(texts)
     for row, spans in find_identifiers(texts, policy.identifiers).items():
         text = texts[row].as_py()
-        masked = _replace(text, {span: None for span in spans})
-        spans += sorted(span._replace(kind="adjoining") for kind in policy.identifiers for span in kind.find(masked))
+        spans += find_adjoining(text, spans, policy.identifiers)
         replacements = {span: REMOVED if span.kind == "adjoining" else f"[{span.kind.upper()}]" for span in spans}
         if disclosing[row].is_valid:
             replacements |= _generalise(text, spans, disclosing[row].values.to_numpy().view(np.uint64))
-        new_texts[row], all_spans[row] = _replace(text, replacements), [tuple(span) for span in replacements]
+        new_texts[row], all_spans[row] = replace_spans(text, replacements), list(map(tuple, replacements))
     return pa.StructArray.from_arrays([pa.array(new_texts, pa.string()), pa.array(all_spans, _SPANS)], ["text", "spans"])
 
 
@@ -192,13 +192,3 @@ def _generalise(text: str, spans: list[Span], disclosing: np.ndarray) -> dict[Sp
         Span("term", start, end): f"{text[start : start + STEM_CHARACTERS]}*" if keeps_stem else REMOVED
         for start, end, keeps_stem in zip(starts[found].tolist(), ends[found].tolist(), harmless[found].tolist())
     }
-
-
-def _replace(text: str, replacements: dict[Span, str | None]) -> str:
-    """The text with its spans replaced, skipping one that lies within another. None blanks a span in its length."""
-    parts, done = [], 0
-    for span in sorted(replacements, key=lambda span: (span.start, -span.end)):
-        if span.end > done:
-            parts += [text[done : span.start], replacements[span] or "\n" * (span.end - max(span.start, done))]
-            done = span.end
-    return "".join(parts) + text[done:]

@@ -35,7 +35,8 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     )
-    return [(kind, *hit.span()) for kind, pattern, valid in kinds for hit in re.finditer(pattern, text) if valid(hit[0])]
+    hits = ((kind, valid, hit) for kind, pattern, valid in kinds for hit in re.finditer(pattern, text))
+    return [(kind, *hit.span()) for kind, valid, hit in hits if valid(hit[0])]
 
 
 def clinic_corpus() -> list[tuple[int, str]]:
@@ -83,8 +84,9 @@ def test_information_is_measured_over_all_documents(spark):
 
 def test_overlapping_and_adjoining_identifiers_leave_nothing(spark):
     texts = ["pay 4111111111111111 10.0.0.1 now", "me@10.0.0.1 ok", "🙂 +1 (555) 010-2030."]
+    texts.append("+1 (555) 010-2030 4111111111111111")
     result = rows(sanitise(documents(spark, enumerate(texts))), "doc_id", "text")
-    assert result == [(0, "pay [REMOVED] [IP] now"), (1, "[EMAIL] ok"), (2, "🙂 [PHONE].")]
+    assert [text for _, text in result] == ["pay [REMOVED] [IP] now", "[EMAIL] ok", "🙂 [PHONE].", "[REMOVED] [REMOVED]"]
 
 
 def test_odd_rows_and_empty_table(spark, no_docs):
