@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from balcao.llm import ragged
 from balcao.llm.bpe_transducer import MergeTransducer
 from balcao.llm.frames import whole_text
-from balcao.llm.tasks import Shared, per_row
+from balcao.llm.tasks import Shared, as_struct, per_row
 from balcao.llm.utf8_stream import Utf8Stream
 from balcao.llm.word_cache import SPLIT_PATTERN, WordCache
 
@@ -58,7 +58,7 @@ class ByteBpe:
 
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
         ids = self.encode(texts)
-        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
+        return as_struct(token_ids=ids, decoded=self.decode(ids))
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         ids, bounds = [], [0]

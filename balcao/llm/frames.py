@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from balcao.operators.skew import join_lookup
 from balcao.sources.folders import scratch_path
 
-# What a row of a few numbers takes in the hash table of a broadcast join.
-NARROW_ROW_BYTES = 64
+_ROW_BYTES = 64  # What a row takes in the hash table of a broadcast join, apart from its values.
 
 
 def doc_id() -> Column:
@@ -26,14 +25,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def with_facts(docs: DataFrame, key: Column, facts: DataFrame, facts_bytes: int, how: str = "left") -> DataFrame:
-    """Join documents to ``facts``, a table with at most one row per ``key`` and a measured size of ``facts_bytes``.
+def with_facts(docs: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> DataFrame:
+    """Join documents to ``facts``, a stored table with at most one row per ``key``.
 
-    Small facts are broadcast, so that no text is shuffled; otherwise frequent keys are salted. The document's own
-    columns are kept apart in the struct ``doc``, where their names can't clash; ``unwrap`` takes them out again.
+    Facts that measure small are broadcast, so that no text is shuffled; otherwise frequent keys are salted. The
+    document's own columns stay apart in the struct ``doc``, where their names can't clash, until ``unwrap``.
     """
+    size = facts.selectExpr(f"sum({_ROW_BYTES} + octet_length(to_json(struct(*))))").first()[0] or 0
     wrapped = docs.select(F.struct("*").alias("doc"), key.alias("key"))
-    return join_lookup(wrapped, facts, ["key"], lookup_bytes=facts_bytes, spread_by=["doc.doc_id"], how=how)
+    return join_lookup(wrapped, facts, ["key"], lookup_bytes=size, spread_by=["doc.doc_id"], how=how)
 
 
 def unwrap(joined: DataFrame, **added: Column) -> DataFrame:
@@ -46,5 +46,4 @@ def unwrap(joined: DataFrame, **added: Column) -> DataFrame:
 
 def among(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents whose ``doc_id`` is in the one-column table ``ids``; with ``left_anti``, all the others."""
-    keys = stored(ids.toDF("key").distinct(), "ids")
-    return unwrap(with_facts(docs, doc_id(), keys, keys.count() * NARROW_ROW_BYTES, how))
+    return unwrap(with_facts(docs, doc_id(), stored(ids.toDF("key").distinct(), "ids"), how))

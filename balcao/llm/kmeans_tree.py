@@ -13,7 +13,7 @@ MAX_DEPTH = 16
 
 @dataclass(frozen=True)
 class _Branch:
-    """A child is another branch or a leaf's number. ``margins`` tell how far its best vector may outscore its centre."""
+    """A child is a branch or a leaf's number. Its margin is how far its best vector may outscore its centre."""
 
     centres: np.ndarray
     margins: np.ndarray
@@ -41,7 +41,7 @@ class KMeansTree:
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, most promising first. Branches not taken wait in a priority queue until they are the best left."""
+        """All leaves, most promising first. Branches not taken wait in a priority queue for their turn."""
         length, queue, entered = np.linalg.norm(query), [(0.0, 0, self._root)], 0
         while queue:
             node = heapq.heappop(queue)[2]

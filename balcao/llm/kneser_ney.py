@@ -130,7 +130,9 @@ class _Level:
 
     @classmethod
     def of(cls, grams: np.ndarray, occurrences: np.ndarray, is_longest: bool) -> "_Level":
-        keys, first, merged, rows = np.unique(sequence_hashes(grams.T), True, True, True)
+        keys, first, merged, rows = np.unique(
+            sequence_hashes(grams.T), return_index=True, return_inverse=True, return_counts=True
+        )
         occurrences = np.bincount(merged, occurrences, len(keys)).astype(np.int64)
         return cls(grams[first], keys, occurrences, occurrences if is_longest else rows)
 
@@ -169,14 +171,14 @@ def _count_batches(batches: Iterator[pa.RecordBatch], order: int, shards: int) -
 def _count_shard(parts: pa.Table, order: int) -> pa.Table:
     levels = _levels(parts, order)
     words, continuations = np.unique(levels[0].grams[:, -1], return_counts=True)
-    columns = {
-        "grams": levels[-1].grams.view(np.int64).ravel(),
-        "counts": levels[-1].occurrences,
-        "spectrum": np.array([np.sum(level.adjusted == count) for level in levels for count in (1, 2, 3, 4)]),
-        "words": words.view(np.int64),
-        "continuations": continuations,
-    }
-    return pa.table({"shard": parts["shard"][:1], **{name: pa.array([values]) for name, values in columns.items()}})
+    return _shard_row(
+        parts,
+        grams=levels[-1].grams.view(np.int64).ravel(),
+        counts=levels[-1].occurrences,
+        spectrum=np.array([np.sum(level.adjusted == count) for level in levels for count in (1, 2, 3, 4)]),
+        words=words.view(np.int64),
+        continuations=continuations,
+    )
 
 
 def _weigh_shard(counts: pa.Table, words: pa.Table, smoothing: _Smoothing, shards: int) -> pa.Table:
@@ -207,4 +209,8 @@ def _merge_weights(parts: pa.Table) -> pa.Table:
     weights, counts = np.zeros(len(keys), np.int32), np.zeros(len(keys), np.int64)
     np.add.at(weights, merged, flat_column(parts, "weights"))
     np.maximum.at(counts, merged, flat_column(parts, "counts"))
-    return pa.table({"shard": parts["shard"][:1], "keys": [keys.view(np.int64)], "weights": [weights], "counts": [counts]})
+    return _shard_row(parts, keys=keys.view(np.int64), weights=weights, counts=counts)
+
+
+def _shard_row(parts: pa.Table, **columns: np.ndarray) -> pa.Table:
+    return pa.table({"shard": parts["shard"][:1], **{name: pa.array([values]) for name, values in columns.items()}})

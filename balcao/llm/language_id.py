@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from balcao.llm import ragged
 from balcao.llm.frames import whole_text
-from balcao.llm.tasks import Shared, per_row, pieces
+from balcao.llm.tasks import Shared, as_struct, per_row, pieces
 from balcao.llm.words import GOLDEN
 
 UNDETERMINED = "und"
@@ -47,8 +47,7 @@ class LanguageModel:
             posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
             readable = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             best[readable], score[readable] = joint.argmax(axis=1)[readable], posterior[readable]
-        names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
+        return as_struct(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)
 
 
 def train_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
@@ -97,7 +96,7 @@ def keep_identified(
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
     prediction = _prediction(docs, model)
-    wanted = [language for language in (model.languages if languages is None else languages) if language != UNDETERMINED]
+    wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
     return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
 
 

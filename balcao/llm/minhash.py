@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from balcao.llm import ragged
+from balcao.llm.tasks import as_struct
 from balcao.llm.words import GOLDEN, mix, sequence_hashes, shingle_sets, word_hashes
 
 MIN_BANDS = 32
@@ -71,14 +72,10 @@ def sketch(texts: pa.Array, shingle_words: int, banding: Banding) -> pa.StructAr
     """Every text's number of shingles, a 128-bit fingerprint of their set, and its buckets; an empty set has none."""
     shingles, bounds = shingle_sets(*word_hashes(texts), shingle_words)
     sizes = np.diff(bounds)
-    halves = [pa.array(ragged.sums(half, bounds, np.uint64).view(np.int64)) for half in (shingles, mix(shingles))]
+    high, low = (ragged.sums(half, bounds, np.uint64).view(np.int64) for half in (shingles, mix(shingles)))
     buckets = banding.buckets(shingles, ragged.bounds_of(sizes[sizes > 0])).view(np.int64)
-    fields = {
-        "n_shingles": pa.array(sizes),
-        "fingerprint": pa.StructArray.from_arrays(halves, ["high", "low"]),
-        "buckets": ragged.to_lists(buckets.ravel(), ragged.bounds_of((sizes > 0) * banding.bands)),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    buckets = ragged.to_lists(buckets.ravel(), ragged.bounds_of((sizes > 0) * banding.bands))
+    return as_struct(n_shingles=sizes, fingerprint=as_struct(high=high, low=low), buckets=buckets)
 
 
 def shingle_lists(texts: pa.Array, shingle_words: int) -> pa.ListArray:

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balcao.llm.frames import NARROW_ROW_BYTES, doc_id, stored, unwrap, whole_text, with_facts
-from balcao.llm.tasks import per_row
+from balcao.llm.frames import doc_id, stored, unwrap, whole_text, with_facts
+from balcao.llm.tasks import as_struct, per_row
 from balcao.llm.words import shingle_sets, word_hashes
 from balcao.operators.ordering import group_sum, position, running_sum, with_folds
 
@@ -34,9 +34,7 @@ def with_size_and_quality(docs: DataFrame) -> DataFrame:
     return docs.withColumns({name: measures[name] for name in ("size", "quality")})
 
 
-def plan_mix(
-    docs: DataFrame, weights: Weights, budget: float = 1.5, max_epochs: int = 2, seed: int = 42
-) -> DataFrame:
+def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.5, max_epochs: int = 2, seed: int = 42) -> DataFrame:
     """One row per ``source`` with its ``source_size``, ``target``, whole ``epochs`` and the ``cutoff`` of its sample.
 
     ``docs`` needs ``doc_id``, ``source``, ``size`` and ``quality``. The sources share ``budget`` times the total size
@@ -83,7 +81,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     words, bounds = word_hashes(texts)
     sizes = np.diff(bounds)
     quality = np.diff(shingle_sets(words, bounds, 2)[1]) / np.maximum(sizes - 1, 1)
-    return pa.StructArray.from_arrays([pa.array(sizes), pa.array(quality)], ["size", "quality"])
+    return as_struct(size=sizes, quality=quality)
 
 
 def _source() -> Column:
@@ -137,6 +135,5 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
 
 
 def _with_source_facts(docs: DataFrame, by_source: DataFrame) -> DataFrame:
-    size = by_source.selectExpr(f"sum({2 * NARROW_ROW_BYTES} + coalesce(octet_length(source), 0))").first()[0] or 0
     facts = by_source.withColumn("key", F.struct("source")).drop("source")  # In a struct, null equals null.
-    return with_facts(docs, F.struct(_source()), facts, size)
+    return with_facts(docs, F.struct(_source()), facts)

@@ -77,7 +77,8 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     path = scratch_path(spark, "token-files")
     tokenizer = token_files.BatchTokenizer(_vocabulary(tokenizer_dir, "byte_bpe_50k.json"))
     token_files.write_token_files(_read(spark, data_dir, "documents"), path, tokenizer, end_id=0)
-    return token_files.read_token_files(spark, path).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    read_back = token_files.read_token_files(spark, path)
+    return read_back.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

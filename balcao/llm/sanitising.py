@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.llm import bloom, ragged
-from balcao.llm.frames import NARROW_ROW_BYTES, stored, unwrap, whole_text, with_facts
+from balcao.llm.frames import stored, unwrap, whole_text, with_facts
 from balcao.llm.identifiers import IDENTIFIERS, Identifier, Span, find_adjoining, find_identifiers, replace_spans
-from balcao.llm.tasks import Shared, per_row, pieces
+from balcao.llm.tasks import Shared, as_struct, per_row, pieces
 from balcao.llm.words import hash_spans, mix, runs
 
 STEM_CHARACTERS = 3
@@ -63,8 +63,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str | Non
     near = _cooccurrences(docs, policy)
     revealing = near.join(_disclosures(docs, near, policy), ["entity", "term"], "left_semi")
     by_text = stored(revealing.groupBy("key").agg(F.collect_set("term").alias("terms")), "disclosing-terms")
-    size = by_text.selectExpr(f"sum({NARROW_ROW_BYTES} + 8 * size(terms))").first()[0] or 0
-    joined = with_facts(docs, F.xxhash64(whole_text()), by_text, size).withColumn("text", F.col("doc.text"))
+    joined = with_facts(docs, F.xxhash64(whole_text()), by_text).withColumn("text", F.col("doc.text"))
 
     rewritten = per_row(
         lambda rows: _rewrite_batch(rows.field("text"), rows.field("terms"), policy),
@@ -179,7 +178,7 @@ def _rewrite_batch(texts: pa.Array, disclosing: pa.ListArray, policy: Policy) ->
         if disclosing[row].is_valid:
             replacements |= _generalise(text, spans, disclosing[row].values.to_numpy().view(np.uint64))
         new_texts[row], all_spans[row] = replace_spans(text, replacements), list(map(tuple, replacements))
-    return pa.StructArray.from_arrays([pa.array(new_texts, pa.string()), pa.array(all_spans, _SPANS)], ["text", "spans"])
+    return as_struct(text=pa.array(new_texts, pa.string()), spans=pa.array(all_spans, _SPANS))
 
 
 def _generalise(text: str, spans: list[Span], disclosing: np.ndarray) -> dict[Span, str]:

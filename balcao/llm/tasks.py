@@ -4,6 +4,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import Generic, TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
@@ -39,6 +40,11 @@ def pieces(batches: Iterable[Rows]) -> Iterator[Rows]:
             yield batch
 
 
+def as_struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:
+    """Several results per row, for ``per_row``."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def per_row(function: Callable[[pa.Array], pa.Array], column: Column | str, return_type: str) -> Column:
     """A column computed by ``function``, which is given one bounded slice of values at a time."""
 

@@ -25,6 +25,7 @@ _LEAVES_PER_ROOT = 4  # Leaves, as a multiple of the square root of the number o
 _MIN_LEAF_POINTS = 4
 _WIDENING = 1.1
 _QUERIES_AT_ONCE = 256
+_VISITS = "id long, vector array<double>, cell int, leaves array<int>"
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class Calibration:
 def approximate_neighbours(
     queries: DataFrame, candidates: DataFrame, k: int = 20, recall: float = 0.95
 ) -> tuple[DataFrame, Calibration]:
-    """Each query's ``k`` best candidates found, as ``query_id``, ``rank``, ``vec_id`` and ``score``, and the calibration.
+    """Each query's ``k`` best finds, as ``query_id``, ``rank``, ``vec_id`` and ``score``, and the calibration.
 
     Both inputs are results of ``vectors.finite_vectors``. The score is the inner product in double precision, and ties
     go to the smaller id. A query never finds its own id, and gets all candidates if there are fewer than ``k``. Zero
@@ -119,9 +120,8 @@ def search(index: TreeIndex, queries: DataFrame, visits: int) -> DataFrame:
         for query_id, query, leaves in asking:
             yield scan.best(query_id, query, ragged.ranges(bounds[leaves], bounds[leaves + 1] - bounds[leaves]))
 
-    routed = queries.select("id", "vector").mapInArrow(route, "id long, vector array<double>, cell int, leaves array<int>")
-    hits = vectors.search_tiles(index.candidates, stored(routed, "visits"), cells, search_tile, "double")
-    return vectors.ranked(hits, k)
+    routed = stored(queries.select("id", "vector").mapInArrow(route, _VISITS), "visits")
+    return vectors.ranked(vectors.search_tiles(index.candidates, routed, cells, search_tile, "double"), k)
 
 
 def _nonzero(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """What the vector searches share: clean inputs, bounded samples, and comparing queries with candidates in tiles.
 
 A search splits the space into regions and tells which of them each query must visit. Neighbouring small regions are
-packed into one cell, and a crowded cell is split by id into parts, so that a part has about ``TILE_VALUES`` numbers. The
-queries that visit a cell are split into blocks. A tile is one part with one block, and only tiles are held in memory.
-Neither the queries nor the candidates are broadcast.
+packed into one cell, and a crowded cell is split by id into parts, so that a part has about ``TILE_VALUES`` numbers.
+The queries that visit a cell are split into blocks. A tile is one part with one block, and only tiles are held in
+memory. Neither the queries nor the candidates are broadcast.
 """
 
 from collections.abc import Callable, Iterable
@@ -43,7 +43,7 @@ class Cells:
 
 
 def finite_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
-    """``id`` and ``vector`` (as doubles) of the rows in which neither is null and every component is a finite number."""
+    """``id`` and ``vector`` (as doubles) of the rows in which neither is null and every component is finite."""
     ids, vectors = F.col(id_column).cast("bigint"), F.col(vector_column).cast("array<double>")
     finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
     return rows.select(ids.alias("id"), vectors.alias("vector")).where(f"id IS NOT NULL AND {finite}")
@@ -55,7 +55,7 @@ def one_per_id(vectors: DataFrame) -> DataFrame:
 
 
 def contenders(vectors: DataFrame, k: int) -> DataFrame:
-    """The rows that can be among anyone's best ``k``. As ties go to the smaller id, that is ``k + 1`` of equal vectors."""
+    """The rows that can be among anyone's best ``k``: of equal vectors, those with the ``k + 1`` smallest ids."""
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     return one_per_id(vectors).withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
 
@@ -92,7 +92,11 @@ def best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
 
 
 def search_tiles(
-    candidates: DataFrame, visits: DataFrame, cells: Cells, search: Callable[[pa.Table, pa.Table], Hits], score_type: str
+    candidates: DataFrame,
+    visits: DataFrame,
+    cells: Cells,
+    search: Callable[[pa.Table, pa.Table], Hits],
+    score_type: str,
 ) -> DataFrame:
     """Apply ``search`` to the candidates and queries of every tile, giving ``query_id``, ``vec_id`` and ``score``.
 

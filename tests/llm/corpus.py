@@ -20,8 +20,8 @@ SYLLABLES = {
 }
 
 # Names that the operators use for their outputs and their working columns, and two that need quoting.
-CLASHING_NAMES = """doc key count size quality score lang_pred spans terms shard slot range order seed before copies target
-    epochs cutoff original taken token_ids decoded node component kept place perplexity _lane _range a.b ç"""
+CLASHING_NAMES = """doc key count size quality score lang_pred spans terms shard slot range order seed before copies
+    target epochs cutoff original taken token_ids decoded node component kept place perplexity _lane _range a.b ç"""
 
 
 def prose(seed: object, words: int, lang: str = "en") -> str:
@@ -65,7 +65,7 @@ ODD_ROWS = [
     (5, prose(5, 40_000, "de"), "de", "books"),
     (6, "ж" * 30_000, "ru", "books"),
     (7, prose(1, 60), None, None),
-    (8, "12 345 … 🙂 \x00", "en", "Web"),
+    (8, "12 345 … 🙂\u00a0\x00", "en", "Web"),
     (-9, prose(9, 30, "ru"), "ru", "web"),
     (2**62, prose(10, 25), "en", "web"),
     (2**62, prose(10, 25), "en", "web"),

@@ -1,4 +1,3 @@
-import codecs
 import hashlib
 import random
 
@@ -18,7 +17,7 @@ from tests.llm.corpus import tokenizer_file
 from tests.support import rows
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
-FRAGMENTS = [*"ab Z'\n\t.-19é中🙂\x00\x1c\x85\xa0 　́—", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z'\n\t.-19é中🙂\x00\x1c\x85\xa0\u2003\u3000\u0301—", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=5)
 
 
@@ -75,7 +74,7 @@ def test_a_full_word_cache_changes_nothing(ranks, library, monkeypatch):
 @given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"), max_size=4)))
 def test_streamed_bytes_decode_like_whole_ones(chunks):
     stream, whole = Utf8Stream(), b"".join(map(bytes, chunks))
-    assert "".join(stream.feed(bytes(chunk)) for chunk in chunks) + stream.finish() == codecs.decode(whole, errors="replace")
+    assert "".join(stream.feed(bytes(chunk)) for chunk in chunks) + stream.finish() == whole.decode(errors="replace")
 
 
 def test_a_character_is_emitted_with_its_last_byte():

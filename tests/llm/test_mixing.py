@@ -24,7 +24,7 @@ def reshared(sizes: dict, weights: dict, budget: float = 1.5, epochs: int = 2) -
 
 
 def test_size_and_quality(spark):
-    docs = documents(spark, [(1, "a b\tc\nd"), (2, "x x x x x"), (3, None), (4, "one word")])
+    docs = documents(spark, [(1, "a b\tc\nd"), (2, "x x x x x"), (3, None), (4, "one\u00a0word")])
     measured = rows(with_size_and_quality(docs), "doc_id", "size", "quality")
     assert measured == [(1, 4, 1.0), (2, 5, 0.25), (3, 0, 0.0), (4, 1, 1.0)]
 

@@ -122,7 +122,8 @@ def test_pivot_search_is_exact_and_skips_cells(spark, small_tiles, monkeypatch):
 
     monkeypatch.setattr(vectors, "search_tiles", counting)
     table = quantise(embeddings(spark, enumerate(points.tolist())), 16)
-    assert rows(exact_top_k(table.where("id % 10 = 0"), table, k=7, pivots=12)) == brute_force(np.floor(16 * points), 10, 7)
+    found = exact_top_k(table.where("id % 10 = 0"), table, k=7, pivots=12)
+    assert rows(found) == brute_force(np.floor(16 * points), 10, 7)
     assert sum(visited) < 0.5 * 150
 
 

@@ -45,4 +45,4 @@ def test_bloom_filter_keeps_every_member_and_few_others(spark):
 
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     damaged = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")  # Corrupted on purpose.
-    assert damaged.select(whole_text()).toArrow()[0].to_pylist() == ["a�b"]
+    assert damaged.select(whole_text()).toArrow()[0].to_pylist() == ["a\ufffdb"]
