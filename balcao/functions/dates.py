@@ -25,11 +25,12 @@ def as_iso_text(text: str, day_format: str) -> Column:
     Under one of the ``SLASHED_FORMATS`` the day is rearranged and a time after it stays, and text in any other shape
     becomes null. Any other format, or null, means that the text is ISO already.
     """
-    rearranged = " ".join(
-        f"WHEN '{name}' THEN if({text} RLIKE r'{_SLASHED_DAY}', regexp_replace({text}, r'{_SLASHED_DAY}', '{iso}'), NULL)"
+    branches = " ".join(
+        f"""WHEN '{name}' THEN
+            CASE WHEN {text} RLIKE r'{_SLASHED_DAY}' THEN regexp_replace({text}, r'{_SLASHED_DAY}', '{iso}') END"""
         for name, iso in SLASHED_FORMATS.items()
     )
-    return F.expr(f"CASE {day_format} {rearranged} ELSE {text} END")
+    return F.expr(f"CASE {day_format} {branches} ELSE {text} END")
 
 
 def day_first_date(text: str) -> Column:

@@ -1,7 +1,5 @@
 """The sales that the dashboard shows, from raw sales or from anything that the other jobs have stored."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +30,8 @@ def read_dashboard_sales(
 ) -> DataFrame:
     """The selected sales as the dashboard sees them.
 
-    Raw sales are curated by ``rates`` and ``date_format``. Curated ones keep the dates and amounts that they were stored
-    with, and raise ``FileNotFoundError`` unless they are complete. Of a monthly table only the period's months are read.
+    Raw sales are curated by ``rates`` and ``date_format``. Curated ones keep their stored dates and amounts, and raise
+    ``FileNotFoundError`` unless they are complete. Of a monthly table only the period's months are read.
     """
     if source_format in RAW_FORMATS:
         raw = read_sales(spark, source, source_format, date_format)
@@ -41,17 +39,17 @@ def read_dashboard_sales(
     elif source_format == CURATED_CSV:
         sales = read_curated_sales(spark, source)
     else:
-        stored = _read_stored(spark, source, source_format, selection.start, selection.end)
+        stored = _read_stored(spark, source, source_format, selection)
         sales = strip_dimensions(stored.where(selection.may_match_unstripped()).selectExpr(*CURATED_SALES.names))
     return filter_sales(sales, selection)
 
 
-def _read_stored(spark: SparkSession, source: str, source_format: str, start: date | None, end: date | None) -> DataFrame:
+def _read_stored(spark: SparkSession, source: str, source_format: str, selection: Selection) -> DataFrame:
     if source_format == INCREMENTAL:
         return read_loaded_sales(Folder(spark, source))
     if source_format == REVISED:
         return RevisableSales(Folder(spark, source)).read()
     if source_format != MONTHLY:
         raise ValueError(f"sales can't be read from the format {source_format}")
-    stored = read_monthly_table(spark, source)
+    stored, start, end = read_monthly_table(spark, source), selection.start, selection.end
     return stored.where(F.col("sale_month").between(str(start)[:7], str(end)[:7])) if start and end else stored

@@ -91,7 +91,7 @@ FROM revised"""
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overview page from the ETL's exported CSV, and from the stored table once the revisions are merged into it."""
+    """The overview page from the ETL's exported CSV, and from the stored table with the revisions merged in."""
     sales, changes = table_path(data_dir, "raw_sales"), table_path(data_dir, "sale_revisions")
 
     def panels(name: str, source: str, source_format: str) -> DataFrame:

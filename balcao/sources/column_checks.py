@@ -27,7 +27,8 @@ _ABSENT = {
 
 def require_columns_in_every_file(spark: SparkSession, path: str, declared: StructType) -> None:
     """Raise ``SchemaError`` for a file at ``path`` that lacks a column. The executors look at the files."""
-    marked = spark.read.schema(with_absence_marks(declared)).parquet(path).selectExpr("*", "_metadata.file_path AS _file")
+    marked = spark.read.schema(with_absence_marks(declared)).parquet(path)
+    marked = marked.selectExpr("*", "_metadata.file_path AS _file")
     suspects = []
     for kind, fields in groupby(sorted(declared, key=_kind), key=_kind):
         names = [field.name for field in fields]
@@ -45,7 +46,7 @@ def require_columns_in_every_file(spark: SparkSession, path: str, declared: Stru
 def with_absence_marks(declared: StructType) -> StructType:
     """The schema under which a file's absent column reads as the mark of its type, if that has one."""
     defaults = {kind: {"EXISTS_DEFAULT": mark, "CURRENT_DEFAULT": mark} for kind, mark in _ABSENT.items()}
-    return StructType([StructField(field.name, field.dataType, metadata=defaults.get(_kind(field))) for field in declared])
+    return StructType([StructField(f.name, f.dataType, metadata=defaults.get(_kind(f))) for f in declared])
 
 
 def refuse_absent_columns(marked: DataFrame) -> DataFrame:

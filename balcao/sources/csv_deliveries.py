@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -79,15 +79,15 @@ def as_records(scanned: DataFrame) -> DataFrame:
 
 def content_records(files: DataFrame) -> DataFrame:
     """The records of files that are held whole, one row each, as ``file_id`` and ``content``. Nothing is shuffled."""
-    texts = files.selectExpr("file_id", "regexp_replace(content, '^﻿', '') AS text").where("text != ''")
+    texts = files.selectExpr("file_id", "regexp_replace(content, '^\ufeff', '') AS text").where("text != ''")
     split = r"posexplode(split(if(endswith(text, '\n'), left(text, length(text) - 1), text), '\n')) AS (place, line)"
-    lines = texts.select("file_id", "text", _width(r"substring_index(text, '\n', 1)")).selectExpr("file_id", "width", split)
-    described = _described(lines.withColumn("block", F.expr("0L")))
+    headed = texts.select("file_id", "text", _width(r"substring_index(text, '\n', 1)"))
+    described = _described(headed.selectExpr("file_id", "width", "0L AS block", split))
     records = described.mapInArrow(lambda batches: _join_in_order(_numbered(batches)), _LINES)
     return records.selectExpr("file_id", "place AS line_no", f"{_without_return('line')} AS csv_line")
 
 
-def _width(header: str):
+def _width(header: str) -> Column:
     return field_count(_without_return(header)).alias("width")
 
 

@@ -1,8 +1,8 @@
 """A Parquet table that takes upserts without rewriting or endangering what it already holds."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -19,7 +19,7 @@ _BYTES_PER_KEY = 48  # In the hash table of a broadcast join, apart from the key
 
 @dataclass(frozen=True)
 class _Commit:
-    """A state of the table: the ``files`` that commit ``base`` lists, overlaid with the folders ``changes`` in order."""
+    """A state of the table: the ``files`` of commit ``base``, overlaid with the folders ``changes`` in order."""
 
     version: int
     schema: dict
@@ -64,10 +64,10 @@ class KeyedTable:
             return self.replace(rows, version)
         number, name, stored = self._store(rows)
         key_text = " + ".join(f"coalesce(octet_length(string({key})), 0)" for key in self.keys)
-        key_bytes = earlier.changed_key_bytes + (stored.selectExpr(f"sum({_BYTES_PER_KEY} + {key_text})").first()[0] or 0)
-        current = replace(earlier, version=version, files=[], changes=[*earlier.changes, name], changed_key_bytes=key_bytes)
-        self._commit(number, current)
-        if len(current.changes) >= self.max_pending or key_bytes > skew.BROADCAST_BYTES:
+        added_bytes = stored.selectExpr(f"sum({_BYTES_PER_KEY} + {key_text})").first()[0] or 0
+        changes, key_bytes = [*earlier.changes, name], earlier.changed_key_bytes + added_bytes
+        self._commit(number, _Commit(version, earlier.schema, earlier.base, [], changes, key_bytes))
+        if len(changes) >= self.max_pending or key_bytes > skew.BROADCAST_BYTES:
             self.compact()
         return stored
 
@@ -113,7 +113,7 @@ class KeyedTable:
         name = f"rows-{number}"
         return number, name, replace_table(rows, self.folder / name)
 
-    def _scan(self, commit: _Commit, names) -> DataFrame:
+    def _scan(self, commit: _Commit, names: Iterable[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType.fromJson(commit.schema))
         return reader.parquet(*((self.folder / name).path for name in names))
 
@@ -124,7 +124,8 @@ class KeyedTable:
         """The newest pending row of every changed key."""
         if len(commit.changes) == 1:
             return self._scan(commit, commit.changes)
-        parts = (self._scan(commit, [name]).withColumn("_age", F.lit(-place)) for place, name in enumerate(commit.changes))
+        newest_first = enumerate(reversed(commit.changes))
+        parts = (self._scan(commit, [name]).withColumn("_age", F.lit(age)) for age, name in newest_first)
         rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
         return reduce(DataFrame.union, parts).withColumn("_age", rank).where("_age = 1").drop("_age")
 

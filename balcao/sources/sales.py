@@ -13,7 +13,7 @@ PARQUET, CSV = RAW_FORMATS = ("parquet", "csv")
 def read_sales(
     spark: SparkSession, source: str, source_format: str = PARQUET, date_format: str | None = None
 ) -> DataFrame:
-    """Raw sales with a row index, from ``parquet`` or well-formed ``csv``. Dates in a ``date_format`` become ISO text."""
+    """Raw sales with a row index, from Parquet or well-formed CSV. Dates in a ``date_format`` become ISO text."""
     if source_format not in RAW_FORMATS:
         raise ValueError(f"raw sales can't be read from the format {source_format}")
     raw = read_parquet(spark, source, INDEXED_SALES) if source_format == PARQUET else read_raw_sales(spark, source)

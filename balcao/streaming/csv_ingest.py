@@ -92,7 +92,7 @@ class DatedDeliveryStream(PricingStream):
     """Curates whole CSV files as they land, reading each one's dates in the ``date_format`` that its sender names.
 
     A format other than ``dd/MM/yyyy`` and ``MM/dd/yyyy``, or none, means ISO dates; nothing is guessed. Each batch adds
-    its own partition to ``output/sales`` and to ``output/records``, which holds the quarantine, and a replay replaces it.
+    its own partition to ``output/sales`` and to ``output/records``, where the quarantine is; a replay replaces it.
     """
 
     schema = SALES_CSV_FILES

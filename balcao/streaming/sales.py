@@ -179,4 +179,5 @@ def _with_rivals(changed: DataFrame, leaders: DataFrame, products: KeyedTable) -
     shaken = merged.where("fell").selectExpr("category AS shaken").distinct()
     if shaken.isEmpty():
         return merged.drop("fell")
-    return merged.drop("fell").union(products.read().join(shaken, F.expr("category <=> shaken"), "left_semi")).distinct()
+    rivals = products.read().join(shaken, F.expr("category <=> shaken"), "left_semi")
+    return merged.drop("fell").union(rivals).distinct()

@@ -68,14 +68,16 @@ def test_a_raw_file_with_line_breaks_is_read_in_parallel_and_in_order(spark, tmp
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         raw = csv_files.read_raw_sales(spark, str(tmp_path / "raw"))
         assert len(set(rows(raw.selectExpr("spark_partition_id()")))) > 10
-    assert [row[1:] for row in rows(raw, "row_id", "quantidade", "cliente")] == [(n, f"Ana\nRua {n}") for n in range(150)]
+    in_row_order = [row[1:] for row in rows(raw, "row_id", "quantidade", "cliente")]
+    assert in_row_order == [(n, f"Ana\nRua {n}") for n in range(150)]
 
 
 @pytest.mark.parametrize(
-    "damaged, problem", [('2024-03-05,"cut', "broken quoting in line 3"), (record("A") + ",x", "too many fields in line 3")]
+    "damaged, problem",
+    [('2024-03-05,"cut', "broken quoting in line 3"), (record("A") + ",x", "too many fields in line 3")],
 )
 def test_a_damaged_record_stops_the_etl(spark, tmp_path, damaged, problem):
-    source = write_file(tmp_path / "raw.csv", [csv_line(SALE_COLUMNS), record("first"), damaged, *[record("Ana")] * 100])
+    source = write_file(tmp_path / "raw.csv", [csv_line(SALE_COLUMNS), record("A"), damaged, *[record("B")] * 100])
     with pytest.raises(Exception, match=problem):
         run_sales_etl(spark, source, str(tmp_path / "out"), source_format="csv")
 
@@ -103,7 +105,8 @@ def test_curated_sales_with_a_blank_index_header(spark, tmp_path, ending):
 
 
 def test_missing_curated_amounts_are_skipped_by_sums(spark, tmp_path):
-    sales = (sale(n, total_venda=100, lucro_venda=profit) for n, profit in enumerate([50, "NaN", "NA", "-Infinity", ""]))
+    profits = [50, "NaN", "NA", "-Infinity", ""]
+    sales = (sale(n, total_venda=100, lucro_venda=profit) for n, profit in enumerate(profits))
     curated = csv_files.read_curated_sales(spark, sales_file(tmp_path / "curated.csv", CURATED_SALES.names, *sales))
     assert rows(overview_kpis(curated), "profit", "margin_pct") == [(50, 10)]
 
@@ -162,11 +165,12 @@ def test_cut_records_invent_no_sale_and_swallow_none(spark, tmp_path, split_byte
 
 
 def test_whole_files_in_a_table_split_alike_in_any_batches(spark):
-    records = [csv_line(SALE_COLUMNS), record("two\r\nlines"), "", "short,one", 'x,"cut\nfragment', 'stray",quote', '"open']
+    records = [csv_line(SALE_COLUMNS), record("two\r\nlines"), "", "short,one"]
+    records += ['x,"cut\nfragment', 'stray",quote', '"open']
     contents = ["\ufeff" + "\r\n".join(records), None, "", 'closes",' + "," * 10 + "\n", "\n".join(records) + "\n"]
-    files = frame(spark, ({"file_id": n, "content": text} for n, text in enumerate(contents)), SALES_CSV_FILES).coalesce(1)
+    files = frame(spark, ({"file_id": n, "content": text} for n, text in enumerate(contents)), SALES_CSV_FILES)
     numbered = list(zip([0, 1, 3, 4, 5, 7, 8], records))
     expected = [*((0, *row) for row in numbered), (3, 0, contents[3][:-1]), *((4, *row) for row in numbered)]
     for batch_rows in ("1", "3", "1000"):
         with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
-            assert rows(content_records(files)) == expected
+            assert rows(content_records(files.coalesce(1))) == expected

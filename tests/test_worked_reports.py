@@ -104,7 +104,11 @@ EXPECTED = {
     ],
     # Row 3 is after midnight of the last day, row 4 before 2024, and row 5 undated.
     "product_summary": [("Mouse", 2, 100, 27.5, 1)],
-    "product_summary_table": [("Cabo", 2, "R$ 100", "R$ 0"), ("Mesa", 4, "R$ 200", "R$ 90"), ("Mouse", 2, "R$ 100", "R$ 28")],
+    "product_summary_table": [
+        ("Cabo", 2, "R$ 100", "R$ 0"),
+        ("Mesa", 4, "R$ 200", "R$ 90"),
+        ("Mouse", 2, "R$ 100", "R$ 28"),
+    ],
     "filtered_totals": [(800, 72.5 + 240, 27.5 + 160)],
     # Row 1 moves to February with three units, row 2 is cancelled, and an undated sale of one unit is added.
     "monthly_revenue_restatement": [
