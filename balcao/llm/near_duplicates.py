@@ -3,11 +3,11 @@
 1. Documents with the same set of shingles are linked at once, and only one of them goes on.
 2. In each bucket, every member is compared with one centre, so ``n`` members make ``n - 1`` candidates. The centre is
    the member with the most company over all its buckets, which tends to be the text that the others were copied from.
-3. Two members can resemble each other and not their centre. In buckets that still hold several groups, an exact bound
-   rules out the members that share too little with other groups, and each remaining outsider gets a star of its own.
+3. Two members can resemble each other and not their centre. Buckets that still hold several groups are therefore
+   finished exactly, in blocks of bounded size (see ``outsiders``).
 
-Every candidate is confirmed on the full sets. So the groups are those that comparing all pairs of every bucket would
-give, and a link is lost only if its ends share no bucket (see ``minhash.MISS_PROBABILITY``).
+Every candidate is confirmed on the full sets. So a link is lost only if its ends share no bucket at all
+(see ``minhash.MISS_PROBABILITY``).
 
 Per-bucket figures are partial aggregates. They are stored before they are joined back, so that adaptive execution can
 split the join on a crowded bucket.
@@ -15,12 +15,13 @@ split the join on a crowded bucket.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.llm.components import connected_components
 from balcao.llm.frames import among, doc_id, stored, unwrap, whole_text
 from balcao.llm.minhash import Banding, shingle_lists, sketch
+from balcao.llm.outsiders import is_similar, outsider_links
 from balcao.llm.tasks import per_row
 
 _SKETCH = "n_shingles long, fingerprint struct<high: long, low: long>, buckets array<long>"
@@ -45,11 +46,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
 
     members = _bucket_members(originals)
     shingles = per_row(lambda batch: shingle_lists(batch, shingle_words), "text", "array<long>")
-    sets = stored(among(texts, members.select("node")).select("doc_id", shingles).toDF("node", "shingles"), "sets")
+    sets = among(texts, members.select("node")).select(F.col("doc_id").alias("node"), shingles.alias("shingles"))
+    sets = stored(sets.withColumn("set_size", F.size("shingles").cast("bigint")), "sets")
     centre = F.expr("max(struct(company, node)).node AS centre")
     spokes = members.join(stored(members.groupBy("bucket").agg(centre), "centres"), "bucket").where("node <> centre")
     links = stored(_confirmed(spokes.select("node", "centre"), sets, threshold), "links")
-    links = links.union(_links_beside_centres(spokes, connected_components(links), sets, threshold))
+    links = links.union(outsider_links(spokes.where("size > 2").drop("size", "company"), links, sets, threshold))
 
     components = connected_components(links.union(copies)).toDF("doc_id", "component")
     return sketches.join(components, "doc_id", "left").selectExpr(
@@ -71,7 +73,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     if repeated.isEmpty():
         return unique
     rows = among(docs, repeated).select(F.struct("*").alias("doc"))
-    place = F.row_number().over(Window.partitionBy("doc.doc_id").orderBy(F.asc_nulls_last("doc.text"), F.to_json("doc")))
+    place = F.expr("row_number() OVER (PARTITION BY doc.doc_id ORDER BY doc.text NULLS LAST, to_json(doc))")
     return unique.union(unwrap(rows.withColumn("place", place).where("place = 1")))
 
 
@@ -86,51 +88,6 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
 def _confirmed(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Those pairs of nodes, as ``(a, b)``, whose full sets are similar enough."""
     pairs = candidates.toDF("x", "y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    enough = _is_enough("size(array_intersect(set_a, set_b))", "size(set_a)", "size(set_b)", threshold)
-    return both.where(enough).select("a", "b")
-
-
-def _is_enough(overlap: str, size: str, other_size: str, threshold: Fraction) -> str:
-    """SQL for whether sets of these sizes with this overlap reach the threshold, in whole numbers."""
-    above, below = threshold.as_integer_ratio()
-    return f"{overlap} * {above + below}L >= {above}L * ({size} + {other_size})"
-
-
-def _links_beside_centres(spokes: DataFrame, components: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The links between members of a bucket that the first stars left in different components."""
-    labelled = spokes.where("size > 2").join(components, "node", "left")
-    labelled = stored(labelled.selectExpr("bucket", "node", "coalesce(component, node) AS component"), "labelled")
-    undecided = labelled.join(_in_several_components(labelled, "bucket"), "bucket", "left_semi")
-    reach = _reach(undecided.select("node", "component").distinct().join(sets, "node"), threshold)
-    if reach.isEmpty():
-        return reach.selectExpr("node AS a", "node AS b")
-
-    hopeful = labelled.join(reach, "node")
-    groups = hopeful.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("set_size").alias("smallest"))
-    buckets = groups.groupBy("bucket").agg(F.expr("max(struct(n, component)).component AS main"), F.min("smallest"))
-    hopeful = hopeful.join(stored(buckets.toDF("bucket", "main", "smallest"), "mains"), "bucket")
-    hopeful = stored(hopeful.where(_is_enough("shared", "set_size", "smallest", threshold)), "hopeful")
-
-    # Of two members in different components, at least one is outside the bucket's main component.
-    stars = hopeful.where("component <> main").alias("centre").join(hopeful.alias("other"), "bucket")
-    once = "other.component = other.main OR other.component < centre.component"
-    possible = _is_enough("least(centre.shared, other.shared)", "centre.set_size", "other.set_size", threshold)
-    return _confirmed(stars.where(once).where(possible).select("centre.node", "other.node"), sets, threshold)
-
-
-def _reach(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each node's ``set_size`` and how many of its shingles are ``shared`` with any other component, if enough are.
-
-    No overlap with a member of another component can be larger. This is what rules out the many documents that meet in
-    a bucket only because they quote the same passage.
-    """
-    shingles = sets.selectExpr("node", "component", "size(shingles) AS set_size", "explode(shingles) AS shingle")
-    crossing = shingles.join(_in_several_components(shingles, "shingle"), "shingle", "left_semi")
-    counted = crossing.groupBy("node", "set_size").agg(F.count("*").alias("shared"))
-    return stored(counted.where(_is_enough("shared", "set_size", "shared", threshold)), "reach")
-
-
-def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
-    spanning = rows.groupBy(key).agg(F.expr("min(component) < max(component) AS spans")).where("spans")
-    return stored(spanning.select(key), "spanning")
+    both = pairs.join(sets.toDF("a", "set_a", "size_a"), "a").join(sets.toDF("b", "set_b", "size_b"), "b")
+    overlap = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
+    return both.where(is_similar(overlap, F.expr("size_a + size_b"), threshold)).select("a", "b")
