@@ -22,6 +22,7 @@ from balcao.llm.components import connected_components
 from balcao.llm.frames import stored
 
 BLOCK_SHINGLES = 2**20
+BLOCK_DOCUMENTS = 4096
 
 _LINKS = "a long, b long"
 
@@ -97,9 +98,10 @@ def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _dealt(members: DataFrame, part: str) -> tuple[DataFrame, DataFrame]:
-    """The members with their ``part`` of about ``BLOCK_SHINGLES``, and each family with its number of parts."""
+    """The members with their ``part``, of about a block's size at most, and each family with its number of parts."""
     members, parts = stored(members, "families"), f"{part}s"
-    sizes = stored(members.groupBy("family").agg(F.ceil(F.sum("set_size") / BLOCK_SHINGLES).alias(parts)), parts)
+    needed = F.ceil(F.greatest(F.sum("set_size") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS))
+    sizes = stored(members.groupBy("family").agg(needed.alias(parts)), parts)
     return members.join(sizes, "family").withColumn(part, F.expr(f"pmod(xxhash64(node), {parts})")), sizes
 
 
