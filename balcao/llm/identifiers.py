@@ -63,7 +63,7 @@ def _phone_number(candidate: str) -> str | None:
 IDENTIFIERS = (
     Identifier("email", re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+)?"), "@", _email),
     Identifier("ip", re.compile(r"[0-9][0-9]*+(?:(?:\.[0-9]++){3})?"), r"[0-9](\.[0-9]+){3}", _ip_address),
-    Identifier("card", re.compile(r"[0-9](?:[ -]?[0-9])+"), "[0-9]([ -]?[0-9]){12}", _card_number),
+    Identifier("card", re.compile(r"[0-9](?:[ -]?[0-9])++"), "[0-9]([ -]?[0-9]){12}", _card_number),
     Identifier("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), r"\+[0-9]", _phone_number),
 )
 
