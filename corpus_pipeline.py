@@ -4,12 +4,15 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 columns that they were given. Nulls, empty texts, repeated rows and empty tables are treated as each operator states.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balcao.llm import byte_bpe, language_id, mixing, near_duplicates, sanitising
 from balcao.llm.frames import stored, whole_text
 from balcao.llm.queries import SOURCE_WEIGHTS, default_codec, read_documents
+from balcao.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new location for the table of token ids")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
