@@ -41,7 +41,11 @@ class NgramModel:
 
 
 def train_ngram_model(trusted: DataFrame, order: int = 3, shards: int = 16) -> NgramModel:
-    """Estimate the model from every text of ``trusted``. A task holds one shard: allow one per million words or so."""
+    """Estimate the model from every text of ``trusted``; a repeated row counts each time.
+
+    A task holds one shard, so allow one per million words or so. The distinct n-grams around one word are never split,
+    which is one reason to bound the text with ``quality.training_sample``.
+    """
     if order < 2:
         raise ValueError("a Kneser-Ney model needs an order of at least 2")
     texts = trusted.select(whole_text().alias("text"))

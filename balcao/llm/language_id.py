@@ -3,6 +3,9 @@
 Training counts the n-grams of every labelled text in its task and adds the counts up in one shuffle. The model is a
 matrix of log-probabilities, a row per language and a column per hash bucket, which is broadcast. A batch is scored as
 two sparse products, texts by words and words by n-grams, so each distinct word is cut into n-grams only once.
+
+Naive Bayes is sure of some language for any long text. So the learned languages also compete with a background in
+which all n-grams are equally likely, and text in none of them gets a score near 0.
 """
 
 from collections import defaultdict
@@ -21,6 +24,7 @@ from balcao.llm.tasks import Shared, as_struct, per_row, pieces
 from balcao.llm.words import GOLDEN
 
 UNDETERMINED = "und"
+BACKGROUND_PRIOR = 0.01
 LONGEST_NGRAM = 4
 BUCKET_BITS = 17
 MAX_LANGUAGES = 256  # With BUCKET_BITS, this bounds the matrix at 128 MiB.
@@ -44,7 +48,8 @@ class LanguageModel:
         if self.languages:
             batch = _SparseBatch(texts)
             joint = np.column_stack([batch.times(row) for row in self.log_probabilities]) + self.log_priors
-            posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            background = batch.times(np.append(np.full(_BUCKETS, -np.log(_BUCKETS)), 0)) + np.log(BACKGROUND_PRIOR)
+            posterior = np.exp(joint.max(axis=1) - np.logaddexp(np.logaddexp.reduce(joint, axis=1), background))
             readable = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             best[readable], score[readable] = joint.argmax(axis=1)[readable], posterior[readable]
         return as_struct(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)

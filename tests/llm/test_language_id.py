@@ -5,7 +5,13 @@ import pyarrow as pa
 import pytest
 
 from balcao.llm import queries
-from balcao.llm.language_id import BUCKET_BITS, identify_language, keep_identified, train_language_model
+from balcao.llm.language_id import (
+    BACKGROUND_PRIOR,
+    BUCKET_BITS,
+    identify_language,
+    keep_identified,
+    train_language_model,
+)
 from tests.llm.corpus import SYLLABLES, documents, prose
 from tests.support import rows
 
@@ -31,7 +37,14 @@ def test_posterior_equals_naive_bayes_worked_out_plainly(spark):
         joint[lang] = prior * math.prod((counts[gram] + 0.1) / total for gram in ngrams("bd"))
     [prediction] = learned.predict(pa.array(["  BD, 42"])).to_pylist()
     assert prediction["lang_pred"] == max(joint, key=joint.get)
-    assert prediction["score"] == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4)
+    evidence = sum(joint.values()) + BACKGROUND_PRIOR * 2 ** (-BUCKET_BITS * len(ngrams("bd")))
+    assert prediction["score"] == pytest.approx(max(joint.values()) / evidence, rel=1e-4)
+
+
+def test_text_in_no_learned_language_is_rejected(spark, model):
+    docs = documents(spark, enumerate([prose(1, 50), "καλημέρα σε όλους " * 50, "xqzj vkpw qqzx"]))
+    assert {lang for (lang,) in rows(identify_language(docs, model), "lang_pred")} <= set(model.languages)
+    assert rows(keep_identified(docs, model), "doc_id") == [(0,)]
 
 
 def test_the_whole_text_decides(model):
@@ -42,7 +55,7 @@ def test_the_whole_text_decides(model):
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     docs = documents(spark, [(1, "same", "b"), (2, "same", "a")])
     tied = train_language_model(docs)
-    assert rows(identify_language(docs, tied), "lang_pred", "score") == [("a", 0.5)] * 2
+    assert rows(identify_language(docs, tied), "lang_pred", "score") == [("a", pytest.approx(0.5))] * 2
     assert keep_identified(docs, tied).count() == 0
 
 
