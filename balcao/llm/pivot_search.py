@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 
 from balcao.llm import ragged, vectors
 from balcao.llm.frames import stored
-from balcao.llm.tasks import Shared, per_row
+from balcao.llm.tasks import Shared, as_struct, per_row
 
 SAMPLE_VALUES = 2**19
 
 _FIRST_BATCH = 64
+_LEVELS = 2**15 - 1  # Distances and limits are compared as 16-bit levels, always rounded to the safe side.
 _ROUNDING = 1e-9  # Relative slack on every limit, far above what double arithmetic can lose.
 
 
 def quantise(rows: DataFrame, scale: float) -> DataFrame:
-    """A result of ``vectors.finite_vectors`` with every component ``x`` turned into the integer ``floor(scale * x)``."""
+    """A result of ``vectors.finite_vectors`` with each component ``x`` as the integer ``floor(scale * x)``."""
     return rows.withColumn("vector", F.expr(f"transform(vector, x -> floor({float(scale)}D * x))"))
 
 
@@ -51,7 +52,7 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, pivots:
     def search(visits: DataFrame) -> DataFrame:
         return vectors.search_tiles(table, visits, cells, lambda part, block: _hits(part, block, width, k), "long")
 
-    home = F.get(F.lit(cells.of_region), F.col("region"))
+    home = F.expr(f"array({', '.join(map(str, cells.of_region))})[region]")
     asking = _with_distances(vectors.one_per_id(queries), chosen).withColumn("cell", home).drop("region")
     asking = stored(asking, "queries")
     near = stored(vectors.ranked(search(asking.withColumn("floor", F.lit(-np.inf))), k), "first-hits")
@@ -82,9 +83,10 @@ class PivotTable:
     """Some candidates in memory with their pivot distances. ``evaluated`` counts the inner products computed so far."""
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, distances: np.ndarray):
-        self._ids, self._integers, self._points = ids, points, points.astype(float)
-        self._by_pivot = np.ascontiguousarray(distances.T)
-        self._squares = (self._points**2).sum(axis=1)
+        self._ids, self._points = ids, {np.int64: points}
+        self._step = max(distances.max(), 1) / _LEVELS
+        self._by_pivot = np.ascontiguousarray(self._levels(distances).T)
+        self._squares = (points.astype(float) ** 2).sum(axis=1)
         self._longest = self._squares.max()
         self.evaluated = 0
 
@@ -92,31 +94,34 @@ class PivotTable:
         self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int, floor: float = -np.inf
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best candidates that reach ``floor``."""
-        gaps, difference = np.zeros(len(self._ids)), np.empty(len(self._ids))
-        for to_candidates, to_query in zip(self._by_pivot, distances.tolist()):
-            np.maximum(gaps, np.abs(np.subtract(to_candidates, to_query, out=difference), out=difference), out=gaps)
+        differences = self._by_pivot - self._levels(distances)[:, None]
+        gaps = np.maximum(np.maximum(differences.max(axis=0), -differences.min(axis=0)) - 1, 0) * self._step
         square = (query.astype(float) ** 2).sum()
         limits = _score_limits(square, self._squares, gaps, distances)
-        order = np.flatnonzero((limits >= floor) & (self._ids != query_id))
-        order = order[np.argsort(-limits[order])]
+        order, tolerance = _highest_first(limits, np.flatnonzero((limits >= floor) & (self._ids != query_id)))
 
-        ids, scores, done = self._ids[:0], np.empty(0, np.int64), 0
-        while done < len(order) and limits[order[done]] >= floor:
+        points = self._exactly_multipliable(square)
+        query, ids, scores, done = query.astype(points.dtype), self._ids[:0], points[:0, 0], 0
+        while done < len(order) and limits[order[done]] + tolerance >= floor:
             rows = order[done : 2 * done + _FIRST_BATCH]
             done += len(rows)
-            found = self._scores(rows, query, square)
-            good = found.astype(float) >= floor
-            ids, scores = vectors.best(np.append(ids, self._ids[rows[good]]), np.append(scores, found[good]), k)
-            if len(scores) == k:
-                floor = float(scores[-1])
+            found = points.take(rows, axis=0) @ query
+            if len(good := np.flatnonzero(found.astype(float) >= floor)):
+                ids, scores = vectors.best(np.append(ids, self._ids[rows[good]]), np.append(scores, found[good]), k)
+                floor = float(scores[-1]) if len(scores) == k else floor
         self.evaluated += done
         return ids, scores.astype(np.int64)
 
-    def _scores(self, rows: np.ndarray, query: np.ndarray, square: float) -> np.ndarray:
-        """Doubles hold every partial sum exactly while it is below 2^53; beyond that, Python's integers are used."""
-        if square * self._longest < 2.0**104:
-            return (self._points[rows] @ query.astype(float)).astype(np.int64)
-        return self._integers[rows].astype(object) @ query.astype(object)
+    def _levels(self, distances: np.ndarray) -> np.ndarray:
+        return np.minimum(distances / self._step, _LEVELS).astype(np.int16)
+
+    def _exactly_multipliable(self, square: float) -> np.ndarray:
+        """The vectors in the narrowest type that holds every partial sum with a query of this squared length."""
+        largest = np.sqrt(square * self._longest)
+        kind = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else object
+        if kind not in self._points:
+            self._points[kind] = self._points[np.int64].astype(kind)
+        return self._points[kind]
 
 
 @dataclass(frozen=True)
@@ -139,13 +144,22 @@ class _Regions:
     def cells_in_reach(self, queries: pa.StructArray, cells: vectors.Cells) -> pa.ListArray:
         """For each query, the cells but its own in which some region's limit reaches its floor."""
         cell_of, reached = cells.of_region[self.sizes > 0], []
-        for distances, square, floor, home in zip(*(field.to_numpy(zero_copy_only=False) for field in queries.flatten())):
+        for distances, square, floor, home in zip(*map(np.asarray, queries.flatten())):
             gaps = np.maximum(self.lows - distances, distances - self.highs).max(axis=1, initial=0)
             in_reach = cell_of[_score_limits(square, self.squares, gaps, distances) >= floor]
             reached.append(np.unique(in_reach[in_reach != home]))
         return pa.array(reached, pa.list_(pa.int32()))
 
 
+def _highest_first(limits: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, float]:
+    """The rows by falling limit, in a radix sort, and by how much a later limit may exceed an earlier one."""
+    limits = limits[rows]
+    if not len(rows):
+        return rows, 0.0
+    step = max(np.ptp(limits), 1) / _LEVELS
+    return rows[np.argsort(((limits.max() - limits) / step).astype(np.int16), kind="stable")], step
+
+
 def _score_limits(square: float, squares: np.ndarray, gaps: np.ndarray, distances: np.ndarray) -> np.ndarray:
     """The highest score of a query with candidates of these squared lengths that are at least ``gaps`` away."""
     return (square + squares - gaps**2) / 2 + _ROUNDING * (square + squares + distances.max() ** 2)
@@ -158,12 +172,11 @@ def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
         points = vectors.matrix(batch, pivots.shape[1]).astype(float)
         distances = pivot_distances(points, pivots)
         nearest = np.argsort(distances, axis=1, kind="stable")[:, :2]
-        fields = [
-            ragged.to_lists(distances.ravel(), np.arange(len(points) + 1) * len(pivots)),
-            pa.array((points**2).sum(axis=1)),
-            pa.array(nearest[:, 0] * len(pivots) + nearest[:, -1], pa.int32()),
-        ]
-        return pa.StructArray.from_arrays(fields, ["distances", "square", "region"])
+        return as_struct(
+            distances=ragged.to_lists(distances.ravel(), np.arange(len(points) + 1) * len(pivots)),
+            square=(points**2).sum(axis=1),
+            region=(nearest[:, 0] * len(pivots) + nearest[:, -1]).astype(np.int32),
+        )
 
     located = per_row(locate, "vector", "distances array<double>, square double, region int")
     return rows.select("id", "vector", located.alias("located")).select("id", "vector", "located.*")
@@ -171,7 +184,8 @@ def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 def _hits(part: pa.Table, block: pa.Table, width: int, k: int) -> vectors.Hits:
     pivots = len(part["distances"][0])
-    table = PivotTable(part["id"].to_numpy(), vectors.matrix(part["vector"], width), vectors.matrix(part["distances"], pivots))
-    queries, distances = vectors.matrix(block["vector"], width), vectors.matrix(block["distances"], pivots)
+    points, queries = (vectors.matrix(side["vector"], width) for side in (part, block))
+    table = PivotTable(part["id"].to_numpy(), points, vectors.matrix(part["distances"], pivots))
+    distances = vectors.matrix(block["distances"], pivots)
     for row, (query_id, floor) in enumerate(zip(block["id"].to_pylist(), block["floor"].to_pylist())):
         yield query_id, *table.best(query_id, queries[row], distances[row], k, floor)
