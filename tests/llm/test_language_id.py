@@ -41,10 +41,14 @@ def test_posterior_equals_naive_bayes_worked_out_plainly(spark):
     assert prediction["score"] == pytest.approx(max(joint.values()) / evidence, rel=1e-4)
 
 
-def test_text_in_no_learned_language_is_rejected(spark, model):
-    docs = documents(spark, enumerate([prose(1, 50), "καλημέρα σε όλους " * 50, "xqzj vkpw qqzx"]))
-    assert {lang for (lang,) in rows(identify_language(docs, model), "lang_pred")} <= set(model.languages)
-    assert rows(keep_identified(docs, model), "doc_id") == [(0,)]
+def test_text_in_no_learned_language_is_rejected(spark, data_root):
+    # It takes a real amount of training text before an unseen n-gram of familiar letters is a surprise.
+    samples = spark.read.parquet(str(data_root / "sf0.01/documents.parquet"))
+    model = train_language_model(samples)
+    strange = documents(spark, enumerate(["καλημέρα σε όλους " * 50, "xqzj vkpw qqzx"]))
+    assert {lang for (lang,) in rows(identify_language(strange, model), "lang_pred")} <= set(model.languages)
+    assert keep_identified(strange, model).count() == 0
+    assert keep_identified(samples, model).count() >= 995
 
 
 def test_the_whole_text_decides(model):
