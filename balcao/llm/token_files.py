@@ -123,7 +123,9 @@ def read_token_files(spark: SparkSession, path: str, start: int = 0, stop: int |
     stop, block_tokens = manifest["n_tokens"] if stop is None else stop, manifest["block_tokens"]
     numbers, starts = np.array(manifest["range_starts"], np.int64).reshape(-1, 2).T
     ranges = spark.createDataFrame(pa.table({"range": numbers.astype(np.int32), "range_start": starts}))
-    segments = _segments(folder).join(F.broadcast(ranges), "range").withColumn("start", F.expr("range_start + offset"))
+    wanted = numbers[(starts < stop) & (np.append(starts, manifest["n_tokens"])[1:] > start)].tolist() or [-1]
+    segments = _segments(folder).where(F.col("range").between(wanted[0], wanted[-1])).join(F.broadcast(ranges), "range")
+    segments = segments.withColumn("start", F.expr("range_start + offset"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
