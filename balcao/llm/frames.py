@@ -1,5 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def sample(rows: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` rows of a stored table, in the order of a hash of their ``id``.
+
+    The threshold keeps every task from offering that many.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "id"), 11) / 2.0**53
+    return rows.where(draw < (1.2 * limit + 50) / max(rows.count(), 1)).orderBy(draw, "id").limit(limit).toArrow()
+
+
 def with_facts(docs: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to ``facts``, a stored table with at most one row per ``key``.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.llm import ragged, vectors
-from balcao.llm.frames import stored
+from balcao.llm.frames import sample, stored
 from balcao.llm.tasks import Shared, as_struct, per_row
 
 SAMPLE_VALUES = 2**19
@@ -42,8 +42,8 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, pivots:
     ``SAMPLE_VALUES`` numbers, which affects the time taken and never the result.
     """
     rows = stored(vectors.contenders(candidates, k), "vectors")
-    count, width = vectors.count_and_width(rows)
-    points = vectors.matrix(vectors.sample(rows, count, max(SAMPLE_VALUES // width, 1))["vector"], width)
+    _, width = vectors.count_and_width(rows)
+    points = vectors.matrix(sample(rows, max(SAMPLE_VALUES // width, 1))["vector"], width)
     chosen = choose_pivots(points.astype(float), pivots)
     table = stored(_with_distances(rows, chosen), "pivot-table")
     regions = _Regions.measure(table, len(chosen))

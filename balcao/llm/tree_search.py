@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from balcao.llm import ragged, vectors
-from balcao.llm.frames import stored
+from balcao.llm.frames import sample, stored
 from balcao.llm.kmeans_tree import KMeansTree
 from balcao.llm.tasks import Shared, per_row, pieces
 
@@ -65,7 +65,7 @@ def build_index(candidates: DataFrame, k: int) -> TreeIndex:
     """Index every vector that can be among a query's best ``k``."""
     rows = stored(vectors.contenders(_nonzero(candidates), k), "vectors")
     count, width = vectors.count_and_width(rows)
-    points = vectors.matrix(vectors.sample(rows, count, max(SAMPLE_VALUES // width, 1))["vector"], width)
+    points = vectors.matrix(sample(rows, max(SAMPLE_VALUES // width, 1))["vector"], width)
     tree = KMeansTree(points, max(len(points) / (_LEAVES_PER_ROOT * math.sqrt(count or 1)), _MIN_LEAF_POINTS))
 
     shared = Shared(rows.sparkSession, tree)
@@ -80,7 +80,7 @@ def calibrate(index: TreeIndex, queries: DataFrame, recall: float) -> Calibratio
     if not 0 < recall <= 1:
         raise ValueError(f"the recall must be above 0 and at most 1, not {recall}")
     k, width = index.k, index.tree.width
-    probes = vectors.sample(queries, queries.count(), CALIBRATION_QUERIES)
+    probes = sample(queries, CALIBRATION_QUERIES)
     probes = dict(zip(probes["id"].to_pylist(), vectors.matrix(probes["vector"], width)))
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

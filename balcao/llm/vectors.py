@@ -1,4 +1,4 @@
-"""What the vector searches share: clean inputs, bounded samples, and comparing queries with candidates in tiles.
+"""What the vector searches share: clean inputs, and comparing queries with candidates in tiles.
 
 A search splits the space into regions and tells which of them each query must visit. Neighbouring small regions are
 packed into one cell, and a crowded cell is split by id into parts, so that a part has about ``TILE_VALUES`` numbers.
@@ -64,12 +64,6 @@ def count_and_width(vectors: DataFrame) -> tuple[int, int]:
     return tuple(vectors.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first())
 
 
-def sample(vectors: DataFrame, count: int, limit: int) -> pa.Table:
-    """At most ``limit`` of the ``count`` rows, chosen by a hash of the id."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "id"), 11) / 2.0**53
-    return vectors.where(draw < 1.2 * limit / max(count, 1)).orderBy(draw, "id").limit(limit).toArrow()
-
-
 def matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as the rows of a matrix. Missing components are 0; those beyond ``width`` would meet only zeros."""
     flat, bounds = ragged.from_lists(lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists)
