@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from balcao import schema
 from balcao.jobs import beach, csv_ingest, dashboard, etl, monthly_table, revision_merge
-from balcao.jobs.dashboard_input import SOURCE_FORMATS, read_dashboard_sales
+from balcao.jobs.dashboard_input import SOURCE_FORMATS, DashboardSales
 from balcao.jobs.incremental import IncrementalLoader
 from balcao.operators.filters import EVERYTHING, Selection
 from balcao.plans.catalog import named_queries
@@ -54,18 +54,19 @@ def _detail(
     spark: SparkSession, source: str, output: str | None = None, selection: Selection = EVERYTHING, **reading
 ) -> DataFrame:
     """Show a selection of the sales with dates and amounts as text; ``--output`` stores all its rows."""
-    chosen = read_dashboard_sales(spark, source, selection=selection, **reading)
+    chosen = DashboardSales(spark, source, **reading).select(selection)
     return _stored(selections.detail_report(chosen), output, source)
 
 
 def _metrics(spark: SparkSession, source: str, selection: Selection = EVERYTHING, **reading) -> DataFrame:
     """Show the rows, revenue, profit and average ticket of a selection of the sales."""
-    return selections.selection_metrics(read_dashboard_sales(spark, source, **reading), selection)
+    version = DashboardSales(spark, source, **reading)
+    return selections.selection_metrics(version.select(selection), out_of=version.select())
 
 
 def _one_filter(spark: SparkSession, source: str, selection: Selection = EVERYTHING, **reading) -> DataFrame:
     """Show revenue, cost and profit of a region or category: in total, per month and per category."""
-    chosen = read_dashboard_sales(spark, source, selection=selection, **reading)
+    chosen = DashboardSales(spark, source, **reading).select(selection)
     return selections.one_filter_dashboard(chosen).orderBy(F.desc("panel"), "item")
 
 

@@ -9,9 +9,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balcao.jobs.dashboard_input import MONTHLY, read_dashboard_sales
+from balcao.jobs.dashboard_input import MONTHLY, DashboardSales
 from balcao.jobs.etl import export_selection
-from balcao.operators.filters import EVERYTHING, Selection, filter_sales
+from balcao.operators.filters import EVERYTHING, Selection
 from balcao.reports.overview import overview_panels
 from balcao.reports.selections import detail_report, distinct_values, filter_cube, selection_metrics
 from balcao.rules import STANDARD_RATES, Rates
@@ -35,7 +35,7 @@ def refresh_overview(
     The panels are the partitions of one write, and so are committed together. Returns the published panels.
     """
     folder = output_folder(spark, output, source)
-    sales = read_dashboard_sales(spark, source, source_format, rates, date_format=date_format)
+    sales = DashboardSales(spark, source, source_format, rates, date_format).select()
     panels = overview_panels(sales, start, category)
     return replace_table(panels, folder / "panels", partition_by="panel").select(*panels.columns)
 
@@ -55,8 +55,8 @@ def publish_data_page(
     table as display text, and its ``download`` as CSV.
     """
     folder = output_folder(spark, output, source)
-    sales = read_dashboard_sales(spark, source, source_format, rates, date_format=date_format)
-    chosen = checkpoint(filter_sales(sales, selection))
+    version = DashboardSales(spark, source, source_format, rates, date_format)
+    sales, chosen = version.select(), checkpoint(version.select(selection))
     detail, *_ = side_by_side(
         spark,
         lambda: replace_table(detail_report(chosen), folder / "detail"),
@@ -77,5 +77,5 @@ def refresh_filter_cube(
 ) -> DataFrame:
     """Replace the table at ``output`` with the figures for every combination of filters, and return it."""
     folder = output_folder(spark, output, source)
-    sales = read_dashboard_sales(spark, source, source_format, rates, date_format=date_format)
+    sales = DashboardSales(spark, source, source_format, rates, date_format).select()
     return replace_table(filter_cube(sales), folder)

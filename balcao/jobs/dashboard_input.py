@@ -20,36 +20,40 @@ CURATED_CSV, MONTHLY, INCREMENTAL, REVISED = CURATED_FORMATS = ("curated-csv", "
 SOURCE_FORMATS = (*RAW_FORMATS, *CURATED_FORMATS)
 
 
-def read_dashboard_sales(
-    spark: SparkSession,
-    source: str,
-    source_format: str = PARQUET,
-    rates: Rates = STANDARD_RATES,
-    selection: Selection = EVERYTHING,
-    date_format: str | None = None,
-) -> DataFrame:
-    """The selected sales as the dashboard sees them.
+class DashboardSales:
+    """One version of the sales at ``source``: its files are listed once, however many selections are taken.
 
     Raw sales are curated by ``rates`` and ``date_format``. Curated ones keep their stored dates and amounts, and raise
-    ``FileNotFoundError`` unless they are complete. Of a monthly table only the period's months are read.
+    ``FileNotFoundError`` unless they are complete.
     """
-    if source_format in RAW_FORMATS:
-        raw = read_sales(spark, source, source_format, date_format)
-        sales = dashboard_sales(raw.where(selection.may_match_raw()), rates)
-    elif source_format == CURATED_CSV:
-        sales = read_curated_sales(spark, source)
-    else:
-        stored = _read_stored(spark, source, source_format, selection)
-        sales = strip_dimensions(stored.where(selection.may_match_unstripped()).selectExpr(*CURATED_SALES.names))
-    return filter_sales(sales, selection)
-
-
-def _read_stored(spark: SparkSession, source: str, source_format: str, selection: Selection) -> DataFrame:
-    if source_format == INCREMENTAL:
-        return read_loaded_sales(Folder(spark, source))
-    if source_format == REVISED:
-        return RevisableSales(Folder(spark, source)).read()
-    if source_format != MONTHLY:
-        raise ValueError(f"sales can't be read from the format {source_format}")
-    stored, start, end = read_monthly_table(spark, source), selection.start, selection.end
-    return stored.where(F.col("sale_month").between(str(start)[:7], str(end)[:7])) if start and end else stored
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        source_format: str = PARQUET,
+        rates: Rates = STANDARD_RATES,
+        date_format: str | None = None,
+    ):
+        self._format, self._rates = source_format, rates
+        if source_format == CURATED_CSV:
+            self._rows = read_curated_sales(spark, source)
+        elif source_format == MONTHLY:
+            self._rows = read_monthly_table(spark, source)
+        elif source_format == INCREMENTAL:
+            self._rows = read_loaded_sales(Folder(spark, source))
+        elif source_format == REVISED:
+            self._rows = RevisableSales(Folder(spark, source)).read()
+        else:
+            self._rows = read_sales(spark, source, source_format, date_format)
+
+    def select(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The selected sales as the dashboard sees them. Of a monthly table only the period's months are read."""
+        rows = self._rows
+        if self._format == MONTHLY and selection.start and selection.end:
+            rows = rows.where(F.col("sale_month").between(str(selection.start)[:7], str(selection.end)[:7]))
+        if self._format in RAW_FORMATS:
+            rows = dashboard_sales(rows.where(selection.may_match_raw()), self._rates)
+        elif self._format != CURATED_CSV:
+            rows = strip_dimensions(rows.where(selection.may_match_unstripped()).selectExpr(*CURATED_SALES.names))
+        return filter_sales(rows, selection)

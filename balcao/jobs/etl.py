@@ -6,7 +6,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from balcao.jobs.dashboard_input import read_dashboard_sales
+from balcao.jobs.dashboard_input import DashboardSales
 from balcao.operators.cleaning import with_iso_dates
 from balcao.operators.date_checks import strict_date_gate
 from balcao.operators.enrichment import curate_sales
@@ -102,4 +102,4 @@ def run_selection_export(
 ) -> DataFrame:
     """Export a selection of the sales at ``source`` as CSV."""
     output_folder(spark, output, source)
-    return export_selection(read_dashboard_sales(spark, source, source_format, rates, selection, date_format), output)
+    return export_selection(DashboardSales(spark, source, source_format, rates, date_format).select(selection), output)

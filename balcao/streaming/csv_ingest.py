@@ -110,7 +110,7 @@ class DatedDeliveryStream(PricingStream):
     def _load(self, files: DataFrame, batch: int) -> None:
         judged = CsvDelivery(checkpoint(content_records(files))).judged()
         stored = replace_table(judged, self.folder / "records" / f"batch={batch}", partition_by="outcome")
-        formats = files.select("file_id", "date_format")
+        formats = checkpoint(files.select("file_id", "date_format"))
         size = formats.selectExpr(f"sum({_BYTES_PER_FILE} + coalesce(octet_length(date_format), 0))").first()[0] or 0
         sales = join_lookup(accepted_sales(stored), formats, ["file_id"], lookup_bytes=size, spread_by=["line_no"])
         dated = sales.withColumn("data_venda", as_iso_text("data_venda", "date_format")).drop("date_format")

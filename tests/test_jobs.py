@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from balcao.jobs import csv_ingest, dashboard, etl, monthly_table
-from balcao.jobs.dashboard_input import CURATED_FORMATS, read_dashboard_sales
+from balcao.jobs.dashboard_input import CURATED_FORMATS, DashboardSales
 from balcao.jobs.incremental import IncrementalLoader, Load, plan_loads
 from balcao.jobs.revision_merge import RevisableSales, run_revision_merge
 from balcao.operators.filters import Selection
@@ -117,7 +117,7 @@ def test_overview_refresh_replaces_every_panel(spark, source_of, output):
 @pytest.mark.parametrize("source_format", CURATED_FORMATS)
 def test_the_dashboard_reads_every_stored_form_of_day_first_sales(spark, tmp_path, source_of, output, source_format):
     with pytest.raises(FileNotFoundError):
-        read_dashboard_sales(spark, output, source_format)
+        DashboardSales(spark, output, source_format)
     source = source_of(sale(1, data_venda="03/04/2024 10:30:00", loja=" Loja Sul"), sale(2, data_venda="2024-04-03"))
     none, day_first = write_parquet(tmp_path / "none.parquet", [], SALE_REVISIONS), {"date_format": "dd/MM/yyyy"}
     store = {
@@ -127,7 +127,7 @@ def test_the_dashboard_reads_every_stored_form_of_day_first_sales(spark, tmp_pat
         "revised": lambda: run_revision_merge(spark, source, none, output, **day_first),
     }
     store[source_format]()
-    assert rows(read_dashboard_sales(spark, output, source_format), "data_venda", "loja", "lucro_venda") == [
+    assert rows(DashboardSales(spark, output, source_format).select(), "data_venda", "loja", "lucro_venda") == [
         (datetime(2024, 4, 3, 10, 30), "Loja Sul", 27.5),
         (None, "Loja Orvalume", 27.5),
     ]

@@ -99,6 +99,22 @@ def test_clustered_vectors_visit_fewer_cells_than_shapeless_ones():
     assert len(query) < 2 * 1000
 
 
+def test_the_probed_share_falls_as_the_rows_grow(spark):
+    rng, shares = np.random.default_rng(0), []
+    for count in (1_000, 12_000):
+        points, queries = rng.normal(size=(count, 32)), rng.normal(size=(100, 32))
+        index = NeighborIndex(examples(spark, points), recall=0.75)
+        found = [ids for _, ids in rows(index.search(examples(spark, queries)), "id", "neighbors.id")]
+        nearest, _ = geometry.ExactSearch(points, 3).nearest(queries)
+        assert np.mean([np.isin(ids, true_ids) for ids, true_ids in zip(found, nearest)]) >= 0.7
+        shares.append(index.cells.probes / index.cells.count)
+    assert shares[1] < 0.6 * shares[0]
+
+
+def test_an_exact_search_forms_no_clusters_that_it_could_not_skip(spark):
+    assert NeighborIndex(examples(spark, np.random.default_rng(0).normal(size=(5_000, 32)))).cells.count == 1
+
+
 @pytest.mark.parametrize("shape, width", [("grid of ties", 3), ("outliers", 2), ("cloud", 12)])
 def test_search_across_shards_and_lanes(spark, at_scale, monkeypatch, shape, width):
     monkeypatch.setattr(tiles, "TILE_VALUES", 40 * width)

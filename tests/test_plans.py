@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from balcao.functions.text import WHITE_SPACE
-from balcao.jobs.dashboard_input import read_dashboard_sales
+from balcao.jobs.dashboard_input import DashboardSales
 from balcao.jobs.monthly_table import publish_monthly_table, read_monthly_table
 from balcao.operators.csv_records import CsvDelivery
 from balcao.operators.skew import probably_among
@@ -114,7 +114,7 @@ def test_one_month_is_read_alone(spark, data_dir, tmp_path):
     publish_monthly_table(spark, f"{data_dir}/raw_sales.parquet", str(tmp_path))
     plan = final_plan(read_monthly_table(spark, str(tmp_path)).where("sale_month = '2024-11'"))
     assert re.search(r"PartitionFilters: \[[^]]*= 2024-11", plan)
-    chosen = read_dashboard_sales(spark, str(tmp_path), "monthly", selection=inputs.FLAGSHIP_SELECTION)
+    chosen = DashboardSales(spark, str(tmp_path), "monthly").select(inputs.FLAGSHIP_SELECTION)
     assert re.search(r"PartitionFilters: \[[^]]*>= 2023-03[^]]*<= 2024-11", final_plan(chosen))
 
 
