@@ -9,7 +9,6 @@ Candidates with the same two nearest pivots form a region. A query first searche
 score there is a floor, and the query is then sent only to the cells whose ranges of pivot distances can reach it.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
