@@ -50,13 +50,15 @@ def with_absence_marks(declared: StructType) -> StructType:
 
 
 def refuse_absent_columns(marked: DataFrame) -> DataFrame:
-    """Rows read ``with_absence_marks``, in which using an absent column fails the query and names the file."""
+    """Rows read ``with_absence_marks``, in which using an absent column fails the query and names the file.
+
+    A type without a mark, such as a flag, can't tell an absent value from a null one, so it may have neither.
+    """
 
     def guarded(field: StructField) -> str:
-        if _kind(field) not in _ABSENT:
-            return field.name
+        mark = _ABSENT.get(_kind(field), "NULL")
         failure = f"raise_error(concat(_metadata.file_path, ' lacks the column {field.name}'))"
-        return f"if({field.name} = {_ABSENT[_kind(field)]}, {failure}, {field.name}) AS {field.name}"
+        return f"if({field.name} <=> {mark}, {failure}, {field.name}) AS {field.name}"
 
     return marked.selectExpr(*map(guarded, marked.schema))
 
