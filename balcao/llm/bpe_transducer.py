@@ -12,7 +12,7 @@ Building every state ahead of time is out of reach, so each transition is worked
 import math
 from itertools import pairwise
 
-MAX_TRANSITIONS = 400_000
+MAX_TRANSITIONS = 300_000
 
 _END = 256  # The input symbol after the last byte of a piece.
 _SYMBOLS = 257

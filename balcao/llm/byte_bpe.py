@@ -20,6 +20,7 @@ from balcao.llm.tasks import Shared, as_struct, per_row
 from balcao.llm.utf8_stream import Utf8Stream
 from balcao.llm.word_cache import SPLIT_PATTERN, WordCache
 
+CACHED_WORDS = 500_000
 DECODE_CHUNK_TOKENS = 512
 
 
@@ -35,7 +36,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._transducer = MergeTransducer(ranks)
         self._pattern = regex.compile(pattern)
-        self._cache = WordCache(self._encode_each) if pattern == SPLIT_PATTERN else None
+        self._cache = WordCache(self._encode_each, CACHED_WORDS) if pattern == SPLIT_PATTERN else None
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 

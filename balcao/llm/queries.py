@@ -25,6 +25,7 @@ from balcao.llm import (
 )
 from balcao.llm.frames import among, stored
 from balcao.llm.identifiers import IDENTIFIERS
+from balcao.llm.tasks import use_small_batches
 from balcao.operators.skew import spread
 from balcao.sources.folders import scratch_path
 from balcao.sources.tables import table_path
@@ -37,6 +38,7 @@ _IS_HELD_OUT = "crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 4 <=> 2"
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus, dealt over all cores if it is stored in too few files to keep them busy."""
+    use_small_batches(spark)
     return spread(_read(spark, data_dir, "documents"), "doc_id")
 
 

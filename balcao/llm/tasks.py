@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 PIECE_BYTES = 4 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 Value = TypeVar("Value")
 
@@ -30,6 +32,15 @@ class Shared(Generic[Value]):
         return box["value"]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 2 MiB at a time, unless it has a setting of its own.
+
+    A batch is held several times over outside the heap, and by default one of documents is tens of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+
+
 def pieces(batches: Iterable[Rows]) -> Iterator[Rows]:
     """The same rows in slices of at most ``PIECE_BYTES``. A row that is larger than that is a slice of its own."""
     for batch in batches:
@@ -38,6 +49,7 @@ def pieces(batches: Iterable[Rows]) -> Iterator[Rows]:
             yield from pieces([batch[:middle], batch[middle:]])
         elif len(batch):
             yield batch
+            pa.default_memory_pool().release_unused()  # A worker lives on, and would keep its peak for good.
 
 
 def as_struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:

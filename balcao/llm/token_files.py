@@ -29,6 +29,7 @@ from balcao.sources.folders import Folder
 
 BLOCK_TOKENS = 2**20
 SEGMENT_TOKENS = 4 * BLOCK_TOKENS
+CACHED_WORDS = 1_000_000
 
 _MANIFEST = "manifest.json"
 _SEGMENTS = """range int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>,
@@ -53,7 +54,7 @@ class BatchTokenizer:
         splitter = settings.get("pre_tokenizer") or {}
         by_word = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         by_word = by_word and not splitter.get("add_prefix_space") and not settings.get("normalizer")
-        self._cache = WordCache(self._encode_words) if by_word else None
+        self._cache = WordCache(self._encode_words, CACHED_WORDS) if by_word else None
         self._added = "|".join(rf"\Q{token['content']}\E" for token in settings.get("added_tokens", []))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

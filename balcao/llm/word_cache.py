@@ -12,25 +12,23 @@ from balcao.llm import ragged
 # symbols with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MAX_CACHED_WORDS = 1_000_000
-
 # The first UTF-8 bytes of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _NEVER_SPACE = np.array([byte > 0x20 and byte not in _WIDE_SPACE_LEADS for byte in range(256)])
 
 
 class WordCache:
-    """Gives whole texts the ids that ``encode`` would, but calls it only for words that it hasn't met lately."""
+    """Gives whole texts the ids that ``encode`` would, but calls it only for words that it doesn't remember."""
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], capacity: int):
+        self._encode, self._capacity = encode, capacity
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if len(self._words) > MAX_CACHED_WORDS:
+        if len(self._words) > self._capacity:
             # Frequent words tend to be met first, so the older half is the one worth keeping.
-            self._words, self._ids = self._words[: MAX_CACHED_WORDS // 2], self._ids[: MAX_CACHED_WORDS // 2]
+            self._words, self._ids = self._words[: self._capacity // 2], self._ids[: self._capacity // 2]
         words, bounds = _cut(texts)
         coded = words.dictionary_encode()
         slots = self._slots(coded.dictionary)

@@ -64,7 +64,7 @@ def test_lookahead_does_not_grow_with_the_piece(ranks, library):
 
 
 def test_a_full_word_cache_changes_nothing(ranks, library, monkeypatch):
-    monkeypatch.setattr("balcao.llm.word_cache.MAX_CACHED_WORDS", 4)
+    monkeypatch.setattr("balcao.llm.byte_bpe.CACHED_WORDS", 4)
     codec = ByteBpe(ranks)
     for text in ("one two three four five six", "six one seven", "two eight one nine ten"):
         assert codec.encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
