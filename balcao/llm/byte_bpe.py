@@ -23,6 +23,16 @@ from balcao.llm.word_cache import SPLIT_PATTERN, WordCache
 CACHED_WORDS = 500_000
 DECODE_CHUNK_TOKENS = 512
 
+# The code points of the letters and digits that Unicode added after version 16. The tokenizer libraries split by that
+# version, in which these are unassigned, whereas ``regex`` already knows them.
+_LATER_ADDITIONS = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168
+    1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_LATER_CHARACTER = regex.compile(regex.sub(r"(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{_LATER_ADDITIONS}]"))
+_UNASSIGNED = "\uffff"
+
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """The vocabulary in a ``.tiktoken`` file, each line of which is a token in Base64 and its rank."""
@@ -64,11 +74,17 @@ class ByteBpe:
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         ids, bounds = [], [0]
         for text in texts:
-            for piece in self._pattern.findall(text):
+            for piece in self._split(text):
                 ids += self._transducer.encode(piece.encode())
             bounds.append(len(ids))
         return ragged.to_lists(np.array(ids, np.int32), np.array(bounds))
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _LATER_CHARACTER.search(text):
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(_LATER_CHARACTER.sub(_UNASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
 
 def encode_texts(docs: DataFrame, codec: ByteBpe) -> DataFrame:
     """Add ``token_ids``, for which each match of the split pattern is encoded separately. A null text has no ids."""

@@ -1,9 +1,11 @@
 import hashlib
 import random
+import sys
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,6 +46,14 @@ def test_ids_equal_the_library_and_decode_again(codec, library, texts):
     assert codec.decode(ids).to_pylist() == texts
 
 
+def test_letters_and_digits_are_those_that_the_library_knows(codec, library):
+    # A contraction stays whole after a letter or a digit, and loses its apostrophe to any other character.
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"{character}'s" for character in characters]
+    found = codec.encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != library.encode_ordinary(text)] == []
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_any_ranking_is_followed_even_with_unreachable_tokens(seed):
     draw = random.Random(seed)
