@@ -19,8 +19,9 @@ from balcao.plans.catalog import named_queries
 from balcao.reports import selections, takings
 from balcao.rules import Rates
 from balcao.session import build_session
-from balcao.sources.folders import output_folder
+from balcao.sources.folders import Folder, output_folder
 from balcao.sources.tables import read_parquet, replace_table
+from balcao.sources.versions import current_path
 from balcao.streaming import sales
 from balcao.streaming.base import Pace, PricingStream
 from balcao.streaming.beach import BeachRequestStream
@@ -96,6 +97,14 @@ def _load(spark: SparkSession, source: str, output: str, until: datetime, **pric
     return loader.monthly_revenue().orderBy("month_end")
 
 
+def _locate(spark: SparkSession, output: str) -> None:
+    """Print the folder that holds the current files of an output, for other tools to read."""
+    folder = current_path(spark, output)
+    if not Folder(spark, folder).exists():
+        raise FileNotFoundError(f"there is nothing at {output}")
+    print(folder)
+
+
 def _beach_evaluate(spark: SparkSession, observations: str, **parameters) -> DataFrame:
     """Split the observations, fit the classifier and show its hold-out accuracy."""
     return beach.train_and_evaluate(read_parquet(spark, observations, schema.BEACH_OBSERVATIONS), **parameters)
@@ -124,6 +133,7 @@ _BUNDLES = {"selection": Selection, "pace": Pace}
 # Per command: the function that runs it, and its arguments, which are named like the function's parameters.
 COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], str]] = {
     "query": (_query, "name data_dir --output"),
+    "locate": (_locate, "output"),
     "etl": (etl.run_sales_etl, f"source output {_READING}"),
     "strict-load": (etl.run_strict_load, f"source output day {_CURATING}"),
     "land-csv": (csv_ingest.land_csv_files, "source output"),

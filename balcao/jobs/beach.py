@@ -12,6 +12,7 @@ from balcao.learning.prototypes import fit_prototypes
 from balcao.schema import BEACH_OBSERVATIONS, BEACH_REQUESTS
 from balcao.sources.folders import output_folder
 from balcao.sources.tables import read_parquet, replace_table
+from balcao.sources.versions import current_path
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +90,8 @@ def run_prototype_fit(spark: SparkSession, observations: str, output: str, count
 
 def load_prototype_model(spark: SparkSession, path: str) -> NeighborIndex:
     """Stored prototypes as an index for ``classify_requests``, which then predicts by the nearest one."""
-    return NeighborIndex(assemble_features(spark.read.parquet(path), "prototype_id", FEATURES, "label"), k=1)
+    prototypes = spark.read.parquet(current_path(spark, path))
+    return NeighborIndex(assemble_features(prototypes, "prototype_id", FEATURES, "label"), k=1)
 
 
 def _with_verdict(index: NeighborIndex, points: DataFrame) -> DataFrame:

@@ -5,19 +5,19 @@ are listed once, so all outputs of a run show the same version of the data even
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from balcao.jobs.dashboard_input import MONTHLY, DashboardSales
-from balcao.jobs.etl import export_selection
 from balcao.operators.filters import EVERYTHING, Selection
 from balcao.reports.overview import overview_panels
 from balcao.reports.selections import detail_report, distinct_values, filter_cube, selection_metrics
 from balcao.rules import STANDARD_RATES, Rates
+from balcao.sources.csv_files import write_csv
 from balcao.sources.folders import checkpoint, output_folder, side_by_side
 from balcao.sources.sales import PARQUET
-from balcao.sources.tables import replace_table
+from balcao.sources.tables import replace_table, write_table
+from balcao.sources.versions import new_version
 
 
 def refresh_overview(
@@ -52,18 +52,19 @@ def publish_data_page(
     """Publish the data page for a selection, in place of the earlier one. Returns the published detail table.
 
     Under ``output`` it has the filters' ``menus`` over all sales, the selection's ``figures``, its whole ``detail``
-    table as display text, and its ``download`` as CSV.
+    table as display text, and its ``download`` as CSV. Readers get all four at once or keep the earlier page.
     """
     folder = output_folder(spark, output, source)
     version = DashboardSales(spark, source, source_format, rates, date_format)
     sales, chosen = version.select(), checkpoint(version.select(selection))
-    detail, *_ = side_by_side(
-        spark,
-        lambda: replace_table(detail_report(chosen), folder / "detail"),
-        lambda: replace_table(selection_metrics(chosen, out_of=sales), folder / "figures"),
-        lambda: replace_table(distinct_values(sales), folder / "menus"),
-        partial(export_selection, chosen, (folder / "download").path),
-    )
+    with new_version(folder) as page:
+        detail, *_ = side_by_side(
+            spark,
+            lambda: write_table(detail_report(chosen), page / "detail"),
+            lambda: write_table(selection_metrics(chosen, out_of=sales), page / "figures"),
+            lambda: write_table(distinct_values(sales), page / "menus"),
+            lambda: write_csv(chosen.drop("row_id"), (page / "download").path),
+        )
     return detail
 
 

@@ -5,6 +5,7 @@ from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from balcao.jobs.dashboard_input import DashboardSales
 from balcao.operators.cleaning import with_iso_dates
@@ -13,13 +14,17 @@ from balcao.operators.enrichment import curate_sales
 from balcao.operators.filters import EVERYTHING, Selection, filter_sales
 from balcao.operators.skew import spread
 from balcao.rules import STANDARD_RATES, Rates
+from balcao.schema import CURATED_SALES, RAW_SALES
 from balcao.sources.csv_files import read_csv, write_csv, write_curated_sales
-from balcao.sources.folders import output_folder
+from balcao.sources.folders import Folder, output_folder
 from balcao.sources.sales import PARQUET, read_sales
-from balcao.sources.tables import read_received, replace_table
+from balcao.sources.tables import read_partitions, read_received, replace_table
+from balcao.sources.versions import current_partitions, new_version
 
 log = logging.getLogger(__name__)
 
+_DELIVERED = StructType([*CURATED_SALES, RAW_SALES["received_at"], StructField("received_date", DateType())])
+
 
 class RowCountMismatch(RuntimeError):
     """An output doesn't hold as many rows as its input."""
@@ -46,14 +51,17 @@ def run_sales_etl(
 ) -> DataFrame:
     """Curate the raw sales at ``source`` (``parquet`` or ``csv``) and replace the curated CSV at ``output``.
 
-    Returns the curated sales themselves. Read back from CSV, text such as ``NA`` could not be told from null.
+    The earlier output stands until every row of the new one has been read back. Returns the curated sales themselves;
+    read from CSV, text such as ``NA`` could not be told from null.
     """
-    output_folder(spark, output, source)
+    folder = output_folder(spark, output, source)
     raw, rows_read = read_sales(spark, source, source_format, date_format), Observation()
     curated = curate_sales(raw, rates)
     counted = spread(raw, "row_id").observe(rows_read, F.expr("count(*) AS sales"))
-    write_curated_sales(curate_sales(counted, rates), output)
-    confirm_row_count(rows_read.get.get("sales", 0), read_csv(spark, output, curated.schema).count(), output)
+    with new_version(folder) as export:
+        write_curated_sales(curate_sales(counted, rates), export.path)
+        written = read_csv(spark, export.path, curated.schema).count()
+        confirm_row_count(rows_read.get.get("sales", 0), written, export.path)
     return curated
 
 
@@ -81,14 +89,23 @@ def run_strict_load(
     return replace_table(curate_sales(delivery, rates), folder)
 
 
+def read_strict_loads(spark: SparkSession, output: str) -> DataFrame:
+    """The sales of every day that ``run_strict_load`` has stored at ``output``, with their ``received_date``."""
+    table = Folder(spark, output)
+    if not (days := current_partitions(table)):
+        raise FileNotFoundError(f"no delivery has been loaded into {output} yet")
+    return read_partitions(table, days.values(), _DELIVERED)
+
+
 def export_selection(sales: DataFrame, output: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Replace the CSV at ``output`` with the selected dashboard sales, unformatted and without the row index.
 
     Returns the rows as read back from the export.
     """
     chosen = filter_sales(sales, selection).drop("row_id")
-    write_csv(chosen, output)
-    return read_csv(sales.sparkSession, output, chosen.schema)
+    with new_version(Folder(sales.sparkSession, output)) as export:
+        write_csv(chosen, export.path)
+    return read_csv(sales.sparkSession, export.path, chosen.schema)
 
 
 def run_selection_export(

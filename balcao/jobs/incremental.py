@@ -6,8 +6,9 @@ Under the output location, load ``n`` owns three things, written in this order:
 * ``monthly/load_number=n``: the monthly revenue table as it stands after the load;
 * ``ledger/load-n.json``: the record that the load is complete.
 
-A load that stopped has no ledger entry and simply rewrites its own folders. Loads cover adjoining spans of arrival
-time, so no sale is stored twice, and a late sale still adds to the month in which it was made.
+Each attempt first notes its span of arrival time. A load that stopped after storing its sales is thus finished with
+the same span, and one that stopped earlier has left nothing. Loads cover adjoining spans, so no sale is stored twice,
+and a late sale still adds to the month in which it was made.
 """
 
 import logging
@@ -27,7 +28,7 @@ from balcao.reports.revenue import monthly_totals
 from balcao.rules import STANDARD_RATES, Rates
 from balcao.sources.folders import Folder, output_folder
 from balcao.sources.ledger import Ledger
-from balcao.sources.tables import read_received, replace_table
+from balcao.sources.tables import read_received, store_once
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +43,13 @@ class Load:
     start: datetime | None
     end: datetime | None
 
+    @classmethod
+    def from_entry(cls, number: int, entry: dict) -> "Load":
+        return cls(number, *(entry[side] and datetime.fromisoformat(entry[side]) for side in ("start", "end")))
+
+    def as_entry(self) -> dict:
+        return {"start": self.start and self.start.isoformat(), "end": self.end and self.end.isoformat()}
+
 
 def plan_loads(cutoffs: Sequence[datetime], take_rest: bool = False) -> list[Load]:
     """One load up to each cutoff. ``take_rest`` adds a last one without an end, which no other can follow."""
@@ -69,7 +77,7 @@ class IncrementalLoader:
     ):
         self._spark, self._source, self._rates, self._date_format = spark, source, rates, date_format
         self._folder = output_folder(spark, output, source)
-        self._ledger = _ledger(self._folder)
+        self._ledger, self._attempts = _ledger(self._folder), Ledger(self._folder / "ledger", "attempt")
 
     def run(self, loads: Sequence[Load]) -> list[Load]:
         """Run those of the loads that aren't complete yet, in order, and return them."""
@@ -84,11 +92,12 @@ class IncrementalLoader:
         return done
 
     def load_until(self, cutoff: datetime) -> list[Load]:
-        """Load what was received between the last complete load and ``cutoff``, which must have passed."""
+        """Finish a load that stopped, then load what was received from there to ``cutoff``, which must have passed."""
+        resumed = self.run([stopped]) if (stopped := self._stopped_load()) else []
         last = self.last_load() or Load(0, None, None)
         if last.end is not None and cutoff <= last.end:
-            return []
-        return self.run([Load(last.number + 1, last.end, cutoff)])
+            return resumed
+        return resumed + self.run([Load(last.number + 1, last.end, cutoff)])
 
     def last_load(self) -> Load | None:
         """The latest load in the ledger."""
@@ -110,13 +119,23 @@ class IncrementalLoader:
         return changed.selectExpr("load_number", "* EXCEPT (load_number)")
 
     def _recorded(self, number: int) -> Load:
-        span = self._ledger.read(number)
-        return Load(number, *(span[side] and datetime.fromisoformat(span[side]) for side in ("start", "end")))
+        return Load.from_entry(number, self._ledger.read(number))
+
+    def _stopped_load(self) -> Load | None:
+        """The load that has stored its sales but isn't complete, if there is one."""
+        number = self._ledger.last() + 1
+        if not self._part("sales", number).exists():
+            return None
+        return Load.from_entry(number, self._attempts.read(self._attempts.last()))
 
     def _load(self, load: Load) -> None:
+        if (stopped := self._stopped_load()) is None:
+            self._attempts.append(load.as_entry())
+        elif stopped != load:
+            raise ValueError(f"{stopped} has stored its sales and must be finished first")
         received = spread(read_received(self._spark, self._source, load.start, load.end), "row_id")
         curated = curate_sales(with_iso_dates(received, self._date_format), self._rates)
-        stored = replace_table(curated, self._part("sales", load.number))
+        stored = store_once(curated, self._part("sales", load.number))
 
         months = monthly_totals(stored).withColumn("is_new", F.lit(True))
         if load.number > 1:
@@ -128,10 +147,9 @@ class IncrementalLoader:
             F.expr("sum(sales_count) AS rows_after"),
             money_sum("gross_revenue").alias("gross_after"),
         )
-        replace_table(updated, self._part("monthly", load.number))
+        store_once(updated, self._part("monthly", load.number))
 
-        span = {"start": load.start and load.start.isoformat(), "end": load.end and load.end.isoformat()}
-        self._ledger.write(load.number, span)
+        self._ledger.write(load.number, load.as_entry())
         log.info("load %d is complete", load.number)
 
     def _part(self, table: str, number: int) -> Folder:

@@ -1,4 +1,7 @@
-"""The curated sales stored by month, so that one month can be read or rebuilt alone."""
+"""The curated sales stored by month, so that one month can be read or rebuilt alone.
+
+A published table has its ``months``. One that was rebuilt since lies under ``rebuilt`` and is read from there instead.
+"""
 
 import re
 
@@ -13,7 +16,8 @@ from balcao.rules import STANDARD_RATES, Rates
 from balcao.schema import CURATED_SALES
 from balcao.sources.folders import Folder, output_folder
 from balcao.sources.sales import read_sales
-from balcao.sources.tables import replace_table
+from balcao.sources.tables import read_partitions, replace_table, write_table
+from balcao.sources.versions import current_partitions, current_version, has_version, new_version
 
 UNDATED = "undated"
 
@@ -29,7 +33,8 @@ def publish_monthly_table(
     """
     folder = output_folder(spark, output, source)
     sales = _with_month(read_sales(spark, source, date_format=date_format)).hint("rebalance", "sale_month")
-    replace_table(curate_sales(sales, rates), folder, partition_by="sale_month")
+    with new_version(folder) as table:
+        write_table(curate_sales(sales, rates), table / "months", partition_by="sale_month")
 
 
 def rebuild_month(
@@ -48,12 +53,17 @@ def rebuild_month(
     if month != UNDATED:
         raw = raw.where(F.col("data_venda").startswith(month))  # Lets Parquet skip the other months.
     sales = _with_month(raw).where(F.col("sale_month") == month).drop("sale_month").hint("rebalance")
-    replace_table(curate_sales(sales, rates), folder / f"sale_month={month}")
+    replace_table(curate_sales(sales, rates), folder / "rebuilt" / f"sale_month={month}")
 
 
 def read_monthly_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored sales. A filter on ``sale_month`` reads only that month's files."""
-    return spark.read.schema(_STORED).parquet(_published(Folder(spark, path)).path)
+    table = _published(Folder(spark, path))
+    sales = spark.read.schema(_STORED).parquet((table / "months").path)
+    if not (rebuilt := current_partitions(table / "rebuilt")):
+        return sales
+    untouched = sales.where(~F.col("sale_month").isin(*rebuilt))
+    return untouched.union(read_partitions(table / "rebuilt", rebuilt.values(), _STORED))
 
 
 def control_totals(stored: DataFrame) -> DataFrame:
@@ -72,6 +82,6 @@ def _with_month(raw: DataFrame) -> DataFrame:
 
 
 def _published(folder: Folder) -> Folder:
-    if not folder.is_complete():
+    if not has_version(folder):
         raise FileNotFoundError(f"no complete monthly table at {folder.path}; publish it first")
-    return folder
+    return current_version(folder)

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import DataStreamReader
 from balcao.functions.csv_fields import RECORD, closes_quote, field_count, opens_quote
 from balcao.schema import SALE_COLUMNS
 from balcao.sources.folders import checkpoint
+from balcao.sources.versions import current_path
 
 # Tasks receive this module with the function that they run, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,7 +45,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the CSV files at ``path``."""
-    return as_records(read_lines(spark.read, path))
+    return as_records(read_lines(spark.read, current_path(spark, path)))
 
 
 def as_records(scanned: DataFrame) -> DataFrame:

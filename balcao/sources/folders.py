@@ -20,6 +20,17 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._hadoop()[1].getName()
+
+    @property
+    def parent(self) -> "Folder | None":
+        """The folder that this one lies in; None for the root of a file system."""
+        file_system, path = self._hadoop()
+        above = file_system.makeQualified(path).getParent()
+        return None if above is None else Folder(self.spark, above.toString())
+
     def exists(self) -> bool:
         file_system, path = self._hadoop()
         return file_system.exists(path)
@@ -54,15 +65,20 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Add a small text file that appears whole or not at all."""
-        file_system, draft = (self / f"_draft-{uuid.uuid4().hex}")._hadoop()
-        stream = file_system.create(draft, False)
+        draft = self / unique_name("_draft")
+        file_system, path = draft._hadoop()
+        stream = file_system.create(path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        _, final = (self / name)._hadoop()
-        if not file_system.rename(draft, final):
-            raise OSError(f"could not write {name} in {self.path}")
+        draft.rename(self / name)
+
+    def rename(self, target: "Folder") -> None:
+        """Give a draft its final name, which must be free."""
+        file_system, path = self._hadoop()
+        if target.exists() or not file_system.rename(path, target._hadoop()[1]):
+            raise OSError(f"could not create {target.path}; is another run writing there?")
 
     def _qualified(self) -> str:
         file_system, path = self._hadoop()
@@ -73,6 +89,11 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def unique_name(label: str) -> str:
+    """A file name that no other run or attempt uses."""
+    return f"{label}-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, output: str, *sources: str) -> Folder:
     """A job's output location, refused if writing there could touch one of its inputs."""
     folder = Folder(spark, output)
@@ -97,7 +118,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new location in the shared folder for the output of one run."""
-    return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark).rstrip('/')}/{unique_name(label)}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from balcao.operators import skew
-from balcao.sources.folders import Folder
+from balcao.sources.folders import Folder, unique_name
 from balcao.sources.ledger import Ledger
-from balcao.sources.tables import replace_table
+from balcao.sources.tables import write_table
 
 _BYTES_PER_KEY = 48  # In the hash table of a broadcast join, apart from the key's own text.
 
@@ -108,10 +108,10 @@ class KeyedTable:
         self._ledger.write(number, asdict(commit))
 
     def _store(self, rows: DataFrame) -> tuple[int, str, DataFrame]:
-        """Write the rows for the next commit, over whatever an unfinished attempt left there."""
+        """Write the rows for the next commit, apart from whatever an unfinished attempt left."""
         number = self._ledger.last() + 1
-        name = f"rows-{number}"
-        return number, name, replace_table(rows, self.folder / name)
+        name = unique_name(f"rows-{number}")
+        return number, name, write_table(rows, self.folder / name)
 
     def _scan(self, commit: _Commit, names: Iterable[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType.fromJson(commit.schema))

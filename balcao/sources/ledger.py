@@ -28,6 +28,9 @@ class Ledger:
     def write(self, number: int, entry: dict) -> None:
         self.folder.write_note(self._name(number), json.dumps(entry))
 
+    def append(self, entry: dict) -> None:
+        self.write(self.last() + 1, entry)
+
     def _has(self, number: int) -> bool:
         return (self.folder / self._name(number)).exists()
 

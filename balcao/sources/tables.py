@@ -1,6 +1,6 @@
-"""Parquet tables: reading under a declared schema, and replacing a job's earlier output."""
+"""Parquet tables: reading under a declared schema, and writing in ways that a stopped run can repeat."""
 
-import re
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from balcao import schema
 from balcao.functions.text import sql_text
 from balcao.sources.column_checks import require_columns_in_every_file
-from balcao.sources.folders import Folder
+from balcao.sources.folders import Folder, unique_name
+from balcao.sources.versions import current_path, new_version
 
 TABLE_SCHEMAS = {
     "raw_sales": schema.RAW_SALES,
@@ -25,9 +26,7 @@ TABLE_SCHEMAS = {
 }
 
 _MAX_NAMED_FILES = 20_000
-
-# What a finished or interrupted Spark write leaves in its folder: part files, partition folders and markers.
-_SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_.*|\.spark-staging-.*|\..*\.crc")
+_RENAMED = "_RENAMED"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,9 +41,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read with the declared schema; raises ``SchemaError`` if any file lacks one of its columns."""
+    is_file = Folder(spark, path).is_file()
+    path = path if is_file else current_path(spark, path)
     found = spark.read.parquet(path)
     schema.require_columns(found.columns, declared.names, path)
-    if not Folder(spark, path).is_file():
+    if not is_file:
         require_columns_in_every_file(spark, path, declared)
     if all(found.schema[field.name].dataType == field.dataType for field in declared):
         return found.selectExpr(*declared.names)  # The same table, without listing its files a second time.
@@ -69,16 +70,43 @@ def read_received(spark: SparkSession, path: str, start: datetime | None, end: d
     return sales.where(f"_metadata.file_path IN ({', '.join(map(sql_text, files)) or 'NULL'})")
 
 
-def replacing_writer(rows: DataFrame, folder: Folder) -> DataFrameWriter:
-    """A writer in Spark's overwrite mode, refused unless the folder's entries look like an earlier Spark output."""
-    foreign = [name for name in folder.names() if not _SPARK_OUTPUT.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"refusing to replace {folder.path}: {foreign[0]} is not the output of a job")
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def read_partitions(table: Folder, partitions: Iterable[Folder], declared: StructType) -> DataFrame:
+    """Some of a table's folders, with the columns that their names stand for."""
+    reader = table.spark.read.schema(declared).option("basePath", table.path)
+    return reader.parquet(*(partition.path for partition in partitions))
+
+
+def new_writer(rows: DataFrame, folder: Folder) -> DataFrameWriter:
+    """A writer for a folder that is empty or doesn't exist yet; any other is refused."""
+    if any(folder.names()):
+        raise FileExistsError(f"refusing to write to {folder.path}, which is not empty")
+    return rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def replace_table(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
-    """Store the rows in place of the folder's earlier table, and return them as read from there."""
-    writer = replacing_writer(rows, folder).option("partitionOverwriteMode", "static")
-    writer.parquet(folder.path, partitionBy=partition_by)
+def write_table(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
+    """Store the rows in a new folder, and return them as read from there."""
+    new_writer(rows, folder).parquet(folder.path, partitionBy=partition_by)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def replace_table(rows: DataFrame, output: Folder, partition_by: str | None = None) -> DataFrame:
+    """Store the rows as the output's next version, and return them as read from there."""
+    with new_version(output) as folder:
+        return write_table(rows, folder, partition_by)
+
+
+def store_once(rows: DataFrame, part: Folder, partition_by: str | None = None) -> DataFrame:
+    """Add a part, such as a stream's batch, to a plain table unless an earlier attempt did. Returns it as stored.
+
+    The part is written under a hidden name and then renamed, so a failed write leaves nothing in the table.
+    """
+    if not part.exists():
+        draft = part.parent / unique_name("_draft")
+        new_writer(rows, draft).parquet(draft.path, partitionBy=partition_by)
+        draft.rename(part)
+        part.write_note(_RENAMED, "")
+    stored = part.spark.read.schema(rows.schema).parquet(part.path)
+    # An object store renames file by file, and so can be stopped halfway.
+    if not (part / _RENAMED).exists() and stored.count() != rows.count():
+        raise OSError(f"{part.path} is incomplete; remove it and run again")
+    return stored

@@ -17,6 +17,7 @@ from balcao.sources.column_checks import refuse_absent_columns, with_absence_mar
 from balcao.sources.folders import Folder, output_folder
 from balcao.sources.keyed_table import KeyedTable
 from balcao.sources.tables import read_parquet
+from balcao.sources.versions import EVERY_RUN, has_version
 
 _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,7 +44,8 @@ class StreamJob(ABC):
     """A stream from the Parquet files at ``source`` to tables under ``output``.
 
     Its progress and state are kept in ``output/checkpoints``, so a new job with the same locations resumes it.
-    ``date_format`` names how arriving sales write their dates, if not in ISO.
+    ``date_format`` names how arriving sales write their dates, if not in ISO. If ``source`` is the output of a job
+    that has run before, such as landed CSV records, the files of each of its runs count as arrivals.
     """
 
     schema: ClassVar[StructType]
@@ -111,6 +113,8 @@ class StreamJob(ABC):
             # The file source wants a folder or a pattern, so a single file is named by a pattern.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
+        elif has_version(Folder(self.spark, path)):
+            path = f"{path}/{EVERY_RUN}"
         # By default Spark ignores a file that is a week older than the newest, as a moved one can be.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if self.pace.files_per_batch:

@@ -9,7 +9,8 @@ from balcao.learning.neighbors import NeighborIndex, TooFewTrainingRows
 from balcao.schema import BEACH_OBSERVATIONS, BEACH_REQUESTS
 from balcao.sources.folders import checkpoint, output_folder
 from balcao.sources.keyed_table import KeyedTable
-from balcao.sources.tables import read_parquet, replace_table
+from balcao.sources.tables import read_parquet, replace_table, store_once
+from balcao.sources.versions import current_version, has_version
 from balcao.streaming.base import Pace, StreamJob
 
 _DAILY_COUNTS = {
@@ -46,7 +47,7 @@ class BeachRequestStream(StreamJob):
 
         def classify(requests: DataFrame, batch: int) -> None:
             predictions = classify_requests(index, checkpoint(requests))
-            self._count(replace_table(predictions, self.folder / "predictions" / f"batch={batch}"), batch)
+            self._count(store_once(predictions, self.folder / "predictions" / f"batch={batch}"), batch)
 
         return {"predictions": _first_arrivals(arriving).writeStream.outputMode("update").foreachBatch(classify)}
 
@@ -55,8 +56,8 @@ class BeachRequestStream(StreamJob):
 
     def _training_rows(self) -> DataFrame:
         folder = self.folder / "training"
-        if folder.is_complete():
-            return self.spark.read.parquet(folder.path)
+        if has_version(folder):
+            return self.spark.read.parquet(current_version(folder).path)
         holdout = split_observations(read_parquet(self.spark, self.observations, BEACH_OBSERVATIONS))
         if holdout.train_rows < self.k:
             raise TooFewTrainingRows(holdout.train_rows, self.k)

@@ -12,7 +12,7 @@ from balcao.schema import SALES_CSV_FILES, SALES_CSV_LINES
 from balcao.sources.csv_deliveries import as_records, content_records, read_lines
 from balcao.sources.folders import checkpoint
 from balcao.sources.keyed_table import KeyedTable
-from balcao.sources.tables import replace_table
+from balcao.sources.tables import read_partitions, store_once
 from balcao.streaming.base import PricingStream, StreamJob
 
 _BYTES_PER_FILE = 64
@@ -21,9 +21,9 @@ _BYTES_PER_FILE = 64
 class CsvIngestStream(StreamJob):
     """Judges CSV records as they land, stores them by outcome in ``output/records``, and keeps a log per file.
 
-    A batch writes its own ``batch`` partition, so a replay replaces what it wrote before. A file may arrive whole or in
-    parts, in any order. A line that an earlier batch brought is not loaded again but kept as ``repeated``, in case it
-    differs. Records that come before their header are rejected, and judged again once it is there.
+    A batch adds its own ``batch`` partition once, however often it is replayed. A file may arrive whole or in parts, in
+    any order. A line that an earlier batch brought is not loaded again but kept as ``repeated``, in case it differs.
+    Records that come before their header are rejected, and judged again once it is there.
     """
 
     schema = SALES_CSV_LINES
@@ -50,13 +50,12 @@ class CsvIngestStream(StreamJob):
 
     def _records(self, *batches: int) -> DataFrame:
         folder = self.folder / "records"
-        paths = [(folder / f"batch={batch}").path for batch in batches] or [folder.path]
-        return self.spark.read.schema(JUDGED).option("basePath", folder.path).parquet(*paths)
+        return read_partitions(folder, [folder / f"batch={batch}" for batch in batches] or [folder], JUDGED)
 
     def _load(self, lines: DataFrame, batch: int) -> None:
         earlier = self._earlier_records(lines, batch) if batch > 0 else None
         judged = CsvDelivery(lines).judged() if earlier is None else _judge_continued(lines, earlier)
-        stored = replace_table(judged, self.folder / "records" / f"batch={batch}", partition_by="outcome")
+        stored = store_once(judged, self.folder / "records" / f"batch={batch}", partition_by="outcome")
         history = stored.withColumn("batch", F.lit(batch))
         if earlier is None:
             entries = delivery_log(history, F.expr("collect_set(batch) AS batches"))
@@ -92,7 +91,7 @@ class DatedDeliveryStream(PricingStream):
     """Curates whole CSV files as they land, reading each one's dates in the ``date_format`` that its sender names.
 
     A format other than ``dd/MM/yyyy`` and ``MM/dd/yyyy``, or none, means ISO dates; nothing is guessed. Each batch adds
-    its own partition to ``output/sales`` and to ``output/records``, where the quarantine is; a replay replaces it.
+    its own partition to ``output/sales`` and to ``output/records``, where the quarantine is; a replay adds nothing.
     """
 
     schema = SALES_CSV_FILES
@@ -109,12 +108,12 @@ class DatedDeliveryStream(PricingStream):
 
     def _load(self, files: DataFrame, batch: int) -> None:
         judged = CsvDelivery(checkpoint(content_records(files))).judged()
-        stored = replace_table(judged, self.folder / "records" / f"batch={batch}", partition_by="outcome")
+        stored = store_once(judged, self.folder / "records" / f"batch={batch}", partition_by="outcome")
         formats = checkpoint(files.select("file_id", "date_format"))
         size = formats.selectExpr(f"sum({_BYTES_PER_FILE} + coalesce(octet_length(date_format), 0))").first()[0] or 0
         sales = join_lookup(accepted_sales(stored), formats, ["file_id"], lookup_bytes=size, spread_by=["line_no"])
         dated = sales.withColumn("data_venda", as_iso_text("data_venda", "date_format")).drop("date_format")
-        replace_table(curate_sales(dated, self.rates), self.folder / "sales" / f"batch={batch}")
+        store_once(curate_sales(dated, self.rates), self.folder / "sales" / f"batch={batch}")
 
 
 def _judge_continued(lines: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -76,10 +76,13 @@ def test_a_raw_file_with_line_breaks_is_read_in_parallel_and_in_order(spark, tmp
     "damaged, problem",
     [('2024-03-05,"cut', "broken quoting in line 3"), (record("A") + ",x", "too many fields in line 3")],
 )
-def test_a_damaged_record_stops_the_etl(spark, tmp_path, damaged, problem):
+def test_a_damaged_record_stops_the_etl_and_leaves_its_earlier_output(spark, tmp_path, damaged, problem):
+    sound = sales_file(tmp_path / "sound.csv", SALE_COLUMNS, PLAIN_SALE)
+    run_sales_etl(spark, sound, str(tmp_path / "out"), source_format="csv")
     source = write_file(tmp_path / "raw.csv", [csv_line(SALE_COLUMNS), record("A"), damaged, *[record("B")] * 100])
     with pytest.raises(Exception, match=problem):
         run_sales_etl(spark, source, str(tmp_path / "out"), source_format="csv")
+    assert rows(csv_files.read_curated_sales(spark, str(tmp_path / "out")), "cliente") == [("Ana",)]
 
 
 def test_a_short_raw_record_is_filled_with_nulls(spark, tmp_path):

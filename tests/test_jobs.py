@@ -1,6 +1,8 @@
 """What the batch jobs leave behind, also after a stop or a second run."""
 
 from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
@@ -13,7 +15,8 @@ from balcao.operators.filters import Selection
 from balcao.plans.upkeep import INCREMENTAL_LOAD_SQL, LOAD_CUTOFFS
 from balcao.schema import CURATED_SALES, INDEXED_SALES, RAW_SALES, SALE_REVISIONS, STORE_MONTHS, SchemaError
 from balcao.sources.csv_files import read_curated_sales
-from balcao.sources.folders import Folder
+from balcao.sources.folders import Folder, unique_name
+from balcao.sources.versions import current_path
 from tests import awkward
 from tests.awkward import sale
 from tests.support import assert_same_table, frame, rows, run_sql, write_parquet
@@ -30,18 +33,23 @@ def source_of(tmp_path):
     return lambda *sales: write_parquet(tmp_path / "raw.parquet", sales, RAW_SALES)
 
 
-def files_in(folder):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+def files_in(folder, pattern="part-*"):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern)}
+
+
+def stop(*_):
+    raise OSError("power cut")
 
 
 def test_etl_replaces_an_earlier_and_an_interrupted_output(spark, tmp_path, source_of, output):
     etl.run_sales_etl(spark, source_of(sale(1), sale(2)), output)
     # The remains of an interrupted write, made up for the test.
-    (tmp_path / "out" / "_temporary").mkdir()
-    (tmp_path / "out" / "part-99999-half.csv").write_text("row_id\n77\n")
+    interrupted = tmp_path / "out" / unique_name("run")
+    (interrupted / "_temporary").mkdir(parents=True)
+    (interrupted / "part-99999-half.csv").write_text("row_id\n77\n")
     etl.run_sales_etl(spark, source_of(sale(3)), output)
     assert rows(read_curated_sales(spark, output), "row_id") == [(3,)]
-    headers = {part.read_text().splitlines()[0] for part in files_in(tmp_path / "out")}
+    headers = {part.read_text().splitlines()[0] for part in files_in(Path(current_path(spark, output)))}
     assert headers == {",".join(CURATED_SALES.names)}
 
 
@@ -61,11 +69,13 @@ def test_etl_keeps_its_earlier_output_if_one_file_lacks_a_column(spark, tmp_path
     assert rows(read_curated_sales(spark, output), "row_id") == [(1,)]
 
 
-def test_etl_notices_lost_rows(spark, source_of, output, monkeypatch):
+def test_etl_notices_lost_rows_and_keeps_its_earlier_output(spark, source_of, output, monkeypatch):
+    etl.run_sales_etl(spark, source_of(sale(7)), output)
     write = etl.write_curated_sales
     monkeypatch.setattr(etl, "write_curated_sales", lambda sales, path: write(sales.where("row_id = 1"), path))
     with pytest.raises(etl.RowCountMismatch, match="read 2 sales"):
         etl.run_sales_etl(spark, source_of(sale(1), sale(2)), output)
+    assert rows(read_curated_sales(spark, output), "row_id") == [(7,)]
 
 
 def test_strict_load_takes_a_clean_delivery_and_refuses_another(spark, tmp_path, source_of, output):
@@ -77,6 +87,14 @@ def test_strict_load_takes_a_clean_delivery_and_refuses_another(spark, tmp_path,
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["received_date=2024-03-05"]
 
 
+def test_loading_a_day_again_replaces_only_that_day(spark, source_of, output):
+    first, second = date(2024, 3, 5), date(2024, 3, 6)
+    etl.run_strict_load(spark, source_of(sale(1)), output, first)
+    for day in (second, first):
+        etl.run_strict_load(spark, source_of(sale(2), sale(3, received_at=datetime(2024, 3, 6))), output, day)
+    assert rows(etl.read_strict_loads(spark, output), "row_id", "received_date") == [(2, first), (3, second)]
+
+
 def test_export_replaces_the_earlier_one_and_keeps_equal_rows(spark, source_of, output):
     source = source_of(sale(1), sale(2), sale(3, loja="Loja Sul"))
     assert etl.run_selection_export(spark, source, output).count() == 3
@@ -100,9 +118,10 @@ def test_csv_etl_accounts_for_every_record_once_even_when_run_again(spark, awkwa
         "reports/top_products_net": 8,
         "reports/measures": 5,
     }
-    assert {name: spark.read.parquet(f"{output}/{name}").count() for name in sizes} == sizes
-    assert rows(spark.read.parquet(f"{output}/diagnostics/duplicates"), "row_count") == [(len(loaded),)]
-    assert all(Folder(spark, f"{output}/reports/{name}").is_complete() for name in ("profit_by_store", "payment_usage"))
+    stored = current_path(spark, output)
+    assert {name: spark.read.parquet(f"{stored}/{name}").count() for name in sizes} == sizes
+    assert rows(spark.read.parquet(f"{stored}/diagnostics/duplicates"), "row_count") == [(len(loaded),)]
+    assert all(Folder(spark, f"{stored}/reports/{name}").is_complete() for name in ("profit_by_store", "payment_usage"))
 
 
 def test_overview_refresh_replaces_every_panel(spark, source_of, output):
@@ -151,38 +170,51 @@ def test_the_data_page_is_whole_and_replaces_the_earlier_one(spark, tmp_path, so
     for store, chosen in (("Loja Orvalume", 30), ("Todos", 0)):
         detail = dashboard.publish_data_page(spark, str(tmp_path / "table"), output, Selection(store=store))
         assert rows(detail, "total_venda") == [("R$ 100.00",)] * chosen
-        assert spark.read.csv(f"{output}/download", header=True).count() == chosen
-        assert rows(spark.read.parquet(f"{output}/figures"), "selected_rows", "total_rows") == [(chosen, 31)]
-        assert ("Loja Sul",) in rows(spark.read.parquet(f"{output}/menus"), "option_value")
+        page = current_path(spark, output)
+        assert spark.read.csv(f"{page}/download", header=True).count() == chosen
+        assert rows(spark.read.parquet(f"{page}/figures"), "selected_rows", "total_rows") == [(chosen, 31)]
+        assert ("Loja Sul",) in rows(spark.read.parquet(f"{page}/menus"), "option_value")
+
+
+def test_a_data_page_that_fails_in_one_part_leaves_the_earlier_page(spark, source_of, output, monkeypatch):
+    publish = partial(dashboard.publish_data_page, spark, output=output, source_format="parquet")
+    publish(source_of(sale(1)))
+    monkeypatch.setattr(dashboard, "write_csv", stop)
+    with pytest.raises(OSError, match="power cut"):
+        publish(source_of(sale(1), sale(2)))
+    assert rows(spark.read.parquet(current_path(spark, f"{output}/figures")), "selected_rows") == [(1,)]
 
 
 def test_rebuilding_a_month_touches_only_that_month(spark, tmp_path, source_of, output):
     january, undated = sale(1, data_venda="2024-01-10"), sale(2, data_venda="2024-03-99")
     monthly_table.publish_monthly_table(spark, source_of(january, undated, sale(3)), output)
-    untouched = files_in(tmp_path / "out" / "sale_month=2024-01")
+    untouched = files_in(tmp_path / "out", "sale_month=2024-01/**/part-*")
 
     changed = source_of(january | {"quantidade": 9}, sale(3), sale(4))
     for month in ("2024-03", "undated"):
         monthly_table.rebuild_month(spark, changed, output, month)
     totals = monthly_table.control_totals(monthly_table.read_monthly_table(spark, output))
     assert rows(totals, "sale_month", "row_count", "gross_revenue") == [("2024-01", 1, 100), ("2024-03", 2, 200)]
-    assert files_in(tmp_path / "out" / "sale_month=2024-01") == untouched
+    assert untouched and files_in(tmp_path / "out", "sale_month=2024-01/**/part-*") == untouched
     with pytest.raises(ValueError, match="not a month"):
         monthly_table.rebuild_month(spark, changed, output, "../2024-01")
 
+    monthly_table.publish_monthly_table(spark, source_of(undated, sale(5)), output)
+    assert rows(monthly_table.read_monthly_table(spark, output), "row_id") == [(2,), (5,)]
+
 
 def test_incremental_load_continues_with_the_load_that_stopped(spark, awkward_dir, tmp_path, output, monkeypatch):
     def loader():
         return IncrementalLoader(spark, str(awkward_dir / "raw_sales.parquet"), output)
 
-    def stop(*_):
-        raise OSError("power cut")
+    def stop_at_the_last_step(folder, name, text, write=Folder.write_note):
+        (stop if name.startswith("load-") else write)(folder, name, text)
 
     loads = plan_loads(LOAD_CUTOFFS, take_rest=True)
     loader().run(loads[:1])
     first_files, first_count = files_in(tmp_path / "out"), loader().sales().count()
     with monkeypatch.context() as failing, pytest.raises(OSError, match="power cut"):
-        failing.setattr(Folder, "write_note", stop)
+        failing.setattr(Folder, "write_note", stop_at_the_last_step)
         loader().run(loads)
     assert loader().sales().count() == first_count
 
@@ -193,6 +225,19 @@ def test_incremental_load_continues_with_the_load_that_stopped(spark, awkward_di
     assert_same_table(loader().history(), run_sql(INCREMENTAL_LOAD_SQL, awkward_dir))
 
 
+def test_a_stopped_load_is_finished_before_one_with_a_later_cutoff(spark, source_of, output, monkeypatch):
+    loader = IncrementalLoader(spark, source_of(sale(1), sale(2, received_at=datetime(2024, 9, 1))), output)
+    april, october = datetime(2024, 4, 1), datetime(2024, 10, 1)
+    with monkeypatch.context() as failing, pytest.raises(OSError, match="power cut"):
+        failing.setattr("balcao.jobs.incremental.monthly_totals", stop)
+        loader.load_until(april)
+    with pytest.raises(ValueError, match="must be finished first"):
+        loader.run([Load(1, None, october)])
+    assert loader.load_until(october) == plan_loads([april, october])
+    assert rows(loader.sales(), "row_id", "load_number") == [(1, 1), (2, 2)]
+    assert rows(loader.monthly_revenue()) == [(date(2024, 3, 31), 2, 200)]
+
+
 def test_incremental_load_adds_a_late_sale_to_its_month_and_refuses_an_overlap(spark, source_of, output):
     late = sale(3, received_at=datetime(2024, 9, 1))
     loader = IncrementalLoader(spark, source_of(sale(1), sale(2, data_venda="2024-02-01"), late), output)

@@ -10,7 +10,8 @@ from balcao.schema import RAW_SALES, SALE_REVISIONS, STORE_MONTHS, SchemaError
 from balcao.sources.folders import Folder, output_folder, scratch_path, shared_root
 from balcao.sources.keyed_table import KeyedTable
 from balcao.sources.ledger import Ledger
-from balcao.sources.tables import read_parquet, read_received, replace_table
+from balcao.sources.tables import read_parquet, read_received, replace_table, store_once, write_table
+from balcao.sources.versions import current_path, new_version
 from tests.awkward import sale
 from tests.support import rows, settings, write_parquet
 
@@ -28,6 +29,10 @@ def pairs(spark, *records):
     return spark.createDataFrame(records, "key string, value int")
 
 
+def failing_pairs(spark):
+    return spark.range(2).selectExpr("'a' AS key", "if(id = 1, raise_error('power cut'), 1) AS value")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(cluster_session(None))
@@ -41,18 +46,58 @@ def test_an_output_may_not_overlap_an_input(spark, tmp_path, output):
     output_folder(spark, str(tmp_path / "input"), str(tmp_path / "in"))
 
 
-def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+def test_a_replaced_table_reads_as_the_new_one_and_nothing_is_removed(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    replace_table(pairs(spark, ("a", 1)), folder, partition_by="key")
-    assert rows(replace_table(pairs(spark, ("b", 2)), folder, partition_by="key"), "key") == [("b",)]
+    earlier = replace_table(pairs(spark, ("a", 1)), folder, partition_by="key")
     (tmp_path / "thesis.txt").write_text("not ours")
-    with pytest.raises(FileExistsError, match="thesis.txt"):
-        replace_table(pairs(spark, ("c", 3)), folder)
-    assert (tmp_path / "thesis.txt").exists()
+    before = set(tmp_path.rglob("*"))
+    assert rows(replace_table(pairs(spark, ("b", 2)), folder, partition_by="key"), "key") == [("b",)]
+    assert rows(read_parquet(spark, str(tmp_path), pairs(spark).schema)) == [("b", 2)]
+    assert rows(earlier, "key") == [("a",)] and before < set(tmp_path.rglob("*"))
+
+
+@pytest.mark.parametrize("write", [replace_table, write_table])
+def test_a_table_that_others_wrote_is_never_taken_over(spark, tmp_path, write):
+    pairs(spark, ("a", 1)).write.parquet(theirs := str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError, match="refusing"):
+        write(pairs(spark, ("b", 2)), Folder(spark, theirs))
+    assert rows(read_parquet(spark, theirs, pairs(spark).schema)) == [("a", 1)]
+
+
+def test_the_parts_of_a_version_appear_together_or_not_at_all(spark, tmp_path):
+    def publish(first, second):
+        with new_version(Folder(spark, str(tmp_path / "a page"))) as page:
+            write_table(first, page / "first")
+            write_table(second, page / "more" / "second")
+
+    with pytest.raises(Exception, match="power cut"):
+        publish(pairs(spark, ("a", 0)), failing_pairs(spark))
+    publish(pairs(spark, ("a", 1)), pairs(spark, ("b", 1)))
+    with pytest.raises(Exception, match="power cut"):
+        publish(pairs(spark, ("a", 2)), failing_pairs(spark))
+    paths = (current_path(spark, f"{tmp_path}/a page/{name}") for name in ("first", "more/second"))
+    assert rows(spark.read.parquet(*paths)) == [("a", 1), ("b", 1)]
+
+
+def test_a_part_is_stored_once_after_a_failed_and_a_repeated_write(spark, tmp_path):
+    table = Folder(spark, str(tmp_path))
+    store_once(pairs(spark, ("a", 0)), table / "batch=0")
+    with pytest.raises(Exception, match="power cut"):
+        store_once(failing_pairs(spark), table / "batch=1")
+    for _ in range(2):
+        assert rows(store_once(pairs(spark, ("b", 1)), table / "batch=1")) == [("b", 1)]
+    assert rows(spark.read.parquet(table.path)) == [("a", 0, 0), ("b", 1, 1)]
+
+
+def test_a_part_that_was_only_half_renamed_is_noticed(spark, tmp_path):
+    part = Folder(spark, str(tmp_path / "batch=0"))
+    write_table(pairs(spark, ("a", 1)), part)
+    with pytest.raises(OSError, match="incomplete"):
+        store_once(pairs(spark, ("a", 1), ("b", 2)), part)
 
 
 def test_a_foreign_file_is_seen_among_very_many(spark, tmp_path):
-    names = [f"part-{number:05}" for number in range(12_000)] + ["zebra, the thesis.txt"]
+    names = [f"run-{number:032x}" for number in range(12_000)] + ["zebra, the thesis.txt"]
     for name in names:
         (tmp_path / name).touch()
     assert sorted(Folder(spark, str(tmp_path)).names()) == names
@@ -97,8 +142,8 @@ def test_keyed_table_keeps_the_newest_row_per_key_across_snapshots(spark, tmp_pa
         expected.update(changes)
         assert dict(rows(table.read())) == expected and table.read().count() == len(expected)
     assert table.version() == 11
-    folded_in = {"rows-2", "rows-3", "rows-4"}
-    assert folded_in.isdisjoint(path.split("/")[-2] for path in table.read().inputFiles())
+    folders_read = {path.split("/")[-2].rpartition("-")[0] for path in table.read().inputFiles()}
+    assert folders_read - {"rows-1"} == {"rows-5", "rows-6"}
     assert rows(table.read(before=9)) == [("a", 8), ("b", 8), (None, 7)]
 
 
@@ -129,7 +174,7 @@ def test_keyed_table_survives_a_failed_and_a_repeated_write(spark, tmp_path):
     table = KeyedTable(Folder(spark, str(tmp_path)), ["key"])
     table.upsert(pairs(spark, ("a", 0), ("b", 0)), 0)
     with pytest.raises(Exception, match="power cut"):
-        table.upsert(spark.range(2).selectExpr("'a' AS key", "if(id = 1, raise_error('power cut'), 1) AS value"), 1)
+        table.upsert(failing_pairs(spark), 1)
     assert rows(table.read()) == [("a", 0), ("b", 0)]
     for _ in range(2):
         table.upsert(pairs(spark, ("a", 1)), 1)
