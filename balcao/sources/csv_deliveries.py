@@ -33,8 +33,8 @@ from balcao.sources.versions import current_path
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # ``place`` counts the lines of a ``block``, the part of a file that one task reads. A row stands for ``n_lines`` lines.
-_LINES = """file_id long, block long, line string, width int, full boolean, unbalanced boolean, opens boolean,
-    starts boolean, place long, n_lines long, settled boolean"""
+_LINES = """file_id long, block long, line string, width int, stops boolean, opens boolean, starts boolean,
+    place long, n_lines long, settled boolean"""
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -52,8 +52,8 @@ def as_records(scanned: DataFrame) -> DataFrame:
     """The records, with their ``file_path`` (of which ``file_id`` is a hash) and its ``file_number`` in path order.
 
     ``scanned`` must come straight from ``read_lines``, whose row order this relies on. Each task joins the records
-    that lie inside its block, so only the few lines at the edges of blocks are shuffled. The two tables that are
-    broadcast have one row per file and per block, like the list of tasks itself.
+    that lie inside its block, so only those that may reach across the edge of one are shuffled. The two tables that
+    are broadcast have one row per file and per block, like the list of tasks itself.
     """
     lines = scanned.withColumn("file_id", F.xxhash64("file_path"))
     first_blocks = lines.where("block = 0").withColumn("place", F.monotonically_increasing_id())
@@ -63,13 +63,14 @@ def as_records(scanned: DataFrame) -> DataFrame:
 
     described = _described(lines.join(F.broadcast(files.select("file_id", "width")), "file_id"))
     within = checkpoint(described.mapInArrow(lambda batches: _join_inside_blocks(_numbered(batches)), _LINES))
-    blocks = within.groupBy("file_id", "block").agg(F.sum("n_lines").alias("size"))
-    before = "sum(size) OVER (PARTITION BY file_id ORDER BY block) - size AS lines_before"
-    offsets = blocks.selectExpr("file_id", "block", before).join(files.drop("width"), "file_id")
-
-    edges = within.where("NOT settled").repartition("file_id").sortWithinPartitions("file_id", "block", "place")
-    records = within.where("settled").union(checkpoint(edges.mapInArrow(_join_in_order, _LINES)))
-    return records.join(F.broadcast(checkpoint(offsets)), ["file_id", "block"]).selectExpr(
+    blocks = F.broadcast(checkpoint(_blocks(within).join(files.drop("width"), "file_id")))
+
+    placed, is_record = within.join(blocks, ["file_id", "block"]), F.expr("settled OR place < single_lines")
+    edges = placed.where(~is_record).select(*within.columns)
+    edges = edges.repartition("file_id").sortWithinPartitions("file_id", "block", "place")
+    joined = checkpoint(edges.mapInArrow(_join_in_order, _LINES))
+    records = placed.where(is_record).select(*within.columns).union(joined)
+    return records.join(blocks, ["file_id", "block"]).selectExpr(
         "file_id",
         "lines_before + place AS line_no",
         f"{_without_return('line')} AS csv_line",
@@ -88,6 +89,26 @@ def content_records(files: DataFrame) -> DataFrame:
     return records.selectExpr("file_id", "place AS line_no", f"{_without_return('line')} AS csv_line")
 
 
+def _blocks(within: DataFrame) -> DataFrame:
+    """For each block, the file's ``lines_before`` it and the ``single_lines`` at its start, each a record by itself.
+
+    A task can't tell whether the lines before its first stop continue a record. They don't, unless the last stop of
+    the blocks before it left a quote open.
+    """
+    blocks = within.groupBy("file_id", "block").agg(
+        F.sum("n_lines").alias("size"),
+        F.expr("min(place) FILTER (WHERE stops) AS first_stop"),
+        F.expr("max_by(opens AND NOT settled, place) FILTER (WHERE stops) AS ends_open"),
+    )
+    earlier = "OVER (PARTITION BY file_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return blocks.selectExpr(
+        "file_id",
+        "block",
+        f"coalesce(sum(size) {earlier}, 0) AS lines_before",
+        f"if(last(ends_open) IGNORE NULLS {earlier}, 0, coalesce(first_stop, size)) AS single_lines",
+    )
+
+
 def _width(header: str) -> Column:
     return field_count(_without_return(header)).alias("width")
 
@@ -98,7 +119,11 @@ def _without_return(text: str) -> str:
 
 
 def _described(lines: DataFrame) -> DataFrame:
-    """Add what each line shows by itself. One that ``starts`` is the first of its record whatever comes before it."""
+    """Add what each line shows by itself.
+
+    No earlier open quote reaches past one that ``stops``, and one that ``starts`` is the first of its record whatever
+    comes before it.
+    """
     unbalanced = F.expr("""(octet_length(line) - octet_length(replace(line, '"', ''))) % 2 = 1""")
     full = field_count(_without_return("line")).between(F.least("width", F.lit(len(SALE_COLUMNS))), F.col("width"))
     return (
@@ -106,6 +131,7 @@ def _described(lines: DataFrame) -> DataFrame:
         .withColumn("unbalanced", unbalanced)
         .withColumn("opens", F.col("unbalanced") & opens_quote("line"))
         .withColumn("starts", F.col("full") | F.col("opens") & ~closes_quote("line"))
+        .selectExpr("file_id", "block", "line", "width", "`full` OR unbalanced AS stops", "opens", "starts")
     )
 
 
@@ -127,8 +153,14 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _join_inside_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Settle the records between the first and the last line of a batch that is sure to start one."""
+    may_be_open = True
     for lines in batches:
-        sure = np.flatnonzero(lines["starts"])
+        # The state before the batch and after each of its stops. What comes before a block is unknown.
+        stops, opens = np.asarray(lines["stops"]), np.asarray(lines["opens"])
+        states = np.append(may_be_open or lines["place"][0].as_py() == 0, opens[stops])
+        starts, may_be_open = np.asarray(lines["starts"]) | ~states[np.cumsum(stops) - stops], states[-1]
+        lines = lines.set_column(lines.schema.get_field_index("starts"), "starts", pa.array(starts))
+        sure = np.flatnonzero(starts)
         if len(sure) > 1:
             lines = pa.concat_batches([lines[: sure[0]], _joined(lines[sure[0] : sure[-1]]), lines[sure[-1] :]])
         yield lines
@@ -148,13 +180,13 @@ def _join_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _joined(lines: pa.RecordBatch) -> pa.RecordBatch:
     """One row per record of some lines, of which the first starts a record."""
     files = lines["file_id"].to_numpy()
-    stops = np.asarray(lines["full"]) | np.asarray(lines["unbalanced"]) | (files != np.roll(files, 1))
-    stops = np.append(np.flatnonzero(stops), len(lines))
+    starts = np.append(np.asarray(lines["starts"]) | (files != np.roll(files, 1)), True)
+    stops = np.flatnonzero(starts | np.append(lines["stops"], True))
     openers = np.flatnonzero(lines["opens"])
     is_first = np.ones(len(lines) + 1, bool)
     for opener, stop in zip(openers.tolist(), stops[np.searchsorted(stops, openers, side="right")].tolist()):
         if is_first[opener]:
-            closed = stop < len(lines) and files[stop] == files[opener] and _is_full(lines[opener : stop + 1])
+            closed = not starts[stop] and _is_full(lines[opener : stop + 1])
             is_first[opener + 1 : stop + closed] = False
 
     bounds = np.flatnonzero(is_first)

@@ -13,7 +13,7 @@ from balcao.jobs.etl import run_sales_etl
 from balcao.operators.enrichment import curate_sales
 from balcao.reports.revenue import overview_kpis
 from balcao.schema import CURATED_SALES, INDEXED_SALES, SALE_COLUMNS, SALES_CSV_FILES, SchemaError
-from balcao.sources import csv_files
+from balcao.sources import csv_deliveries, csv_files
 from balcao.sources.csv_deliveries import content_records, read_csv_records
 from tests.awkward import PLAIN_SALE, csv_line, sale
 from tests.support import frame, rows, settings
@@ -167,6 +167,34 @@ def test_cut_records_invent_no_sale_and_swallow_none(spark, tmp_path, split_byte
     assert [text for _, text in rows(read_quarantine(spark, str(tmp_path / "out")), "line_no", "csv_line")] == cut
 
 
+@pytest.mark.parametrize("split_bytes, batch_rows", [("90", "3"), ("400", "7"), ("250", "1000")])
+def test_splits_change_no_record_of_a_badly_damaged_file(spark, tmp_path, split_bytes, batch_rows):
+    pieces = {"short": 30, "": 3, "a,b,c": 1, 'a,"open': 3, '"open': 1, 'shut",c': 3, '","': 1, '"': 2, 'x","y': 1}
+    content = "\n".join(["a,b,c", *random.Random(split_bytes).choices(list(pieces), list(pieces.values()), k=700)])
+    whole = content_records(frame(spark, [{"file_id": 0, "content": f"{content}\n"}], SALES_CSV_FILES))
+    sizes = {"files.maxPartitionBytes": split_bytes, "execution.arrow.maxRecordsPerBatch": batch_rows}
+    with settings(spark, {f"spark.sql.{name}": size for name, size in sizes.items()}):
+        split = read_csv_records(spark, write_file(tmp_path / "delivery.csv", [content]))
+    assert rows(split, "line_no", "csv_line") == rows(whole, "line_no", "csv_line")
+
+
+@pytest.mark.parametrize("quoted_every", [500, 50_000])
+def test_a_file_without_full_lines_does_not_meet_in_one_task(spark, tmp_path, monkeypatch, quoted_every):
+    shuffled = spark.sparkContext.accumulator(0)
+
+    def counting(batches, join=csv_deliveries._join_in_order):
+        batches = list(batches)
+        shuffled.add(sum(map(len, batches)))
+        return join(batches)
+
+    monkeypatch.setattr(csv_deliveries, "_join_in_order", counting)
+    records = ["a,b,c", *(f"short,{n}" if n % quoted_every else 'a,"two\nlines",c' for n in range(1, 10_000))]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        found = rows(read_csv_records(spark, write_file(tmp_path / "delivery.csv", records)), "line_no", "csv_line")
+    assert [text for _, text in found] == records
+    assert 0 < shuffled.value < 50
+
+
 def test_whole_files_in_a_table_split_alike_in_any_batches(spark):
     records = [csv_line(SALE_COLUMNS), record("two\r\nlines"), "", "short,one"]
     records += ['x,"cut\nfragment', 'stray",quote', '"open']
