@@ -87,7 +87,7 @@ def find_adjoining(text: str, spans: list[Span], identifiers: Sequence[Identifie
     found = []
     for space in ("\n", " "):
         rest = replace_spans(text, {span: None for span in spans + found}).replace(" ", space)
-        found += [span._replace(kind="adjoining") for identifier in identifiers for span in identifier.find(rest)]
+        found += [span for identifier in identifiers for span in identifier.find(rest)]
     return sorted(found)
 
 

@@ -1,13 +1,14 @@
 """Information-theoretic sanitisation of personal data (after Sánchez and Batet, 2016).
 
-Masking an address is not enough if a word beside it occurs almost only with that address. The protected entities are
-the values of the identifiers found in the corpus. An entity ``c`` carries ``IC(c) = -log p(c)`` bits, and a term ``t``
+Masking an address is not enough if a word of its text occurs almost only with that address. The protected entities
+are the values of the identifiers in the corpus. An entity ``c`` carries ``IC(c) = -log p(c)`` bits, and a term ``t``
 gives away ``PMI(c; t) = log(p(c, t) / (p(c) p(t)))`` of them, all probabilities being shares of the documents. A term
 discloses the entity if that is at least ``IC(c) / strictness``. It is then generalised to its first characters, as in
 ``941*`` for ``94110``, or removed if those would disclose the entity too.
 
-A term is a run of letters and digits. Only terms near an identifier are paired with it, and only those that recur with
-one entity are counted over the whole corpus, so little is shuffled and the texts stay where they are.
+A term is a run of letters and digits, and occurs with an entity if one document holds both, however far apart. Only the
+hashed terms of texts with an identifier are joined, and a term that is too common to disclose an entity is never paired
+with it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.llm import bloom, ragged
@@ -28,7 +29,6 @@ from balcao.llm.words import hash_spans, mix, runs
 STEM_CHARACTERS = 3
 REMOVED = "[REMOVED]"
 
-_ANY_TERM = 0  # Paired with every entity of a document, so that the entity's own documents are counted too.
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -37,19 +37,18 @@ class Policy:
     """What is protected, and how strictly.
 
     A ``strictness`` of 1 acts only on terms that identify an entity outright, and 2 on those that give half of it
-    away. A term occurs with an entity if it is among the ``window`` terms on either side of it. It must do so in
-    ``min_contexts`` different surroundings, since one coincidence, however often it is copied, is no evidence.
+    away. A term must occur with an entity in ``min_contexts`` different texts.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
     strictness: float = 1.25
-    window: int = 20
     min_contexts: int = 3
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hashes of each ``entity`` and each ``term`` that discloses it, with their ``pmi`` and ``ic`` in bits."""
-    return _disclosures(docs, _cooccurrences(docs, policy), policy)
+    entities, _, disclosing = _measure(docs, policy)
+    return entities.join(disclosing, "cohort").select("entity", "term", "pmi", "ic")
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str | None = "spans") -> DataFrame:
@@ -57,11 +56,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str | Non
 
     Spans are ``(kind, start, end)`` in code points of the original text. First come the identifiers, kind by kind, each
     replaced by its kind in brackets. Then comes the kind ``adjoining``: identifiers that had run together with a
-    neighbour. Last comes ``term``: every occurrence of a term that stands near an entity that it discloses. Spans
+    neighbour. Last comes ``term``: every occurrence of a term that discloses an entity of the same text. Spans
     may overlap. A text without identifiers, or a null one, is unchanged. Every row counts, repeated or not.
     """
-    near = _cooccurrences(docs, policy)
-    revealing = near.join(_disclosures(docs, near, policy), ["entity", "term"], "left_semi")
+    _, pairs, disclosing = _measure(docs, policy)
+    revealing = pairs.where("exposed").join(disclosing, ["cohort", "term"], "left_semi")
     by_text = stored(revealing.groupBy("key").agg(F.collect_set("term").alias("terms")), "disclosing-terms")
     joined = with_facts(docs, F.xxhash64(whole_text()), by_text).withColumn("text", F.col("doc.text"))
 
@@ -74,31 +73,51 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str | Non
     return unwrap(joined.withColumn("rewritten", rewritten), text=F.coalesce("rewritten.text", "text"), **added)
 
 
-def _cooccurrences(docs: DataFrame, policy: Policy) -> DataFrame:
-    """One row per document, entity and term near it, with hashes of the text (``key``) and of the surroundings."""
+def _measure(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every entity's ``cohort``, the pairs of a cohort and a ``term`` in each text, and the pairs that disclose.
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            found = find_identifiers(piece["text"], policy.identifiers)
-            if rows := [row for row, spans in found.items() if spans]:
-                yield _pairs(piece.take(rows), [found[row] for row in rows], policy)
+    A cohort is the entities that are in just the same texts. They score alike, so the terms of a long list of addresses
+    are paired once and not with every address.
+    """
+    texts, total = _texts_with_entities(docs, policy), float(docs.count())
+    mentions = texts.selectExpr("key", "copies", "explode(entities) AS entity")
+    counts = F.sum("copies").alias("with_entity"), F.bit_xor("key").alias("cohort")
+    entities = stored(mentions.groupBy("entity").agg(*counts), "entities")
+    cohorts = mentions.join(entities, "entity").drop("entity").distinct()
+
+    terms = texts.selectExpr("key", "inline(arrays_zip(terms, exposed)) AS (term, exposed)")
+    frequencies = stored(_document_frequencies(docs, terms.where("exposed")), "term-frequencies")
+    ic = F.log2(total / F.col("with_entity"))
 
-    texts = docs.select(whole_text().alias("text")).withColumn("key", F.xxhash64("text"))
-    return stored(texts.mapInArrow(pair, "key long, entity long, term long, context long"), "cooccurrences")
+    def pmi(together: Column) -> Column:
+        return F.log2(together * total / F.col("with_entity") / F.col("with_term"))
 
+    def discloses(together: Column) -> Column:
+        return (pmi(together) > 0) & (pmi(together) * float(policy.strictness) >= ic - 1e-9)
 
-def _disclosures(docs: DataFrame, near: DataFrame, policy: Policy) -> DataFrame:
-    counts = near.groupBy("entity", "term").agg(F.count("*").alias("together"), F.count_distinct("context").alias("n"))
-    recurring = stored(counts.where(F.col("n") >= policy.min_contexts), "recurring-terms")
-    entities = near.where(F.col("term") == _ANY_TERM).groupBy("entity").agg(F.count("*").alias("with_entity"))
-    pairs = recurring.where(F.col("term") != _ANY_TERM)
+    # A pair is in no more documents than the rarer of the two, so this drops only what could never disclose.
+    possible = discloses(F.least("with_entity", "with_term"))
+    pairs = stored(terms.join(frequencies, "term").join(cohorts, "key").where(possible), "cooccurrences")
+    counted = pairs.groupBy("cohort", "term", "with_entity", "with_term").agg(
+        F.sum("copies").alias("together"), F.bool_or("exposed").alias("exposed"), F.count("*").alias("n")
+    )
+    together = F.col("together")
+    disclosing = counted.where(F.col("exposed") & discloses(together) & (F.col("n") >= policy.min_contexts))
+    return entities, pairs, disclosing.select("cohort", "term", pmi(together).alias("pmi"), ic.alias("ic"))
 
-    total = float(docs.count())
-    measured = pairs.join(_document_frequencies(docs, pairs), "term").join(entities, "entity")
-    pmi = F.log2(F.col("together") * total / F.col("with_entity") / F.col("with_term"))
-    ic = F.log2(total / F.col("with_entity"))
-    scored = measured.select("entity", "term", pmi.alias("pmi"), ic.alias("ic"))
-    return scored.where(f"pmi > 0 AND pmi * {float(policy.strictness)}D >= ic - 1e-9")
+
+def _texts_with_entities(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Every distinct text with an identifier, as ``_contents`` gives it, and its number of ``copies``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            if found := find_identifiers(piece["text"], policy.identifiers):
+                yield _contents(piece.take(list(found)), list(found.values()), policy)
+
+    texts = docs.select(whole_text().alias("text")).withColumn("key", F.xxhash64("text"))
+    contents = texts.mapInArrow(read, "key long, entities array<long>, terms array<long>, exposed array<boolean>")
+    distinct = contents.where("size(entities) > 0").groupBy(*contents.columns).agg(F.count("*").alias("copies"))
+    return stored(distinct, "texts-with-entities")
 
 
 def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -148,24 +167,29 @@ class _Terms:
         return numbers[free], starts[free], ends[free]
 
 
-def _pairs(documents: pa.RecordBatch, spans_by_row: list[list[Span]], policy: Policy) -> pa.RecordBatch:
+def _contents(documents: pa.RecordBatch, spans_by_row: list[list[Span]], policy: Policy) -> pa.RecordBatch:
+    """The hashes of each text (``key``), of its ``entities``, and of its distinct ``terms`` and their stems.
+
+    Terms within identifiers count, as they do in the document frequencies. ``exposed`` marks those that masking leaves.
+    """
     terms, entity_of = _Terms(documents["text"]), {kind.kind: kind.entity for kind in policy.identifiers}
-    mentions, neighbours = [], []
+    entities, held, exposed = [], [], []
     for row, (text, spans) in enumerate(zip(documents["text"].to_pylist(), spans_by_row)):
-        numbers, starts, _ = terms.outside(row, spans)
-        for span, place in zip(spans, np.searchsorted(starts, [span.start for span in spans]).tolist()):
-            around = numbers[max(place - policy.window, 0) : place + policy.window]
-            entity = f"{span.kind}:{entity_of[span.kind](text[span.start : span.end])}".encode()
-            mentions.append((row, xxhash.xxh3_64_intdigest(entity), xxhash.xxh3_64_intdigest(terms.hashes[around])))
-            neighbours.append(np.concatenate([terms.hashes[around], terms.stems[around], np.uint64([_ANY_TERM])]))
-
-    row, entity, context = np.repeat(np.uint64(mentions).view(np.int64), list(map(len, neighbours)), axis=0).T
-    term = np.concatenate(neighbours).view(np.int64)
-    pairs = pa.table({"row": row, "entity": entity, "term": term, "context": context})
-    once = pairs.group_by(["row", "entity", "term"], use_threads=False).aggregate([("context", "min")])
-    columns = [documents["key"].take(once["row"].combine_chunks())]
-    columns += [once[name].combine_chunks() for name in ("entity", "term", "context_min")]
-    return pa.record_batch(columns, ["key", "entity", "term", "context"])
+        spans = spans + find_adjoining(text, spans, policy.identifiers)
+        values = {f"{span.kind}:{entity_of[span.kind](text[span.start : span.end])}".encode() for span in spans}
+        entities.append(np.array(sorted(map(xxhash.xxh3_64_intdigest, values)), np.uint64).view(np.int64))
+        whole, (free, _, _) = slice(*terms.bounds[row : row + 2]), terms.outside(row, spans)
+        hashes = np.union1d(terms.hashes[whole], terms.stems[whole])
+        marks = np.zeros(len(hashes), bool)
+        marks[np.searchsorted(hashes, [terms.hashes[free], terms.stems[free]])] = True
+        held.append(hashes.view(np.int64))
+        exposed.append(marks)
+
+    lists = {
+        name: ragged.to_lists(np.concatenate(parts), ragged.bounds_of(list(map(len, parts))))
+        for name, parts in (("entities", entities), ("terms", held), ("exposed", exposed))
+    }
+    return pa.record_batch({"key": documents["key"], **lists})
 
 
 def _rewrite_batch(texts: pa.Array, disclosing: pa.ListArray, policy: Policy) -> pa.StructArray:
@@ -173,7 +197,7 @@ def _rewrite_batch(texts: pa.Array, disclosing: pa.ListArray, policy: Policy) ->
     new_texts, all_spans = [None] * len(texts), [()] * len(texts)
     for row, spans in find_identifiers(texts, policy.identifiers).items():
         text = texts[row].as_py()
-        spans += find_adjoining(text, spans, policy.identifiers)
+        spans += sorted(span._replace(kind="adjoining") for span in find_adjoining(text, spans, policy.identifiers))
         replacements = {span: REMOVED if span.kind == "adjoining" else f"[{span.kind.upper()}]" for span in spans}
         if disclosing[row].is_valid:
             replacements |= _generalise(text, spans, disclosing[row].values.to_numpy().view(np.uint64))

@@ -51,6 +51,15 @@ def clinic_corpus() -> list[tuple[int, str]]:
     return list(enumerate(notes + [f"é visit with today note on for in left 941{n + 20}" for n in range(51)]))
 
 
+def among_filler(spark, texts: list[str], total: int):
+    """The texts, numbered from 0, and enough documents of their common words to make up the total."""
+    return documents(spark, enumerate(texts + ["note today"] * (total - len(texts))))
+
+
+def sanitised(spark, texts: list[str], total: int) -> list[str]:
+    return [text for _, text in rows(sanitise(among_filler(spark, texts, total)), "doc_id", "text")[: len(texts)]]
+
+
 @settings(deadline=None, max_examples=1500)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_identifiers_equal_the_plain_patterns(text):
@@ -82,6 +91,21 @@ def test_information_is_measured_over_all_documents(spark):
     assert disclosures(docs, Policy(strictness=1)).count() == 1
 
 
+def test_terms_count_and_are_replaced_however_far_from_the_entity(spark):
+    gaps = ["today " * words for words in (1, 2, 3, 30, 40, 50, 60, 70, 80, 5_000)]
+    texts = [f"Quuxley {'note ' * 30}Zorbania {gap}ana@example.org" for gap in gaps]
+    assert sanitised(spark, texts, 200) == [f"[REMOVED] {'note ' * 30}[REMOVED] {gap}[EMAIL]" for gap in gaps]
+    scores = [pmi for (pmi,) in rows(disclosures(among_filler(spark, texts, 200)), "pmi")]
+    assert scores == pytest.approx([math.log2(20)] * 4)  # Both names and both stems.
+
+
+def test_terms_within_identifiers_and_adjoining_identifiers_count(spark):
+    texts = ["Quuxley quuxley@example.org", *(f"{'note ' * n}quuxley@example.org" for n in range(9))]
+    texts += [f"Zorbania {'note ' * n}+1 (555) 010-2030 4111111111111111" for n in range(3)]
+    result = sanitised(spark, texts, 200)
+    assert (result[0], result[10]) == ("[REMOVED] [EMAIL]", "[REMOVED] [REMOVED] [REMOVED]")
+
+
 def test_overlapping_and_adjoining_identifiers_leave_nothing(spark):
     texts = ["pay 4111111111111111 10.0.0.1 now", "me@10.0.0.1 ok", "🙂 +1 (555) 010-2030."]
     texts.append("+1 (555) 010-2030 4111111111111111")
