@@ -1,7 +1,7 @@
 """Information-theoretic sanitisation of personal data (after Sánchez and Batet, 2016).
 
-Masking an address is not enough if a word of its text occurs almost only with that address. The protected entities
-are the values of the identifiers in the corpus. An entity ``c`` carries ``IC(c) = -log p(c)`` bits, and a term ``t``
+Masking an address is not enough if a word of its text occurs almost only with that address. The protected entities are
+the values of the identifiers found in the corpus. An entity ``c`` carries ``IC(c) = -log p(c)`` bits, and a term ``t``
 gives away ``PMI(c; t) = log(p(c, t) / (p(c) p(t)))`` of them, all probabilities being shares of the documents. A term
 discloses the entity if that is at least ``IC(c) / strictness``. It is then generalised to its first characters, as in
 ``941*`` for ``94110``, or removed if those would disclose the entity too.
@@ -37,12 +37,13 @@ class Policy:
     """What is protected, and how strictly.
 
     A ``strictness`` of 1 acts only on terms that identify an entity outright, and 2 on those that give half of it
-    away. A term must occur with an entity in ``min_contexts`` different texts.
+    away. Against chance words, the two-sided ``confidence`` interval of the PMI must also lie above 0. One document is
+    evidence enough for that if the entity and the term are rare, and counts can't tell a rare name from a rare word.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
     strictness: float = 1.25
-    min_contexts: int = 3
+    confidence: float = 0.95
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -81,7 +82,7 @@ def _measure(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, Dat
     """
     texts, total = _texts_with_entities(docs, policy), float(docs.count())
     mentions = texts.selectExpr("key", "copies", "explode(entities) AS entity")
-    counts = F.sum("copies").alias("with_entity"), F.bit_xor("key").alias("cohort")
+    counts = F.sum("copies").alias("with_entity"), F.count("*").alias("entity_texts"), F.bit_xor("key").alias("cohort")
     entities = stored(mentions.groupBy("entity").agg(*counts), "entities")
     cohorts = mentions.join(entities, "entity").drop("entity").distinct()
 
@@ -98,14 +99,26 @@ def _measure(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, Dat
     # A pair is in no more documents than the rarer of the two, so this drops only what could never disclose.
     possible = discloses(F.least("with_entity", "with_term"))
     pairs = stored(terms.join(frequencies, "term").join(cohorts, "key").where(possible), "cooccurrences")
-    counted = pairs.groupBy("cohort", "term", "with_entity", "with_term").agg(
-        F.sum("copies").alias("together"), F.bool_or("exposed").alias("exposed"), F.count("*").alias("n")
+    counted = pairs.groupBy("cohort", "term", "with_entity", "entity_texts", "with_term").agg(
+        F.sum("copies").alias("together"), F.count("*").alias("joint_texts"), F.bool_or("exposed").alias("exposed")
     )
     together = F.col("together")
-    disclosing = counted.where(F.col("exposed") & discloses(together) & (F.col("n") >= policy.min_contexts))
+    disclosing = counted.where(F.col("exposed") & discloses(together) & _beyond_chance(total, policy.confidence))
     return entities, pairs, disclosing.select("cohort", "term", pmi(together).alias("pmi"), ic.alias("ic"))
 
 
+def _beyond_chance(total: float, confidence: float) -> Column:
+    """Whether the confidence interval of the entity's share of the term's documents excludes its share of all.
+
+    This is the Chernoff bound on the binomial tail, which is exact for a term that never occurs without the entity.
+    Copies are not independent draws, so here each of the entity's texts counts once.
+    """
+    draws = F.expr("with_term - together + joint_texts")
+    seen, expected = F.col("joint_texts") / draws, F.expr(f"entity_texts / ({total}D - with_entity + entity_texts)")
+    apart = F.when(seen < 1, (1 - seen) * (F.log(1 - seen) - F.log(1 - expected))).otherwise(0.0)
+    return (seen > expected) & (F.exp(-draws * (seen * F.log(seen / expected) + apart)) <= (1 - confidence) / 2)
+
+
 def _texts_with_entities(docs: DataFrame, policy: Policy) -> DataFrame:
     """Every distinct text with an identifier, as ``_contents`` gives it, and its number of ``copies``."""
 

@@ -78,17 +78,37 @@ def test_disclosing_terms_are_generalised_or_removed(spark, at_scale, small_piec
     assert list(map(tuple, result[0].spans)) == [("email", 28, 43), ("term", 8, 16), ("term", 17, 22)]
     assert result[1].text == "note on [REMOVED] for [EMAIL] in 941*"
     assert result[2].text == f"[EMAIL] left 941* for [REMOVED] {'today ' * 30}[REMOVED]"
-    assert result[3].text == "[EMAIL] quuxley today"
+    assert result[3].text == "[EMAIL] [REMOVED] today"
     assert all((result[doc_id].text, result[doc_id].spans) == (text, []) for doc_id, text in clinic_corpus()[8:])
 
 
 def test_information_is_measured_over_all_documents(spark):
     # The address is in 3 of 60 documents. The postcode is in just those; the place, and its stem, are in one more.
+    # The copied address is in 5, and so are the name beside it and its stem.
     docs = documents(spark, clinic_corpus())
     pmi, ic = zip(*rows(disclosures(docs), "pmi", "ic"))
-    assert pmi == pytest.approx([math.log2(15), math.log2(15), math.log2(20)])
-    assert ic == pytest.approx([math.log2(20)] * 3)
-    assert disclosures(docs, Policy(strictness=1)).count() == 1
+    assert pmi == pytest.approx([math.log2(12), math.log2(12), math.log2(15), math.log2(15), math.log2(20)])
+    assert ic == pytest.approx([math.log2(12)] * 2 + [math.log2(20)] * 3)
+    outright = [pmi for (pmi,) in rows(disclosures(docs, Policy(strictness=1)), "pmi")]
+    assert outright == pytest.approx([math.log2(12), math.log2(12), math.log2(20)])
+
+
+def test_entities_of_one_or_two_documents_are_protected(spark):
+    texts = ["note Quuxley bo@example.org", "94110 ana@example.org today", "ana@example.org 94110"]
+    result = sanitised(spark, texts + [f"941{n + 20}" for n in range(20)], 200)
+    assert result[:3] == ["note [REMOVED] [EMAIL]", "941* [EMAIL] today", "[EMAIL] 941*"]
+
+
+def test_a_chance_word_with_a_common_entity_stays(spark):
+    # Both names occur only with the address. It is in a tenth of the documents, so meeting it once says little.
+    openings = ["Quuxley ", "Zorbania ", "note Zorbania ", *("note " * n for n in range(17))]
+    texts = [f"{opening}help@example.org" for opening in openings]
+    assert sanitised(spark, texts, 200)[:2] == ["Quuxley [EMAIL]", "[REMOVED] [EMAIL]"]
+
+
+def test_a_long_list_of_people_is_sanitised_whole(spark):
+    listing = " ".join(f"name{n} u{n}@example.org" for n in range(20_000))
+    assert sanitised(spark, [listing], 200) == [" ".join(["[REMOVED] [EMAIL]"] * 20_000)]
 
 
 def test_terms_count_and_are_replaced_however_far_from_the_entity(spark):
