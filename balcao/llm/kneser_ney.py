@@ -24,6 +24,8 @@ from balcao.llm.words import sequence_hashes, word_hashes
 
 UNITS_PER_NAT = 2**20  # Weights are whole numbers, so that their sum doesn't depend on the order of adding.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+MIN_SHARDS = 16
+SHARD_TEXT_BYTES = 4 * 2**20
 
 _BEGIN, _END = 1, 2  # In place of word hashes, before and after each text.
 _COUNTS = "shard int, grams array<long>, counts array<long>"
@@ -40,11 +42,17 @@ class NgramModel:
     table: DataFrame
 
 
-def train_ngram_model(trusted: DataFrame, order: int = 3, shards: int = 16) -> NgramModel:
+def shards_for(trusted: DataFrame) -> int:
+    """Enough shards for a model of all of ``trusted``: one for every ``SHARD_TEXT_BYTES`` of its text."""
+    size = trusted.select(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+    return max(MIN_SHARDS, size // SHARD_TEXT_BYTES + 1)
+
+
+def train_ngram_model(trusted: DataFrame, order: int = 3, shards: int = MIN_SHARDS) -> NgramModel:
     """Estimate the model from every text of ``trusted``; a repeated row counts each time.
 
-    A task holds one shard, so allow one per million words or so. The distinct n-grams around one word are never split,
-    which is one reason to bound the text with ``quality.training_sample``.
+    A task holds one shard, so take their number from ``shards_for``. The distinct n-grams around one word are never
+    split, which makes the shard of the most frequent word the largest.
     """
     if order < 2:
         raise ValueError("a Kneser-Ney model needs an order of at least 2")

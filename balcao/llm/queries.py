@@ -23,7 +23,7 @@ from balcao.llm import (
     tree_search,
     vectors,
 )
-from balcao.llm.frames import among, stored
+from balcao.llm.frames import among, stored, whole_text
 from balcao.llm.identifiers import IDENTIFIERS
 from balcao.llm.tasks import use_small_batches
 from balcao.operators.skew import spread
@@ -150,7 +150,8 @@ def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a trigram model of text labelled good and not toxic, and whether it passes."""
     docs = read_documents(spark, data_dir)
     trusted = among(docs, _read(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1").select("doc_id"))
-    return quality.classify_quality(docs, kneser_ney.train_ngram_model(quality.training_sample(trusted)))
+    texts = trusted.select(whole_text().alias("text")).distinct()
+    return quality.classify_quality(docs, kneser_ney.train_ngram_model(texts, shards=kneser_ney.shards_for(trusted)))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from balcao.llm import queries
-from balcao.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, train_ngram_model
+from balcao.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, shards_for, train_ngram_model
 from balcao.llm.quality import classify_quality, perplexities, training_sample
 from tests.llm.corpus import documents, prose, words_of
 from tests.support import rows
@@ -108,6 +108,20 @@ def test_training_sample_keeps_its_bounds(spark):
     assert 800 < sum(len(text) for (text,) in rows(training_sample(docs, max_bytes=1_000))) <= 1_000
 
 
+def test_shards_grow_with_the_text(spark, monkeypatch, no_docs):
+    monkeypatch.setattr("balcao.llm.kneser_ney.SHARD_TEXT_BYTES", 10)
+    assert (shards_for(no_docs), shards_for(documents(spark, [(1, "word " * 99), (2, None)]))) == (16, 50)
+
+
+def test_named_query_learns_from_all_trusted_text(spark, tmp_path):
+    # 16 MB of texts that differ only in their one long word, so they score alike if the model has seen them all.
+    docs = documents(spark, [(number, f"{str(number) * 500} " * 1_000, "en") for number in range(10, 26)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    scores = [score for (score,) in rows(queries.perplexity_filter(spark, str(tmp_path)), "perplexity")]
+    assert scores == pytest.approx([scores[0]] * 16)
+
+
 def test_named_query_rejects_poor_documents_far_more_often(spark, data_root):
     labels = spark.read.parquet(str(data_root / "sf0.01/labels.parquet"))
     result = queries.perplexity_filter(spark, str(data_root / "sf0.01")).join(labels, "doc_id", "left")
