@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from balcao.llm.frames import stored
 
-TASK_EDGES = 1_000_000
+TASK_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

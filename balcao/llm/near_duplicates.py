@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, from MinHash buckets and star-shaped candidate edges.
 
-1. Documents with the same set of shingles are linked at once, and only one of them goes on.
+1. Of documents with the same set of shingles only one goes on, and the others join its group at the end.
 2. In each bucket, every member is compared with one centre, so ``n`` members make ``n - 1`` candidates. The centre is
    the member with the most company over all its buckets, which tends to be the text that the others were copied from.
 3. Two members can resemble each other and not their centre. Buckets that still hold several groups are therefore
@@ -42,7 +42,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     by_set = linkable.groupBy("fingerprint", "buckets").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     originals = stored(by_set, "distinct-sets")
-    copies = linkable.join(originals.where("copies > 1"), "fingerprint").selectExpr("doc_id AS a", "node AS b")
+    copies, bridges = _copies(linkable, originals)
 
     members = _bucket_members(originals)
     shingles = per_row(lambda batch: shingle_lists(batch, shingle_words), "text", "array<long>")
@@ -53,12 +53,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     links = stored(_confirmed(spokes.select("node", "centre"), sets, threshold), "links")
     links = links.union(outsider_links(spokes.where("size > 2").drop("size", "company"), links, sets, threshold))
 
-    components = connected_components(links.union(copies)).toDF("doc_id", "component")
-    return sketches.join(components, "doc_id", "left").selectExpr(
+    components = connected_components(links.union(bridges))
+    nodes = sketches.join(copies, "doc_id", "left").withColumn("node", F.coalesce("original", "doc_id"))
+    return nodes.join(components, "node", "left").selectExpr(
         "doc_id",
         "n_shingles",
-        "coalesce(component, doc_id) AS component_id",
-        "coalesce(component = doc_id, true) AS kept",
+        "coalesce(component, node) AS component_id",
+        "coalesce(component, node) <=> doc_id AS kept",
     )
 
 
@@ -77,6 +78,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     return unique.union(unwrap(rows.withColumn("place", place).where("place = 1")))
 
 
+def _copies(linkable: DataFrame, originals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One ``original`` for each ``doc_id`` that is a copy, and the edges between nodes whose sets share such an id."""
+    matched = linkable.join(originals.where("copies > 1"), "fingerprint").where("doc_id <> node")
+    matched = stored(matched.select("doc_id", "node"), "matched-sets")
+    copies = matched.groupBy("doc_id").agg(F.min("node").alias("original"))
+    nodes = matched.union(originals.selectExpr("node AS doc_id", "node"))
+    return copies, nodes.join(copies, "doc_id").where("node <> original").selectExpr("node AS a", "original AS b")
+
+
 def _bucket_members(originals: DataFrame) -> DataFrame:
     """The ``node``s of every ``bucket`` of two or more, its ``size``, and the sum of sizes over the node's buckets."""
     entries = originals.selectExpr("node", "explode(buckets) AS bucket")
