@@ -22,6 +22,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _components(stored(edges.select("a", "b"), "edges"), depth=0)
 
 
+def join_trees(root: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Every node's root after adding ``edges``, two rows of node numbers, to a forest in which it had ``root``.
+
+    The larger root of every edge is hung under the smaller one and the trees are flattened, until no edge joins two.
+    """
+    root, edges = root.copy(), root[edges]
+    while (edges := edges[:, edges[0] != edges[1]]).size:
+        np.minimum.at(root, edges.max(axis=0), edges.min(axis=0))
+        while not np.array_equal(higher := root[root], root):
+            root = higher
+        edges = root[edges]
+    return root
+
+
 def _components(edges: DataFrame, depth: int) -> DataFrame:
     if edges.count() <= TASK_EDGES:
         return stored(edges.coalesce(1).mapInArrow(_finish, "node long, component long"), "components")
@@ -41,15 +55,8 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hang the larger root of every edge under the smaller one and flatten the trees, until no edge joins two."""
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, numbers = np.unique(np.hstack(ends), return_inverse=True)
-    numbers, root = numbers.reshape(2, -1), np.arange(len(nodes))
-    while (numbers := numbers[:, numbers[0] != numbers[1]]).size:
-        np.minimum.at(root, numbers.max(axis=0), numbers.min(axis=0))
-        while not np.array_equal(higher := root[root], root):
-            root = higher
-        numbers = root[numbers]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    if ends:
+        nodes, numbers = np.unique(np.hstack(ends), return_inverse=True)
+        root = join_trees(np.arange(len(nodes)), numbers.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "component": nodes[root]})

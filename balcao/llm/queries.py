@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from balcao.llm import (
     byte_bpe,
+    fill_in_middle,
     kneser_ney,
     language_id,
     mixing,
     near_duplicates,
+    periodic_runs,
     pivot_search,
     quality,
     sanitising,
     sharding,
+    simhash,
     token_files,
     tree_search,
     vectors,
@@ -173,6 +176,63 @@ def byte_bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for infilling: where it was cut, and digests of the result and of its inverse."""
+    examples = fill_in_middle.fill_in_middle(read_documents(spark, data_dir).select("doc_id", "text"))
+    text, pieces = F.col("text"), F.col("pieces")
+    return examples.withColumn("pieces", fill_in_middle.pieces_of(text, F.col("form"))).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        *(F.char_length(pieces[name]).cast("long").alias(f"{name}_chars") for name in ("prefix", "middle")),
+        F.sha2(text, 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(text, pieces), 256).alias("restored_sha256"),
+    )
+
+
+INFILLING_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+        [('0x' || substr(sha256('1:' || doc_id), place, 8))::BIGINT FOR place IN [1, 9, 17, 25]] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        '<P>' || substr(whole, 1, a) AS head, '<M>' || substr(whole, a + 1, b - a) AS middle,
+        '<S>' || substr(whole, b + 1) AS tail,
+        CASE
+            WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm'
+        END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars, if(form = 'plain', NULL, b - a) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN head || tail || middle WHEN 'spm' THEN tail || head || middle ELSE whole END)
+        AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, its longest one, and digests of all of them and of the words left."""
+    longest = "array_min(transform(runs, run -> struct(-run.length, run.start, run.period, run))).run AS longest"
+    listed = r"array_join(transform(runs, run -> concat(concat_ws(',', run.start, run.length, run.period), '\n')), '')"
+    return periodic_runs.collapse_runs(docs.select("doc_id", "text")).selectExpr("*", longest).selectExpr(
+        "doc_id",
+        "CAST(size(runs) AS BIGINT) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        r"sha2(trim(regexp_replace(coalesce(text, ''), r'\s(?:\s++|(?<! ))', ' ')), 256) AS collapsed_sha256",
+    )
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints of four-word shingles differ in at most four bits."""
+    groups = simhash.simhash_groups(read_documents(spark, data_dir), shingle_words=4, radius=4)
+    return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

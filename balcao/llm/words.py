@@ -49,10 +49,16 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Which bytes of some texts belong to words, and the starts, ends and bounds of those words."""
+    inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    return inside, *runs(inside, bounds)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of every text, in order, with their bounds."""
     data, bounds = ragged.from_strings(texts)
-    starts, ends, word_bounds = runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)), bounds)
+    _, starts, ends, word_bounds = word_spans(data, bounds)
     return hash_spans(data, starts, ends), word_bounds
 
 
