@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balcao import schema
-from balcao.jobs import beach, csv_ingest, dashboard, etl, monthly_table, revision_merge
+from balcao.jobs import application, beach, csv_ingest, dashboard, etl, monthly_table, revision_merge
 from balcao.jobs.dashboard_input import SOURCE_FORMATS, DashboardSales
 from balcao.jobs.incremental import IncrementalLoader
 from balcao.operators.filters import EVERYTHING, Selection
@@ -20,8 +20,8 @@ from balcao.reports import selections, takings
 from balcao.rules import Rates
 from balcao.session import build_session
 from balcao.sources.folders import Folder, output_folder
+from balcao.sources.locating import current_folders, superseded_folders
 from balcao.sources.tables import read_parquet, replace_table
-from balcao.sources.versions import current_path
 from balcao.streaming import sales
 from balcao.streaming.base import Pace, PricingStream
 from balcao.streaming.beach import BeachRequestStream
@@ -97,12 +97,10 @@ def _load(spark: SparkSession, source: str, output: str, until: datetime, **pric
     return loader.monthly_revenue().orderBy("month_end")
 
 
-def _locate(spark: SparkSession, output: str) -> None:
-    """Print the folder that holds the current files of an output, for other tools to read."""
-    folder = current_path(spark, output)
-    if not Folder(spark, folder).exists():
-        raise FileNotFoundError(f"there is nothing at {output}")
-    print(folder)
+def _locate(spark: SparkSession, output: str, superseded: bool = False) -> None:
+    """Print the folders with an output's current files; with ``--superseded``, those that are no longer needed."""
+    for folder in (superseded_folders if superseded else current_folders)(Folder(spark, output)):
+        print(folder.path)
 
 
 def _beach_evaluate(spark: SparkSession, observations: str, **parameters) -> DataFrame:
@@ -125,6 +123,7 @@ def _beach_stream(spark: SparkSession, requests: str, output: str, pace: Pace =
 _CURATING = "--rates --date-format"
 _READING = f"--source-format {_CURATING}"
 _SELECTION = "--category --store --region --start --end"
+_PAGE_FILTERS = f"{_SELECTION} --summary-start --summary-category"
 _PACE = "--interval --files-per-batch"
 
 # The parameters that are put together from several arguments.
@@ -133,18 +132,20 @@ _BUNDLES = {"selection": Selection, "pace": Pace}
 # Per command: the function that runs it, and its arguments, which are named like the function's parameters.
 COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], str]] = {
     "query": (_query, "name data_dir --output"),
-    "locate": (_locate, "output"),
-    "etl": (etl.run_sales_etl, f"source output {_READING}"),
+    "locate": (_locate, "output --superseded"),
+    "etl": (etl.run_sales_etl, f"source output {_READING} --in-row-order"),
     "strict-load": (etl.run_strict_load, f"source output day {_CURATING}"),
     "land-csv": (csv_ingest.land_csv_files, "source output"),
     "land-csv-table": (csv_ingest.land_csv_contents, "source output"),
     "check-csv": (csv_ingest.run_csv_quarantine, "source output"),
     "ingest-csv": (csv_ingest.run_csv_ingest, "source output"),
     "etl-from-csv": (csv_ingest.run_csv_etl, f"source output {_CURATING}"),
+    "application": (application.run_sales_application, f"deliveries output {_PAGE_FILTERS} {_READING}"),
+    "dashboard": (dashboard.publish_dashboard, f"source output {_PAGE_FILTERS} {_READING}"),
     "overview": (dashboard.refresh_overview, f"source output --start --category {_READING}"),
     "data-page": (dashboard.publish_data_page, f"source output {_SELECTION} {_READING}"),
     "cube": (dashboard.refresh_filter_cube, f"source output {_READING}"),
-    "export": (etl.run_selection_export, f"source output {_SELECTION} {_READING}"),
+    "export": (etl.run_selection_export, f"source output {_SELECTION} {_READING} --in-row-order"),
     "detail": (_detail, f"source --output {_SELECTION} {_READING}"),
     "metrics": (_metrics, f"source {_SELECTION} {_READING}"),
     "one-filter": (_one_filter, f"source --region --category {_READING}"),
@@ -152,7 +153,7 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], str]] = {
     "store-rows": (_store_rows, "source --store --output"),
     "publish-monthly": (_publish_monthly, f"source output --month {_CURATING}"),
     "load": (_load, f"source output until {_CURATING}"),
-    "merge-revisions": (revision_merge.run_revision_merge, f"sales revisions output --compact {_CURATING}"),
+    "merge-revisions": (revision_merge.run_revision_merge, f"sales revisions output {_CURATING}"),
     "stream": (_stream, f"stream source output {_PACE} {_CURATING}"),
     "beach-evaluate": (_beach_evaluate, "observations --k --test-size --seed"),
     "beach-classify": (beach.run_request_classification, "observations requests output --k"),
@@ -167,9 +168,9 @@ _ARGUMENT_KINDS = {
     "--source-format": {"choices": SOURCE_FORMATS},
     "--rates": {"type": Rates.from_file, "metavar": "JSON_FILE"},
     "until": {"type": datetime.fromisoformat},
-    "--compact": {"action": "store_true"},
     "--test-size": {"type": float},
-    **dict.fromkeys(["day", "--start", "--end"], {"type": date.fromisoformat}),
+    **dict.fromkeys(["--superseded", "--in-row-order"], {"action": "store_true"}),
+    **dict.fromkeys(["day", "--start", "--end", "--summary-start"], {"type": date.fromisoformat}),
     **dict.fromkeys(["--k", "--seed", "--count", "--files-per-batch"], {"type": int}),
 }
 

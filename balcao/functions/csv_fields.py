@@ -33,16 +33,21 @@ def split_record(record: str) -> Column:
     )
 
 
-def field_count(record: str) -> Column:
-    """The size of ``split_record``, without building the fields."""
-    return F.expr(
-        rf"""CASE
-            WHEN NOT (contains({record}, '"') OR contains({record}, '\n') OR contains({record}, '\r'))
-                THEN octet_length({record}) - octet_length(replace({record}, ',', '')) + 1
-            WHEN {record} RLIKE r'^{RECORD}\z'
-                THEN regexp_count(concat({record}, ','), r'{_FIELD},')
-        END"""
-    )
+def is_record(line: str) -> Column:
+    """Whether a line, with or without the carriage return of its end, is a well-formed record."""
+    is_plain = rf"""NOT contains({line}, '"') AND NOT contains({without_return(line)}, '\r')"""
+    return F.expr(rf"{is_plain} OR {line} RLIKE r'^{RECORD}\r?\z'")
+
+
+def separators(text: str) -> Column:
+    """The number of commas outside quotes in text that starts outside one."""
+    unquoted = f"""if(contains({text}, '"'), regexp_replace({text}, '"[^"]*+"?', ''), {text})"""
+    return F.expr(f"octet_length({unquoted}) - octet_length(replace({unquoted}, ',', ''))")
+
+
+def without_return(line: str) -> str:
+    """SQL for a line without the carriage return of a Windows line end."""
+    return rf"if(endswith({line}, '\r'), string(substr(binary({line}), 1, octet_length({line}) - 1)), {line})"
 
 
 def opens_quote(line: str) -> Column:

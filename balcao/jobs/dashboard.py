@@ -5,18 +5,20 @@ are listed once, so all outputs of a run show the same version of the data even
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balcao.jobs.dashboard_input import MONTHLY, DashboardSales
-from balcao.operators.filters import EVERYTHING, Selection
+from balcao.jobs.dashboard_input import CURATED_CSV, MONTHLY, DashboardSales
+from balcao.operators.filters import EVERYTHING, Selection, filter_sales
 from balcao.reports.overview import overview_panels
+from balcao.reports.pages import dashboard_panels
 from balcao.reports.selections import detail_report, distinct_values, filter_cube, selection_metrics
 from balcao.rules import STANDARD_RATES, Rates
 from balcao.sources.csv_files import write_csv
-from balcao.sources.folders import checkpoint, output_folder, side_by_side
+from balcao.sources.folders import Folder, checkpoint, output_folder, side_by_side
 from balcao.sources.sales import PARQUET
-from balcao.sources.tables import replace_table, write_table
+from balcao.sources.tables import replace_table, scratch_table, write_table
 from balcao.sources.versions import new_version
 
 
@@ -56,16 +58,43 @@ def publish_data_page(
     """
     folder = output_folder(spark, output, source)
     version = DashboardSales(spark, source, source_format, rates, date_format)
-    sales, chosen = version.select(), checkpoint(version.select(selection))
     with new_version(folder) as page:
-        detail, *_ = side_by_side(
-            spark,
-            lambda: write_table(detail_report(chosen), page / "detail"),
-            lambda: write_table(selection_metrics(chosen, out_of=sales), page / "figures"),
-            lambda: write_table(distinct_values(sales), page / "menus"),
-            lambda: write_csv(chosen.drop("row_id"), (page / "download").path),
-        )
-    return detail
+        return _write_data_page(version.select(), version.select(selection), page)
+
+
+def publish_dashboard(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    selection: Selection = EVERYTHING,
+    summary_start: date | None = None,
+    summary_category: str | None = None,
+    source_format: str = CURATED_CSV,
+    rates: Rates = STANDARD_RATES,
+    date_format: str | None = None,
+) -> DataFrame:
+    """Publish all four pages at once, in place of the earlier ones. Returns the published panels."""
+    folder = output_folder(spark, output, source)
+    sales = DashboardSales(spark, source, source_format, rates, date_format).select()
+    with new_version(folder) as pages:
+        return write_pages(sales, pages, selection, summary_start, summary_category)
+
+
+def write_pages(
+    sales: DataFrame, folder: Folder, selection: Selection, summary_start: date | None, summary_category: str | None
+) -> DataFrame:
+    """Write every page's ``panels`` and the data page's tables into a run's folder, and return the panels.
+
+    The sales are parsed or curated once, into a table from which each panel reads only its own columns.
+    """
+    shown = scratch_table(sales, "dashboard-sales")
+
+    def write_panels() -> DataFrame:
+        panels = dashboard_panels(shown, selection, summary_start, summary_category)
+        return write_table(panels, folder / "panels", partition_by="page").select(*panels.columns)
+
+    data_page = partial(_write_data_page, shown, filter_sales(shown, selection), folder)
+    return side_by_side(folder.spark, write_panels, data_page)[0]
 
 
 def refresh_filter_cube(
@@ -80,3 +109,15 @@ def refresh_filter_cube(
     folder = output_folder(spark, output, source)
     sales = DashboardSales(spark, source, source_format, rates, date_format).select()
     return replace_table(filter_cube(sales), folder)
+
+
+def _write_data_page(sales: DataFrame, selected: DataFrame, page: Folder) -> DataFrame:
+    chosen = checkpoint(selected)
+    detail, *_ = side_by_side(
+        page.spark,
+        lambda: write_table(detail_report(chosen), page / "detail"),
+        lambda: write_table(selection_metrics(chosen, out_of=sales), page / "figures"),
+        lambda: write_table(distinct_values(sales), page / "menus"),
+        lambda: write_csv(chosen.drop("row_id"), (page / "download").path),
+    )
+    return detail

@@ -1,10 +1,8 @@
 """The sales ETL and the export of a selection, both ending in CSV."""
 
-import logging
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 from balcao.jobs.dashboard_input import DashboardSales
@@ -15,32 +13,19 @@ from balcao.operators.filters import EVERYTHING, Selection, filter_sales
 from balcao.operators.skew import spread
 from balcao.rules import STANDARD_RATES, Rates
 from balcao.schema import CURATED_SALES, RAW_SALES
-from balcao.sources.csv_files import read_csv, write_csv, write_curated_sales
+from balcao.sources.csv_files import in_index_order, replace_csv, write_curated_sales
 from balcao.sources.folders import Folder, output_folder
 from balcao.sources.sales import PARQUET, read_sales
 from balcao.sources.tables import read_partitions, read_received, replace_table
-from balcao.sources.versions import current_partitions, new_version
-
-log = logging.getLogger(__name__)
+from balcao.sources.versions import current_partitions
 
 _DELIVERED = StructType([*CURATED_SALES, RAW_SALES["received_at"], StructField("received_date", DateType())])
 
 
-class RowCountMismatch(RuntimeError):
-    """An output doesn't hold as many rows as its input."""
-
-
 class DeliveryRefused(ValueError):
     """A delivery holds a date that strict parsing doesn't accept."""
 
 
-def confirm_row_count(read: int, written: int, output: str) -> None:
-    """Fail the job unless every row that was read can be read back from its output."""
-    if written != read:
-        raise RowCountMismatch(f"read {read} sales, but {output} holds {written}")
-    log.info("wrote all %d sales to %s", written, output)
-
-
 def run_sales_etl(
     spark: SparkSession,
     source: str,
@@ -48,21 +33,18 @@ def run_sales_etl(
     source_format: str = PARQUET,
     rates: Rates = STANDARD_RATES,
     date_format: str | None = None,
+    in_row_order: bool = False,
 ) -> DataFrame:
     """Curate the raw sales at ``source`` (``parquet`` or ``csv``) and replace the curated CSV at ``output``.
 
-    The earlier output stands until every row of the new one has been read back. Returns the curated sales themselves;
-    read from CSV, text such as ``NA`` could not be told from null.
+    The earlier output stands until every row of the new one has been read back. Returns the plan of the curated sales
+    themselves, which costs nothing unless it is used; read from CSV, text such as ``NA`` could not be told from null.
     """
-    folder = output_folder(spark, output, source)
-    raw, rows_read = read_sales(spark, source, source_format, date_format), Observation()
-    curated = curate_sales(raw, rates)
-    counted = spread(raw, "row_id").observe(rows_read, F.expr("count(*) AS sales"))
-    with new_version(folder) as export:
-        write_curated_sales(curate_sales(counted, rates), export.path)
-        written = read_csv(spark, export.path, curated.schema).count()
-        confirm_row_count(rows_read.get.get("sales", 0), written, export.path)
-    return curated
+    output_folder(spark, output, source)
+    raw = read_sales(spark, source, source_format, date_format)
+    dealt = spread(raw, "row_id") if source_format == PARQUET and not in_row_order else raw
+    write_curated_sales(curate_sales(dealt, rates), output, in_row_order)
+    return curate_sales(raw, rates)
 
 
 def run_strict_load(
@@ -97,15 +79,16 @@ def read_strict_loads(spark: SparkSession, output: str) -> DataFrame:
     return read_partitions(table, days.values(), _DELIVERED)
 
 
-def export_selection(sales: DataFrame, output: str, selection: Selection = EVERYTHING) -> DataFrame:
+def export_selection(
+    sales: DataFrame, output: str, selection: Selection = EVERYTHING, in_row_order: bool = False
+) -> DataFrame:
     """Replace the CSV at ``output`` with the selected dashboard sales, unformatted and without the row index.
 
-    Returns the rows as read back from the export.
+    The earlier export stands until every row of the new one has been read back, and those rows are returned. With
+    ``in_row_order`` the parts, taken by name, keep the order of the index that they leave out.
     """
-    chosen = filter_sales(sales, selection).drop("row_id")
-    with new_version(Folder(sales.sparkSession, output)) as export:
-        write_csv(chosen, export.path)
-    return read_csv(sales.sparkSession, export.path, chosen.schema)
+    chosen = filter_sales(sales, selection)
+    return replace_csv((in_index_order(chosen) if in_row_order else chosen).drop("row_id"), output)
 
 
 def run_selection_export(
@@ -116,7 +99,9 @@ def run_selection_export(
     source_format: str = PARQUET,
     rates: Rates = STANDARD_RATES,
     date_format: str | None = None,
+    in_row_order: bool = False,
 ) -> DataFrame:
     """Export a selection of the sales at ``source`` as CSV."""
     output_folder(spark, output, source)
-    return export_selection(DashboardSales(spark, source, source_format, rates, date_format).select(selection), output)
+    chosen = DashboardSales(spark, source, source_format, rates, date_format).select(selection)
+    return export_selection(chosen, output, in_row_order=in_row_order)

@@ -1,16 +1,17 @@
 """A stored table of curated sales that takes corrections, cancellations and additions."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balcao.operators.cleaning import with_iso_dates
 from balcao.operators.enrichment import curate_sales
 from balcao.operators.revisions import latest_revisions
-from balcao.operators.skew import spread
 from balcao.rules import STANDARD_RATES, Rates
 from balcao.schema import CURATED_SALES, SALE_REVISIONS
+from balcao.sources.bucketed_table import BucketedTable
 from balcao.sources.folders import Folder, checkpoint, output_folder
-from balcao.sources.keyed_table import KeyedTable
 from balcao.sources.sales import read_sales
 from balcao.sources.tables import read_parquet
 
@@ -25,37 +26,34 @@ class RevisableSales:
     """
 
     def __init__(self, folder: Folder, rates: Rates = STANDARD_RATES):
-        self._table, self._rates = KeyedTable(folder, ["row_id"]), rates
+        self._table, self._rates = BucketedTable(folder, ["row_id"]), rates
 
     def exists(self) -> bool:
-        return self._table.version() is not None
+        return self._table.exists()
 
     def create(self, raw: DataFrame) -> None:
-        """Store the raw sales, curated, as the table's first version."""
+        """Store the raw sales, curated. Buckets are ranges of ids, so corrections of recent sales touch only a few."""
+        span = raw.count() // int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
         unrevised = curate_sales(raw, self._rates).selectExpr(
             *CURATED_SALES.names,
             "bigint(NULL) AS revision_id",
             "CAST(NULL AS TIMESTAMP_NTZ) AS revised_at",
             "false AS cancelled",
         )
-        self._table.replace(unrevised, version=0)
+        replace(self._table, place=f"row_id DIV {span}").upsert(unrevised)
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply each sale's latest revision unless the table already shows it or a later one.
 
-        Only revised sales are curated and written. Merging in another order ends in the same table, and merging the
-        same revisions again writes nothing.
+        Only revised sales are curated, and only their buckets are read and written. Merging in another order ends in
+        the same table, and merging the same revisions again writes nothing.
         """
-        shown = self._table.read().where("revision_id IS NOT NULL")
+        latest = checkpoint(latest_revisions(revisions))
+        shown = self._table.read_around(latest).where("revision_id IS NOT NULL")
         shown = shown.selectExpr("row_id AS shown_row", "struct(revised_at, revision_id) AS shown_revision")
         outdated = F.expr("row_id = shown_row AND struct(revised_at, revision_id) <= shown_revision")
-        news = checkpoint(latest_revisions(revisions).join(shown, outdated, "left_anti"))
-        if not news.isEmpty():
-            self._table.upsert(curate_sales(news, self._rates).selectExpr(*_STORED_COLUMNS), self._table.version() + 1)
-
-    def compact(self) -> None:
-        """Rewrite the files that hold revised sales, after which reading the table is a plain scan."""
-        self._table.compact()
+        news = latest.join(shown, outdated, "left_anti")
+        self._table.upsert(curate_sales(news, self._rates).selectExpr(*_STORED_COLUMNS))
 
     def read(self) -> DataFrame:
         """The sales that stand, with a null ``revision_id`` where they were never revised."""
@@ -67,18 +65,12 @@ def run_revision_merge(
     sales: str,
     revisions: str,
     output: str,
-    compact: bool = False,
     rates: Rates = STANDARD_RATES,
     date_format: str | None = None,
 ) -> DataFrame:
-    """Merge the revisions into the table at ``output``, first creating it from the raw sales if need be.
-
-    ``compact`` folds the merge into the stored files at once, as a large merge does anyway. Returns the table.
-    """
+    """Merge the revisions into the table at ``output``, made from the raw sales if need be, and return it."""
     table = RevisableSales(output_folder(spark, output, sales, revisions), rates)
     if not table.exists():
-        table.create(spread(read_sales(spark, sales, date_format=date_format), "row_id"))
+        table.create(read_sales(spark, sales, date_format=date_format))
     table.merge(with_iso_dates(read_parquet(spark, revisions, SALE_REVISIONS), date_format))
-    if compact:
-        table.compact()
     return table.read()

@@ -1,5 +1,6 @@
 """All panels of the dashboard's overview page as one long table."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -33,22 +34,26 @@ def overview_panels(sales: DataFrame, start: date | None = None, category: str |
     kpis, stores = (summed.withColumn("margin_pct", margin()) for summed in (kpis, stores))
     shares, summary = payments.payment_revenue_share(cells), products.product_totals(sold.where("in_summary"))
     panels = [
-        _panel("monthly_revenue", revenue.monthly_revenue(cells), "month_end", ["gross_revenue"]),
-        _panel("overview_kpis", kpis, None, ["sales_count", "profit", "margin_pct"]),
-        _panel("profit_yoy", revenue.profit_yoy(cells), None, ["change_pct"]),
-        _panel("top_products_gross", products.top_products_gross(sold), "product", ["gross_revenue"]),
-        _panel("revenue_by_product", products.product_totals(sold), "product", ["gross_revenue"]),
-        _panel("payment_revenue_share", shares, "payment_method", ["gross_revenue", "share_pct"]),
-        _panel("product_summary", summary, "product", ["units", "gross_revenue", "profit"]),
-        _panel("store_scorecard", stores, "loja", ["sales_count", "gross_revenue", "profit", "margin_pct"]),
+        as_panel("monthly_revenue", revenue.monthly_revenue(cells), ["month_end"], ["gross_revenue"]),
+        as_panel("overview_kpis", kpis, [], ["sales_count", "profit", "margin_pct"]),
+        as_panel("profit_yoy", revenue.profit_yoy(cells), [], ["change_pct"]),
+        as_panel("top_products_gross", products.top_products_gross(sold), ["product"], ["gross_revenue"]),
+        as_panel("revenue_by_product", products.product_totals(sold), ["product"], ["gross_revenue"]),
+        as_panel("payment_revenue_share", shares, ["payment_method"], ["gross_revenue", "share_pct"]),
+        as_panel("product_summary", summary, ["product"]),
+        as_panel("store_scorecard", stores, ["loja"]),
     ]
-    return reduce(DataFrame.union, panels)
+    return reduce(DataFrame.union, panels).drop("subitem")
 
 
-def _panel(name: str, report: DataFrame, key: str | None, metrics: list[str]) -> DataFrame:
+def as_panel(name: str, report: DataFrame, keys: Sequence[str], metrics: Sequence[str] = ()) -> DataFrame:
+    """A report as one row per ``metric``, by default every other column. Its keys become ``item`` and ``subitem``."""
+    metrics = metrics or [column for column in report.columns if column not in keys]
+    item, subitem = [*keys, "NULL", "NULL"][:2]
     values = ", ".join(f"'{metric}', double({metric})" for metric in metrics)
     return report.selectExpr(
         f"'{name}' AS panel",
-        f"string({key or 'NULL'}) AS item",
+        f"string({item}) AS item",
+        f"string({subitem}) AS subitem",
         f"stack({len(metrics)}, {values}) AS (metric, metric_value)",
     )

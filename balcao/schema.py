@@ -78,6 +78,8 @@ INDEXED_SALES = _table(row_id=LongType(), **_SALE)
 CURATED_SALES = _table(row_id=LongType(), **_CURATED)
 
 SALES_CSV_LINES = _table(file_id=LongType(), line_no=LongType(), csv_line=StringType())
+# What the library adds to the records that it splits itself: whether one may be the rest of a record that was cut.
+FRAGMENT_FLAG = _table(is_fragment=BooleanType())
 SALES_CSV_FILES = _table(file_id=LongType(), date_format=StringType(), content=StringType())
 SALE_REVISIONS = _table(
     revision_id=LongType(), row_id=LongType(), revised_at=TimestampNTZType(), cancelled=BooleanType(), **_SALE

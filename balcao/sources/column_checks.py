@@ -5,6 +5,7 @@ range of real ones. In a sound file the statistics rule that value out, so looki
 """
 
 import re
+from collections.abc import Collection
 from functools import reduce
 from itertools import groupby
 from urllib.parse import unquote
@@ -49,7 +50,7 @@ def with_absence_marks(declared: StructType) -> StructType:
     return StructType([StructField(f.name, f.dataType, metadata=defaults.get(_kind(f))) for f in declared])
 
 
-def refuse_absent_columns(marked: DataFrame) -> DataFrame:
+def refuse_absent_columns(marked: DataFrame, optional: Collection[str] = ()) -> DataFrame:
     """Rows read ``with_absence_marks``, in which using an absent column fails the query and names the file.
 
     A type without a mark, such as a flag, can't tell an absent value from a null one, so it may have neither.
@@ -60,7 +61,7 @@ def refuse_absent_columns(marked: DataFrame) -> DataFrame:
         failure = f"raise_error(concat(_metadata.file_path, ' lacks the column {field.name}'))"
         return f"if({field.name} <=> {mark}, {failure}, {field.name}) AS {field.name}"
 
-    return marked.selectExpr(*map(guarded, marked.schema))
+    return marked.selectExpr(*(guarded(field) for field in marked.schema if field.name not in optional), *optional)
 
 
 def _kind(field: StructField) -> str:

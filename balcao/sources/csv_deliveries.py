@@ -2,39 +2,24 @@
 
 Spark's CSV reader applies one header to all files, can't split a file whose values hold line breaks, and lets one
 unclosed quote swallow the records after it. So files are read as plain lines, in parallel however large they are, and
-only the lines that belong together are joined again. Every line ends up in exactly one record, by these rules:
-
-- Text is *full* if it is well-formed and has as many fields as its file's header. Fields beyond the twelfth may be
-  left out. A full line is always a record of its own.
-- A line that ends inside a quote is joined up to the line that closes the quote, if no full line lies between them and
-  the result is full. There is no limit on the number of lines.
-- Otherwise the record was cut. It takes the fragments after it along, up to the next line that is full or has an odd
-  number of quotes, and its open quote gets the whole of it rejected.
+``operators.csv_splitting`` joins those that belong together.
 """
 
-import re
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from balcao.functions.csv_fields import RECORD, closes_quote, field_count, opens_quote
-from balcao.schema import SALE_COLUMNS
+from balcao.functions.csv_fields import RECORD, is_record, opens_quote, separators
+from balcao.operators import skew
+from balcao.operators.csv_splitting import split_records
+from balcao.schema import FRAGMENT_FLAG, SALES_CSV_LINES
 from balcao.sources.folders import checkpoint
+from balcao.sources.tables import read_parquet
 from balcao.sources.versions import current_path
 
-# Tasks receive this module with the function that they run, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+BLOCK_CHARACTERS = 4 * 2**20
 
-# ``place`` counts the lines of a ``block``, the part of a file that one task reads. A row stands for ``n_lines`` lines.
-_LINES = """file_id long, block long, line string, width int, stops boolean, opens boolean, starts boolean,
-    place long, n_lines long, settled boolean"""
+_BYTES_PER_FILE = 64
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -43,163 +28,59 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value AS line")
 
 
+def read_strict_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the CSV files at ``path`` by their quotes alone, as any strict reader finds them."""
+    return split_records(_placed(read_lines(spark.read, current_path(spark, path))))
+
+
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the CSV files at ``path``."""
+    """The records of the CSV files at ``path``, which may be damaged."""
     return as_records(read_lines(spark.read, current_path(spark, path)))
 
 
-def as_records(scanned: DataFrame) -> DataFrame:
-    """The records, with their ``file_path`` (of which ``file_id`` is a hash) and its ``file_number`` in path order.
-
-    ``scanned`` must come straight from ``read_lines``, whose row order this relies on. Each task joins the records
-    that lie inside its block, so only those that may reach across the edge of one are shuffled. The two tables that
-    are broadcast have one row per file and per block, like the list of tasks itself.
-    """
-    lines = scanned.withColumn("file_id", F.xxhash64("file_path"))
-    first_blocks = lines.where("block = 0").withColumn("place", F.monotonically_increasing_id())
-    headers = first_blocks.groupBy("file_id", "file_path").agg(F.expr("min_by(line, place) AS header"))
-    number = F.expr("row_number() OVER (ORDER BY file_path) - 1 AS file_number")
-    files = checkpoint(headers.select("file_id", "file_path", number, _width("header")))
-
-    described = _described(lines.join(F.broadcast(files.select("file_id", "width")), "file_id"))
-    within = checkpoint(described.mapInArrow(lambda batches: _join_inside_blocks(_numbered(batches)), _LINES))
-    blocks = F.broadcast(checkpoint(_blocks(within).join(files.drop("width"), "file_id")))
-
-    placed, is_record = within.join(blocks, ["file_id", "block"]), F.expr("settled OR place < single_lines")
-    edges = placed.where(~is_record).select(*within.columns)
-    edges = edges.repartition("file_id").sortWithinPartitions("file_id", "block", "place")
-    joined = checkpoint(edges.mapInArrow(_join_in_order, _LINES))
-    records = placed.where(is_record).select(*within.columns).union(joined)
-    return records.join(blocks, ["file_id", "block"]).selectExpr(
-        "file_id",
-        "lines_before + place AS line_no",
-        f"{_without_return('line')} AS csv_line",
-        "file_path",
-        "file_number",
-    )
+def read_landed_records(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table of records, whether this library split them or their sender did."""
+    return read_parquet(spark, path, SALES_CSV_LINES, optional=FRAGMENT_FLAG)
 
 
-def content_records(files: DataFrame) -> DataFrame:
-    """The records of files that are held whole, one row each, as ``file_id`` and ``content``. Nothing is shuffled."""
-    texts = files.selectExpr("file_id", "regexp_replace(content, '^\ufeff', '') AS text").where("text != ''")
-    split = r"posexplode(split(if(endswith(text, '\n'), left(text, length(text) - 1), text), '\n')) AS (place, line)"
-    headed = texts.select("file_id", "text", _width(r"substring_index(text, '\n', 1)"))
-    described = _described(headed.selectExpr("file_id", "width", "0L AS block", split))
-    records = described.mapInArrow(lambda batches: _join_in_order(_numbered(batches)), _LINES)
-    return records.selectExpr("file_id", "place AS line_no", f"{_without_return('line')} AS csv_line")
+def as_records(scanned: DataFrame) -> DataFrame:
+    """The records of possibly damaged files. ``scanned`` must come straight from ``read_lines``, in its row order."""
+    lines = _placed(scanned)
+    own_width = F.when(~opens_quote("line"), _width("line"))
+    widths = checkpoint(lines.where("block = 0").groupBy("file_id").agg(F.min_by(own_width, "place").alias("width")))
+    unfinished = widths.where("width IS NULL")
+    if not unfinished.isEmpty():  # A header with a line break in a name has to be joined before it can be measured.
+        headers = split_records(_of_files(lines, unfinished.select("file_id"))).where("is_header")
+        measured = headers.select("file_id", _width("csv_line"))
+        widths = checkpoint(widths.where("width IS NOT NULL").union(measured))
+    return split_records(_of_files(lines, widths))
 
 
-def _blocks(within: DataFrame) -> DataFrame:
-    """For each block, the file's ``lines_before`` it and the ``single_lines`` at its start, each a record by itself.
+def content_records(files: DataFrame) -> DataFrame:
+    """The records of possibly damaged files that are held whole, one row each, as ``file_id`` and ``content``.
 
-    A task can't tell whether the lines before its first stop continue a record. They don't, unless the last stop of
-    the blocks before it left a quote open.
+    A file is cut into blocks of whole lines, which are dealt over the cluster, so a large one is read by many tasks.
     """
-    blocks = within.groupBy("file_id", "block").agg(
-        F.sum("n_lines").alias("size"),
-        F.expr("min(place) FILTER (WHERE stops) AS first_stop"),
-        F.expr("max_by(opens AND NOT settled, place) FILTER (WHERE stops) AS ends_open"),
-    )
-    earlier = "OVER (PARTITION BY file_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return blocks.selectExpr(
-        "file_id",
-        "block",
-        f"coalesce(sum(size) {earlier}, 0) AS lines_before",
-        f"if(last(ends_open) IGNORE NULLS {earlier}, 0, coalesce(first_stop, size)) AS single_lines",
-    )
+    texts = files.selectExpr("file_id", r"regexp_replace(content, '^\ufeff+', '') AS text")
+    header = rf"nullif(regexp_extract(text, r'^{RECORD}\r?(?:\n|\z)', 0), '')"
+    cut = rf"posexplode(regexp_extract_all(text, r'(?s).{{1,{BLOCK_CHARACTERS}}}+[^\n]*+\n?', 0)) AS (block, text)"
+    blocks = texts.withColumn("width", separators(header) + 1).selectExpr("file_id", "width", cut)
+    dealt = blocks.repartition("file_id", "block").distinct()
+    split = r"posexplode(split(if(endswith(text, '\n'), left(text, length(text) - 1), text), '\n')) AS (place, line)"
+    return split_records(dealt.selectExpr("file_id", "string(NULL) AS file_path", "width", "block", split))
 
 
-def _width(header: str) -> Column:
-    return field_count(_without_return(header)).alias("width")
+def _placed(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumns({"file_id": F.xxhash64("file_path"), "place": F.monotonically_increasing_id()})
 
 
-def _without_return(text: str) -> str:
-    """SQL for the text without the carriage return of a Windows line end."""
-    return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
-
+def _width(header: str) -> Column:
+    """The header's number of fields; -1, which no record has, if it is malformed."""
+    return F.when(is_record(header), separators(header) + 1).otherwise(-1)
 
-def _described(lines: DataFrame) -> DataFrame:
-    """Add what each line shows by itself.
 
-    No earlier open quote reaches past one that ``stops``, and one that ``starts`` is the first of its record whatever
-    comes before it.
-    """
-    unbalanced = F.expr("""(octet_length(line) - octet_length(replace(line, '"', ''))) % 2 = 1""")
-    full = field_count(_without_return("line")).between(F.least("width", F.lit(len(SALE_COLUMNS))), F.col("width"))
-    return (
-        lines.select("file_id", "block", "line", "width", full.eqNullSafe(True).alias("full"))
-        .withColumn("unbalanced", unbalanced)
-        .withColumn("opens", F.col("unbalanced") & opens_quote("line"))
-        .withColumn("starts", F.col("full") | F.col("opens") & ~closes_quote("line"))
-        .selectExpr("file_id", "block", "line", "width", "`full` OR unbalanced AS stops", "opens", "starts")
-    )
-
-
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines in batches of one block each, with their ``place`` in it."""
-    current, done = None, 0
-    for batch in batches:
-        keys = np.column_stack([batch["file_id"], batch["block"]])
-        firsts = np.flatnonzero(np.diff(keys, axis=0, prepend=~keys[:1]).any(axis=1)).tolist()
-        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
-            if (key := keys[first].tolist()) != current:
-                current, done = key, 0
-            count = end - first
-            lines = batch[first:end].append_column("place", pa.array(done + np.arange(count)))
-            lines = lines.append_column("n_lines", pa.array(np.ones(count, np.int64)))
-            yield lines.append_column("settled", pa.array(np.zeros(count, bool)))
-            done += count
-
-
-def _join_inside_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle the records between the first and the last line of a batch that is sure to start one."""
-    may_be_open = True
-    for lines in batches:
-        # The state before the batch and after each of its stops. What comes before a block is unknown.
-        stops, opens = np.asarray(lines["stops"]), np.asarray(lines["opens"])
-        states = np.append(may_be_open or lines["place"][0].as_py() == 0, opens[stops])
-        starts, may_be_open = np.asarray(lines["starts"]) | ~states[np.cumsum(stops) - stops], states[-1]
-        lines = lines.set_column(lines.schema.get_field_index("starts"), "starts", pa.array(starts))
-        sure = np.flatnonzero(starts)
-        if len(sure) > 1:
-            lines = pa.concat_batches([lines[: sure[0]], _joined(lines[sure[0] : sure[-1]]), lines[sure[-1] :]])
-        yield lines
-
-
-def _join_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle all records of files whose lines come in order, holding back only the record that may still go on."""
-    held = []
-    for batch in filter(len, batches):
-        lines = pa.concat_batches([*held, batch])
-        records = _joined(lines)
-        held = [lines[len(lines) - records["n_lines"][-1].as_py() :]]
-        yield records[:-1]
-    yield from map(_joined, held)
-
-
-def _joined(lines: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per record of some lines, of which the first starts a record."""
-    files = lines["file_id"].to_numpy()
-    starts = np.append(np.asarray(lines["starts"]) | (files != np.roll(files, 1)), True)
-    stops = np.flatnonzero(starts | np.append(lines["stops"], True))
-    openers = np.flatnonzero(lines["opens"])
-    is_first = np.ones(len(lines) + 1, bool)
-    for opener, stop in zip(openers.tolist(), stops[np.searchsorted(stops, openers, side="right")].tolist()):
-        if is_first[opener]:
-            closed = not starts[stop] and _is_full(lines[opener : stop + 1])
-            is_first[opener + 1 : stop + closed] = False
-
-    bounds = np.flatnonzero(is_first)
-    grouped = pa.LargeListArray.from_arrays(bounds, lines["line"])
-    records = dict(zip(lines.schema.names, lines.take(bounds[:-1]).columns))
-    records["line"] = pc.binary_join(grouped, pa.scalar("\n", lines["line"].type))
-    records["n_lines"], records["settled"] = np.diff(bounds), np.ones(len(grouped), bool)
-    return pa.record_batch(records, schema=lines.schema)
-
-
-def _is_full(lines: pa.RecordBatch) -> bool:
-    text, width = "\n".join(lines["line"].to_pylist()).removesuffix("\r"), lines["width"][0].as_py()
-    if not re.fullmatch(RECORD, text):
-        return False
-    fields = sum(unquoted.count(",") for unquoted in text.split('"')[::2]) + 1
-    return width is None or min(width, len(SALE_COLUMNS)) <= fields <= width
+def _of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the listed files with the list's columns, still in their order."""
+    size = files.count() * _BYTES_PER_FILE
+    joined = skew.join_lookup(lines, files, ["file_id"], lookup_bytes=size, spread_by=["block"])
+    return joined if size <= skew.BROADCAST_BYTES else joined.sortWithinPartitions("place")

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from balcao import schema
 from balcao.functions.text import sql_text
 from balcao.sources.column_checks import require_columns_in_every_file
-from balcao.sources.folders import Folder, unique_name
-from balcao.sources.versions import current_path, new_version
+from balcao.sources.folders import Folder, scratch_path, unique_name
+from balcao.sources.versions import current_path, has_version, new_version
 
 TABLE_SCHEMAS = {
     "raw_sales": schema.RAW_SALES,
@@ -39,17 +39,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read with the declared schema; raises ``SchemaError`` if any file lacks one of its columns."""
+def read_parquet(
+    spark: SparkSession, path: str, declared: StructType, optional: StructType = StructType()
+) -> DataFrame:
+    """Read with the declared schema; raises ``SchemaError`` if any file lacks one of its columns.
+
+    The ``optional`` columns follow, and are null in files that lack them.
+    """
     is_file = Folder(spark, path).is_file()
     path = path if is_file else current_path(spark, path)
     found = spark.read.parquet(path)
     schema.require_columns(found.columns, declared.names, path)
     if not is_file:
         require_columns_in_every_file(spark, path, declared)
-    if all(found.schema[field.name].dataType == field.dataType for field in declared):
+    if not optional and all(found.schema[field.name].dataType == field.dataType for field in declared):
         return found.selectExpr(*declared.names)  # The same table, without listing its files a second time.
-    return spark.read.schema(declared).parquet(path)
+    return spark.read.schema(StructType([*declared, *optional])).parquet(path)
 
 
 def read_received(spark: SparkSession, path: str, start: datetime | None, end: datetime | None) -> DataFrame:
@@ -89,12 +94,24 @@ def write_table(rows: DataFrame, folder: Folder, partition_by: str | None = None
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows once into the shared folder. Unlike a checkpoint, the copy can be read column by column."""
+    return write_table(rows, Folder(rows.sparkSession, scratch_path(rows.sparkSession, label)))
+
+
 def replace_table(rows: DataFrame, output: Folder, partition_by: str | None = None) -> DataFrame:
     """Store the rows as the output's next version, and return them as read from there."""
     with new_version(output) as folder:
         return write_table(rows, folder, partition_by)
 
 
+def read_current(output: Folder) -> DataFrame:
+    """What ``replace_table`` last stored at ``output``."""
+    if not has_version(output):
+        raise FileNotFoundError(f"nothing has been stored in {output.path} yet")
+    return output.spark.read.parquet(current_path(output.spark, output.path))
+
+
 def store_once(rows: DataFrame, part: Folder, partition_by: str | None = None) -> DataFrame:
     """Add a part, such as a stream's batch, to a plain table unless an earlier attempt did. Returns it as stored.
 

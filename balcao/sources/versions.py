@@ -1,8 +1,12 @@
-"""Replacing a job's output without removing anything.
+"""Replacing a job's output without removing or moving anything.
 
-Every run writes to a folder of its own under the output. Its last step adds the next ``version-N.json``, which names
-that folder, and readers follow the last of those. So they see the earlier output until the new one is whole, and a run
-that fails or stops changes nothing for them. Superseded folders are left to the storage's retention rules.
+Every run writes to a folder of its own under the output's ``_runs``. Its last step adds the next ``version-N.json``,
+which names that folder, and the library's readers follow the last of those. So they see the earlier output until the
+new one is whole, and a run that fails or stops changes nothing for them.
+
+Other readers skip names that start with an underscore, and so never mix two runs. The one file that they do see is
+named like an archive without being one. It makes them fail with its name, which says what to do, where they would
+otherwise take the output for an empty table.
 """
 
 import re
@@ -14,26 +18,37 @@ from pyspark.sql import SparkSession
 from balcao.sources.folders import Folder, unique_name
 from balcao.sources.ledger import Ledger
 
-EVERY_RUN = "run-*"
+EVERY_RUN = "_runs/run-*"
+SIGNPOST = "use-balcao-locate-to-find-the-current-files.gz"
 
-# What a run that never finished can leave in an output: its folder, a draft of its note, and that draft's checksum.
-_UNFINISHED = re.compile(r"(run|\.?_draft)-[0-9a-f]{32}(\.crc)?")
+# What a first run can leave in an output before it finishes, with the checksum files of a local file system.
+_OWN_NAME = re.compile(rf"\.?(_runs|_writes|_draft-[0-9a-f]{{32}}|{re.escape(SIGNPOST)})(\.crc)?")
+_RUN = re.compile(r"run-(\d+)-[0-9a-f]{32}")
 
 
 @contextmanager
 def new_version(output: Folder) -> Iterator[Folder]:
     """A new folder, which becomes the output's current version if the block ends without an error.
 
-    A location that holds other data is refused, as the version would hide that from readers. There must be one writer
-    at a time.
+    Of two runs that overlap in time, the one that ends later fails.
     """
     if not has_version(output):
-        for name in output.names():
-            if not _UNFINISHED.fullmatch(name):
-                raise FileExistsError(f"refusing to write to {output.path}: {name} is not the output of a job")
-    name = unique_name("run")
-    yield output / name
-    _ledger(output).append({"folder": name})
+        claim(output)
+    ledger = _ledger(output)
+    number = ledger.last() + 1
+    name = unique_name(f"run-{number}")
+    yield ledger.folder / name
+    ledger.write(number, {"folder": name})
+
+
+def claim(output: Folder) -> None:
+    """Put up the signpost at a new output. A location that holds other data is refused, as that would be hidden."""
+    names = set(output.names())
+    for name in names:
+        if not _OWN_NAME.fullmatch(name):
+            raise FileExistsError(f"refusing to write to {output.path}: {name} is not the output of a job")
+    if SIGNPOST not in names:
+        output.write_note(SIGNPOST, "Run `python -m balcao locate` on this folder, and read what it prints.\n")
 
 
 def has_version(location: Folder) -> bool:
@@ -45,7 +60,7 @@ def current_version(location: Folder) -> Folder:
     """Where an output, or a part of one such as ``output/detail``, is now. Any other location stays what it is."""
     if has_version(location):
         ledger = _ledger(location)
-        return location / ledger.read(ledger.last())["folder"]
+        return ledger.folder / ledger.read(ledger.last())["folder"]
     if location.exists() or location.parent is None:
         return location
     return current_version(location.parent) / location.name
@@ -62,5 +77,15 @@ def current_partitions(table: Folder) -> dict[str, Folder]:
     return {name.partition("=")[2]: current_version(table / name) for name in finished}
 
 
+def superseded_runs(output: Folder) -> list[Folder]:
+    """The folders of the runs, finished or not, that the current one has overtaken; never one that is under way."""
+    if not has_version(output):
+        return []
+    ledger = _ledger(output)
+    last = ledger.last()
+    runs = filter(None, map(_RUN.fullmatch, set(ledger.folder.names()) - {ledger.read(last)["folder"]}))
+    return [ledger.folder / name for number, name in sorted((int(run[1]), run[0]) for run in runs) if number <= last]
+
+
 def _ledger(output: Folder) -> Ledger:
-    return Ledger(output, "version")
+    return Ledger(output / "_runs", "version")

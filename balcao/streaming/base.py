@@ -2,7 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 
 from balcao.operators.cleaning import with_iso_dates
 from balcao.rules import STANDARD_RATES, Rates
+from balcao.sources.bucketed_table import BucketedTable
 from balcao.sources.column_checks import refuse_absent_columns, with_absence_marks
 from balcao.sources.folders import Folder, output_folder
-from balcao.sources.keyed_table import KeyedTable
-from balcao.sources.tables import read_parquet
+from balcao.sources.tables import read_parquet, replace_table
 from balcao.sources.versions import EVERY_RUN, has_version
 
 _ON_DISK_STATE = {
@@ -49,6 +49,7 @@ class StreamJob(ABC):
     """
 
     schema: ClassVar[StructType]
+    optional: ClassVar[StructType] = StructType()
     # Whether the state grows with the data, and so belongs on the executors' disks and not in their heaps.
     large_state: ClassVar[bool] = False
 
@@ -97,7 +98,8 @@ class StreamJob(ABC):
         is_new = not (self.folder / "checkpoints").exists()
         if is_new and any(not name.startswith(("_", ".")) for name in Folder(self.spark, self.source).names()):
             read_parquet(self.spark, self.source, self.schema)
-        return refuse_absent_columns(reader.schema(with_absence_marks(self.schema)).parquet(path))
+        marked = reader.schema(StructType([*with_absence_marks(self.schema), *self.optional])).parquet(path)
+        return refuse_absent_columns(marked, self.optional.names)
 
     def _state_settings(self) -> dict[str, str]:
         if not self.large_state:
@@ -144,9 +146,17 @@ def append_to(rows: DataFrame, folder: Folder) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", folder.path)
 
 
-def upsert_into(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Store the groups that each batch changed. The batch number is the version, so a replay changes nothing."""
-    return aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
+def upsert_into(aggregate: DataFrame, table: BucketedTable) -> DataStreamWriter:
+    """Store the groups that each batch changed. A replay stores the same values again, and so changes no row."""
+    return aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+
+
+def publish_whole(
+    aggregate: DataFrame, output: Folder, finish: Callable[[DataFrame], DataFrame] = lambda groups: groups
+) -> DataStreamWriter:
+    """Replace a small table with all groups after each batch. A replay publishes the same rows again."""
+    writer = aggregate.writeStream.outputMode("complete")
+    return writer.foreachBatch(lambda groups, _: replace_table(finish(groups), output))
 
 
 @contextmanager

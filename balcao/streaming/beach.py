@@ -8,9 +8,8 @@ from balcao.jobs.beach import classify_requests, split_observations
 from balcao.learning.neighbors import NeighborIndex, TooFewTrainingRows
 from balcao.schema import BEACH_OBSERVATIONS, BEACH_REQUESTS
 from balcao.sources.folders import checkpoint, output_folder
-from balcao.sources.keyed_table import KeyedTable
-from balcao.sources.tables import read_parquet, replace_table, store_once
-from balcao.sources.versions import current_version, has_version
+from balcao.sources.tables import read_current, read_parquet, replace_table, store_once
+from balcao.sources.versions import has_version
 from balcao.streaming.base import Pace, StreamJob
 
 _DAILY_COUNTS = {
@@ -38,10 +37,6 @@ class BeachRequestStream(StreamJob):
         output_folder(spark, output, observations)
         self.observations, self.k = observations, k
 
-    @property
-    def _daily(self) -> KeyedTable:
-        return KeyedTable(self.folder / "daily", ["request_day"])
-
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         index = NeighborIndex(self._training_rows(), self.k)
 
@@ -52,25 +47,27 @@ class BeachRequestStream(StreamJob):
         return {"predictions": _first_arrivals(arriving).writeStream.outputMode("update").foreachBatch(classify)}
 
     def result(self) -> DataFrame:
-        return self._daily.read()
+        return read_current(self.folder / "daily").drop("last_batch")
 
     def _training_rows(self) -> DataFrame:
         folder = self.folder / "training"
         if has_version(folder):
-            return self.spark.read.parquet(current_version(folder).path)
+            return read_current(folder)
         holdout = split_observations(read_parquet(self.spark, self.observations, BEACH_OBSERVATIONS))
         if holdout.train_rows < self.k:
             raise TooFewTrainingRows(holdout.train_rows, self.k)
         return replace_table(holdout.train, folder)
 
     def _count(self, predictions: DataFrame, batch: int) -> None:
-        """Add the batch to the counts as they stood before it, so that a replay doesn't count it twice."""
+        """Add the batch to the counts. Each day notes its ``last_batch``, so that a replay isn't counted twice."""
+        daily = self.folder / "daily"
         flags = (f"bigint({condition}) AS {name}" for name, condition in _DAILY_COUNTS.items())
-        counts = predictions.selectExpr("date(requested_at) AS request_day", *flags)
-        if batch > 0:
-            counts = counts.unionByName(self._daily.read(before=batch))
+        counts = predictions.selectExpr("date(requested_at) AS request_day", *flags, f"{batch:d}L AS last_batch")
+        if has_version(daily):
+            stored = read_current(daily)
+            counts = counts.join(stored, "last_batch", "left_anti").unionByName(stored)
         sums = (F.expr(f"sum({name}) AS {name}") for name in _DAILY_COUNTS)
-        self._daily.replace(counts.groupBy("request_day").agg(*sums), batch)
+        replace_table(counts.groupBy("request_day").agg(*sums, F.expr("max(last_batch) AS last_batch")), daily)
 
 
 def _first_arrivals(requests: DataFrame) -> DataFrame:

@@ -4,14 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from balcao.functions.dates import as_iso_text
-from balcao.operators.csv_records import JUDGED, RECORD_KEY, CsvDelivery, accepted_sales, delivery_log, quarantined
+from balcao.operators.csv_records import (
+    JUDGED,
+    RECORD_KEY,
+    CsvDelivery,
+    accepted_sales,
+    count_copies,
+    delivery_log,
+    quarantined,
+    with_own_date_formats,
+)
 from balcao.operators.enrichment import curate_sales
 from balcao.operators.skew import join_lookup
-from balcao.schema import SALES_CSV_FILES, SALES_CSV_LINES
+from balcao.schema import FRAGMENT_FLAG, SALES_CSV_FILES, SALES_CSV_LINES
+from balcao.sources.bucketed_table import BucketedTable
 from balcao.sources.csv_deliveries import as_records, content_records, read_lines
 from balcao.sources.folders import checkpoint
-from balcao.sources.keyed_table import KeyedTable
 from balcao.sources.tables import read_partitions, store_once
 from balcao.streaming.base import PricingStream, StreamJob
 
@@ -27,10 +35,11 @@ class CsvIngestStream(StreamJob):
     """
 
     schema = SALES_CSV_LINES
+    optional = FRAGMENT_FLAG
 
     @property
-    def _log(self) -> KeyedTable:
-        return KeyedTable(self.folder / "log", ["file_id"])
+    def _log(self) -> BucketedTable:
+        return BucketedTable(self.folder / "log", ["file_id"])
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         return {"ingest": arriving.writeStream.foreachBatch(self._load)}
@@ -64,12 +73,14 @@ class CsvIngestStream(StreamJob):
             standing = F.expr("max_by(outcome, if(outcome = 'repeated', NULL, batch)) AS outcome")
             latest = per_line.agg(standing, F.expr("sum(copies) AS copies"), F.expr("collect_set(batch) AS batches"))
             entries = delivery_log(latest, F.expr("array_distinct(flatten(collect_set(batches))) AS batches"))
-        self._log.upsert(entries, batch)
+        self._log.upsert(entries)
 
     def _earlier_records(self, lines: DataFrame, batch: int) -> DataFrame | None:
         """What is stored of the files in this batch, read from only the batches that the log names; None if nothing."""
-        known = checkpoint(self._log.read(before=batch).join(lines.select("file_id").distinct(), "file_id"))
-        batches = [number for (number,) in known.selectExpr("explode(batches)").distinct().collect()]
+        arrived = checkpoint(lines.select("file_id").distinct())
+        known = checkpoint(self._log.read_around(arrived).join(arrived, "file_id"))
+        named = known.selectExpr("explode(batches)").distinct().collect()
+        batches = [number for (number,) in named if number < batch]  # In a replay the log can name this batch too.
         if not batches:
             return None
         size = known.count() * _BYTES_PER_FILE
@@ -107,23 +118,21 @@ class DatedDeliveryStream(PricingStream):
         return quarantined(self.spark.read.schema(JUDGED).parquet((self.folder / "records").path))
 
     def _load(self, files: DataFrame, batch: int) -> None:
-        judged = CsvDelivery(checkpoint(content_records(files))).judged()
+        judged = CsvDelivery(content_records(files), copies=None).judged()
         stored = store_once(judged, self.folder / "records" / f"batch={batch}", partition_by="outcome")
-        formats = checkpoint(files.select("file_id", "date_format"))
-        size = formats.selectExpr(f"sum({_BYTES_PER_FILE} + coalesce(octet_length(date_format), 0))").first()[0] or 0
-        sales = join_lookup(accepted_sales(stored), formats, ["file_id"], lookup_bytes=size, spread_by=["line_no"])
-        dated = sales.withColumn("data_venda", as_iso_text("data_venda", "date_format")).drop("date_format")
+        dated = with_own_date_formats(accepted_sales(stored), files)
         store_once(curate_sales(dated, self.rates), self.folder / "sales" / f"batch={batch}")
 
 
 def _judge_continued(lines: DataFrame, earlier: DataFrame) -> DataFrame:
     """Judge the lines of a batch, some of whose files have ``earlier`` records."""
     key, text = list(RECORD_KEY), [*RECORD_KEY, "csv_line"]
-    counted = lines.groupBy(*text).agg(F.count("*").alias("copies"))
+    counted = count_copies(lines)
     new = checkpoint(counted.join(earlier, key, "left_anti"))
     new_headers = new.where("line_no = 0").select("file_id")
     waiting = earlier.where("reason = 'no_header'").join(new_headers, "file_id", "left_semi")
     recalled = earlier.where("line_no = 0 AND outcome != 'repeated'").select(*text).union(waiting.select(*text))
-    judged = CsvDelivery(new.union(recalled.withColumn("copies", F.lit(0))), copies="copies").judged()
-    repeated = counted.join(earlier, key, "left_semi").withColumn("outcome", F.lit("repeated"))
+    both = new.unionByName(recalled.withColumn("copies", F.lit(0)), allowMissingColumns=True)
+    judged = CsvDelivery(both, copies="copies").judged()
+    repeated = counted.join(earlier, key, "left_semi").drop("is_fragment").withColumn("outcome", F.lit("repeated"))
     return judged.unionByName(repeated, allowMissingColumns=True)

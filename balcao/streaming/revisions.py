@@ -6,9 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from balcao.operators.enrichment import curate_sales
 from balcao.schema import SALE_COLUMNS, SALE_REVISIONS
-from balcao.sources.keyed_table import KeyedTable
+from balcao.sources.bucketed_table import BucketedTable
 from balcao.streaming.base import PricingStream, upsert_into
 
+# So many consecutive ids share a bucket, since most revisions concern recent sales.
+NEIGHBOURING_SALES = 1_000_000
+
 
 class RevisionStream(PricingStream):
     """Keeps the current, curated version of every revised sale in ``output/sales``.
@@ -21,8 +24,8 @@ class RevisionStream(PricingStream):
     large_state = True
 
     @property
-    def _sales(self) -> KeyedTable:
-        return KeyedTable(self.folder / "sales", ["row_id"])
+    def _sales(self) -> BucketedTable:
+        return BucketedTable(self.folder / "sales", ["row_id"], place=f"row_id DIV {NEIGHBOURING_SALES}")
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         sale = ", ".join(f"if(cancelled, NULL, {name}) AS {name}" for name in SALE_COLUMNS)

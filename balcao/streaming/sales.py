@@ -15,9 +15,10 @@ from balcao.reports.products import LIST_LENGTH
 from balcao.reports.revenue import monthly_totals
 from balcao.reports.stores import store_totals
 from balcao.schema import RAW_SALES
+from balcao.sources.bucketed_table import BucketedTable
 from balcao.sources.folders import checkpoint
-from balcao.sources.keyed_table import KeyedTable
-from balcao.streaming.base import PricingStream, StreamJob, append_to, upsert_into
+from balcao.sources.tables import read_current, replace_table
+from balcao.streaming.base import PricingStream, StreamJob, append_to, publish_whole, upsert_into
 
 
 class SalesEtlStream(PricingStream):
@@ -37,19 +38,11 @@ class MonthlyRevenueStream(StreamJob):
 
     schema = RAW_SALES
 
-    @property
-    def _series(self) -> KeyedTable:
-        return KeyedTable(self.folder / "monthly", ["month_end"])
-
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        def store(months: DataFrame, batch: int) -> None:
-            self._series.replace(fill_months(months), batch)
-
-        so_far = monthly_totals(curate_sales(arriving))
-        return {"monthly": so_far.writeStream.outputMode("complete").foreachBatch(store)}
+        return {"monthly": publish_whole(monthly_totals(curate_sales(arriving)), self.folder / "monthly", fill_months)}
 
     def result(self) -> DataFrame:
-        return self._series.read()
+        return read_current(self.folder / "monthly")
 
 
 class StoreScorecardStream(PricingStream):
@@ -57,16 +50,12 @@ class StoreScorecardStream(PricingStream):
 
     schema = RAW_SALES
 
-    @property
-    def _scorecard(self) -> KeyedTable:
-        return KeyedTable(self.folder / "scorecard", ["store"])
-
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         stores = store_totals(dashboard_sales(arriving, self.rates))
-        return {"scorecard": upsert_into(stores.drop("cost"), self._scorecard)}
+        return {"scorecard": publish_whole(stores.drop("cost"), self.folder / "scorecard")}
 
     def result(self) -> DataFrame:
-        return self._scorecard.read()
+        return read_current(self.folder / "scorecard")
 
 
 class TopProductsStream(StreamJob):
@@ -79,26 +68,22 @@ class TopProductsStream(StreamJob):
     schema = RAW_SALES
     large_state = True
 
-    @property
-    def _lists(self) -> KeyedTable:
-        return KeyedTable(self.folder / "lists", ["category", "list_position"])
-
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        products = KeyedTable(self.folder / "products", ["category", "product"])
+        products, lists = BucketedTable(self.folder / "products", ["category", "product"]), self.folder / "lists"
 
         def store(changed: DataFrame, batch: int) -> None:
-            contenders = products.upsert(changed, batch)
-            if batch > 0:
-                contenders = _with_rivals(contenders, self._lists.read(before=batch), products)
+            products.upsert(contenders := checkpoint(changed))
+            if batch > 0:  # In a replay the lists may show this batch already, and merging it again leaves them so.
+                contenders = _with_rivals(contenders, read_current(lists), products)
             leaders = top_k(contenders, LIST_LENGTH, "gross_revenue", "product", per=["category"])
-            self._lists.replace(leaders.select("category", "list_position", "product", "gross_revenue"), batch)
+            replace_table(leaders.select("category", "list_position", "product", "gross_revenue"), lists)
 
         by_product = dashboard_sales(arriving).groupBy(F.expr("categoria AS category"), F.expr("produto AS product"))
         revenue = by_product.agg(*totals("gross_revenue"))
         return {"products": revenue.writeStream.outputMode("update").foreachBatch(store)}
 
     def result(self) -> DataFrame:
-        return self._lists.read()
+        return read_current(self.folder / "lists")
 
 
 class DuplicateMonitorStream(StreamJob):
@@ -112,8 +97,8 @@ class DuplicateMonitorStream(StreamJob):
     large_state = True
 
     @property
-    def _repeats(self) -> KeyedTable:
-        return KeyedTable(self.folder / "repeats", ["digest"])
+    def _repeats(self) -> BucketedTable:
+        return BucketedTable(self.folder / "repeats", ["digest"])
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         equal_sales = null_non_finite(arriving).groupBy(F.unhex(F.sha2(sale_bytes(), 256)).alias("digest"))
@@ -140,8 +125,8 @@ class DailyCloseStream(PricingStream):
     days_open = 7
 
     @property
-    def _daily(self) -> KeyedTable:
-        return KeyedTable(self.folder / "daily", ["sale_day", "store"])
+    def _daily(self) -> BucketedTable:
+        return BucketedTable(self.folder / "daily", ["sale_day", "store"], place="unix_date(sale_day) DIV 7")
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         timing = f"""CASE
@@ -170,7 +155,7 @@ class DailyCloseStream(PricingStream):
         return self.spark.read.parquet((self.folder / "adjustments").path)
 
 
-def _with_rivals(changed: DataFrame, leaders: DataFrame, products: KeyedTable) -> DataFrame:
+def _with_rivals(changed: DataFrame, leaders: DataFrame, products: BucketedTable) -> DataFrame:
     """The changed products and all others that can now be on a list."""
     before = leaders.selectExpr("category", "product", "gross_revenue AS before")
     both = changed.unionByName(before, allowMissingColumns=True).groupBy("category", "product")

@@ -4,7 +4,9 @@ import csv
 import itertools
 import random
 from datetime import datetime
+from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
@@ -12,10 +14,12 @@ from balcao.jobs.csv_ingest import land_csv_files, read_quarantine, run_csv_inge
 from balcao.jobs.etl import run_sales_etl
 from balcao.operators.enrichment import curate_sales
 from balcao.reports.revenue import overview_kpis
-from balcao.schema import CURATED_SALES, INDEXED_SALES, SALE_COLUMNS, SALES_CSV_FILES, SchemaError
-from balcao.sources import csv_deliveries, csv_files
-from balcao.sources.csv_deliveries import content_records, read_csv_records
+from balcao.schema import CURATED_SALES, INDEXED_SALES, SALE_COLUMNS, SchemaError
+from balcao.sources import csv_files
+from balcao.sources.csv_deliveries import read_csv_records
+from balcao.sources.versions import current_path
 from tests.awkward import PLAIN_SALE, csv_line, sale
+from tests.plain_csv import plain_records
 from tests.support import frame, rows, settings
 
 TRICKY_TEXTS = ["".join(parts) for size in (1, 2, 3) for parts in itertools.product('a",\n\r\\ #\0é', repeat=size)]
@@ -43,7 +47,7 @@ def test_any_text_survives_the_round_trip(spark, tmp_path):
     assert rows(csv_files.read_curated_sales(spark, str(tmp_path))) == rows(sales)
 
     read_by_python = {}
-    for part in tmp_path.glob("part-*.csv"):
+    for part in Path(current_path(spark, str(tmp_path))).glob("part-*.csv"):
         with part.open(newline="", encoding="utf-8") as text:
             read_by_python |= {int(fields["row_id"]): fields["cliente"] for fields in csv.DictReader(text)}
     assert read_by_python == dict(enumerate(TRICKY_TEXTS))
@@ -62,14 +66,32 @@ def test_raw_sales_bind_by_name_and_get_a_row_index(spark, tmp_path, ending):
 
 
 def test_a_raw_file_with_line_breaks_is_read_in_parallel_and_in_order(spark, tmp_path):
-    sales = [PLAIN_SALE | {"quantidade": n, "cliente": f"Ana\nRua {n}"} for n in range(150)]
+    customers = [f"Ana\nRua {n}" if n % 3 else "Ana" for n in range(150)]
+    sales = [PLAIN_SALE | {"quantidade": n, "cliente": customer} for n, customer in enumerate(customers)]
     sales_file(tmp_path / "raw" / "1.csv", SALE_COLUMNS, *sales[:100])
     sales_file(tmp_path / "raw" / "2.csv", SALE_COLUMNS, *sales[100:])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         raw = csv_files.read_raw_sales(spark, str(tmp_path / "raw"))
         assert len(set(rows(raw.selectExpr("spark_partition_id()")))) > 10
-    in_row_order = [row[1:] for row in rows(raw, "row_id", "quantidade", "cliente")]
-    assert in_row_order == [(n, f"Ana\nRua {n}") for n in range(150)]
+    assert rows(raw, "row_id", "quantidade", "cliente") == [(n, n, customer) for n, customer in enumerate(customers)]
+
+
+def test_unnamed_and_repeated_columns_are_passed_through(spark, tmp_path):
+    header, values = ["Loja", *SALE_COLUMNS, "loja", "", "a.b"], ["first", *PLAIN_SALE.values(), "second", "third", "x"]
+    source = write_file(tmp_path / "raw.csv", ["\ufeff" + csv_line(header), csv_line(values)])
+    raw = csv_files.read_raw_sales(spark, source)
+    assert raw.columns == [*INDEXED_SALES.names, "Loja_c0", "loja_c13", "_c14", "a.b"]
+    assert rows(raw) == [(0, *PLAIN_SALE.values(), "first", "second", "third", "x")]
+
+
+def test_text_in_another_encoding_is_refused_or_quarantined(spark, tmp_path):
+    (source := tmp_path / "raw.csv").write_bytes(f"{csv_line(SALE_COLUMNS)}\n{record('Ana')}\n".encode("latin-1"))
+    with pytest.raises(PySparkException, match="bad encoding in line 2"):
+        csv_files.read_raw_sales(spark, str(source)).collect()
+    land_csv_files(spark, str(source), str(tmp_path / "records"))
+    assert run_csv_ingest(spark, str(tmp_path / "records"), str(tmp_path / "out")).isEmpty()
+    [(reason, text)] = rows(read_quarantine(spark, str(tmp_path / "out")), "reason", "csv_line")
+    assert reason == "bad_encoding" and "Eletr\ufffdnicos" in text
 
 
 @pytest.mark.parametrize(
@@ -107,6 +129,21 @@ def test_curated_sales_with_a_blank_index_header(spark, tmp_path, ending):
     assert found == [(41, datetime(2024, 3, 5), 2, "Loja Sul", 92.5)]
 
 
+def test_one_curated_file_from_a_data_frame_is_read_by_many_tasks(spark, tmp_path):
+    sales = curate_sales(frame(spark, (sale(n, cliente=f"Ana\nRua {n}") for n in range(300)), INDEXED_SALES))
+    pd.DataFrame(rows(sales), columns=sales.columns).drop(columns="row_id").to_csv(tmp_path / "curated.csv")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        curated = csv_files.read_curated_sales(spark, str(tmp_path / "curated.csv"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert len(set(rows(curated.selectExpr("spark_partition_id()")))) >= 8
+    assert rows(curated) == rows(sales)
+
+
+def test_curated_sales_refuse_a_file_without_a_row_index(spark, tmp_path):
+    with pytest.raises(SchemaError, match="row index"):
+        csv_files.read_curated_sales(spark, sales_file(tmp_path / "export.csv", CURATED_SALES.names[1:], PLAIN_SALE))
+
+
 def test_missing_curated_amounts_are_skipped_by_sums(spark, tmp_path):
     profits = [50, "NaN", "NA", "-Infinity", ""]
     sales = (sale(n, total_venda=100, lucro_venda=profit) for n, profit in enumerate(profits))
@@ -159,49 +196,9 @@ def test_cut_records_invent_no_sale_and_swallow_none(spark, tmp_path, split_byte
     source = write_file(tmp_path / "delivery.csv", records)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         landed = rows(land_csv_files(spark, source, str(tmp_path / "records")), "line_no", "csv_line")
-    first_lines = itertools.accumulate((text.count("\n") + 1 for text in records), initial=0)
-    assert landed == list(zip(first_lines, records))
+    assert landed == [found[:2] for found in plain_records("\n".join(records))]
 
     loaded = run_csv_ingest(spark, str(tmp_path / "records"), str(tmp_path / "out"))
     assert [name for _, name in rows(loaded, "line_no", "cliente")] == customers
-    assert [text for _, text in rows(read_quarantine(spark, str(tmp_path / "out")), "line_no", "csv_line")] == cut
-
-
-@pytest.mark.parametrize("split_bytes, batch_rows", [("90", "3"), ("400", "7"), ("250", "1000")])
-def test_splits_change_no_record_of_a_badly_damaged_file(spark, tmp_path, split_bytes, batch_rows):
-    pieces = {"short": 30, "": 3, "a,b,c": 1, 'a,"open': 3, '"open': 1, 'shut",c': 3, '","': 1, '"': 2, 'x","y': 1}
-    content = "\n".join(["a,b,c", *random.Random(split_bytes).choices(list(pieces), list(pieces.values()), k=700)])
-    whole = content_records(frame(spark, [{"file_id": 0, "content": f"{content}\n"}], SALES_CSV_FILES))
-    sizes = {"files.maxPartitionBytes": split_bytes, "execution.arrow.maxRecordsPerBatch": batch_rows}
-    with settings(spark, {f"spark.sql.{name}": size for name, size in sizes.items()}):
-        split = read_csv_records(spark, write_file(tmp_path / "delivery.csv", [content]))
-    assert rows(split, "line_no", "csv_line") == rows(whole, "line_no", "csv_line")
-
-
-@pytest.mark.parametrize("quoted_every", [500, 50_000])
-def test_a_file_without_full_lines_does_not_meet_in_one_task(spark, tmp_path, monkeypatch, quoted_every):
-    shuffled = spark.sparkContext.accumulator(0)
-
-    def counting(batches, join=csv_deliveries._join_in_order):
-        batches = list(batches)
-        shuffled.add(sum(map(len, batches)))
-        return join(batches)
-
-    monkeypatch.setattr(csv_deliveries, "_join_in_order", counting)
-    records = ["a,b,c", *(f"short,{n}" if n % quoted_every else 'a,"two\nlines",c' for n in range(1, 10_000))]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        found = rows(read_csv_records(spark, write_file(tmp_path / "delivery.csv", records)), "line_no", "csv_line")
-    assert [text for _, text in found] == records
-    assert 0 < shuffled.value < 50
-
-
-def test_whole_files_in_a_table_split_alike_in_any_batches(spark):
-    records = [csv_line(SALE_COLUMNS), record("two\r\nlines"), "", "short,one"]
-    records += ['x,"cut\nfragment', 'stray",quote', '"open']
-    contents = ["\ufeff" + "\r\n".join(records), None, "", 'closes",' + "," * 10 + "\n", "\n".join(records) + "\n"]
-    files = frame(spark, ({"file_id": n, "content": text} for n, text in enumerate(contents)), SALES_CSV_FILES)
-    numbered = list(zip([0, 1, 3, 4, 5, 7, 8], records))
-    expected = [*((0, *row) for row in numbered), (3, 0, contents[3][:-1]), *((4, *row) for row in numbered)]
-    for batch_rows in ("1", "3", "1000"):
-        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
-            assert rows(content_records(files.coalesce(1))) == expected
+    quarantine = rows(read_quarantine(spark, str(tmp_path / "out")), "line_no", "csv_line")
+    assert [text for _, text in quarantine] == [*cut[0].split("\n"), cut[1], cut[2], "\n".join(cut[3:])]

@@ -14,6 +14,7 @@ from balcao.jobs.revision_merge import RevisableSales, run_revision_merge
 from balcao.operators.filters import Selection
 from balcao.plans.upkeep import INCREMENTAL_LOAD_SQL, LOAD_CUTOFFS
 from balcao.schema import CURATED_SALES, INDEXED_SALES, RAW_SALES, SALE_REVISIONS, STORE_MONTHS, SchemaError
+from balcao.sources import csv_files
 from balcao.sources.csv_files import read_curated_sales
 from balcao.sources.folders import Folder, unique_name
 from balcao.sources.versions import current_path
@@ -44,7 +45,7 @@ def stop(*_):
 def test_etl_replaces_an_earlier_and_an_interrupted_output(spark, tmp_path, source_of, output):
     etl.run_sales_etl(spark, source_of(sale(1), sale(2)), output)
     # The remains of an interrupted write, made up for the test.
-    interrupted = tmp_path / "out" / unique_name("run")
+    interrupted = tmp_path / "out" / "_runs" / unique_name("run-2")
     (interrupted / "_temporary").mkdir(parents=True)
     (interrupted / "part-99999-half.csv").write_text("row_id\n77\n")
     etl.run_sales_etl(spark, source_of(sale(3)), output)
@@ -71,9 +72,9 @@ def test_etl_keeps_its_earlier_output_if_one_file_lacks_a_column(spark, tmp_path
 
 def test_etl_notices_lost_rows_and_keeps_its_earlier_output(spark, source_of, output, monkeypatch):
     etl.run_sales_etl(spark, source_of(sale(7)), output)
-    write = etl.write_curated_sales
-    monkeypatch.setattr(etl, "write_curated_sales", lambda sales, path: write(sales.where("row_id = 1"), path))
-    with pytest.raises(etl.RowCountMismatch, match="read 2 sales"):
+    write = csv_files._write_parts
+    monkeypatch.setattr(csv_files, "_write_parts", lambda sales, folder: write(sales.where("row_id = 1"), folder))
+    with pytest.raises(csv_files.RowCountMismatch, match="read 2 sales"):
         etl.run_sales_etl(spark, source_of(sale(1), sale(2)), output)
     assert rows(read_curated_sales(spark, output), "row_id") == [(7,)]
 
@@ -255,7 +256,6 @@ def test_revisions_merge_to_the_same_table_in_any_order_and_twice(spark, awkward
     table, revisions = RevisableSales(Folder(spark, str(tmp_path / "stepwise"))), awkward.sale_revisions()
     table.create(frame(spark, awkward.raw_sales(), INDEXED_SALES))
     table.merge(frame(spark, revisions[100:], SALE_REVISIONS))
-    table.compact()
     for batch in (revisions[:100], revisions[50:]):
         table.merge(frame(spark, batch, SALE_REVISIONS))
     assert rows(table.read()) == at_once

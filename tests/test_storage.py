@@ -1,4 +1,4 @@
-"""Folders, replaced tables and the keyed table."""
+"""Folders, replaced tables and the bucketed table."""
 
 from datetime import datetime
 from types import SimpleNamespace
@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql.types import StructType
 
 from balcao.schema import RAW_SALES, SALE_REVISIONS, STORE_MONTHS, SchemaError
+from balcao.sources.bucketed_table import BucketedTable
 from balcao.sources.folders import Folder, output_folder, scratch_path, shared_root
-from balcao.sources.keyed_table import KeyedTable
 from balcao.sources.ledger import Ledger
+from balcao.sources.locating import current_folders, superseded_folders
 from balcao.sources.tables import read_parquet, read_received, replace_table, store_once, write_table
 from balcao.sources.versions import current_path, new_version
 from tests.awkward import sale
-from tests.support import rows, settings, write_parquet
+from tests.support import in_order, rows, settings, write_parquet
 
 
 def cluster_session(configured):
@@ -97,7 +98,7 @@ def test_a_part_that_was_only_half_renamed_is_noticed(spark, tmp_path):
 
 
 def test_a_foreign_file_is_seen_among_very_many(spark, tmp_path):
-    names = [f"run-{number:032x}" for number in range(12_000)] + ["zebra, the thesis.txt"]
+    names = [f"_draft-{number:032x}" for number in range(12_000)] + ["zebra, the thesis.txt"]
     for name in names:
         (tmp_path / name).touch()
     assert sorted(Folder(spark, str(tmp_path)).names()) == names
@@ -133,33 +134,35 @@ def test_only_files_with_newly_received_sales_are_read_whole(spark, tmp_path, mo
     assert read_received(spark, str(tmp_path), datetime(2025, 1, 1), None).count() == 0
 
 
-def test_keyed_table_keeps_the_newest_row_per_key_across_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(Folder(spark, str(tmp_path)), ["key"], max_pending=3), {}
-    assert table.version() is None
-    for version, keys in enumerate([["a", None], ["a", "b"], [None, "b"], ["c"], ["a"]], start=7):
-        changes = [(key, version) for key in keys]
-        table.upsert(pairs(spark, *changes), version)
+def test_bucketed_table_keeps_the_newest_row_per_key(spark, tmp_path):
+    table, expected = BucketedTable(Folder(spark, str(tmp_path)), ["key"]), {}
+    assert not table.exists()
+    for number, keys in enumerate([[], ["a", None], ["a", "b"], [None, "b"], [], ["c"], ["a"]]):
+        changes = [(key, number) for key in keys]
+        # The buckets stay those of the first write, whatever the session says later.
+        with settings(spark, {"spark.sql.shuffle.partitions": str(2 + number)}):
+            table.upsert(pairs(spark, *changes))
         expected.update(changes)
-        assert dict(rows(table.read())) == expected and table.read().count() == len(expected)
-    assert table.version() == 11
-    folders_read = {path.split("/")[-2].rpartition("-")[0] for path in table.read().inputFiles()}
-    assert folders_read - {"rows-1"} == {"rows-5", "rows-6"}
-    assert rows(table.read(before=9)) == [("a", 8), ("b", 8), (None, 7)]
-
-
-def test_keyed_table_is_read_without_a_shuffle_and_folds_only_touched_files(spark, tmp_path, monkeypatch):
-    table = KeyedTable(Folder(spark, str(tmp_path)), ["id"])
-    first_files = set(table.replace(spark.range(0, 400, 1, 4).selectExpr("id", "0 AS value"), 0).inputFiles())
-    table.upsert(spark.range(5).selectExpr("id", "1 AS value"), 1)
-    with monkeypatch.context() as unlisted, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        unlisted.delattr(Folder, "names")
-        assert "Exchange hash" not in table.read()._jdf.queryExecution().executedPlan().toString()
-
-    monkeypatch.setattr("balcao.operators.skew.BROADCAST_BYTES", 300)
-    table.upsert(spark.range(398, 402).selectExpr("id", "2 AS value"), 2)
+        assert rows(table.read()) == in_order(expected.items())
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10_000, -1])
+def test_an_upsert_rewrites_only_its_buckets_and_reading_is_a_plain_scan(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("balcao.operators.skew.BROADCAST_BYTES", broadcast_bytes)
+    table = BucketedTable(Folder(spark, str(tmp_path)), ["id"], place="id DIV 100")
+    table.upsert(spark.range(400).selectExpr("id", "0 AS value"))
+    first_files = set(table.read().inputFiles())
+    table.upsert(spark.range(5).selectExpr("id", "1 AS value"))
+    table.upsert(spark.range(398, 402).selectExpr("id", "2 AS value"))
+
+    expected = [(key, 1 if key < 5 else 2 * (key >= 398)) for key in range(402)]
+    assert rows(table.read()) == expected
     assert "Join" not in table.read()._jdf.queryExecution().executedPlan().toString()
-    assert len(first_files & set(table.read().inputFiles())) == 2
-    assert rows(table.read()) == [(key, 1 if key < 5 else 2 * (key >= 398)) for key in range(402)]
+    assert len(first_files) == 4 and len(first_files & set(table.read().inputFiles())) == 2
+    assert table.read_around(spark.range(150, 151)).count() == 100
+    assert rows(spark.read.parquet(*(folder.path for folder in current_folders(table.folder)))) == expected
+    superseded = [folder.path for folder in superseded_folders(table.folder)]
+    assert superseded == [f"{tmp_path}/_writes/1/bucket={bucket}" for bucket in (0, 3)]
 
 
 def test_ledger_finds_its_last_entry(spark, tmp_path):
@@ -170,12 +173,19 @@ def test_ledger_finds_its_last_entry(spark, tmp_path):
     assert ledger.read(7) == {"n": 6}
 
 
-def test_keyed_table_survives_a_failed_and_a_repeated_write(spark, tmp_path):
-    table = KeyedTable(Folder(spark, str(tmp_path)), ["key"])
-    table.upsert(pairs(spark, ("a", 0), ("b", 0)), 0)
+def test_bucketed_table_survives_a_failed_and_a_repeated_write(spark, tmp_path):
+    table = BucketedTable(Folder(spark, str(tmp_path)), ["key"])
+    with pytest.raises(Exception, match="power cut"):
+        table.upsert(failing_pairs(spark))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    table.upsert(pairs(spark, ("a", 0), ("b", 0)))
     with pytest.raises(Exception, match="power cut"):
-        table.upsert(failing_pairs(spark), 1)
+        table.upsert(failing_pairs(spark))
+    # A write that stopped while its files were being committed, made up for the test.
+    for bucket in range(8):
+        write_parquet(tmp_path / f"_writes/9/bucket={bucket}/part-0.parquet", [{"key": "z"}], pairs(spark).schema)
     assert rows(table.read()) == [("a", 0), ("b", 0)]
     for _ in range(2):
-        table.upsert(pairs(spark, ("a", 1)), 1)
+        table.upsert(pairs(spark, ("a", 1)))
         assert rows(table.read()) == [("a", 1), ("b", 0)]
