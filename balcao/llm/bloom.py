@@ -1,4 +1,4 @@
-"""A blocked Bloom filter of fixed size, which keeps most hashes that have no partner out of a join's shuffle.
+"""A blocked Bloom filter of bounded size, which keeps most hashes that have no partner out of a join's shuffle.
 
 It never loses a hash. A crowded filter only lets more through, and the join behind it decides.
 """
@@ -8,14 +8,20 @@ from pyspark.sql import DataFrame
 
 SLOT_BITS = 20
 SLOTS = 2**SLOT_BITS  # Of 64 bits each: 8 MiB.
+MAX_SLOT_BITS = 24
 
 # A hash sets four bits of its slot, numbered by four groups of six of its own bits. The table does two at a time.
 _GROUPS = 4
 _TWO_BITS = np.array([1 << (groups & 63) | 1 << (groups >> 6) for groups in range(2**12)], np.uint64)
 
 
-def slots_of(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> (64 - SLOT_BITS)).view(np.int64)
+def slot_bits_for(count: int) -> int:
+    """The size of a filter of ``count`` hashes that lets about one other in a hundred through, up to 100 million."""
+    return min(max((count // 6).bit_length(), SLOT_BITS), MAX_SLOT_BITS)
+
+
+def slots_of(hashes: np.ndarray, slot_bits: int | None = None) -> np.ndarray:
+    return (hashes >> (64 - (slot_bits or SLOT_BITS))).view(np.int64)
 
 
 def masks_of(hashes: np.ndarray) -> np.ndarray:
@@ -25,7 +31,7 @@ def masks_of(hashes: np.ndarray) -> np.ndarray:
 
 def may_contain(bloom_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     masks = masks_of(hashes)
-    return bloom_filter[slots_of(hashes)] & masks == masks
+    return bloom_filter[slots_of(hashes, len(bloom_filter).bit_length() - 1)] & masks == masks
 
 
 def build_filter(rows: DataFrame, hashes: str) -> np.ndarray:

@@ -1,8 +1,9 @@
 """An interpolated modified Kneser-Ney word model (Chen and Goodman, 1998), estimated shard by shard.
 
 N-grams are dealt to shards by the word before their last. An n-gram, its shorter endings and all others with the same
-context then meet in one shard, which can count and interpolate every order above the first on its own. Only the
-single-word counts and a few counts of counts are summed over shards.
+context then meet in one shard, which can count and interpolate every order above the first on its own. Around a
+frequent word there are too many for that, so those n-grams are dealt evenly over all shards. They, and the single
+words, are *shared*: their counts and their contexts' totals are summed across shards and joined back.
 
 The model is stored as one weight per n-gram, such that a text's log-probability is a constant per token plus the
 weights of all its n-grams that the model has. A weight is what knowing the n-gram gains over backing off, plus the
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,12 @@ UNITS_PER_NAT = 2**20  # Weights are whole numbers, so that their sum doesn't de
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 MIN_SHARDS = 16
 SHARD_TEXT_BYTES = 4 * 2**20
+FREQUENT_WORD_COUNT = 100_000  # About a seventh of the words in a shard's text.
 
 _BEGIN, _END = 1, 2  # In place of word hashes, before and after each text.
 _COUNTS = "shard int, grams array<long>, counts array<long>"
+_SHARED = ("key", "length", "ending", "context", "n", "occurrences")
+_SUMMARY = f"{_COUNTS}, spectrum array<long>, " + ", ".join(f"{name} array<long>" for name in _SHARED)
 _WEIGHTS = "shard int, keys array<long>, weights array<int>, counts array<long>"
 
 
@@ -51,28 +56,25 @@ def shards_for(trusted: DataFrame) -> int:
 def train_ngram_model(trusted: DataFrame, order: int = 3, shards: int = MIN_SHARDS) -> NgramModel:
     """Estimate the model from every text of ``trusted``; a repeated row counts each time.
 
-    A task holds one shard, so take their number from ``shards_for``. The distinct n-grams around one word are never
-    split, which makes the shard of the most frequent word the largest.
+    A task holds one shard, so take their number from ``shards_for``. The model doesn't depend on it.
     """
     if order < 2:
         raise ValueError("a Kneser-Ney model needs an order of at least 2")
     texts = trusted.select(whole_text().alias("text"))
-    dealt = texts.mapInArrow(lambda batches: _count_batches(batches, order, shards), _COUNTS)
-    summary = f"{_COUNTS}, spectrum array<long>, words array<long>, continuations array<long>"
-    counted = stored(dealt.groupBy("shard").applyInArrow(lambda parts: _count_shard(parts, order), summary), "ngrams")
-
-    endings = counted.selectExpr("shard", "inline(arrays_zip(words, continuations)) AS (word, n)")
-    unigrams = stored(endings.groupBy("word").agg(F.sum("n").alias("total")), "unigrams")
-    smoothing = _Smoothing.measure(counted, unigrams, order)
-
-    def weigh(counts: pa.Table, words: pa.Table) -> pa.Table:
-        return _weigh_shard(counts, words, smoothing, shards)
-
-    # Each shard is sent the single-word counts that it needs, and the first of them also weighs the word itself.
-    needed = endings.join(unigrams, "word").withColumn("owned", F.expr("shard = min(shard) OVER (PARTITION BY word)"))
-    by_shard = counted.selectExpr("shard AS owner", "grams", "counts").groupBy("owner")
-    parts = by_shard.cogroup(needed.select("shard", "word", "total", "owned").groupBy("shard"))
-    table = parts.applyInArrow(weigh, _WEIGHTS).groupBy("shard").applyInArrow(_merge_weights, _WEIGHTS)
+    layout = _Layout(order, shards, _frequent_words(texts, shards))
+    dealt = texts.mapInArrow(lambda batches: _count_batches(batches, layout), _COUNTS)
+    counted = stored(dealt.groupBy("shard").applyInArrow(lambda parts: _count_shard(parts, layout), _SUMMARY), "ngrams")
+
+    parts = counted.selectExpr("shard", f"inline(arrays_zip({', '.join(_SHARED)}))")
+    shared = _summed(parts)
+    smoothing = _Smoothing.measure(counted, shared, order)
+
+    def weigh(counts: pa.Table, sums: pa.Table) -> pa.Table:
+        return _weigh_shard(counts, sums, smoothing, layout)
+
+    by_shard = counted.selectExpr("shard AS holder", "grams", "counts").groupBy("holder")
+    weighed = by_shard.cogroup(_sums_by_shard(parts, shared, smoothing).groupBy("shard")).applyInArrow(weigh, _WEIGHTS)
+    table = weighed.groupBy("shard").applyInArrow(_merge_weights, _WEIGHTS)
     return NgramModel(order, shards, float(np.log(smoothing.unknown)), stored(table, "ngram-model"))
 
 
@@ -115,22 +117,34 @@ class _Smoothing:
     unknown: float
 
     @classmethod
-    def measure(cls, counted: DataFrame, unigrams: DataFrame, order: int) -> "_Smoothing":
-        spectra, words, total = np.zeros((order, 4)), np.zeros(5), 0
+    def measure(cls, counted: DataFrame, shared: DataFrame, order: int) -> "_Smoothing":
+        spectra, total = np.zeros((order, 5)), 0
         for place, n in counted.selectExpr("posexplode(spectrum)").groupBy("pos").sum("col").collect():
-            spectra[1:].flat[place] = n
-        by_count = unigrams.groupBy(F.least("total", F.lit(5))).agg(F.count("*"), F.sum("total"))
-        for count, n, summed in by_count.collect():
-            words[count - 1], total = n, total + summed
-        spectra[0] = words[:4]
-        by_order = np.array([discounts(spectrum) for spectrum in spectra])
-        set_aside = by_order[0, [0, 1, 2, 2, 2]] @ words / total if total else 1.0
-        return cls(by_order, total, set_aside / (words.sum() + 1))
+            spectra[divmod(place, 4)] = n
+        by_count = shared.groupBy("length", F.least("total", F.lit(5))).agg(F.count("*"), F.sum("total"))
+        for length, count, n, summed in by_count.collect():
+            spectra[length - 1, count - 1] += n
+            total += summed * (length == 1)
+        by_order = np.array([discounts(spectrum[:4]) for spectrum in spectra])
+        set_aside = by_order[0, [0, 1, 2, 2, 2]] @ spectra[0] / total if total else 1.0
+        return cls(by_order, total, set_aside / (spectra[0].sum() + 1))
 
     def taken_off(self, counts: np.ndarray, length: int) -> np.ndarray:
         return self.discounts[length - 1, np.minimum(counts, 3) - 1]
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """How n-grams of up to ``order`` words are dealt to the shards."""
+
+    order: int
+    shards: int
+    frequent_words: np.ndarray
+
+    def is_shared(self, grams: np.ndarray) -> np.ndarray:
+        return np.isin(grams[:, -2], self.frequent_words) if grams.shape[1] > 1 else np.ones(len(grams), bool)
+
+
 @dataclass(frozen=True)
 class _Level:
     """A shard's distinct n-grams of one length, how often they occur, and the counts that the model uses for them."""
@@ -141,23 +155,70 @@ class _Level:
     adjusted: np.ndarray
 
     @classmethod
-    def of(cls, grams: np.ndarray, occurrences: np.ndarray, is_longest: bool) -> "_Level":
-        keys, first, merged, rows = np.unique(
-            sequence_hashes(grams.T), return_index=True, return_inverse=True, return_counts=True
-        )
-        occurrences = np.bincount(merged, occurrences, len(keys)).astype(np.int64)
-        return cls(grams[first], keys, occurrences, occurrences if is_longest else rows)
-
-
-def _levels(parts: pa.Table, order: int) -> list[_Level]:
-    """The levels from pairs up. Below the longest, an n-gram counts once for each distinct word before it."""
-    grams = flat_column(parts, "grams").view(np.uint64).reshape(-1, order)
-    levels = [_Level.of(grams, flat_column(parts, "counts"), is_longest=True)]
-    while len(levels) < order - 1:
-        levels.insert(0, _Level.of(levels[0].grams[:, 1:], levels[0].occurrences, is_longest=False))
+    def of(cls, grams: np.ndarray, occurrences: np.ndarray, counts: np.ndarray) -> "_Level":
+        keys, first, merged = np.unique(sequence_hashes(grams.T), return_index=True, return_inverse=True)
+        sums = (np.bincount(merged, values, len(keys)).astype(np.int64) for values in (occurrences, counts))
+        return cls(grams[first], keys, *sums)
+
+    def neighbours(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of every n-gram's ending and of its context, each one word shorter; 0 for a single word."""
+        if self.grams.shape[1] == 1:
+            return np.zeros_like(self.keys), np.zeros_like(self.keys)
+        return sequence_hashes(self.grams.T[1:]), sequence_hashes(self.grams.T[:-1])
+
+
+def _levels(parts: pa.Table, layout: _Layout) -> list[_Level]:
+    """The levels from single words up. Below the longest, an n-gram counts once for each distinct word before it.
+
+    A shared n-gram adds nothing to its ending here, as other shards may hold it too. ``_summed`` counts those.
+    """
+    grams, counts = flat_column(parts, "grams").view(np.uint64), flat_column(parts, "counts")
+    levels = [_Level.of(grams.reshape(-1, layout.order), counts, counts)]
+    while len(levels) < layout.order:
+        longer = levels[0]
+        levels.insert(0, _Level.of(longer.grams[:, 1:], longer.occurrences, ~layout.is_shared(longer.grams)))
     return levels
 
 
+def _frequent_words(texts: DataFrame, shards: int) -> np.ndarray:
+    """The words and marks that occur over ``FREQUENT_WORD_COUNT`` times.
+
+    At most 16 per shard are collected. Any word beyond those can't fill more than a sixteenth of an average shard.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            words, counts = np.unique(framed_words(piece["text"], 2)[0], return_counts=True)
+            yield pa.record_batch({"word": words.view(np.int64), "n": counts})
+
+    totals = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = totals.where(F.col("n") > FREQUENT_WORD_COUNT).orderBy(F.desc("n"), "word").limit(16 * shards)
+    return frequent.toArrow()["word"].to_numpy().view(np.uint64)
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    """Every shared n-gram once, with its whole count as ``total`` and the one shard, its ``owner``, that weighs it."""
+    sums = F.sum("n").alias("n"), F.sum("occurrences").alias("occurrences"), F.min("shard").alias("owner")
+    distinct = stored(parts.groupBy("key", "length", "ending", "context").agg(*sums), "shared-ngrams")
+    longer = distinct.where("length > 1").groupBy(F.col("ending").alias("key")).count()
+    return distinct.join(longer, "key", "left").withColumn("total", F.expr("n + coalesce(count, 0)"))
+
+
+def _sums_by_shard(parts: DataFrame, shared: DataFrame, smoothing: _Smoothing) -> DataFrame:
+    """The sums of each shard's shared n-grams and of their contexts. No key has more than one row per shard."""
+    by_count = (F.count_if(F.least("total", F.lit(3)) == count) for count in (1, 2, 3))
+    discount = F.lit(smoothing.discounts.tolist())[F.expr("int(length - 1)")]
+    contexts = shared.where("length > 1").groupBy(F.col("context").alias("key"), "length").agg(
+        *(F.sum(name).alias(name) for name in ("total", "occurrences")),
+        sum(n * discount[place] for place, n in enumerate(by_count)).alias("set_aside"),
+        F.min("owner").alias("owner"),
+    )
+    columns = "shard", "key", "total", "occurrences", "shard = owner AS owned"
+    of_grams = parts.select("shard", "key").join(shared, "key").selectExpr(*columns, "double(NULL) AS set_aside")
+    asking = parts.where("length > 1").selectExpr("shard", "context AS key").distinct()
+    return of_grams.union(asking.join(contexts, "key").selectExpr(*columns, "set_aside"))
+
+
 def _deal(shard: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row for each shard that occurs, with its entries of every column as a list."""
     order = np.argsort(shard, kind="stable")
@@ -169,51 +230,61 @@ def _deal(shard: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": numbers.astype(np.int32), **lists})
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _count_batches(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
+    order = layout.order
     for piece in pieces(batches):
         framed, bounds = framed_words(piece["text"], order)
         words = np.diff(bounds) - order
         grams = framed[ragged.ranges(bounds[:-1], np.where(words > 0, words + 1, 0))[:, None] + np.arange(order)]
-        level = _Level.of(grams, np.ones(len(grams)), is_longest=True)
+        level = _Level.of(grams, *np.ones((2, len(grams))))
         alike = np.lexsort(level.grams.T[:-1])  # Equal words side by side compress well in the shuffle.
         grams, counts = level.grams[alike], level.occurrences[alike]
-        yield _deal(shard_of(grams[:, -2], shards), grams=grams.view(np.int64), counts=counts)
-
-
-def _count_shard(parts: pa.Table, order: int) -> pa.Table:
-    levels = _levels(parts, order)
-    words, continuations = np.unique(levels[0].grams[:, -1], return_counts=True)
-    return _shard_row(
-        parts,
-        grams=levels[-1].grams.view(np.int64).ravel(),
-        counts=levels[-1].occurrences,
-        spectrum=np.array([np.sum(level.adjusted == count) for level in levels for count in (1, 2, 3, 4)]),
-        words=words.view(np.int64),
-        continuations=continuations,
-    )
+        dealt_by = np.where(layout.is_shared(grams), level.keys[alike], grams[:, -2])
+        yield _deal(shard_of(dealt_by, layout.shards), grams=grams.view(np.int64), counts=counts)
+
 
+def _count_shard(parts: pa.Table, layout: _Layout) -> pa.Table:
+    """The shard's longest n-grams, the counts of counts of those that it has alone, and its part of the shared ones."""
+    levels, spectrum, shared = _levels(parts, layout), [], []
+    for length, level in enumerate(levels, 1):
+        is_shared = layout.is_shared(level.grams)
+        spectrum += [np.sum(level.adjusted[~is_shared] == count) for count in (1, 2, 3, 4)]
+        columns = level.keys, np.full(len(level.keys), length), *level.neighbours(), level.adjusted, level.occurrences
+        shared.append(np.stack([values[is_shared].view(np.int64) for values in columns]))
+    longest = {"grams": levels[-1].grams.view(np.int64).ravel(), "counts": levels[-1].occurrences}
+    return _shard_row(parts, **longest, spectrum=np.array(spectrum), **dict(zip(_SHARED, np.hstack(shared))))
 
-def _weigh_shard(counts: pa.Table, words: pa.Table, smoothing: _Smoothing, shards: int) -> pa.Table:
+
+def _weigh_shard(counts: pa.Table, sums: pa.Table, smoothing: _Smoothing, layout: _Layout) -> pa.Table:
     """Interpolate upwards from single words, and deal the gains and back-offs to the shards of their keys."""
-    keys = sequence_hashes([words["word"].to_numpy().view(np.uint64)])
-    order = np.argsort(keys)
-    keys, totals, owned = keys[order], words["total"].to_numpy()[order], words["owned"].to_numpy()[order]
-    probability = (totals - smoothing.taken_off(totals, 1)) / smoothing.total + smoothing.unknown
-    entries = [(keys[owned], np.log(probability[owned] / smoothing.unknown), totals[owned])]
-
-    for length, level in enumerate(_levels(counts, len(smoothing.discounts)), 2):
-        lower = probability[np.searchsorted(keys, sequence_hashes(level.grams.T[1:]))]
-        contexts, context = np.unique(sequence_hashes(level.grams.T[:-1]), return_inverse=True)
-        taken_off, context_total = smoothing.taken_off(level.adjusted, length), np.bincount(context, level.adjusted)
-        backoff = np.bincount(context, taken_off) / context_total
-        backed_off = backoff[context] * lower
-        keys, probability = level.keys, (level.adjusted - taken_off) / context_total[context] + backed_off
-        entries.append((keys, np.log(probability / backed_off), level.occurrences))
-        entries.append((contexts, np.log(backoff), np.bincount(context, level.occurrences).astype(np.int64)))
+    of_context = pc.field("set_aside").is_valid()
+    gram_sums, context_sums = sums.filter(~of_context), sums.filter(of_context)
+    entries, shorter, probability = [], None, None
+    for length, level in enumerate(_levels(counts, layout), 1):
+        owned, adjusted, seen = _completed(level.keys, gram_sums, total=level.adjusted, occurrences=level.occurrences)
+        taken_off, total, backed_off = smoothing.taken_off(adjusted, length), smoothing.total, smoothing.unknown
+        if shorter is not None:
+            endings, contexts = level.neighbours()
+            contexts, context = np.unique(contexts, return_inverse=True)
+            by_gram = {"total": adjusted, "set_aside": taken_off, "occurrences": seen}
+            own = {name: np.bincount(context, values) for name, values in by_gram.items()}
+            weighed, totals, set_aside, uses = _completed(contexts, context_sums, **own)
+            backoff, total = set_aside / totals, totals[context]
+            backed_off = backoff[context] * probability[np.searchsorted(shorter.keys, endings)]
+            entries.append((contexts[weighed], np.log(backoff[weighed]), uses[weighed].astype(np.int64)))
+        shorter, probability = level, (adjusted - taken_off) / total + backed_off
+        entries.append((level.keys[owned], np.log(probability / backed_off)[owned], seen[owned]))
 
     keys, nats, occurrences = map(np.concatenate, zip(*entries))
-    weights = np.rint(nats * UNITS_PER_NAT).astype(np.int32)
-    return pa.table(_deal(shard_of(keys, shards), keys=keys.view(np.int64), weights=weights, counts=occurrences))
+    columns = {"keys": keys.view(np.int64), "weights": np.rint(nats * UNITS_PER_NAT).astype(np.int32)}
+    return pa.table(_deal(shard_of(keys, layout.shards), **columns, counts=occurrences))
+
+
+def _completed(keys: np.ndarray, sums: pa.Table, **own: np.ndarray) -> list[np.ndarray]:
+    """Whether the shard owns each key, and then its ``own`` figures with those of shared keys taken from ``sums``."""
+    found = sums.take(pc.index_in(keys.view(np.int64), value_set=sums["key"]))
+    figures = {"owned": np.ones(len(keys), bool), **own}
+    return [pc.coalesce(found[name], pa.array(values)).to_numpy() for name, values in figures.items()]
 
 
 def _merge_weights(parts: pa.Table) -> pa.Table:

@@ -149,12 +149,19 @@ FROM reachable JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
 
-def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's perplexity under a trigram model of text labelled good and not toxic, and whether it passes."""
+def perplexity_filter(
+    spark: SparkSession, data_dir: str, bound: quality.TrainingBound | None = quality.TrainingBound()
+) -> DataFrame:
+    """Every document's perplexity under a trigram model of text labelled good and not toxic, and whether it passes.
+
+    The model is fitted to a sample of those texts within ``bound``. With None it learns from all of them, which takes
+    many times their size in scratch space. Either way every document is scored whole and counts for the thresholds.
+    """
     docs = read_documents(spark, data_dir)
     trusted = among(docs, _read(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1").select("doc_id"))
-    texts = trusted.select(whole_text().alias("text")).distinct()
-    return quality.classify_quality(docs, kneser_ney.train_ngram_model(texts, shards=kneser_ney.shards_for(trusted)))
+    texts = trusted.select(whole_text().alias("text"))
+    texts = stored(texts.distinct() if bound is None else quality.training_sample(texts, bound), "trusted-texts")
+    return quality.classify_quality(docs, kneser_ney.train_ngram_model(texts, shards=kneser_ney.shards_for(texts)))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from balcao.llm import queries
+from balcao.llm import bloom, kneser_ney, queries
 from balcao.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, shards_for, train_ngram_model
-from balcao.llm.quality import classify_quality, perplexities, training_sample
+from balcao.llm.quality import TrainingBound, classify_quality, perplexities, training_sample
+from balcao.llm.words import mix
 from tests.llm.corpus import documents, prose, words_of
 from tests.support import rows
 
@@ -66,8 +67,9 @@ def test_the_plain_model_is_a_distribution():
         assert sum(plain.probability((*context, word)) for word in plain.vocabulary) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("order", "slot_bits"), [(2, 20), (3, 4), (4, 8)])
-def test_sharded_scores_equal_the_plain_model(spark, monkeypatch, small_pieces, order, slot_bits):
+@pytest.mark.parametrize("order, slot_bits, frequent", [(2, 20, 30), (3, 4, 10**6), (3, 20, 0), (4, 8, 30)])
+def test_sharded_scores_equal_the_plain_model(spark, monkeypatch, small_pieces, order, slot_bits, frequent):
+    monkeypatch.setattr(kneser_ney, "FREQUENT_WORD_COUNT", frequent)
     # With few slots, most n-grams have to be looked up in the shards.
     monkeypatch.setattr("balcao.llm.bloom.SLOT_BITS", slot_bits)
     monkeypatch.setattr("balcao.llm.quality.DOCUMENTS_PER_LANE", 8)
@@ -78,6 +80,41 @@ def test_sharded_scores_equal_the_plain_model(spark, monkeypatch, small_pieces,
     assert [value for _, value in found] == pytest.approx([plain.perplexity(text) for text in texts], rel=1e-5)
 
 
+def test_no_shard_grows_with_a_word_that_is_a_third_of_the_text(spark, monkeypatch):
+    tables = {}
+
+    def recording(table, label, store=kneser_ney.stored):
+        return tables.setdefault(label, store(table, label))
+
+    monkeypatch.setattr(kneser_ney, "stored", recording)
+    monkeypatch.setattr(kneser_ney, "FREQUENT_WORD_COUNT", 200)
+    draw = random.Random(0)
+    words = ["the" if draw.random() < 1 / 3 else f"w{draw.getrandbits(20)}" for _ in range(30_000)]
+    texts = (" ".join(words[start : start + 50]) for start in range(0, len(words), 50))
+    train_ngram_model(documents(spark, enumerate(texts)), shards=32)
+    for label, column in (("ngrams", "counts"), ("ngram-model", "keys")):
+        sizes = np.array(rows(tables[label].selectExpr(f"size({column})")))
+        assert len(sizes) == 32 and sizes.max() < 1.2 * np.median(sizes)
+
+
+def test_the_filter_grows_with_the_model(monkeypatch):
+    monkeypatch.setattr(bloom, "SLOT_BITS", 4)
+    members, others = np.split(mix(np.arange(600_000, dtype=np.uint64)), 2)
+    slot_bits = bloom.slot_bits_for(len(members))
+    built = np.zeros(2**slot_bits, np.uint64)
+    np.bitwise_or.at(built, bloom.slots_of(members, slot_bits), bloom.masks_of(members))
+    assert bloom.may_contain(built, members).all() and bloom.may_contain(built, others).mean() < 0.01
+    assert bloom.slot_bits_for(10**12) == bloom.MAX_SLOT_BITS
+
+
+def test_rows_that_share_an_id_or_have_none_are_scored_by_themselves(spark, model):
+    texts = ["w1 w2 w1", "w1 w2 w1", "never seen", "w3", "w1 w1 w1 w1"]
+    found = rows(perplexities(documents(spark, zip([7, 7, 7, None, None], texts)), model))
+    plain = PlainKneserNey(TRUSTED, 3)
+    assert [row[:2] for row in found] == [(7, 2), (7, 3), (7, 3), (None, 1), (None, 4)]
+    assert [row[2] for row in found] == pytest.approx([plain.perplexity(texts[n]) for n in (2, 0, 1, 3, 4)], rel=1e-5)
+
+
 def test_each_language_has_its_own_threshold_and_ties_stay(spark, model, at_scale):
     def with_noise(unknown_words: int) -> str:
         return " ".join(["w1"] * (10 - unknown_words) + ["noise"] * unknown_words)
@@ -104,8 +141,8 @@ def test_empty_tables(spark, model, no_docs):
 def test_training_sample_keeps_its_bounds(spark):
     docs = documents(spark, [(number, prose(number % 30, 20)) for number in range(60)])
     assert training_sample(docs).count() == 30
-    assert training_sample(docs, max_documents=7).count() == 7
-    assert 800 < sum(len(text) for (text,) in rows(training_sample(docs, max_bytes=1_000))) <= 1_000
+    assert training_sample(docs, TrainingBound(documents=7)).count() == 7
+    assert 800 < sum(len(text) for (text,) in rows(training_sample(docs, TrainingBound(text_bytes=1_000)))) <= 1_000
 
 
 def test_shards_grow_with_the_text(spark, monkeypatch, no_docs):
@@ -113,13 +150,23 @@ def test_shards_grow_with_the_text(spark, monkeypatch, no_docs):
     assert (shards_for(no_docs), shards_for(documents(spark, [(1, "word " * 99), (2, None)]))) == (16, 50)
 
 
-def test_named_query_learns_from_all_trusted_text(spark, tmp_path):
+def test_named_query_learns_from_all_trusted_text_or_within_its_bound(spark, tmp_path):
     # 16 MB of texts that differ only in their one long word, so they score alike if the model has seen them all.
     docs = documents(spark, [(number, f"{str(number) * 500} " * 1_000, "en") for number in range(10, 26)])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
-    scores = [score for (score,) in rows(queries.perplexity_filter(spark, str(tmp_path)), "perplexity")]
-    assert scores == pytest.approx([scores[0]] * 16)
+    for bound, unseen in ((None, 0), (TrainingBound(), 4)):
+        scores = [score for (score,) in rows(queries.perplexity_filter(spark, str(tmp_path), bound), "perplexity")]
+        assert len(scores) == 16 and sum(score != pytest.approx(scores[0]) for score in scores) == unseen
+
+
+def test_held_out_good_documents_pass_and_most_poor_ones_do_not(spark, data_root):
+    docs, labels = (spark.read.parquet(str(data_root / f"sf0.1/{name}.parquet")) for name in ("documents", "labels"))
+    trained_on = labels.where("quality = 1 AND toxic = 0 AND doc_id % 4 > 0")
+    result = classify_quality(docs, train_ngram_model(docs.join(trained_on, "doc_id", "left_semi")))
+    held_out = result.join(labels.subtract(trained_on), "doc_id").selectExpr("quality", "int(NOT kept) AS gone")
+    rejected = dict(held_out.groupBy("quality").avg("gone").collect())
+    assert rejected[1] < 0.05 and rejected[0] > 0.6
 
 
 def test_named_query_rejects_poor_documents_far_more_often(spark, data_root):
