@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balcao.operators.skew import join_lookup
+from balcao.operators import skew
 from balcao.sources.folders import scratch_path
 
 _ROW_BYTES = 64  # What a row takes in the hash table of a broadcast join, apart from its values.
@@ -35,15 +35,25 @@ def sample(rows: DataFrame, limit: int) -> pa.Table:
     return rows.where(draw < (1.2 * limit + 50) / max(rows.count(), 1)).orderBy(draw, "id").limit(limit).toArrow()
 
 
-def with_facts(docs: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> DataFrame:
+def with_facts(
+    docs: DataFrame, key: Column, facts: DataFrame, how: str = "left", only: Column | None = None
+) -> DataFrame:
     """Join documents to ``facts``, a stored table with at most one row per ``key``.
 
-    Facts that measure small are broadcast, so that no text is shuffled; otherwise frequent keys are salted. The
-    document's own columns stay apart in the struct ``doc``, where their names can't clash, until ``unwrap``.
+    Facts that measure small are broadcast, so that no text is shuffled; otherwise frequent keys are salted. In a left
+    join, ``only`` may say which documents can have facts, and the others then go around that shuffle. The document's
+    own columns stay apart in the struct ``doc``, where their names can't clash, until ``unwrap``.
     """
     size = facts.selectExpr(f"sum({_ROW_BYTES} + octet_length(to_json(struct(*))))").first()[0] or 0
-    wrapped = docs.select(F.struct("*").alias("doc"), key.alias("key"))
-    return join_lookup(wrapped, facts, ["key"], lookup_bytes=size, spread_by=["doc.doc_id"], how=how)
+    doc = F.struct("*").alias("doc")
+
+    def joined(some: DataFrame) -> DataFrame:
+        wrapped = some.select(doc, key.alias("key"))
+        return skew.join_lookup(wrapped, facts, ["key"], lookup_bytes=size, spread_by=["doc.doc_id"], how=how)
+
+    if only is None or size <= skew.BROADCAST_BYTES:
+        return joined(docs)
+    return joined(docs.where(only)).unionByName(docs.where(~only).select(doc), allowMissingColumns=True)
 
 
 def unwrap(joined: DataFrame, **added: Column) -> DataFrame:

@@ -68,10 +68,14 @@ IDENTIFIERS = (
 )
 
 
+def matches_a_hint(texts: pa.Array, identifiers: Sequence[Identifier]) -> pa.BooleanArray:
+    """Whether each text may hold an identifier."""
+    return pc.match_substring_regex(texts, "|".join(f"(?:{identifier.hint})" for identifier in identifiers))
+
+
 def find_identifiers(texts: pa.Array, identifiers: Sequence[Identifier]) -> dict[int, list[Span]]:
     """The spans of every text that matches a hint, by its position in the batch; by kind as listed, then start."""
-    any_hint = "|".join(f"(?:{identifier.hint})" for identifier in identifiers)
-    rows = np.flatnonzero(pc.match_substring_regex(texts, any_hint))
+    rows = np.flatnonzero(matches_a_hint(texts, identifiers))
     suspects, found = texts.take(rows), {row: [] for row in rows.tolist()}
     for identifier in identifiers:
         for row in rows[np.flatnonzero(pc.match_substring_regex(suspects, identifier.hint))].tolist():

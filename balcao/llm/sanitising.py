@@ -9,6 +9,11 @@ discloses the entity if that is at least ``IC(c) / strictness``. It is then gene
 A term is a run of letters and digits, and occurs with an entity if one document holds both, however far apart. Only the
 hashed terms of texts with an identifier are joined, and a term that is too common to disclose an entity is never paired
 with it.
+
+Entities that are in just the same texts form a *cohort*, and are paired with a term as one. In a *list*, a text with
+many entities, that would still be entities times terms. There a term is paired with each *circle*, the entities that
+are in the same lists. It meets an entity as often as it meets its circle in lists and its cohort elsewhere. For those
+that it meets only in lists, nothing but their counts differs, and equal counts are tested once.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,13 +27,24 @@ from pyspark.sql import functions as F
 
 from balcao.llm import bloom, ragged
 from balcao.llm.frames import stored, unwrap, whole_text, with_facts
-from balcao.llm.identifiers import IDENTIFIERS, Identifier, Span, find_adjoining, find_identifiers, replace_spans
+from balcao.llm.identifiers import (
+    IDENTIFIERS,
+    Identifier,
+    Span,
+    find_adjoining,
+    find_identifiers,
+    matches_a_hint,
+    replace_spans,
+)
 from balcao.llm.tasks import Shared, as_struct, per_row, pieces
 from balcao.llm.words import hash_spans, mix, runs
 
 STEM_CHARACTERS = 3
 REMOVED = "[REMOVED]"
+LIST_ENTITIES = 9
+ENTITIES_PER_LANE = 256
 
+_CONTENTS = "key long, tested long, entities array<long>, terms array<long>, exposed array<boolean>"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -37,19 +53,29 @@ class Policy:
     """What is protected, and how strictly.
 
     A ``strictness`` of 1 acts only on terms that identify an entity outright, and 2 on those that give half of it
-    away. Against chance words, the two-sided ``confidence`` interval of the PMI must also lie above 0. One document is
-    evidence enough for that if the entity and the term are rare, and counts can't tell a rare name from a rare word.
+    away. Against chance words, the two-sided ``confidence`` interval of the PMI must also lie above 0.
+
+    Among the many terms of an entity's texts some rare ones are bound to meet it, so if ``corrected``, the confidence
+    holds for all of them together (Bonferroni, counting them text by text). Otherwise it holds for each, and as counts
+    can't tell a rare name from a rare word, a document with a rare identifier then loses all its rarest words.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
     strictness: float = 1.25
     confidence: float = 0.95
+    corrected: bool = True
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The hashes of each ``entity`` and each ``term`` that discloses it, with their ``pmi`` and ``ic`` in bits."""
-    entities, _, disclosing = _measure(docs, policy)
-    return entities.join(disclosing, "cohort").select("entity", "term", "pmi", "ic")
+    """The hashes of each ``entity`` and each ``term`` that discloses it, with their ``pmi`` and ``ic`` in bits.
+
+    A term of a long list can disclose all its people, and then has a row for each. ``sanitise`` never lists those.
+    """
+    meetings = _Meetings(docs, policy)
+    in_lists = meetings.entities.join(meetings.in_lists, "circle").join(meetings.elsewhere, ["cohort", "term"], "anti")
+    counted = meetings.entities.select("entity", "cohort").join(meetings.elsewhere, "cohort").unionByName(in_lists)
+    scores = meetings.pmi(F.col("together")).alias("pmi"), meetings.ic().alias("ic")
+    return counted.where(meetings.discloses()).select("entity", "term", *scores)
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str | None = "spans") -> DataFrame:
@@ -60,10 +86,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str | Non
     neighbour. Last comes ``term``: every occurrence of a term that discloses an entity of the same text. Spans
     may overlap. A text without identifiers, or a null one, is unchanged. Every row counts, repeated or not.
     """
-    _, pairs, disclosing = _measure(docs, policy)
-    revealing = pairs.where("exposed").join(disclosing, ["cohort", "term"], "left_semi")
+    revealing = _Meetings(docs, policy).revealing_terms()
     by_text = stored(revealing.groupBy("key").agg(F.collect_set("term").alias("terms")), "disclosing-terms")
-    joined = with_facts(docs, F.xxhash64(whole_text()), by_text).withColumn("text", F.col("doc.text"))
+    hinted = per_row(lambda texts: matches_a_hint(texts, policy.identifiers), whole_text(), "boolean")
+    joined = with_facts(docs, F.xxhash64(whole_text()), by_text, only=hinted).withColumn("text", F.col("doc.text"))
 
     rewritten = per_row(
         lambda rows: _rewrite_batch(rows.field("text"), rows.field("terms"), policy),
@@ -74,49 +100,89 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str | Non
     return unwrap(joined.withColumn("rewritten", rewritten), text=F.coalesce("rewritten.text", "text"), **added)
 
 
-def _measure(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every entity's ``cohort``, the pairs of a cohort and a ``term`` in each text, and the pairs that disclose.
-
-    A cohort is the entities that are in just the same texts. They score alike, so the terms of a long list of addresses
-    are paired once and not with every address.
-    """
-    texts, total = _texts_with_entities(docs, policy), float(docs.count())
-    mentions = texts.selectExpr("key", "copies", "explode(entities) AS entity")
-    counts = F.sum("copies").alias("with_entity"), F.count("*").alias("entity_texts"), F.bit_xor("key").alias("cohort")
-    entities = stored(mentions.groupBy("entity").agg(*counts), "entities")
-    cohorts = mentions.join(entities, "entity").drop("entity").distinct()
-
-    terms = texts.selectExpr("key", "inline(arrays_zip(terms, exposed)) AS (term, exposed)")
-    frequencies = stored(_document_frequencies(docs, terms.where("exposed")), "term-frequencies")
-    ic = F.log2(total / F.col("with_entity"))
-
-    def pmi(together: Column) -> Column:
-        return F.log2(together * total / F.col("with_entity") / F.col("with_term"))
-
-    def discloses(together: Column) -> Column:
-        return (pmi(together) > 0) & (pmi(together) * float(policy.strictness) >= ic - 1e-9)
-
-    # A pair is in no more documents than the rarer of the two, so this drops only what could never disclose.
-    possible = discloses(F.least("with_entity", "with_term"))
-    pairs = stored(terms.join(frequencies, "term").join(cohorts, "key").where(possible), "cooccurrences")
-    counted = pairs.groupBy("cohort", "term", "with_entity", "entity_texts", "with_term").agg(
-        F.sum("copies").alias("together"), F.count("*").alias("joint_texts"), F.bool_or("exposed").alias("exposed")
-    )
-    together = F.col("together")
-    disclosing = counted.where(F.col("exposed") & discloses(together) & _beyond_chance(total, policy.confidence))
-    return entities, pairs, disclosing.select("cohort", "term", pmi(together).alias("pmi"), ic.alias("ic"))
-
-
-def _beyond_chance(total: float, confidence: float) -> Column:
-    """Whether the confidence interval of the entity's share of the term's documents excludes its share of all.
-
-    This is the Chernoff bound on the binomial tail, which is exact for a term that never occurs without the entity.
-    Copies are not independent draws, so here each of the entity's texts counts once.
-    """
-    draws = F.expr("with_term - together + joint_texts")
-    seen, expected = F.col("joint_texts") / draws, F.expr(f"entity_texts / ({total}D - with_entity + entity_texts)")
-    apart = F.when(seen < 1, (1 - seen) * (F.log(1 - seen) - F.log(1 - expected))).otherwise(0.0)
-    return (seen > expected) & (F.exp(-draws * (seen * F.log(seen / expected) + apart)) <= (1 - confidence) / 2)
+class _Meetings:
+    """How often terms meet entities: ``in_lists`` by circle, and by cohort for those that also meet ``elsewhere``."""
+
+    def __init__(self, docs: DataFrame, policy: Policy):
+        self._total, self._policy = float(docs.count()), policy
+        shape = f"size(entities) >= {LIST_ENTITIES} AS is_list", f"size(entities) DIV {ENTITIES_PER_LANE} + 1 AS lanes"
+        texts = _texts_with_entities(docs, policy).selectExpr("*", *shape)
+        mentions = texts.selectExpr("key", "copies", "tested", "is_list", "lanes", "explode(entities) AS entity")
+        by_entity = mentions.groupBy("entity").agg(
+            F.expr("sum(copies) AS with_entity"),
+            F.expr("count(*) AS entity_texts"),
+            F.expr("greatest(sum(tested), 1) AS tests"),
+            F.expr("bit_xor(key) AS cohort"),
+            F.expr("bit_xor(key) FILTER (WHERE is_list) AS circle"),
+        )
+        self.entities = stored(by_entity, "entities")
+
+        terms = texts.selectExpr("key", "lanes", "inline(arrays_zip(terms, exposed)) AS (term, exposed)")
+        frequencies = stored(_document_frequencies(docs, terms.where("exposed")), "term-frequencies")
+        self.pairs = self._paired(terms.join(frequencies, "term"), mentions.join(self.entities, "entity"))
+
+        sums = F.expr("sum(copies) AS together"), F.expr("count(*) AS joint_texts"), F.expr("any(exposed) AS exposed")
+        self.in_lists = self.pairs.where("is_list").groupBy("circle", "term", "with_term").agg(*sums)
+        facts = "cohort", "circle", "term", "with_term", "with_entity", "entity_texts", "tests"
+        outside = self.pairs.where("NOT is_list").withColumnRenamed("group", "cohort").groupBy(*facts).agg(*sums)
+        listed = self.in_lists.select("circle", "term", F.struct("together", "joint_texts", "exposed").alias("listed"))
+        self.elsewhere = outside.join(listed, ["circle", "term"], "left").selectExpr(
+            *facts,
+            *(f"{name} + coalesce(listed.{name}, 0) AS {name}" for name in ("together", "joint_texts")),
+            "exposed OR listed.exposed <=> true AS exposed",
+        )
+
+    def revealing_terms(self) -> DataFrame:
+        """Each text's ``key`` with every ``term`` in it that discloses one of its entities."""
+        # Meeting an entity elsewhere too only strengthens the case, so it is sound to test on the lists alone.
+        alike = self.entities.groupBy(F.col("circle").alias("own_circle"), "with_entity", "entity_texts")
+        is_disclosed = F.expr("circle = own_circle") & self.discloses()
+        by_counts = self.in_lists.join(alike.agg(F.min("tests").alias("tests")), is_disclosed, "left_semi")
+        both_groups = "stack(2, false, cohort, true, circle) AS (is_list, group)"
+        disclosing = self.elsewhere.where(self.discloses()).selectExpr(both_groups, "term")
+        disclosing = disclosing.union(by_counts.selectExpr("true", "circle", "term"))
+        return self.pairs.where("exposed").join(disclosing, ["is_list", "group", "term"], "left_semi")
+
+    def ic(self) -> Column:
+        return F.log2(self._total / F.col("with_entity"))
+
+    def pmi(self, together: Column) -> Column:
+        return F.log2(together * self._total / F.col("with_entity") / F.col("with_term"))
+
+    def discloses(self) -> Column:
+        together = F.col("together")
+        return F.col("exposed") & (self.pmi(together) > 0) & self._gives_away(together) & self._beyond_chance()
+
+    def _paired(self, terms: DataFrame, mentions: DataFrame) -> DataFrame:
+        """In every text, each term with each ``group`` that it might disclose: circles in a list, else cohorts.
+
+        A long list's terms are dealt over lanes, and its groups are copied to each.
+        """
+        group = F.expr("if(is_list, circle, cohort) AS group")
+        counts = (F.max(name).alias(name) for name in ("with_entity", "entity_texts", "tests"))
+        groups = mentions.groupBy("key", "copies", "is_list", "lanes", "circle", group).agg(*counts)
+        copied = groups.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")).drop("lanes")
+        dealt = terms.withColumn("lane", F.pmod("term", "lanes")).drop("lanes")
+        # A pair is in no more documents than the rarer of the two, so this drops only what could never disclose.
+        possible = self._gives_away(F.least("with_entity", "with_term"))
+        return stored(dealt.join(copied, ["key", "lane"]).where(possible).drop("lane"), "cooccurrences")
+
+    def _gives_away(self, together: Column) -> Column:
+        return self.pmi(together) * float(self._policy.strictness) >= self.ic() - 1e-9
+
+    def _beyond_chance(self) -> Column:
+        """Whether the confidence interval of the entity's share of the term's documents excludes its share of all.
+
+        This is the Chernoff bound on the binomial tail, which is exact for a term that never occurs without the entity.
+        Copies are not independent draws, so here each of the entity's texts counts once.
+        """
+        draws = F.expr("with_term - together + joint_texts")
+        seen = F.col("joint_texts") / draws
+        expected = F.expr(f"entity_texts / ({self._total}D - with_entity + entity_texts)")
+        apart = F.when(seen < 1, (1 - seen) * (F.log(1 - seen) - F.log(1 - expected))).otherwise(0.0)
+        chance = F.exp(-draws * (seen * F.log(seen / expected) + apart))
+        tests = F.col("tests") if self._policy.corrected else 1
+        return (seen > expected) & (chance * tests <= (1 - self._policy.confidence) / 2)
 
 
 def _texts_with_entities(docs: DataFrame, policy: Policy) -> DataFrame:
@@ -128,7 +194,7 @@ def _texts_with_entities(docs: DataFrame, policy: Policy) -> DataFrame:
                 yield _contents(piece.take(list(found)), list(found.values()), policy)
 
     texts = docs.select(whole_text().alias("text")).withColumn("key", F.xxhash64("text"))
-    contents = texts.mapInArrow(read, "key long, entities array<long>, terms array<long>, exposed array<boolean>")
+    contents = texts.mapInArrow(read, _CONTENTS)
     distinct = contents.where("size(entities) > 0").groupBy(*contents.columns).agg(F.count("*").alias("copies"))
     return stored(distinct, "texts-with-entities")
 
@@ -183,10 +249,11 @@ class _Terms:
 def _contents(documents: pa.RecordBatch, spans_by_row: list[list[Span]], policy: Policy) -> pa.RecordBatch:
     """The hashes of each text (``key``), of its ``entities``, and of its distinct ``terms`` and their stems.
 
-    Terms within identifiers count, as they do in the document frequencies. ``exposed`` marks those that masking leaves.
+    Terms within identifiers count, as they do in the document frequencies. ``exposed`` marks those that masking leaves,
+    and ``tested`` is their number without the stems.
     """
     terms, entity_of = _Terms(documents["text"]), {kind.kind: kind.entity for kind in policy.identifiers}
-    entities, held, exposed = [], [], []
+    entities, held, exposed, tested = [], [], [], []
     for row, (text, spans) in enumerate(zip(documents["text"].to_pylist(), spans_by_row)):
         spans = spans + find_adjoining(text, spans, policy.identifiers)
         values = {f"{span.kind}:{entity_of[span.kind](text[span.start : span.end])}".encode() for span in spans}
@@ -197,12 +264,13 @@ def _contents(documents: pa.RecordBatch, spans_by_row: list[list[Span]], policy:
         marks[np.searchsorted(hashes, [terms.hashes[free], terms.stems[free]])] = True
         held.append(hashes.view(np.int64))
         exposed.append(marks)
+        tested.append(len(set(terms.hashes[free].tolist())))
 
     lists = {
         name: ragged.to_lists(np.concatenate(parts), ragged.bounds_of(list(map(len, parts))))
         for name, parts in (("entities", entities), ("terms", held), ("exposed", exposed))
     }
-    return pa.record_batch({"key": documents["key"], **lists})
+    return pa.record_batch({"key": documents["key"], "tested": tested, **lists})
 
 
 def _rewrite_batch(texts: pa.Array, disclosing: pa.ListArray, policy: Policy) -> pa.StructArray:

@@ -2,7 +2,10 @@
 
 import hashlib
 import math
+import random
 import re
+from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,13 +13,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from balcao.llm import queries
-from balcao.llm.identifiers import IDENTIFIERS, find_identifiers
+from balcao.llm import queries, sanitising
+from balcao.llm.identifiers import IDENTIFIERS, Span, find_adjoining, find_identifiers
 from balcao.llm.sanitising import Policy, disclosures, sanitise
+from balcao.operators import skew
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 from tests.support import in_order, rows
 
 FRAGMENTS = [*"a@.-_+ (é0", "25", "256", ".1", "1.2.3", "b.c", "4111111111111111", "4111 1111", "+1 (555) 010"]
+EACH_TERM = Policy(corrected=False)
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -39,6 +44,54 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return [(kind, *hit.span()) for kind, valid, hit in hits if valid(hit[0])]
 
 
+def plain_term_spans(texts: list[str], policy: Policy = Policy()) -> list[list[tuple[int, int]]]:
+    """Where each text has a disclosing term, from a count of all pairs of an entity and a term."""
+    value_of, contents = {identifier.kind: identifier.entity for identifier in IDENTIFIERS}, {}
+    for text in set(texts):
+        spans = [Span(*span) for span in plain_spans(text)]
+        spans += find_adjoining(text, spans, IDENTIFIERS)
+        masked = {at for _, start, end in spans for at in range(start, end)}
+        terms = {term.span(): term[0].encode().lower() for term in re.finditer(r"[^\W_]+", text)}
+        exposed = {span: term for span, term in terms.items() if masked.isdisjoint(range(*span))}
+        entities = {(kind, value_of[kind](text[start:end])) for kind, start, end in spans}
+        contents[text] = entities, set(terms.values()), exposed
+
+    in_documents, in_texts, tests, total = Counter(), Counter(), Counter(), len(texts)
+    for text, copies in Counter(texts).items():
+        entities, terms, exposed = contents[text]
+        in_texts.update(held := [*entities, *terms, *product(entities, terms)])
+        in_documents.update(held * copies)
+        tests.update(dict.fromkeys(entities, len(set(exposed.values()))))
+
+    def discloses(entity: tuple, term: bytes) -> bool:
+        together, joint = in_documents[entity, term], in_texts[entity, term]
+        pmi = math.log2(together * total / in_documents[entity] / in_documents[term])
+        draws = in_documents[term] - together + joint
+        seen, expected = joint / draws, in_texts[entity] / (total - in_documents[entity] + in_texts[entity])
+        if pmi <= 0 or pmi * policy.strictness < math.log2(total / in_documents[entity]) - 1e-9 or seen <= expected:
+            return False
+        chance = (expected / seen) ** joint * (((1 - expected) / (1 - seen)) ** (draws - joint) if seen < 1 else 1)
+        return chance * (tests[entity] if policy.corrected else 1) <= (1 - policy.confidence) / 2
+
+    return [
+        [span for span, term in exposed.items() if any(discloses(entity, term) for entity in entities)]
+        for entities, _, exposed in map(contents.get, texts)
+    ]
+
+
+def directory_corpus(seed: int) -> list[str]:
+    """Overlapping lists of people, notes on one or two of them, copies of both, and notes that only use their names."""
+    draw = random.Random(seed)
+
+    def about(people: list[int]) -> str:
+        names = (f"name{n if draw.random() < 0.8 else draw.randrange(200)} u{n}@example.org" for n in people)
+        return " ".join([*names, *(f"word{int(draw.paretovariate(0.5))}" for _ in range(draw.randrange(6)))])
+
+    texts = [about(draw.sample(range(90), size)) for size in [9, 12, 20, 30, 50, 8, *draw.choices([1, 2], k=110)]]
+    texts += draw.sample(texts[:20], 6) * 2 + [f"note name{draw.randrange(90)}" for _ in range(60)]
+    return texts + ["note today word1"] * 500
+
+
 def clinic_corpus() -> list[tuple[int, str]]:
     """Three notes on one person, one note that was copied five times, and filler that uses their common words."""
     notes = [
@@ -56,8 +109,9 @@ def among_filler(spark, texts: list[str], total: int):
     return documents(spark, enumerate(texts + ["note today"] * (total - len(texts))))
 
 
-def sanitised(spark, texts: list[str], total: int) -> list[str]:
-    return [text for _, text in rows(sanitise(among_filler(spark, texts, total)), "doc_id", "text")[: len(texts)]]
+def sanitised(spark, texts: list[str], total: int, policy: Policy = Policy()) -> list[str]:
+    result = rows(sanitise(among_filler(spark, texts, total), policy), "doc_id", "text")
+    return [text for _, text in result[: len(texts)]]
 
 
 @settings(deadline=None, max_examples=1500)
@@ -73,7 +127,7 @@ def test_long_runs_take_linear_time():
 
 
 def test_disclosing_terms_are_generalised_or_removed(spark, at_scale, small_pieces):
-    result = {row.doc_id: row for row in sanitise(documents(spark, clinic_corpus())).collect()}
+    result = {row.doc_id: row for row in sanitise(documents(spark, clinic_corpus()), EACH_TERM).collect()}
     assert result[0].text == "é visit [REMOVED] 941* with [EMAIL] today"
     assert list(map(tuple, result[0].spans)) == [("email", 28, 43), ("term", 8, 16), ("term", 17, 22)]
     assert result[1].text == "note on [REMOVED] for [EMAIL] in 941*"
@@ -82,14 +136,16 @@ def test_disclosing_terms_are_generalised_or_removed(spark, at_scale, small_piec
     assert all((result[doc_id].text, result[doc_id].spans) == (text, []) for doc_id, text in clinic_corpus()[8:])
 
 
-def test_information_is_measured_over_all_documents(spark):
+@pytest.mark.parametrize("list_entities", [9, 1])
+def test_information_is_measured_over_all_documents(spark, monkeypatch, list_entities):
+    monkeypatch.setattr(sanitising, "LIST_ENTITIES", list_entities)
     # The address is in 3 of 60 documents. The postcode is in just those; the place, and its stem, are in one more.
     # The copied address is in 5, and so are the name beside it and its stem.
     docs = documents(spark, clinic_corpus())
-    pmi, ic = zip(*rows(disclosures(docs), "pmi", "ic"))
+    pmi, ic = zip(*rows(disclosures(docs, EACH_TERM), "pmi", "ic"))
     assert pmi == pytest.approx([math.log2(12), math.log2(12), math.log2(15), math.log2(15), math.log2(20)])
     assert ic == pytest.approx([math.log2(12)] * 2 + [math.log2(20)] * 3)
-    outright = [pmi for (pmi,) in rows(disclosures(docs, Policy(strictness=1)), "pmi")]
+    outright = [pmi for (pmi,) in rows(disclosures(docs, Policy(strictness=1, corrected=False)), "pmi")]
     assert outright == pytest.approx([math.log2(12), math.log2(12), math.log2(20)])
 
 
@@ -103,12 +159,55 @@ def test_a_chance_word_with_a_common_entity_stays(spark):
     # Both names occur only with the address. It is in a tenth of the documents, so meeting it once says little.
     openings = ["Quuxley ", "Zorbania ", "note Zorbania ", *("note " * n for n in range(17))]
     texts = [f"{opening}help@example.org" for opening in openings]
-    assert sanitised(spark, texts, 200)[:2] == ["Quuxley [EMAIL]", "[REMOVED] [EMAIL]"]
+    assert sanitised(spark, texts, 200, EACH_TERM)[:2] == ["Quuxley [EMAIL]", "[REMOVED] [EMAIL]"]
 
 
 def test_a_long_list_of_people_is_sanitised_whole(spark):
     listing = " ".join(f"name{n} u{n}@example.org" for n in range(20_000))
-    assert sanitised(spark, [listing], 200) == [" ".join(["[REMOVED] [EMAIL]"] * 20_000)]
+    assert sanitised(spark, [listing], 200, EACH_TERM) == [" ".join(["[REMOVED] [EMAIL]"] * 20_000)]
+
+
+def test_listed_people_who_appear_elsewhere_too_give_about_as_many_pairs_as_terms(spark, monkeypatch):
+    sizes = {}
+
+    def recording(table, label, store=sanitising.stored):
+        sizes[label] = (table := store(table, label)).count()
+        return table
+
+    monkeypatch.setattr(sanitising, "stored", recording)
+    people = [f"name{n} u{n}@example.org" for n in range(20_000)]
+    texts = [" ".join(people), " ".join(people[::-1]), *people]
+    masked = "nam* [EMAIL]"
+    assert sanitised(spark, texts, len(texts)) == [" ".join([masked] * 20_000)] * 2 + [masked] * 20_000
+    assert sizes["cooccurrences"] < 1.1 * 3 * 40_000  # Each name and each address's first part is in three texts.
+
+
+@pytest.mark.parametrize("policy", [Policy(), EACH_TERM, Policy(strictness=2)], ids=["default", "each term", "strict"])
+def test_spans_equal_a_plain_count_of_all_pairs(spark, monkeypatch, policy):
+    monkeypatch.setattr(sanitising, "ENTITIES_PER_LANE", 10)
+    texts = directory_corpus(1)
+    spans = rows(sanitise(documents(spark, enumerate(texts)), policy), "doc_id", "spans")
+    found = [[(start, end) for kind, start, end in listed if kind == "term"] for _, listed in spans]
+    assert found == plain_term_spans(texts, policy)
+    assert 10 < sum(map(len, found[:5])) < sum(len(text.split()) for text in texts[:5]) / 2
+
+
+def test_rare_words_of_a_long_text_stay_unless_each_is_judged_alone(spark):
+    words = " ".join(f"rare{n}" for n in range(30))
+    texts = [f"{words} bo@example.org", "note Quuxley ana@example.org"]
+    assert sanitised(spark, texts, 200) == [f"{words} [EMAIL]", "note [REMOVED] [EMAIL]"]
+    assert sanitised(spark, texts, 200, EACH_TERM)[0] == "[REMOVED] " * 30 + "[EMAIL]"
+
+
+def test_only_texts_with_a_hint_go_through_a_large_join(spark, monkeypatch, at_scale):
+    joined = []
+
+    def recording(docs, *arguments, join=skew.join_lookup, **keywords):
+        joined.append(docs.count())
+        return join(docs, *arguments, **keywords)
+
+    monkeypatch.setattr(skew, "join_lookup", recording)
+    assert sanitise(documents(spark, clinic_corpus())).count() == 60 and joined == [8]
 
 
 def test_terms_count_and_are_replaced_however_far_from_the_entity(spark):
@@ -143,11 +242,14 @@ def test_odd_rows_and_empty_table(spark, no_docs):
     assert sanitise(no_docs).count() == 0
 
 
-def test_named_query_counts_and_digests(spark, data_root):
-    expected = []
-    for row in pq.read_table(data_root / "sf0.01/documents.parquet").to_pylist():
-        spans = plain_spans(row["text"])
+def test_named_query_equals_the_plain_patterns_and_counts(spark, data_root):
+    docs, expected = pq.read_table(data_root / "sf0.1/documents.parquet").sort_by("doc_id").to_pydict(), []
+    for doc_id, text, terms in zip(docs["doc_id"], docs["text"], plain_term_spans(docs["text"])):
+        spans = plain_spans(text)
         counts = (sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone"))
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()))
-    assert rows(queries.personal_data(spark, str(data_root / "sf0.01")).drop("spans")) == sorted(expected)
+        every_span = [*filter(None, listed.split(",")), *(f"term:{start}:{end}" for start, end in terms)]
+        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), every_span))
+    found = rows(queries.personal_data(spark, str(data_root / "sf0.1")))
+    assert [(*row[:-1], re.findall(r"\b(?!adjoining)[a-z]+:\d+:\d+", row[-1])) for row in found] == expected
+    assert sum("term" in row[-1] for row in found) > 50
