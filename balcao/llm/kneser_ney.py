@@ -198,10 +198,14 @@ def _frequent_words(texts: DataFrame, shards: int) -> np.ndarray:
 
 def _summed(parts: DataFrame) -> DataFrame:
     """Every shared n-gram once, with its whole count as ``total`` and the one shard, its ``owner``, that weighs it."""
-    sums = F.sum("n").alias("n"), F.sum("occurrences").alias("occurrences"), F.min("shard").alias("owner")
-    distinct = stored(parts.groupBy("key", "length", "ending", "context").agg(*sums), "shared-ngrams")
-    longer = distinct.where("length > 1").groupBy(F.col("ending").alias("key")).count()
-    return distinct.join(longer, "key", "left").withColumn("total", F.expr("n + coalesce(count, 0)"))
+    longer = parts.where("length > 1").select("key", "ending").distinct().selectExpr("ending AS key", "1L AS n")
+    summed = parts.unionByName(longer, allowMissingColumns=True).groupBy("key").agg(
+        *(F.max(name).alias(name) for name in ("length", "context")),
+        F.sum("n").alias("total"),
+        F.sum("occurrences").alias("occurrences"),
+        F.min("shard").alias("owner"),
+    )
+    return stored(summed, "shared-ngrams")
 
 
 def _sums_by_shard(parts: DataFrame, shared: DataFrame, smoothing: _Smoothing) -> DataFrame:
