@@ -1,15 +1,15 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 Training counts the n-grams of every labelled text in its task and adds the counts up in one shuffle. The model is a
-matrix of log-probabilities, a row per language and a column per hash bucket, which is broadcast. A batch is scored as
-two sparse products, texts by words and words by n-grams, so each distinct word is cut into n-grams only once.
+matrix of log-probabilities, a row per language and a column per hash bucket. It is collected and broadcast in blocks of
+rows, so there can be any number of languages, at half a MiB each. A batch is scored as two sparse products, texts by
+words and words by n-grams, so each distinct word is cut into n-grams only once.
 
 Naive Bayes is sure of some language for any long text. So the learned languages also compete with a background in
 which all n-grams are equally likely, and text in none of them gets a score near 0.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.llm import ragged
-from balcao.llm.frames import whole_text
+from balcao.llm.frames import stored, whole_text
 from balcao.llm.tasks import Shared, as_struct, per_row, pieces
 from balcao.llm.words import GOLDEN
 
@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 BACKGROUND_PRIOR = 0.01
 LONGEST_NGRAM = 4
 BUCKET_BITS = 17
-MAX_LANGUAGES = 256  # With BUCKET_BITS, this bounds the matrix at 128 MiB.
+BLOCK_LANGUAGES = 64  # With BUCKET_BITS, this bounds a block at 32 MiB.
 
 _BUCKETS = 2**BUCKET_BITS
 _NO_NGRAM = _BUCKETS  # One more column, of zeros, for n-grams that would run past the end of their word.
@@ -35,50 +35,56 @@ _ASCII_LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The languages in code point order, with the logarithms of their priors and of their n-gram probabilities."""
+class Block:
+    """Some languages, with the logarithms of their priors and of their n-gram probabilities."""
 
-    languages: tuple[str, ...]
+    languages: Sequence[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The languages in code point order, ``BLOCK_LANGUAGES`` to a block."""
+
+    blocks: Sequence[Block]
+
+    @property
+    def languages(self) -> tuple[str, ...]:
+        return tuple(language for block in self.blocks for language in block.languages)
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The most probable language of every text, and its posterior probability."""
-        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        if self.languages:
-            batch = _SparseBatch(texts)
-            joint = np.column_stack([batch.times(row) for row in self.log_probabilities]) + self.log_priors
-            background = batch.times(np.append(np.full(_BUCKETS, -np.log(_BUCKETS)), 0)) + np.log(BACKGROUND_PRIOR)
-            posterior = np.exp(joint.max(axis=1) - np.logaddexp(np.logaddexp.reduce(joint, axis=1), background))
-            readable = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            best[readable], score[readable] = joint.argmax(axis=1)[readable], posterior[readable]
-        return as_struct(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)
+        batch, readable = _SparseBatch(texts), pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        best, highest = np.full(len(texts), UNDETERMINED, object), np.full(len(texts), -np.inf)
+        evidence = batch.times(np.append(np.full(_BUCKETS, -np.log(_BUCKETS)), 0)) + np.log(BACKGROUND_PRIOR)
+        for block in self.blocks:
+            for language, log_prior, row in zip(block.languages, block.log_priors, block.log_probabilities):
+                joint = batch.times(row) + log_prior
+                better, evidence = readable & (joint > highest), np.logaddexp(evidence, joint)
+                best[better], highest[better] = language, joint[better]
+        return as_struct(lang_pred=pa.array(best, pa.string()), score=np.exp(highest - evidence))
 
 
 def train_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of every row whose ``lang`` is not null; a repeated row counts each time."""
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it can't be a language label")
-    languages = tuple(sorted(sizes))
-
-    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(int)
-        for piece in pieces(batches):
-            for language in piece["lang"].unique():
-                texts = piece["text"].filter(pc.equal(piece["lang"], language))
-                totals[languages.index(language.as_py())] += _SparseBatch(texts).bucket_counts()
-        for row, counted in totals.items():
-            used = np.flatnonzero(counted)
-            yield pa.record_batch({"cell": (row * _BUCKETS + used).astype(np.int32), "n": counted[used]})
-
-    cells = labelled.mapInArrow(count_ngrams, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full((len(languages), _BUCKETS), smoothing, np.float32)
-    counts.ravel()[cells["cell"].to_numpy()] += cells["n"].to_numpy()
-    counts /= counts.sum(axis=1, keepdims=True, dtype=np.float64)
-    documents = np.array([sizes[language] for language in languages], float)
-    return LanguageModel(languages, np.log(documents / documents.sum()), np.pad(np.log(counts), ((0, 0), (0, 1))))
+    sizes = dict(labelled.groupBy("lang").count().collect())
+    languages = sorted(sizes)
+    row_of = {language: row for row, language in enumerate(languages)}
+    counted = labelled.mapInArrow(lambda batches: _count_ngrams(batches, row_of), "cell long, n long")
+    cells = stored(counted.groupBy("cell").agg(F.sum("n").alias("n")), "ngram-counts")
+
+    def block(first_row: int) -> Block:
+        own, first = languages[first_row : first_row + BLOCK_LANGUAGES], first_row * _BUCKETS
+        counts = np.full((len(own), _BUCKETS), smoothing, np.float32)
+        seen = cells.where(F.col("cell").between(first, first + counts.size - 1)).toArrow()
+        counts.ravel()[seen["cell"].to_numpy() - first] += seen["n"].to_numpy()
+        counts /= counts.sum(axis=1, keepdims=True, dtype=np.float64)
+        priors = np.array([sizes[language] for language in own]) / sum(sizes.values())
+        return Block(own, np.log(priors), np.pad(np.log(counts), ((0, 0), (0, 1))))
+
+    return LanguageModel([block(first_row) for first_row in range(0, len(languages), BLOCK_LANGUAGES)])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -106,8 +112,29 @@ def keep_identified(
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    shared = Shared(docs.sparkSession, model)
-    return per_row(lambda texts: shared.get().predict(texts), whole_text(), "lang_pred string, score double")
+    shared = [Shared(docs.sparkSession, block) for block in model.blocks]
+
+    def predict(texts: pa.Array) -> pa.StructArray:
+        return LanguageModel([block.get() for block in shared]).predict(texts)
+
+    return per_row(predict, whole_text(), "lang_pred string, score double")
+
+
+def _count_ngrams(batches: Iterator[pa.RecordBatch], row_of: dict[str, int]) -> Iterator[pa.RecordBatch]:
+    """Counts per ``cell`` of the matrix. A task keeps running counts for a block's worth of languages at most."""
+    totals = {}
+
+    def hand_over(row: int) -> pa.RecordBatch:
+        used = np.flatnonzero(counts := totals.pop(row))
+        return pa.record_batch({"cell": row * _BUCKETS + used, "n": counts[used]})
+
+    for piece in pieces(batches):
+        for language in piece["lang"].unique():
+            row, texts = row_of[language.as_py()], piece["text"].filter(pc.equal(piece["lang"], language))
+            totals[row] = totals.pop(row, 0) + _SparseBatch(texts).bucket_counts()
+            if len(totals) > BLOCK_LANGUAGES:
+                yield hand_over(next(iter(totals)))
+    yield from map(hand_over, list(totals))
 
 
 class _SparseBatch:

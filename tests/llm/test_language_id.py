@@ -1,7 +1,12 @@
 import math
-from collections import Counter
+import re
+import zlib
+from collections import Counter, defaultdict
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from balcao.llm import queries
@@ -12,6 +17,7 @@ from balcao.llm.language_id import (
     keep_identified,
     train_language_model,
 )
+from balcao.llm.words import GOLDEN
 from tests.llm.corpus import SYLLABLES, documents, prose
 from tests.support import rows
 
@@ -27,6 +33,36 @@ def ngrams(text: str) -> list[str]:
     return [word[at : at + n] for word in padded for n in range(1, 5) for at in range(len(word) - max(n, 2) + 1)]
 
 
+@cache
+def bucket(gram: str) -> int:
+    state = 1
+    for character in gram:
+        state = (state ^ (state >> 29) ^ ord(character)) * int(GOLDEN) % 2**64
+    return state >> (64 - BUCKET_BITS)
+
+
+def plain_predictions(training: list[tuple[str, str]], texts: list[str]) -> list[tuple]:
+    """The language and score of each text by naive Bayes in dictionaries."""
+
+    def features(text: str) -> Counter:
+        return Counter(map(bucket, ngrams(re.sub(r"[^A-Za-z\x80-\U0010ffff]", " ", text))))
+
+    counts, priors, predictions = defaultdict(Counter), Counter(lang for _, lang in training), []
+    for text, lang in training:
+        counts[lang].update(features(text))
+    totals = {lang: counts[lang].total() + 0.1 * 2**BUCKET_BITS for lang in sorted(counts)}
+    for seen in map(features, texts):
+        joint = {
+            lang: math.log(priors[lang] / len(training))
+            + sum(n * math.log((counts[lang][gram] + 0.1) / total) for gram, n in seen.items())
+            for lang, total in totals.items()
+        }
+        background = math.log(BACKGROUND_PRIOR) - seen.total() * BUCKET_BITS * math.log(2)
+        score = math.exp(max(joint.values()) - np.logaddexp.reduce([background, *joint.values()]))
+        predictions.append((max(joint, key=joint.get), pytest.approx(score, abs=1e-4)) if seen else ("und", 0))
+    return predictions
+
+
 def test_posterior_equals_naive_bayes_worked_out_plainly(spark):
     training = [("ab abc", "x"), ("Abd é", "x"), ("bca Éb", "y")]
     learned = train_language_model(documents(spark, [(1, *row) for row in [*training, ("ab ab", None)]]))
@@ -81,9 +117,24 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark, no_docs):
     assert identify_language(no_docs, blank).count() == 0
 
 
-def test_a_label_with_too_many_values_is_refused(spark):
-    with pytest.raises(ValueError, match="language label"):
-        train_language_model(documents(spark, [(number, "a", str(number)) for number in range(300)]))
+def test_three_hundred_languages_are_learned_in_bounded_blocks(spark):
+    training = [(prose(number % 300, 4), f"l{number % 300:03}") for number in range(340)]
+    learned = train_language_model(documents(spark, [(0, *row) for row in training]))
+    assert len(learned.languages) == 300
+    assert max(block.log_probabilities.nbytes for block in learned.blocks) < 33 * 2**20
+    texts = [prose(number, 1 + number % 4) for number in range(0, 300, 7)]
+    found = rows(identify_language(documents(spark, enumerate(texts), 1), learned), "doc_id", "lang_pred", "score")
+    assert [row[1:] for row in found] == plain_predictions(training, texts)
+    assert found[-1][1] == "l294"
+
+
+def test_named_query_equals_plain_naive_bayes(spark, data_root):
+    docs = pq.read_table(data_root / "sf0.001/documents.parquet").sort_by("doc_id").to_pylist()
+    held_out = [zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2 for doc in docs]
+    training = [(doc["text"], doc["lang"]) for doc, is_held_out in zip(docs, held_out) if not is_held_out]
+    predictions = plain_predictions(training, [doc["text"] for doc in docs])
+    expected = [(doc["doc_id"], is_held_out, *found) for doc, is_held_out, found in zip(docs, held_out, predictions)]
+    assert rows(queries.predicted_languages(spark, str(data_root / "sf0.001"))) == expected
 
 
 def test_held_out_accuracy_on_the_samples(spark, data_root):
