@@ -42,7 +42,8 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.5, max_epochs:
     ``weights`` names each source's weight (unnamed: 0), or is a cycle dealt to the sources in code point order.
 
     Null is a source, and sorts last. A null size is 0, and a null, NaN or tiny quality is ``LEAST_QUALITY``. A source
-    misses its target by at most half a document; repeated rows draw the same key and are taken or left together.
+    misses its target by at most half a document. Repeated rows draw the same key; if the sample ends among them,
+    ``tied_rows`` says how many of them it takes.
     """
     keyed = stored(docs.select(doc_id(), _source(), _size().alias("size"), _key(seed).alias("draw")), "mix-keys")
     sources = _weighted(keyed.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
@@ -52,17 +53,25 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.5, max_epochs:
     remainder = F.expr("target - epochs * source_size")
     candidates = unwrap(_with_source_facts(keyed, targets), remainder=remainder).where("remainder > 0")
     summed = with_folds(candidates, ["draw", "doc_id"], ["source"], so_far=running_sum("size"))
-    cutoffs = summed.where("so_far - size / 2 < remainder").groupBy(F.col("source").alias("cut_source")).max("draw")
-    joined = targets.join(cutoffs.toDF("cut_source", "cutoff"), F.expr("source <=> cut_source"), "left")
+    taken = F.expr("count_if(so_far - size / 2 < remainder) AS taken")
+    by_draw = summed.groupBy(F.col("source").alias("cut_source"), "draw").agg(taken, F.count("*").alias("rows"))
+    last = F.expr("max(draw) AS cutoff"), F.expr("max_by(nullif(taken, rows), draw) AS tied_rows")
+    cutoffs = by_draw.where("taken > 0").groupBy("cut_source").agg(*last)
+    joined = targets.join(cutoffs, F.expr("source <=> cut_source"), "left")
     return stored(joined.drop("cut_source").withColumn("seed", F.lit(seed).cast("bigint")), "mix-plan")
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies``, how often the mix takes the document, to the planned ``docs``."""
-    sampled = _key(F.col("seed"), prefix="doc.") <= F.col("cutoff")
-    copies = F.col("epochs") + F.when(sampled, 1).otherwise(0)
-    joined = _with_source_facts(docs, plan)
-    return unwrap(joined, source_size=F.col("source_size"), target=F.col("target"), copies=copies)
+    joined = _with_source_facts(docs, plan).withColumn("draw", _key(F.col("seed"), prefix="doc."))
+    drawn = joined.withColumn("sampled", F.expr("draw <= cutoff"))
+    if not plan.where("tied_rows IS NOT NULL").isEmpty():
+        is_tied = F.expr("tied_rows IS NOT NULL AND draw = cutoff")
+        order = F.struct(F.xxhash64(F.to_json("doc")), F.monotonically_increasing_id())
+        tied = with_folds(joined.where(is_tied).withColumn("order", order), ["order"], ["key"], place=position())
+        drawn = drawn.where(~is_tied).union(tied.select(*joined.columns, F.expr("place <= tied_rows")))
+    copies = F.expr("epochs + if(sampled, 1, 0)")
+    return unwrap(drawn, source_size=F.col("source_size"), target=F.col("target"), copies=copies)
 
 
 def mix_sources(

@@ -1,6 +1,10 @@
+import math
 from collections import Counter
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from balcao.llm import queries
 from balcao.llm.mixing import apply_mix, mix_sources, plan_mix, with_size_and_quality
@@ -23,6 +27,15 @@ def reshared(sizes: dict, weights: dict, budget: float = 1.5, epochs: int = 2) -
         capped |= over
 
 
+def plain_key(doc_id: int, words: list[str], seed: int = 42) -> float:
+    """A document's exponential key over its quality."""
+    bits = 42
+    for number in (seed, doc_id, len(words)):
+        bits = xxhash.xxh64_intdigest(number.to_bytes(8, "little", signed=True), bits)
+    quality = len(set(pairwise(words))) / (len(words) - 1) if len(words) > 1 else len(words)
+    return -math.log(((bits >> 12) + 0.5) / 2**52) / max(quality, 1e-6)
+
+
 def test_size_and_quality(spark):
     docs = documents(spark, [(1, "a b\tc\nd"), (2, "x x x x x"), (3, None), (4, "one\u00a0word")])
     measured = rows(with_size_and_quality(docs), "doc_id", "size", "quality")
@@ -64,6 +77,12 @@ def test_odd_rows_are_repeated_unchanged(odd_docs):
     assert set(rows(mixed, "size", "copies")) == {("extra", "extra")}
 
 
+def test_a_sample_can_end_among_repeated_rows(spark, at_scale):
+    docs = documents(spark, [(1, "a b c d e f g h i j", "en", "web")] * 100 + [(None, "k l", "en", None)] * 50)
+    mixed = mix_sources(docs, {"web": 10, None: 1})
+    assert Counter(rows(mixed, "source")) == {("web",): 150, (None,): 75}
+
+
 def test_missing_measures_and_empty_table(spark, no_docs):
     docs = spark.createDataFrame([(1, "a", None, 1.0), (2, "b", 4, None), (3, "b", 4, float("nan"))], MEASURED)
     drawn = apply_mix(docs, plan_mix(docs, (1,)))
@@ -83,3 +102,18 @@ def test_named_query_meets_reshared_targets(spark, data_root):
         own = [row for row in result if row.source == source]
         assert own[0].target == pytest.approx(target) and own[0].source_size == sizes[source]
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
+
+
+def test_named_query_draws_the_documents_that_a_plain_loop_does(spark, data_root):
+    docs = pq.read_table(data_root / "sf0.01/documents.parquet").to_pylist()
+    words, sizes, expected = {doc["doc_id"]: words_of(doc["text"]) for doc in docs}, Counter(), {}
+    for doc in docs:
+        sizes[doc["source"]] += len(words[doc["doc_id"]])
+    weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(sorted(sizes))}
+    for source, target in reshared(sizes, weights).items():
+        epochs, left = divmod(target, sizes[source])
+        own = (doc["doc_id"] for doc in docs if doc["source"] == source)
+        for doc_id in sorted(own, key=lambda doc_id: plain_key(doc_id, words[doc_id])):
+            size = len(words[doc_id])
+            expected[doc_id], left = size * (epochs + (size / 2 < left)), left - size
+    assert dict(rows(queries.source_mix(spark, str(data_root / "sf0.01")), "doc_id", "taken")) == expected
