@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from balcao.llm import byte_bpe, language_id, mixing, near_duplicates, sanitising
 from balcao.llm.frames import stored, whole_text
 from balcao.llm.queries import SOURCE_WEIGHTS, default_codec, read_documents
+from balcao.llm.sanitising import Policy
 from balcao.llm.tasks import use_small_batches
 from balcao.session import build_session
 
@@ -28,10 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return near_duplicates.drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
-def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, policy: Policy = Policy()) -> DataFrame:
     """Mask identifiers and the terms that disclose them. ``n_chars``, if present, becomes the new text's length."""
     use_small_batches(spark)
-    sanitised = sanitising.sanitise(docs, spans_column=None)
+    sanitised = sanitising.sanitise(docs, policy, spans_column=None)
     if "n_chars" not in docs.columns:
         return sanitised
     return sanitised.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
@@ -65,11 +66,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
-    docs = read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, policy: Policy = Policy()) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder and reread.
+
+    ``policy`` says which personal data is protected, and how strictly.
+    """
+    docs, options = read_documents(spark, sf_dir), {"pii": {"policy": policy}}
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored(stage(spark, docs, sf_dir, **options.get(name, {})), name)
     return docs
 
 
@@ -77,8 +81,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new location for the table of token ids")
+    parser.add_argument("--strictness", type=float, default=Policy.strictness, help="higher removes more terms")
+    parser.add_argument("--confidence", type=float, default=Policy.confidence, help="higher removes fewer terms")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    policy = Policy(strictness=arguments.strictness, confidence=arguments.confidence)
+    run(build_session("corpus pipeline"), arguments.data_dir, policy).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
