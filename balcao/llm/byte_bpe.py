@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding and decoding of a corpus.
 
 The vocabulary is broadcast and every task works on its own rows, so there is no shuffle. Each Python worker keeps one
-transducer, whose states grow with use up to a fixed number.
+transducer, whose states grow with use up to a fixed number. A repeated row is encoded each time, to the same ids.
 """
 
 import base64

@@ -45,11 +45,14 @@ _WORDS_PER_CALL = 256
 
 
 class BatchTokenizer:
-    """The ``tokenizers`` model in the JSON file ``path``, for Arrow batches. It adds no special tokens of its own."""
+    """The ``tokenizers`` model in the JSON file ``path``, for Arrow batches. It adds no special tokens of its own.
 
-    def __init__(self, path: str | Path):
+    One that a text spells out becomes its id, as in the library, unless ``special_as_text`` makes it ordinary text.
+    """
+
+    def __init__(self, path: str | Path, special_as_text: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._tokenizer = None
+        self._tokenizer, self._special_as_text = None, special_as_text
         settings = json.loads(self._definition)
         splitter = settings.get("pre_tokenizer") or {}
         by_word = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
@@ -72,6 +75,7 @@ class BatchTokenizer:
         if self._tokenizer is None:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core.
             self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.encode_special_tokens = self._special_as_text
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
         return self._tokenizer

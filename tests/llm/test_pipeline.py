@@ -1,10 +1,13 @@
+import re
 from collections import Counter
 
 import pyarrow as pa
 
 import corpus_pipeline
 from balcao.llm.frames import stored
+from balcao.llm.identifiers import Identifier
 from balcao.llm.queries import default_codec
+from balcao.llm.sanitising import Policy
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import rows
 
@@ -35,3 +38,13 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
 def test_an_empty_corpus_runs_through(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_policy_reaches_the_tokens(spark, tmp_path):
+    # The address and the ticket number are made up for the test.
+    docs = documents(spark, [(1, "the thing ticket-77 a@example.org", "en", "web")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    tickets = Policy(identifiers=[Identifier("ticket", re.compile("ticket-[0-9]+"), "ticket-")])
+    encoded = corpus_pipeline.run(spark, str(tmp_path), tickets).toArrow()
+    decoded = default_codec().decode(pa.array(encoded["token_ids"].to_pylist()))
+    assert set(decoded.to_pylist()) == {"the thing [TICKET] a@example.org"}

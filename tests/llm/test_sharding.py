@@ -1,14 +1,15 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from balcao.llm import queries
 from balcao.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
-from tests.llm.corpus import ODD_ROWS
-from tests.support import rows, settings
+from tests.llm.corpus import ODD_ROWS, documents
+from tests.support import in_order, rows, settings
 
 
 def plain_jump_hash(state: int, shards: int) -> int:
@@ -81,3 +82,17 @@ def test_named_query_is_native_and_describes_each_text(spark, data_root):
     source = pq.read_table(data_root / "sf0.001/documents.parquet").to_pylist()
     expected = [(row["doc_id"], len(row["text"].encode()) + 1, zlib.crc32(row["text"].encode())) for row in source]
     assert rows(result, "doc_id", "size", "text_crc32") == sorted(expected)
+
+
+def test_named_query_places_every_row_as_a_plain_loop_does(spark, tmp_path):
+    def hashed(doc_id: int | None, seed: int = 42) -> int:
+        return seed if doc_id is None else xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), seed)
+
+    given = [row[:2] for row in ODD_ROWS] + [(doc_id, f"text {doc_id}") for doc_id in range(100, 600)]
+    documents(spark, given).write.parquet(str(tmp_path / "documents.parquet"))
+    expected, filled = [], Counter()
+    for doc_id, text in sorted(given, key=lambda row: hashed(row[0], xxhash.xxh64_intdigest(b"slot", 42))):
+        content, (shard, grown) = (text or "").encode(), (plain_jump_hash(hashed(doc_id), n) for n in (16, 17))
+        expected.append((doc_id, len(content) + 1, zlib.crc32(content), "key", shard, filled[shard], grown))
+        filled[shard] += 1
+    assert rows(queries.document_shards(spark, str(tmp_path))) == in_order(expected)

@@ -109,3 +109,10 @@ def test_named_query_reads_back_every_document(spark, data_root, library):
     source = pq.read_table(data_root / "sf0.001/documents.parquet").sort_by("doc_id").to_pydict()
     expected = [(*row[:3], zlib.crc32(row[3])) for row in laid_out(library, zip(source["doc_id"], source["text"]))]
     assert rows(queries.token_file_index(spark, str(data_root / "sf0.001"))) == expected
+
+
+def test_a_spelled_out_special_token_can_be_ordinary_text(library, tokenizer):
+    texts, special = pa.array(["one<|endoftext|> two"]), library.token_to_id("<|endoftext|>")
+    assert special in tokenizer.encode(texts)[0].as_py()
+    [ids] = BatchTokenizer(tokenizer_file("byte_bpe_50k.json"), special_as_text=True).encode(texts).to_pylist()
+    assert special not in ids and library.decode(ids) == texts[0].as_py()
