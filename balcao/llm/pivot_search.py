@@ -40,8 +40,7 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, pivots:
     once. A best score that doesn't fit into 64 bits fails the job. The pivots come from a sample of at most
     ``SAMPLE_VALUES`` numbers, which affects the time taken and never the result.
     """
-    rows = stored(vectors.contenders(candidates, k), "vectors")
-    _, width = vectors.count_and_width(rows)
+    rows, _, width = vectors.measured(stored(vectors.contenders(candidates, k), "vectors"))
     points = vectors.matrix(sample(rows, max(SAMPLE_VALUES // width, 1))["vector"], width)
     chosen = choose_pivots(points.astype(float), pivots)
     table = stored(_with_distances(rows, chosen), "pivot-table")
@@ -109,6 +108,8 @@ class PivotTable:
                 ids, scores = vectors.best(np.append(ids, self._ids[rows[good]]), np.append(scores, found[good]), k)
                 floor = float(scores[-1]) if len(scores) == k else floor
         self.evaluated += done
+        if len(scores) and not -(2**63) <= scores[-1] <= scores[0] < 2**63:
+            raise OverflowError(f"a best score of query {query_id} exceeds 64 bits; quantise with a smaller scale")
         return ids, scores.astype(np.int64)
 
     def _levels(self, distances: np.ndarray) -> np.ndarray:

@@ -17,6 +17,7 @@ from balcao.llm import ragged, vectors
 from balcao.llm.frames import sample, stored
 from balcao.llm.kmeans_tree import KMeansTree
 from balcao.llm.tasks import Shared, per_row, pieces
+from balcao.operators.skew import spread
 
 SAMPLE_VALUES = 2**22
 CALIBRATION_QUERIES = 256
@@ -63,8 +64,7 @@ def approximate_neighbours(
 
 def build_index(candidates: DataFrame, k: int) -> TreeIndex:
     """Index every vector that can be among a query's best ``k``."""
-    rows = stored(vectors.contenders(_nonzero(candidates), k), "vectors")
-    count, width = vectors.count_and_width(rows)
+    rows, count, width = vectors.measured(stored(vectors.contenders(_nonzero(candidates), k), "vectors"))
     points = vectors.matrix(sample(rows, max(SAMPLE_VALUES // width, 1))["vector"], width)
     tree = KMeansTree(points, max(len(points) / (_LEAVES_PER_ROOT * math.sqrt(count or 1)), _MIN_LEAF_POINTS))
 
@@ -120,7 +120,7 @@ def search(index: TreeIndex, queries: DataFrame, visits: int) -> DataFrame:
         for query_id, query, leaves in asking:
             yield scan.best(query_id, query, ragged.ranges(bounds[leaves], bounds[leaves + 1] - bounds[leaves]))
 
-    routed = stored(queries.select("id", "vector").mapInArrow(route, _VISITS), "visits")
+    routed = stored(spread(queries.select("id", "vector"), "id").mapInArrow(route, _VISITS), "visits")
     return vectors.ranked(vectors.search_tiles(index.candidates, routed, cells, search_tile, "double"), k)
 
 

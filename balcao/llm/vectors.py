@@ -4,6 +4,9 @@ A search splits the space into regions and tells which of them each query must v
 packed into one cell, and a crowded cell is split by id into parts, so that a part has about ``TILE_VALUES`` numbers.
 The queries that visit a cell are split into blocks. A tile is one part with one block, and only tiles are held in
 memory. Neither the queries nor the candidates are broadcast.
+
+A candidate is copied once per block of its cell. Blocks therefore grow to the size of a part as soon as there are tiles
+enough for all cores, and vectors travel in the narrowest type that holds them exactly.
 """
 
 from collections.abc import Callable, Iterable
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from balcao.llm import ragged
 
 TILE_VALUES = 2**20
-BLOCK_QUERIES = 1024
+MIN_BLOCK_QUERIES = 1024
 
 # For each query of a tile: its id, and the ids and scores of its best candidates there.
 Hits = Iterable[tuple[int, np.ndarray, np.ndarray]]
@@ -25,10 +28,11 @@ Hits = Iterable[tuple[int, np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Cells:
-    """The cell of every region, and the number of parts of every cell."""
+    """The cell of every region, the number of parts of every cell, and how many rows a part is meant to hold."""
 
     of_region: np.ndarray
     parts: np.ndarray
+    capacity: int
 
     @classmethod
     def pack(cls, region_sizes: np.ndarray, width: int) -> "Cells":
@@ -39,7 +43,12 @@ class Cells:
                 sizes.append(0)
             of_region.append(len(sizes) - 1)
             sizes[-1] += size
-        return cls(np.array(of_region, np.int32), np.maximum(-(-np.array(sizes) // capacity), 1))
+        return cls(np.array(of_region, np.int32), np.maximum(-(-np.array(sizes) // capacity), 1), capacity)
+
+    def blocks(self, visitors: np.ndarray, cores: int) -> np.ndarray:
+        """Into how many blocks to split the queries that visit each cell."""
+        block_queries = max(min(visitors @ self.parts // cores, self.capacity), MIN_BLOCK_QUERIES)
+        return -(-visitors // block_queries)
 
 
 def finite_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -60,14 +69,20 @@ def contenders(vectors: DataFrame, k: int) -> DataFrame:
     return one_per_id(vectors).withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
 
 
-def count_and_width(vectors: DataFrame) -> tuple[int, int]:
-    return tuple(vectors.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first())
+def measured(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    """A stored table with its vectors in the narrowest type that loses nothing, its size, and the greatest width."""
+    is_whole = dict(vectors.dtypes)["vector"] == "array<bigint>"
+    kinds = ("tinyint", "smallint", "int", "bigint") if is_whole else ("float", "double")
+    exact = (f"bool_and(vector <=> try_cast(vector AS ARRAY<{kind}>))" for kind in kinds[:-1])
+    count, width, *fits = vectors.selectExpr("count(*)", "greatest(max(size(vector)), 1)", *exact).first()
+    narrowest = kinds[[*fits, True].index(True)]
+    return vectors.withColumn("vector", F.col("vector").cast(f"array<{narrowest}>")), count, width
 
 
 def matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as the rows of a matrix. Missing components are 0; those beyond ``width`` would meet only zeros."""
+    """Vectors as the rows of a 64-bit matrix. Missing components are 0; any beyond ``width`` would meet only zeros."""
     flat, bounds = ragged.from_lists(lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists)
-    lengths = np.diff(bounds)
+    flat, lengths = flat.astype(f"{flat.dtype.kind}8", copy=False), np.diff(bounds)
     if np.all(lengths == width):
         return flat.reshape(-1, width)
     lengths = np.minimum(lengths, width)
@@ -97,9 +112,10 @@ def search_tiles(
     ``candidates`` has ``id`` and ``region``. ``visits``, a stored table, has a row per query ``id`` and ``cell``. Both
     layouts that are broadcast here have at most one row per region.
     """
-    spark, blocks = candidates.sparkSession, np.zeros_like(cells.parts)
+    spark, visitors = candidates.sparkSession, np.zeros_like(cells.parts)
     for cell, queries in visits.groupBy("cell").count().collect():
-        blocks[cell] = -(-queries // BLOCK_QUERIES)
+        visitors[cell] = queries
+    blocks = cells.blocks(visitors, spark.sparkContext.defaultParallelism)
     by_cell = pa.table({"cell": np.arange(len(blocks), dtype=np.int32), "parts": cells.parts, "blocks": blocks})
     by_region = by_cell.take(cells.of_region).append_column("region", [np.arange(len(cells.of_region), dtype=np.int32)])
 

@@ -30,7 +30,7 @@ ODD_VECTORS = [
 @pytest.fixture
 def small_tiles(monkeypatch):
     monkeypatch.setattr("balcao.llm.vectors.TILE_VALUES", 1_200)
-    monkeypatch.setattr("balcao.llm.vectors.BLOCK_QUERIES", 40)
+    monkeypatch.setattr("balcao.llm.vectors.MIN_BLOCK_QUERIES", 40)
 
 
 def embeddings(spark, records):
@@ -60,6 +60,24 @@ def recall(found: list[tuple], expected: list[tuple]) -> float:
     return len({(q, v, s) for q, _, v, s in found} & {(q, v, s) for q, _, v, s in expected}) / len(expected)
 
 
+def test_blocks_grow_to_a_part_once_every_core_has_a_tile():
+    cells = vectors.Cells.pack(np.full(64, 2**14), width=64)
+    assert set(cells.blocks(np.full(64, 2**16), cores=8)) == {4}
+    assert set(cells.blocks(np.full(64, 2**16), cores=2048)) == {32}
+    assert cells.blocks(np.append(5, np.zeros(63, int)), cores=8).tolist() == [1] + [0] * 63
+
+
+@pytest.mark.parametrize(
+    "component, scale, kind",
+    [(0.5, None, "float"), (0.1, None, "double"), (1e99, None, "double"), (-2.0, 64, "tinyint"), (2.0, 64, "smallint")],
+)
+def test_vectors_travel_in_the_narrowest_exact_type(spark, component, scale, kind):
+    table = embeddings(spark, [(1, [1.0, component]), (2, [0.0])])
+    table = quantise(table, scale) if scale else table
+    narrow, count, width = vectors.measured(table)
+    assert (narrow.dtypes[1][1], count, width) == (f"array<{kind}>", 2, 2) and rows(narrow) == rows(table)
+
+
 def test_traversal_reaches_every_leaf_once_and_the_best_early():
     points = clustered(3_000, 8)
     tree = KMeansTree(points, leaf_points=10)
@@ -134,6 +152,12 @@ def test_scores_beyond_double_precision_are_exact():
     assert (ids.tolist(), scores.tolist()) == ([1, 2], [2**60 + 3, 2**60 + 2])
 
 
+def test_a_score_beyond_64_bits_fails_with_its_cause(spark):
+    table = quantise(embeddings(spark, [(1, [1e8, 1e8]), (2, [1e8, 0.0])]), 64)
+    with pytest.raises(Exception, match="exceeds 64 bits; quantise with a smaller scale"):
+        exact_top_k(table, table).collect()
+
+
 def test_pivot_search_on_odd_vectors_and_none(spark):
     table = quantise(embeddings(spark, ODD_VECTORS), 1)
     found = rows(exact_top_k(table.where("id IN (2, 6, 8)"), table), "query_id", "rank", "vec_id", "score")
