@@ -1,13 +1,13 @@
 """Connecting 64-bit values that differ in few bits, by covering locality-sensitive hashing (Pagh, 2016).
 
-Each bit gets a label of ``radius + 1`` bits. Every non-zero vector of that length makes a mask: the bits whose label has
-an odd product with it. The labels of ``radius`` bits can't span the whole space, so some vector is orthogonal to them
-all, and its mask leaves all those bits out. Two values within the radius are thus *certain* to share a bucket, while
-unrelated ones must agree in about 32 bits to do so.
-
-A bucket of more than ``BUCKET_ROWS`` is covered again, on the bits that its mask left free. That keeps the guarantee and
-halves those bits, and as the values are distinct, a bucket with 12 free bits can't be crowded. So at a radius of 4 there
-are three levels at most, and no task ever holds a larger bucket, however tightly the values cluster.
+Each bit gets a label of ``radius + 1`` bits. Every non-zero vector of that length makes a mask: the bits whose label
+has an odd product with it. The labels of ``radius`` bits can't span the whole space, so some vector is orthogonal to
+them all, and its mask leaves all those bits out. Two values within the radius are thus *certain* to share a bucket,
+while unrelated ones must agree in about 32 bits to do so.
+
+A bucket of more than ``BUCKET_ROWS`` is covered again, on the bits that its mask left free. That keeps the guarantee
+and halves those bits, and as the values are distinct, a bucket with 12 free bits can't be crowded. So at a radius of 4
+there are three levels at most, and no task ever holds a larger bucket, however tightly the values cluster.
 """
 
 from collections.abc import Iterator
@@ -45,8 +45,9 @@ def close_links(values: DataFrame, radius: int) -> DataFrame:
 
     ``values`` is a stored table with one column. A bucket gives fewer edges than it has members, never all its pairs.
     """
-    entries = values.toDF("value").withColumn("mask", F.explode(F.lit(covering_masks(radius)).cast("array<long>")))
-    return _links(entries, radius)
+    # A split of the table holds millions of values, which is too many for one task once each has all its masks.
+    dealt = values.toDF("value").repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), "value")
+    return _links(dealt.withColumn("mask", F.explode(F.lit(covering_masks(radius)).cast("array<long>"))), radius)
 
 
 def _links(entries: DataFrame, radius: int) -> DataFrame:

@@ -81,4 +81,5 @@ def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
     firsts = ragged.ranges(bounds[:-1], counts)
     afters = firsts + np.repeat(np.minimum(words, width), counts)
     shingles = map(spaced.__getitem__, map(slice, offsets[firsts].data, (offsets[afters] - 1).data))
-    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(firsts)), ragged.bounds_of(counts)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(firsts))
+    return hashes, ragged.bounds_of(counts)
