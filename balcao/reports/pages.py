@@ -3,31 +3,43 @@
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from balcao.functions.money import money_sum
 from balcao.operators.filters import EVERYTHING, Selection
-from balcao.reports import products, revenue, stores
+from balcao.operators.ordering import with_rank
+from balcao.reports import products, stores
+from balcao.reports.measures import margin, sales_count, summed_sales, totals
 from balcao.reports.overview import as_panel, overview_panels
 from balcao.reports.selections import selection_metrics
-from balcao.sources.folders import side_by_side
+from balcao.sources.folders import checkpoint, side_by_side
 
 
 def product_panels(sales: DataFrame) -> DataFrame:
-    """The product analysis page: the best sellers, every category's figures and every product's margin."""
+    """The product analysis page, from one scan: best sellers, every category's figures and every product's margin."""
+    sold = checkpoint(sales.groupBy("produto", "categoria").agg(sales_count(), *summed_sales()))
+    categories = sold.groupBy("categoria").agg(_count_of("sales_count"), *totals("gross_revenue", "profit"))
     panels = [
-        as_panel("top_products_gross", products.top_products_gross(sales).drop("revenue_text"), ["product"]),
-        as_panel("category_summary", revenue.category_summary(sales), ["category"]),
-        as_panel("product_margins", products.product_margins(sales), ["product"]),
+        as_panel("top_products_gross", products.top_products_gross(sold).drop("revenue_text"), ["product"]),
+        as_panel("category_summary", categories, ["categoria"]),
+        as_panel("product_margins", products.product_margins(sold), ["product"]),
     ]
     return reduce(DataFrame.union, panels)
 
 
 def store_panels(sales: DataFrame) -> DataFrame:
-    """The store analysis page: the scorecard, the regional map's figures and the ranking within each region."""
+    """The store analysis page, from one scan: the scorecard, the regional map's figures and the ranking by region."""
+    amounts = (money_sum(name).alias(name) for name in ("total_venda", "custo_venda", "lucro_venda"))
+    priced = F.expr("count(total_venda) AS priced_sales")
+    cells = checkpoint(sales.groupBy("loja", "regiao", "estado").agg(sales_count(), priced, *amounts))
+    by_store = cells.groupBy("loja").agg(_count_of("priced_sales"), *totals("gross_revenue", "cost", "profit"))
+    scorecard = with_rank(by_store.withColumn("margin_pct", margin()), "profit_rank", "profit", "loja")
+    places = cells.groupBy("regiao", "estado").agg(_count_of("sales_count"), *totals("gross_revenue", "profit"))
     panels = [
-        as_panel("store_scorecard", stores.store_scorecard(sales), ["store"]),
-        as_panel("regional_summary", revenue.regional_summary(sales), ["region", "state"]),
-        as_panel("store_ranking", stores.store_ranking(sales), ["region", "store"]),
+        as_panel("store_scorecard", scorecard, ["loja"]),
+        as_panel("regional_summary", places, ["regiao", "estado"]),
+        as_panel("store_ranking", stores.store_ranking(cells), ["region", "store"]),
     ]
     return reduce(DataFrame.union, panels)
 
@@ -40,15 +52,19 @@ def dashboard_panels(
 ) -> DataFrame:
     """One row per ``page``, ``panel``, ``item``, ``subitem`` and ``metric``.
 
-    ``selection`` is the data page's filter, and the other two are that of the overview's product summary. Every panel
+    ``selection`` is the data page's filter, and the other two are that of the overview's product summary. Every page
     scans only its own columns of ``sales``, so give it a columnar table.
     """
-    summed_at_once = partial(overview_panels, sales, summary_start, summary_category), partial(store_panels, sales)
-    overview, by_store = side_by_side(sales.sparkSession, *summed_at_once)
+    steps = partial(overview_panels, start=summary_start, category=summary_category), product_panels, store_panels
+    overview, by_product, by_store = side_by_side(sales.sparkSession, *(partial(step, sales) for step in steps))
     pages = {
         "overview": overview.selectExpr("panel", "item", "string(NULL) AS subitem", "metric", "metric_value"),
         "data": as_panel("selection_metrics", selection_metrics(sales, selection), []),
-        "products": product_panels(sales),
+        "products": by_product,
         "stores": by_store,
     }
     return reduce(DataFrame.union, (panels.selectExpr(f"'{name}' AS page", "*") for name, panels in pages.items()))
+
+
+def _count_of(counts: str) -> Column:
+    return F.sum(counts).alias("sales_count")
