@@ -63,13 +63,13 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str) -> None:
+    def write_note(self, name: str, text: str, encoding: str = "utf-8") -> None:
         """Add a small text file that appears whole or not at all."""
         draft = self / unique_name("_draft")
         file_system, path = draft._hadoop()
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(text.encode(encoding))
         finally:
             stream.close()
         draft.rename(self / name)

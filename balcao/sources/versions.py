@@ -6,7 +6,8 @@ new one is whole, and a run that fails or stops changes nothing for them.
 
 Other readers skip names that start with an underscore, and so never mix two runs. The one file that they do see is
 named like an archive without being one. It makes them fail with its name, which says what to do, where they would
-otherwise take the output for an empty table.
+otherwise take the output for an empty table. A tool that gathers CSV files even from hidden folders finds a second
+signpost among the runs, which stops it by not being UTF-8.
 """
 
 import re
@@ -48,7 +49,10 @@ def claim(output: Folder) -> None:
         if not _OWN_NAME.fullmatch(name):
             raise FileExistsError(f"refusing to write to {output.path}: {name} is not the output of a job")
     if SIGNPOST not in names:
-        output.write_note(SIGNPOST, "Run `python -m balcao locate` on this folder, and read what it prints.\n")
+        advice = f"Run `python -m balcao locate {output.path}`, and read the folders that it prints.\n"
+        hidden = output / "_runs" / unique_name("signpost")
+        hidden.write_note(SIGNPOST.replace(".gz", ".csv"), advice, encoding="utf-16")
+        output.write_note(SIGNPOST, advice)
 
 
 def has_version(location: Folder) -> bool:
