@@ -46,14 +46,15 @@ _BYTES_PER_CHUNK = 96
 
 
 def split_records(lines: DataFrame) -> DataFrame:
-    """The records: ``file_id``, ``line_no`` (of the first line, from 0), ``csv_line``, ``is_fragment`` and more.
+    """The records: ``file_id``, ``line_no`` (of the first line, from 0), ``csv_line``, and what else is known of them.
 
     ``lines`` has ``file_id``, ``file_path``, the ``line`` without its line feed, and optionally the header's ``width``.
     A file's lines are in the order of ``block`` and then ``place``, which has no gaps within a block. Any row order
     gives the same records, but the work is least if neighbouring lines come one after another.
 
-    Every line is in exactly one record. ``record_no`` counts those that are neither empty nor a header from 0, without
-    gaps, through all files in the order of their ``file_path``.
+    Every line is in exactly one record. ``is_fragment`` marks a broken record and its fragments, and ``is_header`` a
+    file's first. ``record_no`` counts those that are neither empty nor a header from 0, without gaps, through all files
+    in the order of their ``file_path``.
     """
     read = F.arrow_udf(_read_chunks, _READINGS).asNondeterministic()(_features("width" in lines.columns))
     kept = "file_id", "file_path", "block", "line"
@@ -162,7 +163,7 @@ def _settled_chunks(stored: DataFrame) -> DataFrame:
 def _read_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Cut the lines into chunks of neighbours, and give the ``_READINGS`` of each."""
     held, size, expected = [], 0, None
-    for batch in batches:
+    for batch in filter(len, batches):
         keys = np.column_stack([batch.field(name) for name in ("file_id", "block", "place")])
         breaks = np.flatnonzero((np.diff(keys, axis=0) != [0, 0, 1]).any(axis=1)) + 1
         for first, end in pairwise([0, *breaks.tolist(), len(batch)]):
