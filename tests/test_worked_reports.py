@@ -70,6 +70,14 @@ TABLES = {
 }
 
 EXPECTED = {
+    "category_summary": [("Eletrônicos", 4, 800, 27.5 + 160), ("Móveis", 1, 200, 90)],
+    "product_margins": [("Cabo", 100, 0, 0), ("Mesa", 200, 90, 45), ("Mouse", 500, 187.5, 37.5), ("mouse", 200, 0, 0)],
+    "regional_summary": [("Norte", "QA", 2, 400, 90), ("Sul", "QA", 3, 600, 187.5)],
+    "payment_revenue_share": [("Boleto", 400, 40), ("Crédito", 100, 10), ("Dinheiro", 200, 20), ("Pix", 300, 30)],
+    "filter_options": [
+        *[("categoria", "Eletrônicos", 1), ("categoria", "Móveis", 2)],
+        *[("loja", "A", 1), ("loja", "B", 2), ("regiao", "Norte", 1), ("regiao", "Sul", 2)],
+    ],
     "rate_scenarios": [
         ("flat", "A", 10 + 40, 1 + 2, 29 + 58, 0),
         ("flat", "B", 40 + 10 + 20, 1 + 2, 29 + 58, 1),
@@ -160,3 +168,36 @@ def test_cube_tells_all_months_from_no_month(run):
     assert cube[5, "Eletrônicos", None, "Sul", None] == (3, 600, 187.5)
     assert cube[0, "Móveis", "A", "Norte", date(2024, 3, 1)] == (1, 200, 90)
     assert sum(mask == 0 for mask, *_ in cube) == 5
+
+
+def query_on(spark, folder, name, *sales):
+    write_parquet(folder / "raw_sales.parquet", sales, TABLE_SCHEMAS["raw_sales"])
+    return named_queries()[name](spark, str(folder))
+
+
+def test_the_detail_report_shows_days_first_and_amounts_as_text(spark, tmp_path):
+    detail = query_on(spark, tmp_path, "detail_report", *TABLES["raw_sales"][2:], sale(6, quantidade=-100))
+    shown = "row_id", "data_venda", "categoria", "preco_unitario", "total_venda", "custo_venda", "lucro_venda"
+    assert rows(detail, *shown) == [
+        (3, "05/03/2024", "Eletrônicos", "R$ 50.00", "R$ 400.00", "R$ 240.00", "R$ 160.00"),
+        (4, "31/12/2023", "Eletrônicos", "R$ 50.00", "R$ 100.00", None, None),
+        (5, None, "Eletrônicos", "R$ 50.00", "R$ 200.00", None, None),
+        (6, "05/03/2024", "Eletrônicos", "R$ 50.00", "R$ -5,000.00", "R$ -3,625.00", "R$ -1,375.00"),
+    ]
+
+
+def test_the_profile_counts_blank_text_as_a_value_and_nan_as_none(spark, tmp_path):
+    gaps = sale(2, cliente=None, loja="", preco_unitario=float("nan")), sale(3, cliente=None, quantidade=None)
+    profile = rows(query_on(spark, tmp_path, "column_profile", sale(1), *gaps))
+    assert len(profile) == 12 and ("loja", 2, "string", 3, 0, 3) in profile
+    assert [row for row in profile if row[4]] == [
+        ("cliente", 1, "string", 1, 2, 3),
+        ("preco_unitario", 6, "double", 2, 1, 3),
+        ("quantidade", 5, "bigint", 2, 1, 3),
+    ]
+
+
+def test_the_preview_has_the_ten_smallest_row_ids_as_delivered(spark, tmp_path):
+    sales = (sale(row_id, regiao=f" SUL {row_id}") for row_id in [2**40, *range(11, -2, -1)])
+    preview = query_on(spark, tmp_path, "preview_first_rows", *sales)
+    assert [(row.row_id, row.regiao) for row in preview.collect()] == [(n, f" SUL {n}") for n in range(-1, 9)]
