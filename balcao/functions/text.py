@@ -18,6 +18,11 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def sql_name(column: str) -> str:
+    """A column's name as Spark SQL takes it, whatever spaces, dots or quotes it has."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def strip(text: str) -> Column:
     """The text without outer white space, tabs and no-break spaces included (``trim`` only removes spaces).
 

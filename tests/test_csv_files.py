@@ -1,6 +1,7 @@
 """Real CSV files, written and read. The damaged ones are made up for the tests."""
 
 import csv
+import gzip
 import itertools
 import random
 from datetime import datetime
@@ -76,12 +77,25 @@ def test_a_raw_file_with_line_breaks_is_read_in_parallel_and_in_order(spark, tmp
     assert rows(raw, "row_id", "quantidade", "cliente") == [(n, n, customer) for n, customer in enumerate(customers)]
 
 
-def test_unnamed_and_repeated_columns_are_passed_through(spark, tmp_path):
-    header, values = ["Loja", *SALE_COLUMNS, "loja", "", "a.b"], ["first", *PLAIN_SALE.values(), "second", "third", "x"]
-    source = write_file(tmp_path / "raw.csv", ["\ufeff" + csv_line(header), csv_line(values)])
+def test_unnamed_repeated_and_oddly_named_columns_pass_through_the_etl(spark, tmp_path):
+    odd_names, values = ["a.b", "Nota Fiscal", 'two\n`lines`, "quoted"'], list("uvwxyz")
+    header, row = ["Loja", *SALE_COLUMNS, "loja", "", *odd_names], [values[0], *PLAIN_SALE.values(), *values[1:]]
+    source = write_file(tmp_path / "raw.csv", ["\ufeff" + csv_line(header), csv_line(row)])
     raw = csv_files.read_raw_sales(spark, source)
-    assert raw.columns == [*INDEXED_SALES.names, "Loja_c0", "loja_c13", "_c14", "a.b"]
-    assert rows(raw) == [(0, *PLAIN_SALE.values(), "first", "second", "third", "x")]
+    assert raw.columns == [*INDEXED_SALES.names, "Loja_c0", "loja_c13", "_c14", *odd_names]
+    assert rows(raw) == [(0, *PLAIN_SALE.values(), *values)]
+    run_sales_etl(spark, source, str(tmp_path / "out"), source_format="csv")
+    curated = csv_files.read_curated_sales(spark, str(tmp_path / "out")).first()
+    assert [curated[name] for name in raw.columns[-6:]] == values and curated.lucro_venda == 27.5
+
+
+def test_compressed_empty_and_header_only_files_can_share_a_folder(spark, tmp_path):
+    plain = Path(sales_file(tmp_path / "a.csv", SALE_COLUMNS, PLAIN_SALE | {"cliente": "two\nlines"}, ending="\r\n"))
+    (tmp_path / "b.csv").touch()
+    sales_file(tmp_path / "c.csv", SALE_COLUMNS)
+    (tmp_path / "d.csv.gz").write_bytes(gzip.compress(plain.read_bytes()))
+    raw = csv_files.read_raw_sales(spark, str(tmp_path))
+    assert rows(raw, "row_id", "cliente") == [(0, "two\nlines"), (1, "two\nlines")]
 
 
 def test_text_in_another_encoding_is_refused_or_quarantined(spark, tmp_path):
@@ -132,10 +146,10 @@ def test_curated_sales_with_a_blank_index_header(spark, tmp_path, ending):
 def test_one_curated_file_from_a_data_frame_is_read_by_many_tasks(spark, tmp_path):
     sales = curate_sales(frame(spark, (sale(n, cliente=f"Ana\nRua {n}") for n in range(300)), INDEXED_SALES))
     pd.DataFrame(rows(sales), columns=sales.columns).drop(columns="row_id").to_csv(tmp_path / "curated.csv")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+    tiny_tasks = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, tiny_tasks):
         curated = csv_files.read_curated_sales(spark, str(tmp_path / "curated.csv"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert len(set(rows(curated.selectExpr("spark_partition_id()")))) >= 8
+    assert len(set(rows(curated.selectExpr("spark_partition_id()")))) >= 8
     assert rows(curated) == rows(sales)
 
 
