@@ -83,7 +83,7 @@ class BucketedTable:
 
     def _lay_out(self, schema: StructType) -> None:
         """Fix the columns and the bucket of every key for good."""
-        claim(self.folder)
+        claim(self.folder, self._writes)
         buckets = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
         place = self.place or f"xxhash64({', '.join(self.keys)})"
         layout = {"bucket": f"int(pmod(coalesce({place}, 0), {buckets}))", "buckets": buckets}

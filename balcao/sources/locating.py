@@ -10,7 +10,7 @@ def current_folders(output: Folder) -> list[Folder]:
     location = current_version(output)
     if not location.exists():
         raise FileNotFoundError(f"there is nothing at {output.path}")
-    if not (tables := _replaced_tables(location)):
+    if location != output or not (tables := _replaced_tables(location)):
         return [location]
     folders = [current_version(table) for table in tables if has_version(table)] + _buckets(tables, current=True)
     if not folders:
@@ -26,11 +26,14 @@ def superseded_folders(output: Folder) -> list[Folder]:
 
 def _replaced_tables(location: Folder) -> list[Folder]:
     """The location if a job replaces it, or else the folders directly inside that one does."""
-    if location.is_file():
-        return []
-    if (location / SIGNPOST).exists():
+    if _is_replaced(location):
         return [location]
-    return [location / name for name in sorted(location.names()) if (location / name / SIGNPOST).exists()]
+    names = [] if location.is_file() else sorted(location.names())
+    return [location / name for name in names if _is_replaced(location / name)]
+
+
+def _is_replaced(location: Folder) -> bool:
+    return not location.is_file() and (location / SIGNPOST).exists()
 
 
 def _buckets(tables: list[Folder], current: bool) -> list[Folder]:

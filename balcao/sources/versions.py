@@ -22,8 +22,8 @@ from balcao.sources.ledger import Ledger
 EVERY_RUN = "_runs/run-*"
 SIGNPOST = "use-balcao-locate-to-find-the-current-files.gz"
 
-# What a first run can leave in an output before it finishes, with the checksum files of a local file system.
-_OWN_NAME = re.compile(rf"\.?(_runs|_writes|_draft-[0-9a-f]{{32}}|{re.escape(SIGNPOST)})(\.crc)?")
+# The signpost and its drafts, with the checksum files of a local file system.
+_OWN_NAME = re.compile(rf"\.?(_draft-[0-9a-f]{{32}}|{re.escape(SIGNPOST)})(\.crc)?")
 _RUN = re.compile(r"run-(\d+)-[0-9a-f]{32}")
 
 
@@ -33,25 +33,24 @@ def new_version(output: Folder) -> Iterator[Folder]:
 
     Of two runs that overlap in time, the one that ends later fails.
     """
-    if not has_version(output):
-        claim(output)
     ledger = _ledger(output)
+    if not has_version(output):
+        claim(output, ledger.folder)
     number = ledger.last() + 1
     name = unique_name(f"run-{number}")
     yield ledger.folder / name
     ledger.write(number, {"folder": name})
 
 
-def claim(output: Folder) -> None:
-    """Put up the signpost at a new output. A location that holds other data is refused, as that would be hidden."""
+def claim(output: Folder, hidden: Folder) -> None:
+    """Put up the signposts of a new output whose data goes to ``hidden``. One that holds anything else is refused."""
     names = set(output.names())
-    for name in names:
+    for name in names - {hidden.name}:
         if not _OWN_NAME.fullmatch(name):
-            raise FileExistsError(f"refusing to write to {output.path}: {name} is not the output of a job")
+            raise FileExistsError(f"refusing to write to {output.path}: {name} is not the output of this job")
     if SIGNPOST not in names:
         advice = f"Run `python -m balcao locate {output.path}`, and read the folders that it prints.\n"
-        hidden = output / "_runs" / unique_name("signpost")
-        hidden.write_note(SIGNPOST.replace(".gz", ".csv"), advice, encoding="utf-16")
+        (hidden / unique_name("signpost")).write_note(SIGNPOST.replace(".gz", ".csv"), advice, encoding="utf-16")
         output.write_note(SIGNPOST, advice)
 
 

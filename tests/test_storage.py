@@ -165,6 +165,16 @@ def test_an_upsert_rewrites_only_its_buckets_and_reading_is_a_plain_scan(spark,
     assert superseded == [f"{tmp_path}/_writes/1/bucket={bucket}" for bucket in (0, 3)]
 
 
+def test_a_replaced_and_a_bucketed_table_never_share_a_folder(spark, tmp_path):
+    replaced, bucketed = (Folder(spark, str(tmp_path / name)) for name in ("replaced", "bucketed"))
+    replace_table(pairs(spark, ("a", 1)), replaced)
+    BucketedTable(bucketed, ["key"]).upsert(pairs(spark, ("a", 1)))
+    with pytest.raises(FileExistsError, match="refusing"):
+        replace_table(pairs(spark, ("b", 2)), bucketed)
+    with pytest.raises(FileExistsError, match="refusing"):
+        BucketedTable(replaced, ["key"]).upsert(pairs(spark, ("b", 2)))
+
+
 def test_ledger_finds_its_last_entry(spark, tmp_path):
     ledger = Ledger(Folder(spark, str(tmp_path)), "entry")
     for number in range(20):
