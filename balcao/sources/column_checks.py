@@ -39,7 +39,7 @@ def require_columns_in_every_file(spark: SparkSession, path: str, declared: Stru
             empty = " OR ".join(f"count({name}) = 0" for name in names)
             found = marked.groupBy("_file").agg(F.expr(f"{empty} AS has_empty_column")).where("has_empty_column")
         suspects.append(found.select("_file"))
-    for (file,) in reduce(DataFrame.union, suspects).distinct().collect():
+    for (file,) in reduce(DataFrame.union, suspects).distinct().toLocalIterator():
         partition_columns = re.findall(r"/(\w+)=", file)
         require_columns(spark.read.parquet(unquote(file)).columns + partition_columns, declared.names, file)
 
