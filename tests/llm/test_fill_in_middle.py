@@ -12,7 +12,7 @@ from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, prose
 from tests.support import assert_same_table, in_order, rows, run_sql
 
 # Line ends that a dot would stop at, characters of two UTF-16 units, replacement syntax and halves of sentinels.
-TRICKY_TEXTS = ["a", " ", "\n", "a\r\nb\n\n", "\x85 \x00", "🙂𝔘é" * 43, "$1\\$2\\", "<P <S M> <", " x  y "]
+TRICKY_TEXTS = ["a", " ", "\n", "a\r\nb\n\n", "\x85\u2028\x00", "🙂𝔘é" * 43, "$1\\$2\\", "<P <S M> <", " x  y "]
 TRICKY_TEXTS += ["x" * 63, "x " * 64, "x\n" * 65, "has <M> inside", "<P>", "<S>", "", None]
 
 

@@ -45,7 +45,7 @@ def split(text: str | None) -> list[str]:
 def nested_loops(draw: random.Random, depth: int) -> list[str]:
     """Words in which loops lie in, beside and across one another."""
     if depth == 0:
-        return draw.choices(["a", "A", "b", "é "], k=draw.randint(1, 2))
+        return draw.choices(["a", "A", "b", "é\u00a0"], k=draw.randint(1, 2))
     body = [word for _ in range(draw.randint(1, 2)) for word in nested_loops(draw, draw.randrange(depth))]
     return (body * 6)[: draw.randint(1, 6 * len(body))]
 

@@ -34,7 +34,7 @@ def plain_components(values: np.ndarray, names: list[int], radius: int) -> list[
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aAbÉ🙂 \n\x0b ", max_size=30), min_size=1, max_size=5), st.integers(1, 5))
+@given(st.lists(st.text("aAbÉ🙂 \n\x0b\u00a0", max_size=30), min_size=1, max_size=5), st.integers(1, 5))
 def test_fingerprints_equal_a_plain_majority(texts, width):
     found = fingerprints(pa.array(texts), width).to_pylist()
     assert [value % 2**64 for value in found] == [plain_fingerprint(text, width) for text in texts]
