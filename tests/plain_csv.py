@@ -21,7 +21,7 @@ def width_of(text: str) -> int | None:
 
 
 def plain_records(content: str | None) -> list[Record]:
-    content = (content or "").lstrip("﻿")
+    content = (content or "").lstrip("\ufeff")
     header = _RECORD.match(content)
     width = width_of(header[0]) if header else -1
     records, at, line_no, after_cut = [], 0, 0, False

@@ -61,7 +61,7 @@ def by_file(records, *columns: str) -> list[tuple]:
 
 def damaged_files(seed: int) -> list[str]:
     draw = random.Random(seed)
-    headers = ["a,b,c,d,e,f,g", '﻿"a",b,c,d,e,f,g', 'a,"two\nlines",c,"and\nmore",e,f,g', 'a,"cut', 'a"a,b', ""]
+    headers = ["a,b,c,d,e,f,g", '\ufeff"a",b,c,d,e,f,g', 'a,"two\nlines",c,"and\nmore",e,f,g', 'a,"cut', 'a"a,b', ""]
     bodies = (draw.choices(list(DAMAGED_LINES), list(DAMAGED_LINES.values()), k=400) for _ in headers)
     return [draw.choice(["\n", "\r\n"]).join([header, *body]) for header, body in zip(headers, bodies)]
 
@@ -105,7 +105,7 @@ def test_nothing_is_broadcast_above_the_size_limit(spark, tmp_path, at_scale):
 @pytest.mark.parametrize("block_characters", [1, 40, 100_000])
 def test_files_in_a_table_split_alike_in_blocks_of_any_size(spark, monkeypatch, block_characters):
     monkeypatch.setattr("balcao.sources.csv_deliveries.BLOCK_CHARACTERS", block_characters)
-    contents = [*damaged_files(block_characters), None, "", "\n", "﻿", "﻿﻿a\n\n", 'a\n"open\n']
+    contents = [*damaged_files(block_characters), None, "", "\n", "\ufeff", "\ufeff\ufeffa\n\n", 'a\n"open\n']
     files = frame(spark, ({"file_id": n, "content": text} for n, text in enumerate(contents)), SALES_CSV_FILES)
     assert rows(content_records(files), "file_id", "line_no", "csv_line", "is_fragment") == expected_records(contents)
 
