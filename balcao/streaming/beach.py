@@ -61,13 +61,15 @@ class BeachRequestStream(StreamJob):
     def _count(self, predictions: DataFrame, batch: int) -> None:
         """Add the batch to the counts. Each day notes its ``last_batch``, so that a replay isn't counted twice."""
         daily = self.folder / "daily"
-        flags = (f"bigint({condition}) AS {name}" for name, condition in _DAILY_COUNTS.items())
-        counts = predictions.selectExpr("date(requested_at) AS request_day", *flags, f"{batch:d}L AS last_batch")
+        counted = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _DAILY_COUNTS.items())
+        counts = predictions.groupBy(F.expr("date(requested_at) AS request_day")).agg(*counted)
+        counts = counts.withColumn("last_batch", F.lit(batch).cast("bigint"))
         if has_version(daily):
             stored = read_current(daily)
-            counts = counts.join(stored, "last_batch", "left_anti").unionByName(stored)
-        sums = (F.expr(f"sum({name}) AS {name}") for name in _DAILY_COUNTS)
-        replace_table(counts.groupBy("request_day").agg(*sums, F.expr("max(last_batch) AS last_batch")), daily)
+            sums = (F.expr(f"sum({name}) AS {name}") for name in _DAILY_COUNTS)
+            both = counts.join(stored, "last_batch", "left_anti").unionByName(stored)
+            counts = both.groupBy("request_day").agg(*sums, F.expr("max(last_batch) AS last_batch"))
+        replace_table(counts, daily)
 
 
 def _first_arrivals(requests: DataFrame) -> DataFrame:
