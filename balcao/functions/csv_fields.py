@@ -1,9 +1,11 @@
-"""Strict RFC 4180 checks on one CSV record held in a text column.
+"""Exact checks on one CSV record held in a text column, by RFC 4180 unless another ``Dialect`` is named.
 
 ``from_csv`` repairs broken quoting silently and needs the number of fields in advance. Deliveries must be judged as
 they were sent, so these expressions work on the text itself.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,15 +21,28 @@ RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _INTEGER = r"-?\d{1,18}"
 
 
-def split_record(record: str) -> Column:
+@dataclass(frozen=True)
+class Dialect:
+    """The pattern of a ``field``, and whether lines of only spaces and tabs are skipped, also before the header."""
+
+    field: str
+    skips_blank_lines: bool
+
+
+RFC_4180 = Dialect(_FIELD, skips_blank_lines=False)
+# As pandas reads a file. A quote that doesn't begin its field is ordinary text, as in ``Monitor 24"``.
+DATA_FRAME = Dialect(rf'(?>"{_QUOTED_TEXT}"|(?!")[^,\r\n]*+)', skips_blank_lines=True)
+
+
+def split_record(record: str, dialect: Dialect = RFC_4180) -> Column:
     """The record's fields without their quotes; null if its quoting is broken."""
-    fields = f"regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1)"
+    fields = f"regexp_extract_all(concat({record}, ','), r'({dialect.field}),', 1)"
     unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return F.expr(
         rf"""CASE
             WHEN NOT (contains({record}, '"') OR contains({record}, '\n') OR contains({record}, '\r'))
                 THEN split({record}, ',')
-            WHEN {record} RLIKE r'^{RECORD}\z'
+            WHEN {record} RLIKE r'^{dialect.field}(?:,{dialect.field})*+\z'
                 THEN transform({fields}, field -> {unquoted})
         END"""
     )
@@ -39,6 +54,12 @@ def is_record(line: str) -> Column:
     return F.expr(rf"{is_plain} OR {line} RLIKE r'^{RECORD}\r?\z'")
 
 
+def is_blank(line: str, dialect: Dialect) -> Column:
+    """Whether a line that lies outside any quote holds no record."""
+    text = rf"trim(LEADING ' \t' FROM {line})" if dialect.skips_blank_lines else line
+    return F.expr(rf"{text} IN ('', '\r')")
+
+
 def separators(text: str) -> Column:
     """The number of commas outside quotes in text that starts outside one."""
     unquoted = f"""if(contains({text}, '"'), regexp_replace({text}, '"[^"]*+"?', ''), {text})"""
@@ -50,14 +71,14 @@ def without_return(line: str) -> str:
     return rf"if(endswith({line}, '\r'), string(substr(binary({line}), 1, octet_length({line}) - 1)), {line})"
 
 
-def opens_quote(line: str) -> Column:
+def opens_quote(line: str, dialect: Dialect = RFC_4180) -> Column:
     """Whether the line is the start of a record and ends inside a quoted field."""
-    return F.expr(rf"""{line} RLIKE r'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'""")
+    return F.expr(rf"""{line} RLIKE r'^(?:{dialect.field},)*+"{_QUOTED_TEXT}\z'""")
 
 
-def closes_quote(line: str) -> Column:
+def closes_quote(line: str, dialect: Dialect = RFC_4180) -> Column:
     """Whether the line starts inside a quoted field and is the end of a record."""
-    return F.expr(rf"""{line} RLIKE r'^{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'""")
+    return F.expr(rf"""{line} RLIKE r'^{_QUOTED_TEXT}"(?:,{dialect.field})*+\r?\z'""")
 
 
 def null_if_missing(text: str) -> Column:

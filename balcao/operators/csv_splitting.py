@@ -2,7 +2,7 @@
 
 The rule, from a file's first line on:
 
-- The well-formed RFC 4180 record that starts at the line is taken whole, however many lines and fields it has.
+- The well-formed record that starts at the line is taken whole, however many lines and fields it has.
 - If there is none, that one line is a broken record, and reading goes on with the next. The records after it are its
   *fragments*, up to the first that has ``SOUND_FIELDS`` fields.
 - Two records that were both cut inside a quote can pass for one that swallows those between them. Given the header's
@@ -24,7 +24,16 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balcao.functions.csv_fields import closes_quote, is_record, opens_quote, separators, without_return
+from balcao.functions.csv_fields import (
+    RFC_4180,
+    Dialect,
+    closes_quote,
+    is_blank,
+    is_record,
+    opens_quote,
+    separators,
+    without_return,
+)
 from balcao.operators.ordering import running_sum, with_folds
 from balcao.operators.skew import join_lookup
 from balcao.sources.folders import checkpoint
@@ -39,24 +48,24 @@ CHUNK_LINES = 500_000
 # A line's state in one reading: whether it continues a record, whether that goes on after it, and whether it follows a
 # broken record or leaves that as the chunk found it. The higher bits count the chunk's lines so far that end no record.
 _CONTINUES, _GOES_ON, _AFTER_CUT, _AS_FOUND, _FLAG_BITS = 1, 2, 4, 8, 4
-_READINGS = """chunk long, position int, opener int, state0 int, state1 int, state2 int, state3 int,
+_READINGS = """chunk long, position int, leads boolean, state0 int, state1 int, state2 int, state3 int,
     summary struct<width: int, last_stop: int, head_closes: boolean, head_fields: long, head_full: long,
-        tail_fields: long, tail_full: long, starts_empty: boolean>"""
+        tail_fields: long, tail_full: long, leader: int, starts_empty: boolean>"""
 _BYTES_PER_CHUNK = 96
 
 
-def split_records(lines: DataFrame) -> DataFrame:
+def split_records(lines: DataFrame, dialect: Dialect = RFC_4180, line_end: str = "\n") -> DataFrame:
     """The records: ``file_id``, ``line_no`` (of the first line, from 0), ``csv_line``, and what else is known of them.
 
-    ``lines`` has ``file_id``, ``file_path``, the ``line`` without its line feed, and optionally the header's ``width``.
+    ``lines`` has ``file_id``, ``file_path``, the ``line`` without its ``line_end``, and perhaps the header's ``width``.
     A file's lines are in the order of ``block`` and then ``place``, which has no gaps within a block. Any row order
     gives the same records, but the work is least if neighbouring lines come one after another.
 
     Every line is in exactly one record. ``is_fragment`` marks a broken record and its fragments, and ``is_header`` a
-    file's first. ``record_no`` counts those that are neither empty nor a header from 0, without gaps, through all files
-    in the order of their ``file_path``.
+    file's first, after any blank lines that the ``dialect`` skips. ``record_no`` counts those that are neither blank
+    nor a header from 0, without gaps, through all files in the order of their ``file_path``.
     """
-    read = F.arrow_udf(_read_chunks, _READINGS).asNondeterministic()(_features("width" in lines.columns))
+    read = F.arrow_udf(_read_chunks, _READINGS).asNondeterministic()(_features(dialect, "width" in lines.columns))
     kept = "file_id", "file_path", "block", "line"
     stored = scratch_table(lines.select(*kept, read.alias("read")).select(*kept, "read.*"), "csv-lines")
     chunks, keys = checkpoint(_settled_chunks(stored)), ["file_id", "block", "chunk"]
@@ -65,34 +74,38 @@ def split_records(lines: DataFrame) -> DataFrame:
         "file_id",
         "file_path",
         "line",
-        "position",
         "lines_before + position AS line_no",
+        # Said this way, a search for the headers reaches the scan, which skips all but one page of each chunk.
+        "leads AND line_no <=> header_line AS is_header",
         f"{_state('starts_inside')} AS state",
-        f"if(state & {_CONTINUES} = 0, line_no, coalesce(lines_before + opener, earlier_opener)) AS first_line",
         f"if(state & {_AS_FOUND} = 0, state & {_AFTER_CUT} > 0, found_cut) AND state & {_GOES_ON} = 0 AS is_fragment",
-        f"records_before + position - shiftright(state, {_FLAG_BITS}) AS record_no",
+        f"records_before + position - shiftright(state, {_FLAG_BITS}) + int(state & {_GOES_ON} > 0) AS record_no",
     )
 
     is_alone = F.expr(f"state & {_CONTINUES | _GOES_ON} = 0")
-    joined = placed.where(~is_alone).groupBy("file_id", "file_path", F.col("first_line").alias("line_no")).agg(
-        F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS line"),
-        *(F.max(name).alias(name) for name in ("is_fragment", "record_no")),
+    joined = placed.where(~is_alone).groupBy("file_id", "file_path", "record_no").agg(
+        F.min("line_no").alias("line_no"),
+        F.array_join(F.expr("sort_array(collect_list(struct(line_no, line))).line"), line_end).alias("line"),
+        *(F.max(name).alias(name) for name in ("is_fragment", "is_header")),
     )
-    # Said this way, a search for the headers reaches the scan, which skips all but the first page of each chunk.
-    alone = placed.where(is_alone).selectExpr(*joined.columns, "position = 0 AND line_no = 0 AS is_header")
-    records = alone.union(checkpoint(joined).selectExpr("*", "line_no = 0"))
+    records = placed.where(is_alone).select(joined.columns).union(checkpoint(joined))
     text = f"{without_return('line')} AS csv_line"
     return records.selectExpr("file_id", "line_no", text, "is_fragment", "is_header", "file_path", "record_no")
 
 
-def _features(has_width: bool) -> Column:
+def _features(dialect: Dialect, has_width: bool) -> Column:
     """What a line shows by itself.
 
     As the start of a record it ``opens`` a quote or not, and has so many ``fields``; none if it is malformed. From
     inside a quote it begins ``more_fields``, and ``stops`` the record if it ``closes`` it or is malformed.
+
+    Where a quote can be ordinary text, a line such as ``24","a`` ends inside a quote either way. It ``relays``: it
+    counts as closing a span and opening the next, and a record can run through both.
     """
     quoted, from_inside = F.col("line").contains('"'), """concat('"', line)"""
-    opens = quoted & opens_quote("line")
+    opens = quoted & opens_quote("line", dialect)
+    stays_open = opens_quote(from_inside, dialect)
+    relays = opens & stays_open
     counts = {"width": F.lit(-1), "fields": F.lit(SOUND_FIELDS), "more_fields": F.lit(0)}
     if has_width:
         counts = {
@@ -102,9 +115,11 @@ def _features(has_width: bool) -> Column:
         }
     flags = {
         "opens": opens,
-        "closes": quoted & closes_quote("line"),
-        "stops": quoted & ~opens_quote(from_inside),
-        "empty": F.expr(r"line IN ('', '\r')"),
+        "closes": quoted & closes_quote("line", dialect) | relays,
+        "stops": quoted & ~stays_open | relays,
+        "relays": relays,
+        "empty": is_blank("line", dialect),
+        "may_lead": ~is_blank("line", dialect) if dialect.skips_blank_lines else F.lit(True),
     }
     return F.struct("file_id", "block", "place", *(value.alias(name) for name, value in (counts | flags).items()))
 
@@ -152,9 +167,9 @@ def _settled_chunks(stored: DataFrame) -> DataFrame:
     )
     handed = settled.selectExpr(
         *("file_id", "file_path", "block", "chunk", "starts_inside", "tail_joins", "lines_before", "records"),
-        f"last(lines_before + last_stop) IGNORE NULLS {earlier} AS earlier_opener",
         f"coalesce(last(leaves_cut) IGNORE NULLS {earlier}, false) AS found_cut",
-        "int(lines_before = 0 AND NOT starts_empty) AS headers",
+        f"min(lines_before + leader) {in_order} AS header_line",
+        f"int(NOT starts_empty AND count(leader) {earlier} = 0) AS headers",
     )
     counted = with_folds(handed, ["file_path", "file_id", "block", "chunk"], through=running_sum("records - headers"))
     return counted.selectExpr("* EXCEPT (file_path, records, headers, through)", "through - records AS records_before")
@@ -184,12 +199,13 @@ def _read_chunk(lines: pa.StructArray) -> pa.StructArray:
     first, last = stops[:-1], stops[1:]
     span_fields = fields[first] + more_fields[last] - more_fields[first]
     joinable = opens[first] & closes[last] & ((span_fields == width[0]) | (full[last] == full[first]))
+    last_relayed = _latest(np.append(False, np.asarray(lines.field("relays"))[stops]))
 
     states = []
     for starts_inside, tail_joins in product([False, True], repeat=2):
         # Of joinable spans in a row every other one is taken, since a line that closes one record opens no other.
         offered = np.concatenate([[starts_inside], joinable, opens[stops[-1:]] & tail_joins])
-        taken = (np.arange(len(offered)) - _latest(~offered)) % 2 == 1
+        taken = (np.arange(len(offered)) - np.maximum(_latest(~offered), last_relayed - 1)) % 2 == 1
         goes_on = taken[np.cumsum(is_stop)]
         continues = np.append(starts_inside, goes_on[:-1])
         ended_fields = np.where(continues | opens, 0, fields)
@@ -201,6 +217,9 @@ def _read_chunk(lines: pa.StructArray) -> pa.StructArray:
 
     # The head is the lines up to the first stop, and the tail those from the last one on.
     head, tail = (stops[0], stops[-1]) if len(stops) else (-1, -1)
+    # The leader is the line that begins the header, unless an earlier chunk of the file has one too.
+    may_lead = np.asarray(lines.field("may_lead"))
+    leader = may_lead.argmax()
     summary = _struct(
         width=width[:1],
         last_stop=pa.array([tail if len(stops) else None], pa.int32()),
@@ -209,14 +228,15 @@ def _read_chunk(lines: pa.StructArray) -> pa.StructArray:
         head_full=full[[head]],
         tail_fields=fields[[tail]] + more_fields[-1] - more_fields[tail],
         tail_full=full[-1:] - full[tail],
-        starts_empty=empty[:1],
+        leader=pa.array([leader], pa.int32(), mask=~may_lead[[leader]]),
+        starts_empty=empty[[leader]],
     )
-    position, opener = np.arange(len(lines), dtype=np.int32), _latest(np.append(False, is_stop[:-1])) - 1
+    position = np.arange(len(lines), dtype=np.int32)
     on_last_line = pa.array(np.zeros_like(position), mask=position < position[-1])
     return _struct(
         chunk=np.full(len(lines), place[0], np.int64),
         position=position,
-        opener=pa.array(opener, pa.int32(), mask=opener < 0),
+        leads=may_lead & (position == leader),
         **{f"state{number}": state.astype(np.int32) for number, state in enumerate(states)},
         summary=summary.take(on_last_line),
     )

@@ -5,32 +5,42 @@ unclosed quote swallow the records after it. So files are read as plain lines, i
 ``operators.csv_splitting`` joins those that belong together.
 """
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from balcao.functions.csv_fields import RECORD, is_record, opens_quote, separators
+from balcao.functions.csv_fields import DATA_FRAME, RECORD, is_record, opens_quote, separators
 from balcao.operators import skew
 from balcao.operators.csv_splitting import split_records
 from balcao.schema import FRAGMENT_FLAG, SALES_CSV_LINES
-from balcao.sources.folders import checkpoint
+from balcao.sources.folders import Folder, checkpoint
 from balcao.sources.tables import read_parquet
 from balcao.sources.versions import current_path
 
 BLOCK_CHARACTERS = 4 * 2**20
 
 _BYTES_PER_FILE = 64
+_HEAD_BYTES = 2**16
+_HEADER_ENDS_IN_RETURN = re.compile(rf"(?:[ \t]*+\r)*+{DATA_FRAME.field}(?:,{DATA_FRAME.field})*+\r++(?!\n)")
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str, line_end: str = "\n") -> DataFrame:
     """The ``line``s of the files at ``path``, each with its ``file_path`` and the ``block`` that it was read from."""
-    text = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    text = reader.text(path, lineSep=line_end, recursiveFileLookup=True)
     return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value AS line")
 
 
 def read_strict_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the CSV files at ``path`` by their quotes alone, as any strict reader finds them."""
-    return split_records(_placed(read_lines(spark.read, current_path(spark, path))))
+    """The records of the CSV files at ``path`` by their quotes alone, as Python's strict reader finds them.
+
+    Lines end in LF or CRLF, or else in CR alone in all of the files.
+    """
+    path = current_path(spark, path)
+    line_end = _line_end(spark, path)
+    return split_records(_placed(read_lines(spark.read, path, line_end)), DATA_FRAME, line_end)
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
@@ -70,6 +80,14 @@ def content_records(files: DataFrame) -> DataFrame:
     return split_records(dealt.selectExpr("file_id", "string(NULL) AS file_path", "width", "block", split))
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """What to split the files at, judging by one header. Split at LF, a file that has none would be one huge line."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    some = files.where("length > 0").select("_metadata.file_path").first()
+    head = Folder(spark, unquote(some.file_path)).head(_HEAD_BYTES) if some else b""
+    return "\r" if _HEADER_ENDS_IN_RETURN.match(head.decode("utf-8-sig", "replace")) else "\n"
+
+
 def _placed(scanned: DataFrame) -> DataFrame:
     return scanned.withColumns({"file_id": F.xxhash64("file_path"), "place": F.monotonically_increasing_id()})
 

@@ -63,6 +63,17 @@ class Folder:
         finally:
             stream.close()
 
+    def head(self, size: int) -> bytes:
+        """The first ``size`` bytes of a file, unpacked if its name says that it is compressed."""
+        file_system, path = self._hadoop()
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec, stream = codecs(file_system.getConf()).getCodec(path), file_system.open(path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def write_note(self, name: str, text: str, encoding: str = "utf-8") -> None:
         """Add a small text file that appears whole or not at all."""
         draft = self / unique_name("_draft")

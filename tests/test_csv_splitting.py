@@ -1,21 +1,24 @@
 """Finding the records of CSV files in parallel. All damaged text here is made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, Phase, given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from balcao.functions.csv_fields import split_record
 from balcao.jobs.csv_ingest import land_csv_files, read_quarantine, run_csv_ingest
 from balcao.operators.csv_splitting import split_records
 from balcao.schema import SALE_COLUMNS, SALES_CSV_FILES
 from balcao.sources.csv_deliveries import content_records, read_csv_records, read_strict_records
-from balcao.sources.csv_files import read_raw_sales
+from balcao.sources.csv_files import read_raw_sales, read_text_columns
 from tests.awkward import PLAIN_SALE, csv_line
 from tests.plain_csv import plain_records
 from tests.support import frame, rows, settings
@@ -36,6 +39,10 @@ DAMAGED_LINES = {"1,2,3,4,5,6,7": 3, "1,2,3,4,5,6": 2, "short": 12, "": 2, '"1",
 DAMAGED_LINES |= {'1,2,"open': 4, '"open': 1, 'shut",4,5,6,7': 3, 'shut",4,5,6': 1, 'shut"': 2, '"': 4, '",4,5,6,7': 2}
 DAMAGED_LINES |= {'x","y': 2, '1,2,"': 2, 'stray"quote': 1, "a\rb": 1, "1,2,3,4,5,6,7,8": 1}
 
+# Fields as people type them, with quotes that open nothing beside quotes that do.
+TYPED_FIELDS = ["a", "", " é ", 'Monitor 24"', 'a "b" c', ' "', 'x""', '"24"""', '"a,b"', '"a\n \n\nb"', '"\r \r"']
+TYPED_FIELDS += ['"a\r\n"",b"', '" "']
+
 MANY_SPLITS_PER_TASK = {"spark.sql.files.maxPartitionNum": "8"}
 
 
@@ -82,6 +89,42 @@ def test_valid_files_give_the_records_of_pythons_strict_reader(spark, tmp_path_f
     assert [(number, fields if text else []) for number, _, text, fields in found] == expected
 
 
+@pytest.mark.parametrize("end, split_bytes, batch_rows", [("\n", 7, 1000), ("\r\n", 100_000, 3), ("\r", 40, 1000)])
+def test_hand_edited_files_give_the_rows_of_pandas(spark, tmp_path, monkeypatch, end, split_bytes, batch_rows):
+    monkeypatch.setattr("balcao.operators.csv_splitting.CHUNK_LINES", 5)
+    draw, blanks, header = random.Random(split_bytes), ["", " ", "\t  "], f'n,size","two{end}lines"'
+    bodies = [[",".join([str(n), *draw.choices(TYPED_FIELDS, k=2)]) for n in range(count)] for count in (60, 0, 40)]
+    contents = []
+    for leading, body in zip((0, 3, 25), bodies):
+        spaced = [line for text in body for line in [text, *draw.choices(blanks, k=draw.randrange(3))]]
+        contents.append(end.join([*draw.choices(blanks, k=leading), header, *spaced, ""]))
+    with in_splits(spark, split_bytes, batch_rows):
+        found = read_text_columns(spark, write_files(tmp_path, [*contents, end * 30]))
+    options = {"dtype": str, "na_filter": False, "lineterminator": end if end == "\r" else None}
+    expected = pd.concat([pd.read_csv(io.StringIO(text, ""), **options) for text in contents], ignore_index=True)
+    assert found.columns == ["row_id", *expected.columns] and len(expected) == 100
+    assert rows(found) == list(expected.itertuples(name=None))
+
+
+def test_line_ends_are_recognised_in_a_compressed_file_with_any_name(spark, tmp_path):
+    content = "\r".join(["\ufeff" + HEADER, record("two\nlines"), record("Rui")])
+    (tmp_path / "março 100%.csv.gz").write_bytes(gzip.compress(content.encode()))
+    assert rows(read_raw_sales(spark, str(tmp_path)), "row_id", "cliente") == [(0, "two\nlines"), (1, "Rui")]
+
+
+def test_text_after_a_closing_quote_is_refused_with_its_line(spark, tmp_path):
+    source = write_files(tmp_path, ['\n \na,b\nMonitor 24",1\n"Monitor" 24,2\n'])
+    with pytest.raises(PySparkException, match="broken quoting in line 5"):
+        read_text_columns(spark, source).collect()
+
+
+def test_the_search_for_headers_reaches_the_scan(spark, tmp_path):
+    headers = read_strict_records(spark, write_files(tmp_path, ["\na,b\n1,2\n"])).where("is_header")
+    assert rows(headers, "line_no", "csv_line") == [(1, "a,b")]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "EqualTo(leads,true)" in headers._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("split_bytes, batch_rows", [(11, 1000), (60, 3), (100_000, 7)])
 def test_damaged_files_split_as_if_read_from_the_top(spark, tmp_path, monkeypatch, split_bytes, batch_rows):
     monkeypatch.setattr("balcao.operators.csv_splitting.CHUNK_LINES", 20)
