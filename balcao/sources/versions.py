@@ -4,10 +4,13 @@ Every run writes to a folder of its own under the output's ``_runs``. Its last s
 which names that folder, and the library's readers follow the last of those. So they see the earlier output until the
 new one is whole, and a run that fails or stops changes nothing for them.
 
-Other readers skip names that start with an underscore, and so never mix two runs. The one file that they do see is
-named like an archive without being one. It makes them fail with its name, which says what to do, where they would
-otherwise take the output for an empty table. A tool that gathers CSV files even from hidden folders finds a second
-signpost among the runs, which stops it by not being UTF-8.
+Other readers skip names that start with an underscore, and so never mix two runs. What they do see is a signpost, named
+like an archive without being one. It makes them fail with its name, which says what to do, where they would otherwise
+take the output for an empty table. Two more stop the readers that would pass it:
+
+- Spark can be told to skip files that are corrupt or named otherwise. But it looks for partitions first, and refuses a
+  location in which one lies under a plain folder.
+- A tool that gathers CSV files even from hidden folders finds one among the runs that isn't UTF-8.
 """
 
 import re
@@ -20,10 +23,11 @@ from balcao.sources.folders import Folder, unique_name
 from balcao.sources.ledger import Ledger
 
 EVERY_RUN = "_runs/run-*"
-SIGNPOST = "use-balcao-locate-to-find-the-current-files.gz"
+ADVICE = "use-balcao-locate-to-find-the-current-files"
+SIGNPOST = f"{ADVICE}.gz"
 
-# The signpost and its drafts, with the checksum files of a local file system.
-_OWN_NAME = re.compile(rf"\.?(_draft-[0-9a-f]{{32}}|{re.escape(SIGNPOST)})(\.crc)?")
+# The signposts and their drafts, with the checksum files of a local file system.
+_OWN_NAME = re.compile(rf"\.?(_draft-[0-9a-f]{{32}}|{ADVICE}(\.gz)?)(\.crc)?")
 _RUN = re.compile(r"run-(\d+)-[0-9a-f]{32}")
 
 
@@ -50,7 +54,8 @@ def claim(output: Folder, hidden: Folder) -> None:
             raise FileExistsError(f"refusing to write to {output.path}: {name} is not the output of this job")
     if SIGNPOST not in names:
         advice = f"Run `python -m balcao locate {output.path}`, and read the folders that it prints.\n"
-        (hidden / unique_name("signpost")).write_note(SIGNPOST.replace(".gz", ".csv"), advice, encoding="utf-16")
+        (hidden / unique_name("signpost")).write_note(f"{ADVICE}.csv", advice, encoding="utf-16")
+        (output / ADVICE / unique_name("signpost=copy")).write_note(SIGNPOST, advice)
         output.write_note(SIGNPOST, advice)
 
 
