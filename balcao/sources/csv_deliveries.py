@@ -24,7 +24,7 @@ BLOCK_CHARACTERS = 4 * 2**20
 
 _BYTES_PER_FILE = 64
 _HEAD_BYTES = 2**16
-_HEADER_ENDS_IN_RETURN = re.compile(rf"(?:[ \t]*+\r)*+{DATA_FRAME.field}(?:,{DATA_FRAME.field})*+\r++(?!\n)")
+_HEADER_END = re.compile(rf"(?:[ \t]*+[\r\n])*+{DATA_FRAME.field}(?:,{DATA_FRAME.field})*+(\r\r\n|\r(?!\n))")
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str, line_end: str = "\n") -> DataFrame:
@@ -36,7 +36,8 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str, line_end:
 def read_strict_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the CSV files at ``path`` by their quotes alone, as Python's strict reader finds them.
 
-    Lines end in LF or CRLF, or else in CR alone in all of the files.
+    Lines end in LF or CRLF. Otherwise all files must end them alike: in CR, as spreadsheets on a Mac can, or in
+    CR CR LF, which is what Windows makes of CRLF written as text.
     """
     path = current_path(spark, path)
     line_end = _line_end(spark, path)
@@ -85,7 +86,8 @@ def _line_end(spark: SparkSession, path: str) -> str:
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     some = files.where("length > 0").select("_metadata.file_path").first()
     head = Folder(spark, unquote(some.file_path)).head(_HEAD_BYTES) if some else b""
-    return "\r" if _HEADER_ENDS_IN_RETURN.match(head.decode("utf-8-sig", "replace")) else "\n"
+    unusual = _HEADER_END.match(head.decode("utf-8-sig", "replace"))
+    return unusual[1] if unusual else "\n"
 
 
 def _placed(scanned: DataFrame) -> DataFrame:

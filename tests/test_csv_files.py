@@ -134,6 +134,25 @@ def test_raw_sales_refuse_a_missing_column_or_a_malformed_number(spark, tmp_path
         csv_files.read_raw_sales(spark, source).collect()
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_numbers_are_read_as_pandas_reads_them(spark, tmp_path, ansi):
+    quantities = ["2", "+2", " 2 ", "2.", "20.00", "-3.0 ", "007", "<NA>", "-nan", "#NA", ""]
+    prices = ["1e3", ".5", "5.", " 9.90 ", "+1.5E-2", "inf", "-Inf", "1.#IND", "#N/A N/A", "-1.#QNAN", "null"]
+    sales = (PLAIN_SALE | {"quantidade": count, "preco_unitario": price} for count, price in zip(quantities, prices))
+    source, columns = sales_file(tmp_path / "raw.csv", SALE_COLUMNS, *sales), ["quantidade", "preco_unitario"]
+    expected = pd.read_csv(source)[columns].astype(object)
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        found = rows(csv_files.read_raw_sales(spark, source), "row_id", *columns)
+    assert found == list(expected.where(expected.notna(), None).itertuples(name=None))
+
+
+@pytest.mark.parametrize("column, text", [("quantidade", "2.50"), ("custo_unitario", "12d")])
+def test_a_number_is_neither_rounded_nor_cut_short(spark, tmp_path, column, text):
+    source = sales_file(tmp_path / "raw.csv", SALE_COLUMNS, PLAIN_SALE | {column: text})
+    with pytest.raises(PySparkException, match=f": {text}"):
+        csv_files.read_raw_sales(spark, source).collect()
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_curated_sales_with_a_blank_index_header(spark, tmp_path, ending):
     exported = PLAIN_SALE | {"": 41, "quantidade": "2.0", "loja": "\tLoja Sul ", "faturamento": 92.5}

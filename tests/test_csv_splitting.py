@@ -89,7 +89,9 @@ def test_valid_files_give_the_records_of_pythons_strict_reader(spark, tmp_path_f
     assert [(number, fields if text else []) for number, _, text, fields in found] == expected
 
 
-@pytest.mark.parametrize("end, split_bytes, batch_rows", [("\n", 7, 1000), ("\r\n", 100_000, 3), ("\r", 40, 1000)])
+@pytest.mark.parametrize(
+    "end, split_bytes, batch_rows", [("\n", 7, 1000), ("\r\n", 100_000, 3), ("\r", 40, 1000), ("\r\r\n", 61, 1000)]
+)
 def test_hand_edited_files_give_the_rows_of_pandas(spark, tmp_path, monkeypatch, end, split_bytes, batch_rows):
     monkeypatch.setattr("balcao.operators.csv_splitting.CHUNK_LINES", 5)
     draw, blanks, header = random.Random(split_bytes), ["", " ", "\t  "], f'n,size","two{end}lines"'
