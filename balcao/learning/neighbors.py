@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from balcao.learning.cells import BoxCells, Cells, ClusterCells, ProbedCells, Reach
@@ -34,6 +34,14 @@ _BYTES_PER_NEIGHBOR = 48
 # Put before the features in a key, this changes no group but lets sorts compare numbers instead of arrays.
 _POINT_HASH = "xxhash64(features)"
 
+# What is measured of the training rows while they are stored.
+_SHAPE = (
+    "count(*) AS rows",
+    "min(size(features)) AS narrowest",
+    "max(size(features)) AS widest",
+    "coalesce(max(octet_length(string(label))), 0) AS label_bytes",
+)
+
 # A query never takes neighbours from its own fold. Outside cross-validation the two sides get different ones.
 _TRAINING_FOLD, _QUERY_FOLD = -1, -2
 
@@ -59,12 +67,12 @@ class NeighborIndex:
         if recall is not None and (folds or not 0 < recall < 1):
             raise ValueError("recall must lie between 0 and 1, and can't be combined with folds")
         self._k, self._folds = k, folds
-        self._candidates = checkpoint(self._without_surplus_copies(train))
-        rows, narrowest, self._width, self._label_bytes = self._candidates.selectExpr(
-            "count(*)", "min(size(features))", "max(size(features))", "coalesce(max(octet_length(string(label))), 0)"
-        ).first()
-        if rows < k:
+        shape = Observation()
+        self._candidates = checkpoint(self._without_surplus_copies(train).observe(shape, *map(F.expr, _SHAPE)))
+        # Spark drops the measuring from a plan that it finds to be empty.
+        if (rows := shape.get.get("rows", 0)) < k:
             raise TooFewTrainingRows(rows, k)
+        narrowest, self._width, self._label_bytes = map(shape.get.get, ("narrowest", "widest", "label_bytes"))
         if narrowest != self._width:
             raise ValueError(f"the training rows have from {narrowest} to {self._width} features")
         self._cells, self._candidates_per_cell = self._divide_space(rows, recall)

@@ -137,6 +137,9 @@ def test_unusable_input_is_refused(spark):
     train = examples(spark, np.eye(3))
     with pytest.raises(TooFewTrainingRows, match="there are 3"):
         NeighborIndex(train, k=4)
+    for nothing in ("false", "id < 0"):
+        with pytest.raises(TooFewTrainingRows, match="there are 0"):
+            NeighborIndex(train.where(nothing))
     with pytest.raises(PySparkException, match="must be 3 finite numbers"):
         NeighborIndex(train).search(examples(spark, np.eye(2))).collect()
 
