@@ -23,6 +23,14 @@ def sql_name(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def unused_name(stem: str, columns: Sequence[str]) -> str:
+    """A name for a working column that replaces none of ``columns``, in whatever case they are written."""
+    taken = {column.lower() for column in columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def strip(text: str) -> Column:
     """The text without outer white space, tabs and no-break spaces included (``trim`` only removes spaces).
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions.dates import SLASHED_FORMATS, as_iso_text, iso_timestamp
 from balcao.functions.money import finite
-from balcao.functions.text import sql_text, strip, title_case
+from balcao.functions.text import sql_text, strip, title_case, unused_name
 from balcao.schema import REPORT_DIMENSIONS, TEXT_COLUMNS, UNIT_AMOUNTS
 
 # The regions that the chain sells in.
@@ -48,10 +48,11 @@ def with_iso_dates(raw: DataFrame, fmt: str | None) -> DataFrame:
     """
     if fmt is None:
         return raw
-    parsed = parse_dates_lenient(raw.withColumn("_moment", F.col("data_venda")), "_moment", fmt)
+    moment = unused_name("_moment", raw.columns)
+    parsed = parse_dates_lenient(raw.withColumn(moment, F.col("data_venda")), moment, fmt)
     misfit = f"if(data_venda = '', '', concat(data_venda, {sql_text(f' (not {fmt})')}))"
-    text = F.expr(f"coalesce(left(string(_moment), 19), {misfit})")
-    return parsed.withColumn("data_venda", text).drop("_moment")
+    text = F.expr(f"coalesce(left(string({moment}), 19), {misfit})")
+    return parsed.withColumn("data_venda", text).drop(moment)
 
 
 def parse_dates_strict(sales: DataFrame, column: str = "data_venda") -> DataFrame:

@@ -18,6 +18,7 @@ from balcao.reports.revenue import overview_kpis
 from balcao.schema import CURATED_SALES, INDEXED_SALES, SALE_COLUMNS, SchemaError
 from balcao.sources import csv_files
 from balcao.sources.csv_deliveries import read_csv_records
+from balcao.sources.sales import read_sales
 from balcao.sources.versions import current_path
 from tests.awkward import PLAIN_SALE, csv_line, sale
 from tests.plain_csv import plain_records
@@ -89,6 +90,14 @@ def test_unnamed_repeated_and_oddly_named_columns_pass_through_the_etl(spark, tm
     assert [curated[name] for name in raw.columns[-6:]] == values and curated.lucro_venda == 27.5
 
 
+def test_columns_named_like_working_columns_pass_through(spark, tmp_path):
+    extra = {"_amounts": "a", "_AMOUNTS_": "b", "_moment": "c"}
+    source = sales_file(tmp_path / "raw.csv", [*SALE_COLUMNS, *extra], PLAIN_SALE | extra)
+    raw = read_sales(spark, source, "csv", date_format="yyyy-MM-dd")
+    assert raw.columns == [*INDEXED_SALES.names, *extra]
+    assert rows(raw, "preco_unitario", *extra) == [(PLAIN_SALE["preco_unitario"], "a", "b", "c")]
+
+
 def test_compressed_empty_and_header_only_files_can_share_a_folder(spark, tmp_path):
     plain = Path(sales_file(tmp_path / "a.csv", SALE_COLUMNS, PLAIN_SALE | {"cliente": "two\nlines"}, ending="\r\n"))
     (tmp_path / "b.csv").touch()
@@ -146,7 +155,9 @@ def test_numbers_are_read_as_pandas_reads_them(spark, tmp_path, ansi):
     assert found == list(expected.where(expected.notna(), None).itertuples(name=None))
 
 
-@pytest.mark.parametrize("column, text", [("quantidade", "2.50"), ("custo_unitario", "12d")])
+@pytest.mark.parametrize(
+    "column, text", [("quantidade", "2.50"), ("custo_unitario", "12d"), ("preco_unitario", "0x1p3")]
+)
 def test_a_number_is_neither_rounded_nor_cut_short(spark, tmp_path, column, text):
     source = sales_file(tmp_path / "raw.csv", SALE_COLUMNS, PLAIN_SALE | {column: text})
     with pytest.raises(PySparkException, match=f": {text}"):
