@@ -19,6 +19,7 @@ from balcao.plans.catalog import named_queries
 from balcao.reports import selections, takings
 from balcao.rules import Rates
 from balcao.session import build_session
+from balcao.sources.csv_files import COMPRESSIONS
 from balcao.sources.folders import Folder, output_folder
 from balcao.sources.locating import current_folders, superseded_folders
 from balcao.sources.tables import read_parquet, replace_table
@@ -122,6 +123,7 @@ def _beach_stream(spark: SparkSession, requests: str, output: str, pace: Pace =
 
 _CURATING = "--rates --date-format"
 _READING = f"--source-format {_CURATING}"
+_EXPORTING = "--in-row-order --compression"
 _SELECTION = "--category --store --region --start --end"
 _PAGE_FILTERS = f"{_SELECTION} --summary-start --summary-category"
 _PACE = "--interval --files-per-batch"
@@ -133,7 +135,7 @@ _BUNDLES = {"selection": Selection, "pace": Pace}
 COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], str]] = {
     "query": (_query, "name data_dir --output"),
     "locate": (_locate, "output --superseded"),
-    "etl": (etl.run_sales_etl, f"source output {_READING} --in-row-order"),
+    "etl": (etl.run_sales_etl, f"source output {_READING} {_EXPORTING}"),
     "strict-load": (etl.run_strict_load, f"source output day {_CURATING}"),
     "land-csv": (csv_ingest.land_csv_files, "source output"),
     "land-csv-table": (csv_ingest.land_csv_contents, "source output"),
@@ -145,7 +147,7 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], str]] = {
     "overview": (dashboard.refresh_overview, f"source output --start --category {_READING}"),
     "data-page": (dashboard.publish_data_page, f"source output {_SELECTION} {_READING}"),
     "cube": (dashboard.refresh_filter_cube, f"source output {_READING}"),
-    "export": (etl.run_selection_export, f"source output {_SELECTION} {_READING} --in-row-order"),
+    "export": (etl.run_selection_export, f"source output {_SELECTION} {_READING} {_EXPORTING}"),
     "detail": (_detail, f"source --output {_SELECTION} {_READING}"),
     "metrics": (_metrics, f"source {_SELECTION} {_READING}"),
     "one-filter": (_one_filter, f"source --region --category {_READING}"),
@@ -166,6 +168,7 @@ _ARGUMENT_KINDS = {
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "see the list command"},
     "stream": {"choices": list(STREAMS)},
     "--source-format": {"choices": SOURCE_FORMATS},
+    "--compression": {"choices": COMPRESSIONS},
     "--rates": {"type": Rates.from_file, "metavar": "JSON_FILE"},
     "until": {"type": datetime.fromisoformat},
     "--test-size": {"type": float},

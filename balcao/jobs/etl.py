@@ -34,6 +34,7 @@ def run_sales_etl(
     rates: Rates = STANDARD_RATES,
     date_format: str | None = None,
     in_row_order: bool = False,
+    compression: str = "none",
 ) -> DataFrame:
     """Curate the raw sales at ``source`` (``parquet`` or ``csv``) and replace the curated CSV at ``output``.
 
@@ -43,7 +44,7 @@ def run_sales_etl(
     output_folder(spark, output, source)
     raw = read_sales(spark, source, source_format, date_format)
     dealt = spread(raw, "row_id") if source_format == PARQUET and not in_row_order else raw
-    write_curated_sales(curate_sales(dealt, rates), output, in_row_order)
+    write_curated_sales(curate_sales(dealt, rates), output, in_row_order, compression)
     return curate_sales(raw, rates)
 
 
@@ -80,7 +81,11 @@ def read_strict_loads(spark: SparkSession, output: str) -> DataFrame:
 
 
 def export_selection(
-    sales: DataFrame, output: str, selection: Selection = EVERYTHING, in_row_order: bool = False
+    sales: DataFrame,
+    output: str,
+    selection: Selection = EVERYTHING,
+    in_row_order: bool = False,
+    compression: str = "none",
 ) -> DataFrame:
     """Replace the CSV at ``output`` with the selected dashboard sales, unformatted and without the row index.
 
@@ -88,7 +93,7 @@ def export_selection(
     ``in_row_order`` the parts, taken by name, keep the order of the index that they leave out.
     """
     chosen = filter_sales(sales, selection)
-    return replace_csv((in_index_order(chosen) if in_row_order else chosen).drop("row_id"), output)
+    return replace_csv((in_index_order(chosen) if in_row_order else chosen).drop("row_id"), output, compression)
 
 
 def run_selection_export(
@@ -100,8 +105,9 @@ def run_selection_export(
     rates: Rates = STANDARD_RATES,
     date_format: str | None = None,
     in_row_order: bool = False,
+    compression: str = "none",
 ) -> DataFrame:
     """Export a selection of the sales at ``source`` as CSV."""
     output_folder(spark, output, source)
     chosen = DashboardSales(spark, source, source_format, rates, date_format).select(selection)
-    return export_selection(chosen, output, in_row_order=in_row_order)
+    return export_selection(chosen, output, in_row_order=in_row_order, compression=compression)

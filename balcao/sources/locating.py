@@ -1,16 +1,21 @@
 """Where the files of an output are: the current ones for other tools, and the superseded ones for a retention rule."""
 
 from balcao.sources.bucketed_table import BucketedTable
+from balcao.sources.confirmation import refuse_if_damaged
 from balcao.sources.folders import Folder
 from balcao.sources.versions import SIGNPOST, current_version, has_version, superseded_runs
 
 
 def current_folders(output: Folder) -> list[Folder]:
-    """The plain folders that hold an output, or a part of one, now. A table that is replaced in parts has several."""
+    """The plain folders that hold an output, or a part of one, now. A table that is replaced in parts has several.
+
+    An export that is no longer whole is refused, since the tool that asks would read what is left without an error.
+    """
     location = current_version(output)
     if not location.exists():
         raise FileNotFoundError(f"there is nothing at {output.path}")
     if location != output or not (tables := _replaced_tables(location)):
+        refuse_if_damaged(location)
         return [location]
     folders = [current_version(table) for table in tables if has_version(table)] + _buckets(tables, current=True)
     if not folders:

@@ -73,7 +73,7 @@ def test_etl_keeps_its_earlier_output_if_one_file_lacks_a_column(spark, tmp_path
 def test_etl_notices_lost_rows_and_keeps_its_earlier_output(spark, source_of, output, monkeypatch):
     etl.run_sales_etl(spark, source_of(sale(7)), output)
     write = csv_files._write_parts
-    monkeypatch.setattr(csv_files, "_write_parts", lambda sales, folder: write(sales.where("row_id = 1"), folder))
+    monkeypatch.setattr(csv_files, "_write_parts", lambda sales, *how: write(sales.where("row_id = 1"), *how))
     with pytest.raises(csv_files.RowCountMismatch, match="read 2 sales"):
         etl.run_sales_etl(spark, source_of(sale(1), sale(2)), output)
     assert rows(read_curated_sales(spark, output), "row_id") == [(7,)]
