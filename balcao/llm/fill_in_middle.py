@@ -12,7 +12,7 @@ text is. All of it is one projection in the JVM, without Python or a shuffle.
 from dataclasses import dataclass
 from itertools import permutations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balcao.llm.frames import unwrap, whole_text
@@ -58,14 +58,16 @@ def fill_in_middle(
     """Rewrite ``text`` for infilling, and add its ``form`` and the original's number of units, ``n_units``.
 
     About ``percent`` of the documents are rearranged. Of those, ``spm_percent`` become suffix, prefix, middle (``spm``)
-    and the others prefix, suffix, middle (``psm``). Any piece may be empty. ``unit`` is a Java pattern that matches at
-    least one character wherever the last match ended, and has neither a capturing group nor a look-behind.
+    and the others prefix, suffix, middle (``psm``). Any piece may be empty. ``unit`` is a Java pattern for at least one
+    character, without a capturing group or a look-behind. A character at which it doesn't match is a unit of its own.
 
     A null or empty text, and one that holds a sentinel, stays ``plain``; null becomes empty. The draws depend on
     ``seed`` and ``doc_id`` alone, so repeated rows come out alike. A row without an id draws from its text.
     """
     if not (0 <= percent <= 100 and 0 <= spm_percent <= 100):
         raise ValueError(f"{percent} and {spm_percent} must both be percentages")
+    if unit not in (CODE_POINT, WORD, LINE):
+        unit = _without_gaps(docs.sparkSession, unit)
     text, units = F.col("text"), F.col("n_units")
     identity = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc.doc_id").cast("string"), text))
     wrapped = docs.select(F.struct("*").alias("doc"), whole_text().alias("text"))
@@ -87,7 +89,7 @@ def fill_in_middle(
 
 
 def count_units(text: Column, unit: str = CODE_POINT) -> Column:
-    """How many units a text has, matched from left to right."""
+    """How many units a text has. ``unit`` must match wherever its last match ended."""
     stride = f"(?:{unit}){{{_STRIDE}}}+"
     strides = F.regexp_count(text, F.lit(rf"\G{stride}")).cast("long")
     return strides * _STRIDE + F.regexp_count(F.regexp_replace(text, rf"\A(?:{stride})*+", ""), F.lit(unit))
@@ -110,6 +112,14 @@ def restored(text: Column, pieces: Column) -> Column:
     return F.coalesce(F.concat(pieces["prefix"], pieces["middle"], pieces["suffix"]), text)
 
 
+def _without_gaps(spark: SparkSession, unit: str) -> str:
+    """The unit, widened to match at every place. A text that the row's pattern missed would get no sentinels."""
+    matcher = getattr(spark._jvm, "java.util.regex.Pattern").compile(unit).matcher("")
+    if matcher.groupCount() or matcher.matches() or "(?<=" in unit or "(?<!" in unit:
+        raise ValueError(f"the unit {unit} must not capture a group, look behind or match the empty text")
+    return f"(?:{unit})|{CODE_POINT}"
+
+
 def _group(unit: str, count: Column) -> Column:
     """A pattern that captures exactly ``count`` units."""
     return F.concat(F.lit(f"((?:{unit}){{"), count.cast("string"), F.lit("}+)"))

@@ -70,6 +70,20 @@ def test_sentinels_that_a_cut_could_spell_are_refused(marks):
         Sentinels(*marks)
 
 
+def test_a_character_that_the_unit_leaves_out_is_a_unit_of_its_own(spark):
+    given = list(enumerate(["ab, cd;\nef " * 40, "...", "🙂ab🙂", "ab"] * 20))
+    examples = fill_in_middle(documents(spark, given), unit="[a-z]+")
+    expected = [(doc_id, *plain_infilling(doc_id, text, "[a-z]+|[^a-z]")) for doc_id, text in given]
+    assert originals(examples) == given
+    assert rows(examples, "doc_id", "n_units", "form", "text") == expected
+
+
+@pytest.mark.parametrize("unit", ["(.)", "(?<word>[a-z]+)", "[a-z]*", "(?<=a)b+", "(?<!a)b+"])
+def test_a_unit_that_would_garble_the_pieces_is_refused(no_docs, unit):
+    with pytest.raises(ValueError, match="the unit"):
+        fill_in_middle(no_docs, unit)
+
+
 def test_odd_rows_and_empty_table(odd_docs, no_docs):
     docs = odd_docs.withColumns({name: F.lit("extra") for name in ("a", "b", "digest", "form", "n_units")})
     examples = fill_in_middle(docs)
