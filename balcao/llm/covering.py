@@ -26,10 +26,15 @@ BUCKET_ROWS = 4096
 MAX_RADIUS = 8  # The number of masks doubles with every bit of the radius.
 
 
-def covering_masks(radius: int, fixed: int = 0) -> list[int]:
-    """Signed masks with all the bits of ``fixed``, such that one of them avoids any ``radius`` of the other bits."""
+def require_radius(radius: int) -> None:
+    """Refuse a radius for which there are no masks."""
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"the radius must be from 0 to {MAX_RADIUS}, not {radius}")
+
+
+def covering_masks(radius: int, fixed: int = 0) -> list[int]:
+    """Signed masks with all the bits of ``fixed``, such that one of them avoids any ``radius`` of the other bits."""
+    require_radius(radius)
     free = np.array([1 << bit for bit in range(64) if not fixed >> bit & 1], np.uint64)
     vectors = np.arange(1, 2 ** (radius + 1))
     is_odd = np.bitwise_count(vectors[:, None] & vectors) % 2

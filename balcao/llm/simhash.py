@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from balcao.llm import ragged
 from balcao.llm.components import connected_components
-from balcao.llm.covering import close_links
+from balcao.llm.covering import close_links, require_radius
 from balcao.llm.frames import among, doc_id, stored, unwrap, whole_text, with_facts
 from balcao.llm.tasks import per_row
 from balcao.llm.words import word_spans
@@ -32,8 +32,23 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 5, radius: int = 3) ->
     A null text, and any other without words, has the fingerprint 0 and is linked like the rest. Every row is judged by
     its own text, so a repeated row comes back twice. A row without an id is kept only if its whole group has none.
     """
+    require_radius(radius)
+    return fingerprint_groups(stored(document_fingerprints(docs, shingle_words), "fingerprints"), radius)
+
+
+def document_fingerprints(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
+    """Every row's ``doc_id`` and ``fingerprint``. Store them, and later documents can be grouped with these unread."""
+    if shingle_words < 1:
+        raise ValueError(f"a shingle must have at least one word, not {shingle_words}")
     fingerprint = per_row(lambda texts: fingerprints(texts, shingle_words), whole_text(), "long")
-    printed = stored(docs.select(doc_id(), fingerprint.alias("fingerprint")), "fingerprints")
+    return docs.select(doc_id(), fingerprint.alias("fingerprint"))
+
+
+def fingerprint_groups(printed: DataFrame, radius: int = 3) -> DataFrame:
+    """``simhash_groups`` from stored ``document_fingerprints``, or a union of several with the same shingle length.
+
+    Further columns pass through. A row without a fingerprint is linked with nothing.
+    """
     by_value = printed.groupBy(F.col("fingerprint").alias("node"))
     distinct = stored(by_value.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "distinct-prints")
 

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from balcao.llm import covering, queries
 from balcao.llm.components import connected_components
 from balcao.llm.covering import close_links, covering_masks
-from balcao.llm.simhash import drop_simhash_duplicates, fingerprints, simhash_groups
+from balcao.llm.simhash import (
+    document_fingerprints,
+    drop_simhash_duplicates,
+    fingerprint_groups,
+    fingerprints,
+    simhash_groups,
+)
 from tests.llm.corpus import documents, prose, words_of
 from tests.support import rows
 
@@ -103,6 +109,24 @@ def test_copies_and_near_copies_leave_one_document(spark, at_scale):
     assert rows(drop_simhash_duplicates(docs), "doc_id", "text") == list(enumerate(texts[:21]))
 
 
+def test_a_later_crawl_is_grouped_with_the_stored_fingerprints_of_an_earlier_one(spark, tmp_path):
+    original = prose("original", 3_000)
+    crawls = {"old": [(1, original), (2, prose(2, 50))], "new": [(3, f"{original} more"), (4, prose(4, 50))]}
+    for name, given_rows in crawls.items():
+        document_fingerprints(documents(spark, given_rows)).write.parquet(str(tmp_path / f"crawl={name}"))
+    unprinted = spark.range(5, 7).selectExpr("id", "bigint(NULL)", "'new'")
+    groups = fingerprint_groups(spark.read.parquet(str(tmp_path)).union(unprinted))
+    expected = [(1, "old", 1), (2, "old", 2), (3, "new", 1), (4, "new", 4), (5, "new", 5), (6, "new", 6)]
+    assert rows(groups, "doc_id", "crawl", "component_id") == expected
+
+
+@pytest.mark.parametrize("parameters", [{"radius": -1}, {"radius": covering.MAX_RADIUS + 1}, {"shingle_words": 0}])
+def test_bad_parameters_are_refused_before_any_text_is_read(spark, parameters):
+    unreadable = spark.range(1).selectExpr("id AS doc_id", "string(raise_error('a text was read')) AS text")
+    with pytest.raises(ValueError, match="must"):
+        simhash_groups(unreadable, **parameters)
+
+
 def test_odd_rows_and_empty_table(odd_docs, no_docs):
     docs = odd_docs.withColumns({name: F.lit("extra") for name in ("fingerprint", "name", "component_id")})
     groups = {1: 1, 2: 2, 3: 2, 4: 2, 5: 5, 6: 6, 7: 1, 8: 8}
