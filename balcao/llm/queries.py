@@ -149,13 +149,11 @@ FROM reachable JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
 
-def perplexity_filter(
-    spark: SparkSession, data_dir: str, bound: quality.TrainingBound | None = quality.TrainingBound()
-) -> DataFrame:
+def perplexity_filter(spark: SparkSession, data_dir: str, bound: quality.TrainingBound | None = None) -> DataFrame:
     """Every document's perplexity under a trigram model of text labelled good and not toxic, and whether it passes.
 
-    The model is fitted to a sample of those texts within ``bound``. With None it learns from all of them, which takes
-    many times their size in scratch space. Either way every document is scored whole and counts for the thresholds.
+    The model learns from every distinct such text, which takes many times their size in scratch space; only a caller's
+    ``bound`` limits it to a sample. Every document is scored whole and counts for the thresholds.
     """
     docs = read_documents(spark, data_dir)
     trusted = among(docs, _read(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1").select("doc_id"))

@@ -160,6 +160,17 @@ def test_named_query_learns_from_all_trusted_text_or_within_its_bound(spark, tmp
         assert len(scores) == 16 and sum(score != pytest.approx(scores[0]) for score in scores) == unseen
 
 
+def test_named_query_leaves_no_trusted_text_out_by_default(spark, tmp_path):
+    # 16 MB of texts with one long word each. One that the model hasn't seen would score worse and move the threshold.
+    docs = documents(spark, [(number, f"{str(number) * 500} " * 1_000, "en") for number in range(10, 26)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    alike = [f"w{number} " * 1_000 for number in range(16)]
+    expected = pytest.approx(PlainKneserNey(alike, 3).perplexity(alike[0]), rel=1e-5)
+    found = rows(queries.perplexity_filter(spark, str(tmp_path)), "perplexity", "threshold")
+    assert found == [(expected, expected)] * 16
+
+
 def test_held_out_good_documents_pass_and_most_poor_ones_do_not(spark, data_root):
     docs, labels = (spark.read.parquet(str(data_root / f"sf0.1/{name}.parquet")) for name in ("documents", "labels"))
     trained_on = labels.where("quality = 1 AND toxic = 0 AND doc_id % 4 > 0")
