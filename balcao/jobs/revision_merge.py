@@ -34,13 +34,7 @@ class RevisableSales:
     def create(self, raw: DataFrame) -> None:
         """Store the raw sales, curated. Buckets are ranges of ids, so corrections of recent sales touch only a few."""
         span = raw.count() // int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
-        unrevised = curate_sales(raw, self._rates).selectExpr(
-            *CURATED_SALES.names,
-            "bigint(NULL) AS revision_id",
-            "CAST(NULL AS TIMESTAMP_NTZ) AS revised_at",
-            "false AS cancelled",
-        )
-        replace(self._table, place=f"row_id DIV {span}").upsert(unrevised)
+        replace(self._table, place=f"row_id DIV {span}").create(raw, self._unrevised)
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply each sale's latest revision unless the table already shows it or a later one.
@@ -59,6 +53,14 @@ class RevisableSales:
         """The sales that stand, with a null ``revision_id`` where they were never revised."""
         return self._table.read().where("NOT cancelled").drop("cancelled")
 
+    def _unrevised(self, raw: DataFrame) -> DataFrame:
+        return curate_sales(raw, self._rates).selectExpr(
+            *CURATED_SALES.names,
+            "bigint(NULL) AS revision_id",
+            "CAST(NULL AS TIMESTAMP_NTZ) AS revised_at",
+            "false AS cancelled",
+        )
+
 
 def run_revision_merge(
     spark: SparkSession,

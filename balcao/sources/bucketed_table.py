@@ -5,18 +5,20 @@ This is what overwriting partitions does, except that nothing is removed: a writ
 """
 
 import json
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from balcao.operators import skew
 from balcao.sources.folders import Folder, checkpoint
-from balcao.sources.tables import new_writer
+from balcao.sources.tables import COMPACT, MAX_OPEN_FILES, write_files
 from balcao.sources.versions import claim
 
+MIN_FILE_ROWS = 50_000  # Files that would be smaller on average are worth a shuffle that gathers them.
+
 _BYTES_PER_KEY = 48  # In the hash table of a broadcast join, apart from the key's own text.
 _LAYOUT = "layout.json"
 
@@ -46,22 +48,46 @@ class BucketedTable:
         buckets = rows.selectExpr(self._layout()["bucket"]).distinct().collect()
         return self._scan({bucket for (bucket,) in buckets})
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Put ``rows``, at most one per key, in place of the stored rows with those keys. A repeat is harmless."""
+    def create(self, scanned: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> None:
+        """Fill the table from a scan, which ``prepare`` turns row by row into the stored columns, keeping the keys.
+
+        If each task of the scan meets only a few buckets, it writes them itself. Otherwise the rows are shuffled, and
+        prepared only after that. In a table that exists already they are upserted.
+        """
         if self.exists():
-            rows, key = checkpoint(rows), F.struct(*self.keys)  # In a struct, null equals null.
-            changed = rows.select(key.alias("_changed"))
-            size = changed.selectExpr(f"sum({_BYTES_PER_KEY} + octet_length(string(_changed)))").first()[0]
-            if size is None:
-                return
-            changed = F.broadcast(changed) if size <= skew.BROADCAST_BYTES else changed
-            rows = self.read_around(rows).join(changed, key == F.col("_changed"), "left_anti").unionByName(rows)
-        elif not (self._writes / _LAYOUT).exists():
+            return self.upsert(prepare(scanned))
+        self._lay_out(prepare(scanned).schema)
+        files = scanned.select(F.spark_partition_id().alias("task"), self._bucket()).groupBy("task", "bucket").count()
+        tasks = files.groupBy("task").agg(F.expr("count(*) AS files"), F.expr("sum(count) AS size"))
+        in_place = tasks.selectExpr(f"max(files) < {MAX_OPEN_FILES} AND sum(size) >= sum(files) * {MIN_FILE_ROWS}")
+        self._write(prepare(scanned if in_place.first()[0] else self._dealt(scanned)))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Put ``rows``, at most one per key, in place of the stored rows with those keys. A repeat is harmless.
+
+        Stored rows that stay are copied by the task that reads them, unless their files are small enough to gather. If
+        the changed keys are too many to broadcast, only the rows that may have one are shuffled to be joined.
+        """
+        if not self.exists():
             self._lay_out(rows.schema)
-        # Rebalancing gives a small bucket one file, and splits a large one over many tasks.
-        dealt = rows.withColumn("bucket", F.expr(self._layout()["bucket"])).hint("rebalance", "bucket")
-        write = self._writes / str(max(self._numbers(), default=0) + 1)
-        new_writer(dealt, write).parquet(write.path, partitionBy="bucket")
+            return self._write(self._dealt(rows))
+        rows, key = checkpoint(rows), F.struct(*self.keys)  # In a struct, null equals null.
+        changed, is_changed = rows.select(key.alias("_changed")), key == F.col("_changed")
+        count, size = changed.selectExpr("count(*)", f"sum({_BYTES_PER_KEY} + octet_length(string(_changed)))").first()
+        if not count:
+            return
+        stored = self.read_around(rows)
+        if size <= skew.BROADCAST_BYTES:
+            staying = stored.join(F.broadcast(changed), is_changed, "left_anti")
+        else:
+            # A hash depends on the type, so both sides take the stored one.
+            typed = ", ".join(f"CAST({name} AS {stored.schema[name].dataType.simpleString()})" for name in self.keys)
+            suspects, staying = skew.sift(stored, rows, typed, count)
+            rows = suspects.join(changed.hint("merge"), is_changed, "left_anti").unionByName(rows)
+        if stored.count() >= len(stored.inputFiles()) * MIN_FILE_ROWS:
+            self._write(staying.unionByName(self._dealt(rows)))
+        else:
+            self._write(self._dealt(staying.unionByName(rows)))
 
     def bucket_folders(self) -> Iterator[tuple[Folder, bool]]:
         """The folder of each bucket in each write, newest first, and whether it is still that bucket's current one."""
@@ -81,8 +107,21 @@ class BucketedTable:
     def _finished_writes(self) -> Iterator[Folder]:
         return filter(Folder.is_complete, (self._writes / str(number) for number in self._numbers()))
 
+    def _bucket(self) -> Column:
+        return F.expr(self._layout()["bucket"]).alias("bucket")
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small bucket one file, and splits a large one over many tasks."""
+        return rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").drop("bucket")
+
+    def _write(self, rows: DataFrame) -> None:
+        write = self._writes / str(max(self._numbers(), default=0) + 1)
+        write_files(rows.withColumn("bucket", self._bucket()), write, "bucket", COMPACT)
+
     def _lay_out(self, schema: StructType) -> None:
-        """Fix the columns and the bucket of every key for good."""
+        """Fix the columns and the bucket of every key for good, unless an earlier attempt has."""
+        if (self._writes / _LAYOUT).exists():
+            return
         claim(self.folder, self._writes)
         buckets = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
         place = self.place or f"xxhash64({', '.join(self.keys)})"

@@ -20,7 +20,7 @@ from balcao.sources.folders import Folder, unique_name
 from balcao.sources.versions import current_path
 from tests import awkward
 from tests.awkward import sale
-from tests.support import assert_same_table, frame, rows, run_sql, write_parquet
+from tests.support import assert_same_table, frame, rows, run_sql, stages_run, write_parquet
 
 
 @pytest.fixture
@@ -271,3 +271,15 @@ def test_a_stop_during_the_merge_loses_no_sale(spark, output):
     assert rows(table.read(), "row_id") == [(1,), (2,)]
     table.merge(revision)
     assert rows(table.read(), "row_id") == [(2,)]
+
+
+def test_storing_and_revising_sales_shuffles_little_more_than_the_revisions(spark, output):
+    raw = spark.range(1_000_000).toDF("row_id").crossJoin(frame(spark, [sale(0)], INDEXED_SALES).drop("row_id"))
+    stamp = {"revised_at": datetime(2025, 1, 1), "cancelled": True}
+    changes = [sale(number, revision_id=number, **stamp) for number in range(0, 1_000_000, 1_000)]
+    table = RevisableSales(Folder(spark, output))
+    with stages_run(spark) as stages:
+        table.create(raw)
+        table.merge(frame(spark, changes, SALE_REVISIONS))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 10_000
+    assert rows(table.read().selectExpr("count(*)", "count_if(row_id % 1000 = 0)")) == [(999_000, 0)]

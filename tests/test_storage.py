@@ -14,7 +14,7 @@ from balcao.sources.locating import current_folders, superseded_folders
 from balcao.sources.tables import read_parquet, read_received, replace_table, store_once, write_table
 from balcao.sources.versions import current_path, new_version
 from tests.awkward import sale
-from tests.support import in_order, rows, settings, write_parquet
+from tests.support import in_order, rows, settings, stages_run, write_parquet
 
 
 def cluster_session(configured):
@@ -165,6 +165,37 @@ def test_an_upsert_rewrites_only_its_buckets_and_reading_is_a_plain_scan(spark,
     assert superseded == [f"{tmp_path}/_writes/1/bucket={bucket}" for bucket in (0, 3)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1_000_000, -1])
+def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("balcao.operators.skew.BROADCAST_BYTES", broadcast_bytes)
+    table = BucketedTable(Folder(spark, str(tmp_path)), ["id"])
+    table.upsert(spark.range(500_000).selectExpr("nullif(id, 0) AS id", "0 AS value"))
+    with stages_run(spark) as stages:
+        table.upsert(spark.range(0, 510_000, 100).selectExpr("nullif(id, 0) AS id", "1 AS value"))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 50_000
+    wrong = "count_if(value != int(coalesce(id, 0) % 100 = 0))"
+    assert rows(table.read().selectExpr("count(*)", "count(DISTINCT id)", wrong)) == [(500_100, 500_099, 0)]
+
+
+def test_small_files_do_not_pile_up(spark, tmp_path):
+    table = BucketedTable(Folder(spark, str(tmp_path)), ["id"], place="id")
+    table.create(spark.range(0, 800, numPartitions=5), lambda scanned: scanned.selectExpr("id", "0 AS value"))
+    assert len(table.read().inputFiles()) == 8
+    table.upsert(spark.range(8).selectExpr("id", "1 AS value"))
+    assert len(table.read().inputFiles()) == 8
+    assert rows(table.read()) == [(key, int(key < 8)) for key in range(800)]
+
+
+@pytest.mark.parametrize("partitions, may_sort", [(3, False), (40, True)])
+def test_a_write_sorts_only_for_many_partitions(spark, tmp_path, partitions, may_sort):
+    mixed = spark.range(0, 400, numPartitions=2).selectExpr("id", f"id % {partitions} AS part")
+    with stages_run(spark) as stages:
+        stored = write_table(mixed, Folder(spark, str(tmp_path)), partition_by="part")
+    assert may_sort or not any(stage.peakExecutionMemory() for stage in stages)
+    assert rows(stored) == rows(mixed)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_a_replaced_and_a_bucketed_table_never_share_a_folder(spark, tmp_path):
     replaced, bucketed = (Folder(spark, str(tmp_path / name)) for name in ("replaced", "bucketed"))
     replace_table(pairs(spark, ("a", 1)), replaced)
