@@ -100,7 +100,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         return published.selectExpr(f"'{name}' AS source", "*")
 
     def from_export() -> DataFrame:
-        run_sales_etl(spark, sales, exported := scratch_path(spark, "curated"))
+        run_sales_etl(spark, sales, exported := scratch_path(spark, "curated"), compression="gzip")
         return panels("curated_csv", exported, CURATED_CSV)
 
     def from_revised_table() -> DataFrame:
