@@ -22,7 +22,7 @@ from balcao.sources.sales import read_sales
 from balcao.sources.versions import current_path
 from tests.awkward import PLAIN_SALE, csv_line, sale
 from tests.plain_csv import plain_records
-from tests.support import frame, rows, settings
+from tests.support import frame, rows, settings, stages_run
 
 TRICKY_TEXTS = ["".join(parts) for size in (1, 2, 3) for parts in itertools.product('a",\n\r\\ #\0é', repeat=size)]
 
@@ -246,3 +246,18 @@ def test_cut_records_invent_no_sale_and_swallow_none(spark, tmp_path, split_byte
     assert [name for _, name in rows(loaded, "line_no", "cliente")] == customers
     quarantine = rows(read_quarantine(spark, str(tmp_path / "out")), "line_no", "csv_line")
     assert [text for _, text in quarantine] == [*cut[0].split("\n"), cut[1], cut[2], "\n".join(cut[3:])]
+
+
+def test_landed_records_are_shuffled_only_if_they_may_repeat(spark, tmp_path):
+    customers = [f"customer {number:04}" for number in range(2_000)]
+    source = write_file(tmp_path / "delivery.csv", [csv_line(SALE_COLUMNS), *map(record, customers)])
+    records, output = str(tmp_path / "records"), str(tmp_path / "out")
+    land_csv_files(spark, source, records)
+    with stages_run(spark) as stages:
+        loaded = run_csv_ingest(spark, records, output)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+    assert [name for (name,) in rows(loaded, "cliente")] == customers
+
+    for part in list((tmp_path / "records").rglob("part-*.parquet")):
+        part.with_name(f"copy-of-{part.name}").write_bytes(part.read_bytes())
+    assert [name for (name,) in rows(run_csv_ingest(spark, records, output), "cliente")] == customers
