@@ -34,11 +34,11 @@ def may_contain(bloom_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bloom_filter[slots_of(hashes, len(bloom_filter).bit_length() - 1)] & masks == masks
 
 
-def build_filter(rows: DataFrame, hashes: str) -> np.ndarray:
-    """The filter of a column of 64-bit hashes. At most ``SLOTS`` rows are collected."""
+def build_filter(rows: DataFrame, hashes: str, slot_bits: int = SLOT_BITS) -> np.ndarray:
+    """The filter of a column of 64-bit hashes. At most one row per slot is collected."""
     mask = " | ".join(f"shiftleft(1L, CAST(shiftright({hashes}, {6 * group}) & 63 AS INT))" for group in range(_GROUPS))
-    marked = rows.selectExpr(f"shiftrightunsigned({hashes}, {64 - SLOT_BITS}) AS slot", f"{mask} AS mask")
+    marked = rows.selectExpr(f"shiftrightunsigned({hashes}, {64 - slot_bits}) AS slot", f"{mask} AS mask")
     slots, masks = marked.groupBy("slot").agg({"mask": "bit_or"}).toArrow().columns
-    bloom_filter = np.zeros(SLOTS, np.uint64)
+    bloom_filter = np.zeros(2**slot_bits, np.uint64)
     bloom_filter[slots.to_numpy()] = masks.to_numpy().view(np.uint64)
     return bloom_filter

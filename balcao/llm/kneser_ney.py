@@ -1,51 +1,72 @@
 """An interpolated modified Kneser-Ney word model (Chen and Goodman, 1998), estimated shard by shard.
 
 N-grams are dealt to shards by the word before their last. An n-gram, its shorter endings and all others with the same
-context then meet in one shard, which can count and interpolate every order above the first on its own. Around a
-frequent word there are too many for that, so those n-grams are dealt evenly over all shards. They, and the single
-words, are *shared*: their counts and their contexts' totals are summed across shards and joined back.
-
-The model is stored as one weight per n-gram, such that a text's log-probability is a constant per token plus the
-weights of all its n-grams that the model has. A weight is what knowing the n-gram gains over backing off, plus the
-back-off that it costs as a context of the next word. Scoring is therefore a join and a sum, without any lookup chain.
+context then meet in one shard, their *home*, which can count and interpolate every order above the first on its own.
+After a frequent word there are too many for that, so those go by their last word, and if that is frequent too they are
+*spread* evenly over all shards. What several shards then have a part of is *shared*: single words, spread n-grams, and
+contexts that end in a frequent word. Their counts are summed at their homes and sent back.
+
+A text's log-probability is a constant per token plus the weights of all its n-grams that the model has: what knowing
+the n-gram gains over backing off, and the back-off that it costs as a context of the next word. Scoring is therefore a
+join and a sum. Hashes and weights don't compress, so only words and counts are shuffled and stored, the words by short
+numbers. A task that loads a shard works out its weights.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.llm import bloom, ragged
-from balcao.llm.frames import stored, whole_text
-from balcao.llm.tasks import pieces
-from balcao.llm.words import sequence_hashes, word_hashes
+from balcao.llm.frames import sparing_disk, stored, whole_text
+from balcao.llm.packing import deal, pack, unpack
+from balcao.llm.tasks import Shared, pieces
+from balcao.llm.words import GOLDEN, word_hashes
 
 UNITS_PER_NAT = 2**20  # Weights are whole numbers, so that their sum doesn't depend on the order of adding.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 MIN_SHARDS = 16
 SHARD_TEXT_BYTES = 4 * 2**20
 FREQUENT_WORD_COUNT = 100_000  # About a seventh of the words in a shard's text.
+RANKED_WORDS = 2**20
 
-_BEGIN, _END = 1, 2  # In place of word hashes, before and after each text.
-_COUNTS = "shard int, grams array<long>, counts array<long>"
-_SHARED = ("key", "length", "ending", "context", "n", "occurrences")
-_SUMMARY = f"{_COUNTS}, spectrum array<long>, " + ", ".join(f"{name} array<long>" for name in _SHARED)
-_WEIGHTS = "shard int, keys array<long>, weights array<int>, counts array<long>"
+BLANK = 0  # In place of a word that the model lacks, and before an n-gram that is shorter than the others.
+_BEGIN, _END = 1, 2  # In place of words, before and after each text.
+_FIGURES = 6
+_PART, _SUM, _SPECTRUM = 0, 1, 2
+_DEALT = "shard int, packed array<long>"
+_SHARED = f"{_DEALT}, length long, kind long"
+_COUNTS = "shard int, keys array<long>, counts array<long>"
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``table`` has a row per shard with the sorted ``keys`` of its n-grams, their ``weights`` and their ``counts``."""
+    """``table`` has up to two rows per ``shard``: the packed ``keys`` and ``counts`` of its longest n-grams, and those
+    of its ``shared`` ones.
+    """
 
-    order: int
-    shards: int
-    unknown_log_probability: float
+    layout: "Layout"
+    smoothing: "Smoothing"
+    vocabulary: "Shared[Vocabulary]"
     table: DataFrame
 
+    @property
+    def order(self) -> int:
+        return self.layout.order
+
+    @property
+    def shards(self) -> int:
+        return self.layout.shards
+
+    @property
+    def unknown_log_probability(self) -> float:
+        return float(np.log(self.smoothing.unknown))
+
 
 def shards_for(trusted: DataFrame) -> int:
     """Enough shards for a model of all of ``trusted``: one for every ``SHARD_TEXT_BYTES`` of its text."""
@@ -61,21 +82,16 @@ def train_ngram_model(trusted: DataFrame, order: int = 3, shards: int = MIN_SHAR
     if order < 2:
         raise ValueError("a Kneser-Ney model needs an order of at least 2")
     texts = trusted.select(whole_text().alias("text"))
-    layout = _Layout(order, shards, _frequent_words(texts, shards))
-    dealt = texts.mapInArrow(lambda batches: _count_batches(batches, layout), _COUNTS)
-    counted = stored(dealt.groupBy("shard").applyInArrow(lambda parts: _count_shard(parts, layout), _SUMMARY), "ngrams")
-
-    parts = counted.selectExpr("shard", f"inline(arrays_zip({', '.join(_SHARED)}))")
-    shared = _summed(parts)
-    smoothing = _Smoothing.measure(counted, shared, order)
-
-    def weigh(counts: pa.Table, sums: pa.Table) -> pa.Table:
-        return _weigh_shard(counts, sums, smoothing, layout)
-
-    by_shard = counted.selectExpr("shard AS holder", "grams", "counts").groupBy("holder")
-    weighed = by_shard.cogroup(_sums_by_shard(parts, shared, smoothing).groupBy("shard")).applyInArrow(weigh, _WEIGHTS)
-    table = weighed.groupBy("shard").applyInArrow(_merge_weights, _WEIGHTS)
-    return NgramModel(order, shards, float(np.log(smoothing.unknown)), stored(table, "ngram-model"))
+    with sparing_disk(trusted.sparkSession):
+        words = _vocabulary(texts)
+        # Any word beyond 16 per shard can't fill more than an eighth of an average shard.
+        layout = Layout(order, shards, _END + min(words.frequent, 16 * shards))
+        vocabulary = Shared(trusted.sparkSession, words)
+        dealt = texts.mapInArrow(lambda batches: _count_batches(batches, vocabulary.get(), layout), _DEALT)
+        counted = stored(_by_shard(dealt, _count_shard, layout, _COUNTS), "ngrams")
+        shared = stored(_summed(counted, layout), "ngram-model")
+    table = counted.withColumn("shared", F.lit(False)).union(shared.drop("spectrum").withColumn("shared", F.lit(True)))
+    return NgramModel(layout, Smoothing.measure(shared, order), vocabulary, table)
 
 
 def framed_words(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,14 +104,29 @@ def framed_words(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return framed, framed_bounds
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Shards are ranges of the hash, each made of whole Bloom filter slots."""
-    return bloom.slots_of(keys) * shards >> bloom.SLOT_BITS
+def grams_at(words: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """The n-grams that end at some places: a line of their first words, one of their second words, and so on."""
+    return words.take(np.arange(1 - length, 1)[:, None] + ends)
+
 
+def ending_keys(grams: np.ndarray) -> list[np.ndarray]:
+    """The 64-bit hashes of the n-grams' last words, those of their last two words, and so on."""
+    keys = [GOLDEN]
+    for words in grams[::-1]:
+        longer = keys[-1] + words
+        longer *= GOLDEN
+        longer ^= longer >> 32
+        keys.append(longer)
+    return keys[1:]
 
-def flat_column(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
-    """The numbers in a column of lists."""
-    return pa.chunked_array(table[name]).combine_chunks().flatten().to_numpy()
+
+def keys_of(grams: np.ndarray) -> np.ndarray:
+    return ending_keys(grams)[-1]
+
+
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Shards are ranges of the hash."""
+    return ((keys >> 32) * shards >> 32).view(np.int64)
 
 
 def discounts(spectrum: np.ndarray) -> np.ndarray:
@@ -109,7 +140,27 @@ def discounts(spectrum: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Smoothing:
+class Vocabulary:
+    """The marks and up to ``RANKED_WORDS`` of the commonest words, how many are frequent, and a filter of the rest.
+
+    A ranked word goes by its rank, which packs into 1 to 3 bytes. Any other goes by its hash and counts the same.
+    """
+
+    ranked: pd.Index
+    frequent: int
+    others: np.ndarray
+
+    def framed(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``framed_words``, with ranks where there are any, and with most words that the model lacks blank."""
+        hashes, bounds = framed_words(texts, order)
+        words = (self.ranked.get_indexer(hashes) + 1).astype(np.uint64)
+        unranked = np.flatnonzero(words == BLANK)
+        words[unranked] = hashes[unranked] * bloom.may_contain(self.others, hashes[unranked])
+        return words, bounds
+
+
+@dataclass(frozen=True)
+class Smoothing:
     """The figures that all shards share: discounts by order, the sum of single-word counts, and an unknown's chance."""
 
     discounts: np.ndarray
@@ -117,187 +168,295 @@ class _Smoothing:
     unknown: float
 
     @classmethod
-    def measure(cls, counted: DataFrame, shared: DataFrame, order: int) -> "_Smoothing":
-        spectra, total = np.zeros((order, 5)), 0
-        for place, n in counted.selectExpr("posexplode(spectrum)").groupBy("pos").sum("col").collect():
-            spectra[divmod(place, 4)] = n
-        by_count = shared.groupBy("length", F.least("total", F.lit(5))).agg(F.count("*"), F.sum("total"))
-        for length, count, n, summed in by_count.collect():
-            spectra[length - 1, count - 1] += n
-            total += summed * (length == 1)
+    def measure(cls, table: DataFrame, order: int) -> "Smoothing":
+        spectra = np.zeros((order, 5))
+        for place, n in table.selectExpr("posexplode(spectrum)").groupBy("pos").sum("col").collect():
+            spectra.flat[place] = n
+        total = int(spectra[1].sum())  # Every distinct pair of words counts once for its last.
         by_order = np.array([discounts(spectrum[:4]) for spectrum in spectra])
         set_aside = by_order[0, [0, 1, 2, 2, 2]] @ spectra[0] / total if total else 1.0
         return cls(by_order, total, set_aside / (spectra[0].sum() + 1))
 
     def taken_off(self, counts: np.ndarray, length: int) -> np.ndarray:
-        return self.discounts[length - 1, np.minimum(counts, 3) - 1]
+        return np.append(0, self.discounts[length - 1])[np.minimum(counts, 3)]
 
 
 @dataclass(frozen=True)
-class _Layout:
-    """How n-grams of up to ``order`` words are dealt to the shards."""
+class Layout:
+    """How n-grams of up to ``order`` words are dealt to the shards. The marks count as frequent words."""
 
     order: int
     shards: int
-    frequent_words: np.ndarray
+    last_frequent_rank: int
+
+    def is_frequent(self, words: np.ndarray) -> np.ndarray:
+        return (words != BLANK) & (words <= np.uint64(self.last_frequent_rank))
 
-    def is_shared(self, grams: np.ndarray) -> np.ndarray:
-        return np.isin(grams[:, -2], self.frequent_words) if grams.shape[1] > 1 else np.ones(len(grams), bool)
+    def is_spread(self, grams: np.ndarray) -> np.ndarray:
+        return self.is_frequent(grams[-2:]).all(0)
+
+    def is_partial(self, grams: np.ndarray) -> np.ndarray:
+        """Whether the longer n-grams that end in each of these may lie in several shards."""
+        return self.is_spread(grams) & (len(grams) < self.order) | (len(grams) == 1)
+
+    def anchors(self, before_last: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The words that n-grams are dealt by, unless they are spread."""
+        return np.where(self.is_frequent(before_last), last, before_last)
+
+    def home_of_word(self, words: np.ndarray) -> np.ndarray:
+        return shard_of(words * GOLDEN, self.shards)
+
+    def home_of(self, grams: np.ndarray) -> np.ndarray:
+        homes, spread = self.home_of_word(self.anchors(grams[-2:][0], grams[-1])), self.is_spread(grams)
+        homes[spread] = shard_of(keys_of(grams.compress(spread, 1)), self.shards)
+        return homes
+
+
+def shard_weights(
+    rows: pa.Table, layout: Layout, smoothing: Smoothing, spread_only: bool = False
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys, weights and occurrences of the n-grams that are at home in a shard, given its rows of the model.
+
+    If an n-gram ends in a frequent word, its weight includes its back-off. Any other back-off lies with the n-grams
+    that follow it, under the inverted key, and so does the whole weight of a single word that is not frequent.
+    """
+    shard, is_shared = rows["shard"][0].as_py(), rows["shared"].to_numpy()
+    level, shared = _Level.longest(rows.filter(~is_shared), layout.order), rows.filter(is_shared)
+    sums = _Level(unpack(shared["keys"], layout.order - 1)[0], unpack(shared["counts"], _FIGURES)[0].view(np.int64))
+    if spread_only:
+        level, sums = level.where(layout.is_spread(level.grams)), sums.where(layout.is_frequent(sums.grams[-1]))
+    steps = []
+    while level.length > 1:
+        shorter, ending, context = level.shorter(sums=sums.of_length(level.length - 1))
+        steps.append((level, ending, context))
+        level = shorter
+
+    probability = (level.counts - smoothing.taken_off(level.counts, 1)) / smoothing.total + smoothing.unknown
+    gains, entries = _units(probability / smoothing.unknown), []
+    for longer, ending, context in reversed(steps):
+        totals, backoff = level.figures[2], np.ones(len(gains))
+        set_aside = sum(n * discount for n, discount in zip(level.figures[3:], smoothing.discounts[level.length]))
+        np.divide(set_aside, totals, out=backoff, where=totals > 0)
+        keys, costs, together = keys_of(level.grams), _units(backoff), layout.is_frequent(level.grams[-1])
+        wanted = layout.is_spread(level.grams) if spread_only else together | (level.length > 1)
+        at_home = np.flatnonzero(wanted & (layout.home_of(level.grams) == shard))
+        entries.append((keys[at_home], (gains + costs * together)[at_home], level.occurrences[at_home]))
+        if not spread_only:
+            apart = np.flatnonzero(~together & (totals > 0) & (layout.home_of_word(level.grams[-1]) == shard))
+            entries.append((~keys[apart], (costs + gains * (level.length == 1))[apart], level.occurrences[apart]))
+
+        level, seen = longer, longer.counts > 0
+        counts, backed_off = level.counts[seen], backoff[context] * probability[ending]
+        probability, gains = np.zeros(len(seen)), np.zeros(len(seen), np.int32)
+        probability[seen] = (counts - smoothing.taken_off(counts, level.length)) / totals[context] + backed_off
+        gains[seen] = _units(probability[seen] / backed_off)
+    wanted = layout.is_spread(level.grams) | (not spread_only)
+    entries.append((keys_of(level.grams)[wanted], gains[wanted], level.occurrences[wanted]))
+    return tuple(map(np.concatenate, zip(*entries)))
+
+
+def _vocabulary(texts: DataFrame) -> Vocabulary:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            words, counts = np.unique(word_hashes(piece["text"])[0], return_counts=True)
+            yield pa.record_batch({"word": words.view(np.int64), "n": counts})
+
+    totals = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    totals, unranked, too_rare = stored(totals, "words"), 0, 0
+    spectrum = sorted(totals.groupBy("n").count().collect())
+    excess = sum(words for _, words in spectrum) - RANKED_WORDS
+    for n, words in spectrum:
+        if unranked < excess:
+            unranked, too_rare = unranked + words, n
+    ranked = totals.where(F.col("n") > too_rare).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    others = bloom.build_filter(totals.where(F.col("n") <= too_rare), "word", bloom.slot_bits_for(unranked))
+    hashes = np.append([_BEGIN, _END], ranked["word"].to_numpy()).view(np.uint64)
+    return Vocabulary(pd.Index(hashes), int(np.sum(ranked["n"].to_numpy() > FREQUENT_WORD_COUNT)), others)
+
+
+def _units(ratios: np.ndarray) -> np.ndarray:
+    return np.rint(np.log(ratios) * UNITS_PER_NAT).astype(np.int32)
 
 
 @dataclass(frozen=True)
 class _Level:
-    """A shard's distinct n-grams of one length, how often they occur, and the counts that the model uses for them."""
+    """Distinct n-grams of one length with their ``figures``: the count that the model uses, and how often they occur.
+
+    Below the longest, an n-gram counts once for each distinct word before it. It is also a context there, with four
+    more figures: the total count of the n-grams that continue it, and how many of those count 1, 2, and 3 or more.
+    """
 
     grams: np.ndarray
-    keys: np.ndarray
-    occurrences: np.ndarray
-    adjusted: np.ndarray
+    figures: np.ndarray
 
     @classmethod
-    def of(cls, grams: np.ndarray, occurrences: np.ndarray, counts: np.ndarray) -> "_Level":
-        keys, first, merged = np.unique(sequence_hashes(grams.T), return_index=True, return_inverse=True)
-        sums = (np.bincount(merged, values, len(keys)).astype(np.int64) for values in (occurrences, counts))
-        return cls(grams[first], keys, *sums)
+    def longest(cls, rows: pa.Table | pa.RecordBatch, order: int) -> "_Level":
+        grams, (occurrences,) = unpack(rows["keys"], order)[0], unpack(rows["counts"], 1)[0]
+        return cls(grams, np.broadcast_to(occurrences.view(np.int64), (2, len(occurrences))))
 
-    def neighbours(self) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of every n-gram's ending and of its context, each one word shorter; 0 for a single word."""
-        if self.grams.shape[1] == 1:
-            return np.zeros_like(self.keys), np.zeros_like(self.keys)
-        return sequence_hashes(self.grams.T[1:]), sequence_hashes(self.grams.T[:-1])
+    @property
+    def length(self) -> int:
+        return len(self.grams)
 
+    @property
+    def counts(self) -> np.ndarray:
+        return self.figures[0]
 
-def _levels(parts: pa.Table, layout: _Layout) -> list[_Level]:
-    """The levels from single words up. Below the longest, an n-gram counts once for each distinct word before it.
+    @property
+    def occurrences(self) -> np.ndarray:
+        """Begin marks occur as contexts only."""
+        return self.figures[1:3].max(0)
 
-    A shared n-gram adds nothing to its ending here, as other shards may hold it too. ``_summed`` counts those.
-    """
-    grams, counts = flat_column(parts, "grams").view(np.uint64), flat_column(parts, "counts")
-    levels = [_Level.of(grams.reshape(-1, layout.order), counts, counts)]
-    while len(levels) < layout.order:
-        longer = levels[0]
-        levels.insert(0, _Level.of(longer.grams[:, 1:], longer.occurrences, ~layout.is_shared(longer.grams)))
-    return levels
+    def where(self, wanted: np.ndarray) -> "_Level":
+        return _Level(self.grams.compress(wanted, 1), self.figures.compress(wanted, 1))
 
+    def of_length(self, length: int) -> "_Level":
+        """Those n-grams that have so many words after their blanks."""
+        return _Level(self.grams[-length:], self.figures).where(np.sum(self.grams != BLANK, 0) == length)
 
-def _frequent_words(texts: DataFrame, shards: int) -> np.ndarray:
-    """The words and marks that occur over ``FREQUENT_WORD_COUNT`` times.
+    def spectrum(self, wanted: np.ndarray) -> np.ndarray:
+        """How many of the wanted n-grams count 1, 2, 3, 4, and more."""
+        return np.bincount(np.minimum(self.counts, 5) * wanted, minlength=6)[1:]
 
-    At most 16 per shard are collected. Any word beyond those can't fill more than a sixteenth of an average shard.
-    """
+    def table(self, *more: np.ndarray) -> np.ndarray:
+        return np.vstack([self.grams, *(values.view(np.uint64) for values in (self.figures, *more))])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            words, counts = np.unique(framed_words(piece["text"], 2)[0], return_counts=True)
-            yield pa.record_batch({"word": words.view(np.int64), "n": counts})
+    def shorter(
+        self, unsummed: np.ndarray | bool = False, sums: "_Level | None" = None
+    ) -> tuple["_Level", np.ndarray, np.ndarray]:
+        """The endings and contexts of the n-grams that have a count, and the places of each one's two among them.
 
-    totals = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = totals.where(F.col("n") > FREQUENT_WORD_COUNT).orderBy(F.desc("n"), "word").limit(16 * shards)
-    return frequent.toArrow()["word"].to_numpy().view(np.uint64)
-
-
-def _summed(parts: DataFrame) -> DataFrame:
-    """Every shared n-gram once, with its whole count as ``total`` and the one shard, its ``owner``, that weighs it."""
-    longer = parts.where("length > 1").select("key", "ending").distinct().selectExpr("ending AS key", "1L AS n")
-    summed = parts.unionByName(longer, allowMissingColumns=True).groupBy("key").agg(
-        *(F.max(name).alias(name) for name in ("length", "context")),
-        F.sum("n").alias("total"),
-        F.sum("occurrences").alias("occurrences"),
-        F.min("shard").alias("owner"),
-    )
-    return stored(summed, "shared-ngrams")
-
-
-def _sums_by_shard(parts: DataFrame, shared: DataFrame, smoothing: _Smoothing) -> DataFrame:
-    """The sums of each shard's shared n-grams and of their contexts. No key has more than one row per shard."""
-    by_count = (F.count_if(F.least("total", F.lit(3)) == count) for count in (1, 2, 3))
-    discount = F.lit(smoothing.discounts.tolist())[F.expr("int(length - 1)")]
-    contexts = shared.where("length > 1").groupBy(F.col("context").alias("key"), "length").agg(
-        *(F.sum(name).alias(name) for name in ("total", "occurrences")),
-        sum(n * discount[place] for place, n in enumerate(by_count)).alias("set_aside"),
-        F.min("owner").alias("owner"),
-    )
-    columns = "shard", "key", "total", "occurrences", "shard = owner AS owned"
-    of_grams = parts.select("shard", "key").join(shared, "key").selectExpr(*columns, "double(NULL) AS set_aside")
-    asking = parts.where("length > 1").selectExpr("shard", "context AS key").distinct()
-    return of_grams.union(asking.join(contexts, "key").selectExpr(*columns, "set_aside"))
-
-
-def _deal(shard: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard that occurs, with its entries of every column as a list."""
-    order = np.argsort(shard, kind="stable")
-    numbers, sizes = np.unique(shard, return_counts=True)
-    lists = {
-        name: ragged.to_lists(values[order].ravel(), ragged.bounds_of(sizes) * int(np.prod(values.shape[1:])))
-        for name, values in columns.items()
-    }
-    return pa.record_batch({"shard": numbers.astype(np.int32), **lists})
-
-
-def _count_batches(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
+        An ``unsummed`` n-gram adds nothing to their figures. Where ``sums`` has the whole figures, those are taken.
+        """
+        seen = _Level(self.grams, np.where(unsummed, 0, self.figures[:2])).where((self.counts > 0) | unsummed)
+        grams, places = _distinct(np.hstack([seen.grams[1:], seen.grams[:-1], *([sums.grams] if sums else [])]))
+        counts, occurrences = seen.figures
+        ending, context, summed = np.split(places, [len(counts), 2 * len(counts)])
+        figures = np.empty((_FIGURES, grams.shape[1]), np.int64)
+        for line, values in enumerate([counts > 0, occurrences, counts, counts == 1, counts == 2, counts > 2]):
+            figures[line] = np.bincount(ending if line < 2 else context, values, grams.shape[1])
+        if sums:
+            figures[:, summed] = np.maximum(figures[:, summed], sums.figures)
+        return _Level(grams, figures), ending, context
+
+
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every n-gram once, and the place among them of each given one."""
+    examples = _examples(keys_of(grams))
+    is_example = examples == np.arange(len(examples), dtype=np.int32)
+    return grams.compress(is_example, 1), (np.cumsum(is_example, dtype=np.int32) - 1).take(examples).astype(np.int64)
+
+
+def _examples(keys: np.ndarray) -> np.ndarray:
+    """For each key, the place of the one that stands for all that equal it. Several times faster than a sort."""
+    slot_bits = len(keys).bit_length() + 1
+    slots, winners = bloom.slots_of(keys, slot_bits), np.empty(2**slot_bits, np.int32)
+    winners[slots] = np.arange(len(keys), dtype=np.int32)
+    examples = winners[slots]
+    if len(others := np.flatnonzero(keys.take(examples) != keys)):
+        examples[others] = others.take(_examples(keys_of(keys[None, others])))
+    return examples
+
+
+def _alike(grams: np.ndarray) -> np.ndarray:
+    """An order that puts equal words side by side, where they compress well."""
+    return np.argsort(grams[-2:][0] << 32 | grams[-1] & 2**32 - 1)
+
+
+def _counted(grams: np.ndarray, occurrences: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Every n-gram once, and how often it occurs."""
+    grams, places = _distinct(grams)
+    return grams, np.bincount(places, occurrences).astype(np.uint64)
+
+
+def _own_levels(level: _Level, layout: Layout) -> Iterator[_Level]:
+    """What a shard can count on its own, from a level down. ``_sum_parts`` adds what the partial n-grams give."""
+    yield level
+    while level.length > 1:
+        level, *_ = level.shorter(unsummed=layout.is_partial(level.grams))
+        yield level
+
+
+def _by_shard(rows: DataFrame, step: Callable[[pa.Table, Layout], pa.Table], layout: Layout, schema: str) -> DataFrame:
+    # Packed rows are much work for their size, so the number of tasks is not left to go by bytes.
+    groups = rows.repartitionById(layout.shards, "shard").groupBy("shard")
+    return groups.applyInArrow(lambda parts: step(parts, layout), schema)
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch], words: Vocabulary, layout: Layout) -> Iterator[pa.RecordBatch]:
     order = layout.order
     for piece in pieces(batches):
-        framed, bounds = framed_words(piece["text"], order)
-        words = np.diff(bounds) - order
-        grams = framed[ragged.ranges(bounds[:-1], np.where(words > 0, words + 1, 0))[:, None] + np.arange(order)]
-        level = _Level.of(grams, *np.ones((2, len(grams))))
-        alike = np.lexsort(level.grams.T[:-1])  # Equal words side by side compress well in the shuffle.
-        grams, counts = level.grams[alike], level.occurrences[alike]
-        dealt_by = np.where(layout.is_shared(grams), level.keys[alike], grams[:, -2])
-        yield _deal(shard_of(dealt_by, layout.shards), grams=grams.view(np.int64), counts=counts)
-
-
-def _count_shard(parts: pa.Table, layout: _Layout) -> pa.Table:
-    """The shard's longest n-grams, the counts of counts of those that it has alone, and its part of the shared ones."""
-    levels, spectrum, shared = _levels(parts, layout), [], []
-    for length, level in enumerate(levels, 1):
-        is_shared = layout.is_shared(level.grams)
-        spectrum += [np.sum(level.adjusted[~is_shared] == count) for count in (1, 2, 3, 4)]
-        columns = level.keys, np.full(len(level.keys), length), *level.neighbours(), level.adjusted, level.occurrences
-        shared.append(np.stack([values[is_shared].view(np.int64) for values in columns]))
-    longest = {"grams": levels[-1].grams.view(np.int64).ravel(), "counts": levels[-1].occurrences}
-    return _shard_row(parts, **longest, spectrum=np.array(spectrum), **dict(zip(_SHARED, np.hstack(shared))))
-
-
-def _weigh_shard(counts: pa.Table, sums: pa.Table, smoothing: _Smoothing, layout: _Layout) -> pa.Table:
-    """Interpolate upwards from single words, and deal the gains and back-offs to the shards of their keys."""
-    of_context = pc.field("set_aside").is_valid()
-    gram_sums, context_sums = sums.filter(~of_context), sums.filter(of_context)
-    entries, shorter, probability = [], None, None
-    for length, level in enumerate(_levels(counts, layout), 1):
-        owned, adjusted, seen = _completed(level.keys, gram_sums, total=level.adjusted, occurrences=level.occurrences)
-        taken_off, total, backed_off = smoothing.taken_off(adjusted, length), smoothing.total, smoothing.unknown
-        if shorter is not None:
-            endings, contexts = level.neighbours()
-            contexts, context = np.unique(contexts, return_inverse=True)
-            by_gram = {"total": adjusted, "set_aside": taken_off, "occurrences": seen}
-            own = {name: np.bincount(context, values) for name, values in by_gram.items()}
-            weighed, totals, set_aside, uses = _completed(contexts, context_sums, **own)
-            backoff, total = set_aside / totals, totals[context]
-            backed_off = backoff[context] * probability[np.searchsorted(shorter.keys, endings)]
-            entries.append((contexts[weighed], np.log(backoff[weighed]), uses[weighed].astype(np.int64)))
-        shorter, probability = level, (adjusted - taken_off) / total + backed_off
-        entries.append((level.keys[owned], np.log(probability / backed_off)[owned], seen[owned]))
-
-    keys, nats, occurrences = map(np.concatenate, zip(*entries))
-    columns = {"keys": keys.view(np.int64), "weights": np.rint(nats * UNITS_PER_NAT).astype(np.int32)}
-    return pa.table(_deal(shard_of(keys, layout.shards), **columns, counts=occurrences))
-
-
-def _completed(keys: np.ndarray, sums: pa.Table, **own: np.ndarray) -> list[np.ndarray]:
-    """Whether the shard owns each key, and then its ``own`` figures with those of shared keys taken from ``sums``."""
-    found = sums.take(pc.index_in(keys.view(np.int64), value_set=sums["key"]))
-    figures = {"owned": np.ones(len(keys), bool), **own}
-    return [pc.coalesce(found[name], pa.array(values)).to_numpy() for name, values in figures.items()]
-
-
-def _merge_weights(parts: pa.Table) -> pa.Table:
-    keys, merged = np.unique(flat_column(parts, "keys").view(np.uint64), return_inverse=True)
-    weights, counts = np.zeros(len(keys), np.int32), np.zeros(len(keys), np.int64)
-    np.add.at(weights, merged, flat_column(parts, "weights"))
-    np.maximum.at(counts, merged, flat_column(parts, "counts"))
-    return _shard_row(parts, keys=keys.view(np.int64), weights=weights, counts=counts)
-
-
-def _shard_row(parts: pa.Table, **columns: np.ndarray) -> pa.Table:
-    return pa.table({"shard": parts["shard"][:1], **{name: pa.array([values]) for name, values in columns.items()}})
+        framed, bounds = words.framed(piece["text"], order)
+        lengths = np.diff(bounds) - order
+        ends = ragged.ranges(bounds[:-1] + order - 1, np.where(lengths > 0, lengths + 1, 0))
+        grams, occurrences = _counted(grams_at(framed, ends, order))
+        yield deal(layout.home_of(grams), np.vstack([grams, occurrences]))
+
+
+def _count_shard(parts: pa.Table, layout: Layout) -> pa.Table:
+    table, _ = unpack(parts["packed"], layout.order + 1)
+    grams, occurrences = _counted(table[:-1], table[-1])
+    alike = _alike(grams)
+    return _shard_row(parts, grams.take(alike, 1), occurrences[None, alike])
+
+
+def _summed(counted: DataFrame, layout: Layout) -> DataFrame:
+    """The whole figures of the shared n-grams, at their homes and in every shard that has a part of them."""
+    rows = counted.mapInArrow(lambda batches: _shared_parts(batches, layout), _SHARED)
+    for length in range(layout.order - 1, 0, -1):
+        rows = _by_shard(rows, partial(_sum_parts, length=length), layout, _SHARED)
+    return _by_shard(rows, _gather_sums, layout, f"{_COUNTS}, spectrum array<long>")
+
+
+def _shared_parts(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """Each shard's parts of the shared n-grams, and the counts of counts of those that it can count whole."""
+    for row in (batch[number : number + 1] for batch in batches for number in range(len(batch))):
+        shard, spectra = row["shard"][0].as_py(), np.zeros((5, layout.order), np.uint64)
+        for level in _own_levels(_Level.longest(row, layout.order), layout):
+            spectra[:, level.length - 1] = level.spectrum(~layout.is_partial(level.grams))
+            if level.length < layout.order:
+                yield _send_home(level.where(layout.is_frequent(level.grams[-1]) | (level.length == 1)), shard, layout)
+        yield deal(np.full(layout.order, shard), spectra, length=0, kind=_SPECTRUM)
+
+
+def _send_home(level: _Level, sender: int, layout: Layout) -> pa.RecordBatch:
+    homes = layout.home_of(level.grams)
+    return deal(homes, level.table(np.full_like(homes, sender)), length=level.length, kind=_PART)
+
+
+def _sum_parts(rows: pa.Table, layout: Layout, length: int) -> pa.Table:
+    """Answer the parts of one length with their sums, and pass on what the spread n-grams add to shorter ones."""
+    home, is_due = rows["shard"][0].as_py(), rows["length"].to_numpy() == length
+    if not len(parts := rows.filter(is_due)):
+        return rows
+    table, _ = unpack(parts["packed"], length + _FIGURES + 1)
+    grams, places = _distinct(table[:length])
+    summed = _Level(grams, np.array([np.bincount(places, values) for values in table[length:-1]], np.int64))
+
+    away = table[-1] != home
+    answers = _Level(table[:length, away], summed.figures[:, places[away]])
+    answers.figures[1:] *= layout.is_frequent(answers.grams[-1])  # Of any other word, only the count is needed there.
+    shards = np.append(table[-1, away].view(np.int64), np.full(grams.shape[1], home))
+    padded = np.pad(np.hstack([answers.table(), summed.table()]), [(layout.order - 1 - length, 0), (0, 0)])
+    batches = [deal(shards, padded, length=length, kind=_SUM)]
+    if length > 1:
+        shorter, *_ = summed.where(layout.is_spread(grams)).shorter()
+        batches += [_send_home(level, home, layout) for level in _own_levels(shorter, layout)]
+    return pa.concat_tables([rows.filter(~is_due), pa.Table.from_batches(batches).cast(rows.schema)])
+
+
+def _gather_sums(rows: pa.Table, layout: Layout) -> pa.Table:
+    """The shard's shared n-grams, and the counts of counts of all n-grams that are at home in it."""
+    shard, kind = rows["shard"][0].as_py(), rows["kind"].to_numpy()
+    table, _ = unpack(rows["packed"].filter(kind == _SUM), layout.order - 1 + _FIGURES)
+    grams, figures = np.split(table.take(_alike(table[:-_FIGURES]), 1), [-_FIGURES])
+    own, _ = unpack(rows["packed"].filter(kind == _SPECTRUM), 5)
+    spectra = own.view(np.int64).T.reshape(-1, layout.order, 5).sum(0)
+    for level in map(_Level(grams, figures.view(np.int64)).of_length, range(1, layout.order)):
+        at_home = layout.home_of(level.grams) == shard
+        spectra[level.length - 1] += level.spectrum(at_home & layout.is_partial(level.grams))
+    return _shard_row(rows, grams, figures).append_column("spectrum", pa.array([spectra.ravel()]))
+
+
+def _shard_row(parts: pa.Table, grams: np.ndarray, counts: np.ndarray) -> pa.Table:
+    return pa.table({"shard": parts["shard"][:1], "keys": pack(grams), "counts": pack(counts)})

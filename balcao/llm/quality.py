@@ -1,12 +1,13 @@
 """A quality classifier: perplexity under a model of trusted text, cut at a quantile of each language.
 
 The model is never broadcast. Documents send their n-grams to its shards, where they are joined with the weights and
-summed. A digest of bounded size keeps that shuffle small: a Bloom filter stops most n-grams that the model lacks, and
-the most frequent n-gram of each range of keys is weighed on the spot, so no frequent n-gram burdens one shard.
+summed. The most frequent n-grams are weighed on the spot, from a digest of bounded size, so that none of them burdens
+one shard. A large corpus meets the shards in a few passes, and only one pass's shuffle is on disk at a time.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,17 +16,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.llm import bloom, ragged
-from balcao.llm.frames import doc_id, sample, stored, unwrap, whole_text, with_facts
-from balcao.llm.kneser_ney import UNITS_PER_NAT, NgramModel, flat_column, framed_words, shard_of
+from balcao.llm.frames import doc_id, sample, sparing_disk, stored, unwrap, whole_text, with_facts
+from balcao.llm.kneser_ney import (
+    BLANK,
+    UNITS_PER_NAT,
+    Layout,
+    NgramModel,
+    Smoothing,
+    Vocabulary,
+    ending_keys,
+    grams_at,
+    keys_of,
+    shard_of,
+    shard_weights,
+)
+from balcao.llm.packing import deal, pack, unpack
 from balcao.llm.tasks import Shared, pieces
-from balcao.llm.words import sliding_hashes
 from balcao.operators.ordering import group_sum, position, with_folds
 
 DOCUMENTS_PER_LANE = 1_000_000
+DIGEST_NGRAMS = 2**20
+PASS_TEXT_BYTES = 48 * 2**20
+MAX_PASSES = 3  # Each reads the corpus again.
 
-_REQUESTS = "doc_id long, variant long, shard int, n_words long, n_tokens long, weight long, keys array<long>"
-_SUMS = "doc_id long, variant long, n_words long, n_tokens long, weight long"
-_DIGESTS = "first_slot long, masks array<long>, slots array<long>, keys array<long>, weights array<int>"
+_MODEL, _TEXTS, _NGRAMS = 0, 1, 2
+_PIECES = "shard int, packed array<long>, piece long, kind long"
+_SUMS = "id long, variant long, n_words long, weight long"
 
 
 class TrainingBound(NamedTuple):
@@ -57,26 +73,26 @@ def perplexities(docs: DataFrame, model: NgramModel, *columns: Column) -> DataFr
     Without words the perplexity is null. Each row is scored by its own text, also if it shares its id or has none.
     Under a model that saw no text, every perplexity is 1.
     """
-    variant = F.xxhash64(whole_text()).alias("variant")  # Tells apart the texts that share an id.
-    digest, order, shards = Shared(docs.sparkSession, _Digest.of(model)), model.order, model.shards
-    texts = docs.select(doc_id(), variant, whole_text().alias("text"))
-    requests = texts.mapInArrow(lambda batches: _requests(batches, digest.get(), order, shards), _REQUESTS)
+    row = F.coalesce(doc_id(), F.lit(0)).alias("id"), F.xxhash64(whole_text()).alias("variant")
+    # Sorted, so that a task that is run again cuts the same pieces and gives them the same numbers.
+    texts = docs.select(*row, whole_text().alias("text")).sortWithinPartitions("id", "variant")
+    texts = texts.withColumn("number", F.monotonically_increasing_id())
 
-    # Each shard is copied to enough lanes for the corpus. A task loads its shard first and streams requests past it.
+    count, size = docs.select(F.count("*"), F.sum(F.octet_length(F.col("text").cast("string")))).first()
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = min(docs.count() // DOCUMENTS_PER_LANE, partitions // shards) + 1
-    # Requests have empty weights and not null ones, which are far slower to write to Arrow.
-    asked = requests.selectExpr("*", "array_repeat(0, 0) AS weights", f"pmod(xxhash64(doc_id), {lanes}) AS lane")
-    copied = model.table.selectExpr("shard", "keys", "weights", f"explode(sequence(0L, {lanes - 1})) AS lane")
-    both = asked.unionByName(copied, allowMissingColumns=True)
-    dealt = both.repartitionById(shards * lanes, F.expr(f"CAST(lane * {shards} + shard AS INT)"))
-    sums = dealt.sortWithinPartitions(F.size("weights") == 0).drop("shard", "lane").mapInArrow(_join_shard, _SUMS)
-
-    per_token = F.sum("weight") / float(UNITS_PER_NAT) / F.sum("n_tokens") + model.unknown_log_probability
+    passes = min((size or 0) // PASS_TEXT_BYTES + 1, MAX_PASSES, model.shards)
+    lanes = min(count // DOCUMENTS_PER_LANE, partitions * passes // model.shards) + 1
+    shares = [range(model.shards * n // passes, model.shards * (n + 1) // passes) for n in range(passes)]
+    with sparing_disk(docs.sparkSession):
+        digest = Shared(docs.sparkSession, _digest(model))
+        parts = [stored(_weigh_texts(texts, model, digest, shards, lanes), "text-weights") for shards in shares]
+
+    n_tokens = F.sum(F.col("n_words") + 1) / passes
+    per_token = F.sum("weight") / float(UNITS_PER_NAT) / n_tokens + model.unknown_log_probability
     perplexity = F.when(F.sum("n_words") > 0, F.exp(-per_token))
-    by_row = sums.groupBy(F.struct("doc_id", "variant").alias("row"))  # In a struct, null equals null.
+    by_row = reduce(DataFrame.union, parts).groupBy(F.struct("id", "variant").alias("row"))
     scores = by_row.agg(F.max("n_words").alias("n_words"), perplexity.alias("perplexity"))
-    return docs.select(F.struct(doc_id(), variant).alias("row"), doc_id(), *columns).join(scores, "row").drop("row")
+    return docs.select(F.struct(*row).alias("row"), doc_id(), *columns).join(scores, "row").drop("row")
 
 
 def classify_quality(docs: DataFrame, model: NgramModel, quantile: float = 0.9) -> DataFrame:
@@ -98,90 +114,148 @@ def classify_quality(docs: DataFrame, model: NgramModel, quantile: float = 0.9)
 
 
 @dataclass(frozen=True)
-class _Digest:
-    """A filter sized for the model, and the most frequent key and weight of ``bloom.SLOTS`` ranges: 20 to 140 MiB."""
+class _Weights:
+    """Sorted keys with their weights, and where each range of the hash starts among them."""
 
-    bloom_filter: np.ndarray
     keys: np.ndarray
     weights: np.ndarray
+    starts: np.ndarray
 
     @classmethod
-    def of(cls, model: NgramModel) -> "_Digest":
-        slot_bits = bloom.slot_bits_for(model.table.selectExpr("sum(size(weights))").first()[0] or 0)
-        shards = model.table.mapInArrow(lambda batches: _digest_shards(batches, slot_bits), _DIGESTS).toArrow()
-        digest = cls(np.zeros(2**slot_bits, "u8"), np.zeros(bloom.SLOTS, "u8"), np.zeros(bloom.SLOTS, "i4"))
-        for first, masks in zip(shards["first_slot"].to_pylist(), shards["masks"].to_numpy()):
-            digest.bloom_filter[first : first + len(masks)] = masks.view(np.uint64)
-        slots = flat_column(shards, "slots")
-        digest.keys[slots] = flat_column(shards, "keys").view(np.uint64)
-        digest.weights[slots] = flat_column(shards, "weights")
-        return digest
-
-
-def _digest_shards(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[pa.RecordBatch]:
-    """A row per shard with its part of the digest. Its keys are sorted, and no other shard has any in their slots."""
-    for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        keys = flat_column(shard, "keys").view(np.uint64)
-        filter_slots = bloom.slots_of(keys, slot_bits)
-        masks = np.zeros(filter_slots[-1] - filter_slots[0] + 1, np.uint64)
-        np.bitwise_or.at(masks, filter_slots - filter_slots[0], bloom.masks_of(keys))
-        order = np.lexsort((-flat_column(shard, "counts"), bloom.slots_of(keys)))
-        slots, first = np.unique(bloom.slots_of(keys[order]), return_index=True)
-        lists = {
-            "masks": masks.view(np.int64),
-            "slots": slots,
-            "keys": keys[order[first]].view(np.int64),
-            "weights": flat_column(shard, "weights")[order[first]],
-        }
-        yield pa.record_batch({"first_slot": filter_slots[:1]} | {name: [values] for name, values in lists.items()})
-
-
-def _requests(batches: Iterator[pa.RecordBatch], digest: _Digest, order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """A row per text and shard with the keys to look up there. The row for shard 0 also has what is known already."""
+    def of(cls, keys: np.ndarray, weights: np.ndarray) -> "_Weights":
+        order, slot_bits = np.argsort(keys), len(keys).bit_length() + 1
+        keys, weights = np.append(keys[order], ~np.uint64(0)), np.append(weights[order], np.int32(0))  # Ends a search.
+        sizes = np.bincount(bloom.slots_of(keys, slot_bits) + 1)
+        return cls(keys, weights, np.cumsum(sizes[:-1], dtype=np.int32))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's weight, which is 0 unless it is found, and whether it is."""
+        places = self.starts.take(bloom.slots_of(keys, len(self.starts).bit_length() - 1)).astype(np.int64)
+        nearest = self.keys.take(places)
+        early = np.flatnonzero(nearest < keys)
+        while len(early):
+            places[early] = further = places.take(early) + 1
+            nearest[early] = following = self.keys.take(further)
+            early = early.compress(following < keys.take(early))
+        found = nearest == keys
+        return self.weights.take(places * found) * found, found
+
+
+def _digest(model: NgramModel) -> _Weights:
+    """The weights of each shard's most frequent spread n-grams: about ``DIGEST_NGRAMS`` in all, at most."""
+    layout, smoothing, share = model.layout, model.smoothing, DIGEST_NGRAMS // model.shards + 1
+
+    def most_frequent(rows: pa.Table) -> pa.Table:
+        keys, weights, occurrences = shard_weights(rows, layout, smoothing, spread_only=True)
+        chosen = np.argsort(-occurrences)[:share]
+        return pa.table({"key": keys[chosen].view(np.int64), "weight": weights[chosen]})
+
+    digest = model.table.groupBy("shard").applyInArrow(most_frequent, "key long, weight int")
+    keys, weights = stored(digest, "frequent-ngrams").toArrow().columns
+    return _Weights.of(keys.to_numpy().view(np.uint64), weights.to_numpy())
+
+
+def _weigh_texts(texts: DataFrame, model: NgramModel, digest: Shared[_Weights], shards: range, lanes: int) -> DataFrame:
+    """For every text, the sum of the weights that some of the model's shards have for it."""
+    layout, smoothing, words = model.layout, model.smoothing, model.vocabulary
+    requests = texts.mapInArrow(lambda batches: _requests(batches, words.get(), digest.get(), layout, shards), _PIECES)
+
+    # Each shard is copied to enough lanes for the corpus. A task loads its shard first and streams requests past it.
+    asked = requests.selectExpr("*", f"pmod(xxhash64(piece), {lanes}) AS lane")
+    table = model.table.where(F.col("shard").between(shards[0], shards[-1]))
+    copied = table.selectExpr("*", f"{_MODEL}L AS kind", f"explode(sequence(0L, {lanes - 1})) AS lane")
+    # Missing lists are empty and not null, which is far slower to write to Arrow.
+    lists = {name: F.coalesce(name, F.expr("array_repeat(0L, 0)")) for name in ("packed", "keys", "counts")}
+    both = asked.unionByName(copied, allowMissingColumns=True).withColumns(lists)
+    dealt = both.repartitionById(len(shards) * lanes, F.expr(f"int(lane * {len(shards)} + shard - {shards[0]})"))
+    sums = dealt.sortWithinPartitions("kind").mapInArrow(lambda rows: _join_shard(rows, layout, smoothing), _PIECES)
+    return sums.groupBy("piece").applyInArrow(_sum_piece, _SUMS)
+
+
+def _requests(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, digest: _Weights, layout: Layout, shards: range
+) -> Iterator[pa.RecordBatch]:
+    """For each piece, a row per shard with the n-grams to weigh there, and one with what is known of its texts."""
+
+    def is_due(homes: np.ndarray) -> np.ndarray:
+        return (homes >= shards.start) & (homes < shards.stop)
+
+    order = layout.order
     for piece in pieces(batches):
-        framed, bounds = framed_words(piece["text"], order)
-        text_of, known, keys, cells = ragged.owners(bounds), np.zeros(len(piece), np.int64), [], []
+        words, bounds = vocabulary.framed(piece["text"], order)
+        text_of, known = ragged.owners(bounds), np.zeros(len(piece), np.int64)
+        anchors = layout.anchors(words[:-1], words[1:])
+        homes = layout.home_of_word(anchors)
+        ends = np.flatnonzero(is_due(homes) & (anchors != BLANK) & ~layout.is_frequent(anchors)) + 1
+        asked = [(homes[ends - 1], ends, grams_at(words, ends, order))]
+
+        # A spread n-gram doesn't lie with its endings. Those that end before the last begin mark are left out.
+        spread = layout.is_frequent(words)
+        spread[(bounds[:-1, None] + np.arange(order - 2)).ravel()] = False
+        ends = np.flatnonzero(spread)
         for length in range(1, order + 1):
-            # Leave out n-grams that end before the last begin mark. Those that reach into the next text match nothing.
-            hashes = sliding_hashes(framed, length)
-            wanted = bloom.may_contain(digest.bloom_filter, hashes)
-            wanted[(bounds[:-1, None] + np.arange(order - 1 - length)).ravel()] = False
-            places = np.flatnonzero(wanted)
-            hashes = hashes[places]
-            slots = bloom.slots_of(hashes)
-            frequent = digest.keys[slots] == hashes
-            known += ragged.sums(digest.weights[slots] * frequent, np.searchsorted(places, bounds), np.int64)
-            keys.append(hashes[~frequent])
-            cells.append(text_of[places[~frequent]] * shards + shard_of(keys[-1], shards))
-
-        keys, cells = np.concatenate(keys), np.concatenate(cells)
-        by_cell = np.argsort(cells, kind="stable")
-        rows = np.union1d(cells, np.arange(len(piece)) * shards)
-        key_bounds = np.append(np.searchsorted(cells[by_cell], rows), len(cells))
-        text, shard = np.divmod(rows, shards)
-        words = np.diff(bounds)[text] - order
-        columns = {
-            "doc_id": piece["doc_id"].take(text),
-            "variant": piece["variant"].take(text),
-            "shard": shard.astype(np.int32),
-            "n_words": words * (shard == 0),
-            "n_tokens": (words + 1) * (shard == 0),
-            "weight": known[text] * (shard == 0),
-            "keys": ragged.to_lists(keys[by_cell].view(np.int64), key_bounds),
-        }
-        yield pa.record_batch(columns)
-
-
-def _join_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the weights of each request's keys. The first row is the model's shard, unless that is empty."""
-    keys, weights = np.zeros(1, np.uint64), np.zeros(1, np.int32)
-    for piece in pieces(batches):
-        if len(piece["weights"][0]):
-            keys, weights = flat_column(piece[:1], "keys").view(np.uint64), flat_column(piece[:1], "weights")
-            piece = piece[1:]
-        wanted, bounds = ragged.from_lists(piece["keys"])
-        wanted = wanted.view(np.uint64)
-        nearest = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        found = ragged.sums(weights[nearest] * (keys[nearest] == wanted), bounds, np.int64)
-        counts = piece.select(["doc_id", "variant", "n_words", "n_tokens"])
-        yield counts.append_column("weight", pa.array(piece["weight"].to_numpy() + found))
+            if length > 1:
+                first = words[ends - length + 1]
+                ends = ends.compress(layout.is_frequent(first) if length == 2 else first != BLANK)
+                ends = ends.compress(ends - length + 1 >= bounds[text_of[ends]])
+            grams = grams_at(words, ends, length)
+            keys = keys_of(grams)
+            homes, (weights, found) = shard_of(keys, layout.shards), digest.find(keys)
+            known += ragged.sums(weights * is_due(homes), np.searchsorted(ends, bounds), np.int64)
+            rest = np.flatnonzero(is_due(homes) & ~found)
+            asked.append((homes[rest], ends[rest], np.pad(grams[:, rest], [(order - length, 0), (0, 0)])))
+
+        homes, ends, grams = map(np.hstack, zip(*asked))
+        number = piece["number"][0].as_py()
+        yield deal(homes, np.vstack([grams, text_of[ends].view(np.uint64)]), piece=number, kind=_NGRAMS)
+        texts = np.vstack([piece["id"].to_numpy(), piece["variant"].to_numpy(), np.diff(bounds) - order, known])
+        carrier = shards[piece["variant"][0].as_py() % len(shards)]
+        yield deal(np.full(len(piece), carrier), texts.view(np.uint64), piece=number, kind=_TEXTS)
+
+
+def _join_shard(batches: Iterator[pa.RecordBatch], layout: Layout, smoothing: Smoothing) -> Iterator[pa.RecordBatch]:
+    """Answer each row of n-grams with their weights, summed by text. The shard's rows of the model come first."""
+    model, weights = [], None
+    for batch in pieces(batches):
+        kind, rows = batch["kind"].to_numpy(), batch.select(["shard", "packed", "piece", "kind"])
+        if kind[0] == _MODEL:
+            model.append(batch.filter(kind == _MODEL))
+        yield rows.filter(kind == _TEXTS)
+        if not model or not len(requests := rows.filter(kind == _NGRAMS)):
+            continue
+        if weights is None:
+            weights = _Weights.of(*shard_weights(pa.Table.from_batches(model), layout, smoothing)[:2])
+        table, sizes = unpack(requests["packed"], layout.order + 1)
+        bounds, is_first = ragged.bounds_of(sizes), np.append(True, table[-1, 1:] != table[-1, :-1])
+        is_first[bounds[:-1]] = True
+        firsts = np.flatnonzero(is_first)
+        sums = np.add.reduceat(_weigh_ngrams(table[:-1], weights, layout), firsts)
+        answers = np.vstack([table[-1, firsts], np.abs(sums).view(np.uint64), sums < 0])
+        packed = pack(answers, np.diff(np.searchsorted(firsts, bounds)))
+        yield requests.set_column(1, "packed", packed).cast(rows.schema)
+
+
+def _weigh_ngrams(grams: np.ndarray, weights: _Weights, layout: Layout) -> np.ndarray:
+    """The weight of each spread n-gram alone, and of any other together with those of its endings and contexts."""
+    endings, whole, sums = ending_keys(grams), ~layout.is_spread(grams), np.zeros(grams.shape[1], np.int64)
+    single = np.flatnonzero(grams[-2] == BLANK)
+    sums[single] = weights.find(endings[0][single])[0]
+    # The model has a longer n-gram only if it has the shorter one, which a spread n-gram can't tell here.
+    gaining, backing_off = np.arange(len(sums)), np.flatnonzero(~layout.is_frequent(grams[-2]))
+    for length, contexts in enumerate(ending_keys(grams[:-1]), 2):
+        gains, found = weights.find(endings[length - 1].take(gaining))
+        too_short = (~whole & (grams[-length - 1] != BLANK)).take(gaining) if length < layout.order else np.False_
+        sums[gaining] += gains * ~too_short
+        gaining = gaining.compress(found | too_short)
+        costs, found = weights.find(~contexts.take(backing_off))
+        sums[backing_off] += costs
+        backing_off = backing_off.compress(found)
+    return sums
+
+
+def _sum_piece(rows: pa.Table) -> pa.Table:
+    kind = rows["kind"].to_numpy()
+    ids, variants, n_words, weights = unpack(rows["packed"].filter(kind == _TEXTS), 4)[0].view(np.int64)
+    text, amount, negative = unpack(rows["packed"].filter(kind == _NGRAMS), 3)[0].view(np.int64)
+    np.add.at(weights, text, np.where(negative, -amount, amount))
+    return pa.table({"id": ids, "variant": variants, "n_words": n_words, "weight": weights})

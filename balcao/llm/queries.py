@@ -26,7 +26,7 @@ from balcao.llm import (
     tree_search,
     vectors,
 )
-from balcao.llm.frames import among, stored, whole_text
+from balcao.llm.frames import among, sparing_disk, stored, stored_briefly, whole_text
 from balcao.llm.identifiers import IDENTIFIERS
 from balcao.llm.tasks import use_small_batches
 from balcao.operators.skew import spread
@@ -152,14 +152,16 @@ FROM reachable JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 def perplexity_filter(spark: SparkSession, data_dir: str, bound: quality.TrainingBound | None = None) -> DataFrame:
     """Every document's perplexity under a trigram model of text labelled good and not toxic, and whether it passes.
 
-    The model learns from every distinct such text, which takes many times their size in scratch space; only a caller's
-    ``bound`` limits it to a sample. Every document is scored whole and counts for the thresholds.
+    The model learns from every distinct such text; only a caller's ``bound`` limits it to a sample. Every document is
+    scored whole and counts for the thresholds.
     """
     docs = read_documents(spark, data_dir)
     trusted = among(docs, _read(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1").select("doc_id"))
     texts = trusted.select(whole_text().alias("text"))
-    texts = stored(texts.distinct() if bound is None else quality.training_sample(texts, bound), "trusted-texts")
-    return quality.classify_quality(docs, kneser_ney.train_ngram_model(texts, shards=kneser_ney.shards_for(texts)))
+    texts = texts.distinct() if bound is None else quality.training_sample(texts, bound)
+    with sparing_disk(spark), stored_briefly(texts, "trusted-texts") as texts:
+        model = kneser_ney.train_ngram_model(texts, shards=kneser_ney.shards_for(texts))
+    return quality.classify_quality(docs, model)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

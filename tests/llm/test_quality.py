@@ -1,14 +1,17 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
-from balcao.llm import bloom, kneser_ney, queries
+from balcao.llm import bloom, kneser_ney, quality, queries
 from balcao.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, shards_for, train_ngram_model
 from balcao.llm.quality import TrainingBound, classify_quality, perplexities, training_sample
 from balcao.llm.words import mix
+from balcao.sources.folders import Folder, shared_root
 from tests.llm.corpus import documents, prose, words_of
 from tests.support import rows
 
@@ -97,6 +100,45 @@ def test_no_shard_grows_with_a_word_that_is_a_third_of_the_text(spark, monkeypat
         assert len(sizes) == 32 and sizes.max() < 1.2 * np.median(sizes)
 
 
+@pytest.mark.parametrize("order, ranked, frequent", [(3, 6, 60), (5, 40, 30)])
+def test_scores_in_several_passes_with_few_ranked_words_equal_the_plain_model(
+    spark, monkeypatch, order, ranked, frequent
+):
+    monkeypatch.setattr(kneser_ney, "RANKED_WORDS", ranked)
+    monkeypatch.setattr(kneser_ney, "FREQUENT_WORD_COUNT", frequent)
+    monkeypatch.setattr(quality, "DIGEST_NGRAMS", 0)
+    monkeypatch.setattr(quality, "PASS_TEXT_BYTES", 100)
+    texts = [*TRUSTED, *(zipf_text(seed, 150) for seed in range(100, 106)), "never SEEN w1 w1 never w1"]
+    trained = train_ngram_model(documents(spark, enumerate(TRUSTED)), order, shards=7)
+    found = rows(perplexities(documents(spark, enumerate(texts)), trained), "doc_id", "perplexity")
+    plain = PlainKneserNey(TRUSTED, order)
+    assert [value for _, value in found] == pytest.approx([plain.perplexity(text) for text in texts], rel=1e-5)
+
+
+def test_training_stores_few_bytes_a_word_and_no_shuffle_outlasts_its_step(spark, monkeypatch, tmp_path):
+    files = []
+
+    def recording(table, label, store=kneser_ney.stored):
+        table = store(table, label)
+        files.extend(Path(urlparse(name).path) for name in table.inputFiles())
+        return table
+
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    monkeypatch.setattr(kneser_ney, "stored", recording)
+    draw, vocabulary = random.Random(0), [f"w{number}" for number in range(2_000)]
+    docs = documents(spark, [(number, " ".join(draw.choices(vocabulary, k=1_000))) for number in range(300)])
+    docs.write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    earlier, settings = shuffle_files(), spark.conf.getAll
+    scores = perplexities(docs, train_ngram_model(docs))
+    assert sum(file.stat().st_size for file in files) < 8 * 300_000
+    assert scores.count() == 300 and spark.conf.getAll == settings
+    assert sum(file.stat().st_size for file in shuffle_files() - earlier if file.exists()) < 300_000
+
+
 def test_the_filter_grows_with_the_model(monkeypatch):
     monkeypatch.setattr(bloom, "SLOT_BITS", 4)
     members, others = np.split(mix(np.arange(600_000, dtype=np.uint64)), 2)
@@ -171,6 +213,17 @@ def test_named_query_leaves_no_trusted_text_out_by_default(spark, tmp_path):
     assert found == [(expected, expected)] * 16
 
 
+def test_named_query_removes_its_copy_of_the_trusted_texts_and_nothing_else(spark, tmp_path):
+    docs = documents(spark, enumerate(TRUSTED))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    shared = Folder(spark, shared_root(spark))
+    before = set(shared.names())
+    assert queries.perplexity_filter(spark, str(tmp_path)).count() == len(TRUSTED)
+    after = set(shared.names())
+    assert before < after and not any(name.startswith("trusted-texts") for name in after - before)
+
+
 def test_held_out_good_documents_pass_and_most_poor_ones_do_not(spark, data_root):
     docs, labels = (spark.read.parquet(str(data_root / f"sf0.1/{name}.parquet")) for name in ("documents", "labels"))
     trained_on = labels.where("quality = 1 AND toxic = 0 AND doc_id % 4 > 0")
